@@ -58,6 +58,10 @@ class ForecastStore:
         else:
             StoredTable(self.models.folder / f"topic={topic}", f"series_id string, {MODEL_DDL}").overwrite(models)
 
+    def list_models(self) -> DataFrame:
+        """What each saved model was trained on, and how closely it fits."""
+        return self.models.read().select(*SERIES_KEY, "n_points", "first_ds", "last_ds", "mean_y", "fitted", "fit_rmse")
+
     def forecast(
         self,
         topic: str | None = None,

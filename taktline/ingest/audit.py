@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.operators.repeats import copies_on_suspect_bikes
 from taktline.operators.stacking import stack, stack_labelled
 from taktline.sources.plant import Plant
-from taktline.sources.schemas import BASE_TABLES, TASK_LOG
-from taktline.sources.staging import broken_rule, check_lines
+from taktline.sources.schemas import BASE_TABLES, TASK_LOG, Table
+from taktline.sources.staging import check_lines
 
 # Child table and column, then the parent table whose key the column should hold.
 FOREIGN_KEYS = (
@@ -18,28 +19,31 @@ FOREIGN_KEYS = (
 )
 
 
-def _violations(reasons: dict[str, DataFrame]) -> DataFrame:
-    faults = stack_labelled("table_name", reasons).selectExpr("table_name", "explode(split(reason, ',')) AS fault")
+def csv_column_audit(lines: DataFrame) -> DataFrame:
+    """Count the staged ``(file_name, line_no, line_text)`` lines that break each rule, before anything is loaded."""
+    reasons = {name: check_lines(lines, table).select("reason") for name, table in BASE_TABLES.items()}
     return (
-        faults.where("fault != ''")
-        .groupBy("table_name", F.expr("split_part(fault, ':', 1) AS column_name"), F.expr("split_part(fault, ':', 2) AS rule_name"))
+        stack_labelled("table_name", reasons)
+        .selectExpr("table_name", "explode(split(reason, ',')) AS fault")
+        .selectExpr("table_name", "split_part(fault, ':', 1) AS column_name", "split_part(fault, ':', 2) AS rule_name")
+        .groupBy("table_name", "column_name", "rule_name")
         .agg(F.count("*").alias("violations"))
     )
 
 
-def csv_column_audit(lines: DataFrame) -> DataFrame:
-    """Count the staged ``(file_name, line_no, line_text)`` lines that break each rule, before anything is loaded."""
-    return _violations({name: check_lines(lines, table).select("reason") for name, table in BASE_TABLES.items()})
-
-
 def column_audit(plant: Plant) -> DataFrame:
-    """The same counts for tables that arrived typed, in which only nulls and lengths can be wrong."""
+    """For tables that arrived typed: every required-field and length rule with the rows that break it, 0 included."""
 
-    def reasons(name: str) -> DataFrame:
-        faults = (F.expr(f"'{field.name}:' || {broken_rule(field, field.name)}") for field in BASE_TABLES[name].fields)
-        return plant.table(name).select(F.concat_ws(",", *faults).alias("reason"))
+    def audit(table: Table) -> DataFrame:
+        rules = [(field.name, "not_null", f"{field.name} IS NULL") for field in table.fields if field.required]
+        rules += [(f.name, "too_long", f"length({f.name}) > {f.length}") for f in table.fields if f.length]
+        counts = ", ".join(
+            f"struct('{column}' AS column_name, '{rule}' AS rule_name, count_if({broken}) AS violations)"
+            for column, rule, broken in rules
+        )
+        return plant.table(table.name).selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
 
-    return _violations({name: reasons(name) for name in BASE_TABLES})
+    return stack_labelled("table_name", {name: audit(table) for name, table in BASE_TABLES.items()})
 
 
 def _key_columns(key: Sequence[str]) -> list[Column]:
@@ -61,11 +65,12 @@ def key_audit(plant: Plant) -> DataFrame:
     Copies of a row are counted before rows are grouped by key, so neither step has a hot group.
     """
 
-    def counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        versions = rows.groupBy(*rows.columns).count().groupBy(*_key_columns(key))
-        return versions.agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+    def counts(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+        by_key = versions.groupBy(*_key_columns(key))
+        return by_key.agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
 
-    keys = {"task_log": counts(plant.log, TASK_LOG.key), "employee": counts(plant.employees, ["email"])}
+    employees = plant.employees.groupBy(*plant.employees.columns).agg(F.count("*").alias("copies"))
+    keys = {"task_log": counts(copies_on_suspect_bikes(plant.log), TASK_LOG.key), "employee": counts(employees, ["email"])}
     return stack_labelled("table_name", keys).where("n_rows > 1")
 
 

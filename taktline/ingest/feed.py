@@ -18,7 +18,8 @@ from taktline.sources.folder import Folder
 from taktline.sources.revised_table import RevisedTable
 from taktline.sources.warehouse import Warehouse
 
-EXECUTION = ["bike_unit_id", "task_id", "task_date", "start_time"]
+# The start time leads because sorts are quick when the first column tells rows apart, and bike ids all begin alike.
+EXECUTION = ["start_time", "task_date", "task_id", "bike_unit_id"]
 REPORT_ORDER = ["reported_at", "report_id"]
 
 

@@ -42,7 +42,7 @@ def top_and_bottom(
 
 def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """Number the rows of groups of any size from 1."""
-    return running(rows.withColumn(name, F.lit(1).cast("bigint")), name, F.sum, order, within)
+    return running(rows.withColumn(name, F.lit(1).cast("bigint")), [name], F.sum, order, within)
 
 
 def rank_with_ties(rows: DataFrame, metric: str, within: Sequence[str] = (), name: str = "rank") -> DataFrame:
@@ -51,7 +51,7 @@ def rank_with_ties(rows: DataFrame, metric: str, within: Sequence[str] = (), nam
     Only the distinct values are sorted, so a value that most rows share does not make a slow task.
     """
     ties = rows.groupBy(*within, metric).agg(F.count("*").alias("_ties"), F.count("*").alias("_reached"))
-    ranks = running(ties, "_reached", F.sum, [metric], within)
+    ranks = running(ties, ["_reached"], F.sum, [metric], within)
     return rows.join(ranks.select(*within, metric, F.expr("_reached - _ties + 1").alias(name)), [*within, metric])
 
 

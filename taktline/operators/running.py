@@ -10,12 +10,12 @@ from taktline.session import materialize
 
 def running(
     rows: DataFrame,
-    column: str,
+    columns: Sequence[str],
     combine: Callable[[str], Column],
     order: Sequence[Column | str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace ``column`` by its running ``combine`` (``F.sum``, ``F.max`` or ``F.min``) along a total ``order``.
+    """Replace each of ``columns`` by its running ``combine`` (``F.sum``, ``F.max`` or ``F.min``) along a total ``order``.
 
     A plain window would sort each group in one task. Here a range shuffle cuts the groups into even slices, and each
     slice starts from one extra row that carries the total of the slices before it.
@@ -24,8 +24,8 @@ def running(
     earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*within, "_slice")
-        .agg(combine(column).alias(column))
-        .withColumns({column: combine(column).over(earlier_slices), "_carried": F.lit(True)})
+        .agg(*(combine(name).alias(name) for name in columns))
+        .withColumns({**{name: combine(name).over(earlier_slices) for name in columns}, "_carried": F.lit(True)})
     )
     so_far = (
         Window.partitionBy(*within, "_slice")
@@ -34,7 +34,7 @@ def running(
     )
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(column, combine(column).over(so_far))
+        .withColumns({name: combine(name).over(so_far) for name in columns})
         .where("_carried IS NULL")
         .drop("_slice", "_carried")
     )
@@ -48,4 +48,4 @@ def as_of_join(rows: DataFrame, versions: DataFrame, *, on: str, at: str, versio
     published = versions.select(on, version, F.col(version).alias(at)).distinct()
     timeline = rows.withColumn("_asks", F.lit(True)).unionByName(published, allowMissingColumns=True)
     order = [at, F.asc_nulls_first("_asks"), row_id]
-    return running(timeline, version, F.max, order, [on]).where("_asks").drop("_asks")
+    return running(timeline, [version], F.max, order, [on]).where("_asks").drop("_asks")

@@ -14,7 +14,7 @@ from taktline.forecasting.store import ForecastStore
 from taktline.forecasting.topics import TOPICS
 from taktline.plans import REPORTING_DAY
 from taktline.plans import sql_parts as sql
-from taktline.reports.series import SERIES_KEY, publish_series, series_points
+from taktline.reports.series import publish_series, series_points
 from taktline.session import scratch_folder
 from taktline.sources.plant import Plant, read_table
 
@@ -71,8 +71,9 @@ def forecast_models_train(spark: SparkSession, data_dir: str, store_dir: str | N
     for topic in TOPICS:
         publish_series(plant, topic)
     store.create_result_tables()
+    store.register_views()
     store.train(plant)
-    return store.models.read().select(*SERIES_KEY, "n_points", "first_ds", "last_ds", "mean_y", "fitted", "fit_rmse")
+    return store.list_models()
 
 
 # What the job above lists, without the error of the fit.

@@ -143,7 +143,7 @@ FROM requests LEFT JOIN figures USING (request_id)
 def request_forecast_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every forecast request, from the run that was newest when it was asked."""
     requests, history = (read_table(spark, data_dir, name) for name in ("manager_request", "forecast_history"))
-    return answer_forecast_requests(requests, history)
+    return answer_forecast_requests(requests, history).drop("trend")
 
 
 REQUEST_FORECAST_ANSWERS_SQL = rf"""

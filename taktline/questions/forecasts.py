@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.forecasting.runs import RUN, distinct_rows, mean_bounds
+from taktline.forecasting.runs import RUN, distinct_rows, mean_bounds, trend
 from taktline.functions.periods import future_period
 from taktline.operators.joins import lookup
 from taktline.operators.running import as_of_join
@@ -11,7 +11,7 @@ from taktline.session import materialize
 
 
 def answer_forecast_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Per request and series: the mean forecast and bounds over its period, from the run that was newest at the time.
+    """Per request and series: mean forecast, mean bounds and trend over its period, from the run newest at the time.
 
     A request that precedes every run of its topic, or whose run has nothing for its period, gets no row. Requests that
     ask the same of the same run are answered once.
@@ -34,7 +34,7 @@ def answer_forecast_requests(requests: DataFrame, history: DataFrame) -> DataFra
         .join(distinct_rows(history), RUN)
         .where("coalesce(question.wanted = series_id, true) AND ts BETWEEN question.first_day AND question.last_day")
         .groupBy(*key, "series_id")
-        .agg(F.count("*").alias("n_periods"), *mean_bounds())
+        .agg(F.count("*").alias("n_periods"), *mean_bounds(), trend())
     )
     figures = [name for name in answers.columns if name not in (*key, "series_id")]
     return lookup(posed, materialize(answers), key).select("request_id", "series_id", *RUN, *figures)

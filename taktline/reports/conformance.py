@@ -1,125 +1,121 @@
 """What happened to each bike, held against the order of assembly.
 
-Each report folds a bike's rows into one record with at most one entry per known task, and checks that record in place.
-The log is never joined to itself, and a bike with very many rows costs no more than any other.
+Each report folds a bike's rows into arrays with one slot per task, and checks those in place. The log is shuffled as
+one row per bike and is never joined to itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.facts import duration_seconds, moment
-from taktline.operators.joins import broadcast_if_small, with_task_name
+from taktline.operators.joins import broadcast_if_small, task_names
+from taktline.operators.repeats import copies_on_suspect_bikes
+from taktline.operators.slots import fold_slots, with_slots
+from taktline.operators.stacking import stack
 from taktline.reports.process import dependencies, precedence_edges
 from taktline.sources.plant import Plant
 from taktline.sources.schemas import TASK_LOG
 
 
-def _log_of_known_tasks(plant: Plant) -> DataFrame:
-    return plant.log.join(broadcast_if_small(plant.tasks.select("task_id")), "task_id", "left_semi")
+def _steps(plant: Plant) -> DataFrame:
+    return with_slots(task_names(plant), "task_id")
+
+
+def _as_array(steps: DataFrame) -> Column:
+    """Rows of the task catalog as one value that every bike can be checked against."""
+    return steps.agg(F.collect_list(F.struct("*"))).scalar()
+
+
+def _per_bike(log: DataFrame, plant: Plant, **folds) -> DataFrame:
+    """One row per bike with the ``folds`` of its known tasks, and the ``final_slot`` of the final task."""
+    steps = _steps(plant).drop("task_name")
+    bikes = fold_slots(log.join(broadcast_if_small(steps), "task_id"), ["bike_unit_id"], plant.tasks.count(), folds)
+    return bikes.withColumn("final_slot", steps.where(F.col("task_id") == plant.line.final_task).select("slot").scalar())
 
 
 def precedence_violations(plant: Plant) -> DataFrame:
-    """Tasks first begun on a bike when a direct prerequisite was ``missing``, ``unfinished`` or not yet done (``early``)."""
-    rules = with_task_name(precedence_edges(plant), plant).agg(F.collect_list(F.struct("*"))).scalar()
-    bikes = (
-        _log_of_known_tasks(plant)
-        .groupBy("bike_unit_id", "task_id")
-        .agg(F.min(moment("start_time")).alias("begun"), F.min(moment("actual_end_time")).alias("done"))
-        .groupBy("bike_unit_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(task_id, struct(begun, done)))) AS times"))
-    )
-    checked = (
-        bikes.withColumn("rules", rules)
-        .select("bike_unit_id", "times", F.inline("rules"))
-        .selectExpr("*", "times[task_id].begun AS begun", "times[prerequisite_id] AS needed")
-        .where("begun IS NOT NULL AND coalesce(needed.done > begun, true)")
+    """Tasks first begun on a bike while a direct prerequisite was ``missing``, ``unfinished`` or running (``early``)."""
+    needed = _steps(plant).selectExpr("task_id AS prerequisite_id", "slot AS needed")
+    rules = precedence_edges(plant).join(_steps(plant), "task_id").join(needed, "prerequisite_id")
+    bikes = _per_bike(plant.log, plant, begun=(F.min, moment("start_time")), done=(F.min, moment("actual_end_time")))
+    broken = (
+        bikes.withColumn("rules", _as_array(rules))
+        .select("bike_unit_id", "begun", "done", F.inline("rules"))
+        .where("begun[slot] IS NOT NULL AND coalesce(done[needed] > begun[slot], true)")
     )
-    return checked.selectExpr(
+    return broken.selectExpr(
         "bike_unit_id",
         "task_id",
         "prerequisite_id",
         "task_name",
-        "CASE WHEN needed IS NULL THEN 'missing' WHEN needed.done IS NULL THEN 'unfinished' ELSE 'early' END AS reason",
-        "needed.done - begun AS early_seconds",
+        "if(begun[needed] IS NULL, 'missing', if(done[needed] IS NULL, 'unfinished', 'early')) AS reason",
+        "done[needed] - begun[slot] AS early_seconds",
     )
 
 
 def completed_bikes_missing_steps(plant: Plant) -> DataFrame:
     """Steps that the final task requires, however indirectly, but that a completed bike lacks or never finished."""
-    is_final = F.col("task_id") == plant.line.final_task
-    needed = dependencies(plant).where(is_final).where("task_id != prerequisite_id")
-    bikes = (
-        _log_of_known_tasks(plant)
-        .groupBy("bike_unit_id")
-        .agg(
-            F.min(F.when(is_final, F.col("task_date"))).alias("completed_on"),
-            F.collect_set("task_id").alias("logged"),
-            F.expr("collect_set(if(actual_end_time IS NULL, NULL, task_id)) AS finished"),
-        )
-        .where("completed_on IS NOT NULL")
-        .withColumn("required", needed.agg(F.collect_list("prerequisite_id")).scalar())
+    needed = dependencies(plant).where(F.col("task_id") == plant.line.final_task).where("task_id != prerequisite_id")
+    required = _steps(plant).join(needed.selectExpr("prerequisite_id AS task_id"), "task_id")
+    bikes = _per_bike(
+        plant.log, plant, first_date=(F.min, F.col("task_date")), finished=(F.max, F.expr("actual_end_time IS NOT NULL"))
+    )
+    gaps = (
+        bikes.withColumns({"completed_on": F.expr("first_date[final_slot]"), "required": _as_array(required)})
+        .select("bike_unit_id", "completed_on", "finished", F.inline("required"))
+        .where("completed_on IS NOT NULL AND finished[slot] IS NOT TRUE")
     )
-    gaps = bikes.withColumn("task_id", F.explode(F.array_except("required", "finished")))
-    return with_task_name(gaps, plant).selectExpr(
+    return gaps.selectExpr(
         "bike_unit_id",
         "task_id",
         "task_name",
         "completed_on",
-        "if(array_contains(logged, task_id), 'unfinished', 'missing') AS reason",
+        "if(finished[slot] IS NULL, 'missing', 'unfinished') AS reason",
     )
 
 
-def _route(plant: Plant) -> DataFrame:
-    """One row: the final task and all it depends on as an array of steps, or null if those hold a cycle.
+def _route(plant: Plant) -> Column:
+    """The final task and all it depends on as an array of ``(slot, after)``, or null if those hold a cycle.
 
     A task has more dependencies than any of its prerequisites, so sorting by their number puts prerequisites first.
-    ``after`` holds the array positions of a step's direct prerequisites.
+    ``after`` holds the places in this array of a step's direct prerequisites.
     """
-    itself = plant.tasks.selectExpr("task_id", "task_id AS prerequisite_id", "0 AS depth")
-    reach = dependencies(plant).unionByName(itself)
+    itself = _steps(plant).selectExpr("task_id", "task_id AS prerequisite_id", "0 AS depth", "slot")
+    reach = stack([dependencies(plant), itself])
     members = reach.where(F.col("task_id") == plant.line.final_task).selectExpr("prerequisite_id AS task_id")
     steps = (
         reach.join(members, "task_id", "left_semi")
         .groupBy("task_id")
         .agg(
             F.count("*").alias("needs"),
+            F.max("slot").alias("slot"),
             F.expr("collect_list(if(depth = 1, prerequisite_id, NULL)) AS direct"),
             F.expr("bool_or(depth > 0 AND prerequisite_id = task_id) AS cyclic"),
         )
-        .agg(F.expr("if(NOT bool_or(cyclic), sort_array(collect_list(struct(needs, task_id, direct))), NULL) AS steps"))
-    )
-    return steps.selectExpr(
-        """transform(steps, step -> named_struct(
-            'task_id', step.task_id,
-            'after', transform(step.direct, id -> int(array_position(steps.task_id, id) - 1))
-        ))"""
+        .selectExpr("if(NOT bool_or(cyclic), sort_array(collect_list(struct(needs, task_id, slot, direct))), NULL) AS steps")
     )
+    after = "transform(step.direct, id -> int(array_position(steps.task_id, id) - 1))"
+    return steps.selectExpr(f"transform(steps, step -> named_struct('slot', step.slot, 'after', {after}))").scalar()
 
 
 def bike_critical_path(plant: Plant) -> DataFrame:
-    """For each completed bike: its working time, its longest chain of dependent tasks, and what parallel work can save.
+    """Each completed bike's working time, its longest chain of dependent tasks, and what parallel work can save.
 
     Rework adds to a task's time; resent, unfinished and negative rows do not. A route with a cycle gives no rows.
     """
-    bikes = (
-        _log_of_known_tasks(plant)
-        .select(*TASK_LOG.columns)
-        .distinct()
-        .groupBy("bike_unit_id", "task_id")
-        .agg(F.sum(F.greatest(duration_seconds(), F.lit(0))).alias("seconds"))
-        .groupBy("bike_unit_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(task_id, seconds))) AS seconds"))
-        .withColumn("route", _route(plant).scalar())
-        .where(F.map_contains_key("seconds", plant.line.final_task) & F.col("route").isNotNull())
-    )
-    paths = bikes.selectExpr(
+    log = plant.log.select(*TASK_LOG.columns)
+    resent = copies_on_suspect_bikes(log).where("copies > 1").withColumn("times", F.expr("1 - copies"))
+    counted = stack([log.withColumn("times", F.lit(1).cast("bigint")), resent])
+    worked = F.col("times") * F.greatest(duration_seconds(), F.lit(0))
+    bikes = _per_bike(counted, plant, seconds=(F.sum, worked)).withColumn("route", _route(plant))
+    paths = bikes.where("seconds[final_slot] IS NOT NULL AND route IS NOT NULL").selectExpr(
         "bike_unit_id",
-        "aggregate(route, 0L, (total, step) -> total + coalesce(seconds[step.task_id], 0)) AS work_seconds",
+        "aggregate(route, 0L, (total, step) -> total + coalesce(seconds[step.slot], 0)) AS work_seconds",
         """aggregate(
             route,
             CAST(array() AS ARRAY<BIGINT>),
             (ends, step) -> concat(ends, array(
-                aggregate(step.after, 0L, (ready, at) -> greatest(ready, ends[at])) + coalesce(seconds[step.task_id], 0)
+                aggregate(step.after, 0L, (ready, at) -> greatest(ready, ends[at])) + coalesce(seconds[step.slot], 0)
             )),
             ends -> element_at(ends, -1)
         ) AS critical_seconds""",

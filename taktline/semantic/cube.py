@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from taktline.functions.facts import employee_age, log_facts
 from taktline.functions.metrics import AVG_DELAY_LATE_ONLY, AVG_DURATION, DURATION_STDEV, ON_TIME_RATE
 from taktline.functions.periods import period_start
-from taktline.operators.joins import log_with_department, with_task_name
+from taktline.operators.joins import broadcast_if_small, log_with_department, log_with_employee, task_names, with_task_name
+from taktline.operators.slots import fold_slots, with_slots
 from taktline.operators.stacking import stack
-from taktline.operators.tally import roll_up, tally
+from taktline.operators.tally import merged_tallies, roll_up, tally
 from taktline.sources.plant import Plant
 
-# What leaving out each dimension adds to a group's grain code.
-_DIMENSION_BITS = {"dept_id": 4, "task_id": 2, "month": 1}
-
 
 def task_facts(plant: Plant, as_of: date | None = None) -> DataFrame:
     """Each log row whose task, employee and department are known, with their names and the row-level facts."""
@@ -33,26 +31,60 @@ def task_facts(plant: Plant, as_of: date | None = None) -> DataFrame:
     )
 
 
-def _at_every_grain(rows: DataFrame) -> DataFrame:
-    """Repeat each row for the eight grains, with the dimensions that a grain leaves out set to null."""
-    repeated = rows.withColumn("grain_code", F.explode(F.lit(list(range(8)))))
-    return repeated.withColumns({name: F.expr(f"if(grain_code & {bit} = 0, {name}, NULL)") for name, bit in _DIMENSION_BITS.items()})
+def _distinct_bikes(rows: DataFrame, departments: int, tasks: int) -> DataFrame:
+    """Exact distinct bikes per ``(dept_slot, task_slot, month)`` at every grain; a dimension left out is null.
+
+    What a bike did in a month is kept as bits: for each department, one per task. Leaving out the month or the
+    department is an OR of those bits. Bikes with the same bits are counted together before the bits become rows again.
+    """
+    words = (tasks - 1) // 64 + 1
+    slots = range(departments * words)
+    marked = rows.withColumn("slot", F.expr(f"int(dept_slot * {words} + task_slot div 64)"))
+    bits = {"bits": (F.bit_or, F.expr("shiftleft(1L, task_slot % 64)"))}
+    bikes = (
+        fold_slots(marked, ["bike_unit_id", "month"], len(slots), bits)
+        .withColumn("month", F.expr("explode(array(month, NULL))"))
+        .groupBy("bike_unit_id", "month")
+        .agg(*(F.expr(f"coalesce(bit_or(bits[{slot}]), 0) AS bits{slot}") for slot in slots))
+    )
+    columns = [f"bits{slot}" for slot in slots]
+    of_each = {dept: columns[dept * words : (dept + 1) * words] for dept in range(departments)}
+    of_any = {"NULL": [" | ".join(columns[word::words]) for word in range(words)]}
+    masks = ", ".join(f"({dept} AS dept_slot, array({', '.join(mask)}) AS mask)" for dept, mask in (of_each | of_any).items())
+    return (
+        bikes.selectExpr("month", f"inline(array({masks}))")
+        .groupBy("month", "dept_slot", "mask")
+        .agg(F.count("*").alias("bikes"))
+        .withColumn("done", F.expr(f"filter(sequence(0, {tasks - 1}), t -> getbit(mask[int(t div 64)], t % 64) = 1)"))
+        .selectExpr("dept_slot", "explode(if(size(done) > 0, array_append(done, NULL), done)) AS task_slot", "month", "bikes")
+    )
 
 
 def metric_cube(plant: Plant) -> DataFrame:
     """One row per non-empty group of each subset of department, task and month; a dimension left out shows ``ALL``.
 
-    A plain cube with a distinct count would shuffle the log eight times over. Here tallies are expanded only once they
-    are small, and a bike's cells are brought together once and expanded where they lie.
+    A plain cube with a distinct count would shuffle the log eight times over. Here tallies are cubed only once they are
+    small, and bikes are shuffled as one row each.
     """
-    rows = with_task_name(log_with_department(plant), plant).withColumn("month", period_start("month"))
-    group = ["grain_code", *_DIMENSION_BITS]
-    visits = rows.select("bike_unit_id", *_DIMENSION_BITS).distinct().repartition("bike_unit_id")
-    bikes = _at_every_grain(visits).distinct().groupBy(*group).agg(F.count("*").alias("bikes"))
-    tallies = _at_every_grain(tally(rows, *_DIMENSION_BITS))
-    groups = roll_up(stack([tallies, bikes]), *group, also=["sum(bikes) AS distinct_bikes"])
-    return with_task_name(groups, plant, "left").select(
-        "grain_code",
+    departments = with_slots(plant.departments.select("dept_id"), "dept_id", "dept_slot")
+    tasks = with_slots(task_names(plant), "task_id", "task_slot")
+    rows = (
+        log_with_employee(plant, "department_id")
+        .join(broadcast_if_small(departments), F.expr("department_id = dept_id"))
+        .join(broadcast_if_small(tasks), "task_id")
+        .withColumn("month", period_start("month"))
+    )
+    cell = ["dept_slot", "task_slot", "month"]
+    tallies = tally(rows, *cell).cube(*cell).agg(*merged_tallies())
+    bikes = _distinct_bikes(rows, max(plant.departments.count(), 1), max(plant.tasks.count(), 1))
+    groups = (
+        roll_up(stack([tallies, bikes]), *cell, also=["sum(bikes) AS distinct_bikes"])
+        .where("tasks_logged > 0")
+        .join(broadcast_if_small(departments), "dept_slot", "left")
+        .join(broadcast_if_small(tasks), "task_slot", "left")
+    )
+    return groups.select(
+        F.expr("4 * int(dept_id IS NULL) + 2 * int(task_id IS NULL) + int(month IS NULL) AS grain_code"),
         F.expr("coalesce(dept_id, 'ALL') AS dept_id"),
         F.expr("coalesce(task_id, 'ALL') AS task_id"),
         F.expr("coalesce(left(string(month), 7), 'ALL') AS log_month"),

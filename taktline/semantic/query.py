@@ -15,6 +15,12 @@ from taktline.sources.plant import Plant
 
 # A value to equal, a list of values to be among, None for null, or a function from the column to a condition.
 Filter = Any | Sequence[Any] | Callable[[Column], Column]
+# Filters by name, as a mapping or, to filter one name twice, as pairs.
+Filters = Mapping[str, Filter] | Sequence[tuple[str, Filter]]
+
+
+def _pairs(filters: Filters) -> list[tuple[str, Filter]]:
+    return list(filters.items() if isinstance(filters, Mapping) else filters)
 
 
 def _condition(column: Column, wanted: Filter) -> Column:
@@ -59,8 +65,8 @@ def metric_query(
     by: Sequence[str] = (),
     *,
     grain: str | None = None,
-    where: Mapping[str, Filter] | None = None,
-    having: Mapping[str, Filter] | None = None,
+    where: Filters = (),
+    having: Filters = (),
     order: Sequence[str] = (),
     limit: int | None = None,
     model: SemanticModel | None = None,
@@ -75,8 +81,8 @@ def metric_query(
     model = model or plant_model(plant.line)
     shown = list(dict.fromkeys(model.resolve(name, model.metrics) for name in metrics))
     dimensions = list(dict.fromkeys(model.resolve(name, model.attributes) for name in by))
-    row_filters = [(model.resolve(name, model.attributes), wanted) for name, wanted in (where or {}).items()]
-    group_filters = [(model.resolve(name, model.metrics), wanted) for name, wanted in (having or {}).items()]
+    row_filters = [(model.resolve(name, model.attributes), wanted) for name, wanted in _pairs(where)]
+    group_filters = [(model.resolve(name, model.metrics), wanted) for name, wanted in _pairs(having)]
     computed = [model.metrics[name] for name in [*shown, *dict(group_filters)]]
 
     rows = _rows(plant, model, {*dimensions, *dict(row_filters), *(name for m in computed for name in m.uses)})

@@ -43,9 +43,13 @@ class Plant:
         """A plant made of DataFrames from any source, passed under their table names."""
         return cls(tables.__getitem__, line)
 
+    def with_tables(self, **tables: DataFrame) -> Plant:
+        """The same plant with some tables exchanged."""
+        return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
+
     def with_log(self, log: DataFrame) -> Plant:
         """The same plant seen through another log, typically a filtered one."""
-        return replace(self, table=lambda name: log if name == "task_log" else self.table(name))
+        return self.with_tables(task_log=log)
 
     @property
     def log(self) -> DataFrame:

@@ -82,7 +82,7 @@ def _typed(field: Field, text: str) -> str:
     return text
 
 
-def broken_rule(field: Field, text: str) -> str:
+def _broken_rule(field: Field, text: str) -> str:
     """SQL for the rule that a field breaks, or null. ``text`` is the field before typing; its own name is its value."""
     rules = {f"{text} IS NULL": "'not_null'" if field.required else "NULL", f"{field.name} IS NULL": "'bad_format'"}
     if field.length:
@@ -97,7 +97,7 @@ def check_lines(lines: DataFrame, table: Table) -> DataFrame:
     skipped.
     """
     texts = {field: f"_{field.name}" for field in table.fields}
-    faults = ", ".join(f"'{field.name}:' || {broken_rule(field, text)}" for field, text in texts.items())
+    faults = ", ".join(f"'{field.name}:' || {_broken_rule(field, text)}" for field, text in texts.items())
     reason = f"if(size(fields) = {len(texts)}, nullif(concat_ws(',', {faults}), ''), '*:field_count')"
     return (
         lines.where((table_of_file() == table.name) & F.expr("line_no != 1 AND line_text != ''"))

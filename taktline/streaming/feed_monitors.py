@@ -39,7 +39,7 @@ class _Ledger:
         stored = self.table.find(reports, batch_id, on_their_dates).withColumn("previous", F.col("report"))
         merged = (
             stack([stored, reports.select(*EXECUTION, F.struct(*column_names(_REPORT_DDL)).alias("report"))])
-            .groupBy("task_date", "bike_unit_id", "task_id", "start_time")
+            .groupBy(*EXECUTION)
             .agg(F.max("report").alias("report"), F.max("previous").alias("previous"))
         )
         # In date order, the files let later batches skip the days that they do not report on.
