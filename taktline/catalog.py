@@ -43,6 +43,7 @@ REPORTS = {
         employees.top_employees_by_tasks,
         employees.employee_speed_ranking,
         employees.employees_below_on_time,
+        employees.task_adjusted_pace,
         departments.department_scorecard,
         departments.department_bottleneck,
         departments.department_tasks,
@@ -62,6 +63,7 @@ REPORTS = {
         evidence.dept_throughput_alert_history,
         evidence.staffing_evidence,
         evidence.task_peer_evidence,
+        evidence.peer_pairings,
         *series.SERIES.values(),
         next_month_outlook,
         cube.task_facts,

@@ -1,4 +1,4 @@
-"""Last month's figures beside the forecast for the month that follows it."""
+"""What the forecasts mean for the weeks ahead: next month beside last month, and limits about to be crossed."""
 
 from datetime import date, timedelta
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.forecasting.model import DEFAULT_INTERVAL, fit, predict
-from taktline.forecasting.runs import mean_bounds, trend
+from taktline.forecasting.runs import RUN, latest_runs, mean_bounds, trend
 from taktline.forecasting.topics import setting
 from taktline.operators.filters import next_business_day
-from taktline.reports.series import SERIES_KEY, series_points
+from taktline.operators.joins import broadcast_if_small
+from taktline.reports.series import SERIES_KEY, WHOLE_PLANT, series_points
 from taktline.session import materialize
 from taktline.sources.plant import Plant
+from taktline.standards import Thresholds
 
 
 def next_month_outlook(plant: Plant, as_of: date | None = None, interval: float = DEFAULT_INTERVAL) -> DataFrame:
@@ -30,3 +32,35 @@ def next_month_outlook(plant: Plant, as_of: date | None = None, interval: float
     )
     looking_ahead = predict(dated, interval, setting("ceiling")).groupBy(*SERIES_KEY).agg(*mean_bounds(), trend())
     return looking_back.join(looking_ahead, SERIES_KEY)
+
+
+def forecast_warnings(history: DataFrame, plant: Plant, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The newest forecasts of output, on-time rate and durations, held against the limits of the health check.
+
+    ``outlook`` is ``expected`` if an estimate is past its limit, ``possible`` if only an interval reaches past it, and
+    else ``clear``. ``first_expected`` is the first date of the former kind.
+    """
+    baselines = plant.baselines.where("baseline_min > 0").selectExpr("task_id AS series_id", "baseline_min")
+    topic = F.col("topic")
+    limit = (
+        F.when(topic == "bike_output", float(thresholds.daily_bikes))
+        .when(topic == "on_time_rate", float(thresholds.on_time_pct))
+        .when(topic == "task_duration", F.col("baseline_min") * thresholds.duration_pct / 100)
+    )
+    expected = "if(topic = 'task_duration', forecast > threshold, forecast < threshold)"
+    possible = "if(topic = 'task_duration', upper_bound > threshold, lower_bound < threshold)"
+    return (
+        latest_runs(history)
+        .fillna(WHOLE_PLANT, "series_id")
+        .join(broadcast_if_small(baselines), "series_id", "left")
+        .withColumn("threshold", limit)
+        .where("threshold IS NOT NULL")
+        .groupBy(*RUN, "series_id", "threshold")
+        .agg(
+            F.count("*").alias("n_periods"),
+            F.expr(f"count_if({expected}) AS periods_expected"),
+            F.expr(f"count_if({possible}) AS periods_possible"),
+            F.expr(f"min(if({expected}, ts, NULL)) AS first_expected"),
+            F.expr(f"if(bool_or({expected}), 'expected', if(bool_or({possible}), 'possible', 'clear')) AS outlook"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.periods import PRIOR_BUSINESS_DAY, past_period
-from taktline.operators.joins import log_with_department
+from taktline.operators.joins import fits_broadcast, staff
 from taktline.sources.plant import Plant
 
 Ids = str | Iterable[str] | None
@@ -80,5 +80,8 @@ def narrow(
     log = plant.log if period is None else period_filter(plant.log, period, as_of)
     log = entity_filter(log, task=task, employee=employee)
     if dept is not None:
-        log = entity_filter(log_with_department(plant.with_log(log)), dept=dept).select(*log.columns)
+        # A plain join, whose skew is left to adaptive execution, so that a report's own filters still reach the scan.
+        members = entity_filter(staff(plant), dept=dept).select("employee_id")
+        members = F.broadcast(members) if fits_broadcast(plant.employees.select("employee_id")) else members
+        log = log.join(members, "employee_id", "left_semi").select(*log.columns)
     return plant.with_log(log)

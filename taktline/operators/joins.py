@@ -3,13 +3,15 @@
 All three are inner joins: rows whose id is unknown drop out, and ``ingest.audit.orphan_audit`` lists them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taktline.session import materialize, shuffle_partitions
 from taktline.sources.plant import Plant
 
 BROADCAST_SETTING = "spark.taktline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+_BUCKETS_PER_PARTITION = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,7 +26,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
-    """Join raw rows to a dimension of any size without sending a hot key to one task; ``how`` is inner or left."""
+    """Join raw rows to a dimension of any size without sending a hot key to one task; ``how`` is inner or left.
+
+    Filter the rows first: beyond the broadcast limit, a filter on the result is not pushed down to their scan.
+    """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
     return _salted_join(rows, dimension, key, how)
@@ -33,20 +38,22 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: list[str], how: str = "in
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str) -> DataFrame:
     """Cut each key that would overfill a shuffle partition into slices, and repeat its dimension row in each.
 
-    A key is hot when it has more than an even partition's share of the rows. There can be no more such keys than
-    partitions, which bounds the broadcast. Rows take their salt from a hash of their values and their input partition,
-    so that copies of one row spread out too. Any salt finds the same partner, so the choice cannot change the result.
+    Rows are counted by hash bucket of their key, so that finding hot keys shuffles next to nothing and null counts as a
+    key too. A bucket is hot if it holds more than an even partition's share. There are fewer of those than partitions,
+    which bounds the broadcast. Every salt finds the same partner, so which one a row gets cannot change the result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*key).count()
-    slices = F.ceil(F.col("count") * partitions / rows.agg(F.count("*")).scalar())
-    hot = F.broadcast(sizes.select(*key, slices.alias("_slices")).where("_slices > 1"))
-    salted = (
-        rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
-        .join(hot, key, "left")
-        .withColumn("_salt", F.expr("pmod(_salt, coalesce(_slices, 1))"))
-    )
-    repeated = dimension.join(hot, key, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))"))
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    sizes = rows.groupBy(bucket.alias("_bucket")).count()
+    slices = F.ceil(F.col("count") * partitions / F.sum("count").over(Window.partitionBy()))
+    hot = F.broadcast(materialize(sizes.select("_bucket", slices.alias("_slices")).where("_slices > 1")))
+
+    def sliced(side: DataFrame) -> DataFrame:
+        return side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").fillna(1, "_slices").drop("_bucket")
+
+    # Salting by input partition spreads even exact copies of a row, and a retried task salts the same way.
+    salted = sliced(rows).withColumn("_salt", F.expr("spark_partition_id() % _slices"))
+    repeated = sliced(dimension).withColumn("_salt", F.expr("explode(sequence(0, _slices - 1))"))
     return salted.drop("_slices").join(repeated.drop("_slices"), [*key, "_salt"], how).drop("_salt")
 
 

@@ -122,3 +122,25 @@ SELECT task_id, employee_id, task_name, {sql.rounded("task_k", "task_n")} AS tas
        rank() OVER (PARTITION BY task_id ORDER BY k / n) AS peer_rank
 FROM flagged JOIN people USING (task_id)
 """
+
+
+def peer_pairings(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """A suggested partner for everyone who is behind on a flagged task."""
+    return evidence.peer_pairings(Plant.read(spark, data_dir), as_of)
+
+
+PEER_PAIRINGS_SQL = f"""
+WITH people AS (
+    SELECT task_id, task_name, department_id, employee_id, {sql.ON_TIME_PCT} AS pct,
+           100 * {sql.ON_TIME} < 90 * count(*) AS behind, if(behind, count(*) - {sql.ON_TIME}, {sql.ON_TIME}) AS weight
+    FROM {sql.TASK_ROWS} JOIN employee USING (employee_id)
+    WHERE {_LAST_WEEK} AND department_id IS NOT NULL AND task_id IN (SELECT task_id FROM ({TASK_PEER_EVIDENCE_SQL}))
+    GROUP BY task_id, task_name, department_id, employee_id
+), queued AS (
+    SELECT *, row_number() OVER (PARTITION BY task_id, department_id, behind ORDER BY weight DESC, employee_id) AS pair_no
+    FROM people
+)
+SELECT task_id, l.task_name, department_id, pair_no, l.employee_id, l.pct AS on_time_pct,
+       p.employee_id AS partner_id, p.pct AS partner_on_time_pct
+FROM (FROM queued WHERE behind) l LEFT JOIN (FROM queued WHERE NOT behind) p USING (task_id, department_id, pair_no)
+"""

@@ -101,6 +101,22 @@ HAVING 100 * {sql.ON_TIME} < 80 * count(*)
 """
 
 
+def task_adjusted_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's pace after allowing for which tasks they were given."""
+    return employees.task_adjusted_pace(Plant.read(spark, data_dir))
+
+
+TASK_ADJUSTED_PACE_SQL = f"""
+WITH timed AS (
+    SELECT employee_id, actual_end_time - start_time AS seconds, sum(seconds) OVER task // count(*) OVER task AS usual
+    FROM {sql.TASK_ROWS} WHERE seconds >= 0 WINDOW task AS (PARTITION BY task_id)
+)
+SELECT employee_id, first_name, last_name, count(*) AS timed_tasks, sum(seconds)::BIGINT AS actual_seconds,
+       sum(usual)::BIGINT AS expected_seconds, {sql.rounded("100 * sum(seconds)", "sum(usual)")} AS pace_pct
+FROM timed JOIN employee USING (employee_id) GROUP BY employee_id, first_name, last_name
+"""
+
+
 def workforce_by_department(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Each department's headcount and mean age."""
     return workforce.workforce_by_department(Plant.read(spark, data_dir), as_of)

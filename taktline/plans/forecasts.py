@@ -137,3 +137,27 @@ SELECT topic, series_id, {sql.start_of("month", "run_timestamp")} AS run_month,
        100 * count(*) FILTER (y BETWEEN lower_bound AND upper_bound) / count(*) AS coverage_pct
 FROM {sql.STORED_ROWS} JOIN {sql.POINTS} USING (topic, series_id) WHERE ts = ds GROUP BY topic, series_id, run_month
 """
+
+
+def forecast_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which limits of the health check the newest forecasts expect to be crossed, and from when."""
+    plant = Plant.read(spark, data_dir)
+    return outlook.forecast_warnings(plant.table("forecast_history"), plant)
+
+
+FORECAST_WARNINGS_SQL = f"""
+WITH periods AS (
+    SELECT *, CASE topic WHEN 'bike_output' THEN 25 WHEN 'on_time_rate' THEN 90 END::DOUBLE AS threshold,
+           forecast < threshold AS expected, lower_bound < threshold AS possible
+    FROM ({FORECAST_LATEST_RUN_SQL}) WHERE threshold IS NOT NULL
+    UNION ALL
+    SELECT f.*, baseline_min * 120 / 100 AS threshold, forecast > threshold, upper_bound > threshold
+    FROM ({FORECAST_LATEST_RUN_SQL}) f JOIN task_baseline ON task_id = series_id
+    WHERE topic = 'task_duration' AND baseline_min > 0
+)
+SELECT topic, run_timestamp, coalesce(series_id, 'ALL') AS series_id, threshold, count(*) AS n_periods,
+       count(*) FILTER (expected) AS periods_expected, count(*) FILTER (possible) AS periods_possible,
+       min(ts) FILTER (expected) AS first_expected,
+       CASE WHEN bool_or(expected) THEN 'expected' WHEN bool_or(possible) THEN 'possible' ELSE 'clear' END AS outlook
+FROM periods GROUP BY ALL
+"""

@@ -122,17 +122,38 @@ def quarter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.quarter_comparison(Plant.read(spark, data_dir))
 
 
-QUARTER_COMPARISON_SQL = f"""
-WITH figures AS (
-    SELECT printf('%04d-Q%d', year(task_date), quarter(task_date)) AS q,
-           unnest(['tasks_logged', 'bikes_completed', 'on_time_pct', 'avg_duration']) AS metric_name,
-           unnest([count(*), {sql.BIKES}, 100 * {sql.ON_TIME}, {sql.MINUTES}])::HUGEINT AS n,
-           unnest([1, 1, count(*), nullif(count(actual_end_time), 0)])::HUGEINT AS d
-    FROM task_log GROUP BY q
+def _comparison(label: str, rows: str, ordered: str) -> str:
+    """The periods in column ``p`` of ``rows``, compared wherever ``a.p`` and ``b.p`` are ``ordered``."""
+    return f"""
+    WITH figures AS (
+        SELECT p, unnest(['tasks_logged', 'bikes_completed', 'on_time_pct', 'avg_duration']) AS metric_name,
+               unnest([count(*), {sql.BIKES}, 100 * {sql.ON_TIME}, {sql.MINUTES}])::HUGEINT AS n,
+               unnest([1, 1, count(*), nullif(count(actual_end_time), 0)])::HUGEINT AS d
+        FROM ({rows}) GROUP BY p
+    )
+    SELECT a.p AS {label}_a, b.p AS {label}_b, metric_name,
+           {sql.rounded("a.n", "a.d")} AS value_a, {sql.rounded("b.n", "b.d")} AS value_b,
+           {sql.rounded("b.n * a.d - a.n * b.d", "a.d * b.d")} AS difference,
+           {sql.rounded("100 * (b.n * a.d - a.n * b.d)", "a.n * b.d")} AS change_pct
+    FROM figures a JOIN figures b USING (metric_name) WHERE {ordered}
+    """
+
+
+QUARTER_COMPARISON_SQL = _comparison(
+    "quarter", "SELECT *, printf('%04d-Q%d', year(task_date), quarter(task_date)) AS p FROM task_log", "a.p < b.p"
+)
+
+
+def compare_periods(
+    spark: SparkSession, data_dir: str, first: str = "year_to_date", second: str = "last_month", as_of: date = REPORTING_DAY
+) -> DataFrame:
+    """Two named periods side by side; by default last month against the year so far."""
+    return production.compare_periods(Plant.read(spark, data_dir), first, second, as_of)
+
+
+COMPARE_PERIODS_SQL = _comparison(
+    "period",
+    """SELECT *, 'year_to_date' AS p FROM task_log WHERE year(task_date) = 2023
+       UNION ALL SELECT *, 'last_month' FROM task_log WHERE strftime(task_date, '%Y-%m') = '2023-12'""",
+    "a.p = 'year_to_date' AND b.p = 'last_month'",
 )
-SELECT a.q AS quarter_a, b.q AS quarter_b, metric_name,
-       {sql.rounded("a.n", "a.d")} AS value_a, {sql.rounded("b.n", "b.d")} AS value_b,
-       {sql.rounded("b.n * a.d - a.n * b.d", "a.d * b.d")} AS difference,
-       {sql.rounded("100 * (b.n * a.d - a.n * b.d)", "a.n * b.d")} AS change_pct
-FROM figures a JOIN figures b USING (metric_name) WHERE a.q < b.q
-"""

@@ -84,6 +84,21 @@ GROUP BY task_id, month_start, task_name, baseline_min
 """
 
 
+def duration_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison for a plant without defined baselines, against each task's mean scheduled duration."""
+    plant = Plant.read(spark, data_dir)
+    return durations.duration_vs_baseline(plant.with_tables(task_baseline=durations.scheduled_baselines(plant)))
+
+
+DURATION_VS_SCHEDULE_SQL = f"""
+WITH task_baseline AS (
+    SELECT task_id, round(avg((scheduled_end_time - start_time + 86400) % 86400) / 60)::INT AS baseline_min
+    FROM task_log GROUP BY task_id
+)
+{DURATION_VS_BASELINE_SQL}
+"""
+
+
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's median, 90th and 99th percentile duration per month."""
     return durations.duration_percentiles(Plant.read(spark, data_dir))

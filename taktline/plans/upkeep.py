@@ -50,6 +50,24 @@ SELECT table_name, column_name, rule_name, count(*) AS violations FROM faults GR
 """
 
 
+def column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every required-field and length rule of the typed base tables, with the number of rows that break it."""
+    return audit.column_audit(Plant.read(spark, data_dir))
+
+
+COLUMN_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, '{rule}' AS rule_name, count(*) AS violations
+        FROM {table.name} WHERE {broken}"""
+    for table in BASE_TABLES.values()
+    for field in table.fields
+    for rule, applies, broken in (
+        ("not_null", field.required, f"{field.name} IS NULL"),
+        ("too_long", field.length, f"length({field.name}) > {field.length}"),
+    )
+    if applies
+)
+
+
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated emails and tasks logged more than once on a bike, with resent rows told from rework."""
     return audit.key_audit(Plant.read(spark, data_dir))

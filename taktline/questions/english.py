@@ -1,125 +1,103 @@
 """Answer a table of plain-English conversations: interpret each question, look up its figures and word the reply.
 
 Every figure comes from the same batch jobs that answer requests in fields. A reply always states the scope and the
-dates that it used, and nothing here can write to a table.
+dates that it used, and no question can change a table.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.operators.joins import lookup
+from taktline.operators.joins import broadcast_if_small, lookup
 from taktline.operators.ranking import top_k
 from taktline.operators.stacking import stack
+from taktline.questions import wording
 from taktline.questions.forecasts import answer_forecast_requests
 from taktline.questions.interpret import STEP, interpret
-from taktline.questions.names import entities
-from taktline.questions.requests import ENTITY_COLUMNS, answer, pose
+from taktline.questions.names import ENTITY_COLUMNS, entities, with_entity_names
+from taktline.questions.requests import answer, pose
 from taktline.questions.vocabulary import MEASURES, MOST_PLACES
 from taktline.session import materialize
 from taktline.sources.plant import Plant
 
-# Replies that need no figures, as SQL, by status.
-_STOCK_REPLIES = {
-    "read_only": "'I can look things up, but I cannot change any record.'",
-    "out_of_scope": "'I only cover the assembly line: output, punctuality, durations, throughput and their forecasts.'",
-    "see_report": "'That takes more than one figure; the ' || report || ' report has the answer.'",
-    "which_metric": """if(looks_ahead,
-        'I can forecast plant output, the on-time rate, task durations or department throughput. Which one?',
-        'Do you mean output, the on-time rate, task duration or throughput?')""",
-    "which_name": "'\"' || unclear || '\" fits more than one. Which one do you mean?'",
-    "unknown_name": "'I know no task, department or employee called \"' || unknown || '\". Could you check the spelling?'",
-    "which_period": "'Which period do you mean? A year, a quarter, a month or the last so many days would do.'",
-    "no_data": "'I have no figures for that selection. A wider period or fewer filters may help.'",
-}
-_CAVEAT = "These are statistical estimates with 80% intervals, not facts."
-_NO_CAUSE = "The log shows what happened but not why; these figures are a place to start looking."
+# Steps that agree in these columns get the same figures.
+_FINDING = ["question", "metric", "sign", "cutoff"]
 
 
 def _of_metric(field: str) -> Column:
     """A field of the row's ``Measure``."""
-    return F.coalesce(*(F.when(F.col("metric") == name, F.lit(getattr(m, field))) for name, m in MEASURES.items()))
+    values = {name: getattr(measure, field) for name, measure in MEASURES.items()}
+    cases = " ".join(f"WHEN '{name}' THEN {value!r}" for name, value in values.items() if value is not None)
+    return F.expr(f"CASE metric {cases} END")
 
 
-def _spoken(value: str) -> str:
-    return f"format_number({value}, '#,##0.#') || unit"
-
-
-def _label(entity_id: str, name: str) -> str:
-    return f"coalesce({name} || ' (' || {entity_id} || ')', {entity_id})"
+def _with_label_and_unit(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"label": _of_metric("label"), "unit": _of_metric("unit")})
 
 
 def _findings(posed: DataFrame, plant: Plant) -> DataFrame:
-    """Per distinct question, metric and direction: the leading members of its breakdown, the last one and their number."""
-    key = ["question", "metric", "sign"]
-    value = F.coalesce(*(F.when(F.col("metric") == name, m.figure.value) for name, m in MEASURES.items()))
+    """The leading members of each breakdown, the last one and their number. A plain figure is a breakdown of one."""
+    value = F.coalesce(*(F.when(F.col("metric") == name, measure.figure.value) for name, measure in MEASURES.items()))
+    entry = f"struct(sign * value AS place, member, {wording.named('member', 'name')} AS label, value) AS entry"
     members = materialize(
         answer(posed, plant)
-        .join(posed.select(*key).distinct(), "question")
-        .select(*key, "member", value.alias("value"))
-        .where("value IS NOT NULL")
-        .join(entities(plant), F.expr("entity_kind = question.breakdown AND entity_id = member"), "left")
-        .selectExpr(*key, f"struct(sign * value AS place, member, {_label('member', 'name')} AS label, value) AS entry")
+        .join(posed.select(*_FINDING).distinct(), "question")
+        .select(*_FINDING, "member", value.alias("value"))
+        .where("value IS NOT NULL AND coalesce(value < cutoff.below, true) AND coalesce(value > cutoff.above, true)")
+        .join(broadcast_if_small(entities(plant)), F.expr("entity_kind = question.breakdown AND entity_id = member"), "left")
+        .where(f"entity_id IS NOT NULL OR coalesce(question.breakdown NOT IN {tuple(ENTITY_COLUMNS)}, true)")
+        .selectExpr(*_FINDING, entry)
+    )
+    leaders = top_k(members, MOST_PLACES, ["entry"], _FINDING).withColumnRenamed("entry", "leader")
+    return (
+        stack([members, leaders])
+        .groupBy(*_FINDING)
+        .agg(
+            F.sort_array(F.collect_list("leader")).alias("leaders"),
+            F.min("entry").alias("first"),
+            F.max("entry").alias("trailer"),
+            F.count("entry").alias("compared"),
+            F.min_by("entry.value", "entry.member").alias("opening"),
+            F.max_by("entry.value", "entry.member").alias("closing"),
+        )
     )
-    leaders = top_k(members, MOST_PLACES, ["entry"], key).groupBy(*key).agg(F.sort_array(F.collect_list("entry")).alias("leaders"))
-    return leaders.join(members.groupBy(*key).agg(F.max("entry").alias("trailer"), F.count("*").alias("compared")), key)
 
 
 def _history_replies(steps: DataFrame, plant: Plant) -> DataFrame:
-    ascending = F.expr("CASE first_place WHEN 'lowest' THEN true WHEN 'worst' THEN up WHEN 'best' THEN NOT up ELSE false END")
-    posed = materialize(
-        pose(steps, plant).withColumn("up", _of_metric("more_is_better")).withColumn("sign", F.when(ascending, 1).otherwise(-1))
-    )
-    found = lookup(posed, materialize(_findings(posed, plant)), ["question", "metric", "sign"], "left")
-    for kind, column in ENTITY_COLUMNS.items():
-        names = entities(plant, [kind]).selectExpr(f"entity_id AS {column}", f"name AS {kind}_name")
-        found = lookup(found, names, [column], "left")
-    scope = f"""concat_ws(' ',
-        'for ' || {_label("task_id", "task_name")}, 'by ' || {_label("employee_id", "employee_name")},
-        'in ' || {_label("dept_id", "department_name")},
-        if(question.first_day = question.last_day, 'on', 'from ' || question.first_day || ' to'), string(question.last_day))"""
-    runners_up = f"array_join(transform(slice(leaders, 2, places - 1), e -> e.label || ' at ' || {_spoken('e.value')}), ', ')"
-    reply = f"""if(breakdown IS NULL,
-        concat('The ', label, ' was ', {_spoken("first.value")}, ' ', {scope}, '.'),
-        concat(
-            if(breakdown IN {tuple(ENTITY_COLUMNS)}, '', 'The ' || breakdown || ' of '), first.label,
-            ' had the ', if(sign > 0, 'lowest ', 'highest '), label, ', ', {_spoken("first.value")}, ', ', {scope}, '.',
-            if(least(places, compared) > 1, ' Next came ' || {runners_up} || '.', ''),
-            if(compared > places, concat(' Last of ', compared, ' was ', trailer.label, ' at ', {_spoken("trailer.value")}, '.'), '')
-        ))"""
-    return found.withColumn("first", F.expr("get(leaders, 0)")).select(
+    good_end = F.when(_of_metric("more_is_better"), -1).otherwise(1)
+    wish = F.col("first_place")
+    sign = F.when(wish == "lowest", 1).when(wish == "best", good_end).when(wish == "worst", -good_end).otherwise(-1)
+    posed = materialize(pose(steps, plant).withColumn("sign", sign))
+    found = with_entity_names(lookup(posed, materialize(_findings(posed, plant)), _FINDING, "left"), plant)
+    return _with_label_and_unit(found).selectExpr(
         *steps.columns,
-        F.expr("if(question IS NULL, 'which_period', if(first IS NULL, 'no_data', 'answered')) AS status"),
-        F.expr("first.member AS subject"),
-        F.expr("round(first.value, 2) AS value"),
-        F.expr(reply).alias("reply"),
+        "if(question IS NULL, 'which_period', if(first IS NULL, 'no_data', 'answered')) AS status",
+        "first.member AS subject",
+        "round(first.value, 2) AS value",
+        f"{wording.history_reply()} AS reply",
     )
 
 
-def _forecast_replies(steps: DataFrame, runs: DataFrame | None) -> DataFrame:
+def _forecast_replies(steps: DataFrame, plant: Plant, runs: DataFrame | None) -> DataFrame:
     if runs is None:
         return steps.withColumn("status", F.lit("no_data"))
-    topic = F.when(F.expr("dept_id IS NOT NULL AND metric = 'bikes_completed'"), "dept_throughput").otherwise(_of_metric("topic"))
-    requests = steps.withColumns({"request_id": F.struct(*STEP), "topic": topic})
-    measured = F.expr(f"CASE topic {' '.join(f'WHEN {m.topic!r} THEN {name!r}' for name, m in MEASURES.items() if m.topic)} END")
-    sentence = f"""concat(
-        if(topic = 'on_time_rate', 'The weekly ', 'The daily '), label, ' of ', if(series_id = 'ALL', 'the plant', series_id),
-        ' is projected at ', {_spoken("avg_forecast")}, ', likely between ', {_spoken("avg_lower_bound")},
-        ' and ', {_spoken("avg_upper_bound")}, '; the trend is ', trend, '.')"""
-    found = (
+    # A department's output is its throughput.
+    steps = steps.withColumn("metric", F.expr("if(dept_id IS NOT NULL AND metric = 'bikes_completed', 'tasks_logged', metric)"))
+    requests = steps.withColumns({"request_id": F.struct(*STEP, "metric"), "topic": _of_metric("topic")})
+    is_series = F.expr("entity_id = series_id AND entity_kind = if(topic = 'task_duration', 'task', 'department')")
+    series = (
         answer_forecast_requests(requests, runs)
-        .withColumn("metric", measured)
-        .withColumns({"label": _of_metric("label"), "unit": _of_metric("unit")})
-        .groupBy(*(f"request_id.{name}" for name in STEP))
-        .agg(
-            F.expr("if(count(*) = 1, round(max(avg_forecast), 2), NULL) AS value"),
-            F.expr(f"concat_ws(' ', sort_array(collect_list({sentence})), '{_CAVEAT}') AS reply"),
-        )
+        .select("*", "request_id.*")
+        .join(broadcast_if_small(entities(plant, ["task", "department"])), is_series, "left")
+    )
+    found = _with_label_and_unit(series).groupBy(*STEP).agg(
+        F.expr("if(count(*) = 1, round(max(avg_forecast), 2), NULL) AS value"),
+        F.expr(wording.forecast_reply()).alias("reply"),
     )
     return steps.join(found, STEP, "left").withColumn("status", F.expr("if(reply IS NULL, 'no_data', 'answered')"))
 
 
 def _with_winners(waiting: DataFrame, replies: DataFrame) -> DataFrame:
-    """Give waiting steps the winners that these replies have found. If a question had none, neither has its follow-up."""
+    """Give waiting steps the winners that the replies found. A follow-up on a question without one has no data."""
     for column in ENTITY_COLUMNS.values():
         source = f"{column}_from"
         winners = replies.selectExpr("conversation_id", f"step AS {source}", "subject AS winner", "true AS settled")
@@ -128,7 +106,8 @@ def _with_winners(waiting: DataFrame, replies: DataFrame) -> DataFrame:
             source: F.expr(f"if(settled, NULL, {source})"),
             "route": F.expr("if(settled AND winner IS NULL, 'no_data', route)"),
         }
-        waiting = waiting.join(winners, ["conversation_id", source], "left").withColumns(filled).drop("winner", "settled")
+        waiting = waiting.join(winners, ["conversation_id", source], "left")
+        waiting = waiting.withColumns(filled).drop("winner", "settled")
     return waiting
 
 
@@ -139,21 +118,19 @@ def answer_questions(questions: DataFrame, plant: Plant, runs: DataFrame | None
     figure and the ``answer`` in words. Any ``status`` but ``answered`` says why there is no figure. All conversations
     advance together: a further pass is needed only for follow-ups on the winner of an earlier ranking.
     """
-    awaits = F.expr(f"route IN ('history', 'forecast') AND coalesce({', '.join(f'{c}_from' for c in ENTITY_COLUMNS.values())}) IS NOT NULL")
-    steps = materialize(interpret(questions, plant).withColumns({"label": _of_metric("label"), "unit": _of_metric("unit")}))
-    settled, ahead = [], []
+    sources = ", ".join(f"{column}_from" for column in ENTITY_COLUMNS.values())
+    awaits = F.expr(f"route IN ('history', 'forecast') AND coalesce({sources}) IS NOT NULL")
+    steps, passes = materialize(interpret(questions, plant)), []
     while True:
-        ready = steps.where(~awaits)
-        declined = ready.where("route != 'history'").withColumn("status", F.col("route"))
-        replies = materialize(stack([_history_replies(ready.where("route = 'history'"), plant), declined]))
-        settled.append(replies.where("route != 'forecast'"))
-        ahead.append(ready.where("route = 'forecast'"))
-        if steps.where(awaits).isEmpty():
+        ready, waiting = steps.where(~awaits), steps.where(awaits)
+        others = ready.where("route != 'history'").withColumn("status", F.col("route"))
+        passes.append(materialize(stack([_history_replies(ready.where("route = 'history'"), plant), others])))
+        if waiting.isEmpty():
             break
-        steps = materialize(_with_winners(steps.where(awaits), replies))
+        steps = materialize(_with_winners(waiting, passes[-1]))
 
-    stock = " ".join(f"WHEN '{status}' THEN {reply}" for status, reply in _STOCK_REPLIES.items())
-    return stack([*settled, _forecast_replies(stack(ahead), runs)]).selectExpr(
+    ahead = stack(passes).where("route = 'forecast'").select(*steps.columns)
+    return stack([stack(passes).where("route != 'forecast'"), _forecast_replies(ahead, plant, runs)]).selectExpr(
         "conversation_id",
         "step.*",
         "text AS question",
@@ -164,5 +141,5 @@ def answer_questions(questions: DataFrame, plant: Plant, runs: DataFrame | None
         "breakdown",
         "subject",
         "value",
-        f"CASE status {stock} ELSE concat_ws(' ', reply, if(asks_why, '{_NO_CAUSE}', NULL)) END AS answer",
+        f"{wording.final_answer()} AS answer",
     )

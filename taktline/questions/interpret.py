@@ -11,8 +11,7 @@ from taktline.functions.periods import PRIOR_BUSINESS_DAY
 from taktline.operators.joins import lookup
 from taktline.operators.running import running
 from taktline.questions import vocabulary as words
-from taktline.questions.names import resolve_phrases
-from taktline.questions.requests import ENTITY_COLUMNS
+from taktline.questions.names import ENTITY_COLUMNS, resolve_phrases
 from taktline.session import materialize
 from taktline.sources.plant import Plant
 
@@ -32,6 +31,10 @@ def _quote(cue: str) -> str:
     return f"lower(regexp_extract(text, r'{_whole_words(cue)}'))"
 
 
+def _number(cue: str) -> str:
+    return f"try_cast({_quote(cue)} AS DOUBLE)"
+
+
 def _first_said(cues: dict[str, str], text: str = "text") -> str:
     return "CASE " + " ".join(f"WHEN {_says(cue, text)} THEN '{name}'" for name, cue in cues.items()) + " END"
 
@@ -87,7 +90,8 @@ def _cued(questions: DataFrame) -> DataFrame:
         f"CASE {periods} END AS period_name",
         f"{_first_said(words.BREAKDOWN_CUES)} AS breakdown",
         f"{_first_said({'lowest': words.LOWEST_FIRST, 'worst': 'worst', 'best': 'best'})} AS first_place",
-        f"coalesce(try_cast({_quote(words.TOP_PLACES)} AS INT), 1) AS places",
+        f"int(coalesce({_number(words.TOP_PLACES)}, 1)) AS places",
+        f"struct({_number(words.BELOW)} AS below, {_number(words.ABOVE)} AS above) AS cutoff",
         f"{_says('which|who')} AS singles_out",
         f"{_first_said(words.REPORT_CUES)} AS report",
         f"{_says(words.FORECAST)} AS looks_ahead",
@@ -109,11 +113,13 @@ def _name_candidates(texts: DataFrame) -> DataFrame:
         *_period_cues(),
         *words.BREAKDOWN_CUES.values(),
         *(measure.cue for measure in words.MEASURES.values()),
-        *(words.LOWEST_FIRST, words.FORECAST, words.FOLLOW_UP, words.ROOT_CAUSE, r"top \d+", f"we|our|i|({nouns})s"),
+        *(words.TOP_PLACES, words.BELOW, words.ABOVE, words.LOWEST_FIRST),
+        *(words.FORECAST, words.FOLLOW_UP, words.ROOT_CAUSE),
+        f"we|our|i|(?-i:a)|({nouns})s",
         *words.PLAIN_WORDS,
     ]
     known = rf"{_whole_words('|'.join(cues))}|['’]s\b|[?!;:]"
-    edge = rf"(?:[\s,.]|\b(?:{words.CONNECTORS}|{nouns}|(?-i:a))\b)+"
+    edge = rf"(?:[\s,.]|\b(?:{words.CONNECTORS}|{nouns})\b)+"
 
     def trimmed(span: Column) -> Column:
         return F.regexp_replace(span, rf"(?iU)^{edge}|{edge}$", "")
@@ -197,15 +203,20 @@ def interpret(questions: DataFrame, plant: Plant) -> DataFrame:
     """
     steps = materialize(_cued(questions))
     named = lookup(steps, materialize(_names(steps.select("text").distinct(), plant)), ["text"], "left")
-    forecastable = tuple(name for name, measure in words.MEASURES.items() if measure.topic)
+    any_task, any_employee, any_dept = (f"{name} IS NULL AND {name}_from IS NULL" for name in ENTITY_COLUMNS.values())
+    has_forecast = f"""{any_employee} AND CASE
+        WHEN metric = 'on_time_pct' THEN {any_task} AND {any_dept}
+        WHEN metric = 'avg_duration' THEN {any_dept}
+        ELSE metric IN ('bikes_completed', 'tasks_logged') AND {any_task}
+    END"""
     route = f"""CASE
         WHEN wants_change THEN 'read_only'
         WHEN report IS NOT NULL THEN 'see_report'
         WHEN NOT on_topic AND coalesce(metric, unclear, task_id, employee_id, dept_id) IS NULL THEN 'out_of_scope'
-        WHEN metric IS NULL OR (looks_ahead AND (metric NOT IN {forecastable} OR employee_id IS NOT NULL)) THEN 'which_metric'
+        WHEN metric IS NULL THEN 'which_metric'
         WHEN unknown IS NOT NULL THEN 'unknown_name'
         WHEN unclear IS NOT NULL THEN 'which_name'
-        WHEN looks_ahead THEN 'forecast'
+        WHEN looks_ahead THEN if({has_forecast}, 'forecast', 'which_forecast')
         ELSE 'history'
     END"""
     return _with_context(named).withColumn("route", F.expr(route))

@@ -14,7 +14,8 @@ from taktline.operators.tally import tally
 from taktline.session import materialize
 from taktline.sources.plant import Plant
 
-ENTITY_KINDS = ("employee", "task", "department")
+ENTITY_COLUMNS = {"task": "task_id", "employee": "employee_id", "department": "dept_id"}
+ENTITY_KINDS = tuple(ENTITY_COLUMNS)
 
 # Words that managers put around the name of a task or department, as in "the packing team".
 FILLER_WORDS = ("the", "task", "team", "department")
@@ -36,6 +37,14 @@ def entities(plant: Plant, kinds: Sequence[str] = ENTITY_KINDS) -> DataFrame:
     return stack_labelled("entity_kind", {kind: catalog(*_CATALOGS[kind]) for kind in kinds})
 
 
+def with_entity_names(rows: DataFrame, plant: Plant) -> DataFrame:
+    """Add ``task_name``, ``employee_name`` and ``department_name`` to rows with the three ids, which may be null."""
+    for kind, column in ENTITY_COLUMNS.items():
+        names = entities(plant, [kind]).selectExpr(f"entity_id AS {column}", f"name AS {kind}_name")
+        rows = lookup(rows, names, [column], "left")
+    return rows
+
+
 def _exact_matches(known: DataFrame, aliases: DataFrame | None) -> DataFrame:
     """The match for each ``(entity_kind, text)`` that is an id or, failing that, an alias of a known entity."""
     texts = {"id": known.selectExpr("entity_kind", f"{plain_text('entity_id')} AS text", "entity_id")}

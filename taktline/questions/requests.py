@@ -14,12 +14,11 @@ from taktline.operators.filters import completed_units
 from taktline.operators.joins import lookup, staff
 from taktline.operators.stacking import stack
 from taktline.operators.tally import roll_up, tally
+from taktline.questions.names import ENTITY_COLUMNS
 from taktline.session import materialize
 from taktline.sources.plant import Plant
 
-# A question can be broken down by one of these entities or by a calendar grain.
-ENTITY_COLUMNS = {"task": "task_id", "employee": "employee_id", "department": "dept_id"}
-
+# A question can be broken down by a kind of entity or by a calendar grain. Only the former needs cells of its own.
 _BY_ENTITY = f"if(breakdown IN {tuple(ENTITY_COLUMNS)}, breakdown, NULL) AS entity"
 
 

@@ -54,6 +54,7 @@ REPORT_CUES = {
     "gender_distribution": "gender",
     "workforce_by_department": "headcount|workforce|how many (employees|people)|average age",
     "parallel_tasks": "in parallel",
+    "department_tasks": "what does .* (department|team) do",
     "task_prerequisites": "prerequisites?|depends? on|(done|completed|come|comes) before",
     "day_of_week_pattern": "(mon|tues|wednes|thurs|fri|week)days",
     "compare_periods": r"compared? (to|with)|versus|vs",
@@ -77,6 +78,8 @@ BREAKDOWN_CUES = {
 TOP_PLACES = r"top ([1-9]\d?)"
 MOST_PLACES = 99
 
+BELOW = r"(?:below|under) (\d+(?:\.\d+)?)(?: ?%| percent| minutes)?"
+ABOVE = r"(?:above|more than) (\d+(?:\.\d+)?)(?: ?%| percent| minutes)?"
 LOWEST_FIRST = "lowest|fewest|fastest|quickest|shortest|most consistent|least(?! consistent)"
 FORECAST = r"will|forecasts?|predict\w*|expect\w*|likely|projected|next|future|going forward"
 FOLLOW_UP = r"^(and|now|what about|how about)|that|it|its|they|them|their|those|there|same|this (department|team|task)"
@@ -92,7 +95,7 @@ PLAIN_WORDS = """
     compare complete completed completion could data date day days decline did do does doing done down during each every
     finish finished from get getting give go had has have highest how improve improving in is just last like list log
     logged look made make many me mean month months most much my number of often on one only or over overall past per period
-    please previous prior quarter rank rate rates responsible run runs schedule show slowest so take takes tell than the
+    please previous prior problem quarter rank rate rates responsible run runs schedule show slowest so take takes tell than the
     these this through time to took top total trend trending up us was week weeks were what when where which with working
     worse worst year yesterday you ytd
 """.split()

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.facts import duration_seconds, task_duration
+from taktline.functions.facts import SECONDS_PER_DAY, duration_seconds, task_duration
 from taktline.functions.metrics import AVG_DURATION, DURATION_STDEV, PCT_OF_BASELINE
 from taktline.functions.periods import period_start
 from taktline.operators.joins import with_baseline, with_task_name
 from taktline.operators.ranking import position
 from taktline.operators.tally import roll_up, tally
+from taktline.session import materialize
 from taktline.sources.plant import Plant
 from taktline.standards import Thresholds
 
@@ -31,8 +32,8 @@ def task_duration_profile(plant: Plant) -> DataFrame:
 
 def scheduled_baselines(plant: Plant) -> DataFrame:
     """Stand-in baselines for a plant that defines none: each task's mean scheduled duration in whole minutes."""
-    planned = F.expr("int(round(sum(scheduled_end_time - start_time) / (60 * count(*)))) AS baseline_min")
-    return plant.log.groupBy("task_id").agg(planned)
+    planned = F.expr(f"int(round(avg(pmod(scheduled_end_time - start_time, {SECONDS_PER_DAY})) / 60)) AS baseline_min")
+    return materialize(plant.log.groupBy("task_id").agg(planned))
 
 
 def duration_vs_baseline(plant: Plant, grain: str = "month", thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.exact import Ratio
+from taktline.functions.exact import Ratio, percent
 from taktline.functions.metrics import AVG_DURATION, ON_TIME_PCT, utilization_pct
 from taktline.functions.periods import period_start
-from taktline.operators.joins import with_department, with_employee, with_optional_department
+from taktline.operators.joins import lookup, with_department, with_employee, with_optional_department, with_task_name
 from taktline.operators.ranking import top_and_bottom, top_k
 from taktline.operators.stacking import stack
 from taktline.operators.tally import roll_up, tally
+from taktline.session import materialize
 from taktline.sources.plant import Plant
 from taktline.standards import Thresholds
 
@@ -96,3 +97,25 @@ def employees_below_on_time(plant: Plant, limit_pct: float = 80) -> DataFrame:
     return with_employee(below, plant).select(
         *_WHO, "department_id", "tasks_logged", "late_tasks", ON_TIME_PCT.rounded.alias("on_time_pct")
     )
+
+
+def task_adjusted_pace(plant: Plant) -> DataFrame:
+    """Each employee's time as a percentage of what the same tasks take on average, so that 100 is the plant's pace.
+
+    A plain mean duration mostly shows which tasks someone was given. Rows past midnight are left out here, because a
+    single negative duration would outweigh weeks of work.
+    """
+    timed = plant.log.where("actual_end_time >= start_time")
+    cells = materialize(tally(timed, "employee_id", "task_id").select("employee_id", "task_id", "finished_tasks", "active_seconds"))
+    usual = cells.groupBy("task_id").agg(F.expr("sum(active_seconds) div sum(finished_tasks) AS usual_seconds"))
+    people = (
+        lookup(cells, materialize(with_task_name(usual, plant)), ["task_id"])
+        .groupBy("employee_id")
+        .agg(
+            F.sum("finished_tasks").alias("timed_tasks"),
+            F.sum("active_seconds").alias("actual_seconds"),
+            F.expr("sum(finished_tasks * usual_seconds) AS expected_seconds"),
+        )
+    )
+    pace = percent("actual_seconds", "expected_seconds").rounded.alias("pace_pct")
+    return with_employee(people, plant).select(*_WHO, "timed_tasks", "actual_seconds", "expected_seconds", pace)

@@ -11,13 +11,15 @@ from taktline.functions.periods import period_start
 from taktline.operators.comparison import with_group_totals, with_prior_period
 from taktline.operators.filters import TRAILING_DAYS, next_business_day, trailing_week
 from taktline.operators.joins import with_baseline, with_department, with_employee, with_task_name
-from taktline.operators.ranking import rank_with_ties
+from taktline.operators.ranking import number_rows, rank_with_ties
 from taktline.operators.tally import roll_up, tally
 from taktline.reports.production import tally_output
 from taktline.session import materialize
 from taktline.sources.plant import Plant
 from taktline.standards import Thresholds
 
+_TASK_RATE = percent("task_on_time", "task_rows")
+
 
 def _working_days(plant: Plant) -> DataFrame:
     return plant.log.select("task_date").distinct()
@@ -95,25 +97,54 @@ def staffing_evidence(plant: Plant, thresholds: Thresholds = Thresholds()) -> Da
     )
 
 
-def task_peer_evidence(plant: Plant, as_of: date | None = None, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """For each task that failed the on-time check, its employees against the task's own rate, the lowest first."""
+def _crews_of_flagged_tasks(plant: Plant, as_of: date | None, thresholds: Thresholds) -> DataFrame:
+    """The trailing week's counts of each known employee on each task that failed the on-time check."""
     week = trailing_week(plant.log, as_of or next_business_day(plant.log))
-    cells = materialize(
-        tally(week, "task_id", "employee_id").select("task_id", "employee_id", "tasks_logged", "on_time_tasks")
-    )
-    task_rate = percent("task_on_time", "task_rows")
+    key = ["task_id", "employee_id"]
+    cells = materialize(tally(week, *key).select(*key, "tasks_logged", "on_time_tasks"))
     tasks = cells.groupBy("task_id").agg(
         F.sum("on_time_tasks").alias("task_on_time"), F.sum("tasks_logged").alias("task_rows")
     )
-    flagged = with_task_name(tasks.where(task_rate.value < thresholds.on_time_pct), plant)
-    peers = with_employee(cells, plant).join(flagged, "task_id").withColumn("rate", ON_TIME_PCT.value)
+    flagged = with_task_name(tasks.where(_TASK_RATE.value < thresholds.on_time_pct), plant)
+    return with_employee(cells, plant).select(*cells.columns, "department_id").join(flagged, "task_id")
+
+
+def task_peer_evidence(plant: Plant, as_of: date | None = None, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """For each task that failed the on-time check, its employees against the task's own rate, the lowest first."""
+    peers = _crews_of_flagged_tasks(plant, as_of, thresholds).withColumn("rate", ON_TIME_PCT.value)
     return rank_with_ties(peers, "rate", ["task_id"], name="peer_rank").select(
         "task_id",
         "employee_id",
         "task_name",
-        task_rate.rounded.alias("task_on_time_pct"),
+        _TASK_RATE.rounded.alias("task_on_time_pct"),
         "tasks_logged",
         ON_TIME_PCT.rounded.alias("on_time_pct"),
-        (ON_TIME_PCT - task_rate).rounded.alias("gap_points"),
+        (ON_TIME_PCT - _TASK_RATE).rounded.alias("gap_points"),
         "peer_rank",
     )
+
+
+def peer_pairings(plant: Plant, as_of: date | None = None, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Suggest a partner for everyone under the on-time limit on a flagged task: a colleague who met it on that task.
+
+    Partners come from the same department, and each is suggested once per task. Whoever missed the most tasks gets the
+    colleague with the most on time; ``partner_id`` is null once colleagues run out.
+    """
+    crew = ["task_id", "department_id"]
+    people = _crews_of_flagged_tasks(plant, as_of, thresholds).where("department_id IS NOT NULL")
+    people = people.withColumn("behind", ON_TIME_PCT.value < thresholds.on_time_pct)
+    weight = F.expr("if(behind, tasks_logged - on_time_tasks, on_time_tasks)")
+    queued = number_rows(people, [weight.desc(), "employee_id"], [*crew, "behind"], name="pair_no")
+    person = F.struct("employee_id", ON_TIME_PCT.rounded.alias("on_time_pct"))
+    pairs = queued.groupBy(*crew, "task_name", "pair_no").agg(
+        F.max(F.when(F.col("behind"), person)).alias("learner"), F.max(F.when(~F.col("behind"), person)).alias("partner")
+    )
+    return pairs.where("learner IS NOT NULL").selectExpr(
+        "task_id",
+        "task_name",
+        "department_id",
+        "pair_no",
+        "learner.*",
+        "partner.employee_id AS partner_id",
+        "partner.on_time_pct AS partner_on_time_pct",
+    )

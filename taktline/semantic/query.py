@@ -31,21 +31,28 @@ def _condition(column: Column, wanted: Filter) -> Column:
     return column.isNull() if wanted is None else column == wanted
 
 
-def _rows(plant: Plant, model: SemanticModel, used: set[str]) -> DataFrame:
-    """The log, joined to just those tables that the used attributes need, with the facts that these tables allow."""
-    tables = {"task_log"} | {model.attributes[name].table for name in used}
-    rows = plant.log
-    if tables & {"employee", "department"}:
-        employees = plant.employees if "employee" in tables else plant.employees.select("employee_id", "department_id")
+def _rows(plant: Plant, model: SemanticModel, used: set[str], filters: list[tuple[str, Filter]]) -> DataFrame:
+    """The filtered log, joined to just those tables that the used attributes need, with the facts that they allow."""
+
+    def with_facts_and_filters(rows: DataFrame, tables: set[str]) -> DataFrame:
+        for name, attribute in model.attributes.items():
+            if attribute.expression is not None and attribute.table in tables:
+                rows = rows.withColumn(name, attribute.expression)
+        for name, wanted in filters:
+            if model.attributes[name].table in tables:
+                rows = rows.where(_condition(F.col(name), wanted))
+        return rows
+
+    rows = with_facts_and_filters(plant.log, {"task_log"})
+    joined = {model.attributes[name].table for name in used} - {"task_log"}
+    if joined & {"employee", "department"}:
+        employees = plant.employees if "employee" in joined else plant.employees.select("employee_id", "department_id")
         rows = lookup(rows, employees, ["employee_id"])
-    if "department" in tables:
+    if "department" in joined:
         rows = in_known_department(rows, plant)
-    if "assembly_task" in tables:
+    if "assembly_task" in joined:
         rows = rows.join(broadcast_if_small(plant.tasks.withColumnRenamed("description", "task_name")), "task_id")
-    for name, attribute in model.attributes.items():
-        if attribute.expression is not None and attribute.table in tables:
-            rows = rows.withColumn(name, attribute.expression)
-    return rows
+    return with_facts_and_filters(rows, joined)
 
 
 def _exact(metric: Metric) -> Column:
@@ -85,9 +92,8 @@ def metric_query(
     group_filters = [(model.resolve(name, model.metrics), wanted) for name, wanted in _pairs(having)]
     computed = [model.metrics[name] for name in [*shown, *dict(group_filters)]]
 
-    rows = _rows(plant, model, {*dimensions, *dict(row_filters), *(name for m in computed for name in m.uses)})
-    for name, wanted in row_filters:
-        rows = rows.where(_condition(F.col(name), wanted))
+    used = {*dimensions, *dict(row_filters), *(name for metric in computed for name in metric.uses)}
+    rows = _rows(plant, model, used, row_filters)
     if grain:
         rows = rows.withColumn(f"{grain}_start", period_start(grain))
         dimensions.append(f"{grain}_start")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,9 +17,9 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _call(self, method: str):
+    def _call(self, method: str, *arguments):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return getattr(path.getFileSystem(self.spark._jsc.hadoopConfiguration()), method)(path)
+        return getattr(path.getFileSystem(self.spark._jsc.hadoopConfiguration()), method)(path, *arguments)
 
     def exists(self) -> bool:
         return self._call("exists")
@@ -43,3 +45,16 @@ class Folder:
     def uri(self) -> str:
         """The absolute path with scheme and host."""
         return self._call("makeQualified").toString()
+
+
+class OwnFolder(Folder):
+    """A folder that this run makes under a fresh random name, and that it may therefore discard."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
+        self.make()
+
+    def discard(self, first: str) -> None:
+        """Remove the folder. The marker ``first`` goes before the rest, so half a folder never passes for a whole one."""
+        (self / first)._call("delete", False)
+        self._call("delete", True)

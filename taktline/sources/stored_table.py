@@ -1,13 +1,12 @@
 """A plain Parquet table that can be changed in place and survives a stop at any point. One writer at a time."""
 
 import secrets
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from taktline.sources.folder import Folder
+from taktline.sources.folder import Folder, OwnFolder
 from taktline.sources.plant import read_parquet
 from taktline.sources.schemas import column_names
 
@@ -42,10 +41,11 @@ class StoredTable:
         The rows usually derive from the table itself, and swapping folders is not atomic. So they are first written
         in full beside the table; if the swap is cut short, ``recover`` repeats it from that copy.
         """
-        change = self._rewrites / uuid.uuid4().hex
+        change = OwnFolder(self._rewrites)
         self._conform(rows).write.parquet((change / "rows").path)
         change.mark("ready")
         self._publish(change)
+        change.discard(first="ready")
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Replace the rows of an unpartitioned table that meet ``condition``."""
