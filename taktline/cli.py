@@ -30,7 +30,14 @@ from taktline.sources.warehouse import Warehouse
 from taktline.standards import Thresholds
 from taktline.streaming.monitor import arriving_rows
 
-_COMPARISONS = {"<=": operator.le, ">=": operator.ge, "!=": operator.ne, "<": operator.lt, ">": operator.gt, "=": operator.eq}
+_COMPARISONS = {
+    "<=": operator.le,
+    ">=": operator.ge,
+    "!=": operator.ne,
+    "<": operator.lt,
+    ">": operator.gt,
+    "=": operator.eq,
+}
 
 _OPTIONS = {
     "--data": dict(required=True, help="folder of Parquet tables, or a warehouse"),
@@ -38,7 +45,9 @@ _OPTIONS = {
     "--staging": dict(required=True, help="folder with one subfolder of CSV files per table"),
     "--store": dict(required=True, help="folder of the saved models and stored forecast runs"),
     "--as-of": dict(type=date.fromisoformat, help="day of asking; by default the first weekday after the log ends"),
-    "--period": dict(help="2023, 2023-Q3, 2023-03, last_week, last_month, year_to_date, trailing_N, prior_business_day"),
+    "--period": dict(
+        help="2023, 2023-Q3, 2023-03, last_week, last_month, year_to_date, trailing_N, prior_business_day"
+    ),
     "--task": dict(nargs="+", help="keep only these task ids"),
     "--employee": dict(nargs="+", help="keep only these employee ids"),
     "--dept": dict(nargs="+", help="keep only these department ids"),
@@ -166,7 +175,9 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a live table current from the Parquet files that arrive in an inbox."""
     build, table = MONITORS[args.name]
     context = {"plant": Plant.read(spark, args.data)}
-    live = _call(build, arriving_rows(spark, args.inbox, table), args.target, context=context, thresholds=_thresholds(args))
+    live = _call(
+        build, arriving_rows(spark, args.inbox, table), args.target, context=context, thresholds=_thresholds(args)
+    )
     if args.every:
         live.start(processingTime=args.every).awaitTermination()
     else:

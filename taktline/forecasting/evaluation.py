@@ -16,7 +16,10 @@ def backtest(points: DataFrame, interval: float = DEFAULT_INTERVAL) -> DataFrame
     series, horizon = Window.partitionBy(*SERIES_KEY), setting("horizon")
     split = materialize(
         points.withColumns(
-            {"held_out": F.row_number().over(series.orderBy(F.desc("ds"))) <= horizon, "length": F.count("*").over(series)}
+            {
+                "held_out": F.row_number().over(series.orderBy(F.desc("ds"))) <= horizon,
+                "length": F.count("*").over(series),
+            }
         ).where(F.col("length") >= 2 * horizon)
     )
     models = fit(split.where("NOT held_out"), SERIES_KEY, horizon)

@@ -12,7 +12,7 @@ A series has one point per date, so the calendar bounds every window here.
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.sources.schemas import column_names
@@ -68,57 +68,73 @@ def _least_squares(points: DataFrame, series: str) -> DataFrame:
     )
 
 
+def _residuals(points: DataFrame, series: str) -> DataFrame:
+    """Fit twice, the second time without odd days, shrink trend and offsets, and give every point its ``miss``."""
+    first_fit = _least_squares(_add(points, x="double(unix_date(ds))", weekday="weekday(ds)", used="true"), series)
+    # The last term keeps floating-point dust from counting as an odd day in a series without noise.
+    ordinary = "power(y - day_y - slope * (x - day_x), 2) <= 9 * noise + 1e-12 * (syy + 1)"
+    rows = _least_squares(_add(first_fit, used=f"coalesce({ordinary}, true)", raw_noise="noise"), series)
+    rows = _add(rows, slope_trust=_trust("slope * sxy", "2 * noise"))
+    rows = _add(rows, offset="coalesce(day_y - level - slope_trust * slope * (day_x - mid_x), 0)")
+    explained = f"sum(if(used, offset * offset, 0)) OVER (PARTITION BY {series})"
+    rows = _add(rows, offset_trust=_trust(explained, "(weekdays - 1) * noise"))
+    return _add(rows, miss="y - level - slope_trust * slope * (x - mid_x) - offset_trust * offset")
+
+
+# Aggregates that turn a series' residual rows into one row.
+_SUMMARY = {
+    "n_points": "count(*)",
+    "first_ds": "min(ds)",
+    "last_ds": "max(ds)",
+    "mean_y": "avg(y)",
+    "spread": "stddev_pop(y)",
+    "mid_x": "max(mid_x)",
+    "level": "max(level)",
+    "slope": "max(slope_trust * slope)",
+    "offsets": _by_weekday("offset_trust * offset", "0"),
+    "noise": "max(noise)",
+    "slope_variance": "max(try_divide(slope_trust * noise, sxx))",
+    "level_variances": _by_weekday(
+        "noise * ((1 - offset_trust) / n + try_divide(offset_trust, day_n))", "max(noise / n)"
+    ),
+    "step_from": "min(if(recent, ds, NULL))",
+    "recent_n": "count(if(recent, 1, NULL))",
+    "drift": "avg(if(recent, miss, NULL))",
+    "raw_noise": "max(raw_noise)",
+    "squared_miss": "sum(miss * miss)",
+}
+
+# The model that only knows the mean. It replaces one that leaving out days has made markedly worse than that.
+_FLAT_MODEL = {
+    "level": "mean_y",
+    "slope": "0",
+    "offsets": "array_repeat(0D, 7)",
+    "step": "0",
+    "noise": "spread * spread",
+    "fit_rmse": "spread",
+}
+
+
 def fit(points: DataFrame, keys: Sequence[str], recent_points: int | Column = 30) -> DataFrame:
     """One model row per series of ``(*keys, ds, y)`` points. Under ``MIN_POINTS`` points it is not ``fitted``.
 
     ``recent_points`` is the number of last points from which a step in the level is estimated.
     """
-    series = ", ".join(keys)
-    whole = f"OVER (PARTITION BY {series})"
-    numbered = _add(
-        points.where("y IS NOT NULL").select(*keys, "ds", F.col("y").cast("double")),
-        x="double(unix_date(ds))",
-        weekday="weekday(ds)",
-        used="true",
-        age=f"row_number() OVER (PARTITION BY {series} ORDER BY ds DESC)",
-    ).withColumn("recent", F.col("age") <= recent_points)
-    screened = _add(
-        _least_squares(numbered, series),
-        # The last term keeps floating-point dust from counting as an odd day in a series without noise.
-        used="coalesce(power(y - day_y - slope * (x - day_x), 2) <= 9 * noise + 1e-12 * (syy + 1), true)",
-        raw_noise="noise",
-    )
-    trended = _add(_least_squares(screened, series), slope_trust=_trust("slope * sxy", "2 * noise"))
-    detrended = _add(trended, offset="coalesce(day_y - level - slope_trust * slope * (day_x - mid_x), 0)")
-    weighed = _add(detrended, offset_trust=_trust(f"sum(if(used, offset * offset, 0)) {whole}", "(weekdays - 1) * noise"))
-    residuals = _add(weighed, miss="y - level - slope_trust * slope * (x - mid_x) - offset_trust * offset")
-    summary = {
-        "n_points": "count(*)",
-        "first_ds": "min(ds)",
-        "last_ds": "max(ds)",
-        "mean_y": "avg(y)",
-        "mid_x": "max(mid_x)",
-        "level": "max(level)",
-        "slope": "max(slope_trust * slope)",
-        "offsets": _by_weekday("offset_trust * offset", "0"),
-        "noise": "max(noise)",
-        "slope_variance": "max(try_divide(slope_trust * noise, sxx))",
-        "level_variances": _by_weekday("noise * ((1 - offset_trust) / n + try_divide(offset_trust, day_n))", "max(noise / n)"),
-        "step_from": "min(if(recent, ds, NULL))",
-        "recent_n": "count(if(recent, 1, NULL))",
-        "drift": "avg(if(recent, miss, NULL))",
-        "raw_noise": "max(raw_noise)",
-        "squared_miss": "sum(miss * miss)",
-    }
-    models = residuals.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in summary.items()))
-    stepped = _add(
-        models, fitted=f"n_points >= {MIN_POINTS}", step=f"drift * {_trust('recent_n * drift * drift', '4 * raw_noise')}"
-    )
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ds")))
+    known = points.where("y IS NOT NULL").select(*keys, "ds", F.col("y").cast("double"))
+    residuals = _residuals(known.withColumn("recent", age <= recent_points), ", ".join(keys))
+    models = residuals.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in _SUMMARY.items()))
+    step = f"drift * {_trust('recent_n * drift * drift', '4 * raw_noise')}"
+    models = _add(models, fitted=f"n_points >= {MIN_POINTS}", step=step)
     rmse = "sqrt(greatest(squared_miss - recent_n * step * (2 * drift - step), 0) / n_points)"
-    return _add(stepped, fit_rmse=f"if(fitted, {rmse}, NULL)").selectExpr(*keys, *column_names(MODEL_DDL))
+    models = _add(models, fit_rmse=f"if(fitted, {rmse}, NULL)")
+    guarded = {name: f"if(fit_rmse > 1.05 * spread, {flat}, {name})" for name, flat in _FLAT_MODEL.items()}
+    return _add(models, **guarded).selectExpr(*keys, *column_names(MODEL_DDL))
 
 
-def predict(dated_models: DataFrame, interval: float = DEFAULT_INTERVAL, ceiling: float | Column | None = None) -> DataFrame:
+def predict(
+    dated_models: DataFrame, interval: float = DEFAULT_INTERVAL, ceiling: float | Column | None = None
+) -> DataFrame:
     """Add ``forecast`` and its bounds to fitted model rows that each carry a date ``ts``.
 
     The bounds allow for noise and for the error of the fit. All three are kept between 0 and ``ceiling``.
@@ -139,7 +155,9 @@ def predict(dated_models: DataFrame, interval: float = DEFAULT_INTERVAL, ceiling
 def weekdays_after(day: str, count: str) -> Column:
     """An array of the next ``count`` Monday-to-Friday dates. Both arguments are SQL expressions."""
     number = f"(least(weekday({day}), 4) + i)"
-    return F.expr(f"transform(sequence(1, {count}), i -> trunc({day}, 'week') + int({number} div 5 * 7 + {number} % 5))")
+    return F.expr(
+        f"transform(sequence(1, {count}), i -> trunc({day}, 'week') + int({number} div 5 * 7 + {number} % 5))"
+    )
 
 
 def weeks_after(day: str, count: str) -> Column:

@@ -54,7 +54,10 @@ def list_runs(history: DataFrame) -> DataFrame:
 
 
 def summarize_runs(history: DataFrame) -> DataFrame:
-    """Level, range, trend and next month's total of each series in each run. Daily bounds do not add up to a total's."""
+    """Level, range, trend and next month's total of each series in each run.
+
+    The total has no interval, because daily bounds do not add up.
+    """
     next_month = F.expr("trunc(ts, 'month') = add_months(trunc(date(run_timestamp), 'month'), 1)")
     counted = F.when(next_month & F.col("topic").isin(*_ADDITIVE_TOPICS), F.col("forecast"))
     return (

@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.forecasting.model import BOUNDS, DEFAULT_INTERVAL, MODEL_DDL, fit, predict, weekdays_after, weeks_after
@@ -13,9 +13,10 @@ from taktline.reports.series import SERIES_KEY, series_points
 from taktline.sources.folder import Folder
 from taktline.sources.plant import Plant
 from taktline.sources.schemas import SCHEMAS, column_names
-from taktline.sources.stored_table import StoredTable, not_yet_in
+from taktline.sources.stored_table import StoredTable
 
 RUN_DDL = SCHEMAS["forecast_history"]
+RUN_COLUMNS = column_names(RUN_DDL)
 
 
 def _checked_horizon(periods: int) -> int:
@@ -72,7 +73,9 @@ class ForecastStore:
         """Forecast from the saved models alone, for ``periods`` working days or weeks after each series' last point."""
         models = select_forecast(self.models.read().where(F.col("topic").isin(*_topics(topic))), series_id)
         horizon = setting("horizon") if periods is None else F.lit(_checked_horizon(periods))
-        dates = F.when(setting("weekly"), weeks_after("last_ds", "horizon")).otherwise(weekdays_after("last_ds", "horizon"))
+        dates = F.when(setting("weekly"), weeks_after("last_ds", "horizon")).otherwise(
+            weekdays_after("last_ds", "horizon")
+        )
         dated = models.withColumn("horizon", horizon).withColumn("ts", F.explode(dates))
         stored_id = F.when(~setting("single_series"), F.col("series_id")).alias("series_id")
         return predict(dated, interval, setting("ceiling")).select("topic", stored_id, "ts", *BOUNDS)
@@ -81,18 +84,16 @@ class ForecastStore:
         """Append a forecast as a run stamped ``at`` (now in UTC by default), and return the run as it is stored."""
         stamp = F.lit((at or datetime.now(UTC)).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
         of_run = F.col("run_timestamp") == stamp
-        self._append_missing(forecast.withColumn("run_timestamp", stamp), of_run)
+        self.create_result_tables()
+        self.runs.append(forecast.withColumn("run_timestamp", stamp), RUN_COLUMNS if at else (), among=of_run)
         return self.runs.read().where(of_run).orderBy(*SERIES_KEY, "ts")
 
     def append_runs(self, runs: DataFrame) -> None:
         """Append runs that are already stamped. Rows that are stored, or repeat one another, add nothing."""
-        runs = runs.where(F.col("topic").isin(*TOPICS)).select(*column_names(RUN_DDL))
+        runs = runs.where(F.col("topic").isin(*TOPICS)).select(*RUN_COLUMNS)
         first, last = (runs.agg(end("run_timestamp")).scalar() for end in (F.min, F.max))
-        self._append_missing(runs.distinct(), F.col("run_timestamp").between(first, last))
-
-    def _append_missing(self, runs: DataFrame, may_overlap: Column) -> None:
         self.create_result_tables()
-        self.runs.append(not_yet_in(runs, self.runs.read().where(may_overlap), column_names(RUN_DDL)))
+        self.runs.append(runs.distinct(), RUN_COLUMNS, among=F.col("run_timestamp").between(first, last))
 
     def train_employees(self, plant: Plant) -> None:
         """Fit one model per known employee on their tasks per day worked, and replace the saved ones."""

@@ -40,6 +40,11 @@ def late() -> Column:
     return F.expr("actual_end_time > scheduled_end_time")
 
 
+def completed_bike(final_task: str) -> Column:
+    """The row's bike if the row completes it, else null."""
+    return F.when(F.col("task_id") == final_task, F.col("bike_unit_id"))
+
+
 def employee_age(as_of: date | None = None) -> Column:
     """The age that an employee reaches in the year of ``as_of``, which defaults to today."""
     return F.year(F.lit(as_of) if as_of else F.current_date()) - F.year("birthday")

@@ -65,7 +65,9 @@ def past_period(name: str, asked_on: str, prior_business_day: str = "date(NULL)"
             f"{name} IS NULL": _ALL_TIME,
             _is_like(name, "[0-9]{4}"): _months_from(f"make_date({year}, 1, 1)", 12),
             _is_like(name, "[0-9]{4}-Q[1-4]"): _months_from(f"make_date({year}, 3 * int(substr({name}, 7)) - 2, 1)", 3),
-            _is_like(name, "[0-9]{4}-(0[1-9]|1[0-2])"): _months_from(f"make_date({year}, int(substr({name}, 6)), 1)", 1),
+            _is_like(name, "[0-9]{4}-(0[1-9]|1[0-2])"): _months_from(
+                f"make_date({year}, int(substr({name}, 6)), 1)", 1
+            ),
             f"{name} = 'last_week'": (f"{monday} - 7", f"{monday} - 1"),
             f"{name} = 'last_month'": _months_from(f"add_months(trunc({asked_on}, 'month'), -1)", 1),
             f"{name} = 'year_to_date'": (f"trunc({asked_on} - 1, 'year')", f"{asked_on} - 1"),

@@ -70,7 +70,10 @@ def key_audit(plant: Plant) -> DataFrame:
         return by_key.agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
 
     employees = plant.employees.groupBy(*plant.employees.columns).agg(F.count("*").alias("copies"))
-    keys = {"task_log": counts(copies_on_suspect_bikes(plant.log), TASK_LOG.key), "employee": counts(employees, ["email"])}
+    keys = {
+        "task_log": counts(copies_on_suspect_bikes(plant.log), TASK_LOG.key),
+        "employee": counts(employees, ["email"]),
+    }
     return stack_labelled("table_name", keys).where("n_rows > 1")
 
 

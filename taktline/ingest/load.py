@@ -1,27 +1,35 @@
 """Load staged CSV files into the warehouse: all at once, or the log files one by one as they arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.ingest.audit import repeated_primary_keys
 from taktline.operators.stacking import stack
-from taktline.session import materialize
+from taktline.session import concurrently
 from taktline.sources.folder import Folder
 from taktline.sources.schemas import BASE_TABLES, TASK_LOG
-from taktline.sources.staging import accepted, check_lines, number_lines, read_lines, rejected, scan_text, table_of_file
-from taktline.sources.stored_table import not_yet_in
+from taktline.sources.staging import (
+    accepted,
+    check_lines,
+    number_lines,
+    read_delivery,
+    rejected,
+    scan_text,
+    table_of_file,
+)
 from taktline.sources.warehouse import LINE_KEY, Warehouse
 
 
-def _outcome_per_file(lines: DataFrame, refused: DataFrame) -> DataFrame:
-    """Counts per file, header-only files included. What was not skipped or refused was loaded, so nothing is parsed."""
-    records = lines.selectExpr("file_name", "if(line_no != 1 AND line_text != '', 1, NULL) AS record")
-    return (
-        stack([records, refused.select("file_name", "reason")])
-        .groupBy("file_name", table_of_file().alias("table_name"))
-        .agg(F.expr("count(record) - count(reason) AS rows_loaded"), F.count("reason").alias("rows_rejected"))
+def _outcome_per_file(files: DataFrame, refused: DataFrame) -> DataFrame:
+    """Counts per file, header-only files included. Every record that was not refused was loaded."""
+    return files.join(refused.groupBy("file_name").count(), "file_name", "left").select(
+        "file_name",
+        table_of_file().alias("table_name"),
+        F.expr("records - coalesce(count, 0) AS rows_loaded"),
+        F.expr("coalesce(count, 0) AS rows_rejected"),
     )
 
 
@@ -33,15 +41,20 @@ def bulk_load(
     Bad lines are kept in ``rejected_lines``. Repeated keys are loaded, and listed in ``repeated_keys``. With a
     ``namespace``, the tables are also published to the catalog.
     """
-    in_scope = table_of_file().isin(list(tables))
-    lines = read_lines(Folder(warehouse.spark, staging_dir)).where(in_scope)
+    spark, in_scope = warehouse.spark, table_of_file().isin(*tables)
+    lines, files = read_delivery(Folder(spark, staging_dir))
     checked = {name: check_lines(lines, BASE_TABLES[name]) for name in tables}
-    for name, records in checked.items():
-        warehouse.tables[name].overwrite(accepted(records))
-    warehouse.rejected_lines.replace_where(in_scope, stack(map(rejected, checked.values())))
-    refused = warehouse.rejected_lines.read().where(in_scope)
-    warehouse.loaded_files.replace_where(in_scope, _outcome_per_file(lines, refused))
-    warehouse.repeated_keys.overwrite(repeated_primary_keys(warehouse.plant()))
+
+    def write_tables() -> None:
+        concurrently(spark, *(partial(warehouse.tables[name].overwrite, accepted(checked[name])) for name in tables))
+        warehouse.repeated_keys.overwrite(repeated_primary_keys(warehouse.plant()))
+
+    def write_records() -> None:
+        warehouse.rejected_lines.replace_where(in_scope, stack(map(rejected, checked.values())))
+        outcome = _outcome_per_file(files.where(in_scope), warehouse.rejected_lines.read())
+        warehouse.loaded_files.replace_where(in_scope, outcome)
+
+    concurrently(spark, write_tables, write_records)
     if namespace:
         warehouse.publish(namespace)
     return warehouse.loaded_files.read().where(in_scope)
@@ -57,18 +70,22 @@ def load_new_log_files(warehouse: Warehouse, staging_dir: str, files_per_batch:
 
     def load_batch(text: DataFrame, batch_id: int) -> None:
         resumed = not (progress / "begun").mark(str(batch_id))
-        lines = number_lines(text, staging).join(warehouse.loaded_files.read(), "file_name", "left_anti")
-        checked = check_lines(lines, TASK_LOG)
-        refused = materialize(rejected(checked))
-        for table, rows in ((warehouse.log, accepted(checked)), (warehouse.rejected_lines, refused)):
-            table.recover()
-            table.append(not_yet_in(rows, table.read(), LINE_KEY) if resumed else rows)
-        warehouse.loaded_files.append(_outcome_per_file(lines, refused))
+        loaded = warehouse.loaded_files.read()
+        lines, files = (rows.join(loaded, "file_name", "left_anti") for rows in number_lines(text, staging))
+        checked, unless_stored = check_lines(lines, TASK_LOG), LINE_KEY if resumed else ()
+        concurrently(
+            text.sparkSession,
+            partial(warehouse.log.append, accepted(checked), unless_stored),
+            partial(warehouse.rejected_lines.append, rejected(checked), unless_stored),
+        )
+        warehouse.loaded_files.append(_outcome_per_file(files, warehouse.rejected_lines.read()))
 
     # Without a maximum age, the source would ignore a late file that was written over a week before the newest one.
     reader = warehouse.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     writer = scan_text(reader, staging, TASK_LOG.name).writeStream.foreachBatch(load_batch)
-    writer.option("checkpointLocation", (progress / "stream").path).trigger(availableNow=True).start().awaitTermination()
+    writer.option(
+        "checkpointLocation", (progress / "stream").path
+    ).trigger(availableNow=True).start().awaitTermination()
 
 
 def loaded_days(warehouse: Warehouse) -> DataFrame:

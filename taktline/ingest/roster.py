@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from taktline.session import materialize
 from taktline.sources.folder import Folder
 from taktline.sources.schemas import EMPLOYEE
-from taktline.sources.staging import accepted, check_lines, read_lines, rejected
-from taktline.sources.stored_table import not_yet_in
+from taktline.sources.staging import accepted, check_lines, read_delivery, rejected
 from taktline.sources.warehouse import LINE_KEY, Warehouse
 
 
@@ -17,11 +16,10 @@ def merge_roster(warehouse: Warehouse, staging_dir: str) -> DataFrame:
     An employee's last good line, by file name and then line number, replaces their whole row (``updated``, or
     ``unchanged`` if nothing differs) or adds one (``inserted``). Bad lines are kept in ``rejected_lines``.
     """
-    table, rejects = warehouse.tables[EMPLOYEE.name], warehouse.rejected_lines
+    table = warehouse.tables[EMPLOYEE.name]
     table.recover()
-    rejects.recover()
-    checked = check_lines(read_lines(Folder(warehouse.spark, staging_dir), EMPLOYEE.name), EMPLOYEE)
-    rejects.append(not_yet_in(rejected(checked), rejects.read(), [*LINE_KEY, "line_text"]))
+    checked = check_lines(read_delivery(Folder(warehouse.spark, staging_dir), EMPLOYEE.name).lines, EMPLOYEE)
+    warehouse.rejected_lines.append(rejected(checked), unless_stored=[*LINE_KEY, "line_text"])
 
     record = F.struct(*LINE_KEY, F.struct(*EMPLOYEE.columns).alias("fields"))
     staged = accepted(checked).groupBy("employee_id").agg(F.max(record).alias("staged"))

@@ -7,8 +7,8 @@ first name. Filters only ever discard pairs that cannot match.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.words import EDITABLE_TENTHS, PREFIX_LENGTH, edits_allowed, match_distance, prefix
-from taktline.session import materialize
+from taktline.functions.words import EDITABLE_TENTHS, PREFIX_LENGTH, edits_allowed, match_distance, prefix, words_match
+from taktline.session import materialize, spread
 
 
 def _with_segments(words: DataFrame) -> DataFrame:
@@ -27,30 +27,32 @@ def close_words(typed: DataFrame, known: DataFrame) -> DataFrame:
     If two words are within k edits and one is cut into k + 1 segments, some segment appears unchanged in the other,
     shifted by no more than the edits on either side of it allow (Li, Deng, Wang and Feng 2011, "Pass-Join").
     """
-    sized = known.selectExpr("known", f"{prefix('known')} AS prefix", "length(known) AS size")
     most_edits = edits_allowed(f"10 * size div {10 - EDITABLE_TENTHS}")
+    sized = known.withColumn("size", F.length("known"))
     index = _with_segments(sized.selectExpr("*", f"explode(sequence({edits_allowed('size')}, {most_edits})) AS edits"))
     partners = (
-        typed.selectExpr("typed", f"{prefix('typed')} AS prefix")
-        .join(sized.select("prefix", "size").distinct(), "prefix")
+        typed.withColumn("sizes", sized.agg(F.collect_set("size")).scalar())
+        .selectExpr("typed", "explode(sizes) AS size")
         .selectExpr("*", f"{edits_allowed('greatest(size, length(typed))')} AS edits", "length(typed) - size AS longer")
         .where("abs(longer) <= edits")
     )
     shifts = "sequence(greatest(-segment, longer - edits + segment), least(segment, longer + edits - segment))"
     probes = _with_segments(partners).selectExpr("*", f"explode({shifts}) AS shift").where("start + shift >= 0")
-    key = ["prefix", "size", "edits", "segment"]
-    return (
-        probes.selectExpr("typed", *key, f"substr(typed, {PREFIX_LENGTH + 1} + start + shift, width) AS piece")
-        .join(index.selectExpr("known", *key, f"substr(known, {PREFIX_LENGTH + 1} + start, width) AS piece"), [*key, "piece"])
-        .where(f"{match_distance('typed', 'known')} IS NOT NULL")
-        .select("typed", "known")
-        .distinct()
-    )
+    key = ["piece", "prefix", "size", "edits", "segment"]
+
+    def pieces(segments: DataFrame, word: str, start: str) -> DataFrame:
+        piece = F.expr(f"substr({word}, {PREFIX_LENGTH + 1} + {start}, width)")
+        return spread(segments.withColumns({"piece": piece, "prefix": F.expr(prefix(word))}).select(word, *key), *key)
+
+    pairs = pieces(probes, "typed", "start + shift").join(pieces(index, "known", "start"), key)
+    return pairs.where(words_match("typed", "known")).select("typed", "known").distinct()
 
 
 def _by_words(names: DataFrame) -> DataFrame:
     """Namesakes as one row, with their number and the id of one of them."""
-    return names.groupBy("entity_kind", "words").agg(F.count("*").alias("holders"), F.min("entity_id").alias("entity_id"))
+    return names.groupBy("entity_kind", "words").agg(
+        F.count("*").alias("holders"), F.min("entity_id").alias("entity_id")
+    )
 
 
 def _single_prefix_candidates(phrases: DataFrame, names: DataFrame, matches: DataFrame) -> DataFrame:
@@ -83,17 +85,21 @@ def nearest_names(phrases: DataFrame, names: DataFrame) -> DataFrame:
     ``asked`` and ``words`` as sorted arrays. A name fits if every asked word matches one of its words; the distance
     sums each asked word's closest match. A phrase's first and last word find the candidates, and all are then checked.
     """
-    anchored = phrases.where("size(asked) > 0").selectExpr("*", "get(asked, 0) AS first", "try_element_at(asked, -1) AS last")
-    typed = anchored.selectExpr("explode(array(first, last)) AS typed").distinct()
-    matches = materialize(close_words(typed, names.selectExpr("explode(words) AS known").distinct()))
+    anchored = phrases.where("size(asked) > 0").selectExpr(
+        "*", "get(asked, 0) AS first", "try_element_at(asked, -1) AS last"
+    )
+    typed = spread(anchored.selectExpr("explode(array(first, last)) AS typed"), "typed").distinct()
+    known = spread(names.selectExpr("explode(words) AS known"), "known").distinct()
+    matches = materialize(close_words(typed, known))
 
     alike = F.expr(f"{prefix('first')} = {prefix('last')}")
     kept = ["entity_kind", "asked", "words", "holders", "entity_id"]
     single = _single_prefix_candidates(anchored.where(alike), names, matches).select(*kept)
     double = _double_prefix_candidates(anchored.where(~alike), names, matches).select(*kept)
-    distance = f"aggregate(asked, 0, (total, a) -> total + array_min(transform(words, w -> {match_distance('a', 'w')})))"
+    closest = f"array_min(transform(words, word -> {match_distance('typed', 'word')}))"
+    distance = f"aggregate(asked, 0, (total, typed) -> total + {closest})"
     return (
-        single.union(double)
+        spread(single.union(double), "asked", "words")
         .distinct()
         .groupBy("entity_kind", "asked", F.expr(distance).alias("distance"))
         .agg(F.sum("holders").alias("candidates"), F.min("entity_id").alias("entity_id"))

@@ -15,7 +15,7 @@ def running(
     order: Sequence[Column | str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace each of ``columns`` by its running ``combine`` (``F.sum``, ``F.max`` or ``F.min``) along a total ``order``.
+    """Replace each of ``columns`` by its running ``combine`` (sum, max or min) along a total ``order``.
 
     A plain window would sort each group in one task. Here a range shuffle cuts the groups into even slices, and each
     slice starts from one extra row that carries the total of the slices before it.

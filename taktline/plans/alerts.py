@@ -23,7 +23,8 @@ def health_check(
 # The health check without its two worded columns.
 HEALTH_TIERS_SQL = f"""
 WITH checks(check_id, entity_id, n, d, bound, side) AS (
-    SELECT 'T-1', task_id, 100 * {sql.ON_TIME}, count(*), 90, -1 FROM {sql.TASK_ROWS} WHERE {_LAST_WEEK} GROUP BY task_id
+    SELECT 'T-1', task_id, 100 * {sql.ON_TIME}, count(*), 90, -1 FROM {sql.TASK_ROWS} WHERE {_LAST_WEEK}
+    GROUP BY task_id
     UNION ALL
     SELECT 'T-2', task_id, 100 * {sql.MINUTES}, count(actual_end_time) * baseline_min, 120, 1
     FROM {sql.TASK_ROWS} LEFT JOIN task_baseline USING (task_id) WHERE {_LAST_WEEK} GROUP BY task_id, baseline_min
@@ -137,7 +138,8 @@ WITH people AS (
     WHERE {_LAST_WEEK} AND department_id IS NOT NULL AND task_id IN (SELECT task_id FROM ({TASK_PEER_EVIDENCE_SQL}))
     GROUP BY task_id, task_name, department_id, employee_id
 ), queued AS (
-    SELECT *, row_number() OVER (PARTITION BY task_id, department_id, behind ORDER BY weight DESC, employee_id) AS pair_no
+    SELECT *,
+           row_number() OVER (PARTITION BY task_id, department_id, behind ORDER BY weight DESC, employee_id) AS pair_no
     FROM people
 )
 SELECT task_id, l.task_name, department_id, pair_no, l.employee_id, l.pct AS on_time_pct,

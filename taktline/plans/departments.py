@@ -15,7 +15,8 @@ def department_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 DEPARTMENT_SCORECARD_SQL = f"""
 SELECT dept_id, dept_name, count(*) AS tasks_logged, {sql.ON_TIME_PCT} AS on_time_pct,
        {sql.AVG_DURATION} AS avg_duration, {sql.AVG_VARIANCE} AS avg_variance,
-       {sql.rounded("count(*)", "count(DISTINCT task_date)")} AS avg_daily_tasks, {sql.UTILIZATION_PCT} AS utilization_pct
+       {sql.rounded("count(*)", "count(DISTINCT task_date)")} AS avg_daily_tasks,
+       {sql.UTILIZATION_PCT} AS utilization_pct
 FROM {sql.DEPT_ROWS} GROUP BY dept_id, dept_name
 """
 

@@ -20,7 +20,8 @@ def employee_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 EMPLOYEE_SCORECARD_SQL = f"""
 SELECT employee_id, first_name, last_name, department_id, count(*) AS tasks_logged,
        count(DISTINCT task_date) AS active_days, {sql.rounded("tasks_logged", "active_days")} AS tasks_per_day,
-       count(DISTINCT bike_unit_id) AS bikes_handled, {sql.AVG_DURATION} AS avg_duration, {sql.ON_TIME_PCT} AS on_time_pct
+       count(DISTINCT bike_unit_id) AS bikes_handled, {sql.AVG_DURATION} AS avg_duration,
+       {sql.ON_TIME_PCT} AS on_time_pct
 FROM {_EMPLOYEE_ROWS} GROUP BY employee_id, first_name, last_name, department_id
 """
 

@@ -32,12 +32,16 @@ def _train_and_run(
     return run.drop("series_id") if TOPICS[topic].single_series else run
 
 
-def forecast_bike_output(spark: SparkSession, data_dir: str, periods: int = 30, store_dir: str | None = None) -> DataFrame:
+def forecast_bike_output(
+    spark: SparkSession, data_dir: str, periods: int = 30, store_dir: str | None = None
+) -> DataFrame:
     """Completed bikes on each of the next working days, with an 80% interval."""
     return _train_and_run(spark, data_dir, store_dir, "bike_output", periods)
 
 
-def forecast_on_time_rate(spark: SparkSession, data_dir: str, periods: int = 12, store_dir: str | None = None) -> DataFrame:
+def forecast_on_time_rate(
+    spark: SparkSession, data_dir: str, periods: int = 12, store_dir: str | None = None
+) -> DataFrame:
     """The on-time percentage in each of the next weeks, with an 80% interval."""
     return _train_and_run(spark, data_dir, store_dir, "on_time_rate", periods)
 
@@ -117,8 +121,9 @@ SELECT * EXCLUDE (change),
 FROM (
     SELECT topic, run_timestamp, series_id, count(*) AS n_periods, avg(forecast) AS avg_forecast,
            avg(lower_bound) AS avg_lower_bound, avg(upper_bound) AS avg_upper_bound,
-           sum(forecast) FILTER (topic IN ('bike_output', 'dept_throughput') AND date_diff('month', run_timestamp, ts) = 1)
-               AS next_month_total,
+           sum(forecast) FILTER (
+               topic IN ('bike_output', 'dept_throughput') AND date_diff('month', run_timestamp, ts) = 1
+           ) AS next_month_total,
            if(max(ts) = min(ts), 0, regr_slope(forecast, ts - DATE '2023-01-01') * (max(ts) - min(ts))) AS change
     FROM {sql.STORED_ROWS} GROUP BY topic, run_timestamp, series_id
 )

@@ -27,8 +27,9 @@ def process_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROCESS_STEPS_SQL = f"""{_GRAPH}, steps AS (
     SELECT task_id,
-           row_number() OVER (ORDER BY try_cast(regexp_extract(task_id, '^T([0-9]+)$', 1) AS HUGEINT) NULLS LAST, task_id)
-               AS step_no,
+           row_number() OVER (
+               ORDER BY try_cast(regexp_extract(task_id, '^T([0-9]+)$', 1) AS HUGEINT) NULLS LAST, task_id
+           ) AS step_no,
            description AS task_name, precedence
     FROM assembly_task
 )
@@ -57,7 +58,8 @@ def parallel_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 PARALLEL_TASKS_SQL = f"""{_GRAPH}
 SELECT a.task_id AS task_a, b.task_id AS task_b, a.description AS name_a, b.description AS name_b
 FROM assembly_task a JOIN assembly_task b ON a.task_id < b.task_id
-ANTI JOIN paths p ON least(p.task_id, p.prerequisite_id) = a.task_id AND greatest(p.task_id, p.prerequisite_id) = b.task_id
+ANTI JOIN paths p
+  ON least(p.task_id, p.prerequisite_id) = a.task_id AND greatest(p.task_id, p.prerequisite_id) = b.task_id
 """
 
 
@@ -102,7 +104,8 @@ def bike_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BIKE_CRITICAL_PATH_SQL = f"""{_GRAPH}, route AS (
-    SELECT task_id FROM assembly_task WHERE task_id = 'T14' UNION SELECT prerequisite_id FROM paths WHERE task_id = 'T14'
+    SELECT task_id FROM assembly_task WHERE task_id = 'T14' UNION SELECT prerequisite_id FROM paths
+    WHERE task_id = 'T14'
 ), chains AS (
     SELECT [task_id] AS chain FROM route
     WHERE task_id = 'T14' AND NOT EXISTS (FROM paths JOIN route USING (task_id) WHERE task_id = prerequisite_id)

@@ -145,7 +145,11 @@ QUARTER_COMPARISON_SQL = _comparison(
 
 
 def compare_periods(
-    spark: SparkSession, data_dir: str, first: str = "year_to_date", second: str = "last_month", as_of: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first: str = "year_to_date",
+    second: str = "last_month",
+    as_of: date = REPORTING_DAY,
 ) -> DataFrame:
     """Two named periods side by side; by default last month against the year so far."""
     return production.compare_periods(Plant.read(spark, data_dir), first, second, as_of)

@@ -26,7 +26,8 @@ _STAGES = {
             SELECT mention_id, entity_kind, len(words) AS n, unnest(words) AS a, generate_subscripts(words, 1) AS place
             FROM (
                 SELECT *, [lower(w) FOR w IN regexp_extract_all(phrase, '[\pL\p{Nd}]+')
-                           IF entity_kind = 'employee' OR lower(w) NOT IN ('the', 'task', 'team', 'department')] AS words
+                           IF entity_kind = 'employee' OR lower(w) NOT IN ('the', 'task', 'team', 'department')
+                ] AS words
                 FROM mention
             )
         ), known AS (SELECT *, lower(unnest(regexp_extract_all(name, '[\pL\p{Nd}]+'))) AS b FROM entities)
@@ -45,12 +46,15 @@ _STAGES = {
 def _resolved(kinds: list[str], stages: list[str]) -> str:
     """Every mention with its best matches, found by trying it against every entity."""
     fits = " UNION ALL ".join(
-        f"SELECT *, {order} AS stage, '{stage}' AS matched_by FROM ({_STAGES[stage]})" for order, stage in enumerate(stages)
+        f"SELECT *, {order} AS stage, '{stage}' AS matched_by FROM ({_STAGES[stage]})" for order, stage in enumerate(
+            stages
+        )
     )
     return f"""(
         WITH entities(entity_kind, entity_id, name) AS ({" UNION ALL ".join(_CATALOGS[kind] for kind in kinds)}),
         best AS (FROM ({fits}) QUALIFY rank() OVER (PARTITION BY mention_id ORDER BY stage, distance) = 1)
-        SELECT mention_id, entity_kind, if(count(entity_id) = 1, min(entity_id), NULL) AS entity_id, matched_by, distance,
+        SELECT mention_id, entity_kind, if(count(entity_id) = 1, min(entity_id), NULL) AS entity_id, matched_by,
+               distance,
                count(entity_id) AS candidates, candidates > 1 AS ambiguous
         FROM mention LEFT JOIN best USING (mention_id) GROUP BY mention_id, entity_kind, matched_by, distance
     )"""

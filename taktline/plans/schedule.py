@@ -30,7 +30,8 @@ def schedule_variance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCHEDULE_VARIANCE_TREND_SQL = f"""
 WITH weeks AS (
-    SELECT task_id, {sql.start_of("week")} AS week_start, task_name, sum({sql.VARIANCE}) AS v, count(actual_end_time) AS n
+    SELECT task_id, {sql.start_of("week")} AS week_start, task_name, sum({sql.VARIANCE}) AS v,
+           count(actual_end_time) AS n
     FROM {sql.TASK_ROWS} GROUP BY ALL
 )
 SELECT w.task_id, w.week_start, w.task_name, {sql.rounded("w.v", "w.n")} AS avg_variance,
@@ -50,7 +51,9 @@ WITH months AS (
 )
 SELECT m.month_start, m.n AS tasks_logged, {sql.rounded("m.k", "m.n")} AS on_time_pct,
        {sql.rounded("m.k * p.n - p.k * m.n", "m.n * p.n")} AS change_points,
-       CASE sign(m.k * p.n - p.k * m.n) WHEN 1 THEN 'improving' WHEN -1 THEN 'declining' WHEN 0 THEN 'flat' END AS direction
+       CASE sign(m.k * p.n - p.k * m.n)
+           WHEN 1 THEN 'improving' WHEN -1 THEN 'declining' WHEN 0 THEN 'flat'
+       END AS direction
 FROM months m LEFT JOIN months p ON p.month_start = m.month_start - INTERVAL 1 MONTH
 """
 
@@ -108,7 +111,8 @@ DURATION_PERCENTILES_SQL = f"""
 SELECT task_id, month_start, task_name, len(s) AS finished_tasks, s[(50 * len(s) + 99) // 100] AS p50_seconds,
        s[(90 * len(s) + 99) // 100] AS p90_seconds, s[(99 * len(s) + 99) // 100] AS p99_seconds
 FROM (
-    SELECT task_id, {sql.start_of("month")} AS month_start, task_name, list_sort(list(actual_end_time - start_time)) AS s
+    SELECT task_id, {sql.start_of("month")} AS month_start, task_name,
+           list_sort(list(actual_end_time - start_time)) AS s
     FROM {sql.TASK_ROWS} WHERE actual_end_time IS NOT NULL GROUP BY ALL
 )
 """

@@ -24,7 +24,8 @@ def task_fact_table(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
 
 
 TASK_FACT_TABLE_SQL = f"""
-SELECT task_date, start_time, bike_unit_id, task_id, task_name, employee_id, (2024 - year(birthday))::INT AS employee_age,
+SELECT task_date, start_time, bike_unit_id, task_id, task_name, employee_id,
+       (2024 - year(birthday))::INT AS employee_age,
        dept_id, dept_name, actual_end_time - start_time AS duration_seconds, {sql.DURATION} AS task_duration,
        {sql.VARIANCE} AS schedule_variance_min, actual_end_time <= scheduled_end_time AS on_time, NOT on_time AS late
 FROM {sql.KNOWN_ROWS}
@@ -65,7 +66,8 @@ HAVING 10 * {sql.ON_TIME} < 9 * count(*)
 # Which task runs late most often? An analyst's statement, which Spark and DuckDB both accept.
 LATE_TASKS_SQL = """
 WITH work AS (
-    SELECT task_id, employee_id, count(*) AS tasks, count(CASE WHEN actual_end_time > scheduled_end_time THEN 1 END) AS late
+    SELECT task_id, employee_id, count(*) AS tasks,
+           count(CASE WHEN actual_end_time > scheduled_end_time THEN 1 END) AS late
     FROM task_log GROUP BY task_id, employee_id
 )
 SELECT t.task_id, t.description AS task_name, CAST(sum(w.tasks) AS BIGINT) AS tasks_logged,

@@ -4,7 +4,8 @@
 def rounded(numerator: str, denominator: str) -> str:
     """A quotient of integers to two decimals, halves away from zero."""
     top, bottom = f"({numerator})::HUGEINT", f"nullif(({denominator})::HUGEINT, 0)"
-    return f"((sign({top}) * sign({bottom}) * ((200 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))))::DOUBLE / 100)"
+    hundredths = f"((200 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
+    return f"((sign({top}) * sign({bottom}) * {hundredths})::DOUBLE / 100)"
 
 
 def start_of(grain: str, day: str = "task_date") -> str:
@@ -47,4 +48,6 @@ CURRENT_REPORTS = f"""(
     QUALIFY row_number() OVER (PARTITION BY {EXECUTION} ORDER BY reported_at DESC, report_id DESC) = 1
 )"""
 
-STORED_ROWS = "(SELECT * REPLACE (coalesce(series_id, 'ALL') AS series_id) FROM (SELECT DISTINCT * FROM forecast_history))"
+STORED_ROWS = """(
+    SELECT * REPLACE (coalesce(series_id, 'ALL') AS series_id) FROM (SELECT DISTINCT * FROM forecast_history)
+)"""

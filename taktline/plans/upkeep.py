@@ -18,7 +18,8 @@ def csv_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DECLARED = ", ".join(
-    f"('{table.name}', {len(table.fields)}, {place}, '{field.name}', '{field.kind}', {field.length or 'NULL'}, {field.required})"
+    f"('{table.name}', {len(table.fields)}, {place}, "
+    f"'{field.name}', '{field.kind}', {field.length or 'NULL'}, {field.required})"
     for table in BASE_TABLES.values()
     for place, field in enumerate(table.fields, start=1)
 )
@@ -56,7 +57,8 @@ def column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_AUDIT_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, '{rule}' AS rule_name, count(*) AS violations
+    f"""SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, '{rule}' AS rule_name,
+               count(*) AS violations
         FROM {table.name} WHERE {broken}"""
     for table in BASE_TABLES.values()
     for field in table.fields

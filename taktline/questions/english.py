@@ -43,7 +43,11 @@ def _findings(posed: DataFrame, plant: Plant) -> DataFrame:
         .join(posed.select(*_FINDING).distinct(), "question")
         .select(*_FINDING, "member", value.alias("value"))
         .where("value IS NOT NULL AND coalesce(value < cutoff.below, true) AND coalesce(value > cutoff.above, true)")
-        .join(broadcast_if_small(entities(plant)), F.expr("entity_kind = question.breakdown AND entity_id = member"), "left")
+        .join(
+            broadcast_if_small(entities(plant)),
+            F.expr("entity_kind = question.breakdown AND entity_id = member"),
+            "left",
+        )
         .where(f"entity_id IS NOT NULL OR coalesce(question.breakdown NOT IN {tuple(ENTITY_COLUMNS)}, true)")
         .selectExpr(*_FINDING, entry)
     )
@@ -81,7 +85,9 @@ def _forecast_replies(steps: DataFrame, plant: Plant, runs: DataFrame | None) ->
     if runs is None:
         return steps.withColumn("status", F.lit("no_data"))
     # A department's output is its throughput.
-    steps = steps.withColumn("metric", F.expr("if(dept_id IS NOT NULL AND metric = 'bikes_completed', 'tasks_logged', metric)"))
+    steps = steps.withColumn(
+        "metric", F.expr("if(dept_id IS NOT NULL AND metric = 'bikes_completed', 'tasks_logged', metric)")
+    )
     requests = steps.withColumns({"request_id": F.struct(*STEP, "metric"), "topic": _of_metric("topic")})
     is_series = F.expr("entity_id = series_id AND entity_kind = if(topic = 'task_duration', 'task', 'department')")
     series = (

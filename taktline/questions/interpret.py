@@ -4,6 +4,8 @@ There is no grammar here. Known words say what is measured, over which period an
 names. A follow-up takes what it does not say from the turns before it.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,23 +14,23 @@ from taktline.operators.joins import lookup
 from taktline.operators.running import running
 from taktline.questions import vocabulary as words
 from taktline.questions.names import ENTITY_COLUMNS, resolve_phrases
-from taktline.session import materialize
+from taktline.session import materialize, materialize_all, spread
 from taktline.sources.plant import Plant
 
 STEP = ["conversation_id", "step"]
 
 
 def _whole_words(cue: str) -> str:
-    return rf"(?iU)(?<![\w-])(?:{cue})(?![\w-])"
+    return rf"(?i)(?<![\pL\d-])(?:{cue})(?![\pL\d-])"
 
 
 def _says(cue: str, text: str = "text") -> str:
     return f"{text} RLIKE r'{_whole_words(cue)}'"
 
 
-def _quote(cue: str) -> str:
+def _quote(cue: str, text: str = "text") -> str:
     """SQL for the cue's first group, lower-cased."""
-    return f"lower(regexp_extract(text, r'{_whole_words(cue)}'))"
+    return f"lower(regexp_extract({text}, r'{_whole_words(cue)}'))"
 
 
 def _number(cue: str) -> str:
@@ -40,30 +42,31 @@ def _first_said(cues: dict[str, str], text: str = "text") -> str:
 
 
 def _period_cues() -> dict[str, str]:
-    """Cues for periods, each with SQL for the period's name. A month or quarter without a year is the latest one begun."""
+    """Cues for periods, each with SQL for the period's name. A month or quarter without a year is the latest begun."""
     day, year = r"(\d{4}-(?:\d\d-\d\d|\d\d|q\d))", r"((?:19|20)\d\d)"
     month, quarter = f"({'|'.join(words.MONTHS)})", r"q(\d)"
     back, ahead = r"(?:last|past|previous) (\d{1,4}) (?:days?|weeks?)", r"next (\d{1,4}) (?:days?|weeks?)"
-    month_no = f"find_in_set({_quote(month)}, '{','.join(words.MONTHS)}')"
-    unit = f"if({_says(r'\d+ weeks?')}, 7, 1)"
+    says, quote = partial(_says, text="period_words"), partial(_quote, text="period_words")
+    month_no, quarter_no = f"find_in_set({quote(month)}, '{','.join(words.MONTHS)}')", f"int({quote(quarter)})"
+    unit = f"if({says('weeks?')}, 7, 1)"
 
     def year_of(part: str, number: str) -> str:
-        assumed = f"year(yesterday) - int({number} > {part}(yesterday))"
-        return f"if({_says(year)}, int({_quote(year)}), {assumed})"
+        assumed = f"year(date(asked_at) - 1) - int({number} > {part}(date(asked_at) - 1))"
+        return f"if({says(year)}, int({quote(year)}), {assumed})"
 
     return {
-        day: f"upper({_quote(day)})",
-        quarter: f"{year_of('quarter', f'int({_quote(quarter)})')} || '-Q' || {_quote(quarter)}",
+        day: f"upper({quote(day)})",
+        quarter: f"format_string('%d-Q%d', {year_of('quarter', quarter_no)}, {quarter_no})",
         month: f"format_string('%d-%02d', {year_of('month', month_no)}, {month_no})",
-        year: _quote(year),
-        back: f"'trailing_' || int({_quote(back)}) * {unit}",
-        ahead: f"'next_' || int({_quote(ahead)}) * {unit}",
+        year: quote(year),
+        back: f"concat('trailing_', int({quote(back)}) * {unit})",
+        ahead: f"concat('next_', int({quote(ahead)}) * {unit})",
         "yesterday|(last|previous|prior) (business|working) day": f"'{PRIOR_BUSINESS_DAY}'",
         "last week": "'last_week'",
         "this week": "'trailing_7'",
         "next week": "'next_7'",
         "last month": "'last_month'",
-        "this month": "left(string(yesterday), 7)",
+        "this month": "left(string(date(asked_at) - 1), 7)",
         "next month": "'next_month'",
         "last quarter": "year(add_months(date(asked_at), -3)) || '-Q' || quarter(add_months(date(asked_at), -3))",
         "last year": "string(year(asked_at) - 1)",
@@ -71,23 +74,21 @@ def _period_cues() -> dict[str, str]:
     }
 
 
-def _cued(questions: DataFrame) -> DataFrame:
-    """One row per step with what its cues say. "Which ... and who ..." is two steps, so that one can build on the other."""
-    steps = questions.selectExpr(
-        "conversation_id",
-        "turn",
-        "asked_at",
-        r"posexplode(split(trim(coalesce(question, '')), r'(?i),? and (?=(who|which|what|how)\b)')) AS (part, text)",
-        "date(asked_at) - 1 AS yesterday",
+def _steps(questions: DataFrame) -> DataFrame:
+    """One row per step. "Which ... and who ..." is two steps, so that the second can build on the first."""
+    parts = r"posexplode(split(trim(coalesce(question, '')), r'(?i),? and (?=(who|which|what|how)\b)')) AS (part, text)"
+    return questions.selectExpr("conversation_id", "turn", "asked_at", parts).selectExpr(
+        "conversation_id", "struct(turn, part + 1 AS part) AS step", "asked_at", "text"
     )
-    periods = " ".join(f"WHEN {_says(cue)} THEN {name}" for cue, name in _period_cues().items())
-    return steps.selectExpr(
-        "conversation_id",
-        "struct(turn, part + 1 AS part) AS step",
-        "asked_at",
+
+
+def _cued(texts: DataFrame) -> DataFrame:
+    """What the cues in each text say. The period also depends on the day of asking, so only its words are kept."""
+    period_words = f"regexp_extract_all(text, r'{_whole_words('|'.join(_period_cues()))}', 0)"
+    return texts.selectExpr(
         "text",
         f"{_first_said({name: measure.cue for name, measure in words.MEASURES.items()})} AS metric",
-        f"CASE {periods} END AS period_name",
+        f"array_join({period_words}, ' ') AS period_words",
         f"{_first_said(words.BREAKDOWN_CUES)} AS breakdown",
         f"{_first_said({'lowest': words.LOWEST_FIRST, 'worst': 'worst', 'best': 'best'})} AS first_place",
         f"int(coalesce({_number(words.TOP_PLACES)}, 1)) AS places",
@@ -134,19 +135,20 @@ def _name_candidates(texts: DataFrame) -> DataFrame:
             trimmed(F.col("span")).alias("span"),
             trimmed(F.col("piece")).alias("phrase"),
             (hint.isNotNull() | F.col("piece").rlike(r"[\p{Lu}\d]")).alias("marked"),
-            F.explode(F.when(hint.isNull(), F.lit(list(words.ENTITY_NOUNS))).otherwise(F.array(hint))).alias("entity_kind"),
+            F.explode(
+                F.when(hint.isNull(), F.lit(list(words.ENTITY_NOUNS))).otherwise(F.array(hint))
+            ).alias("entity_kind"),
         )
         .where("phrase != '' AND (marked OR entity_kind != 'employee')")
     )
 
 
-def _names(texts: DataFrame, plant: Plant) -> DataFrame:
+def _names(candidates: DataFrame, plant: Plant) -> DataFrame:
     """Per text: the task, employee and department that it names, and any name that is ``unclear`` or ``unknown``.
 
     A phrase is read as the kind that it matches best. Parts of a run count only if the whole matches nothing, and
     unmatched words are passed over unless they are marked as a name.
     """
-    candidates = materialize(_name_candidates(texts))
     matches = materialize(resolve_phrases(candidates, plant))
     fit = f"""if(matched_by IS NULL, NULL, struct(
         find_in_set(matched_by, 'id,alias,words') AS stage, distance, candidates,
@@ -201,8 +203,12 @@ def interpret(questions: DataFrame, plant: Plant) -> DataFrame:
 
     The route is ``history`` or ``forecast`` for what can be answered, and otherwise says why not.
     """
-    steps = materialize(_cued(questions))
-    named = lookup(steps, materialize(_names(steps.select("text").distinct(), plant)), ["text"], "left")
+    steps = materialize(_steps(questions))
+    texts = spread(steps.select("text").distinct())
+    cued, candidates = materialize_all(_cued(texts), _name_candidates(texts))
+    readings = materialize(cued.join(_names(candidates, plant), "text", "left"))
+    periods = " ".join(f"WHEN {_says(cue, 'period_words')} THEN {name}" for cue, name in _period_cues().items())
+    named = lookup(steps, readings, ["text"]).withColumn("period_name", F.expr(f"CASE {periods} END"))
     any_task, any_employee, any_dept = (f"{name} IS NULL AND {name}_from IS NULL" for name in ENTITY_COLUMNS.values())
     has_forecast = f"""{any_employee} AND CASE
         WHEN metric = 'on_time_pct' THEN {any_task} AND {any_dept}

@@ -11,7 +11,7 @@ from taktline.operators.joins import broadcast_if_small, lookup
 from taktline.operators.matching import nearest_names
 from taktline.operators.stacking import stack_labelled
 from taktline.operators.tally import tally
-from taktline.session import materialize
+from taktline.session import materialize, materialize_all, spread
 from taktline.sources.plant import Plant
 
 ENTITY_COLUMNS = {"task": "task_id", "employee": "employee_id", "department": "dept_id"}
@@ -54,7 +54,8 @@ def _exact_matches(known: DataFrame, aliases: DataFrame | None) -> DataFrame:
 
     def match(stage: str) -> str:
         found = f"if(matched_by = '{stage}', entity_id, NULL)"
-        return f"struct('{stage}' AS matched_by, 0 AS distance, count({found}) AS candidates, min({found}) AS entity_id)"
+        who = f"count({found}) AS candidates, min({found}) AS entity_id"
+        return f"struct('{stage}' AS matched_by, 0 AS distance, {who})"
 
     best = F.expr(f"if(bool_or(matched_by = 'id'), {match('id')}, {match('alias')}) AS exact")
     return stack_labelled("matched_by", texts).groupBy("entity_kind", "text").agg(best)
@@ -75,9 +76,10 @@ def resolve_phrases(
     best = F.col("exact")
     if by_words:
         asked = f"sort_array(filter({words_of('phrase')}, w -> entity_kind = 'employee' OR w NOT IN {FILLER_WORDS}))"
-        found = materialize(found.withColumn("asked", F.expr(asked)))
         names = known.selectExpr("entity_kind", "entity_id", f"sort_array(array_distinct({words_of('name')})) AS words")
-        nearest = nearest_names(found.where("exact IS NULL").select("entity_kind", "asked").distinct(), names)
+        found, names = materialize_all(found.withColumn("asked", F.expr(asked)), names)
+        unmatched = spread(found.where("exact IS NULL").select("entity_kind", "asked"), "asked").distinct()
+        nearest = nearest_names(unmatched, names)
         similar = "struct('words' AS matched_by, distance, candidates, entity_id) AS similar"
         found = found.join(nearest.selectExpr("entity_kind", "asked", similar), ["entity_kind", "asked"], "left")
         best = F.coalesce("exact", "similar")
@@ -110,7 +112,9 @@ def resolve_tasks_and_departments(mentions: DataFrame, plant: Plant) -> DataFram
     """Resolve the mentions of tasks and departments by id, short name or words of their description."""
     kinds = ["task", "department"]
     resolved = resolve_mentions(mentions.where(F.col("entity_kind").isin(kinds)), plant, kinds)
-    return resolved.select("mention_id", "entity_kind", "entity_id", "matched_by", "distance", "candidates", "ambiguous")
+    return resolved.select(
+        "mention_id", "entity_kind", "entity_id", "matched_by", "distance", "candidates", "ambiguous"
+    )
 
 
 def named_employee_performance(mentions: DataFrame, plant: Plant) -> DataFrame:

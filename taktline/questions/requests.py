@@ -48,17 +48,14 @@ def _for_each_crew(rows: DataFrame, people: DataFrame, shapes: Column) -> DataFr
     ``crew`` is what such a question says about people (null for no filter) and ``member`` is the row's line in its
     breakdown.
     """
+    crew = "struct(if(of_employee, employee_id, NULL) AS employee_id, if(of_dept, dept_id, NULL) AS dept_id, entity)"
     member = " ".join(f"WHEN '{entity}' THEN {column}" for entity, column in ENTITY_COLUMNS.items())
     return (
         lookup(rows, people, ["employee_id"], "left")
         .withColumn("shapes", shapes)
         .select("*", F.inline("shapes"))
         .where("(named OR NOT of_employee) AND (dept_id IS NOT NULL OR NOT of_dept)")
-        .selectExpr(
-            *rows.columns,
-            "struct(if(of_employee, employee_id, NULL) AS employee_id, if(of_dept, dept_id, NULL) AS dept_id, entity) AS crew",
-            f"CASE entity {member} END AS member",
-        )
+        .selectExpr(*rows.columns, f"{crew} AS crew", f"CASE entity {member} END AS member")
     )
 
 
@@ -92,7 +89,7 @@ def _cells(questions: DataFrame, plant: Plant) -> DataFrame:
 
 
 def answer(posed: DataFrame, plant: Plant) -> DataFrame:
-    """Tallies and ``bikes_completed`` for each distinct ``question`` that selects rows, per ``member`` of its breakdown."""
+    """Tallies and ``bikes_completed`` per distinct ``question`` that selects rows and ``member`` of its breakdown."""
     questions = posed.select("question", "question.*").where("first_day <= last_day")
     months = "sequence(0, int(months_between(trunc(last_day, 'month'), trunc(first_day, 'month'))))"
     probes = (
@@ -111,7 +108,8 @@ def answer(posed: DataFrame, plant: Plant) -> DataFrame:
         .where("task_date BETWEEN question.first_day AND question.last_day")
         .withColumn("stretch", stretch)
     )
-    bikes = "sum(if(bikes IS NULL OR previous_date >= greatest(question.first_day, stretch), 0, bikes)) AS bikes_completed"
+    counted_before = "previous_date >= greatest(question.first_day, stretch)"
+    bikes = f"sum(if(bikes IS NULL OR {counted_before}, 0, bikes)) AS bikes_completed"
     return roll_up(selected, "question", F.expr("coalesce(member, string(stretch)) AS member"), also=[bikes])
 
 

@@ -34,7 +34,9 @@ MEASURES = {
         AVG_DURATION,
         topic="task_duration",
     ),
-    "bikes_completed": Measure(r"bikes?|output|produc\w+", "output", " bikes", Ratio("bikes_completed"), True, "bike_output"),
+    "bikes_completed": Measure(
+        r"bikes?|output|produc\w+", "output", " bikes", Ratio("bikes_completed"), True, "bike_output"
+    ),
     "tasks_logged": Measure(
         "throughput|volume|busiest|(many|most|fewest) tasks|tasks (completed|logged)",
         "throughput",
@@ -91,13 +93,13 @@ MONTHS = "january february march april may june july august september october no
 
 # Everyday words that are never part of a name.
 PLAIN_WORDS = """
-    about across after again all also an any are as at average be been before best between break broken build built business by can
-    compare complete completed completion could data date day days decline did do does doing done down during each every
-    finish finished from get getting give go had has have highest how improve improving in is just last like list log
-    logged look made make many me mean month months most much my number of often on one only or over overall past per period
-    please previous prior problem quarter rank rate rates responsible run runs schedule show slowest so take takes tell than the
-    these this through time to took top total trend trending up us was week weeks were what when where which with working
-    worse worst year yesterday you ytd
+    about across after again all also an any are as at average be been before best between break broken build built
+    business by can compare complete completed completion could data date day days decline did do does doing done down
+    during each every finish finished from get getting give go had has have highest how improve improving in is just
+    last like list log logged look made make many me mean month months most much my number of often on one only or
+    over overall past per period please previous prior problem quarter rank rate rates responsible run runs schedule
+    show slowest so take takes tell than the these this through time to took top total trend trending up us was week
+    weeks were what when where which with working worse worst year yesterday you ytd
 """.split()
 
 # Words that join the parts of one name, as in "Rim and Spoke Shop", or else stand between two names.

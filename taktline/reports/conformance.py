@@ -30,11 +30,13 @@ def _per_bike(log: DataFrame, plant: Plant, **folds) -> DataFrame:
     """One row per bike with the ``folds`` of its known tasks, and the ``final_slot`` of the final task."""
     steps = _steps(plant).drop("task_name")
     bikes = fold_slots(log.join(broadcast_if_small(steps), "task_id"), ["bike_unit_id"], plant.tasks.count(), folds)
-    return bikes.withColumn("final_slot", steps.where(F.col("task_id") == plant.line.final_task).select("slot").scalar())
+    return bikes.withColumn(
+        "final_slot", steps.where(F.col("task_id") == plant.line.final_task).select("slot").scalar()
+    )
 
 
 def precedence_violations(plant: Plant) -> DataFrame:
-    """Tasks first begun on a bike while a direct prerequisite was ``missing``, ``unfinished`` or running (``early``)."""
+    """Tasks first begun on a bike too ``early``, or with a direct prerequisite ``missing`` or ``unfinished``."""
     needed = _steps(plant).selectExpr("task_id AS prerequisite_id", "slot AS needed")
     rules = precedence_edges(plant).join(_steps(plant), "task_id").join(needed, "prerequisite_id")
     bikes = _per_bike(plant.log, plant, begun=(F.min, moment("start_time")), done=(F.min, moment("actual_end_time")))
@@ -58,7 +60,9 @@ def completed_bikes_missing_steps(plant: Plant) -> DataFrame:
     needed = dependencies(plant).where(F.col("task_id") == plant.line.final_task).where("task_id != prerequisite_id")
     required = _steps(plant).join(needed.selectExpr("prerequisite_id AS task_id"), "task_id")
     bikes = _per_bike(
-        plant.log, plant, first_date=(F.min, F.col("task_date")), finished=(F.max, F.expr("actual_end_time IS NOT NULL"))
+        plant.log, plant, first_date=(F.min, F.col("task_date")), finished=(
+            F.max, F.expr("actual_end_time IS NOT NULL")
+        )
     )
     gaps = (
         bikes.withColumns({"completed_on": F.expr("first_date[final_slot]"), "required": _as_array(required)})
@@ -92,7 +96,9 @@ def _route(plant: Plant) -> Column:
             F.expr("collect_list(if(depth = 1, prerequisite_id, NULL)) AS direct"),
             F.expr("bool_or(depth > 0 AND prerequisite_id = task_id) AS cyclic"),
         )
-        .selectExpr("if(NOT bool_or(cyclic), sort_array(collect_list(struct(needs, task_id, slot, direct))), NULL) AS steps")
+        .selectExpr(
+            "if(NOT bool_or(cyclic), sort_array(collect_list(struct(needs, task_id, slot, direct))), NULL) AS steps"
+        )
     )
     after = "transform(step.direct, id -> int(array_position(steps.task_id, id) - 1))"
     return steps.selectExpr(f"transform(steps, step -> named_struct('slot', step.slot, 'after', {after}))").scalar()

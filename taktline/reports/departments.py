@@ -47,7 +47,9 @@ def department_bottleneck(plant: Plant, grain: str = "week") -> DataFrame:
     """Rank the departments of each period as bottlenecks: the most utilized first, then the least punctual."""
     start = f"{grain}_start"
     used = utilization_pct(plant.line.shift_minutes, "staffed_shifts")
-    periods = roll_up(_shifts(plant), period_start(grain).alias(start), *_DEPARTMENT, also=["count(*) AS staffed_shifts"])
+    periods = roll_up(
+        _shifts(plant), period_start(grain).alias(start), *_DEPARTMENT, also=["count(*) AS staffed_shifts"]
+    )
     return periods.select(
         start,
         *_DEPARTMENT,

@@ -72,8 +72,8 @@ def duration_percentiles(plant: Plant, grain: str = "month", percentiles: Sequen
     cumulative = histogram.withColumns(
         {"reached": F.sum("tasks").over(group.orderBy("seconds")), "finished_tasks": F.sum("tasks").over(group)}
     )
-    return (
-        with_task_name(cumulative, plant)
-        .groupBy("task_id", start, "task_name", "finished_tasks")
-        .agg(*(F.expr(f"min(if(100 * reached >= {p:d} * finished_tasks, seconds, NULL)) AS p{p}_seconds") for p in percentiles))
+    first_to_reach = (
+        F.expr(f"min(if(100 * reached >= {p:d} * finished_tasks, seconds, NULL)) AS p{p}_seconds") for p in percentiles
     )
+    groups = with_task_name(cumulative, plant).groupBy("task_id", start, "task_name", "finished_tasks")
+    return groups.agg(*first_to_reach)

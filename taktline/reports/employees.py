@@ -106,7 +106,9 @@ def task_adjusted_pace(plant: Plant) -> DataFrame:
     single negative duration would outweigh weeks of work.
     """
     timed = plant.log.where("actual_end_time >= start_time")
-    cells = materialize(tally(timed, "employee_id", "task_id").select("employee_id", "task_id", "finished_tasks", "active_seconds"))
+    cells = materialize(
+        tally(timed, "employee_id", "task_id").select("employee_id", "task_id", "finished_tasks", "active_seconds")
+    )
     usual = cells.groupBy("task_id").agg(F.expr("sum(active_seconds) div sum(finished_tasks) AS usual_seconds"))
     people = (
         lookup(cells, materialize(with_task_name(usual, plant)), ["task_id"])

@@ -58,7 +58,9 @@ def dept_throughput_alert_history(plant: Plant, thresholds: Thresholds = Thresho
         plant.log.agg(F.collect_set("task_date").alias("days"))
         .selectExpr("transform(days, day -> unix_date(trunc(day, 'week'))) AS mondays")
         .selectExpr("mondays", "explode(sequence(array_min(mondays), array_max(mondays), 7)) AS monday")
-        .selectExpr("date_from_unix_date(monday) AS week_start", "size(filter(mondays, m -> m = monday)) AS working_days")
+        .selectExpr(
+            "date_from_unix_date(monday) AS week_start", "size(filter(mondays, m -> m = monday)) AS working_days"
+        )
     )
     people = tally(plant.log, "employee_id", period_start("week").alias("week_start"))
     counts = roll_up(with_department(people, plant), "dept_id", "week_start")
@@ -137,7 +139,9 @@ def peer_pairings(plant: Plant, as_of: date | None = None, thresholds: Threshold
     queued = number_rows(people, [weight.desc(), "employee_id"], [*crew, "behind"], name="pair_no")
     person = F.struct("employee_id", ON_TIME_PCT.rounded.alias("on_time_pct"))
     pairs = queued.groupBy(*crew, "task_name", "pair_no").agg(
-        F.max(F.when(F.col("behind"), person)).alias("learner"), F.max(F.when(~F.col("behind"), person)).alias("partner")
+        F.max(F.when(F.col("behind"), person)).alias("learner"), F.max(
+            F.when(~F.col("behind"), person)
+        ).alias("partner")
     )
     return pairs.where("learner IS NOT NULL").selectExpr(
         "task_id",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.exact import Ratio
-from taktline.functions.facts import minutes_between, moment, timestamp_at, with_facts
+from taktline.functions.facts import completed_bike, minutes_between, moment, timestamp_at, with_facts
 from taktline.functions.metrics import AVG_DURATION, ON_TIME_PCT, utilization_pct
 from taktline.functions.periods import GRAINS, PRIOR_BUSINESS_DAY, period_start, periods_of
 from taktline.operators.comparison import with_group_totals, with_prior_period
@@ -31,8 +31,8 @@ _COMPARED_METRICS = {
 
 def tally_output(plant: Plant, *keys: Column | str) -> DataFrame:
     """Tallies and ``bikes_completed`` per group in one scan; only rows of the final task carry a bike further."""
-    bike = F.when(F.col("task_id") == plant.line.final_task, F.col("bike_unit_id"))
-    return with_facts(plant.log).groupBy(*keys).agg(*row_tallies(), F.count_distinct(bike).alias("bikes_completed"))
+    bikes = F.count_distinct(completed_bike(plant.line.final_task)).alias("bikes_completed")
+    return with_facts(plant.log).groupBy(*keys).agg(*row_tallies(), bikes)
 
 
 def output_by_period(plant: Plant, grains: Sequence[str] = GRAINS) -> DataFrame:
@@ -68,7 +68,9 @@ def peak_output_periods(plant: Plant, grains: Sequence[str] = ("day", "week", "m
 def output_trend(plant: Plant, grain: str = "week") -> DataFrame:
     """Completed bikes per period and the change from the period before."""
     start = f"{grain}_start"
-    periods = with_prior_period(tally_output(plant, period_start(grain).alias(start)), start, grain, ["bikes_completed"])
+    periods = with_prior_period(
+        tally_output(plant, period_start(grain).alias(start)), start, grain, ["bikes_completed"]
+    )
     return periods.select(
         start,
         "bikes_completed",
@@ -93,8 +95,8 @@ def day_of_week_pattern(plant: Plant) -> DataFrame:
 def bike_cycle_time(plant: Plant) -> DataFrame:
     """Each bike's time through the line, measured two ways.
 
-    ``clock_minutes`` runs from its earliest start to its latest end by time of day alone, which suits bikes built within
-    a day. ``cycle_minutes`` runs from the first task's start to the final task's end across days, nights included.
+    ``clock_minutes`` runs from its earliest start to its latest end by time of day alone, which suits bikes built
+    within a day. ``cycle_minutes`` runs from the first task's start to the final task's end, nights included.
     """
     task = F.col("task_id")
     bikes = plant.log.groupBy("bike_unit_id").agg(
@@ -190,7 +192,11 @@ def plant_summary(plant: Plant, as_of: date | None = None, periods: Sequence[str
     totals = roll_up(
         stack([people, bikes, names]),
         "period_name",
-        also=["count(bike_unit_id) AS bikes_completed", "count(employee_id) AS active_employees", "sum(shifts) AS shifts"],
+        also=[
+            "count(bike_unit_id) AS bikes_completed",
+            "count(employee_id) AS active_employees",
+            "sum(shifts) AS shifts",
+        ],
     )
     return totals.select(
         "period_name",

@@ -38,7 +38,9 @@ def schedule_variance_trend(plant: Plant, grain: str = "week") -> DataFrame:
     periods = with_task_name(tally(plant.log, "task_id", period_start(grain).alias(start)), plant)
     change = AVG_VARIANCE - Ratio("prior_variance_minutes", "prior_finished_tasks")
     return with_prior_period(periods, start, grain, ["variance_minutes", "finished_tasks"], ["task_id"]).select(
-        "task_id", start, "task_name", AVG_VARIANCE.rounded.alias("avg_variance"), change.rounded.alias("change_minutes")
+        "task_id", start, "task_name", AVG_VARIANCE.rounded.alias("avg_variance"), change.rounded.alias(
+            "change_minutes"
+        )
     )
 
 

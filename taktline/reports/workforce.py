@@ -20,7 +20,11 @@ def workforce_by_department(plant: Plant, as_of: date | None = None) -> DataFram
     departments = (
         staff(plant)
         .groupBy("dept_id", "dept_name")
-        .agg(F.count("*").alias("headcount"), F.sum(employee_age(as_of)).alias("years"), F.count("birthday").alias("ages"))
+        .agg(
+            F.count("*").alias("headcount"),
+            F.sum(employee_age(as_of)).alias("years"),
+            F.count("birthday").alias("ages"),
+        )
     )
     age = Ratio("years", "ages")
     return with_group_totals(departments, ["headcount"]).select(

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from taktline.functions.facts import employee_age, log_facts
 from taktline.functions.metrics import AVG_DELAY_LATE_ONLY, AVG_DURATION, DURATION_STDEV, ON_TIME_RATE
 from taktline.functions.periods import period_start
-from taktline.operators.joins import broadcast_if_small, log_with_department, log_with_employee, task_names, with_task_name
+from taktline.operators.joins import (
+    broadcast_if_small,
+    log_with_department,
+    log_with_employee,
+    task_names,
+    with_task_name,
+)
 from taktline.operators.slots import fold_slots, with_slots
 from taktline.operators.stacking import stack
 from taktline.operators.tally import merged_tallies, roll_up, tally
@@ -50,13 +56,17 @@ def _distinct_bikes(rows: DataFrame, departments: int, tasks: int) -> DataFrame:
     columns = [f"bits{slot}" for slot in slots]
     of_each = {dept: columns[dept * words : (dept + 1) * words] for dept in range(departments)}
     of_any = {"NULL": [" | ".join(columns[word::words]) for word in range(words)]}
-    masks = ", ".join(f"({dept} AS dept_slot, array({', '.join(mask)}) AS mask)" for dept, mask in (of_each | of_any).items())
+    masks = ", ".join(
+        f"({dept} AS dept_slot, array({', '.join(mask)}) AS mask)" for dept, mask in (of_each | of_any).items()
+    )
     return (
         bikes.selectExpr("month", f"inline(array({masks}))")
         .groupBy("month", "dept_slot", "mask")
         .agg(F.count("*").alias("bikes"))
         .withColumn("done", F.expr(f"filter(sequence(0, {tasks - 1}), t -> getbit(mask[int(t div 64)], t % 64) = 1)"))
-        .selectExpr("dept_slot", "explode(if(size(done) > 0, array_append(done, NULL), done)) AS task_slot", "month", "bikes")
+        .selectExpr(
+            "dept_slot", "explode(if(size(done) > 0, array_append(done, NULL), done)) AS task_slot", "month", "bikes"
+        )
     )
 
 

@@ -55,7 +55,7 @@ class SemanticModel:
     synonyms: Mapping[str, str]
 
     def resolve(self, name: str, among: Iterable[str]) -> str:
-        """The one of ``among`` that ``name`` stands for, itself or as a synonym, in any case and with or without spaces."""
+        """The one of ``among`` that ``name`` stands for, itself or as a synonym. Case and spaces are free."""
         among = list(among)
         plain = "_".join(name.lower().split())
         resolved = plain if plain in among else self.synonyms.get(plain)
@@ -101,10 +101,9 @@ def plant_model(line: Line = Line(), as_of: date | None = None) -> SemanticModel
         **{name: Attribute(expression=fact) for name, fact in facts.log_facts().items()},
         "employee_age": Attribute("employee", facts.employee_age(as_of)),
     }
-    completed = F.when(F.col("task_id") == line.final_task, F.col("bike_unit_id"))
     own_aggregates = {
         "distinct_bikes": F.count_distinct("bike_unit_id"),
-        "bikes_completed": F.count_distinct(completed),
+        "bikes_completed": F.count_distinct(facts.completed_bike(line.final_task)),
         "bike_cycle_time": facts.minutes_between("min(start_time)", "max(actual_end_time)").cast("int"),
     }
     shifts = {"shifts": F.count_distinct("employee_id", "task_date")}

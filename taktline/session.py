@@ -1,9 +1,12 @@
-"""Session set-up, and the shared folder in which jobs keep intermediate results."""
+"""Session set-up, and how jobs of several steps use a session: shared storage, parallelism and concurrent actions."""
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -11,7 +14,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs of many short steps, and streams above all, otherwise spend their time compiling and describing plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -56,3 +64,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use every shuffle partition for rows that are small but costly to process.
+
+    Spark sizes partitions by bytes, and would hand a few megabytes of them to a single task.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at once, so that small ones do not leave the cluster idle. Waits for all of them."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def materialize_all(*results: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent results at once."""
+    return concurrently(results[0].sparkSession, *(partial(materialize, rows) for rows in results))

@@ -55,6 +55,6 @@ class OwnFolder(Folder):
         self.make()
 
     def discard(self, first: str) -> None:
-        """Remove the folder. The marker ``first`` goes before the rest, so half a folder never passes for a whole one."""
+        """Remove the folder, beginning with the marker ``first`` so that half of it never passes for the whole."""
         (self / first)._call("delete", False)
         self._call("delete", True)

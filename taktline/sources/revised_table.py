@@ -45,7 +45,9 @@ class RevisedTable:
             rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         if len(parts) > 1:
             values = F.struct(*(name for name in self.columns if name not in self.key))
-            rows = rows.groupBy(*self.key).agg(F.max_by(values, "revision").alias("newest")).select(*self.key, "newest.*")
+            rows = rows.groupBy(*self.key).agg(F.max_by(values, "revision").alias("newest")).select(
+                *self.key, "newest.*"
+            )
         return rows.where(self.live).selectExpr(*self.columns)
 
     def changed_in(self, revision: int) -> DataFrame:

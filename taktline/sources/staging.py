@@ -5,6 +5,8 @@ line. Spark's CSV reader cannot say why a line is bad, takes only one spelling o
 lines are read as text and split by column expressions.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -22,15 +24,27 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
 
 
+class Delivery(NamedTuple):
+    """Staged files, named relative to the staging folder."""
+
+    lines: DataFrame
+    """``(file_name, line_no, line_text)``."""
+    files: DataFrame
+    """``(file_name, records)``: how many lines are neither the header nor empty."""
+
+
 def scan_text(reader: DataFrameReader | DataStreamReader, staging: Folder, table: str | None = None) -> DataFrame:
     """The lines of all staged files, or of one table's, with their path and the offset of their split."""
     source = (staging / table).make() if table else staging
-    lines = reader.options(recursiveFileLookup="true", lineSep="\n").text(source.path)
-    return lines.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split", "value")
+    return reader.text(source.path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    )
 
 
-def number_lines(text: DataFrame, staging: Folder) -> DataFrame:
-    """Turn ``scan_text`` rows into ``(file_name, line_no, line_text)`` without shuffling them.
+def number_lines(text: DataFrame, staging: Folder) -> Delivery:
+    """Number ``scan_text`` rows within their files, without shuffling them.
 
     A split is read in order by one task. One pass counts the lines of each split; the next adds the count of the
     splits before it to a line's position. So a file of any size is read in parallel.
@@ -38,25 +52,25 @@ def number_lines(text: DataFrame, staging: Folder) -> DataFrame:
     lines = text.withColumn("position", F.monotonically_increasing_id())
     earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     path = F.expr("url_decode(replace(regexp_replace(file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))")
-    splits = (
+    splits = materialize(
         lines.groupBy("file_path", "split")
-        .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
-        .select(
-            "file_path",
-            "split",
-            F.substr(path, F.lit(len(staging.absolute_path().rstrip("/")) + 2)).alias("file_name"),
-            (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("offset"),
+        .agg(
+            F.min("position").alias("first"),
+            F.count("*").alias("lines"),
+            F.expr("count_if(line_text != '') - int(split = 0 AND min_by(line_text != '', position)) AS records"),
         )
+        .withColumn("file_name", F.substr(path, F.lit(len(staging.absolute_path().rstrip("/")) + 2)))
+        .withColumn("offset", F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first"))
     )
-    return lines.join(materialize(splits), ["file_path", "split"]).selectExpr(
-        "file_name",
-        "position + offset AS line_no",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    numbered = lines.join(splits, ["file_path", "split"])
+    return Delivery(
+        lines=numbered.selectExpr("file_name", "position + offset AS line_no", "line_text"),
+        files=splits.groupBy("file_name").agg(F.sum("records").alias("records")),
     )
 
 
-def read_lines(staging: Folder, table: str | None = None) -> DataFrame:
-    """``(file_name, line_no, line_text)`` of the files now in the staging folder; names are relative to it."""
+def read_delivery(staging: Folder, table: str | None = None) -> Delivery:
+    """The files that are in the staging folder now."""
     return number_lines(scan_text(staging.spark.read, staging, table), staging)
 
 

@@ -29,8 +29,15 @@ class StoredTable:
         self.recover()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder.path)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, unless_stored: Sequence[str] = (), among: Column | str = "true") -> None:
+        """Add rows, leaving out those whose values in ``unless_stored`` are stored already. So a retry adds nothing.
+
+        ``among`` narrows the stored rows that have to be looked at.
+        """
         self.recover()
+        if unless_stored:
+            key = F.struct(*unless_stored)
+            rows = rows.join(self.read().where(among).select(key.alias("_held")), key == F.col("_held"), "left_anti")
         # With an attempt id of its own, the commit cannot pick up task output that a killed append left behind.
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.folder.path)
@@ -77,9 +84,3 @@ class StoredTable:
         if not self.partition:
             return rows.write
         return rows.hint("rebalance", *self.partition).write.partitionBy(*self.partition)
-
-
-def not_yet_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key`` is not stored, null equalling null. Appending only these makes a retry harmless."""
-    held = stored.select(F.struct(*key).alias("_held"))
-    return rows.join(held, F.struct(*key) == F.col("_held"), "left_anti")

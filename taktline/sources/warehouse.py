@@ -1,7 +1,10 @@
 """The stored form of a plant: the four base tables, and the records that loading leaves behind."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from taktline.session import concurrently
 from taktline.sources.folder import Folder
 from taktline.sources.plant import Plant, table_path
 from taktline.sources.schemas import BASE_TABLES, TASK_LOG
@@ -28,7 +31,9 @@ class Warehouse:
         self.loaded_files = self._table(
             "loaded_files", "file_name string, table_name string, rows_loaded bigint, rows_rejected bigint"
         )
-        self.repeated_keys = self._table("repeated_keys", "table_name string, key_a string, key_b string, n_rows bigint")
+        self.repeated_keys = self._table(
+            "repeated_keys", "table_name string, key_a string, key_b string, n_rows bigint"
+        )
 
     def _table(self, name: str, ddl: str, partition: str | None = None) -> StoredTable:
         return StoredTable(Folder(self.spark, table_path(self.folder.path, name)), ddl, partition)
@@ -41,8 +46,8 @@ class Warehouse:
 
     def copy_from(self, plant: Plant, *names: str) -> None:
         """Take over base tables that are already typed, replacing the stored ones."""
-        for name in names or BASE_TABLES:
-            self.tables[name].overwrite(plant.table(name))
+        copies = (partial(self.tables[name].overwrite, plant.table(name)) for name in names or BASE_TABLES)
+        concurrently(self.spark, *copies)
 
     def publish(self, namespace: str) -> None:
         """Create or replace the base tables in a namespace of the session's catalog. Call it again after a load.

@@ -13,8 +13,8 @@ from taktline.operators.stacking import stack
 from taktline.session import materialize
 from taktline.sources.folder import Folder
 from taktline.sources.plant import Plant
-from taktline.sources.schemas import column_names
 from taktline.sources.revised_table import RevisedTable
+from taktline.sources.schemas import column_names
 from taktline.standards import Thresholds
 from taktline.streaming.monitor import Monitor
 
@@ -44,7 +44,9 @@ class _Ledger:
         )
         # In date order, the files let later batches skip the days that they do not report on.
         self.table.write(merged.sortWithinPartitions("task_date"), batch_id)
-        signed = self.table.changed_in(batch_id).selectExpr(*EXECUTION, "stack(2, 1, report, -1, previous) AS (sign, state)")
+        signed = self.table.changed_in(batch_id).selectExpr(
+            *EXECUTION, "stack(2, 1, report, -1, previous) AS (sign, state)"
+        )
         return with_facts(signed.select(*EXECUTION, "sign", "state.*")).where("owner IS NOT NULL")
 
 
@@ -74,7 +76,8 @@ def dept_throughput(feed: DataFrame, target: str, plant: Plant) -> Monitor:
     folder = Folder(feed.sparkSession, target)
     totals = RevisedTable(
         folder / "result",
-        "task_date date, start_hour int, dept_id string, tasks_started bigint, tasks_finished bigint, tasks_late bigint",
+        "task_date date, start_hour int, dept_id string, "
+        "tasks_started bigint, tasks_finished bigint, tasks_late bigint",
         key=["task_date", "start_hour", "dept_id"],
         live="tasks_started > 0",
     )
@@ -107,7 +110,9 @@ def employee_utilization(feed: DataFrame, target: str, plant: Plant, thresholds:
     )
 
     def with_owner(reports: DataFrame) -> DataFrame:
-        return lookup(reports, plant.employees.selectExpr("employee_id", "employee_id AS owner"), ["employee_id"], "left")
+        return lookup(
+            reports, plant.employees.selectExpr("employee_id", "employee_id AS owner"), ["employee_id"], "left"
+        )
 
     changes = [
         "owner AS employee_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.facts import moment, on_time, timestamp_at
+from taktline.functions.facts import completed_bike, moment, on_time, timestamp_at
 from taktline.functions.metrics import ON_TIME_PCT
 from taktline.operators.filters import TRAILING_DAYS
 from taktline.operators.joins import with_task_name
@@ -16,22 +16,29 @@ from taktline.streaming.monitor import Monitor
 
 
 def daily_output(log: DataFrame, target: str, line: Line = Line(), thresholds: Thresholds = Thresholds()) -> Monitor:
-    """Each logged day's completed bikes against the daily target. Only rows of the final task are kept as state."""
+    """Each logged day's completed bikes against the daily target.
+
+    The state remembers in which batch a bike was first completed on a day, and only that batch counts it. Unlike
+    ``dropDuplicates``, an aggregate does this map-side first, so a flood of copies does not land on one task.
+    """
     folder, goal = Folder(log.sparkSession, target), thresholds.daily_bikes
     table = RevisedTable(folder / "result", "task_date date, bikes_completed bigint, breached boolean, gap_pct double")
-    is_final = F.col("task_id") == line.final_task
-    bikes = log.where(is_final).select("task_date", "bike_unit_id").dropDuplicates()
-    completed = F.count("bike_unit_id")
-    days = (
-        stack([bikes, log.where(~is_final).select("task_date")])
-        .groupBy("task_date")
-        .agg(
-            completed.alias("bikes_completed"),
-            (completed < goal).alias("breached"),
-            F.try_divide(100 * (completed - goal), F.lit(goal)).alias("gap_pct"),
-        )
+    # In a stream this is the time at which the batch was planned, and a replayed batch gets the same one.
+    batch_time = F.current_timestamp()
+    first_sightings = (
+        log.select("task_date", completed_bike(line.final_task).alias("bike"), batch_time.alias("seen"))
+        .groupBy("task_date", "bike")
+        .agg(F.min("seen").alias("first_seen"))
+        .where(F.col("first_seen") == batch_time)
     )
-    return Monitor(days, table.write, table, folder, output_mode="complete")
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        bikes = F.coalesce(F.sum("bikes_completed"), F.lit(0)) + F.count("bike")
+        gap = F.try_divide(100 * (bikes - goal), F.lit(goal))
+        figures = bikes.alias("bikes_completed"), (bikes < goal).alias("breached"), gap.alias("gap_pct")
+        table.write(stack([new, table.read(batch_id)]).groupBy("task_date").agg(*figures), batch_id)
+
+    return Monitor(first_sightings, add, table, folder)
 
 
 def task_on_time(log: DataFrame, target: str, plant: Plant, thresholds: Thresholds = Thresholds()) -> Monitor:

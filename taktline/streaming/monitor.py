@@ -17,9 +17,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def arriving_rows(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The stream of Parquet files that land in ``inbox`` or below it, with the schema of ``task_log`` or ``task_feed``."""
+    """The stream of Parquet files that land under ``inbox``, with the schema of ``task_log`` or ``task_feed``."""
     # Without a maximum age, the source would ignore a late file that was written over a week before the newest one.
-    reader = spark.readStream.options(recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(
+        recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
     return reader.schema(SCHEMAS[table]).parquet(Folder(spark, inbox).make().path)
 
 

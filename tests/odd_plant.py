@@ -79,7 +79,11 @@ STAGED_FILES = {
         'E9,New,"Second, Jr.",new@plant.example,NULL,1500-01-01,B',
         "E9,New,Rejected,,NULL,1990-01-01,B",
     ],
-    "employee/b.csv": ["header", "E2,Anna,Lindqvist,anna@plant.example,null,1900-01-01,A", "E5,Petra,Peters,p,,31.12.1990,b"],
+    "employee/b.csv": [
+        "header",
+        "E2,Anna,Lindqvist,anna@plant.example,null,1900-01-01,A",
+        "E5,Petra,Peters,p,,31.12.1990,b",
+    ],
     "department/d.csv": ["header", "A,Frame Shop", "A,Again", "MAINTENANCE,Upkeep", "C,"],
     "assembly_task/t.csv": ["header", "T1,Frame Assembly,", 'T2,Fork,"T1, T3"', "T3,Brake,T1, T2"],
     "payroll/p.csv": ["header", "1,2"],
@@ -116,7 +120,12 @@ def _feed(pick: random.Random, log: list[tuple]) -> list[tuple]:
 
 
 def _runs(pick: random.Random, stamps: list[datetime]) -> list[tuple]:
-    series = {"bike_output": [None], "on_time_rate": [None], "task_duration": ["T1", "T2"], "dept_throughput": ["A", "B"]}
+    series = {
+        "bike_output": [None],
+        "on_time_rate": [None],
+        "task_duration": ["T1", "T2"],
+        "dept_throughput": ["A", "B"],
+    }
     rows = []
     for topic, ids in {**series, "payroll": [None]}.items():
         for stamp in pick.sample(stamps, 3):
@@ -159,5 +168,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             *(("box", "task", "T14"), (" Box ", "task", "T14"), ("box", "department", "b"), ("ghost", "task", "T404")),
             *(("shop", "department", "A"), ("shop", "department", "B"), ("t14", "task", "T1"), ("brake", "task", "T3")),
         ],
-        "staged_csv": [(name, n, line) for name, lines in STAGED_FILES.items() for n, line in enumerate(lines, start=1)],
+        "staged_csv": [
+            (name, n, line) for name, lines in STAGED_FILES.items() for n, line in enumerate(lines, start=1)
+        ],
     }

@@ -79,7 +79,9 @@ def replies(spark) -> list:
     turns = [(n, turn, ASKED_AT, said[0]) for n, talk in enumerate(CONVERSATIONS) for turn, said in enumerate(talk)]
     turns.append((-1, 0, ASKED_AT, DOUBLE_QUESTION))
     questions = frame(spark, turns, "conversation_id int, turn int, asked_at timestamp_ntz, question string")
-    return sorted(answer_questions(questions, plant_of(spark, **TABLES), frame(spark, RUNS, "forecast_history")).collect())
+    return sorted(
+        answer_questions(questions, plant_of(spark, **TABLES), frame(spark, RUNS, "forecast_history")).collect()
+    )
 
 
 @pytest.mark.parametrize("number", range(len(CONVERSATIONS)), ids=[talk[0][0] for talk in CONVERSATIONS])

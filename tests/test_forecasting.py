@@ -104,6 +104,17 @@ def test_a_lasting_change_of_level_is_followed(ahead):
     assert np.mean([row.forecast for row in ahead["new level"]]) == pytest.approx(160, abs=6)
 
 
+def test_no_model_fits_markedly_worse_than_the_mean(spark, points):
+    # Leaving out the low Saturday would make the two high ones look like a weekday effect.
+    saturdays = {date(2023, 1, 7): 1500.0, date(2023, 2, 4): 0.0, date(2023, 3, 4): 1500.0}
+    erratic = frame(
+        spark, [("erratic", *p) for p in (dict.fromkeys(WEEKDAYS[:45], 1000.0) | saturdays).items()], POINTS
+    )
+    both = points.union(erratic)
+    models = fit(both, ["name"]).join(both.groupBy("name").agg(F.stddev("y").alias("spread")), "name").where("fitted")
+    assert all(error <= 1.05 * spread + 1e-9 for error, spread in rows_of(models, "fit_rmse", "spread"))
+
+
 def test_the_listed_error_is_that_of_the_saved_model(points):
     positive = points.where("name IN ('new level', 'noisy pattern')")
     fitted = predict(positive.withColumnRenamed("ds", "ts").join(fit(positive, ["name"]), "name"))
@@ -125,7 +136,8 @@ def test_intervals_hold_their_share_of_held_out_points(spark, interval):
 
 def test_held_out_values_do_not_reach_the_forecast(spark):
     def tested(scale: int) -> list[tuple]:
-        rows = [("on_time_rate", "ALL", day, 80.0 + n % 3 * (scale if n >= 12 else 1)) for n, day in enumerate(WEEKDAYS[:120:5])]
+        mondays = enumerate(WEEKDAYS[:120:5])
+        rows = [("on_time_rate", "ALL", day, 80.0 + n % 3 * (scale if n >= 12 else 1)) for n, day in mondays]
         rows += [("bike_output", "ALL", day, 1.0) for day in WEEKDAYS[:59]]
         return rows_of(backtest(frame(spark, rows, "topic string, series_id string, ds date, y double")), "ts", *BOUNDS)
 
@@ -181,7 +193,10 @@ def test_each_forecast_appends_a_run_and_keeps_the_earlier_ones(spark, tmp_path)
     assert [tuple(row) for row in first] == [(day, 3.0, 3.0, 3.0) for day in WEEKDAYS[10:12]]
     forecasts.forecast_bike_output(spark, data_dir, periods=5, store_dir=store_dir)
     store = ForecastStore(spark, store_dir)
-    assert rows_of(list_runs(store.runs.read()), "rows_stored", "n_series", "is_latest") == [(2, 1, False), (5, 1, True)]
+    assert rows_of(list_runs(store.runs.read()), "rows_stored", "n_series", "is_latest") == [
+        (2, 1, False),
+        (5, 1, True),
+    ]
     store.register_views()
     assert (spark.table("forecast_bike_output").count(), spark.table("forecast_on_time_rate").count()) == (7, 0)
 
@@ -196,7 +211,9 @@ def test_appending_stamped_runs_again_adds_only_what_is_missing(spark, odd_plant
 def test_a_delivery_is_loaded_once_and_reaches_the_forecasts(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.copy_from(plant_of(spark, task_log=steady_log(WEEKDAYS[:9], 1), **STAFF), "task_log", *STAFF)
-    staging = write_files(tmp_path / "staging", {"task_log/new.csv": f"header\n{WEEKDAYS[9]},08:00:00,08:30:00,,T14,E1,B"})
+    staging = write_files(
+        tmp_path / "staging", {"task_log/new.csv": f"header\n{WEEKDAYS[9]},08:00:00,08:30:00,,T14,E1,B"}
+    )
     for _ in range(2):
         output = load_and_retrain(warehouse, staging).where("topic = 'dept_throughput'")
         assert rows_of(output, "ts", "n_points", "forecast") == [(day, 10, 1.0) for day in WEEKDAYS[10:40]]

@@ -61,7 +61,9 @@ def test_facts_count_minute_boundaries_but_judge_lateness_to_the_second(spark):
         log_row("T5", "09:30:00", "10:00:00", None),
     ]
     facts = with_facts(frame(spark, log, "task_log"))
-    assert rows_of(facts, "task_id", "duration_seconds", "task_duration", "schedule_variance_min", "on_time", "late") == [
+    assert rows_of(
+        facts, "task_id", "duration_seconds", "task_duration", "schedule_variance_min", "on_time", "late"
+    ) == [
         ("T1", 1800, 30, 0, True, False),
         ("T2", 2, 1, 0, False, True),
         ("T3", 1307, 21, -1, True, False),
@@ -84,7 +86,9 @@ def test_weeks_start_on_monday_and_grains_are_checked(spark):
 
 def _ranges(spark, names, period) -> dict:
     asked = frame(spark, [(name, date(2024, 1, 1)) for name in names], "name string, day date")
-    return {name: days and tuple(map(str, days)) for name, days in asked.select("name", period("name", "day")).collect()}
+    return {
+        name: days and tuple(map(str, days)) for name, days in asked.select("name", period("name", "day")).collect()
+    }
 
 
 def test_past_periods(spark):

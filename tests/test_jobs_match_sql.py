@@ -12,7 +12,9 @@ from tests.support import assert_matches_sql, run_sql
 
 def _defined_jobs() -> list:
     """Each job function with the constant of the same name, such as ``key_audit`` and ``KEY_AUDIT_SQL``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
+    modules = (
+        importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)
+    )
     return [
         pytest.param(job, getattr(module, f"{name.upper()}_SQL"), id=name)
         for module in modules

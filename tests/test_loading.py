@@ -12,7 +12,7 @@ from taktline.ingest.load import bulk_load, load_new_log_files, loaded_days
 from taktline.ingest.roster import merge_roster
 from taktline.sources.folder import Folder
 from taktline.sources.schemas import EMPLOYEE, TASK_LOG
-from taktline.sources.staging import accepted, check_lines, read_lines
+from taktline.sources.staging import accepted, check_lines, read_delivery
 from taktline.sources.stored_table import StoredTable
 from taktline.sources.warehouse import Warehouse
 from tests.odd_plant import EMPLOYEES, LOG_LINES, STAGED_FILES
@@ -35,7 +35,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     lines = [f"line {n}" * (n % 4) for n in range(1, 1500)]
     staging = write_files(tmp_path, {"task_log/unix.csv": "\n".join(lines), "task_log/ö dos.csv": "\r\n".join(lines)})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = rows_of(read_lines(Folder(spark, staging)))
+        numbered = rows_of(read_delivery(Folder(spark, staging)).lines)
     names = ["task_log/unix.csv", "task_log/ö dos.csv"]
     assert numbered == [(name, n, text) for name in names for n, text in enumerate(lines, start=1)]
 
@@ -119,8 +119,8 @@ def test_a_load_that_stops_after_any_write_resumes_without_loss_or_repeat(wareho
     staging = write_files(tmp_path / "staging", {"task_log/a.csv": f"header\n{GOOD}\n{GOOD}\n{BAD}"})
     append = StoredTable.append
 
-    def append_then_stop(self, rows):
-        append(self, rows)
+    def append_then_stop(self, *arguments):
+        append(self, *arguments)
         if self.folder.path.endswith(f"/{table}.parquet"):
             raise Stop
 

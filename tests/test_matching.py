@@ -53,7 +53,9 @@ def test_nearest_names_equal_brute_force(spark, like_a_cluster):
             wanted.append((kind, asked, distance, sum(d == distance for d, _ in fits), first))
 
     typed = frame(spark, [(kind, " ".join(asked)) for kind, *asked in phrases], "entity_kind string, asked string")
-    known = frame(spark, [(*who, " ".join(w)) for *who, w in names], "entity_kind string, entity_id string, words string")
+    known = frame(
+        spark, [(*who, " ".join(w)) for *who, w in names], "entity_kind string, entity_id string, words string"
+    )
     found = nearest_names(
         typed.withColumn("asked", F.split("asked", " ")), known.withColumn("words", F.sort_array(F.split("words", " ")))
     )

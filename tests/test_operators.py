@@ -40,7 +40,9 @@ class TestAtScale:
     def test_as_of_join_takes_the_latest_version_not_after_the_row(self, spark, scores):
         versions = [("a", 3), ("a", 7), ("a", 7), ("a", 30), ("b", 20), ("z", 1)]
         joined = as_of_join(
-            scores, frame(spark, versions, "team string, since int"), on="team", at="score", version="since", row_id="id"
+            scores, frame(
+                spark, versions, "team string, since int"
+            ), on="team", at="score", version="since", row_id="id"
         )
         assert rows_of(joined, "id", "since") == [
             (n, max((since for owner, since in versions if owner == team and since <= at), default=None))

@@ -17,8 +17,16 @@ from tests.support import assert_matches_sql, frame, log_row, plant_of, rows_of,
 @pytest.mark.parametrize(
     ("limit", "is_maximum", "wanted"),
     [
-        (90, False, {7649: (True, "CRITICAL"), 7650: (True, "WARNING"), 9000: (False, "WARNING"), 9180: (False, "HEALTHY")}),
-        (120, True, {11760: (False, "HEALTHY"), 12000: (False, "WARNING"), 13800: (True, "WARNING"), None: (None, None)}),
+        (
+            90,
+            False,
+            {7649: (True, "CRITICAL"), 7650: (True, "WARNING"), 9000: (False, "WARNING"), 9180: (False, "HEALTHY")},
+        ),
+        (
+            120,
+            True,
+            {11760: (False, "HEALTHY"), 12000: (False, "WARNING"), 13800: (True, "WARNING"), None: (None, None)},
+        ),
     ],
 )
 def test_tiers_are_exact_at_their_edges(spark, limit, is_maximum, wanted):
@@ -55,12 +63,17 @@ def test_a_short_week_is_no_drop_per_working_day(spark):
 def test_cycle_time_spans_the_night_on_a_line_with_other_end_tasks(spark):
     log = [log_row("CUT", "16:00", "16:30", "16:30"), log_row("BOX", "08:40", "09:00", "09:00", date(2023, 3, 2))]
     plant = Plant.of(Line(first_task="CUT", final_task="BOX"), task_log=frame(spark, log, "task_log"))
-    assert rows_of(production.bike_cycle_time(plant), "clock_minutes", "cycle_minutes", "days_worked") == [(470, 1020, 2)]
+    assert rows_of(
+        production.bike_cycle_time(plant), "clock_minutes", "cycle_minutes", "days_worked"
+    ) == [(470, 1020, 2)]
     assert rows_of(production.cycle_time_by_period(plant, grain=None)) == [(1, 1020.0, 1020)]
 
 
 def test_gender_split_of_the_whole_plant(odd_plant):
-    assert rows_of(workforce.gender_distribution(odd_plant, by_department=False))[:2] == [(None, 2, 33.33), ("Female", 1, 16.67)]
+    assert rows_of(workforce.gender_distribution(odd_plant, by_department=False))[:2] == [
+        (None, 2, 33.33),
+        ("Female", 1, 16.67),
+    ]
 
 
 def test_outliers_against_a_baseline(spark):
@@ -101,7 +114,9 @@ def long_line_dir(tmp_path_factory) -> str:
     tables = odd_tables()
     steps = [f"S{n}" for n in range(70)] + ["T14"]
     tables["assembly_task"] = [(step, f"Step {step}", earlier) for step, earlier in zip(steps, [None, *steps])]
-    tables["task_log"] = [(*row[:4], steps[-(n % 71) * (n % 5 > 0) - 1], *row[5:]) for n, row in enumerate(tables["task_log"])]
+    tables["task_log"] = [
+        (*row[:4], steps[-(n % 71) * (n % 5 > 0) - 1], *row[5:]) for n, row in enumerate(tables["task_log"])
+    ]
     return write_tables(tmp_path_factory.mktemp("long_line"), **tables)
 
 

@@ -82,7 +82,10 @@ def test_callers_can_add_facts_and_metrics(plant):
         .with_metric("thirds", "sum(task_duration) / 3")
         .with_metric("oldest", "max(employee_age)", uses=["staff_age"])
     )
-    assert rows_of(metric_query(plant, ["thirds", "oldest"], ["hour"], model=model)) == [(8, 17.33, 34), (9, 8.33, None)]
+    assert rows_of(metric_query(plant, ["thirds", "oldest"], ["hour"], model=model)) == [
+        (8, 17.33, 34),
+        (9, 8.33, None),
+    ]
     with pytest.raises(ValueError, match="already defined"):
         model.with_metric("thirds", "count(*)")
 

@@ -57,7 +57,9 @@ def records(table: str) -> list[dict]:
 
 
 def current_reports() -> list[dict]:
-    executions = grouped(records("task_feed"), lambda r: (r["bike_unit_id"], r["task_id"], r["task_date"], r["start_time"]))
+    executions = grouped(
+        records("task_feed"), lambda r: (r["bike_unit_id"], r["task_id"], r["task_date"], r["start_time"])
+    )
     return [max(reports, key=lambda r: (r["reported_at"], r["report_id"])) for _, reports in executions]
 
 
@@ -69,6 +71,10 @@ def finished(rows: list[dict]) -> list[dict]:
     return [row for row in rows if row["actual_end_time"] is not None]
 
 
+def late(rows: list[dict]) -> list[dict]:
+    return [row for row in finished(rows) if row["actual_end_time"] > row["scheduled_end_time"]]
+
+
 def test_daily_output(run):
     wanted = []
     for day, rows in grouped(records("task_log"), lambda r: r["task_date"]):
@@ -100,7 +106,7 @@ def test_dept_throughput(run, odd_plant):
     dept_of = {row[0]: row[-1] for row in EMPLOYEES if row[-1] in dict(DEPARTMENTS)}
     placed = [r for r in current_reports() if r["employee_id"] in dept_of]
     wanted = [
-        (*key, len(rows), len(finished(rows)), sum(r["actual_end_time"] > r["scheduled_end_time"] for r in finished(rows)))
+        (*key, len(rows), len(finished(rows)), len(late(rows)))
         for key, rows in grouped(placed, lambda r: (r["task_date"], r["start_time"] // 3600, dept_of[r["employee_id"]]))
     ]
     assert run(partial(feed_monitors.dept_throughput, plant=odd_plant), "task_feed", TABLES["task_feed"]) == wanted
