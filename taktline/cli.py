@@ -24,11 +24,11 @@ from taktline.semantic.model import plant_model
 from taktline.semantic.query import metric_query
 from taktline.semantic.sql import register_views, run_select
 from taktline.session import build_session
+from taktline.sources.arrivals import arriving_rows
 from taktline.sources.plant import Plant, read_parquet
 from taktline.sources.schemas import SCHEMAS
 from taktline.sources.warehouse import Warehouse
 from taktline.standards import Thresholds
-from taktline.streaming.monitor import arriving_rows
 
 _COMPARISONS = {
     "<=": operator.le,
@@ -246,7 +246,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = args.run(spark, args)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
     if result is not None and args.out:
         result.write.parquet(args.out)

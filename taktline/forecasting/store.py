@@ -108,9 +108,12 @@ class ForecastStore:
         return predict(dated, interval).select("employee_id", "ts", "n_points", *BOUNDS)
 
 
-def select_forecast(forecast: DataFrame, series_id: str | None = None, on: date | None = None) -> DataFrame:
-    """Narrow a forecast to one task or department, one date or both. The bounds always stay with the estimate."""
-    for column, value in {"series_id": series_id, "ts": on}.items():
-        if value is not None:
-            forecast = forecast.where(F.col(column) == value)
+def select_forecast(
+    forecast: DataFrame, series_id: str | None = None, on: date | tuple[date, date] | None = None
+) -> DataFrame:
+    """Narrow a forecast to one task or department, and to one date or a first and last one. Bounds always stay."""
+    if series_id is not None:
+        forecast = forecast.where(F.col("series_id") == series_id)
+    if on is not None:
+        forecast = forecast.where(F.col("ts").between(*(on if isinstance(on, tuple) else (on, on))))
     return forecast

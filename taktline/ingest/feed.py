@@ -4,8 +4,6 @@ An execution is one run of a task on a bike. Each report carries its whole state
 neither the order of the feed nor a report delivered twice makes a difference.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from taktline.sources.warehouse import Warehouse
 # The start time leads because sorts are quick when the first column tells rows apart, and bike ids all begin alike.
 EXECUTION = ["start_time", "task_date", "task_id", "bike_unit_id"]
 REPORT_ORDER = ["reported_at", "report_id"]
+_POINT = ["task_date", "task_id"]
 
 
 def _latest_state(reports: DataFrame) -> Column:
@@ -33,9 +32,9 @@ def current_reports(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*EXECUTION).agg(_latest_state(feed)).select(*EXECUTION, "state.*")
 
 
-def reported_dates(feed: DataFrame) -> list[date]:
-    """The dates that a feed touches. As literals they prune everything else from a scan; the calendar bounds them."""
-    return feed.agg(F.collect_set("task_date")).first()[0]
+def on_reported_dates(feed: DataFrame) -> Column:
+    """A filter for the dates that a feed touches. The calendar bounds them, and as literals they prune the scan."""
+    return F.col("task_date").isin(feed.agg(F.collect_set("task_date")).first()[0])
 
 
 def apply_reports(log: DataFrame, reports: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Merge a feed into the stored log. Only the dates that it touches are read and rewritten."""
     warehouse.log.recover()
     reports = materialize(current_reports(feed))
-    touched = warehouse.log.read().where(F.col("task_date").isin(reported_dates(reports)))
+    touched = warehouse.log.read().where(on_reported_dates(reports))
     warehouse.log.rewrite(apply_reports(touched, reports))
 
 
@@ -70,8 +69,10 @@ class DurationSeries:
         return self.table.read()
 
     def build(self, log: DataFrame) -> None:
-        """Store the series of a whole log."""
-        self._store(log, refreshed=False)
+        """Store the series of a whole log, once."""
+        if self.table.next_revision():
+            raise FileExistsError(f"{self.table.folder.path} already holds a series")
+        self.table.write(_points(tally(log, *_POINT), refreshed=False), revision=0)
 
     def refresh(self, log: DataFrame, feed: DataFrame) -> None:
         """Recompute the points that the feed reports on, and touch no other.
@@ -79,19 +80,16 @@ class DurationSeries:
         ``log`` must hold all earlier feeds; whether this one has been merged into it yet does not matter.
         """
         reports = materialize(current_reports(feed))
-        points = reports.select("task_date", "task_id").distinct()
-        touched = log.where(F.col("task_date").isin(reported_dates(reports)))
-        self._store(apply_reports(touched, reports), refreshed=True, only=points)
-
-    def _store(self, log: DataFrame, refreshed: bool, only: DataFrame | None = None) -> None:
-        days = tally(log, "task_date", "task_id")
-        if only is not None:
-            days = days.join(only, only.columns, "left_semi")
-        points = days.select(
-            F.col("task_date").alias("ds"),
-            F.col("task_id").alias("series_id"),
-            "tasks_logged",
-            AVG_EXACT_DURATION.rounded.alias("y"),
-            F.lit(refreshed).alias("refreshed"),
-        )
-        self.table.write(points, self.table.next_revision())
+        merged = tally(apply_reports(log.where(on_reported_dates(reports)), reports), *_POINT)
+        changed = merged.join(reports.select(*_POINT).distinct(), _POINT, "left_semi")
+        self.table.write(_points(changed, refreshed=True), self.table.next_revision())
+
+
+def _points(tallies: DataFrame, refreshed: bool) -> DataFrame:
+    return tallies.select(
+        F.col("task_date").alias("ds"),
+        F.col("task_id").alias("series_id"),
+        "tasks_logged",
+        AVG_EXACT_DURATION.rounded.alias("y"),
+        F.lit(refreshed).alias("refreshed"),
+    )

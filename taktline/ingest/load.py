@@ -3,31 +3,36 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.ingest.audit import repeated_primary_keys
 from taktline.operators.stacking import stack
 from taktline.session import concurrently
+from taktline.sources.arrivals import FILES_PER_BATCH, file_stream
 from taktline.sources.folder import Folder
 from taktline.sources.schemas import BASE_TABLES, TASK_LOG
 from taktline.sources.staging import (
     accepted,
     check_lines,
     number_lines,
+    positioned,
     read_delivery,
     rejected,
     scan_text,
-    table_of_file,
 )
 from taktline.sources.warehouse import LINE_KEY, Warehouse
 
 
+def _table_of_file() -> Column:
+    return F.substring_index("file_name", "/", 1)
+
+
 def _outcome_per_file(files: DataFrame, refused: DataFrame) -> DataFrame:
     """Counts per file, header-only files included. Every record that was not refused was loaded."""
     return files.join(refused.groupBy("file_name").count(), "file_name", "left").select(
         "file_name",
-        table_of_file().alias("table_name"),
+        _table_of_file().alias("table_name"),
         F.expr("records - coalesce(count, 0) AS rows_loaded"),
         F.expr("coalesce(count, 0) AS rows_rejected"),
     )
@@ -41,26 +46,26 @@ def bulk_load(
     Bad lines are kept in ``rejected_lines``. Repeated keys are loaded, and listed in ``repeated_keys``. With a
     ``namespace``, the tables are also published to the catalog.
     """
-    spark, in_scope = warehouse.spark, table_of_file().isin(*tables)
-    lines, files = read_delivery(Folder(spark, staging_dir))
-    checked = {name: check_lines(lines, BASE_TABLES[name]) for name in tables}
-
-    def write_tables() -> None:
-        concurrently(spark, *(partial(warehouse.tables[name].overwrite, accepted(checked[name])) for name in tables))
-        warehouse.repeated_keys.overwrite(repeated_primary_keys(warehouse.plant()))
-
-    def write_records() -> None:
-        warehouse.rejected_lines.replace_where(in_scope, stack(map(rejected, checked.values())))
-        outcome = _outcome_per_file(files.where(in_scope), warehouse.rejected_lines.read())
-        warehouse.loaded_files.replace_where(in_scope, outcome)
-
-    concurrently(spark, write_tables, write_records)
+    spark, staging, in_scope = warehouse.spark, Folder(warehouse.spark, staging_dir), _table_of_file().isin(*tables)
+    deliveries = concurrently(spark, *(partial(read_delivery, staging, name) for name in tables))
+    checked = {name: check_lines(delivery.lines, BASE_TABLES[name]) for name, delivery in zip(tables, deliveries)}
+    concurrently(
+        spark,
+        *(partial(warehouse.tables[name].overwrite, accepted(records)) for name, records in checked.items()),
+        partial(warehouse.rejected_lines.replace_where, in_scope, stack(map(rejected, checked.values()))),
+    )
+    outcome = _outcome_per_file(stack(delivery.files for delivery in deliveries), warehouse.rejected_lines.read())
+    concurrently(
+        spark,
+        partial(warehouse.loaded_files.replace_where, in_scope, outcome),
+        partial(warehouse.repeated_keys.overwrite, repeated_primary_keys(warehouse.plant())),
+    )
     if namespace:
         warehouse.publish(namespace)
     return warehouse.loaded_files.read().where(in_scope)
 
 
-def load_new_log_files(warehouse: Warehouse, staging_dir: str, files_per_batch: int = 10_000) -> None:
+def load_new_log_files(warehouse: Warehouse, staging_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append the log files that have arrived since the last call, each exactly once, and return when none is left.
 
     A file is known by its name and enters ``loaded_files`` last. A batch that was begun before a stop is replayed, and
@@ -70,8 +75,8 @@ def load_new_log_files(warehouse: Warehouse, staging_dir: str, files_per_batch:
 
     def load_batch(text: DataFrame, batch_id: int) -> None:
         resumed = not (progress / "begun").mark(str(batch_id))
-        loaded = warehouse.loaded_files.read()
-        lines, files = (rows.join(loaded, "file_name", "left_anti") for rows in number_lines(text, staging))
+        delivery, loaded = number_lines(positioned(text), staging), warehouse.loaded_files.read()
+        lines, files = (rows.join(loaded, "file_name", "left_anti") for rows in delivery)
         checked, unless_stored = check_lines(lines, TASK_LOG), LINE_KEY if resumed else ()
         concurrently(
             text.sparkSession,
@@ -80,12 +85,9 @@ def load_new_log_files(warehouse: Warehouse, staging_dir: str, files_per_batch:
         )
         warehouse.loaded_files.append(_outcome_per_file(files, warehouse.rejected_lines.read()))
 
-    # Without a maximum age, the source would ignore a late file that was written over a week before the newest one.
-    reader = warehouse.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    writer = scan_text(reader, staging, TASK_LOG.name).writeStream.foreachBatch(load_batch)
-    writer.option(
-        "checkpointLocation", (progress / "stream").path
-    ).trigger(availableNow=True).start().awaitTermination()
+    text = scan_text(file_stream(warehouse.spark, files_per_batch), (staging / TASK_LOG.name).make().path)
+    writer = text.writeStream.foreachBatch(load_batch).option("checkpointLocation", (progress / "stream").path)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def loaded_days(warehouse: Warehouse) -> DataFrame:

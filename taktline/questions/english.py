@@ -14,7 +14,7 @@ from taktline.questions import wording
 from taktline.questions.forecasts import answer_forecast_requests
 from taktline.questions.interpret import STEP, interpret
 from taktline.questions.names import ENTITY_COLUMNS, entities, with_entity_names
-from taktline.questions.requests import answer, pose
+from taktline.questions.requests import answer, question, with_dates
 from taktline.questions.vocabulary import MEASURES, MOST_PLACES
 from taktline.session import materialize
 from taktline.sources.plant import Plant
@@ -34,47 +34,49 @@ def _with_label_and_unit(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"label": _of_metric("label"), "unit": _of_metric("unit")})
 
 
-def _findings(posed: DataFrame, plant: Plant) -> DataFrame:
-    """The leading members of each breakdown, the last one and their number. A plain figure is a breakdown of one."""
+def _sign() -> Column:
+    """1 if the lowest value leads the step's ranking, else -1."""
+    best, wish = F.when(_of_metric("more_is_better"), -1).otherwise(1), F.col("first_place")
+    return F.when(wish == "lowest", 1).when(wish == "best", best).when(wish == "worst", -best).otherwise(-1)
+
+
+def _with_findings(steps: DataFrame, plant: Plant) -> DataFrame:
+    """Add the leading members of each step's breakdown, the last one and their number; a plain figure is one member."""
+    posed = steps.withColumn("question", F.when(F.col("route") == "history", question()))
     value = F.coalesce(*(F.when(F.col("metric") == name, measure.figure.value) for name, measure in MEASURES.items()))
+    is_member = F.expr("entity_kind = question.breakdown AND entity_id = member")
     entry = f"struct(sign * value AS place, member, {wording.named('member', 'name')} AS label, value) AS entry"
     members = materialize(
-        answer(posed, plant)
+        answer(posed, plant, needs_bikes="metric = 'bikes_completed'")
         .join(posed.select(*_FINDING).distinct(), "question")
         .select(*_FINDING, "member", value.alias("value"))
         .where("value IS NOT NULL AND coalesce(value < cutoff.below, true) AND coalesce(value > cutoff.above, true)")
-        .join(
-            broadcast_if_small(entities(plant)),
-            F.expr("entity_kind = question.breakdown AND entity_id = member"),
-            "left",
-        )
+        .join(broadcast_if_small(entities(plant)), is_member, "left")
         .where(f"entity_id IS NOT NULL OR coalesce(question.breakdown NOT IN {tuple(ENTITY_COLUMNS)}, true)")
         .selectExpr(*_FINDING, entry)
     )
     leaders = top_k(members, MOST_PLACES, ["entry"], _FINDING).withColumnRenamed("entry", "leader")
-    return (
-        stack([members, leaders])
-        .groupBy(*_FINDING)
-        .agg(
-            F.sort_array(F.collect_list("leader")).alias("leaders"),
-            F.min("entry").alias("first"),
-            F.max("entry").alias("trailer"),
-            F.count("entry").alias("compared"),
-            F.min_by("entry.value", "entry.member").alias("opening"),
-            F.max_by("entry.value", "entry.member").alias("closing"),
-        )
+    findings = stack([members, leaders]).groupBy(*_FINDING).agg(
+        F.sort_array(F.collect_list("leader")).alias("leaders"),
+        F.min("entry").alias("first"),
+        F.max("entry").alias("trailer"),
+        F.count("entry").alias("compared"),
+        F.min_by("entry.value", "entry.member").alias("opening"),
+        F.max_by("entry.value", "entry.member").alias("closing"),
     )
-
-
-def _history_replies(steps: DataFrame, plant: Plant) -> DataFrame:
-    good_end = F.when(_of_metric("more_is_better"), -1).otherwise(1)
-    wish = F.col("first_place")
-    sign = F.when(wish == "lowest", 1).when(wish == "best", good_end).when(wish == "worst", -good_end).otherwise(-1)
-    posed = materialize(pose(steps, plant).withColumn("sign", sign))
-    found = with_entity_names(lookup(posed, materialize(_findings(posed, plant)), _FINDING, "left"), plant)
-    return _with_label_and_unit(found).selectExpr(
-        *steps.columns,
-        "if(question IS NULL, 'which_period', if(first IS NULL, 'no_data', 'answered')) AS status",
+    return lookup(posed, materialize(findings), _FINDING, "left")
+
+
+def _history_replies(found: DataFrame, plant: Plant) -> DataFrame:
+    status = """CASE
+        WHEN route != 'history' THEN route
+        WHEN question IS NULL THEN 'which_period'
+        WHEN first IS NULL THEN 'no_data'
+        ELSE 'answered'
+    END"""
+    return _with_label_and_unit(with_entity_names(found, plant)).selectExpr(
+        "*",
+        f"{status} AS status",
         "first.member AS subject",
         "round(first.value, 2) AS value",
         f"{wording.history_reply()} AS reply",
@@ -102,11 +104,11 @@ def _forecast_replies(steps: DataFrame, plant: Plant, runs: DataFrame | None) ->
     return steps.join(found, STEP, "left").withColumn("status", F.expr("if(reply IS NULL, 'no_data', 'answered')"))
 
 
-def _with_winners(waiting: DataFrame, replies: DataFrame) -> DataFrame:
-    """Give waiting steps the winners that the replies found. A follow-up on a question without one has no data."""
+def _with_winners(waiting: DataFrame, found: DataFrame) -> DataFrame:
+    """Give waiting steps the winners that have been found. A follow-up on a question without one has no data."""
     for column in ENTITY_COLUMNS.values():
         source = f"{column}_from"
-        winners = replies.selectExpr("conversation_id", f"step AS {source}", "subject AS winner", "true AS settled")
+        winners = found.selectExpr("conversation_id", f"step AS {source}", "first.member AS winner", "true AS settled")
         filled = {
             column: F.coalesce("winner", column),
             source: F.expr(f"if(settled, NULL, {source})"),
@@ -126,17 +128,17 @@ def answer_questions(questions: DataFrame, plant: Plant, runs: DataFrame | None
     """
     sources = ", ".join(f"{column}_from" for column in ENTITY_COLUMNS.values())
     awaits = F.expr(f"route IN ('history', 'forecast') AND coalesce({sources}) IS NOT NULL")
-    steps, passes = materialize(interpret(questions, plant)), []
+    steps = materialize(with_dates(interpret(questions, plant), plant).withColumn("sign", _sign()))
+    past, ahead = [], []
     while True:
         ready, waiting = steps.where(~awaits), steps.where(awaits)
-        others = ready.where("route != 'history'").withColumn("status", F.col("route"))
-        passes.append(materialize(stack([_history_replies(ready.where("route = 'history'"), plant), others])))
+        past.append(_with_findings(ready.where("route != 'forecast'"), plant))
+        ahead.append(ready.where("route = 'forecast'"))
         if waiting.isEmpty():
             break
-        steps = materialize(_with_winners(waiting, passes[-1]))
+        steps = materialize(_with_winners(waiting, stack([past[-1], ahead[-1]])))
 
-    ahead = stack(passes).where("route = 'forecast'").select(*steps.columns)
-    return stack([stack(passes).where("route != 'forecast'"), _forecast_replies(ahead, plant, runs)]).selectExpr(
+    return stack([_history_replies(stack(past), plant), _forecast_replies(stack(ahead), plant, runs)]).selectExpr(
         "conversation_id",
         "step.*",
         "text AS question",

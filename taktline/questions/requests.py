@@ -22,45 +22,49 @@ from taktline.sources.plant import Plant
 _BY_ENTITY = f"if(breakdown IN {tuple(ENTITY_COLUMNS)}, breakdown, NULL) AS entity"
 
 
-def pose(requests: DataFrame, plant: Plant) -> DataFrame:
-    """Add ``question``, which is equal for requests that ask the same and null for a period name that means nothing.
+def with_dates(requests: DataFrame, plant: Plant) -> DataFrame:
+    """Add ``dates``: the range of ``period_name`` as seen from ``asked_at``, or null for a name that means nothing.
 
-    It holds the filters ``task_id``, ``employee_id`` and ``dept_id``, the ``breakdown``, and the dates of
-    ``period_name`` as seen from ``asked_at``, cut to the span of the log.
+    The range is cut to the span of the log, so that more requests turn out to ask the same.
     """
     last_before = "array_max(filter(logged_days, day -> day < date(asked_at)))"
     log_start, log_end = "get(logged_days, 0)", "try_element_at(logged_days, -1)"
-    question = f"""if(period IS NULL, NULL, struct(
-        task_id, employee_id, dept_id, breakdown,
+    dates = f"""if(period IS NULL, NULL, struct(
         if(period.first_day < {log_start}, {log_start}, period.first_day) AS first_day,
         if(period.last_day <= {log_end}, period.last_day, {log_end}) AS last_day
     ))"""
     return (
         requests.withColumn("logged_days", plant.log.agg(F.sort_array(F.collect_set("task_date"))).scalar())
         .withColumn("period", past_period("period_name", "date(asked_at)", last_before))
-        .select(*requests.columns, F.expr(question).alias("question"))
+        .select(*requests.columns, F.expr(dates).alias("dates"))
     )
 
 
-def _for_each_crew(rows: DataFrame, people: DataFrame, shapes: Column) -> DataFrame:
+def question() -> Column:
+    """All that a request with ``dates`` asks, as one value: its filters, its ``breakdown`` and its range."""
+    return F.expr("if(dates IS NULL, NULL, struct(task_id, employee_id, dept_id, breakdown, dates.*))")
+
+
+def _for_each_crew(rows: DataFrame, people: DataFrame, questions: DataFrame) -> DataFrame:
     """Repeat each row for every kind of question that could select it.
 
     ``crew`` is what such a question says about people (null for no filter) and ``member`` is the row's line in its
     breakdown.
     """
+    shape = f"struct(employee_id IS NOT NULL AS of_employee, dept_id IS NOT NULL AS of_dept, {_BY_ENTITY})"
     crew = "struct(if(of_employee, employee_id, NULL) AS employee_id, if(of_dept, dept_id, NULL) AS dept_id, entity)"
     member = " ".join(f"WHEN '{entity}' THEN {column}" for entity, column in ENTITY_COLUMNS.items())
     return (
         lookup(rows, people, ["employee_id"], "left")
-        .withColumn("shapes", shapes)
+        .withColumn("shapes", questions.agg(F.collect_set(F.expr(shape))).scalar())
         .select("*", F.inline("shapes"))
         .where("(named OR NOT of_employee) AND (dept_id IS NOT NULL OR NOT of_dept)")
         .selectExpr(*rows.columns, f"{crew} AS crew", f"CASE entity {member} END AS member")
     )
 
 
-def _cells(questions: DataFrame, plant: Plant) -> DataFrame:
-    """Tallies and completed bikes per task (null for all), crew, member and date.
+def _cells(questions: DataFrame, about_bikes: DataFrame, plant: Plant) -> DataFrame:
+    """Tallies and completed bikes per ``scope`` (a task or null for all, and a crew), member and date.
 
     Distinct bikes do not add up over days. So a bike's completions are counted together with the date of its previous
     one in the same scope: in any range of dates, exactly one of them has no predecessor inside the range.
@@ -71,26 +75,28 @@ def _cells(questions: DataFrame, plant: Plant) -> DataFrame:
         .groupBy("employee_id")
         .agg(F.max("dept_id").alias("dept_id"), F.bool_or("named").alias("named"))
     )
-    shape = f"struct(employee_id IS NOT NULL AS of_employee, dept_id IS NOT NULL AS of_dept, {_BY_ENTITY})"
-    shapes = questions.agg(F.collect_set(F.expr(shape))).scalar()
-
     cell = ["task_id", "crew", "member", "task_date"]
-    work = roll_up(_for_each_crew(tally(plant.log, "task_id", "employee_id", "task_date"), people, shapes), *cell)
+    work = roll_up(_for_each_crew(tally(plant.log, "task_id", "employee_id", "task_date"), people, questions), *cell)
     completions = completed_units(plant).select("task_id", "employee_id", "task_date", "bike_unit_id")
     bikes = (
-        _for_each_crew(completions, people, shapes)
+        _for_each_crew(completions, people, about_bikes)
         .groupBy("bike_unit_id", "task_id", "crew", "member")
         .agg(F.sort_array(F.collect_set("task_date")).alias("dates"))
         .selectExpr("*", "posexplode(dates) AS (nth, task_date)")
         .groupBy(*cell, F.expr("get(dates, nth - 1) AS previous_date"))
         .agg(F.count("*").alias("bikes"))
     )
-    return stack([work, bikes]).withColumn("task_id", F.expr("explode(array(task_id, NULL))"))
+    cells = stack([work, bikes]).withColumn("task_id", F.expr("explode(array(task_id, NULL))"))
+    return cells.withColumns({"scope": F.struct("task_id", "crew"), "month": period_start("month")})
+
 
+def answer(posed: DataFrame, plant: Plant, needs_bikes: str = "true") -> DataFrame:
+    """Tallies and ``bikes_completed`` per distinct ``question`` that selects rows and ``member`` of its breakdown.
 
-def answer(posed: DataFrame, plant: Plant) -> DataFrame:
-    """Tallies and ``bikes_completed`` per distinct ``question`` that selects rows and ``member`` of its breakdown."""
-    questions = posed.select("question", "question.*").where("first_day <= last_day")
+    Bikes take a shuffle of their own, and are only counted for the rows of ``posed`` that meet ``needs_bikes``.
+    """
+    posed = posed.where("question.first_day <= question.last_day")
+    questions, about_bikes = (rows.select("question", "question.*") for rows in (posed, posed.where(needs_bikes)))
     months = "sequence(0, int(months_between(trunc(last_day, 'month'), trunc(first_day, 'month'))))"
     probes = (
         questions.distinct()
@@ -101,7 +107,7 @@ def answer(posed: DataFrame, plant: Plant) -> DataFrame:
             "add_months(trunc(first_day, 'month'), nth) AS month",
         )
     )
-    cells = _cells(questions, plant).withColumns({"scope": F.struct("task_id", "crew"), "month": period_start("month")})
+    cells = _cells(questions, about_bikes, plant)
     stretch = F.coalesce(*(F.when(F.col("question.breakdown") == grain, period_start(grain)) for grain in GRAINS))
     selected = (
         probes.join(cells, ["scope", "month"])
@@ -116,7 +122,7 @@ def answer(posed: DataFrame, plant: Plant) -> DataFrame:
 def answer_history_requests(requests: DataFrame, plant: Plant) -> DataFrame:
     """The figures for each request of topic ``history``; its ``status`` is ``ok``, ``no_data`` or ``bad_period``."""
     descriptive = requests.where("topic = 'history'").withColumn("breakdown", F.lit(None).cast("string"))
-    posed = materialize(pose(descriptive, plant).select("request_id", "question"))
+    posed = materialize(with_dates(descriptive, plant).select("request_id", question().alias("question")))
     answers = answer(posed, plant).select(
         "question",
         "tasks_logged",

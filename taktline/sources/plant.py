@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import cache, partial
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,22 +30,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Plant:
     """A plant's tables by name. A table is opened on first use, so only those that a report needs have to exist."""
 
-    table: Callable[[str], DataFrame]
+    open_table: Callable[[str], DataFrame]
     line: Line = Line()
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, line: Line = Line()) -> Plant:
         """The plant whose Parquet tables lie in ``data_dir``."""
-        return cls(cache(partial(read_table, spark, data_dir)), line)
+        return cls(partial(read_table, spark, data_dir), line)
 
     @classmethod
     def of(cls, line: Line = Line(), **tables: DataFrame) -> Plant:
         """A plant made of DataFrames from any source, passed under their table names."""
         return cls(tables.__getitem__, line)
 
+    def table(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self.open_table(name)
+        return self._opened[name]
+
+    def reopened(self) -> Plant:
+        """The same plant with its files listed anew, for long-running jobs under which a table may be replaced."""
+        return replace(self)
+
     def with_tables(self, **tables: DataFrame) -> Plant:
         """The same plant with some tables exchanged."""
-        return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
+        return replace(self, open_table=lambda name: tables[name] if name in tables else self.table(name))
 
     def with_log(self, log: DataFrame) -> Plant:
         """The same plant seen through another log, typically a filtered one."""

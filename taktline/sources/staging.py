@@ -7,7 +7,7 @@ lines are read as text and split by column expressions.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -33,23 +33,26 @@ class Delivery(NamedTuple):
     """``(file_name, records)``: how many lines are neither the header nor empty."""
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, staging: Folder, table: str | None = None) -> DataFrame:
-    """The lines of all staged files, or of one table's, with their path and the offset of their split."""
-    source = (staging / table).make() if table else staging
-    return reader.text(source.path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+def scan_text(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
+    """The lines of all files under ``source``, with their path and the offset of their split."""
+    return reader.text(source, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS split",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
-def number_lines(text: DataFrame, staging: Folder) -> Delivery:
-    """Number ``scan_text`` rows within their files, without shuffling them.
+def positioned(text: DataFrame) -> DataFrame:
+    """Add a ``position`` that counts up within each split, which one task reads in order."""
+    return text.withColumn("position", F.monotonically_increasing_id())
 
-    A split is read in order by one task. One pass counts the lines of each split; the next adds the count of the
-    splits before it to a line's position. So a file of any size is read in parallel.
+
+def number_lines(lines: DataFrame, staging: Folder) -> Delivery:
+    """Number ``positioned`` lines within their files, without shuffling them.
+
+    One pass counts the lines of each split; the next adds the count of the splits before it to a line's position. So a
+    file of any size is read in parallel. The splits must be the same in both passes, as those of a stream's batch are.
     """
-    lines = text.withColumn("position", F.monotonically_increasing_id())
     earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     path = F.expr("url_decode(replace(regexp_replace(file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))")
     splits = materialize(
@@ -69,14 +72,14 @@ def number_lines(text: DataFrame, staging: Folder) -> Delivery:
     )
 
 
-def read_delivery(staging: Folder, table: str | None = None) -> Delivery:
-    """The files that are in the staging folder now."""
-    return number_lines(scan_text(staging.spark.read, staging, table), staging)
-
-
-def table_of_file() -> Column:
-    """The name before the first slash of ``file_name``; empty without a slash."""
-    return F.expr("left(file_name, instr(file_name, '/') - 1)")
+def read_delivery(staging: Folder, table: str) -> Delivery:
+    """The files of one table that are in the staging folder now."""
+    if not staging.exists():
+        raise FileNotFoundError(f"there is no staging folder {staging.path}")
+    source = staging / table
+    text = scan_text(staging.spark.read, [source.path] if source.exists() else [])
+    # How Spark splits files depends on the executors that it has at that moment, so the lines are read once and kept.
+    return number_lines(materialize(positioned(text)), staging)
 
 
 def _fields() -> str:
@@ -114,7 +117,7 @@ def check_lines(lines: DataFrame, table: Table) -> DataFrame:
     faults = ", ".join(f"'{field.name}:' || {_broken_rule(field, text)}" for field, text in texts.items())
     reason = f"if(size(fields) = {len(texts)}, nullif(concat_ws(',', {faults}), ''), '*:field_count')"
     return (
-        lines.where((table_of_file() == table.name) & F.expr("line_no != 1 AND line_text != ''"))
+        lines.where(F.col("file_name").startswith(f"{table.name}/") & F.expr("line_no != 1 AND line_text != ''"))
         .selectExpr("*", f"{_fields()} AS fields")
         .selectExpr("*", *(f"get(fields, {i}) AS _{i}" for i in range(len(texts))))
         .selectExpr("*", *(f"if(_{i} IN {NULL_TEXTS}, NULL, _{i}) AS {text}" for i, text in enumerate(texts.values())))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.facts import moment, moment_of, with_facts
 from taktline.functions.metrics import utilization_pct
-from taktline.ingest.feed import EXECUTION, current_reports, reported_dates
+from taktline.ingest.feed import EXECUTION, current_reports, on_reported_dates
 from taktline.operators.joins import broadcast_if_small, lookup
 from taktline.operators.stacking import stack
 from taktline.session import materialize
@@ -62,7 +62,7 @@ def _correctable_totals(
     ledger = _Ledger(folder / "ledger")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        on_their_dates = F.col("task_date").isin(reported_dates(batch))
+        on_their_dates = on_reported_dates(batch)
         amounts = ledger.record(with_owner(batch), batch_id, on_their_dates).selectExpr(*changes)
         sums = (F.sum(name).alias(name) for name in amounts.columns if name not in totals.key)
         updated = stack([amounts, totals.find(amounts, batch_id, on_their_dates)]).groupBy(*totals.key).agg(*sums)
@@ -83,8 +83,9 @@ def dept_throughput(feed: DataFrame, target: str, plant: Plant) -> Monitor:
     )
 
     def with_owner(reports: DataFrame) -> DataFrame:
-        placed = lookup(reports, plant.employees.select("employee_id", "department_id"), ["employee_id"], "left")
-        known = plant.departments.selectExpr("dept_id AS department_id", "dept_id AS owner")
+        current = plant.reopened()
+        placed = lookup(reports, current.employees.select("employee_id", "department_id"), ["employee_id"], "left")
+        known = current.departments.selectExpr("dept_id AS department_id", "dept_id AS owner")
         return placed.join(broadcast_if_small(known), "department_id", "left")
 
     changes = [
@@ -110,9 +111,8 @@ def employee_utilization(feed: DataFrame, target: str, plant: Plant, thresholds:
     )
 
     def with_owner(reports: DataFrame) -> DataFrame:
-        return lookup(
-            reports, plant.employees.selectExpr("employee_id", "employee_id AS owner"), ["employee_id"], "left"
-        )
+        known = plant.reopened().employees.selectExpr("employee_id", "employee_id AS owner")
+        return lookup(reports, known, ["employee_id"], "left")
 
     changes = [
         "owner AS employee_id",

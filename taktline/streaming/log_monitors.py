@@ -62,7 +62,7 @@ def task_on_time(log: DataFrame, target: str, plant: Plant, thresholds: Threshol
             .agg(F.sum("tasks_logged").alias("tasks_logged"), F.sum("on_time_tasks").alias("on_time_tasks"))
             .withColumns({"on_time_pct": ON_TIME_PCT.rounded, "breached": ON_TIME_PCT.value < thresholds.on_time_pct})
         )
-        table.write(with_task_name(windows, plant), batch_id)
+        table.write(with_task_name(windows, plant.reopened()), batch_id)
 
     return Monitor(days, publish, table, folder, output_mode="complete")
 

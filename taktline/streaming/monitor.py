@@ -1,4 +1,4 @@
-"""What all monitors share: a source of arriving files, and a query that keeps a written table current."""
+"""What all monitors share: a query that keeps a written table current."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,21 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from taktline.session import is_local
 from taktline.sources.folder import Folder
 from taktline.sources.revised_table import RevisedTable
-from taktline.sources.schemas import SCHEMAS
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def arriving_rows(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The stream of Parquet files that land under ``inbox``, with the schema of ``task_log`` or ``task_feed``."""
-    # Without a maximum age, the source would ignore a late file that was written over a week before the newest one.
-    reader = spark.readStream.options(
-        recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return reader.schema(SCHEMAS[table]).parquet(Folder(spark, inbox).make().path)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """On a cluster, start queries with their state in RocksDB unless the session has chosen; it outgrows any heap."""

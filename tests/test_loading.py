@@ -35,7 +35,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     lines = [f"line {n}" * (n % 4) for n in range(1, 1500)]
     staging = write_files(tmp_path, {"task_log/unix.csv": "\n".join(lines), "task_log/ö dos.csv": "\r\n".join(lines)})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = rows_of(read_delivery(Folder(spark, staging)).lines)
+        numbered = rows_of(read_delivery(Folder(spark, staging), "task_log").lines)
     names = ["task_log/unix.csv", "task_log/ö dos.csv"]
     assert numbered == [(name, n, text) for name in names for n, text in enumerate(lines, start=1)]
 
@@ -94,6 +94,13 @@ def test_bulk_load_fills_the_tables_and_a_rerun_leaves_them_the_same(spark, ware
     ]
 
 
+def test_a_mistyped_staging_folder_empties_no_table(warehouse, odd_plant, tmp_path):
+    warehouse.copy_from(odd_plant, "employee")
+    with pytest.raises(FileNotFoundError):
+        bulk_load(warehouse, str(tmp_path / "nowhere"))
+    assert warehouse.plant().employees.count() == len(EMPLOYEES)
+
+
 def test_publishing_never_replaces_a_table_that_owns_its_data(spark, warehouse):
     spark.sql("CREATE DATABASE precious")
     spark.range(3).write.saveAsTable("precious.department")

@@ -8,11 +8,12 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from taktline import Plant
+from taktline.sources.arrivals import arriving_rows
 from taktline.sources.schemas import SCHEMAS
 from taktline.streaming import feed_monitors, log_monitors
-from taktline.streaming.monitor import arriving_rows
 from tests.odd_plant import DEPARTMENTS, EMPLOYEES, TASKS, odd_tables
-from tests.support import Stop, arrow_table, log_row, rows_of
+from tests.support import Stop, arrow_table, log_row, rows_of, write_tables
 
 TABLES = odd_tables()
 
@@ -128,6 +129,20 @@ def test_a_correction_moves_work_to_another_employee(run, odd_plant, like_a_clus
     ]
 
 
+def test_work_is_taken_back_from_the_department_that_it_was_counted_for(spark, tmp_path):
+    def employ_in(department: str) -> str:
+        return write_tables(tmp_path, department=DEPARTMENTS, employee=[(*EMPLOYEES[0][:-1], department)])
+
+    feed = arriving_rows(spark, str(tmp_path / "inbox"), "task_feed")
+    monitor = feed_monitors.dept_throughput(feed, str(tmp_path / "monitor"), Plant.read(spark, employ_in("A")))
+    for number, department in enumerate(["A", "IDLE"]):
+        employ_in(department)
+        report = (number, datetime(2023, 3, 1, 9), *log_row())
+        pq.write_table(arrow_table([report], SCHEMAS["task_feed"]), tmp_path / f"inbox/{number}.parquet")
+        monitor.catch_up()
+        assert rows_of(monitor.result(), "dept_id", "tasks_started") == [(department, 1)]
+
+
 def test_open_tasks(run):
     now, wanted = max(r["reported_at"] for r in records("task_feed")), []
     for r in current_reports():
