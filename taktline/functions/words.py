@@ -23,11 +23,8 @@ def edits_allowed(longer_length: str) -> str:
     return f"int({EDITABLE_TENTHS} * ({longer_length}) div 10)"
 
 
-def words_match(left: str, right: str) -> str:
-    limit = edits_allowed(f"greatest(length({left}), length({right}))")
-    return f"{prefix(left)} = {prefix(right)} AND levenshtein({left}, {right}, {limit}) >= 0"
-
-
 def match_distance(left: str, right: str) -> str:
     """The Levenshtein distance of two words if they match, else null."""
-    return f"if({words_match(left, right)}, levenshtein({left}, {right}), NULL)"
+    limit = edits_allowed(f"greatest(length({left}), length({right}))")
+    close = f"{prefix(left)} = {prefix(right)} AND levenshtein({left}, {right}, {limit}) >= 0"
+    return f"if({close}, levenshtein({left}, {right}), NULL)"

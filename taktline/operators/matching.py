@@ -7,9 +7,15 @@ first name. Filters only ever discard pairs that cannot match.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.words import EDITABLE_TENTHS, PREFIX_LENGTH, edits_allowed, match_distance, prefix, words_match
+from taktline.functions.words import EDITABLE_TENTHS, PREFIX_LENGTH, edits_allowed, match_distance, prefix
 from taktline.session import materialize, spread
 
+# From this many names on, a word has so many distant matches that it pays to look among the close ones first.
+MANY_NAMES = 100_000
+
+_PHRASE = ["entity_kind", "asked"]
+_PIECE = ["piece", "prefix", "size", "edits", "segment"]
+
 
 def _with_segments(words: DataFrame) -> DataFrame:
     """One row per segment when a word of ``size`` characters is cut, after its prefix, into ``edits + 1`` pieces."""
@@ -21,38 +27,42 @@ def _with_segments(words: DataFrame) -> DataFrame:
     )
 
 
-def close_words(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``(typed, known)`` pairs that match, out of two tables of distinct words in columns of those names.
+def _pieces(segments: DataFrame, word: str, start: str) -> DataFrame:
+    piece = F.expr(f"substr({word}, {PREFIX_LENGTH + 1} + {start}, width)")
+    return spread(segments.withColumns({"piece": piece, "prefix": F.expr(prefix(word))}).select(word, *_PIECE), *_PIECE)
+
+
+def close_words(typed: DataFrame, known: DataFrame, within: int | None = None) -> DataFrame:
+    """The matching pairs out of distinct ``typed`` and ``known`` words, or just those ``within`` so many edits.
 
     If two words are within k edits and one is cut into k + 1 segments, some segment appears unchanged in the other,
     shifted by no more than the edits on either side of it allow (Li, Deng, Wang and Feng 2011, "Pass-Join").
     """
-    most_edits = edits_allowed(f"10 * size div {10 - EDITABLE_TENTHS}")
+
+    def limit(longer_length: str) -> str:
+        allowed = edits_allowed(longer_length)
+        return allowed if within is None else f"least({allowed}, {within:d})"
+
     sized = known.withColumn("size", F.length("known"))
-    index = _with_segments(sized.selectExpr("*", f"explode(sequence({edits_allowed('size')}, {most_edits})) AS edits"))
+    longest_partner = f"10 * size div {10 - EDITABLE_TENTHS}"
+    limits = f"sequence({limit('size')}, {limit(longest_partner)})"
+    index = _with_segments(sized.selectExpr("*", f"explode({limits}) AS edits"))
     partners = (
         typed.withColumn("sizes", sized.agg(F.collect_set("size")).scalar())
         .selectExpr("typed", "explode(sizes) AS size")
-        .selectExpr("*", f"{edits_allowed('greatest(size, length(typed))')} AS edits", "length(typed) - size AS longer")
+        .selectExpr("*", f"{limit('greatest(size, length(typed))')} AS edits", "length(typed) - size AS longer")
         .where("abs(longer) <= edits")
     )
     shifts = "sequence(greatest(-segment, longer - edits + segment), least(segment, longer + edits - segment))"
     probes = _with_segments(partners).selectExpr("*", f"explode({shifts}) AS shift").where("start + shift >= 0")
-    key = ["piece", "prefix", "size", "edits", "segment"]
-
-    def pieces(segments: DataFrame, word: str, start: str) -> DataFrame:
-        piece = F.expr(f"substr({word}, {PREFIX_LENGTH + 1} + {start}, width)")
-        return spread(segments.withColumns({"piece": piece, "prefix": F.expr(prefix(word))}).select(word, *key), *key)
-
-    pairs = pieces(probes, "typed", "start + shift").join(pieces(index, "known", "start"), key)
-    return pairs.where(words_match("typed", "known")).select("typed", "known").distinct()
+    pairs = _pieces(probes, "typed", "start + shift").join(_pieces(index, "known", "start"), _PIECE)
+    return pairs.where("levenshtein(typed, known, edits) >= 0").select("typed", "known").distinct()
 
 
 def _by_words(names: DataFrame) -> DataFrame:
     """Namesakes as one row, with their number and the id of one of them."""
-    return names.groupBy("entity_kind", "words").agg(
-        F.count("*").alias("holders"), F.min("entity_id").alias("entity_id")
-    )
+    namesakes = names.groupBy("entity_kind", "words")
+    return namesakes.agg(F.count("*").alias("holders"), F.min("entity_id").alias("entity_id"))
 
 
 def _single_prefix_candidates(phrases: DataFrame, names: DataFrame, matches: DataFrame) -> DataFrame:
@@ -62,9 +72,8 @@ def _single_prefix_candidates(phrases: DataFrame, names: DataFrame, matches: Dat
     """
     parts = names.selectExpr("*", f"explode(array_distinct(transform(words, w -> {prefix('w')}))) AS prefix")
     index = _by_words(parts.withColumn("words", F.expr(f"filter(words, w -> {prefix('w')} = prefix)")))
-    return phrases.join(matches.toDF("first", "low"), "first").join(
-        index.withColumn("low", F.explode("words")), ["entity_kind", "low"]
-    )
+    probes = phrases.join(matches.toDF("first", "low"), "first")
+    return probes.join(index.withColumn("low", F.explode("words")), ["low", "entity_kind"])
 
 
 def _double_prefix_candidates(phrases: DataFrame, names: DataFrame, matches: DataFrame) -> DataFrame:
@@ -75,36 +84,45 @@ def _double_prefix_candidates(phrases: DataFrame, names: DataFrame, matches: Dat
         .withColumn("high", F.expr(f"explode(filter(words, w -> {prefix('w')} > {prefix('low')}))"))
     )
     probes = phrases.join(matches.toDF("first", "low"), "first").join(matches.toDF("last", "high"), "last")
-    return probes.join(index, ["entity_kind", "low", "high"])
-
+    return probes.join(index, ["low", "high", "entity_kind"])
 
-def nearest_names(phrases: DataFrame, names: DataFrame) -> DataFrame:
-    """For each phrase that fits a name of its kind: the least ``distance``, the ``candidates`` at it and one's id.
 
-    ``phrases`` has distinct ``(entity_kind, asked)`` and ``names`` has ``(entity_kind, entity_id, words)``, with
-    ``asked`` and ``words`` as sorted arrays. A name fits if every asked word matches one of its words; the distance
-    sums each asked word's closest match. A phrase's first and last word find the candidates, and all are then checked.
-    """
-    anchored = phrases.where("size(asked) > 0").selectExpr(
+def _search(phrases: DataFrame, names: DataFrame, within: int | None = None) -> DataFrame:
+    """Find candidates by a phrase's first and last word, each ``within`` so many edits, and check all its words."""
+    anchored = spread(phrases.where("size(asked) > 0"), "asked").selectExpr(
         "*", "get(asked, 0) AS first", "try_element_at(asked, -1) AS last"
     )
-    typed = spread(anchored.selectExpr("explode(array(first, last)) AS typed"), "typed").distinct()
-    known = spread(names.selectExpr("explode(words) AS known"), "known").distinct()
-    matches = materialize(close_words(typed, known))
+    typed = spread(anchored.selectExpr("explode(array(first, last)) AS typed").distinct())
+    known = spread(names.selectExpr("explode(words) AS known").distinct())
+    matches = materialize(close_words(typed, known, within))
 
     alike = F.expr(f"{prefix('first')} = {prefix('last')}")
-    kept = ["entity_kind", "asked", "words", "holders", "entity_id"]
+    kept = [*_PHRASE, "words", "holders", "entity_id"]
     single = _single_prefix_candidates(anchored.where(alike), names, matches).select(*kept)
     double = _double_prefix_candidates(anchored.where(~alike), names, matches).select(*kept)
     closest = f"array_min(transform(words, word -> {match_distance('typed', 'word')}))"
-    distance = f"aggregate(asked, 0, (total, typed) -> total + {closest})"
     return (
         spread(single.union(double), "asked", "words")
         .distinct()
-        .groupBy("entity_kind", "asked", F.expr(distance).alias("distance"))
+        .groupBy(*_PHRASE, F.expr(f"aggregate(asked, 0, (total, typed) -> total + {closest}) AS distance"))
         .agg(F.sum("holders").alias("candidates"), F.min("entity_id").alias("entity_id"))
-        .groupBy("entity_kind", "asked")
+        .groupBy(*_PHRASE)
         .agg(F.expr("min_by(struct(distance, candidates, entity_id), distance) AS nearest"))
         .where("nearest IS NOT NULL")
-        .select("entity_kind", "asked", "nearest.*")
+        .select(*_PHRASE, "nearest.*")
     )
+
+
+def nearest_names(phrases: DataFrame, names: DataFrame) -> DataFrame:
+    """For each phrase that fits a name of its kind: the least ``distance``, the ``candidates`` at it and one's id.
+
+    ``phrases`` has distinct ``(entity_kind, asked)`` and ``names`` has ``(entity_kind, entity_id, words)``, with
+    ``asked`` and ``words`` as sorted arrays. A name fits if every asked word matches one of its words; the distance
+    sums each asked word's closest match.
+    """
+    if names.count() < MANY_NAMES:
+        return _search(phrases, names)
+    # A search within one edit finds every name at a distance of 0 or 1. Only the other phrases need the full one.
+    names = spread(names, "entity_id")
+    near = materialize(_search(phrases, names, within=1).where("distance <= 1"))
+    return near.union(_search(phrases.join(near, _PHRASE, "left_anti"), names))

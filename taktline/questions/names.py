@@ -11,7 +11,7 @@ from taktline.operators.joins import broadcast_if_small, lookup
 from taktline.operators.matching import nearest_names
 from taktline.operators.stacking import stack_labelled
 from taktline.operators.tally import tally
-from taktline.session import materialize, materialize_all, spread
+from taktline.session import materialize, materialize_all
 from taktline.sources.plant import Plant
 
 ENTITY_COLUMNS = {"task": "task_id", "employee": "employee_id", "department": "dept_id"}
@@ -78,8 +78,7 @@ def resolve_phrases(
         asked = f"sort_array(filter({words_of('phrase')}, w -> entity_kind = 'employee' OR w NOT IN {FILLER_WORDS}))"
         names = known.selectExpr("entity_kind", "entity_id", f"sort_array(array_distinct({words_of('name')})) AS words")
         found, names = materialize_all(found.withColumn("asked", F.expr(asked)), names)
-        unmatched = spread(found.where("exact IS NULL").select("entity_kind", "asked"), "asked").distinct()
-        nearest = nearest_names(unmatched, names)
+        nearest = nearest_names(found.where("exact IS NULL").select("entity_kind", "asked").distinct(), names)
         similar = "struct('words' AS matched_by, distance, candidates, entity_id) AS similar"
         found = found.join(nearest.selectExpr("entity_kind", "asked", similar), ["entity_kind", "asked"], "left")
         best = F.coalesce("exact", "similar")

@@ -3,8 +3,10 @@
 import random
 from functools import cache
 
+import pytest
 from pyspark.sql import functions as F
 
+from taktline.operators import matching
 from taktline.operators.matching import close_words, nearest_names
 from tests.support import frame, rows_of
 
@@ -34,7 +36,9 @@ def test_no_close_pair_of_words_is_missed(spark):
     assert rows_of(found) == wanted
 
 
-def test_nearest_names_equal_brute_force(spark, like_a_cluster):
+@pytest.mark.parametrize("many_names", [matching.MANY_NAMES, 0], ids=["in one search", "close ones first"])
+def test_nearest_names_equal_brute_force(spark, like_a_cluster, monkeypatch, many_names):
+    monkeypatch.setattr(matching, "MANY_NAMES", many_names)
     pick = random.Random(4)
     vocabulary = random_words(pick, 150, 8, "ab")
     names = [(pick.choice("xy"), f"{n:03d}", pick.sample(vocabulary, pick.randint(1, 3))) for n in range(200)]
