@@ -14,14 +14,9 @@ from taktline.session import materialize
 def backtest(points: DataFrame, interval: float = DEFAULT_INTERVAL) -> DataFrame:
     """Hold out the last horizon of each series and forecast it from the earlier points, if there are as many."""
     series, horizon = Window.partitionBy(*SERIES_KEY), setting("horizon")
-    split = materialize(
-        points.withColumns(
-            {
-                "held_out": F.row_number().over(series.orderBy(F.desc("ds"))) <= horizon,
-                "length": F.count("*").over(series),
-            }
-        ).where(F.col("length") >= 2 * horizon)
-    )
+    held_out = F.row_number().over(series.orderBy(F.desc("ds"))) <= horizon
+    long_enough = F.count("*").over(series) >= 2 * horizon
+    split = materialize(points.withColumns({"held_out": held_out, "long_enough": long_enough}).where("long_enough"))
     models = fit(split.where("NOT held_out"), SERIES_KEY, horizon)
     actuals = split.where("held_out").selectExpr(*SERIES_KEY, "ds AS ts", "y AS actual")
     forecasts = predict(actuals.join(models, SERIES_KEY), interval, setting("ceiling"))

@@ -99,15 +99,10 @@ def with_department(tallies: DataFrame, plant: Plant) -> DataFrame:
     return in_known_department(with_employee(tallies, plant), plant)
 
 
-def with_optional_department(tallies: DataFrame, plant: Plant) -> DataFrame:
-    """Add ``dept_id`` and ``known_employee`` without dropping rows; ``dept_id`` is null unless it is known."""
-    employees = plant.employees.selectExpr("employee_id", "department_id", "true AS known_employee")
-    departments = plant.departments.selectExpr("dept_id AS department_id", "dept_id")
-    return (
-        tallies.join(broadcast_if_small(employees), "employee_id", "left")
-        .join(broadcast_if_small(departments), "department_id", "left")
-        .drop("department_id")
-    )
+def with_optional_department(rows: DataFrame, plant: Plant) -> DataFrame:
+    """Add ``dept_id`` to rows with a ``department_id`` without dropping any: it is null unless that is known."""
+    known = plant.departments.selectExpr("dept_id AS department_id", "dept_id")
+    return rows.join(broadcast_if_small(known), "department_id", "left")
 
 
 def log_with_employee(plant: Plant, *columns: str) -> DataFrame:

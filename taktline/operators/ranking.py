@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.exact import Ratio
+from taktline.operators.joins import lookup
 from taktline.operators.running import running
 from taktline.operators.stacking import stack_labelled
 from taktline.session import materialize
@@ -52,7 +53,8 @@ def rank_with_ties(rows: DataFrame, metric: str, within: Sequence[str] = (), nam
     """
     ties = rows.groupBy(*within, metric).agg(F.count("*").alias("_ties"), F.count("*").alias("_reached"))
     ranks = running(ties, ["_reached"], F.sum, [metric], within)
-    return rows.join(ranks.select(*within, metric, F.expr("_reached - _ties + 1").alias(name)), [*within, metric])
+    shared = ranks.select(*within, metric, F.expr("_reached - _ties + 1").alias(name))
+    return lookup(rows, materialize(shared), [*within, metric])
 
 
 def drill_down(children: DataFrame, parent: str, metric: Ratio, name: str, lowest: bool = True) -> DataFrame:

@@ -55,18 +55,13 @@ def utilization_by_period(plant: Plant, grain: str = "month") -> DataFrame:
     start, shift = f"{grain}_start", plant.line.shift_minutes
     days = tally(plant.log, "employee_id", "task_date")
     periods = roll_up(days, "employee_id", period_start(grain).alias(start), also=["count(*) AS active_days"])
-    people = with_optional_department(periods, plant).where("known_employee")
+    known = with_optional_department(with_employee(periods, plant), plant)
+    people = materialize(known.select("employee_id", start, "dept_id", "active_days", "active_minutes"))
     departments = people.groupBy("dept_id", start).agg(
         utilization_pct(shift, "sum(active_days)", "sum(active_minutes)").rounded.alias("dept_utilization_pct")
     )
-    return people.join(departments, ["dept_id", start], "left").select(
-        "employee_id",
-        start,
-        "dept_id",
-        "active_days",
-        "active_minutes",
-        utilization_pct(shift, "active_days").rounded.alias("utilization_pct"),
-        "dept_utilization_pct",
+    return lookup(people, materialize(departments), ["dept_id", start], "left").select(
+        *people.columns, utilization_pct(shift, "active_days").rounded.alias("utilization_pct"), "dept_utilization_pct"
     )
 
 

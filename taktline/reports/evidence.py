@@ -10,7 +10,7 @@ from taktline.functions.metrics import ON_TIME_PCT, PCT_OF_BASELINE
 from taktline.functions.periods import period_start
 from taktline.operators.comparison import with_group_totals, with_prior_period
 from taktline.operators.filters import TRAILING_DAYS, next_business_day, trailing_week
-from taktline.operators.joins import with_baseline, with_department, with_employee, with_task_name
+from taktline.operators.joins import fits_broadcast, with_baseline, with_department, with_employee, with_task_name
 from taktline.operators.ranking import number_rows, rank_with_ties
 from taktline.operators.tally import roll_up, tally
 from taktline.reports.production import tally_output
@@ -108,7 +108,9 @@ def _crews_of_flagged_tasks(plant: Plant, as_of: date | None, thresholds: Thresh
         F.sum("on_time_tasks").alias("task_on_time"), F.sum("tasks_logged").alias("task_rows")
     )
     flagged = with_task_name(tasks.where(_TASK_RATE.value < thresholds.on_time_pct), plant)
-    return with_employee(cells, plant).select(*cells.columns, "department_id").join(flagged, "task_id")
+    known = with_employee(cells, plant).select(*cells.columns, "department_id")
+    # There is at most one flagged row per known task, so the size of the task table bounds the broadcast.
+    return known.join(F.broadcast(flagged) if fits_broadcast(plant.tasks) else flagged, "task_id")
 
 
 def task_peer_evidence(plant: Plant, as_of: date | None = None, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -139,9 +141,8 @@ def peer_pairings(plant: Plant, as_of: date | None = None, thresholds: Threshold
     queued = number_rows(people, [weight.desc(), "employee_id"], [*crew, "behind"], name="pair_no")
     person = F.struct("employee_id", ON_TIME_PCT.rounded.alias("on_time_pct"))
     pairs = queued.groupBy(*crew, "task_name", "pair_no").agg(
-        F.max(F.when(F.col("behind"), person)).alias("learner"), F.max(
-            F.when(~F.col("behind"), person)
-        ).alias("partner")
+        F.max(F.when(F.col("behind"), person)).alias("learner"),
+        F.max(F.when(~F.col("behind"), person)).alias("partner"),
     )
     return pairs.where("learner IS NOT NULL").selectExpr(
         "task_id",

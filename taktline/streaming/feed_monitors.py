@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taktline.functions.facts import moment, moment_of, with_facts
 from taktline.functions.metrics import utilization_pct
 from taktline.ingest.feed import EXECUTION, current_reports, on_reported_dates
-from taktline.operators.joins import broadcast_if_small, lookup
+from taktline.operators.joins import lookup, with_optional_department
 from taktline.operators.stacking import stack
 from taktline.session import materialize
 from taktline.sources.folder import Folder
@@ -85,8 +85,7 @@ def dept_throughput(feed: DataFrame, target: str, plant: Plant) -> Monitor:
     def with_owner(reports: DataFrame) -> DataFrame:
         current = plant.reopened()
         placed = lookup(reports, current.employees.select("employee_id", "department_id"), ["employee_id"], "left")
-        known = current.departments.selectExpr("dept_id AS department_id", "dept_id AS owner")
-        return placed.join(broadcast_if_small(known), "department_id", "left")
+        return with_optional_department(placed, current).withColumnRenamed("dept_id", "owner")
 
     changes = [
         "task_date",

@@ -1,13 +1,12 @@
 """What all monitors share: a query that keeps a written table current."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from taktline.session import is_local
+from taktline.session import is_local, session_settings, useful_partitions
 from taktline.sources.folder import Folder
 from taktline.sources.revised_table import RevisedTable
 
@@ -15,17 +14,12 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """On a cluster, start queries with their state in RocksDB unless the session has chosen; it outgrows any heap."""
-    chosen = is_local(spark) or spark.conf.get(_STATE_STORE_SETTING, None)
-    if not chosen:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """On a cluster the state outgrows any heap, so it goes to RocksDB unless the session has chosen a store."""
+    settings = {"spark.sql.shuffle.partitions": str(useful_partitions(spark))}
+    if not is_local(spark):
+        settings[_STATE_STORE_SETTING] = spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB
+    return settings
 
 
 @dataclass(frozen=True)
@@ -42,7 +36,8 @@ class Monitor:
         """Start where the last run stopped, for example with ``processingTime="1 minute"``."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.step)
         writer = writer.option("checkpointLocation", (self.folder / "progress").path)
-        with _state_on_disk(self.folder.spark):
+        spark = self.stream.sparkSession
+        with session_settings(spark, _state_settings(spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

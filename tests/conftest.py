@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 from taktline import Plant, build_session
 from taktline.operators.joins import BROADCAST_SETTING
+from taktline.session import session_settings
 from tests.odd_plant import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # A zone with daylight saving shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

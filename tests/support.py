@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -29,21 +29,6 @@ class Stop(Exception):
     """Stands for a crash in the middle of a job."""
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")

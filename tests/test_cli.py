@@ -42,9 +42,8 @@ def warehouse(run, tmp_path_factory) -> str:
 
 
 def test_a_report_takes_filters_and_options(run, warehouse):
-    assert run(
-        "report", "on_time_trend", "--data", warehouse, "--grain", "week", "--period", "2023-03", "--dept", "D"
-    ) == [
+    options = ["--grain", "week", "--period", "2023-03", "--dept", "D"]
+    assert run("report", "on_time_trend", "--data", warehouse, *options) == [
         (DAYS[0], 5, 80.0, None, None),
         (DAYS[5], 5, 100.0, 20.0, "improving"),
     ]

@@ -61,9 +61,8 @@ def test_facts_count_minute_boundaries_but_judge_lateness_to_the_second(spark):
         log_row("T5", "09:30:00", "10:00:00", None),
     ]
     facts = with_facts(frame(spark, log, "task_log"))
-    assert rows_of(
-        facts, "task_id", "duration_seconds", "task_duration", "schedule_variance_min", "on_time", "late"
-    ) == [
+    shown = ["task_id", "duration_seconds", "task_duration", "schedule_variance_min", "on_time", "late"]
+    assert rows_of(facts, *shown) == [
         ("T1", 1800, 30, 0, True, False),
         ("T2", 2, 1, 0, False, True),
         ("T3", 1307, 21, -1, True, False),

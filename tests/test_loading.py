@@ -10,13 +10,14 @@ import pytest
 from taktline.ingest.audit import column_audit
 from taktline.ingest.load import bulk_load, load_new_log_files, loaded_days
 from taktline.ingest.roster import merge_roster
+from taktline.session import session_settings
 from taktline.sources.folder import Folder
 from taktline.sources.schemas import EMPLOYEE, TASK_LOG
 from taktline.sources.staging import accepted, check_lines, read_delivery
 from taktline.sources.stored_table import StoredTable
 from taktline.sources.warehouse import Warehouse
 from tests.odd_plant import EMPLOYEES, LOG_LINES, STAGED_FILES
-from tests.support import Stop, frame, log_row, plant_of, rows_of, session_settings, write_files
+from tests.support import Stop, frame, log_row, plant_of, rows_of, write_files
 
 GOOD, BAD = LOG_LINES[0], "2024-01-02,08:00:00"
 

@@ -63,9 +63,8 @@ def test_a_short_week_is_no_drop_per_working_day(spark):
 def test_cycle_time_spans_the_night_on_a_line_with_other_end_tasks(spark):
     log = [log_row("CUT", "16:00", "16:30", "16:30"), log_row("BOX", "08:40", "09:00", "09:00", date(2023, 3, 2))]
     plant = Plant.of(Line(first_task="CUT", final_task="BOX"), task_log=frame(spark, log, "task_log"))
-    assert rows_of(
-        production.bike_cycle_time(plant), "clock_minutes", "cycle_minutes", "days_worked"
-    ) == [(470, 1020, 2)]
+    bikes = production.bike_cycle_time(plant)
+    assert rows_of(bikes, "clock_minutes", "cycle_minutes", "days_worked") == [(470, 1020, 2)]
     assert rows_of(production.cycle_time_by_period(plant, grain=None)) == [(1, 1020.0, 1020)]
 
 

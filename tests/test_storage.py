@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from taktline.sources.folder import Folder
 from taktline.sources.revised_table import RevisedTable
 from taktline.sources.stored_table import StoredTable
 from taktline.sources.warehouse import Warehouse
-from tests.support import Stop, arrow_table, frame, log_row, plant_of, rows_of, session_settings
+from tests.support import Stop, arrow_table, frame, log_row, plant_of, rows_of
 
 QUIET_DAY, BUSY_DAY = date(2023, 2, 1), date(2023, 3, 1)
 LOG = [log_row(day=QUIET_DAY), log_row(), log_row(), log_row("T2"), log_row("T2")]
@@ -108,7 +109,18 @@ def test_revisions_overlay_one_another_across_snapshots(spark, tmp_path, monkeyp
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with session_settings(spark, {session.CHECKPOINT_SETTING: str(tmp_path)}):
+    with session.session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session.session_settings(spark, {session.CHECKPOINT_SETTING: str(tmp_path)}):
             files = session.materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
+        session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_finished_rewrite_leaves_no_copy_behind(spark, warehouse):
+    merge_feed(warehouse, frame(spark, NEWER, "task_feed"))
+    assert Folder(spark, f"{warehouse.log.folder.path}.rewrites").names() == []

@@ -151,3 +151,10 @@ def test_open_tasks(run):
             kept = ("bike_unit_id", "task_id", "task_date", "start_time", "employee_id", "scheduled_end_time")
             wanted.append((*(r[name] for name in kept), overdue, overdue > 0))
     assert run(feed_monitors.open_tasks, "task_feed", TABLES["task_feed"]) == wanted
+
+
+def test_on_a_cluster_the_state_is_kept_on_disk(run, tmp_path, monkeypatch):
+    monkeypatch.setattr("taktline.streaming.monitor.is_local", lambda spark: False)
+    log = [log_row("T14", bike=bike) for bike in "AABBAC"]
+    assert [row[1] for row in run(log_monitors.daily_output, "task_log", log)] == [3]
+    assert "RocksDB" in (tmp_path / "monitor/progress/offsets/0").read_text()
