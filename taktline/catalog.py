@@ -1,5 +1,11 @@
-"""The reports and live monitors that can be run by name."""
+"""The reports, jobs and live monitors that can be run by name."""
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+
+from taktline import plans
 from taktline.forecasting.outlook import next_month_outlook
 from taktline.ingest import audit
 from taktline.reports import (
@@ -74,6 +80,18 @@ REPORTS = {
     )
 }
 
+
+def _jobs() -> Iterator[tuple[str, Callable]]:
+    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            if not name.startswith("_") and function.__module__ == module.name:
+                if "data_dir" in inspect.signature(function).parameters:
+                    yield name, function
+
+
+# Functions of a session and a data folder: everything in ``taktline.plans``.
+JOBS = dict(_jobs())
+
 # Functions of a stream and a target folder, each with the table that its stream carries.
 MONITORS = {
     monitor.__name__: (monitor, table)

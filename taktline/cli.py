@@ -10,7 +10,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.catalog import MONITORS, REPORTS
+from taktline.catalog import JOBS, MONITORS, REPORTS
 from taktline.forecasting.refresh import load_and_retrain
 from taktline.forecasting.store import ForecastStore
 from taktline.forecasting.topics import TOPICS
@@ -18,7 +18,7 @@ from taktline.functions.periods import GRAINS
 from taktline.ingest.feed import merge_feed
 from taktline.ingest.load import bulk_load, load_new_log_files, loaded_days
 from taktline.ingest.roster import merge_roster
-from taktline.operators.filters import narrow, next_business_day
+from taktline.operators.filters import entity_filter, narrow, next_business_day
 from taktline.questions.english import answer_questions
 from taktline.semantic.model import plant_model
 from taktline.semantic.query import metric_query
@@ -43,7 +43,7 @@ _OPTIONS = {
     "--data": dict(required=True, help="folder of Parquet tables, or a warehouse"),
     "--warehouse": dict(required=True, help="folder of the stored tables"),
     "--staging": dict(required=True, help="folder with one subfolder of CSV files per table"),
-    "--store": dict(required=True, help="folder of the saved models and stored forecast runs"),
+    "--store": dict(required=True, help="folder of the saved models and stored runs; may be the warehouse"),
     "--as-of": dict(type=date.fromisoformat, help="day of asking; by default the first weekday after the log ends"),
     "--period": dict(
         help="2023, 2023-Q3, 2023-03, last_week, last_month, year_to_date, trailing_N, prior_business_day"
@@ -121,14 +121,23 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_select(spark, args.statement)
 
 
-def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Answer a question in plain English, and any follow-ups."""
+def job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one of the ready-made jobs on a data folder."""
+    return _call(JOBS[args.name], spark, args.data, context={}, as_of=args.as_of)
+
+
+def ask(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a question in plain English, and any follow-ups. Where it takes a whole report, that is shown."""
     plant = Plant.read(spark, args.data)
-    asked_at = datetime.combine(args.as_of or next_business_day(plant.log), time.max)
-    turns = [(1, turn, asked_at, question) for turn, question in enumerate(args.questions, start=1)]
+    as_of = args.as_of or next_business_day(plant.log)
+    turns = [(1, turn, datetime.combine(as_of, time.max), text) for turn, text in enumerate(args.questions)]
     questions = spark.createDataFrame(turns, "conversation_id int, turn int, asked_at timestamp_ntz, question string")
-    runs = ForecastStore(spark, args.forecasts).runs.read() if args.forecasts else None
-    return answer_questions(questions, plant, runs).orderBy("turn", "part").select("question", "answer")
+    for reply in answer_questions(questions, plant).orderBy("turn", "part").collect():
+        print(f"> {reply.question}\n{reply.answer}\n")
+        if reply.status == "see_report":
+            rows = _call(REPORTS[reply.report], plant, context={"as_of": as_of})
+            named = {kind: reply[f"{kind}_id"] for kind in ("task", "employee", "dept") if f"{kind}_id" in rows.columns}
+            entity_filter(rows, **named).show(args.show, truncate=False)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -167,7 +176,7 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load new log files, retrain and store fresh forecasts under <warehouse>/forecasts."""
+    """Load new log files, retrain and store fresh forecasts in the warehouse."""
     return load_and_retrain(Warehouse(spark, args.warehouse), args.staging)
 
 
@@ -189,12 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="taktline", description="Assembly-line operations analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *options: str) -> Callable:
+    def command(run: Callable, *options: str, has_result: bool = True) -> Callable:
         sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for option in options:
             sub.add_argument(option, **_OPTIONS[option])
-        sub.add_argument("--out", help="write the whole result as Parquet to this new folder")
+        if has_result:
+            sub.add_argument("--out", help="write the whole result as Parquet to this new folder")
         sub.add_argument("--show", type=int, default=40, help="rows to print without --out (default 40)")
         return sub.add_argument
 
@@ -212,15 +222,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--limit", type=int)
 
     command(sql, *_SCOPE)("statement")
-
-    add = command(ask, "--data", "--as-of")
-    add("questions", nargs="+")
-    add("--forecasts", help="folder of the stored forecast runs")
+    command(job, "--data", "--as-of")("name", choices=JOBS, metavar="NAME", help=", ".join(JOBS))
+    command(ask, "--data", "--as-of", has_result=False)("questions", nargs="+")
 
     command(load, "--staging", "--warehouse")("--namespace", help="also publish the tables to this catalog namespace")
     command(load_new, "--staging", "--warehouse")
     command(roster, "--staging", "--warehouse")
-    command(feed, "--warehouse")("reports", help="Parquet file or folder with the schema of task_feed")
+    command(feed, "--warehouse", has_result=False)("reports", help="Parquet file or folder shaped like task_feed")
     command(train, "--data", "--store")
 
     add = command(forecast, "--store")

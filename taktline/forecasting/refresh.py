@@ -8,10 +8,6 @@ from taktline.reports.series import SERIES_KEY, WHOLE_PLANT
 from taktline.sources.warehouse import Warehouse
 
 
-def forecast_store_of(warehouse: Warehouse) -> ForecastStore:
-    return ForecastStore(warehouse.spark, (warehouse.folder / "forecasts").path)
-
-
 def load_and_retrain(warehouse: Warehouse, staging_dir: str) -> DataFrame:
     """Load the new log files, retrain all four topics on the grown log and append one run to each result table.
 
@@ -19,7 +15,7 @@ def load_and_retrain(warehouse: Warehouse, staging_dir: str) -> DataFrame:
     loads no file twice.
     """
     load_new_log_files(warehouse, staging_dir)
-    store = forecast_store_of(warehouse)
+    store = ForecastStore(warehouse.spark, warehouse.folder.path)
     store.train(warehouse.plant())
     runs = store.record(store.forecast()).fillna(WHOLE_PLANT, "series_id")
     return runs.join(store.models.read().select(*SERIES_KEY, "n_points"), SERIES_KEY).orderBy(*SERIES_KEY, "ts")

@@ -1,6 +1,7 @@
 """Saved models and stored runs: train once, forecast any number of times, and keep every run for audit."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,17 @@ def _topics(topic: str | None) -> tuple[str, ...]:
 
 
 class ForecastStore:
-    """A folder with the current models and, under ``runs/topic=<topic>``, one append-only result table per topic."""
+    """The current models, and one append-only result table per topic.
+
+    Together the result tables are the folder's ``forecast_history``. So a warehouse can serve as its own store, and
+    then every job that reads stored runs finds them there.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        folder = Folder(spark, path)
-        self.models = StoredTable(folder / "models", f"topic string, series_id string, {MODEL_DDL}", partition="topic")
-        self.employee_models = StoredTable(folder / "employee_models", f"employee_id string, log_end date, {MODEL_DDL}")
-        self.runs = StoredTable(folder / "runs", RUN_DDL, partition="topic")
+        table = partial(StoredTable.named, Folder(spark, path))
+        self.models = table("forecast_models", f"topic string, series_id string, {MODEL_DDL}", partition="topic")
+        self.employee_models = table("employee_models", f"employee_id string, log_end date, {MODEL_DDL}")
+        self.runs = table("forecast_history", RUN_DDL, partition="topic")
 
     def create_result_tables(self) -> None:
         """Create the four result tables where they are missing; stored runs stay."""

@@ -14,7 +14,8 @@ def merge_roster(warehouse: Warehouse, staging_dir: str) -> DataFrame:
     """Apply the staged employee files, and return every employee with the ``outcome`` of this merge.
 
     An employee's last good line, by file name and then line number, replaces their whole row (``updated``, or
-    ``unchanged`` if nothing differs) or adds one (``inserted``). Bad lines are kept in ``rejected_lines``.
+    ``unchanged`` if nothing differs) or adds one (``inserted``). Bad lines are kept in ``rejected_lines``. Ids that a
+    bulk load left repeated are settled by the same rule.
     """
     table = warehouse.tables[EMPLOYEE.name]
     table.recover()
@@ -23,7 +24,7 @@ def merge_roster(warehouse: Warehouse, staging_dir: str) -> DataFrame:
 
     record = F.struct(*LINE_KEY, F.struct(*EMPLOYEE.columns).alias("fields"))
     staged = accepted(checked).groupBy("employee_id").agg(F.max(record).alias("staged"))
-    stored = table.read().select("employee_id", record.alias("stored"))
+    stored = table.read().groupBy("employee_id").agg(F.max(record).alias("stored"))
     outcome = """CASE
         WHEN stored IS NULL THEN 'inserted'
         WHEN staged IS NULL OR staged.fields <=> stored.fields THEN 'unchanged'

@@ -83,9 +83,7 @@ def _history_replies(found: DataFrame, plant: Plant) -> DataFrame:
     )
 
 
-def _forecast_replies(steps: DataFrame, plant: Plant, runs: DataFrame | None) -> DataFrame:
-    if runs is None:
-        return steps.withColumn("status", F.lit("no_data"))
+def _forecast_replies(steps: DataFrame, plant: Plant) -> DataFrame:
     # A department's output is its throughput.
     steps = steps.withColumn(
         "metric", F.expr("if(dept_id IS NOT NULL AND metric = 'bikes_completed', 'tasks_logged', metric)")
@@ -93,7 +91,7 @@ def _forecast_replies(steps: DataFrame, plant: Plant, runs: DataFrame | None) ->
     requests = steps.withColumns({"request_id": F.struct(*STEP, "metric"), "topic": _of_metric("topic")})
     is_series = F.expr("entity_id = series_id AND entity_kind = if(topic = 'task_duration', 'task', 'department')")
     series = (
-        answer_forecast_requests(requests, runs)
+        answer_forecast_requests(requests, plant.table("forecast_history"))
         .select("*", "request_id.*")
         .join(broadcast_if_small(entities(plant, ["task", "department"])), is_series, "left")
     )
@@ -119,12 +117,13 @@ def _with_winners(waiting: DataFrame, found: DataFrame) -> DataFrame:
     return waiting
 
 
-def answer_questions(questions: DataFrame, plant: Plant, runs: DataFrame | None = None) -> DataFrame:
-    """Reply to each ``(conversation_id, turn, asked_at, question)``; forecasts come from the stored ``runs``.
+def answer_questions(questions: DataFrame, plant: Plant) -> DataFrame:
+    """Reply to each ``(conversation_id, turn, asked_at, question)``; forecasts come from the plant's stored runs.
 
     There is one row per question, or per ``part`` of a double one, with the fields that were read from it, the leading
-    figure and the ``answer`` in words. Any ``status`` but ``answered`` says why there is no figure. All conversations
-    advance together: a further pass is needed only for follow-ups on the winner of an earlier ranking.
+    figure and the ``answer`` in words. Any ``status`` but ``answered`` says why there is no figure; with
+    ``see_report``, ``report`` names the one to run. All conversations advance together: a further pass is needed only
+    for follow-ups on the winner of an earlier ranking.
     """
     sources = ", ".join(f"{column}_from" for column in ENTITY_COLUMNS.values())
     awaits = F.expr(f"route IN ('history', 'forecast') AND coalesce({sources}) IS NOT NULL")
@@ -138,7 +137,7 @@ def answer_questions(questions: DataFrame, plant: Plant, runs: DataFrame | None
             break
         steps = materialize(_with_winners(waiting, stack([past[-1], ahead[-1]])))
 
-    return stack([_history_replies(stack(past), plant), _forecast_replies(stack(ahead), plant, runs)]).selectExpr(
+    return stack([_history_replies(stack(past), plant), _forecast_replies(stack(ahead), plant)]).selectExpr(
         "conversation_id",
         "step.*",
         "text AS question",
@@ -147,6 +146,7 @@ def answer_questions(questions: DataFrame, plant: Plant, runs: DataFrame | None
         "period_name",
         *ENTITY_COLUMNS.values(),
         "breakdown",
+        "report",
         "subject",
         "value",
         f"{wording.final_answer()} AS answer",

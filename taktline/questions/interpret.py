@@ -84,17 +84,18 @@ def _steps(questions: DataFrame) -> DataFrame:
 
 def _cued(texts: DataFrame) -> DataFrame:
     """What the cues in each text say. The period also depends on the day of asking, so only its words are kept."""
-    period_words = f"regexp_extract_all(text, r'{_whole_words('|'.join(_period_cues()))}', 0)"
-    return texts.selectExpr(
+    periods = F.expr(f"regexp_extract_all(text, r'{_whole_words('|'.join(_period_cues()))}', 0)")
+    return texts.withColumn("periods", periods).selectExpr(
         "text",
         f"{_first_said({name: measure.cue for name, measure in words.MEASURES.items()})} AS metric",
-        f"array_join({period_words}, ' ') AS period_words",
-        f"{_first_said(words.BREAKDOWN_CUES)} AS breakdown",
+        "array_join(periods, ' ') AS period_words",
+        r"size(periods) - int(exists(periods, words -> words RLIKE r'^\d+$')) > 1 AS several_periods",
+        f"{_first_said(words.REPORT_CUES)} AS report",
+        f"if(report IS NULL, {_first_said(words.BREAKDOWN_CUES)}, NULL) AS breakdown",
         f"{_first_said({'lowest': words.LOWEST_FIRST, 'worst': 'worst', 'best': 'best'})} AS first_place",
         f"int(coalesce({_number(words.TOP_PLACES)}, 1)) AS places",
         f"struct({_number(words.BELOW)} AS below, {_number(words.ABOVE)} AS above) AS cutoff",
         f"{_says('which|who')} AS singles_out",
-        f"{_first_said(words.REPORT_CUES)} AS report",
         f"{_says(words.FORECAST)} AS looks_ahead",
         f"{_says(words.FOLLOW_UP)} AS follows_up",
         f"{_says(words.CHANGE_REQUEST)} AS wants_change",
@@ -112,6 +113,7 @@ def _name_candidates(texts: DataFrame) -> DataFrame:
     nouns = "|".join(words.ENTITY_NOUNS.values())
     cues = [
         *_period_cues(),
+        *words.REPORT_CUES.values(),
         *words.BREAKDOWN_CUES.values(),
         *(measure.cue for measure in words.MEASURES.values()),
         *(words.TOP_PLACES, words.BELOW, words.ABOVE, words.LOWEST_FIRST),
@@ -208,7 +210,8 @@ def interpret(questions: DataFrame, plant: Plant) -> DataFrame:
     cued, candidates = materialize_all(_cued(texts), _name_candidates(texts))
     readings = materialize(cued.join(_names(candidates, plant), "text", "left"))
     periods = " ".join(f"WHEN {_says(cue, 'period_words')} THEN {name}" for cue, name in _period_cues().items())
-    named = lookup(steps, readings, ["text"]).withColumn("period_name", F.expr(f"CASE {periods} END"))
+    period_name = F.expr(f"CASE WHEN several_periods THEN period_words {periods} END")
+    named = lookup(steps, readings, ["text"]).withColumn("period_name", period_name)
     any_task, any_employee, any_dept = (f"{name} IS NULL AND {name}_from IS NULL" for name in ENTITY_COLUMNS.values())
     has_forecast = f"""{any_employee} AND CASE
         WHEN metric = 'on_time_pct' THEN {any_task} AND {any_dept}

@@ -56,10 +56,10 @@ REPORT_CUES = {
     "gender_distribution": "gender",
     "workforce_by_department": "headcount|workforce|how many (employees|people)|average age",
     "parallel_tasks": "in parallel",
-    "department_tasks": "what does .* (department|team) do",
+    "department_tasks": "what does(?= .+ (department|team) do)",
     "task_prerequisites": "prerequisites?|depends? on|(done|completed|come|comes) before",
     "day_of_week_pattern": "(mon|tues|wednes|thurs|fri|week)days",
-    "compare_periods": r"compared? (to|with)|versus|vs",
+    "quarter_comparison": r"q\d(?= .*\bq\d)",
 }
 
 ENTITY_NOUNS = {"task": "task|step", "department": "department|team", "employee": "employee|worker|badge"}
@@ -96,10 +96,10 @@ PLAIN_WORDS = """
     about across after again all also an any are as at average be been before best between break broken build built
     business by can compare complete completed completion could data date day days decline did do does doing done down
     during each every finish finished from get getting give go had has have highest how improve improving in is just
-    last like list log logged look made make many me mean month months most much my number of often on one only or
-    over overall past per period please previous prior problem quarter rank rate rates responsible run runs schedule
-    show slowest so take takes tell than the these this through time to took top total trend trending up us was week
-    weeks were what when where which with working worse worst year yesterday you ytd
+    last like list log logged look made make many me mean month months most much my need number of often on one only
+    or over overall past per period please previous prior problem quarter rank rate rates responsible run runs
+    schedule show slowest so split take takes tell than the these this through time to took top total trend trending
+    up us was week weeks were what when where which with working worse worst year yesterday you ytd
 """.split()
 
 # Words that join the parts of one name, as in "Rim and Spoke Shop", or else stand between two names.

@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.sources.schemas import SCHEMAS, column_names
+from taktline.sources.folder import Folder
+from taktline.sources.schemas import OPTIONAL_TABLES, SCHEMAS, column_names
 from taktline.standards import Line
 
 
@@ -21,9 +22,17 @@ def read_parquet(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path).selectExpr(*column_names(ddl))
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.read.schema(ddl).parquet().where("false")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``."""
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+    """The table ``<data_dir>/<name>.parquet``. An optional table that is missing is empty."""
+    path = table_path(data_dir, name)
+    if name in OPTIONAL_TABLES and not Folder(spark, path).exists():
+        return no_rows(spark, SCHEMAS[name])
+    return read_parquet(spark, path, SCHEMAS[name])
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taktline.operators.stacking import stack
 from taktline.sources.folder import Folder
+from taktline.sources.plant import no_rows
 from taktline.sources.schemas import column_names
 
 # Every so many revisions the whole table is written out, which bounds the folders that a reader has to merge.
@@ -78,9 +79,9 @@ class RevisedTable:
         writer.mode("overwrite").parquet((self.folder / part).path)
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.ddl)
         if not parts:
-            return reader.parquet().limit(0)
+            return no_rows(self.folder.spark, self.ddl)
+        reader = self.folder.spark.read.schema(self.ddl)
         return stack(
             reader.parquet((self.folder / part).path).withColumn("revision", F.lit(int(part.partition("=")[2])))
             for part in parts

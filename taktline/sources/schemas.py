@@ -91,6 +91,9 @@ SCHEMAS = {
     "entity_alias": "alias_text string, entity_kind string, entity_id string",
 }
 
+# A plant may well have no baselines, no short names and no forecasts yet.
+OPTIONAL_TABLES = ("task_baseline", "entity_alias", "forecast_history")
+
 
 def column_names(ddl: str) -> list[str]:
     """The top-level names in a schema such as ``"a int, b struct<c int, d date>"``."""

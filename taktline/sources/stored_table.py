@@ -2,12 +2,13 @@
 
 import secrets
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from taktline.sources.folder import Folder, OwnFolder
-from taktline.sources.plant import read_parquet
+from taktline.sources.plant import read_parquet, table_path
 from taktline.sources.schemas import column_names
 
 
@@ -20,6 +21,11 @@ class StoredTable:
         self.partition = [partition] if partition else []
         self._rewrites = Folder(folder.spark, f"{folder.path}.rewrites")
 
+    @classmethod
+    def named(cls, data: Folder, name: str, ddl: str, partition: str | None = None) -> Self:
+        """The table of that name in a data folder, where ``read_table`` looks for it."""
+        return cls(Folder(data.spark, table_path(data.path, name)), ddl, partition)
+
     def read(self) -> DataFrame:
         """The table's rows; it is created empty if it is missing."""
         return read_parquet(self.folder.spark, self.folder.make().path, self.ddl)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from taktline.session import concurrently
 from taktline.sources.folder import Folder
-from taktline.sources.plant import Plant, table_path
+from taktline.sources.plant import Plant
 from taktline.sources.schemas import BASE_TABLES, TASK_LOG
 from taktline.sources.stored_table import StoredTable
 from taktline.standards import Line
@@ -24,19 +24,17 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.line = line
-        self.tables = {name: self._table(name, f"{table.ddl}, {_FROM_FILE}") for name, table in BASE_TABLES.items()}
-        self.log = self._table(TASK_LOG.name, f"{TASK_LOG.ddl}, {_FROM_FILE}, {_FROM_REPORT}", partition="task_date")
-        self.tables[TASK_LOG.name] = self.log
-        self.rejected_lines = self._table("rejected_lines", f"{_FROM_FILE}, line_text string, reason string")
-        self.loaded_files = self._table(
+        table = partial(StoredTable.named, self.folder)
+        self.log = table(TASK_LOG.name, f"{TASK_LOG.ddl}, {_FROM_FILE}, {_FROM_REPORT}", partition="task_date")
+        self.tables = {
+            name: self.log if base is TASK_LOG else table(name, f"{base.ddl}, {_FROM_FILE}")
+            for name, base in BASE_TABLES.items()
+        }
+        self.rejected_lines = table("rejected_lines", f"{_FROM_FILE}, line_text string, reason string")
+        self.loaded_files = table(
             "loaded_files", "file_name string, table_name string, rows_loaded bigint, rows_rejected bigint"
         )
-        self.repeated_keys = self._table(
-            "repeated_keys", "table_name string, key_a string, key_b string, n_rows bigint"
-        )
-
-    def _table(self, name: str, ddl: str, partition: str | None = None) -> StoredTable:
-        return StoredTable(Folder(self.spark, table_path(self.folder.path, name)), ddl, partition)
+        self.repeated_keys = table("repeated_keys", "table_name string, key_a string, key_b string, n_rows bigint")
 
     def plant(self) -> Plant:
         """The base tables as they are now; those that were never loaded are empty."""

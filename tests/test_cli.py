@@ -49,6 +49,11 @@ def test_a_report_takes_filters_and_options(run, warehouse):
     ]
 
 
+def test_a_job_runs_on_a_warehouse_without_baselines(run, warehouse):
+    findings = run("job", "health_check", "--data", warehouse, "--as-of", "2023-03-13")
+    assert {row[0]: row[3] for row in findings if row[1] == "T14"} == {"T-1": 80.0, "T-2": None}
+
+
 def test_metrics_and_sql(run, warehouse):
     query = ["late_tasks", "--by", "department", "--where", "task_date<2023-03-08", "--having", "on_time_pct<90.5"]
     assert run("metrics", *query, "--data", warehouse) == [("D", "Dock", 1)]

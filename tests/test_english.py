@@ -68,6 +68,9 @@ CONVERSATIONS = [
     [("What was the output in Q5?", "which_period", None, None)],
     [("How are we doing?", "which_metric", None, None), ("Is T13 a problem?", "which_metric", None, None)],
     [("Which department is the bottleneck?", "see_report", None, None)],
+    [("How did Q3 compare to Q1 in output?", "see_report", None, None)],
+    [("Was output higher in March or in December?", "which_period", None, None)],
+    [("What tasks need to be done before Quality Check?", "see_report", None, None)],
     [("Please delete the late tasks", "read_only", None, None)],
     [("Will it rain?", "out_of_scope", None, None), (None, "out_of_scope", None, None)],
 ]
@@ -79,9 +82,7 @@ def replies(spark) -> list:
     turns = [(n, turn, ASKED_AT, said[0]) for n, talk in enumerate(CONVERSATIONS) for turn, said in enumerate(talk)]
     turns.append((-1, 0, ASKED_AT, DOUBLE_QUESTION))
     questions = frame(spark, turns, "conversation_id int, turn int, asked_at timestamp_ntz, question string")
-    return sorted(
-        answer_questions(questions, plant_of(spark, **TABLES), frame(spark, RUNS, "forecast_history")).collect()
-    )
+    return sorted(answer_questions(questions, plant_of(spark, **TABLES, forecast_history=RUNS)).collect())
 
 
 @pytest.mark.parametrize("number", range(len(CONVERSATIONS)), ids=[talk[0][0] for talk in CONVERSATIONS])
@@ -95,6 +96,10 @@ def test_the_second_half_of_a_double_question_builds_on_the_first(replies):
     assert got == [(1, None, "PACK"), (2, "PACK", "100-2")]
 
 
+def test_a_pointer_to_a_report_keeps_the_entity_asked_about(replies):
+    assert ("task_prerequisites", "T13") in {(row.report, row.task_id) for row in replies}
+
+
 def test_replies_state_figure_unit_scope_and_dates(replies):
     answers = {row.question: row.answer for row in replies}
     assert all(answers.values())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taktline import Plant
 from taktline.forecasting.evaluation import backtest
 from taktline.forecasting.model import BOUNDS, fit, predict, weekdays_after
-from taktline.forecasting.refresh import forecast_store_of, load_and_retrain
+from taktline.forecasting.refresh import load_and_retrain
 from taktline.forecasting.runs import list_runs
 from taktline.forecasting.store import ForecastStore, select_forecast
 from taktline.plans import forecasts
@@ -217,7 +217,7 @@ def test_a_delivery_is_loaded_once_and_reaches_the_forecasts(spark, tmp_path):
     for _ in range(2):
         output = load_and_retrain(warehouse, staging).where("topic = 'dept_throughput'")
         assert rows_of(output, "ts", "n_points", "forecast") == [(day, 10, 1.0) for day in WEEKDAYS[10:40]]
-    runs = list_runs(forecast_store_of(warehouse).runs.read())
+    runs = list_runs(warehouse.plant().table("forecast_history"))
     assert rows_of(runs, "topic") == [("bike_output",)] * 2 + [("dept_throughput",)] * 2
 
 

@@ -1,26 +1,15 @@
 """Every job that has a SQL definition returns exactly what DuckDB computes from it."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from taktline import plans
+from taktline.catalog import JOBS
 from taktline.plans import alerts, departments, forecasts, semantic
 from tests.support import assert_matches_sql, run_sql
 
-
-def _defined_jobs() -> list:
-    """Each job function with the constant of the same name, such as ``key_audit`` and ``KEY_AUDIT_SQL``."""
-    modules = (
-        importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)
-    )
-    return [
-        pytest.param(job, getattr(module, f"{name.upper()}_SQL"), id=name)
-        for module in modules
-        for name, job in vars(module).items()
-        if callable(job) and hasattr(module, f"{name.upper()}_SQL")
-    ]
+# Each job's constant of the same name, such as ``KEY_AUDIT_SQL`` for ``key_audit``.
+DEFINITIONS = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -28,9 +17,9 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize(("job", "statement"), _defined_jobs())
-def test_job_matches_its_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), statement, data_dir)
+@pytest.mark.parametrize("name", [name for name, statement in DEFINITIONS.items() if statement])
+def test_job_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), DEFINITIONS[name], data_dir)
 
 
 def test_analyst_statement_gives_the_same_in_both_engines(spark, data_dir):

@@ -157,6 +157,13 @@ def test_roster_merge_keeps_one_row_per_employee_and_can_be_repeated(warehouse,
     assert rows_of(warehouse.rejected_lines.read(), "reason") == [("birthday:bad_format",), ("email:not_null",)]
 
 
+def test_roster_merge_settles_ids_that_a_bulk_load_repeated(warehouse, odd_staging):
+    bulk_load(warehouse, odd_staging, ["employee"])
+    merge_roster(warehouse, odd_staging)
+    stored = rows_of(warehouse.plant().employees, "employee_id", "last_name")
+    assert stored == [("E1", "Lindqvist"), ("E2", "Lindqvist"), ("E9", "Second, Jr.")]
+
+
 def test_typed_tables_are_audited_for_nulls_and_lengths(spark):
     plant = plant_of(
         spark,
