@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.metrics import AVG_EXACT_DURATION
-from taktline.operators.joins import lookup
+from taktline.operators.joins import fits_broadcast, lookup
+from taktline.operators.sieve import sieve
 from taktline.operators.stacking import stack
 from taktline.operators.tally import tally
 from taktline.session import materialize
@@ -43,11 +44,15 @@ def apply_reports(log: DataFrame, reports: DataFrame) -> DataFrame:
     ``origin`` is ``replaced`` or ``inserted`` on such rows and null on all others. A stored row that came from a later
     report stays, and an execution keeps the origin of its first merge.
     """
-    marked = lookup(log, reports.select(*EXECUTION, F.lit(True).alias("reported")), EXECUTION, "left")
+    reported, passed_by = reports.select(*EXECUTION, F.lit(True).alias("reported")), []
+    if not fits_broadcast(reported):
+        candidates, unreported = sieve(log, reported, EXECUTION)
+        log, passed_by = materialize(candidates), [unreported]
+    marked = lookup(log, reported, EXECUTION, "left")
     rivals = stack([reports.withColumn("origin", F.lit(None).cast("string")), marked.where("reported")])
     origin = F.expr("coalesce(max(origin), if(bool_or(reported), 'replaced', 'inserted')) AS origin")
     winners = rivals.groupBy(*EXECUTION).agg(_latest_state(reports), origin).select(*EXECUTION, "state.*", "origin")
-    return stack([marked.where("reported IS NULL").drop("reported"), winners])
+    return stack([*passed_by, marked.where("reported IS NULL").drop("reported"), winners])
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.operators.joins import lookup
+from taktline.operators.joins import fits_broadcast, lookup
+from taktline.operators.sieve import sieve
 from taktline.session import materialize
 
 
@@ -20,5 +21,6 @@ def _suspect_bikes(log: DataFrame) -> DataFrame:
 
 def copies_on_suspect_bikes(log: DataFrame) -> DataFrame:
     """The distinct rows, with their number of ``copies``, of all bikes that may have a task logged more than once."""
-    rows = lookup(log, materialize(_suspect_bikes(log)), ["bike_unit_id"])
-    return rows.groupBy(*log.columns).agg(F.count("*").alias("copies"))
+    suspects, key = materialize(_suspect_bikes(log)), ["bike_unit_id"]
+    candidates = log if fits_broadcast(suspects) else materialize(sieve(log, suspects, key)[0])
+    return lookup(candidates, suspects, key).groupBy(*log.columns).agg(F.count("*").alias("copies"))

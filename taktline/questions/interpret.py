@@ -98,6 +98,7 @@ def _cued(texts: DataFrame) -> DataFrame:
         f"{_says('which|who')} AS singles_out",
         f"{_says(words.FORECAST)} AS looks_ahead",
         f"{_says(words.FOLLOW_UP)} AS follows_up",
+        f"{_says(words.SENTENCE)} AS is_sentence",
         f"{_says(words.CHANGE_REQUEST)} AS wants_change",
         f"{_says(words.ROOT_CAUSE)} AS asks_why",
         f"{_says(words.ON_TOPIC)} AS on_topic",
@@ -129,6 +130,7 @@ def _name_candidates(texts: DataFrame) -> DataFrame:
 
     parts = F.split("span", rf"(?i) (?:{words.CONNECTORS}) ")
     hint = F.expr(_first_said(words.ENTITY_NOUNS, "piece"))
+    kinds = F.when(hint.isNull(), F.lit(list(words.ENTITY_NOUNS))).otherwise(F.array(hint))
     return (
         texts.withColumn("span", F.explode(F.split("text", known)))
         .withColumn("piece", F.explode(F.array_union(F.array("span"), parts)))
@@ -137,9 +139,7 @@ def _name_candidates(texts: DataFrame) -> DataFrame:
             trimmed(F.col("span")).alias("span"),
             trimmed(F.col("piece")).alias("phrase"),
             (hint.isNotNull() | F.col("piece").rlike(r"[\p{Lu}\d]")).alias("marked"),
-            F.explode(
-                F.when(hint.isNull(), F.lit(list(words.ENTITY_NOUNS))).otherwise(F.array(hint))
-            ).alias("entity_kind"),
+            F.explode(kinds).alias("entity_kind"),
         )
         .where("phrase != '' AND (marked OR entity_kind != 'employee')")
     )
@@ -200,25 +200,15 @@ def _with_context(steps: DataFrame) -> DataFrame:
     return running(steps.withColumns(carried), list(carried), F.max, ["step"], ["conversation_id"]).withColumns(settled)
 
 
-def interpret(questions: DataFrame, plant: Plant) -> DataFrame:
-    """One row per step of each ``(conversation_id, turn, asked_at, question)``, with its fields and its ``route``.
-
-    The route is ``history`` or ``forecast`` for what can be answered, and otherwise says why not.
-    """
-    steps = materialize(_steps(questions))
-    texts = spread(steps.select("text").distinct())
-    cued, candidates = materialize_all(_cued(texts), _name_candidates(texts))
-    readings = materialize(cued.join(_names(candidates, plant), "text", "left"))
-    periods = " ".join(f"WHEN {_says(cue, 'period_words')} THEN {name}" for cue, name in _period_cues().items())
-    period_name = F.expr(f"CASE WHEN several_periods THEN period_words {periods} END")
-    named = lookup(steps, readings, ["text"]).withColumn("period_name", period_name)
+def _route() -> Column:
+    """``history`` or ``forecast`` for a step that can be answered, and otherwise why not."""
     any_task, any_employee, any_dept = (f"{name} IS NULL AND {name}_from IS NULL" for name in ENTITY_COLUMNS.values())
     has_forecast = f"""{any_employee} AND CASE
         WHEN metric = 'on_time_pct' THEN {any_task} AND {any_dept}
         WHEN metric = 'avg_duration' THEN {any_dept}
         ELSE metric IN ('bikes_completed', 'tasks_logged') AND {any_task}
     END"""
-    route = f"""CASE
+    return F.expr(f"""CASE
         WHEN wants_change THEN 'read_only'
         WHEN report IS NOT NULL THEN 'see_report'
         WHEN NOT on_topic AND coalesce(metric, unclear, task_id, employee_id, dept_id) IS NULL THEN 'out_of_scope'
@@ -227,5 +217,26 @@ def interpret(questions: DataFrame, plant: Plant) -> DataFrame:
         WHEN unclear IS NOT NULL THEN 'which_name'
         WHEN looks_ahead THEN if({has_forecast}, 'forecast', 'which_forecast')
         ELSE 'history'
-    END"""
-    return _with_context(named).withColumn("route", F.expr(route))
+    END""")
+
+
+def _period_name() -> Column:
+    """The name of the period that a step speaks of. Several periods give a name that means nothing."""
+    periods = " ".join(f"WHEN {_says(cue, 'period_words')} THEN {name}" for cue, name in _period_cues().items())
+    return F.expr(f"CASE WHEN several_periods THEN period_words {periods} END")
+
+
+def interpret(questions: DataFrame, plant: Plant) -> DataFrame:
+    """One row per step of each ``(conversation_id, turn, asked_at, question)``, with its fields and its ``route``."""
+    steps = materialize(_steps(questions))
+    texts = spread(steps.select("text").distinct())
+    cued, candidates = materialize_all(_cued(texts), _name_candidates(texts))
+    readings = materialize(cued.join(_names(candidates, plant), "text", "left"))
+    # A bare metric, period or name is the reply to a question back, and completes the step before it.
+    says_something = "coalesce(metric, period_name, breakdown, task_id, employee_id, dept_id) IS NOT NULL"
+    read = (
+        lookup(steps, readings, ["text"])
+        .withColumn("period_name", _period_name())
+        .withColumn("follows_up", F.expr(f"follows_up OR (NOT is_sentence AND {says_something})"))
+    )
+    return _with_context(read).withColumn("route", _route())

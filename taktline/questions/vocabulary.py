@@ -85,6 +85,7 @@ ABOVE = r"(?:above|more than) (\d+(?:\.\d+)?)(?: ?%| percent| minutes)?"
 LOWEST_FIRST = "lowest|fewest|fastest|quickest|shortest|most consistent|least(?! consistent)"
 FORECAST = r"will|forecasts?|predict\w*|expect\w*|likely|projected|next|future|going forward"
 FOLLOW_UP = r"^(and|now|what about|how about)|that|it|its|they|them|their|those|there|same|this (department|team|task)"
+SENTENCE = "what|which|who|how|why|is|are|was|were|do|does|did|will|show|give|tell|list|rank|compare|forecast|predict"
 CHANGE_REQUEST = r"^(please |can you |could you )*(add|change|delete|drop|insert|overwrite|remove|set|update)"
 ROOT_CAUSE = r"why|caus\w+"
 ON_TOPIC = r"we|our|assembly|line|plant|performance|(task|step|department|team|employee|worker)s?"

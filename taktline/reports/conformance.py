@@ -120,9 +120,10 @@ def bike_critical_path(plant: Plant) -> DataFrame:
         """aggregate(
             route,
             CAST(array() AS ARRAY<BIGINT>),
-            (ends, step) -> concat(ends, array(
+            (ends, step) -> array_append(
+                ends,
                 aggregate(step.after, 0L, (ready, at) -> greatest(ready, ends[at])) + coalesce(seconds[step.slot], 0)
-            )),
+            ),
             ends -> element_at(ends, -1)
         ) AS critical_seconds""",
     )

@@ -1,6 +1,7 @@
 """The fact table, and the named metrics precomputed for every combination of department, task and month."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,36 +38,42 @@ def task_facts(plant: Plant, as_of: date | None = None) -> DataFrame:
     )
 
 
-def _distinct_bikes(rows: DataFrame, departments: int, tasks: int) -> DataFrame:
-    """Exact distinct bikes per ``(dept_slot, task_slot, month)`` at every grain; a dimension left out is null.
+def _task_masks(rows: DataFrame, departments: int, tasks: int) -> DataFrame:
+    """Which tasks were done on each bike, as a ``mask`` of bits, per ``month`` and ``dept_slot``.
 
-    What a bike did in a month is kept as bits: for each department, one per task. Leaving out the month or the
-    department is an OR of those bits. Bikes with the same bits are counted together before the bits become rows again.
+    There are also rows for all months and for all departments, with null in that column; their masks are the OR of
+    the others. A mask is an array of as many 64-bit words as the tasks need.
     """
     words = (tasks - 1) // 64 + 1
-    slots = range(departments * words)
+    slots = departments * words
     marked = rows.withColumn("slot", F.expr(f"int(dept_slot * {words} + task_slot div 64)"))
-    bits = {"bits": (F.bit_or, F.expr("shiftleft(1L, task_slot % 64)"))}
+    task_bit = F.expr("shiftleft(1L, task_slot % 64)")
     bikes = (
-        fold_slots(marked, ["bike_unit_id", "month"], len(slots), bits)
+        fold_slots(marked, ["bike_unit_id", "month"], slots, {"bits": (F.bit_or, task_bit)})
         .withColumn("month", F.expr("explode(array(month, NULL))"))
         .groupBy("bike_unit_id", "month")
-        .agg(*(F.expr(f"coalesce(bit_or(bits[{slot}]), 0) AS bits{slot}") for slot in slots))
-    )
-    columns = [f"bits{slot}" for slot in slots]
-    of_each = {dept: columns[dept * words : (dept + 1) * words] for dept in range(departments)}
-    of_any = {"NULL": [" | ".join(columns[word::words]) for word in range(words)]}
-    masks = ", ".join(
-        f"({dept} AS dept_slot, array({', '.join(mask)}) AS mask)" for dept, mask in (of_each | of_any).items()
+        .agg(*(F.expr(f"coalesce(bit_or(bits[{slot}]), 0) AS bits{slot}") for slot in range(slots)))
     )
+    bits = [F.col(f"bits{slot}") for slot in range(slots)]
+    masks = {dept: bits[dept * words : (dept + 1) * words] for dept in range(departments)}
+    masks[None] = [reduce(lambda a, b: a.bitwiseOR(b), word_of_each) for word_of_each in zip(*masks.values())]
+    each = [F.struct(F.lit(dept).alias("dept_slot"), F.array(*mask).alias("mask")) for dept, mask in masks.items()]
+    return bikes.select("month", F.inline(F.array(*each)))
+
+
+def _distinct_bikes(rows: DataFrame, departments: int, tasks: int) -> DataFrame:
+    """Counts of ``bikes`` that add up to the exact distinct bikes of each ``(dept_slot, task_slot, month)``.
+
+    Most bikes take one of a few routes, so equal masks are counted together before their bits become rows again.
+    """
+    done = F.expr(f"filter(sequence(0, {tasks - 1}), task -> getbit(mask[int(task div 64)], task % 64) = 1)")
     return (
-        bikes.selectExpr("month", f"inline(array({masks}))")
+        _task_masks(rows, departments, tasks)
         .groupBy("month", "dept_slot", "mask")
         .agg(F.count("*").alias("bikes"))
-        .withColumn("done", F.expr(f"filter(sequence(0, {tasks - 1}), t -> getbit(mask[int(t div 64)], t % 64) = 1)"))
-        .selectExpr(
-            "dept_slot", "explode(if(size(done) > 0, array_append(done, NULL), done)) AS task_slot", "month", "bikes"
-        )
+        .withColumn("done", done)
+        .withColumn("task_slot", F.expr("explode(if(size(done) > 0, array_append(done, NULL), done))"))
+        .drop("mask", "done")
     )
 
 

@@ -63,10 +63,18 @@ CONVERSATIONS = [
     [("Which task takes the longest?", "answered", "T13", 45), ("Will it get faster?", "answered", None, 45)],
     [("Which task was the slowest in 2019?", "no_data", None, None), ("Who did it fastest?", "no_data", None, None)],
     [("Will Ines be on time next month?", "which_forecast", None, None)],
-    [("How late is Marek?", "which_name", None, None), ("And in March?", "which_name", None, None)],
+    [
+        ("How late is Marek?", "which_name", None, None),
+        ("And in March?", "which_name", None, None),
+        ("Marek Larsen", "answered", None, 20),
+    ],
     [("What is the throughput of the welders team?", "unknown_name", None, None)],
     [("What was the output in Q5?", "which_period", None, None)],
-    [("How are we doing?", "which_metric", None, None), ("Is T13 a problem?", "which_metric", None, None)],
+    [
+        ("How are we doing?", "which_metric", None, None),
+        ("Is T13 a problem?", "which_metric", None, None),
+        ("The on-time rate, please.", "answered", None, 0),
+    ],
     [("Which department is the bottleneck?", "see_report", None, None)],
     [("How did Q3 compare to Q1 in output?", "see_report", None, None)],
     [("Was output higher in March or in December?", "which_period", None, None)],

@@ -14,6 +14,7 @@ from taktline.operators.graph import shortest_paths
 from taktline.operators.joins import lookup
 from taktline.operators.ranking import drill_down, number_rows, rank_with_ties, top_and_bottom
 from taktline.operators.running import as_of_join
+from taktline.operators.sieve import sieve
 from taktline.operators.slots import BLOCK_SLOTS, fold_slots
 from tests.support import frame, log_row, rows_of
 
@@ -58,6 +59,16 @@ class TestAtScale:
         assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
+@pytest.mark.parametrize(("words", "most_candidates"), [(2**20, 1001), (8, 10_000)], ids=["roomy", "saturated"])
+def test_the_sieve_keeps_every_row_and_never_passes_over_a_partner(spark, monkeypatch, words, most_candidates):
+    monkeypatch.setattr("taktline.operators.sieve.FILTER_WORDS", words)
+    rows, partners = spark.range(10_000), spark.range(0, 20_000, 10)
+    candidates, others = map(rows_of, sieve(rows, partners, ["id"]))
+    assert sorted(candidates + others) == rows_of(rows)
+    assert all(n % 10 for (n,) in others)
+    assert len(candidates) <= most_candidates
+
+
 def test_both_ends_of_a_ranking_break_ties_by_id_and_put_nulls_last(spark):
     rows = frame(spark, [(1, 5), (2, 5), (3, None), (4, 1)], "id int, score int")
     assert rows_of(top_and_bottom(rows, 2, "score", "id"), "end", "rank", "id") == [
