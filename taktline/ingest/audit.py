@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.operators.repeats import copies_on_suspect_bikes
+from taktline.operators.repeats import copies_on_suspect_bikes, with_copies
 from taktline.operators.stacking import stack, stack_labelled
 from taktline.sources.plant import Plant
 from taktline.sources.schemas import BASE_TABLES, TASK_LOG, Table
@@ -52,11 +52,14 @@ def _key_columns(key: Sequence[str]) -> list[Column]:
 
 def repeated_primary_keys(plant: Plant) -> DataFrame:
     """The values that more than one row holds as its primary key, in any base table."""
-    counts = {
-        name: plant.table(name).groupBy(*_key_columns(table.key)).agg(F.count("*").alias("n_rows"))
-        for name, table in BASE_TABLES.items()
-    }
-    return stack_labelled("table_name", counts).where("n_rows > 1")
+
+    def counts(table: Table) -> DataFrame:
+        keys = plant.table(table.name).select(*table.key)
+        copies = copies_on_suspect_bikes(keys) if table is TASK_LOG else with_copies(keys)
+        return copies.select(*_key_columns(table.key), F.col("copies").alias("n_rows"))
+
+    repeats = {name: counts(table).where("n_rows > 1") for name, table in BASE_TABLES.items()}
+    return stack_labelled("table_name", repeats)
 
 
 def key_audit(plant: Plant) -> DataFrame:
@@ -69,10 +72,9 @@ def key_audit(plant: Plant) -> DataFrame:
         by_key = versions.groupBy(*_key_columns(key))
         return by_key.agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
 
-    employees = plant.employees.groupBy(*plant.employees.columns).agg(F.count("*").alias("copies"))
     keys = {
         "task_log": counts(copies_on_suspect_bikes(plant.log), TASK_LOG.key),
-        "employee": counts(employees, ["email"]),
+        "employee": counts(with_copies(plant.employees), ["email"]),
     }
     return stack_labelled("table_name", keys).where("n_rows > 1")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.metrics import AVG_EXACT_DURATION
+from taktline.operators.filters import on_dates_of
 from taktline.operators.joins import fits_broadcast, lookup
 from taktline.operators.sieve import sieve
 from taktline.operators.stacking import stack
@@ -33,11 +34,6 @@ def current_reports(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*EXECUTION).agg(_latest_state(feed)).select(*EXECUTION, "state.*")
 
 
-def on_reported_dates(feed: DataFrame) -> Column:
-    """A filter for the dates that a feed touches. The calendar bounds them, and as literals they prune the scan."""
-    return F.col("task_date").isin(feed.agg(F.collect_set("task_date")).first()[0])
-
-
 def apply_reports(log: DataFrame, reports: DataFrame) -> DataFrame:
     """The stored log after each of the current ``reports`` has become the only row of its execution.
 
@@ -59,7 +55,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Merge a feed into the stored log. Only the dates that it touches are read and rewritten."""
     warehouse.log.recover()
     reports = materialize(current_reports(feed))
-    touched = warehouse.log.read().where(on_reported_dates(reports))
+    touched = warehouse.log.read().where(on_dates_of(reports))
     warehouse.log.rewrite(apply_reports(touched, reports))
 
 
@@ -85,7 +81,7 @@ class DurationSeries:
         ``log`` must hold all earlier feeds; whether this one has been merged into it yet does not matter.
         """
         reports = materialize(current_reports(feed))
-        merged = tally(apply_reports(log.where(on_reported_dates(reports)), reports), *_POINT)
+        merged = tally(apply_reports(log.where(on_dates_of(reports)), reports), *_POINT)
         changed = merged.join(reports.select(*_POINT).distinct(), _POINT, "left_semi")
         self.table.write(_points(changed, refreshed=True), self.table.next_revision())
 

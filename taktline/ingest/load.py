@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.ingest.audit import repeated_primary_keys
+from taktline.operators.filters import on_dates_of
 from taktline.operators.stacking import stack
 from taktline.session import concurrently
 from taktline.sources.arrivals import FILES_PER_BATCH, file_stream
@@ -58,7 +59,7 @@ def bulk_load(
     concurrently(
         spark,
         partial(warehouse.loaded_files.replace_where, in_scope, outcome),
-        partial(warehouse.repeated_keys.overwrite, repeated_primary_keys(warehouse.plant())),
+        lambda: warehouse.repeated_keys.overwrite(repeated_primary_keys(warehouse.plant())),
     )
     if namespace:
         warehouse.publish(namespace)
@@ -78,9 +79,10 @@ def load_new_log_files(warehouse: Warehouse, staging_dir: str, files_per_batch:
         delivery, loaded = number_lines(positioned(text), staging), warehouse.loaded_files.read()
         lines, files = (rows.join(loaded, "file_name", "left_anti") for rows in delivery)
         checked, unless_stored = check_lines(lines, TASK_LOG), LINE_KEY if resumed else ()
+        among = on_dates_of(accepted(checked)) if resumed else "true"
         concurrently(
             text.sparkSession,
-            partial(warehouse.log.append, accepted(checked), unless_stored),
+            partial(warehouse.log.append, accepted(checked), unless_stored, among),
             partial(warehouse.rejected_lines.append, rejected(checked), unless_stored),
         )
         warehouse.loaded_files.append(_outcome_per_file(files, warehouse.rejected_lines.read()))

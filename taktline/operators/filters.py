@@ -46,6 +46,11 @@ def in_period(log: DataFrame, period: str, as_of: date) -> Column:
     return F.col("task_date").between(bounds.first_day, bounds.last_day)
 
 
+def on_dates_of(rows: DataFrame) -> Column:
+    """A predicate for the dates that ``rows`` touch. The calendar bounds them, and as literals they prune a scan."""
+    return F.col("task_date").isin(rows.agg(F.collect_set("task_date")).first()[0])
+
+
 def period_filter(log: DataFrame, period: str, as_of: date | None = None) -> DataFrame:
     """Keep a year, quarter or month (``2023``, ``2023-Q3``, ``2023-03``) or a period that ends before ``as_of``.
 

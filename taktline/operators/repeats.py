@@ -8,6 +8,11 @@ from taktline.operators.sieve import sieve
 from taktline.session import materialize
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def _suspect_bikes(log: DataFrame) -> DataFrame:
     """Every bike on which some task was logged twice, and possibly a few more.
 
@@ -23,4 +28,4 @@ def copies_on_suspect_bikes(log: DataFrame) -> DataFrame:
     """The distinct rows, with their number of ``copies``, of all bikes that may have a task logged more than once."""
     suspects, key = materialize(_suspect_bikes(log)), ["bike_unit_id"]
     candidates = log if fits_broadcast(suspects) else materialize(sieve(log, suspects, key)[0])
-    return lookup(candidates, suspects, key).groupBy(*log.columns).agg(F.count("*").alias("copies"))
+    return with_copies(lookup(candidates, suspects, key))

@@ -75,9 +75,16 @@ def _period_cues() -> dict[str, str]:
 
 
 def _steps(questions: DataFrame) -> DataFrame:
-    """One row per step. "Which ... and who ..." is two steps, so that the second can build on the first."""
-    parts = r"posexplode(split(trim(coalesce(question, '')), r'(?i),? and (?=(who|which|what|how)\b)')) AS (part, text)"
-    return questions.selectExpr("conversation_id", "turn", "asked_at", parts).selectExpr(
+    """One row per step.
+
+    "Which ... and who ..." is two steps, so that the second can build on the first. So is a question about "both" of
+    two metrics, which is reworded as one about the first and a follow-up about the second.
+    """
+    metric = f"(?:{'|'.join(measure.cue for measure in words.MEASURES.values())})(?: rate)?"
+    both = f"(?i)both (?<one>{metric}) and (?<other>{metric})(?<rest>[^?]*)"
+    reworded = F.regexp_replace(F.coalesce("question", F.lit("")), both, "${one}${rest} and what about ${other}")
+    parts = F.posexplode(F.split(F.trim(reworded), r"(?i),? and (?=(who|which|what|how)\b)")).alias("part", "text")
+    return questions.select("conversation_id", "turn", "asked_at", parts).selectExpr(
         "conversation_id", "struct(turn, part + 1 AS part) AS step", "asked_at", "text"
     )
 

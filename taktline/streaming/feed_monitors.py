@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from taktline.functions.facts import moment, moment_of, with_facts
 from taktline.functions.metrics import utilization_pct
-from taktline.ingest.feed import EXECUTION, current_reports, on_reported_dates
+from taktline.ingest.feed import EXECUTION, current_reports
+from taktline.operators.filters import on_dates_of
 from taktline.operators.joins import lookup, with_optional_department
 from taktline.operators.stacking import stack
-from taktline.session import materialize
 from taktline.sources.folder import Folder
 from taktline.sources.plant import Plant
 from taktline.sources.revised_table import RevisedTable
-from taktline.sources.schemas import column_names
+from taktline.sources.schemas import SCHEMAS, column_names
+from taktline.sources.stored_table import StoredTable
 from taktline.standards import Thresholds
 from taktline.streaming.monitor import Monitor
 
@@ -62,7 +63,7 @@ def _correctable_totals(
     ledger = _Ledger(folder / "ledger")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        on_their_dates = on_reported_dates(batch)
+        on_their_dates = on_dates_of(batch)
         amounts = ledger.record(with_owner(batch), batch_id, on_their_dates).selectExpr(*changes)
         sums = (F.sum(name).alias(name) for name in amounts.columns if name not in totals.key)
         updated = stack([amounts, totals.find(amounts, batch_id, on_their_dates)]).groupBy(*totals.key).agg(*sums)
@@ -132,6 +133,7 @@ def open_tasks(feed: DataFrame, target: str) -> Monitor:
     whole by each batch.
     """
     folder = Folder(feed.sparkSession, target)
+    last_batch = StoredTable(folder / "last_batch", SCHEMAS["task_feed"])
     clock = RevisedTable(folder / "clock", "reported_at timestamp_ntz")
     table = RevisedTable(
         folder / "result",
@@ -139,7 +141,9 @@ def open_tasks(feed: DataFrame, target: str) -> Monitor:
     )
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
+        # The batch is read three times, and each reading would otherwise run the stateful aggregate again.
+        last_batch.overwrite(batch)
+        changed = last_batch.read()
         clock.write(stack([changed, clock.read(batch_id)]).agg(F.max("reported_at").alias("reported_at")), batch_id)
         now = clock.read(batch_id + 1).select(moment_of("reported_at")).scalar()
         still_open = table.read(batch_id).join(changed, EXECUTION, "left_anti")

@@ -88,7 +88,7 @@ DOUBLE_QUESTION = "Which department has the worst on-time rate and who in that d
 @pytest.fixture(scope="module")
 def replies(spark) -> list:
     turns = [(n, turn, ASKED_AT, said[0]) for n, talk in enumerate(CONVERSATIONS) for turn, said in enumerate(talk)]
-    turns.append((-1, 0, ASKED_AT, DOUBLE_QUESTION))
+    turns += [(-1, 0, ASKED_AT, DOUBLE_QUESTION), (-2, 0, ASKED_AT, "Show both output and on-time rate for March.")]
     questions = frame(spark, turns, "conversation_id int, turn int, asked_at timestamp_ntz, question string")
     return sorted(answer_questions(questions, plant_of(spark, **TABLES, forecast_history=RUNS)).collect())
 
@@ -104,6 +104,11 @@ def test_the_second_half_of_a_double_question_builds_on_the_first(replies):
     assert got == [(1, None, "PACK"), (2, "PACK", "100-2")]
 
 
+def test_a_question_about_both_of_two_metrics_gets_both_for_the_same_period(replies):
+    got = [(row.metric, row.period_name, row.value) for row in replies if row.conversation_id == -2]
+    assert got == [("bikes_completed", "2023-03", 2), ("on_time_pct", "2023-03", 75)]
+
+
 def test_a_pointer_to_a_report_keeps_the_entity_asked_about(replies):
     assert ("task_prerequisites", "T13") in {(row.report, row.task_id) for row in replies}
 
