@@ -35,6 +35,13 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: list[str], how: str = "in
     return _salted_join(rows, dimension, key, how)
 
 
+def key_hash(left: DataFrame, right: DataFrame, key: list[str]) -> str:
+    """SQL for a hash of ``key`` that is the same on both sides. Equal values of different types would hash apart."""
+    if left.select(*key).dtypes != right.select(*key).dtypes:
+        raise TypeError(f"{', '.join(key)} must have the same type on both sides of a join")
+    return f"xxhash64({', '.join(key)})"
+
+
 def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str) -> DataFrame:
     """Cut each key that would overfill a shuffle partition into slices, and repeat its dimension row in each.
 
@@ -43,7 +50,7 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str
     which bounds the broadcast. Every salt finds the same partner, so which one a row gets cannot change the result.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    bucket = F.expr(f"pmod({key_hash(rows, dimension, key)}, {_BUCKETS_PER_PARTITION * partitions})")
     sizes = rows.groupBy(bucket.alias("_bucket")).count()
     slices = F.ceil(F.col("count") * partitions / F.sum("count").over(Window.partitionBy()))
     hot = F.broadcast(materialize(sizes.select("_bucket", slices.alias("_slices")).where("_slices > 1")))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.operators.joins import key_hash
+
 # The filter never has more words than this, however many keys it stands for. It stays sharp up to about ten million
 # keys, and beyond that lets ever more rows through.
 FILTER_WORDS = 2**20
@@ -13,7 +15,7 @@ def sieve(rows: DataFrame, partners: DataFrame, key: list[str]) -> tuple[DataFra
 
     This is a Bloom filter kept as a table: a key's hash picks one 64-bit word and three bits in it.
     """
-    digest = f"xxhash64({', '.join(key)})"
+    digest = key_hash(rows, partners, key)
     word = F.expr(f"pmod(shiftright({digest}, 18), {FILTER_WORDS}) AS _word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
     words = partners.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))

@@ -4,6 +4,8 @@ Each report folds a bike's rows into arrays with one slot per task, and checks t
 one row per bike and is never joined to itself.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from taktline.operators.repeats import copies_on_suspect_bikes
 from taktline.operators.slots import fold_slots, with_slots
 from taktline.operators.stacking import stack
 from taktline.reports.process import dependencies, precedence_edges
+from taktline.session import concurrently
 from taktline.sources.plant import Plant
 from taktline.sources.schemas import TASK_LOG
 
@@ -110,10 +113,12 @@ def bike_critical_path(plant: Plant) -> DataFrame:
     Rework adds to a task's time; resent, unfinished and negative rows do not. A route with a cycle gives no rows.
     """
     log = plant.log.select(*TASK_LOG.columns)
-    resent = copies_on_suspect_bikes(log).where("copies > 1").withColumn("times", F.expr("1 - copies"))
+    copies, route = concurrently(log.sparkSession, partial(copies_on_suspect_bikes, log), partial(_route, plant))
+    # Every row is added, and then the extra copies of resent rows are taken off again.
+    resent = copies.where("copies > 1").withColumn("times", F.expr("1 - copies"))
     counted = stack([log.withColumn("times", F.lit(1).cast("bigint")), resent])
     worked = F.col("times") * F.greatest(duration_seconds(), F.lit(0))
-    bikes = _per_bike(counted, plant, seconds=(F.sum, worked)).withColumn("route", _route(plant))
+    bikes = _per_bike(counted, plant, seconds=(F.sum, worked)).withColumn("route", route)
     paths = bikes.where("seconds[final_slot] IS NOT NULL AND route IS NOT NULL").selectExpr(
         "bike_unit_id",
         "aggregate(route, 0L, (total, step) -> total + coalesce(seconds[step.slot], 0)) AS work_seconds",

@@ -112,10 +112,10 @@ def approx_bikes_handled(
     The log is sketched once, in stretches of days that no period boundary cuts, and only sketches are shuffled. The
     default precision has a standard error of 0.8%.
     """
-    stretch = F.array_max(F.array(*map(period_start, grains))).alias("first_day")
+    stretch = period_start("day") if "day" in grains else F.greatest(period_start("week"), period_start("month"))
     sketches = (
         log_with_department(plant)
-        .groupBy("dept_id", stretch)
+        .groupBy("dept_id", stretch.alias("first_day"))
         .agg(
             F.count("*").alias("tasks_logged"),
             # Hashed first, because a sketch would skip the empty string.

@@ -58,6 +58,10 @@ class TestAtScale:
         assert rows_of(joined) == rows_of(rows.join(dimension, "key", how))
         assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
+    def test_keys_that_would_hash_apart_are_refused(self, spark, scores):
+        with pytest.raises(TypeError, match="same type"):
+            lookup(scores, spark.range(3), ["id"])
+
 
 @pytest.mark.parametrize(("words", "most_candidates"), [(2**20, 1001), (8, 10_000)], ids=["roomy", "saturated"])
 def test_the_sieve_keeps_every_row_and_never_passes_over_a_partner(spark, monkeypatch, words, most_candidates):
