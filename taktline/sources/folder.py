@@ -34,6 +34,14 @@ class Folder:
         """Leave an empty file in the folder. False if it was already there."""
         return (self / name)._call("createNewFile")
 
+    def write(self, content: bytes) -> None:
+        """Create a file at this path, where there must be none yet."""
+        stream = self._call("create", False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """What lies directly in the folder."""
         return sorted(entry.getPath().getName() for entry in self._call("listStatus")) if self.exists() else []
