@@ -68,13 +68,14 @@ def mix_sources(
     exponent: float = 0.5,
     epochs: float = 1.0,
     seed: int = 0,
+    annotate: bool = True,
 ) -> DataFrame:
     """Repeat documents so that their sources meet the weights of ``source_rates``, and shuffle all copies globally.
 
-    Returns the columns of ``docs``, then ``target_weight``, ``rate``, ``copy`` (from 0) and ``shuffle_key``, by which
-    the rows are sorted. These replace columns of the same names. A document's draw is a hash of ``seed``, ``doc_id``
-    and ``text``, nulls included, so neither retries nor partitioning change it, and repeated rows draw alike. Empty
-    texts weigh nothing but are repeated like the rest of their source. The text is shuffled once.
+    Returns the columns of ``docs``. ``annotate`` adds ``target_weight``, ``rate``, ``copy`` (from 0) and ``shuffle_key``,
+    by which the rows are sorted; these replace columns of the same names. A document's draw is a hash of ``seed``,
+    ``doc_id`` and ``text``, nulls included, so neither retries nor partitioning change it, and repeated rows draw alike.
+    Empty texts weigh nothing but are repeated like the rest of their source. The text is shuffled once.
     """
     # Unlike null itself, a struct of null is equal to its like.
     source = F.struct("source").alias("_source")
@@ -84,5 +85,7 @@ def mix_sources(
     counted = rated.withColumn("count", poisson_count(F.shiftrightunsigned("draw", 11) / 2.0**53, F.col("rate")))
     copies = counted.withColumn("copy", F.expr("explode(if(count > 0, sequence(0, count - 1), NULL))"))
     added = copies.select("doc", "target_weight", "rate", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
-    names = added.columns[1:]
-    return added.withColumn("doc", F.col("doc").dropFields(*names)).select("doc.*", *names).orderBy("shuffle_key")
+    shuffled, names = added.orderBy("shuffle_key"), added.columns[1:]
+    if not annotate:
+        return shuffled.select("doc.*")
+    return shuffled.withColumn("doc", F.col("doc").dropFields(*names)).select("doc.*", *names)

@@ -5,13 +5,19 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktline.llm.byte_pairs import BytePairCodec
 from taktline.llm.chunks import tokenizer_file
+from taktline.llm.extraction import extract_main_text
+from taktline.llm.jaccard import jaccard_join
+from taktline.llm.markov_scoring import MarkovLanguageModel
 from taktline.llm.mixing import mix_sources
+from taktline.llm.quality import assess_quality
 from taktline.llm.tasks import Columns
 from taktline.llm.token_shards import Shard, write_token_shards
+from taktline.llm.toxicity import ToxicityModel
 from taktline.session import scratch_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -22,6 +28,44 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a document lies in one of five folds, by the CRC-32 of its id. One without an id lies in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learn from the labelled documents outside fold 0, which is held out to measure the model."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0))
+    return ToxicityModel.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scores.select("doc_id", in_fold(0).alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: five-word shingles, linked at a Jaccard similarity of 0.75."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its trigram perplexity, and whether it is kept."""
+    return assess_quality(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a hidden Markov model of the documents outside fold 1."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(1))
+    return MarkovLanguageModel.train(docs.where("NOT held_out")).score(docs, ["doc_id", "held_out"])
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded bytes."""
     codec = BytePairCodec.from_file(tokenizer_file(MULTILINGUAL_RANKS))

@@ -70,6 +70,17 @@ def derive(
     return map_batches(given, each, StructType([*kept.toNullable(), *added]), batch_bytes)
 
 
+def array_function(spark: SparkSession, work: Callable[[pa.Array], Sequence], kind: str) -> Callable[[Column], Column]:
+    """A function of one column with results of type ``kind``. ``work`` gets the column in batches of bounded size."""
+    ship_library(spark)
+
+    def run(values: pa.Array) -> pa.Array:
+        pieces = _halves(pa.record_batch([values], ["values"]), BATCH_BYTES)
+        return pa.concat_arrays([pa.array(work(piece[0])) for piece in pieces])
+
+    return F.arrow_udf(run, kind)
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
     return F.col("`" + name.replace("`", "``") + "`")
