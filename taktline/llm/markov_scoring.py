@@ -2,8 +2,8 @@
 
 Tokens are the words of a text with A to Z in lower case, then one end. States emit frequent words directly. A rare word
 is emitted as the class of its last two bytes, and then drawn from that class by its discounted count; what the
-discounts free goes to one unknown word per class. The emission table is thus bounded while every word keeps its exact
-count, and the model is a proper distribution over token sequences.
+discounts free is shared by the class's unseen words, which are taken to be twice as many as its seen ones. The emission
+table is thus bounded while every word keeps its exact count, and an unseen word is less likely than any seen one.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class Symbols:
         counts, kinds = (np.bincount(classes["tag"], classes[name], TAGS) for name in ("count", "kinds"))
         self.counts = np.concatenate((counts, self._words["count"][:-1]))
         self.distinct_tokens = int(kinds.sum()) + len(frequent)
-        self.unknown_counts = _DISCOUNT * kinds + 1
+        self.unknown_counts = (_DISCOUNT * kinds + 1) / (2 * kinds + 4)
         self.unknown_log10 = np.zeros(len(self.counts))
         self.unknown_log10[1:TAGS] = np.log10(self.unknown_counts / (counts + 1))[1:]
 

@@ -37,7 +37,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     fence: float = 3.0
-    min_ratio: float = 4.0
+    min_ratio: float = 5.0
     bands: Mapping[str | None, tuple[float, float]] = field(default_factory=dict)
     broadcast_ngrams: int = 2**21
 
