@@ -3,6 +3,9 @@
 Most pre-tokens are tokens themselves, and a minimal perfect hash of the vocabulary resolves them in one probe. The
 others are merged from their bytes, which are linked in a list while a heap hands out the pair of the lowest rank. That
 takes O(n log n) for a pre-token of n bytes, so a text without any space is no harder than any other.
+
+What counts as a letter follows the Unicode version of the ``regex`` module. An encoder built on an older version cuts
+differently at characters that were assigned since.
 """
 
 from __future__ import annotations
