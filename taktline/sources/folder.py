@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,26 @@ class Folder:
         """What lies directly in the folder."""
         return sorted(entry.getPath().getName() for entry in self._call("listStatus")) if self.exists() else []
 
+    def files_through(self, pattern: str) -> list[str]:
+        """The files at any depth whose path from here has a part that matches a glob. Others are never looked at singly."""
+        hadoop, root, found = self.spark._jvm.org.apache.hadoop.fs, self.absolute_path(), set()
+        files = hadoop.Path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+        while files.globStatus(hadoop.Path(f"{level}/*")):
+            for entry in files.globStatus(hadoop.Path(f"{level}/{pattern}")):
+                below = files.listFiles(entry.getPath(), True)
+                while below.hasNext():
+                    found.add(below.next().getPath().toUri().getPath()[len(root) + 1 :])
+            level += "/*"
+        return sorted(found)
+
+    def copy_to(self, target: Folder) -> None:
+        """Copy this file to a path where there is none yet."""
+        hadoop, settings = self.spark._jvm.org.apache.hadoop.fs, self.spark._jsc.hadoopConfiguration()
+        source, copy = hadoop.Path(self.path), hadoop.Path(target.path)
+        ends = source.getFileSystem(settings), source, copy.getFileSystem(settings), copy
+        hadoop.FileUtil.copy(*ends, False, False, settings)
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._call("makeQualified").toUri().getPath()
@@ -62,7 +83,8 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
         self.make()
 
-    def discard(self, first: str) -> None:
+    def discard(self, first: str | None = None) -> None:
         """Remove the folder, beginning with the marker ``first`` so that half of it never passes for the whole."""
-        (self / first)._call("delete", False)
+        if first:
+            (self / first)._call("delete", False)
         self._call("delete", True)
