@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.periods import PRIOR_BUSINESS_DAY, past_period
-from taktline.operators.joins import fits_broadcast, staff
+from taktline.operators.joins import semi_join
 from taktline.sources.plant import Plant
 
 Ids = str | Iterable[str] | None
@@ -46,15 +46,22 @@ def in_period(log: DataFrame, period: str, as_of: date) -> Column:
     return F.col("task_date").between(bounds.first_day, bounds.last_day)
 
 
+def dates_of(rows: DataFrame) -> list[date]:
+    """The dates that ``rows`` touch. The calendar bounds them."""
+    return rows.agg(F.collect_set("task_date")).first()[0]
+
+
 def on_dates_of(rows: DataFrame) -> Column:
-    """A predicate for the dates that ``rows`` touch. The calendar bounds them, and as literals they prune a scan."""
-    return F.col("task_date").isin(rows.agg(F.collect_set("task_date")).first()[0])
+    """A predicate for the dates that ``rows`` touch, as literals that prune a scan."""
+    return F.col("task_date").isin(dates_of(rows))
 
 
 def period_filter(log: DataFrame, period: str, as_of: date | None = None) -> DataFrame:
-    """Keep a year, quarter or month (``2023``, ``2023-Q3``, ``2023-03``) or a period that ends before ``as_of``.
+    """Keep a year, quarter, month or day (``2023``, ``2023-Q3``, ``2023-03``, ``2023-03-14``), a range of days
+    (``2023-03-01..2023-04-15``, where either end may be missing) or a period that ends before ``as_of``.
 
-    Those are ``last_week``, ``last_month``, ``year_to_date``, ``trailing_N`` and ``prior_business_day``.
+    Those are ``last_week``, ``last_month``, ``last_N_months``, ``year_to_date``, ``trailing_N`` and
+    ``prior_business_day``.
     """
     return log.where(in_period(log, period, as_of or next_business_day(log)))
 
@@ -85,8 +92,8 @@ def narrow(
     log = plant.log if period is None else period_filter(plant.log, period, as_of)
     log = entity_filter(log, task=task, employee=employee)
     if dept is not None:
-        # A plain join, whose skew is left to adaptive execution, so that a report's own filters still reach the scan.
-        members = entity_filter(staff(plant), dept=dept).select("employee_id")
-        members = F.broadcast(members) if fits_broadcast(plant.employees.select("employee_id")) else members
-        log = log.join(members, "employee_id", "left_semi").select(*log.columns)
+        members = entity_filter(plant.employees.withColumnRenamed("department_id", "dept_id"), dept=dept)
+        known = entity_filter(plant.departments, dept=dept).agg(F.collect_set("dept_id")).scalar()
+        members = members.where(F.array_contains(known, F.col("dept_id"))).select("employee_id")
+        log = semi_join(log, members, salt=F.col("start_time"))
     return plant.with_log(log)

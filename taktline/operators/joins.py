@@ -3,7 +3,7 @@
 All three are inner joins: rows whose id is unknown drop out, and ``ingest.audit.orphan_audit`` lists them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.session import materialize, shuffle_partitions
@@ -11,13 +11,24 @@ from taktline.sources.plant import Plant
 
 BROADCAST_SETTING = "spark.taktline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+# A broadcast may be up to so many times the limit where it spares the shuffle of a table so many times its size.
+_MOST_STRETCH = 16
+_LEAST_SAVING = 1000
 _BUCKETS_PER_PARTITION = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows``, which comes from file sizes, is within the broadcast limit."""
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which comes from file sizes."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame, sparing: DataFrame | None = None) -> bool:
+    """Whether ``rows`` are within the broadcast limit, which stretches to keep a huge table, ``sparing``, in place."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = estimated_bytes(rows)
+    if limit < size <= _MOST_STRETCH * limit and sparing is not None:
+        return _LEAST_SAVING * size <= estimated_bytes(sparing)
+    return size <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -25,24 +36,42 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: list[str], how: str = "inner", salt: Column | None = None
+) -> DataFrame:
     """Join raw rows to a dimension of any size without sending a hot key to one task; ``how`` is inner or left.
 
-    Filter the rows first: beyond the broadcast limit, a filter on the result is not pushed down to their scan.
+    Beyond the broadcast limit, the rows' keys are counted at once and a filter on the result does not reach their scan.
+    With a ``salt``, a column that varies within any key, no job is started and such filters are pushed down.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, sparing=rows):
         return rows.join(F.broadcast(dimension), key, how)
-    return _salted_join(rows, dimension, key, how)
+    return _salted_join(rows, dimension, key, how, salt)
+
+
+def semi_join(rows: DataFrame, keys: DataFrame, salt: Column) -> DataFrame:
+    """Keep the rows whose key is among the far fewer ``keys``, without reading them an extra time.
+
+    Beyond the broadcast limit every key is cut into slices by ``salt``: as many as there are partitions, unless the
+    repeated keys would then outweigh the rows.
+    """
+    if fits_broadcast(keys, sparing=rows):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+    slices = min(estimated_bytes(rows) // (estimated_bytes(keys) + 1) + 1, shuffle_partitions(rows.sparkSession))
+    repeated = keys.withColumn("_salt", F.expr(f"explode(sequence(0, {slices - 1}))"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt), slices))
+    return salted.join(repeated, repeated.columns, "left_semi").select(*rows.columns)
 
 
 def key_hash(left: DataFrame, right: DataFrame, key: list[str]) -> str:
-    """SQL for a hash of ``key`` that is the same on both sides. Equal values of different types would hash apart."""
-    if left.select(*key).dtypes != right.select(*key).dtypes:
-        raise TypeError(f"{', '.join(key)} must have the same type on both sides of a join")
+    """SQL for a hash of ``key`` that is the same on both sides, taken in the type in which the join compares them."""
+    sides = left.select(*key), right.select(*key)
+    if sides[0].dtypes != sides[1].dtypes:
+        key = [f"CAST({name} AS {kind})" for name, kind in sides[0].union(sides[1]).dtypes]
     return f"xxhash64({', '.join(key)})"
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str, salt: Column | None) -> DataFrame:
     """Cut each key that would overfill a shuffle partition into slices, and repeat its dimension row in each.
 
     Rows are counted by hash bucket of their key, so that finding hot keys shuffles next to nothing and null counts as a
@@ -53,13 +82,15 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, key: list[str], how: str
     bucket = F.expr(f"pmod({key_hash(rows, dimension, key)}, {_BUCKETS_PER_PARTITION * partitions})")
     sizes = rows.groupBy(bucket.alias("_bucket")).count()
     slices = F.ceil(F.col("count") * partitions / F.sum("count").over(Window.partitionBy()))
-    hot = F.broadcast(materialize(sizes.select("_bucket", slices.alias("_slices")).where("_slices > 1")))
+    hot = sizes.select("_bucket", slices.alias("_slices")).where("_slices > 1")
+    hot = F.broadcast(materialize(hot) if salt is None else hot)
 
     def sliced(side: DataFrame) -> DataFrame:
         return side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").fillna(1, "_slices").drop("_bucket")
 
     # Salting by input partition spreads even exact copies of a row, and a retried task salts the same way.
-    salted = sliced(rows).withColumn("_salt", F.expr("spark_partition_id() % _slices"))
+    spreader = F.spark_partition_id() if salt is None else F.xxhash64(salt)
+    salted = sliced(rows).withColumn("_salt", F.pmod(spreader, "_slices"))
     repeated = sliced(dimension).withColumn("_salt", F.expr("explode(sequence(0, _slices - 1))"))
     return salted.drop("_slices").join(repeated.drop("_slices"), [*key, "_salt"], how).drop("_salt")
 
@@ -113,8 +144,9 @@ def with_optional_department(rows: DataFrame, plant: Plant) -> DataFrame:
 
 
 def log_with_employee(plant: Plant, *columns: str) -> DataFrame:
-    """Raw log rows with the named employee columns, for work that cannot be tallied first."""
-    return lookup(plant.log, plant.employees.select("employee_id", *columns), ["employee_id"])
+    """Raw log rows with the named employee columns, for work that cannot be tallied first. This starts no job."""
+    employees = plant.employees.select("employee_id", *columns)
+    return lookup(plant.log, employees, ["employee_id"], salt=F.col("start_time"))
 
 
 def log_with_department(plant: Plant, *columns: str) -> DataFrame:

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from taktline.functions.words import EDITABLE_TENTHS, PREFIX_LENGTH, edits_allowed, match_distance, prefix
 from taktline.session import materialize, spread
 
-# From this many names on, a word has so many distant matches that it pays to look among the close ones first.
-MANY_NAMES = 100_000
-
 _PHRASE = ["entity_kind", "asked"]
 _PIECE = ["piece", "prefix", "size", "edits", "segment"]
 
@@ -120,8 +117,6 @@ def nearest_names(phrases: DataFrame, names: DataFrame) -> DataFrame:
     ``asked`` and ``words`` as sorted arrays. A name fits if every asked word matches one of its words; the distance
     sums each asked word's closest match.
     """
-    if names.count() < MANY_NAMES:
-        return _search(phrases, names)
     # A search within one edit finds every name at a distance of 0 or 1. Only the other phrases need the full one.
     names = spread(names, "entity_id")
     near = materialize(_search(phrases, names, within=1).where("distance <= 1"))

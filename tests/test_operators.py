@@ -11,11 +11,12 @@ from taktline import narrow
 from taktline.functions.exact import Ratio
 from taktline.operators.filters import next_business_day, period_filter
 from taktline.operators.graph import shortest_paths
-from taktline.operators.joins import lookup
+from taktline.operators.joins import BROADCAST_SETTING, lookup
 from taktline.operators.ranking import drill_down, number_rows, rank_with_ties, top_and_bottom
 from taktline.operators.running import as_of_join
 from taktline.operators.sieve import sieve
 from taktline.operators.slots import BLOCK_SLOTS, fold_slots
+from taktline.session import session_settings
 from tests.support import frame, log_row, rows_of
 
 
@@ -58,9 +59,13 @@ class TestAtScale:
         assert rows_of(joined) == rows_of(rows.join(dimension, "key", how))
         assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
-    def test_keys_that_would_hash_apart_are_refused(self, spark, scores):
-        with pytest.raises(TypeError, match="same type"):
-            lookup(scores, spark.range(3), ["id"])
+    @pytest.mark.parametrize("limit", ["-1", str(2**40)], ids=["salted", "broadcast"])
+    @pytest.mark.parametrize("salt", [None, "n"])
+    def test_keys_of_different_types_meet_on_both_sides_of_the_limit(self, spark, limit, salt):
+        rows = spark.range(900).selectExpr("int(if(id < 600, 1, id)) AS id", "id AS n")
+        with session_settings(spark, {BROADCAST_SETTING: limit}):
+            joined = lookup(rows, spark.range(700), ["id"], salt=salt and F.col(salt))
+            assert rows_of(joined, "n") == [(n,) for n in range(700)]
 
 
 @pytest.mark.parametrize(("words", "most_candidates"), [(2**20, 1001), (8, 10_000)], ids=["roomy", "saturated"])
