@@ -4,7 +4,7 @@ An execution is one run of a task on a bike. Each report carries its whole state
 neither the order of the feed nor a report delivered twice makes a difference.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.metrics import AVG_EXACT_DURATION
@@ -14,49 +14,48 @@ from taktline.operators.sieve import sieve
 from taktline.operators.stacking import stack
 from taktline.operators.tally import tally
 from taktline.session import materialize
+from taktline.sources.corrections import current_reports, latest_state
 from taktline.sources.folder import Folder
 from taktline.sources.revised_table import RevisedTable
+from taktline.sources.schemas import EXECUTION
 from taktline.sources.warehouse import Warehouse
 
-# The start time leads because sorts are quick when the first column tells rows apart, and bike ids all begin alike.
-EXECUTION = ["start_time", "task_date", "task_id", "bike_unit_id"]
-REPORT_ORDER = ["reported_at", "report_id"]
 _POINT = ["task_date", "task_id"]
 
 
-def _latest_state(reports: DataFrame) -> Column:
-    details = (name for name in reports.columns if name not in EXECUTION + REPORT_ORDER)
-    return F.max(F.struct(*REPORT_ORDER, *details)).alias("state")
-
-
-def current_reports(feed: DataFrame) -> DataFrame:
-    """The latest report of each execution. It is an aggregate, so a flood of reports on one shrinks map-side."""
-    return feed.groupBy(*EXECUTION).agg(_latest_state(feed)).select(*EXECUTION, "state.*")
-
-
-def apply_reports(log: DataFrame, reports: DataFrame) -> DataFrame:
-    """The stored log after each of the current ``reports`` has become the only row of its execution.
-
-    ``origin`` is ``replaced`` or ``inserted`` on such rows and null on all others. A stored row that came from a later
-    report stays, and an execution keeps the origin of its first merge.
-    """
+def _split_by_reports(log: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log rows of the executions that are reported on, and all others."""
     reported, passed_by = reports.select(*EXECUTION, F.lit(True).alias("reported")), []
-    if not fits_broadcast(reported):
+    if not fits_broadcast(reported, sparing=log):
         candidates, unreported = sieve(log, reported, EXECUTION)
         log, passed_by = materialize(candidates), [unreported]
     marked = lookup(log, reported, EXECUTION, "left")
-    rivals = stack([reports.withColumn("origin", F.lit(None).cast("string")), marked.where("reported")])
+    return marked.where("reported"), stack([*passed_by, marked.where("reported IS NULL").drop("reported")])
+
+
+def _winners(reported_rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """The one row of each reported execution, with ``origin`` ``replaced`` or ``inserted``.
+
+    A stored row that came from a later report stays, and an execution keeps the origin of its first merge.
+    """
+    rivals = stack([reports.withColumn("origin", F.lit(None).cast("string")), reported_rows])
     origin = F.expr("coalesce(max(origin), if(bool_or(reported), 'replaced', 'inserted')) AS origin")
-    winners = rivals.groupBy(*EXECUTION).agg(_latest_state(reports), origin).select(*EXECUTION, "state.*", "origin")
-    return stack([*passed_by, marked.where("reported IS NULL").drop("reported"), winners])
+    return rivals.groupBy(*EXECUTION).agg(latest_state(reports), origin).select(*EXECUTION, "state.*", "origin")
+
+
+def apply_reports(log: DataFrame, reports: DataFrame) -> DataFrame:
+    """The log after each of the current ``reports`` has become the only row of its execution."""
+    reported_rows, others = _split_by_reports(log, reports)
+    return stack([others, _winners(reported_rows, reports)])
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Merge a feed into the stored log. Only the dates that it touches are read and rewritten."""
+    """Merge a feed into the stored log. Only the dates that it touches are read, and only its own rows are written."""
     warehouse.log.recover()
+    warehouse.log.corrections.recover()
     reports = materialize(current_reports(feed))
-    touched = warehouse.log.read().where(on_dates_of(reports))
-    warehouse.log.rewrite(apply_reports(touched, reports))
+    reported_rows, _ = _split_by_reports(warehouse.log.read().where(on_dates_of(reports)), reports)
+    warehouse.log.corrections.append(_winners(reported_rows, reports))
 
 
 class DurationSeries:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.ingest.audit import repeated_primary_keys
@@ -13,32 +13,10 @@ from taktline.session import concurrently
 from taktline.sources.arrivals import FILES_PER_BATCH, file_stream
 from taktline.sources.folder import Folder
 from taktline.sources.schemas import BASE_TABLES, TASK_LOG
-from taktline.sources.staging import (
-    accepted,
-    check_lines,
-    number_lines,
-    positioned,
-    read_delivery,
-    rejected,
-    scan_text,
-)
+from taktline.sources.staging import accepted, hidden_files, hidden_text, listed_text, read_delivery, receive, rejected
 from taktline.sources.warehouse import LINE_KEY, Warehouse
 
 
-def _table_of_file() -> Column:
-    return F.substring_index("file_name", "/", 1)
-
-
-def _outcome_per_file(files: DataFrame, refused: DataFrame) -> DataFrame:
-    """Counts per file, header-only files included. Every record that was not refused was loaded."""
-    return files.join(refused.groupBy("file_name").count(), "file_name", "left").select(
-        "file_name",
-        _table_of_file().alias("table_name"),
-        F.expr("records - coalesce(count, 0) AS rows_loaded"),
-        F.expr("coalesce(count, 0) AS rows_rejected"),
-    )
-
-
 def bulk_load(
     warehouse: Warehouse, staging_dir: str, tables: Sequence[str] = tuple(BASE_TABLES), namespace: str | None = None
 ) -> DataFrame:
@@ -47,18 +25,17 @@ def bulk_load(
     Bad lines are kept in ``rejected_lines``. Repeated keys are loaded, and listed in ``repeated_keys``. With a
     ``namespace``, the tables are also published to the catalog.
     """
-    spark, staging, in_scope = warehouse.spark, Folder(warehouse.spark, staging_dir), _table_of_file().isin(*tables)
-    deliveries = concurrently(spark, *(partial(read_delivery, staging, name) for name in tables))
-    checked = {name: check_lines(delivery.lines, BASE_TABLES[name]) for name, delivery in zip(tables, deliveries)}
+    spark, staging = warehouse.spark, Folder(warehouse.spark, staging_dir)
+    in_scope = F.substring_index("file_name", "/", 1).isin(*tables)
+    records, files = zip(*concurrently(spark, *(partial(read_delivery, staging, BASE_TABLES[name]) for name in tables)))
     concurrently(
         spark,
-        *(partial(warehouse.tables[name].overwrite, accepted(records)) for name, records in checked.items()),
-        partial(warehouse.rejected_lines.replace_where, in_scope, stack(map(rejected, checked.values()))),
+        *(partial(warehouse.tables[name].overwrite, accepted(rows)) for name, rows in zip(tables, records)),
+        partial(warehouse.rejected_lines.replace_where, in_scope, stack(map(rejected, records))),
     )
-    outcome = _outcome_per_file(stack(delivery.files for delivery in deliveries), warehouse.rejected_lines.read())
     concurrently(
         spark,
-        partial(warehouse.loaded_files.replace_where, in_scope, outcome),
+        partial(warehouse.loaded_files.replace_where, in_scope, stack(files)),
         lambda: warehouse.repeated_keys.overwrite(repeated_primary_keys(warehouse.plant())),
     )
     if namespace:
@@ -74,22 +51,25 @@ def load_new_log_files(warehouse: Warehouse, staging_dir: str, files_per_batch:
     """
     staging, progress = Folder(warehouse.spark, staging_dir), warehouse.folder / "log_load_progress"
 
-    def load_batch(text: DataFrame, batch_id: int) -> None:
-        resumed = not (progress / "begun").mark(str(batch_id))
-        delivery, loaded = number_lines(positioned(text), staging), warehouse.loaded_files.read()
-        lines, files = (rows.join(loaded, "file_name", "left_anti") for rows in delivery)
-        checked, unless_stored = check_lines(lines, TASK_LOG), LINE_KEY if resumed else ()
-        among = on_dates_of(accepted(checked)) if resumed else "true"
+    def load(text: DataFrame, resumed: bool) -> None:
+        records, files = receive(text, staging, TASK_LOG, skip=warehouse.loaded_files.read())
+        unless_stored, among = (LINE_KEY, on_dates_of(accepted(records))) if resumed else ((), "true")
         concurrently(
             text.sparkSession,
-            partial(warehouse.log.append, accepted(checked), unless_stored, among),
-            partial(warehouse.rejected_lines.append, rejected(checked), unless_stored),
+            partial(warehouse.log.append, accepted(records), unless_stored, among),
+            partial(warehouse.rejected_lines.append, rejected(records), unless_stored),
         )
-        warehouse.loaded_files.append(_outcome_per_file(files, warehouse.rejected_lines.read()))
+        warehouse.loaded_files.append(files)
 
-    text = scan_text(file_stream(warehouse.spark, files_per_batch), (staging / TASK_LOG.name).make().path)
-    writer = text.writeStream.foreachBatch(load_batch).option("checkpointLocation", (progress / "stream").path)
+    (staging / TASK_LOG.name).make()
+    arriving = listed_text(file_stream(warehouse.spark, files_per_batch), staging, TASK_LOG)
+    writer = arriving.writeStream.option("checkpointLocation", (progress / "stream").path)
+    writer = writer.foreachBatch(lambda text, batch_id: load(text, not (progress / "begun").mark(str(batch_id))))
     writer.trigger(availableNow=True).start().awaitTermination()
+    if hidden := hidden_files(staging, TASK_LOG):
+        loaded = warehouse.loaded_files.read().where(F.col("file_name").isin(hidden)).collect()
+        if waiting := sorted(set(hidden) - {row.file_name for row in loaded}):
+            load(hidden_text(staging, waiting), resumed=True)
 
 
 def loaded_days(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taktline.session import materialize
 from taktline.sources.folder import Folder
 from taktline.sources.schemas import EMPLOYEE
-from taktline.sources.staging import accepted, check_lines, read_delivery, rejected
+from taktline.sources.staging import accepted, read_delivery, rejected
 from taktline.sources.warehouse import LINE_KEY, Warehouse
 
 
@@ -19,7 +19,7 @@ def merge_roster(warehouse: Warehouse, staging_dir: str) -> DataFrame:
     """
     table = warehouse.tables[EMPLOYEE.name]
     table.recover()
-    checked = check_lines(read_delivery(Folder(warehouse.spark, staging_dir), EMPLOYEE.name).lines, EMPLOYEE)
+    checked = read_delivery(Folder(warehouse.spark, staging_dir), EMPLOYEE).records
     warehouse.rejected_lines.append(rejected(checked), unless_stored=[*LINE_KEY, "line_text"])
 
     record = F.struct(*LINE_KEY, F.struct(*EMPLOYEE.columns).alias("fields"))

@@ -48,7 +48,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._call("listStatus")) if self.exists() else []
 
     def files_through(self, pattern: str) -> list[str]:
-        """The files at any depth whose path from here has a part that matches a glob. Others are never looked at singly."""
+        """The files at any depth whose path from here has a part that matches a glob."""
         hadoop, root, found = self.spark._jvm.org.apache.hadoop.fs, self.absolute_path(), set()
         files = hadoop.Path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
         level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)

@@ -8,8 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taktline.sources.corrections import CORRECTIONS, CORRECTIONS_DDL, corrected
 from taktline.sources.folder import Folder
-from taktline.sources.schemas import OPTIONAL_TABLES, SCHEMAS, column_names
+from taktline.sources.schemas import OPTIONAL_TABLES, SCHEMAS, TASK_LOG, column_names
 from taktline.standards import Line
 
 
@@ -27,12 +28,21 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet().where("false")
 
 
+def with_corrections(log: DataFrame, data_dir: str) -> DataFrame:
+    """The log as corrected by live reports, if the folder holds any that have not been folded into it."""
+    stored = Folder(log.sparkSession, table_path(data_dir, CORRECTIONS))
+    if not any(name.startswith("origin=") for name in stored.names()):
+        return log
+    return corrected(log, read_parquet(log.sparkSession, stored.path, CORRECTIONS_DDL))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``. An optional table that is missing is empty."""
     path = table_path(data_dir, name)
     if name in OPTIONAL_TABLES and not Folder(spark, path).exists():
         return no_rows(spark, SCHEMAS[name])
-    return read_parquet(spark, path, SCHEMAS[name])
+    rows = read_parquet(spark, path, SCHEMAS[name])
+    return with_corrections(rows, data_dir) if name == TASK_LOG.name else rows
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,12 @@
 """A Parquet table that is kept current by writing only the rows that changed."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.operators.filters import dates_of
 from taktline.operators.stacking import stack
 from taktline.sources.folder import Folder
 from taktline.sources.plant import no_rows
@@ -36,15 +38,11 @@ class RevisedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a revision was written."""
-        return self.find(None, self.next_revision() if before is None else before)
+        parts = self._parts(self.next_revision() if before is None else before)
+        return self._newest(self._scan(parts), len(parts))
 
-    def find(self, keys: DataFrame | None, before: int, where: Column | str = "true") -> DataFrame:
-        """Like ``read`` for some keys only. ``where``, a condition on key columns, lets the scan skip row groups."""
-        parts = self._parts(before)
-        rows = self._scan(parts).where(where)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        if len(parts) > 1:
+    def _newest(self, rows: DataFrame, parts: int) -> DataFrame:
+        if parts > 1:
             values = F.struct(*(name for name in self.columns if name not in self.key))
             rows = rows.groupBy(*self.key).agg(F.max_by(values, "revision").alias("newest")).select(
                 *self.key, "newest.*"
@@ -56,8 +54,12 @@ class RevisedTable:
 
     def write(self, changed: DataFrame, revision: int) -> None:
         """Store the new state of the changed rows. Revisions are numbered from 0 without gaps."""
-        self._save(changed, f"revision={revision}")
+        self._save(changed.selectExpr(*self.columns), f"revision={revision}")
         if self.key and revision and revision % SNAPSHOT_EVERY == 0:
+            self._snapshot(revision)
+
+    def _snapshot(self, revision: int) -> None:
+        if not self._is_complete(f"snapshot={revision}"):
             self._save(self.read(revision + 1), f"snapshot={revision}")
 
     def _parts(self, before: int) -> list[str]:
@@ -75,7 +77,7 @@ class RevisedTable:
         return (self.folder / part / "_SUCCESS").exists()
 
     def _save(self, rows: DataFrame, part: str) -> None:
-        writer = rows.selectExpr(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet((self.folder / part).path)
 
     def _scan(self, parts: list[str]) -> DataFrame:
@@ -86,3 +88,50 @@ class RevisedTable:
             reader.parquet((self.folder / part).path).withColumn("revision", F.lit(int(part.partition("=")[2])))
             for part in parts
         )
+
+
+class DailyTable(RevisedTable):
+    """A revised table whose key holds ``task_date``, and whose work follows the dates touched instead of all history.
+
+    A snapshot rewrites only the dates that have changed since the last one, each into a folder of its own. What it
+    stores under its name is just the list of the folders that hold every date's rows.
+    """
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.find(None, self.next_revision() if before is None else before)
+
+    def find(self, keys: DataFrame | None, before: int, dates: Sequence[date] | None = None) -> DataFrame:
+        """Like ``read`` for some keys on some dates only."""
+        parts = self._parts(before)
+        wanted = F.lit(True) if dates is None else F.col("task_date").isin(list(dates))
+        rows = self._scan([part for part in parts if part.startswith("revision=")]).where(wanted)
+        if self._has_index(parts):
+            paths = ((self.folder / day.folder).path for day in self._index(parts).where(wanted).collect())
+            days = self.folder.spark.read.schema(self.ddl).parquet(*paths)
+            rows = stack([rows, days.withColumn("revision", F.lit(-1))])
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        return self._newest(rows, len(parts))
+
+    def write(self, changed: DataFrame, revision: int) -> None:
+        """In date order, the files let later batches skip the days that they have no rows of."""
+        super().write(changed.sortWithinPartitions("task_date"), revision)
+
+    @staticmethod
+    def _has_index(parts: list[str]) -> bool:
+        return bool(parts) and parts[-1].startswith("snapshot=")
+
+    def _index(self, parts: list[str]) -> DataFrame:
+        paths = [(self.folder / parts[-1]).path] if self._has_index(parts) else []
+        return self.folder.spark.read.schema("task_date date, folder string").parquet(*paths)
+
+    def _snapshot(self, revision: int) -> None:
+        if self._is_complete(f"snapshot={revision}"):
+            return
+        parts, days = self._parts(revision + 1), f"days={revision}"
+        touched = dates_of(self._scan([part for part in parts if part.startswith("revision=")]))
+        rows = self.find(None, revision + 1, touched).withColumn("day", F.col("task_date"))
+        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet((self.folder / days).path)
+        written = self.folder.spark.read.schema(self.ddl).parquet((self.folder / days).path)
+        moved = written.selectExpr("task_date", f"'{days}/day=' || task_date AS folder").distinct()
+        self._save(self._index(parts).where(~F.col("task_date").isin(touched)).union(moved), f"snapshot={revision}")

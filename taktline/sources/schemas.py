@@ -72,6 +72,11 @@ TASK_LOG = Table(
     key=("bike_unit_id", "task_id"),
 )
 
+# An execution is one run of a task on a bike. The start time leads because sorts are quick when the first column tells
+# rows apart, and bike ids all begin alike.
+EXECUTION = ["start_time", "task_date", "task_id", "bike_unit_id"]
+REPORT_ORDER = ["reported_at", "report_id"]
+
 BASE_TABLES = {table.name: table for table in (DEPARTMENT, EMPLOYEE, ASSEMBLY_TASK, TASK_LOG)}
 
 SCHEMAS = {
@@ -87,6 +92,7 @@ SCHEMAS = {
         "request_id bigint, asked_at timestamp_ntz, topic string, period_name string, "
         "task_id string, employee_id string, dept_id string"
     ),
+    "manager_question": "conversation_id bigint, turn int, asked_at timestamp_ntz, question string",
     "mention": "mention_id bigint, entity_kind string, phrase string",
     "entity_alias": "alias_text string, entity_kind string, entity_id string",
 }

@@ -3,83 +3,127 @@
 A file lies under the name of its table (``task_log/monday.csv``), starts with one header line and holds one record per
 line. Spark's CSV reader cannot say why a line is bad, takes only one spelling of null and trims blank lines away, so
 lines are read as text and split by column expressions.
+
+A file is known by its path within the staging folder. A sender whose file names cannot stand in a path may stage them
+under others, and list both in a table ``file_names.parquet`` of ``staged_name`` and ``file_name`` in that folder.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from taktline.session import materialize
+from taktline.operators.joins import broadcast_if_small
+from taktline.session import materialize, scratch_folder
 from taktline.sources.folder import Folder
+from taktline.sources.plant import read_parquet
 from taktline.sources.schemas import Field, Table
 
 # The field texts that mean null, quoted or not.
 NULL_TEXTS = ("", "NULL", "null")
 
+NAME_TABLE = "file_names.parquet"
+
+# Spark's file listing passes over files and folders whose names begin like this.
+_HIDDEN = "[_.]"
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?\z"
 
 
 class Delivery(NamedTuple):
-    """Staged files, named relative to the staging folder."""
+    """Staged files of one table."""
 
-    lines: DataFrame
-    """``(file_name, line_no, line_text)``."""
+    records: DataFrame
+    """As from ``check_lines``, but only a bad line keeps its ``line_text``."""
     files: DataFrame
-    """``(file_name, records)``: how many lines are neither the header nor empty."""
+    """``(file_name, table_name, rows_loaded, rows_rejected)``, header-only files included."""
+
+
+def _path_within(folder: Folder) -> Column:
+    path = F.expr("url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))")
+    return F.substr(path, F.lit(len(folder.absolute_path().rstrip("/")) + 2))
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
-    """The lines of all files under ``source``, with their path and the offset of their split."""
-    return reader.text(source, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+def _scan(reader: DataFrameReader | DataStreamReader, source: str | list[str], name: Column) -> DataFrame:
+    return reader.text(source, lineSep="\n", recursiveFileLookup=True).select(
+        name.alias("staged_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
 
 
-def positioned(text: DataFrame) -> DataFrame:
-    """Add a ``position`` that counts up within each split, which one task reads in order."""
-    return text.withColumn("position", F.monotonically_increasing_id())
+def listed_text(reader: DataFrameReader | DataStreamReader, staging: Folder, table: Table) -> DataFrame:
+    """The lines of a table's files that Spark's listing finds, each with its ``staged_name`` and ``split``."""
+    source = staging / table.name
+    text = _scan(reader, source.path if source.exists() else [], _path_within(staging))
+    return text.where(~F.col("staged_name").rlike(f"/{_HIDDEN}"))
+
+
+def hidden_files(staging: Folder, table: Table) -> list[str]:
+    """The paths of the table's other files within the staging folder."""
+    return [f"{table.name}/{name}" for name in (staging / table.name).files_through(f"{_HIDDEN}*")]
+
 
+def hidden_text(staging: Folder, names: list[str]) -> DataFrame:
+    """Like ``listed_text`` for hidden files. Spark reads them from copies whose names begin with an extra letter."""
+    copies = Folder(staging.spark, scratch_folder(staging.spark, "unhidden"))
+    for name in names:
+        (staging / name).copy_to(copies / f"x{name.replace('/', '/x')}")
+    original = F.regexp_replace(_path_within(copies), "(^|/)x", "$1")
+    return _scan(staging.spark.read, copies.path if names else [], original)
 
-def number_lines(lines: DataFrame, staging: Folder) -> Delivery:
-    """Number ``positioned`` lines within their files, without shuffling them.
 
-    One pass counts the lines of each split; the next adds the count of the splits before it to a line's position. So a
-    file of any size is read in parallel. The splits must be the same in both passes, as those of a stream's batch are.
+def receive(text: DataFrame, staging: Folder, table: Table, skip: DataFrame | None = None) -> Delivery:
+    """Check and number the lines of ``text``, but for files whose ``file_name`` is in ``skip``.
+
+    The text is read and parsed once. One task reads a split in order, so a line's number is its position there plus the
+    lines of the splits before. A file of any size is thus read in parallel, and only the table of splits is sorted.
     """
-    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    path = F.expr("url_decode(replace(regexp_replace(file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))")
-    splits = materialize(
-        lines.groupBy("file_path", "split")
+    parsed = _parse(text.withColumn("position", F.monotonically_increasing_id()), table)
+    lines = materialize(parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
+
+    def after_header(condition: str) -> Column:
+        return F.expr(f"count_if({condition}) - int(split = 0 AND min_by({condition}, position))")
+
+    earlier = Window.partitionBy("staged_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("staged_name", "split")
         .agg(
             F.min("position").alias("first"),
             F.count("*").alias("lines"),
-            F.expr("count_if(line_text != '') - int(split = 0 AND min_by(line_text != '', position)) AS records"),
+            after_header("reason IS NULL").alias("good"),
+            after_header("nvl(line_text != '', false)").alias("bad"),
         )
-        .withColumn("file_name", F.substr(path, F.lit(len(staging.absolute_path().rstrip("/")) + 2)))
         .withColumn("offset", F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first"))
     )
-    numbered = lines.join(splits, ["file_path", "split"])
+    splits = _with_file_name(splits, staging)
+    splits = materialize(splits if skip is None else splits.join(skip, "file_name", "left_anti"))
+    numbered = lines.join(broadcast_if_small(splits), ["staged_name", "split"]).selectExpr(
+        "file_name", "position + offset AS line_no", "line_text", *table.columns, "reason"
+    )
+    counts = F.sum("good").alias("rows_loaded"), F.sum("bad").alias("rows_rejected")
     return Delivery(
-        lines=numbered.selectExpr("file_name", "position + offset AS line_no", "line_text"),
-        files=splits.groupBy("file_name").agg(F.sum("records").alias("records")),
+        records=numbered.where("line_no != 1 AND NOT line_text <=> ''"),
+        files=splits.groupBy("file_name", F.lit(table.name).alias("table_name")).agg(*counts),
     )
 
 
-def read_delivery(staging: Folder, table: str) -> Delivery:
-    """The files of one table that are in the staging folder now."""
+def _with_file_name(splits: DataFrame, staging: Folder) -> DataFrame:
+    if not (staging / NAME_TABLE).exists():
+        return splits.withColumn("file_name", F.col("staged_name"))
+    names = read_parquet(staging.spark, (staging / NAME_TABLE).path, "staged_name string, file_name string").distinct()
+    return splits.join(names, "staged_name", "left").withColumn("file_name", F.coalesce("file_name", "staged_name"))
+
+
+def read_delivery(staging: Folder, table: Table) -> Delivery:
+    """The files of one table that are in the staging folder now, whatever their names."""
     if not staging.exists():
         raise FileNotFoundError(f"there is no staging folder {staging.path}")
-    source = staging / table
-    text = scan_text(staging.spark.read, [source.path] if source.exists() else [])
-    # How Spark splits files depends on the executors that it has at that moment, so the lines are read once and kept.
-    return number_lines(materialize(positioned(text)), staging)
+    text, hidden = listed_text(staging.spark.read, staging, table), hidden_files(staging, table)
+    return receive(text.union(hidden_text(staging, hidden)) if hidden else text, staging, table)
 
 
 def _fields() -> str:
@@ -107,27 +151,32 @@ def _broken_rule(field: Field, text: str) -> str:
     return f"CASE {' '.join(f'WHEN {condition} THEN {rule}' for condition, rule in rules.items())} END"
 
 
-def check_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The records of one table's files: the line, its typed columns, and ``reason``, which is null for a good line.
-
-    A reason lists every ``column:rule`` that the line breaks, or is ``*:field_count``. Headers and empty lines are
-    skipped.
-    """
+def _parse(lines: DataFrame, table: Table) -> DataFrame:
+    """Add the table's typed columns and the ``reason`` to rows with a ``line_text``."""
     texts = {field: f"_{field.name}" for field in table.fields}
     faults = ", ".join(f"'{field.name}:' || {_broken_rule(field, text)}" for field, text in texts.items())
     reason = f"if(size(fields) = {len(texts)}, nullif(concat_ws(',', {faults}), ''), '*:field_count')"
     return (
-        lines.where(F.col("file_name").startswith(f"{table.name}/") & F.expr("line_no != 1 AND line_text != ''"))
-        .selectExpr("*", f"{_fields()} AS fields")
+        lines.selectExpr("*", f"{_fields()} AS fields")
         .selectExpr("*", *(f"get(fields, {i}) AS _{i}" for i in range(len(texts))))
         .selectExpr("*", *(f"if(_{i} IN {NULL_TEXTS}, NULL, _{i}) AS {text}" for i, text in enumerate(texts.values())))
         .selectExpr("*", *(f"{_typed(field, text)} AS {field.name}" for field, text in texts.items()))
         # A filter cannot be pushed through a generator. Otherwise one on the reason would parse the line anew for
         # every mention of a field.
-        .selectExpr("file_name", "line_no", "line_text", *table.columns, f"explode(array({reason})) AS reason")
+        .selectExpr(*lines.columns, *table.columns, f"explode(array({reason})) AS reason")
     )
 
 
+def check_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """The records of one table's files: the line, its typed columns, and ``reason``, which is null for a good line.
+
+    A reason lists every ``column:rule`` that the line breaks, or is ``*:field_count``. Headers and empty lines are
+    skipped.
+    """
+    own = F.col("file_name").startswith(f"{table.name}/") & F.expr("line_no != 1 AND line_text != ''")
+    return _parse(lines.where(own).select("file_name", "line_no", "line_text"), table)
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").drop("line_text", "reason")
 

@@ -28,12 +28,18 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows; it is created empty if it is missing."""
+        return self._stored()
+
+    def _stored(self) -> DataFrame:
         return read_parquet(self.folder.spark, self.folder.make().path, self.ddl)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that come from elsewhere."""
+        """Replace the whole table. If the new rows cannot be computed, the old ones stay."""
         self.recover()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder.path)
+        if self.folder.names():
+            self._swap_in(rows, whole=True)
+        else:
+            self._writer(rows).mode("append").parquet(self.folder.path)
 
     def append(self, rows: DataFrame, unless_stored: Sequence[str] = (), among: Column | str = "true") -> None:
         """Add rows, leaving out those whose values in ``unless_stored`` are stored already. So a retry adds nothing.
@@ -43,30 +49,33 @@ class StoredTable:
         self.recover()
         if unless_stored:
             key = F.struct(*unless_stored)
-            rows = rows.join(self.read().where(among).select(key.alias("_held")), key == F.col("_held"), "left_anti")
+            held = self._stored().where(among).select(key.alias("_held"))
+            rows = rows.join(held, key == F.col("_held"), "left_anti")
         # With an attempt id of its own, the commit cannot pick up task output that a killed append left behind.
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.folder.path)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into (or all of an unpartitioned table) with those rows.
+        """Replace the partitions that ``rows`` fall into (or all of an unpartitioned table) with those rows."""
+        self._swap_in(rows, whole=False)
 
-        The rows usually derive from the table itself, and swapping folders is not atomic. So they are first written
-        in full beside the table; if the swap is cut short, ``recover`` repeats it from that copy.
+    def _swap_in(self, rows: DataFrame, whole: bool) -> None:
+        """Write the rows in full beside the table, since they may derive from it and swapping folders is not atomic.
+
+        If the swap is cut short, ``recover`` repeats it from that copy.
         """
         change = OwnFolder(self._rewrites)
         self._conform(rows).write.parquet((change / "rows").path)
+        if whole:
+            change.mark("whole")
         change.mark("ready")
         self._publish(change)
         change.discard(first="ready")
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Replace the rows of an unpartitioned table that meet ``condition``."""
+        """Replace the rows of a small table that meet ``condition``."""
         self.recover()
-        if self.folder.exists():
-            self.rewrite(self.read().where(~condition).unionByName(rows))
-        else:
-            self.overwrite(rows)
+        self.overwrite(self.read().where(~condition).unionByName(rows))
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped half-way. Call this before reading rows that are to be rewritten."""
@@ -77,7 +86,8 @@ class StoredTable:
 
     def _publish(self, change: Folder) -> None:
         rows = read_parquet(self.folder.spark, (change / "rows").path, self.ddl)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        scope = "static" if (change / "whole").exists() else "dynamic"
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(self.folder.path)
         change.mark("published")
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taktline.operators.filters import dates_of
 from taktline.session import concurrently
+from taktline.sources.corrections import CORRECTIONS, CORRECTIONS_DDL
 from taktline.sources.folder import Folder
-from taktline.sources.plant import Plant
+from taktline.sources.plant import Plant, table_path, with_corrections
 from taktline.sources.schemas import BASE_TABLES, TASK_LOG
 from taktline.sources.stored_table import StoredTable
 from taktline.standards import Line
@@ -17,6 +20,38 @@ _FROM_FILE = "file_name string, line_no bigint"
 _FROM_REPORT = "origin string, reported_at timestamp_ntz, report_id bigint"
 
 
+class StoredLog(StoredTable):
+    """The log, partitioned by date, and the ``corrections`` that are read on top of it."""
+
+    def __init__(self, data: Folder):
+        folder = Folder(data.spark, table_path(data.path, TASK_LOG.name))
+        super().__init__(folder, f"{TASK_LOG.ddl}, {_FROM_FILE}, {_FROM_REPORT}", partition="task_date")
+        self.corrections = StoredTable.named(data, CORRECTIONS, CORRECTIONS_DDL, partition="origin")
+        self._data = data
+
+    def read(self) -> DataFrame:
+        return with_corrections(super().read(), self._data.path)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        super().overwrite(rows)
+        self._forget_corrections()
+
+    def compact(self) -> None:
+        """Fold the corrections into the dates that they touch. Do so before they outgrow a broadcast.
+
+        Corrections change nothing in a log that holds them already, so a stop at any point does no harm.
+        """
+        self.recover()
+        self.corrections.recover()
+        if self.corrections.folder.exists() and (dates := dates_of(self.corrections.read())):
+            self.rewrite(self.read().where(F.col("task_date").isin(dates)))
+            self._forget_corrections()
+
+    def _forget_corrections(self) -> None:
+        if self.corrections.folder.exists():
+            self.corrections.overwrite(self.corrections.read().limit(0))
+
+
 class Warehouse:
     """A folder of Parquet tables. It is laid out as ``Plant.read`` expects, with the log partitioned by date."""
 
@@ -25,7 +60,7 @@ class Warehouse:
         self.folder = Folder(spark, path)
         self.line = line
         table = partial(StoredTable.named, self.folder)
-        self.log = table(TASK_LOG.name, f"{TASK_LOG.ddl}, {_FROM_FILE}, {_FROM_REPORT}", partition="task_date")
+        self.log = StoredLog(self.folder)
         self.tables = {
             name: self.log if base is TASK_LOG else table(name, f"{base.ddl}, {_FROM_FILE}")
             for name, base in BASE_TABLES.items()
@@ -50,8 +85,10 @@ class Warehouse:
     def publish(self, namespace: str) -> None:
         """Create or replace the base tables in a namespace of the session's catalog. Call it again after a load.
 
-        The tables are external, so replacing their definitions touches no file.
+        The tables are external, so replacing their definitions touches no file. They know no corrections, so the log
+        is compacted first.
         """
+        self.log.compact()
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [namespace, self.folder.uri()])
         for name, stored in self.tables.items():
             table = f"{namespace}.{name}"

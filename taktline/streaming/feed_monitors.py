@@ -1,21 +1,21 @@
 """Monitors of the live feed, in which a later report on an execution replaces the earlier ones."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.facts import moment, moment_of, with_facts
 from taktline.functions.metrics import utilization_pct
-from taktline.ingest.feed import EXECUTION, current_reports
-from taktline.operators.filters import on_dates_of
+from taktline.operators.filters import dates_of
 from taktline.operators.joins import lookup, with_optional_department
 from taktline.operators.stacking import stack
+from taktline.sources.corrections import current_reports
 from taktline.sources.folder import Folder
-from taktline.sources.plant import Plant
-from taktline.sources.revised_table import RevisedTable
-from taktline.sources.schemas import SCHEMAS, column_names
-from taktline.sources.stored_table import StoredTable
+from taktline.sources.plant import Plant, read_parquet
+from taktline.sources.revised_table import DailyTable, RevisedTable
+from taktline.sources.schemas import EXECUTION, SCHEMAS, column_names
 from taktline.standards import Thresholds
 from taktline.streaming.monitor import Monitor
 
@@ -33,18 +33,17 @@ class _Ledger:
 
     def __init__(self, folder: Folder):
         ddl = f"{_EXECUTION_DDL}, report struct<{_REPORT_DDL}>, previous struct<{_REPORT_DDL}>"
-        self.table = RevisedTable(folder, ddl, key=EXECUTION)
+        self.table = DailyTable(folder, ddl, key=EXECUTION)
 
-    def record(self, reports: DataFrame, batch_id: int, on_their_dates: Column) -> DataFrame:
+    def record(self, reports: DataFrame, batch_id: int, dates: list[date]) -> DataFrame:
         """Store the reports. Returns each execution's new state with ``sign`` 1 and its old one with ``sign`` -1."""
-        stored = self.table.find(reports, batch_id, on_their_dates).withColumn("previous", F.col("report"))
+        stored = self.table.find(reports, batch_id, dates).withColumn("previous", F.col("report"))
         merged = (
             stack([stored, reports.select(*EXECUTION, F.struct(*column_names(_REPORT_DDL)).alias("report"))])
             .groupBy(*EXECUTION)
             .agg(F.max("report").alias("report"), F.max("previous").alias("previous"))
         )
-        # In date order, the files let later batches skip the days that they do not report on.
-        self.table.write(merged.sortWithinPartitions("task_date"), batch_id)
+        self.table.write(merged, batch_id)
         signed = self.table.changed_in(batch_id).selectExpr(
             *EXECUTION, "stack(2, 1, report, -1, previous) AS (sign, state)"
         )
@@ -54,7 +53,7 @@ class _Ledger:
 def _correctable_totals(
     feed: DataFrame,
     folder: Folder,
-    totals: RevisedTable,
+    totals: DailyTable,
     with_owner: Callable[[DataFrame], DataFrame],
     changes: list[str],
     derived: dict[str, Column],
@@ -63,10 +62,10 @@ def _correctable_totals(
     ledger = _Ledger(folder / "ledger")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        on_their_dates = on_dates_of(batch)
-        amounts = ledger.record(with_owner(batch), batch_id, on_their_dates).selectExpr(*changes)
+        dates = dates_of(batch)
+        amounts = ledger.record(with_owner(batch), batch_id, dates).selectExpr(*changes)
         sums = (F.sum(name).alias(name) for name in amounts.columns if name not in totals.key)
-        updated = stack([amounts, totals.find(amounts, batch_id, on_their_dates)]).groupBy(*totals.key).agg(*sums)
+        updated = stack([amounts, totals.find(amounts, batch_id, dates)]).groupBy(*totals.key).agg(*sums)
         totals.write(updated.withColumns(derived), batch_id)
 
     return Monitor(feed, step, totals, folder, output_mode="append")
@@ -75,7 +74,7 @@ def _correctable_totals(
 def dept_throughput(feed: DataFrame, target: str, plant: Plant) -> Monitor:
     """Each department's started, finished and late tasks per date and hour of their start."""
     folder = Folder(feed.sparkSession, target)
-    totals = RevisedTable(
+    totals = DailyTable(
         folder / "result",
         "task_date date, start_hour int, dept_id string, "
         "tasks_started bigint, tasks_finished bigint, tasks_late bigint",
@@ -102,7 +101,7 @@ def dept_throughput(feed: DataFrame, target: str, plant: Plant) -> Monitor:
 def employee_utilization(feed: DataFrame, target: str, plant: Plant, thresholds: Thresholds = Thresholds()) -> Monitor:
     """Each known employee's share of the day's shift so far; ``breached`` marks it under the limit."""
     folder = Folder(feed.sparkSession, target)
-    totals = RevisedTable(
+    totals = DailyTable(
         folder / "result",
         "employee_id string, task_date date, tasks_started bigint, active_minutes bigint, "
         "utilization_pct double, breached boolean",
@@ -133,7 +132,7 @@ def open_tasks(feed: DataFrame, target: str) -> Monitor:
     whole by each batch.
     """
     folder = Folder(feed.sparkSession, target)
-    last_batch = StoredTable(folder / "last_batch", SCHEMAS["task_feed"])
+    last_batch = (folder / "last_batch").path
     clock = RevisedTable(folder / "clock", "reported_at timestamp_ntz")
     table = RevisedTable(
         folder / "result",
@@ -142,8 +141,8 @@ def open_tasks(feed: DataFrame, target: str) -> Monitor:
 
     def step(batch: DataFrame, batch_id: int) -> None:
         # The batch is read three times, and each reading would otherwise run the stateful aggregate again.
-        last_batch.overwrite(batch)
-        changed = last_batch.read()
+        batch.write.mode("overwrite").parquet(last_batch)
+        changed = read_parquet(folder.spark, last_batch, SCHEMAS["task_feed"])
         clock.write(stack([changed, clock.read(batch_id)]).agg(F.max("reported_at").alias("reported_at")), batch_id)
         now = clock.read(batch_id + 1).select(moment_of("reported_at")).scalar()
         still_open = table.read(batch_id).join(changed, EXECUTION, "left_anti")

@@ -1,16 +1,16 @@
-"""Monitors of the task log, whose rows are only ever added. Their running totals live in Spark's state store."""
+"""Monitors of the task log, whose rows are only ever added."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.facts import completed_bike, moment, on_time, timestamp_at
 from taktline.functions.metrics import ON_TIME_PCT
-from taktline.operators.filters import TRAILING_DAYS
+from taktline.operators.filters import TRAILING_DAYS, dates_of
 from taktline.operators.joins import with_task_name
 from taktline.operators.stacking import stack
 from taktline.sources.folder import Folder
 from taktline.sources.plant import Plant
-from taktline.sources.revised_table import RevisedTable
+from taktline.sources.revised_table import DailyTable, RevisedTable
 from taktline.standards import Line, Thresholds
 from taktline.streaming.monitor import Monitor
 
@@ -18,27 +18,25 @@ from taktline.streaming.monitor import Monitor
 def daily_output(log: DataFrame, target: str, line: Line = Line(), thresholds: Thresholds = Thresholds()) -> Monitor:
     """Each logged day's completed bikes against the daily target.
 
-    The state remembers in which batch a bike was first completed on a day, and only that batch counts it. Unlike
-    ``dropDuplicates``, an aggregate does this map-side first, so a flood of copies does not land on one task.
+    Every completion is stored under the number of the batch that first brought it, and only that batch counts it. No
+    clock has a say, and a flood of copies shrinks map-side.
     """
-    folder, goal = Folder(log.sparkSession, target), thresholds.daily_bikes
+    folder, goal, key = Folder(log.sparkSession, target), thresholds.daily_bikes, ["task_date", "bike"]
     table = RevisedTable(folder / "result", "task_date date, bikes_completed bigint, breached boolean, gap_pct double")
-    # In a stream this is the time at which the batch was planned, and a replayed batch gets the same one.
-    batch_time = F.current_timestamp()
-    first_sightings = (
-        log.select("task_date", completed_bike(line.final_task).alias("bike"), batch_time.alias("seen"))
-        .groupBy("task_date", "bike")
-        .agg(F.min("seen").alias("first_seen"))
-        .where(F.col("first_seen") == batch_time)
-    )
+    completions = DailyTable(folder / "completions", "task_date date, bike string, batch_id int", key)
 
-    def add(new: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.where("bike IS NOT NULL").distinct()
+        first_seen = seen.join(completions.find(None, batch_id, dates_of(batch)), key, "left_anti")
+        completions.write(first_seen.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        new = stack([completions.changed_in(batch_id), batch.select("task_date")])
         bikes = F.coalesce(F.sum("bikes_completed"), F.lit(0)) + F.count("bike")
         gap = F.try_divide(100 * (bikes - goal), F.lit(goal))
         figures = bikes.alias("bikes_completed"), (bikes < goal).alias("breached"), gap.alias("gap_pct")
         table.write(stack([new, table.read(batch_id)]).groupBy("task_date").agg(*figures), batch_id)
 
-    return Monitor(first_sightings, add, table, folder)
+    rows = log.select("task_date", completed_bike(line.final_task).alias("bike"))
+    return Monitor(rows, add, table, folder, output_mode="append")
 
 
 def task_on_time(log: DataFrame, target: str, plant: Plant, thresholds: Thresholds = Thresholds()) -> Monitor:

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import re
 from datetime import date
 
 import pytest
@@ -13,11 +14,11 @@ from taktline.ingest.roster import merge_roster
 from taktline.session import session_settings
 from taktline.sources.folder import Folder
 from taktline.sources.schemas import EMPLOYEE, TASK_LOG
-from taktline.sources.staging import accepted, check_lines, read_delivery
+from taktline.sources.staging import accepted, check_lines, listed_text, read_delivery, receive
 from taktline.sources.stored_table import StoredTable
 from taktline.sources.warehouse import Warehouse
 from tests.odd_plant import EMPLOYEES, LOG_LINES, STAGED_FILES
-from tests.support import Stop, frame, log_row, plant_of, rows_of, write_files
+from tests.support import Stop, frame, log_row, physical_plan, plant_of, rows_of, write_files
 
 GOOD, BAD = LOG_LINES[0], "2024-01-02,08:00:00"
 
@@ -36,9 +37,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     lines = [f"line {n}" * (n % 4) for n in range(1, 1500)]
     staging = write_files(tmp_path, {"task_log/unix.csv": "\n".join(lines), "task_log/ö dos.csv": "\r\n".join(lines)})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = rows_of(read_delivery(Folder(spark, staging), "task_log").lines)
+        numbered = rows_of(read_delivery(Folder(spark, staging), TASK_LOG).records, "file_name", "line_no", "line_text")
     names = ["task_log/unix.csv", "task_log/ö dos.csv"]
-    assert numbered == [(name, n, text) for name in names for n, text in enumerate(lines, start=1)]
+    assert numbered == [(name, n, text) for name in names for n, text in enumerate(lines[1:], start=2) if text]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -95,6 +96,30 @@ def test_bulk_load_fills_the_tables_and_a_rerun_leaves_them_the_same(spark, ware
     ]
 
 
+def test_files_that_spark_would_hide_are_loaded_once_like_any_other(spark, tmp_path):
+    names = ["a.csv", "_x.csv", ".x.csv", "_dir/x.csv", "deep/.er/_x.csv", "_day=1/x.csv", "n" * 196 + ".csv"]
+    files = {f"task_log/{name}": f"header\n{GOOD}\n{BAD}" for name in names}
+    wanted = sorted((name, "task_log", 1, 1) for name in files)
+    files |= {f"employee/{name}": f"header\nE{n},A,B,{n}@plant.example,,," for n, name in enumerate(names)}
+    staging = write_files(tmp_path / "staging", files | {"task_log/_SUCCESS": ""})
+    at_once, one_by_one = (Warehouse(spark, str(tmp_path / name)) for name in ("at once", "one by one"))
+
+    assert rows_of(bulk_load(at_once, staging, ["task_log"])) == wanted
+    for warehouse in (at_once, one_by_one, one_by_one):
+        load_new_log_files(warehouse, staging)
+        assert rows_of(warehouse.loaded_files.read()) == wanted
+        assert rows_of(warehouse.log.read(), "file_name", "line_no") == [(row[0], 2) for row in wanted]
+    assert merge_roster(one_by_one, staging).count() == len(names)
+
+
+def test_lines_are_parsed_once_and_never_shuffled_by_file(spark, odd_staging, like_a_cluster):
+    staging = Folder(spark, odd_staging)
+    loaded = frame(spark, [("task_log/2024/blank_header.csv",)], "file_name string")
+    records, files = receive(listed_text(spark.read, staging, TASK_LOG), staging, TASK_LOG, skip=loaded)
+    assert not re.search(r"Scan text|regexp_extract_all|hashpartitioning\(file_name", physical_plan(records))
+    assert (records.count(), files.count()) == (12, 2)
+
+
 def test_a_mistyped_staging_folder_empties_no_table(warehouse, odd_plant, tmp_path):
     warehouse.copy_from(odd_plant, "employee")
     with pytest.raises(FileNotFoundError):

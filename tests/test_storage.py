@@ -48,24 +48,42 @@ def stored_log(warehouse: Warehouse) -> list[tuple]:
 
 @pytest.mark.parametrize("feeds", [(OLDER, NEWER, NEWER), (NEWER, OLDER)])
 def test_the_order_and_repetition_of_feeds_do_not_matter(spark, warehouse, feeds):
-    quiet = Path(warehouse.log.folder.path, f"task_date={QUIET_DAY}")
-    untouched = sorted(quiet.iterdir())
+    untouched = sorted(Path(warehouse.log.folder.path).rglob("*"))
     for feed in feeds:
         merge_feed(warehouse, frame(spark, feed, "task_feed"))
     assert stored_log(warehouse) == MERGED
+    assert rows_of(warehouse.plant().log, "task_date", "task_id", "employee_id") == [row[:3] for row in MERGED]
+    assert sorted(Path(warehouse.log.folder.path).rglob("*")) == untouched
+
+
+def test_compaction_rewrites_only_corrected_dates_and_older_reports_still_lose(spark, warehouse):
+    quiet = Path(warehouse.log.folder.path, f"task_date={QUIET_DAY}")
+    untouched = sorted(quiet.iterdir())
+    merge_feed(warehouse, frame(spark, NEWER, "task_feed"))
+    warehouse.log.compact()
+    assert not any("corrections" in file.rpartition("/task_log")[2] for file in warehouse.plant().log.inputFiles())
+    merge_feed(warehouse, frame(spark, OLDER, "task_feed"))
+    assert stored_log(warehouse) == MERGED
     assert sorted(quiet.iterdir()) == untouched
 
 
-def test_a_merge_that_stops_with_a_date_half_swapped_is_completed_by_the_next(spark, warehouse, monkeypatch):
+def test_a_reload_forgets_the_corrections_of_the_old_log(spark, warehouse):
+    merge_feed(warehouse, frame(spark, NEWER, "task_feed"))
+    warehouse.copy_from(plant_of(spark, task_log=LOG[:1]), "task_log")
+    assert stored_log(warehouse) == MERGED[:1]
+
+
+def test_a_compaction_that_stops_with_a_date_half_swapped_is_completed_by_the_next_merge(spark, warehouse, monkeypatch):
     def lose_the_old_rows_then_stop(table, _change):
         for file in Path(table.folder.path, f"task_date={BUSY_DAY}").iterdir():
             file.unlink()
         raise Stop
 
+    merge_feed(warehouse, frame(spark, NEWER, "task_feed"))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(StoredTable, "_publish", lose_the_old_rows_then_stop)
-        merge_feed(warehouse, frame(spark, NEWER, "task_feed"))
-    assert stored_log(warehouse) == MERGED[:1]
+        warehouse.log.compact()
+    assert stored_log(warehouse) == [row for row in MERGED if row[1] != "T2"]
     merge_feed(warehouse, frame(spark, NEWER, "task_feed"))
     assert stored_log(warehouse) == MERGED
 

@@ -1,14 +1,16 @@
 """Live monitors against the same figures computed in plain Python, across a crash and a restart."""
 
+import re
 from collections import defaultdict
 from dataclasses import replace
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from taktline import Plant
+from taktline.sources import revised_table
 from taktline.sources.arrivals import arriving_rows
 from taktline.sources.schemas import SCHEMAS
 from taktline.streaming import feed_monitors, log_monitors
@@ -156,5 +158,37 @@ def test_open_tasks(run):
 def test_on_a_cluster_the_state_is_kept_on_disk(run, tmp_path, monkeypatch):
     monkeypatch.setattr("taktline.streaming.monitor.is_local", lambda spark: False)
     log = [log_row("T14", bike=bike) for bike in "AABBAC"]
-    assert [row[1] for row in run(log_monitors.daily_output, "task_log", log)] == [3]
+    assert [row[0] for row in run(log_monitors.bike_progress, "task_log", log)] == ["A", "B", "C"]
     assert "RocksDB" in (tmp_path / "monitor/progress/offsets/0").read_text()
+
+
+def test_a_clock_that_is_set_back_counts_no_bike_twice(spark, tmp_path):
+    def stop(batch, batch_id: int) -> None:
+        raise Stop
+
+    monitor = log_monitors.daily_output(arriving_rows(spark, str(tmp_path / "inbox"), "task_log"), str(tmp_path))
+    resent = arrow_table([log_row("T14")], SCHEMAS["task_log"])
+    pq.write_table(resent, tmp_path / "inbox/0.parquet")
+    monitor.catch_up()
+    pq.write_table(resent, tmp_path / "inbox/1.parquet")
+    with pytest.raises(Exception, match="Stop"):
+        replace(monitor, step=stop).catch_up()
+    planned = tmp_path / "progress/offsets/1"
+    planned.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", planned.read_text()))
+    planned.with_name(".1.crc").unlink()
+    monitor.catch_up()
+    assert rows_of(monitor.result(), "bikes_completed") == [(1,)]
+
+
+def test_past_a_snapshot_a_batch_of_one_day_reads_and_writes_only_that_day(spark, tmp_path, odd_plant, monkeypatch):
+    monkeypatch.setattr(revised_table, "SNAPSHOT_EVERY", 1)
+    old, new = date(2023, 2, 1), date(2023, 3, 1)
+    feed = arriving_rows(spark, str(tmp_path / "inbox"), "task_feed")
+    monitor = feed_monitors.employee_utilization(feed, str(tmp_path), odd_plant)
+    for number, row in enumerate([log_row(day=old), log_row(day=new), log_row(day=new, employee="E2")]):
+        report = arrow_table([(number, datetime(2023, 3, 1, 9), *row)], SCHEMAS["task_feed"])
+        pq.write_table(report, tmp_path / f"inbox/{number}.parquet")
+        monitor.catch_up()
+    assert rows_of(monitor.result(), "employee_id", "task_date", "tasks_started") == [("E1", old, 1), ("E2", new, 1)]
+    assert [folder.name for folder in tmp_path.glob("*/days=2/day=*")] == [f"day={new}"] * 2
+    assert {file.split("/")[-2] for file in monitor.table.find(None, 3, [new]).inputFiles()} == {f"day={new}"}
