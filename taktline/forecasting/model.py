@@ -2,9 +2,12 @@
 
 * Trend and offsets are fitted by least squares. Centring the points within each weekday (Frisch and Waugh 1933) turns
   that into plain sums, so every series is fitted at once with column expressions and a single shuffle.
-* Points over three deviations from a first fit are odd days. The second fit leaves them out.
+* Points over three deviations from a first fit are odd days. The second fit leaves them out, but they widen the
+  interval. A run of them at the end, or one after a long pause, is a new level instead, and ends the old trend.
 * Trend, offsets and step are each shrunk by how much of them noise could explain (James and Stein 1961). A clean
   pattern is continued exactly; a short, noisy series is forecast near its mean.
+* A series with noise and a full window of recent points is not forecast further from their mean than two of its own
+  deviations, however far the trend would lead.
 
 A series has one point per date, so the calendar bounds every window here.
 """
@@ -24,9 +27,17 @@ BOUNDS = ["forecast", "lower_bound", "upper_bound"]
 MODEL_DDL = (
     "n_points bigint, first_ds date, last_ds date, mean_y double, fitted boolean, fit_rmse double, "
     "mid_x double, level double, slope double, offsets array<double>, step double, step_from date, "
-    "noise double, slope_variance double, level_variances array<double>"
+    "noise double, slope_variance double, level_variances array<double>, "
+    "new_level double, lowest double, highest double, most_error double"
 )
 
+# A last point stands for a new level by itself after so many days without one.
+_PAUSE_DAYS = 28
+# A series is noise-free if a line leaves no more variance than rounding to two decimals does.
+_ROUNDING_NOISE = 3e-5
+# How far forecasts may stray from the recent mean, and the most that their error may be, in deviations of the series.
+_MOST_DRIFT, _MOST_ERROR = 1.98, 1.5
+
 
 def _add(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
@@ -53,6 +64,7 @@ def _least_squares(points: DataFrame, series: str) -> DataFrame:
     )
     sums = _add(
         centred,
+        odd=f"avg(if(used, 0, 1)) {whole}",
         n=f"count(if(used, 1, NULL)) {whole}",
         weekdays=f"sum(if(used, 1 / day_n, 0)) {whole}",
         mid_x=f"avg(if(used, x, NULL)) {whole}",
@@ -74,6 +86,7 @@ def _residuals(points: DataFrame, series: str) -> DataFrame:
     # The last term keeps floating-point dust from counting as an odd day in a series without noise.
     ordinary = "power(y - day_y - slope * (x - day_x), 2) <= 9 * noise + 1e-12 * (syy + 1)"
     rows = _least_squares(_add(first_fit, used=f"coalesce({ordinary}, true)", raw_noise="noise"), series)
+    rows = _add(rows, trails=f"age < min(if(used, age, NULL)) OVER (PARTITION BY {series})")
     rows = _add(rows, slope_trust=_trust("slope * sxy", "2 * noise"))
     rows = _add(rows, offset="coalesce(day_y - level - slope_trust * slope * (day_x - mid_x), 0)")
     explained = f"sum(if(used, offset * offset, 0)) OVER (PARTITION BY {series})"
@@ -92,7 +105,8 @@ _SUMMARY = {
     "level": "max(level)",
     "slope": "max(slope_trust * slope)",
     "offsets": _by_weekday("offset_trust * offset", "0"),
-    "noise": "max(noise)",
+    # An odd day counts as lying a little over three deviations out. One at the very end counts in full.
+    "noise": "if(any(trails), max(raw_noise), max(noise * (1 + 8 * odd) + odd * odd * raw_noise))",
     "slope_variance": "max(try_divide(slope_trust * noise, sxx))",
     "level_variances": _by_weekday(
         "noise * ((1 - offset_trust) / n + try_divide(offset_trust, day_n))", "max(noise / n)"
@@ -102,6 +116,10 @@ _SUMMARY = {
     "drift": "avg(if(recent, miss, NULL))",
     "raw_noise": "max(raw_noise)",
     "squared_miss": "sum(miss * miss)",
+    "recent_mean": "avg(if(recent, y, NULL))",
+    "has_window": "max(age >= window)",
+    "new_level": "avg(if(trails, y - offset_trust * offset, NULL))",
+    "restarts": f"count_if(trails) > 1 OR max(x) - max(if(trails, NULL, x)) >= {_PAUSE_DAYS}",
 }
 
 # The model that only knows the mean. It replaces one that leaving out days has made markedly worse than that.
@@ -122,14 +140,25 @@ def fit(points: DataFrame, keys: Sequence[str], recent_points: int | Column = 30
     """
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ds")))
     known = points.where("y IS NOT NULL").select(*keys, "ds", F.col("y").cast("double"))
-    residuals = _residuals(known.withColumn("recent", age <= recent_points), ", ".join(keys))
+    aged = known.withColumns({"age": age, "window": F.lit(recent_points)})
+    residuals = _residuals(_add(aged, recent="age <= window"), ", ".join(keys))
     models = residuals.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in _SUMMARY.items()))
     step = f"drift * {_trust('recent_n * drift * drift', '4 * raw_noise')}"
     models = _add(models, fitted=f"n_points >= {MIN_POINTS}", step=step)
     rmse = "sqrt(greatest(squared_miss - recent_n * step * (2 * drift - step), 0) / n_points)"
     models = _add(models, fit_rmse=f"if(fitted, {rmse}, NULL)")
     guarded = {name: f"if(fit_rmse > 1.05 * spread, {flat}, {name})" for name, flat in _FLAT_MODEL.items()}
-    return _add(models, **guarded).selectExpr(*keys, *column_names(MODEL_DDL))
+    is_anchored = f"has_window AND raw_noise > {_ROUNDING_NOISE} + 1e-12 * spread * spread"
+    # The limits are for the level, so they allow for what the offsets of a working week add to it.
+    centre = "recent_mean - aggregate(slice(offsets, 1, 5), 0D, (total, offset) -> total + offset) / 5"
+    models = _add(
+        _add(models, **guarded),
+        new_level="if(restarts, new_level, NULL)",
+        lowest=f"if({is_anchored}, {centre} - {_MOST_DRIFT} * spread, NULL)",
+        highest=f"if({is_anchored}, {centre} + {_MOST_DRIFT} * spread, NULL)",
+        most_error=f"{_MOST_ERROR} * spread",
+    )
+    return models.selectExpr(*keys, *column_names(MODEL_DDL))
 
 
 def predict(
@@ -142,8 +171,10 @@ def predict(
     if not 0 < interval < 1:
         raise ValueError("the interval must lie between 0 and 1")
     ahead = "(unix_date(ts) - mid_x)"
-    estimate = f"level + slope * {ahead} + offsets[weekday(ts)] + if(ts >= step_from, step, 0)"
-    deviation = f"sqrt(noise + level_variances[weekday(ts)] + slope_variance * {ahead} * {ahead})"
+    line = f"level + slope * {ahead} + if(ts >= step_from, step, 0)"
+    continued = f"least(greatest(coalesce(new_level, {line}), lowest), highest)"
+    estimate = f"if(ts > last_ds, {continued}, {line}) + offsets[weekday(ts)]"
+    deviation = f"least(sqrt(noise + level_variances[weekday(ts)] + slope_variance * {ahead} * {ahead}), most_error)"
     margin = f"{NormalDist().inv_cdf((1 + interval) / 2)}D * {deviation}"
     values = zip(BOUNDS, (estimate, f"{estimate} - {margin}", f"{estimate} + {margin}"))
     top = F.lit(ceiling).cast("double")

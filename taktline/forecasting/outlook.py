@@ -9,8 +9,8 @@ from taktline.forecasting.model import DEFAULT_INTERVAL, fit, predict
 from taktline.forecasting.runs import RUN, latest_runs, mean_bounds, trend
 from taktline.forecasting.topics import setting
 from taktline.operators.filters import next_business_day
-from taktline.operators.joins import broadcast_if_small
-from taktline.reports.series import SERIES_KEY, WHOLE_PLANT, series_points
+from taktline.operators.stacking import stack_labelled
+from taktline.reports.series import SERIES_KEY, WHOLE_PLANT, daily_dept_throughput, series_points
 from taktline.session import materialize
 from taktline.sources.plant import Plant
 from taktline.standards import Thresholds
@@ -34,33 +34,44 @@ def next_month_outlook(plant: Plant, as_of: date | None = None, interval: float
     return looking_back.join(looking_ahead, SERIES_KEY)
 
 
+def _daily_limits(runs: DataFrame, plant: Plant, thresholds: Thresholds) -> DataFrame:
+    """The limit of each task's duration, and of each department's daily tasks by its last full week before the run."""
+    stamp = runs.where("topic = 'dept_throughput'").selectExpr("trunc(date(max(run_timestamp)), 'week')").first()[0]
+    monday = F.lit(stamp).cast("date")
+    week = plant.log.where(F.col("task_date").between(monday - 7, monday - 1))
+    per_day = F.sum("y") / F.count("*") * thresholds.throughput_pct / 100
+    departments = daily_dept_throughput(plant.with_log(week)).groupBy("series_id").agg(per_day.alias("own_limit"))
+    longest = F.col("baseline_min") * thresholds.duration_pct / 100
+    tasks = plant.baselines.where("baseline_min > 0").select("task_id", longest).toDF("series_id", "own_limit")
+    return stack_labelled("topic", {"dept_throughput": departments, "task_duration": tasks})
+
+
 def forecast_warnings(history: DataFrame, plant: Plant, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The newest forecasts of output, on-time rate and durations, held against the limits of the health check.
+    """Every series of the newest forecasts, held against its limit in the health check.
 
-    ``outlook`` is ``expected`` if an estimate is past its limit, ``possible`` if only an interval reaches past it, and
-    else ``clear``. ``first_expected`` is the first date of the former kind.
+    ``outlook`` is ``expected`` if an estimate is past the limit, ``possible`` if only an interval reaches past it, and
+    else ``clear``; it is null for a series without a limit. ``first_expected`` and ``first_possible`` say from when.
     """
-    baselines = plant.baselines.where("baseline_min > 0").selectExpr("task_id AS series_id", "baseline_min")
+    runs = latest_runs(history).fillna(WHOLE_PLANT, "series_id")
     topic = F.col("topic")
     limit = (
         F.when(topic == "bike_output", float(thresholds.daily_bikes))
         .when(topic == "on_time_rate", float(thresholds.on_time_pct))
-        .when(topic == "task_duration", F.col("baseline_min") * thresholds.duration_pct / 100)
+        .otherwise(F.col("own_limit"))
     )
     expected = "if(topic = 'task_duration', forecast > threshold, forecast < threshold)"
     possible = "if(topic = 'task_duration', upper_bound > threshold, lower_bound < threshold)"
+    outlook = f"CASE bool_or({possible}) WHEN true THEN 'possible' WHEN false THEN 'clear' END"
     return (
-        latest_runs(history)
-        .fillna(WHOLE_PLANT, "series_id")
-        .join(broadcast_if_small(baselines), "series_id", "left")
+        runs.join(_daily_limits(runs, plant, thresholds), SERIES_KEY, "left")
         .withColumn("threshold", limit)
-        .where("threshold IS NOT NULL")
         .groupBy(*RUN, "series_id", "threshold")
         .agg(
             F.count("*").alias("n_periods"),
             F.expr(f"count_if({expected}) AS periods_expected"),
             F.expr(f"count_if({possible}) AS periods_possible"),
             F.expr(f"min(if({expected}, ts, NULL)) AS first_expected"),
-            F.expr(f"if(bool_or({expected}), 'expected', if(bool_or({possible}), 'possible', 'clear')) AS outlook"),
+            F.expr(f"min(if({possible}, ts, NULL)) AS first_possible"),
+            F.expr(f"if(bool_or({expected}), 'expected', {outlook}) AS outlook"),
         )
     )

@@ -25,10 +25,10 @@ def mean_bounds() -> list[Column]:
     return [F.expr(f"avg({name}) AS avg_{name}") for name in BOUNDS]
 
 
-def trend() -> Column:
-    """An aggregate: ``upward`` or ``downward``, or ``flat`` if the fitted change is under 1% of the mean forecast."""
-    change = F.expr("coalesce(regr_slope(forecast, unix_date(ts)) * datediff(max(ts), min(ts)), 0)")
-    flat = (change == 0) | (F.abs(change) < _FLAT_SHARE * F.abs(F.avg("forecast")))
+def trend(value: str = "forecast", day: str = "ts") -> Column:
+    """An aggregate: ``upward`` or ``downward``, or ``flat`` if the fitted change is under 1% of the mean value."""
+    change = F.expr(f"coalesce(regr_slope({value}, unix_date({day})) * datediff(max({day}), min({day})), 0)")
+    flat = (change == 0) | (F.abs(change) < _FLAT_SHARE * F.abs(F.avg(value)))
     return F.when(flat, "flat").when(change > 0, "upward").otherwise("downward").alias("trend")
 
 

@@ -57,12 +57,12 @@ class ForecastStore:
             runs.where(F.col("topic") == topic).drop("topic").createOrReplaceTempView(f"forecast_{topic}")
 
     def train(self, plant: Plant, topic: str | None = None) -> None:
-        """Fit every series of one topic, or of all four, on its whole history, and replace the saved models."""
+        """Fit every series of one topic, or of all four, on its whole history, and replace the saved models.
+
+        If the training fails, the old models stay.
+        """
         models = fit(series_points(plant, _topics(topic)), SERIES_KEY, setting("horizon"))
-        if topic is None:
-            self.models.overwrite(models)
-        else:
-            StoredTable(self.models.folder / f"topic={topic}", f"series_id string, {MODEL_DDL}").overwrite(models)
+        self.models.replace_where(F.col("topic").isin(*_topics(topic)), models)
 
     def list_models(self) -> DataFrame:
         """What each saved model was trained on, and how closely it fits."""

@@ -151,18 +151,28 @@ def forecast_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORECAST_WARNINGS_SQL = f"""
-WITH periods AS (
-    SELECT *, CASE topic WHEN 'bike_output' THEN 25 WHEN 'on_time_rate' THEN 90 END::DOUBLE AS threshold,
-           forecast < threshold AS expected, lower_bound < threshold AS possible
-    FROM ({FORECAST_LATEST_RUN_SQL}) WHERE threshold IS NOT NULL
-    UNION ALL
-    SELECT f.*, baseline_min * 120 / 100 AS threshold, forecast > threshold, upper_bound > threshold
-    FROM ({FORECAST_LATEST_RUN_SQL}) f JOIN task_baseline ON task_id = series_id
-    WHERE topic = 'task_duration' AND baseline_min > 0
+WITH limits AS (
+    SELECT *, CASE topic
+        WHEN 'bike_output' THEN 25
+        WHEN 'on_time_rate' THEN 90
+        WHEN 'task_duration' THEN (
+            SELECT max(baseline_min) * 120 / 100 FROM task_baseline WHERE task_id = series_id AND baseline_min > 0
+        )
+        WHEN 'dept_throughput' THEN (
+            SELECT count(*) / nullif(count(DISTINCT task_date), 0) * 85 / 100 FROM {sql.DEPT_ROWS}
+            WHERE dept_id = series_id AND {sql.start_of("week")} + 7 = {sql.start_of("week", "run_timestamp")}
+        )
+    END::DOUBLE AS threshold
+    FROM ({FORECAST_LATEST_RUN_SQL})
+), periods AS (
+    SELECT *, if(topic = 'task_duration', forecast > threshold, forecast < threshold) AS expected,
+           if(topic = 'task_duration', upper_bound > threshold, lower_bound < threshold) AS possible
+    FROM limits
 )
 SELECT topic, run_timestamp, coalesce(series_id, 'ALL') AS series_id, threshold, count(*) AS n_periods,
        count(*) FILTER (expected) AS periods_expected, count(*) FILTER (possible) AS periods_possible,
-       min(ts) FILTER (expected) AS first_expected,
-       CASE WHEN bool_or(expected) THEN 'expected' WHEN bool_or(possible) THEN 'possible' ELSE 'clear' END AS outlook
-FROM periods GROUP BY ALL
+       min(ts) FILTER (expected) AS first_expected, min(ts) FILTER (possible) AS first_possible,
+       CASE WHEN bool_or(expected) THEN 'expected' WHEN bool_or(possible) THEN 'possible'
+            WHEN threshold IS NOT NULL THEN 'clear' END AS outlook
+FROM periods GROUP BY topic, run_timestamp, 3, threshold
 """

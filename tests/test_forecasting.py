@@ -238,3 +238,87 @@ def test_recording_a_run_twice_under_one_stamp_stores_it_once(spark, tmp_path):
     for _ in range(2):
         store.record(store.forecast(periods=3), at=datetime(2023, 3, 12, 2, 30))
     assert rows_of(store.runs.read(), "run_timestamp") == [(datetime(2023, 3, 12, 2, 30),)] * 3
+
+
+def paused_series(seed: int, days: list[date], points: int) -> dict[date, int]:
+    """A noisy trend that pauses and resumes for a few points, at its middle level or at quite another."""
+    pick = random.Random(seed)
+    slope, resumed_at = pick.uniform(-30, 30) / points, points + pick.randrange(len(days) - points - 5)
+    before = {day: 45 + slope * n + pick.gauss(0, seed % 3) for n, day in enumerate(days[:points])}
+    level = pick.choice([45 + slope * points / 2, 5, 90])
+    after = {day: level + pick.gauss(0, 1) for day in days[resumed_at : resumed_at + pick.randint(1, 5)]}
+    return {day: max(round(y), 1) for day, y in (before | after).items()}
+
+
+def assert_stays_near_its_recent_level(rows: list, series: dict[date, float], recent: int) -> None:
+    values = [series[day] for day in sorted(series)]
+    assert len(rows) == recent and all(0 <= row.lower_bound <= row.forecast <= row.upper_bound for row in rows)
+    assert abs(np.mean([row.forecast for row in rows]) - np.mean(values[-recent:])) <= 2 * np.std(values)
+    assert 0 < np.mean([row.upper_bound - row.lower_bound for row in rows]) <= 4 * np.std(values)
+
+
+def test_output_that_resumes_after_a_pause_is_forecast_at_its_new_level(spark, tmp_path):
+    series = {day: 100 + n for n, day in enumerate(WEEKDAYS[:100])} | dict.fromkeys(WEEKDAYS[230:233], 150)
+    log = [log_row("T14", day=day, bike=f"B{n}") for day, bikes in series.items() for n in range(bikes)]
+    rows = forecasts.forecast_bike_output(spark, write_tables(tmp_path, task_log=log)).collect()
+    assert_stays_near_its_recent_level(rows, series, 30)
+    assert [row.forecast for row in rows] == pytest.approx([150] * 30, abs=5)
+
+
+def test_one_week_after_a_long_pause_ends_the_old_trend(spark, tmp_path):
+    mondays = WEEKDAYS[::5]
+    series = {day: 50 + n for n, day in enumerate(mondays[:30])} | {mondays[50]: 65}
+    log = [log_row(day=day, end="08:30" if n < pct else None) for day, pct in series.items() for n in range(100)]
+    rows = forecasts.forecast_on_time_rate(spark, write_tables(tmp_path, task_log=log)).collect()
+    assert_stays_near_its_recent_level(rows, series, 12)
+
+
+def test_no_pause_or_change_of_level_throws_a_duration_forecast_off(spark, tmp_path):
+    tasks = {f"T{seed}": paused_series(seed, WEEKDAYS, 60 + seed % 50) for seed in range(200)}
+    log = [(day, 0, 60, 60 * y, task, "E1", "B1") for task, series in tasks.items() for day, y in series.items()]
+    rows = forecasts.forecast_task_duration(spark, write_tables(tmp_path, task_log=log)).collect()
+    for task, series in tasks.items():
+        assert_stays_near_its_recent_level([row for row in rows if row.series_id == task], series, 30)
+
+
+def test_the_throughput_forecast_keeps_to_the_department_asked_for(spark, tmp_path):
+    crews = {name: paused_series(seed, WEEKDAYS, 60) for seed, name in enumerate("AB")}
+    data_dir = write_tables(
+        tmp_path,
+        department=[(name, name) for name in crews],
+        employee=[(name, "", "", "", None, None, name) for name in crews],
+        task_log=[
+            log_row(day=day, employee=name) for name in crews for day, y in crews[name].items() for _ in range(y)
+        ],
+    )
+    rows = forecasts.forecast_dept_throughput(spark, data_dir, dept_id="B").collect()
+    assert {row.series_id for row in rows} == {"B"}
+    assert_stays_near_its_recent_level(rows, crews["B"], 30)
+
+
+def test_each_employee_is_forecast_over_the_days_after_the_whole_log(spark, tmp_path):
+    people = {
+        "steady": dict.fromkeys(WEEKDAYS[188:200], 4),
+        "rising": {day: (day - WEEKDAYS[180]).days for day in WEEKDAYS[181:195]},
+        "new": dict.fromkeys(WEEKDAYS[191:200], 2),
+        "left": {day: 5 + n // 4 + n % 3 for n, day in enumerate(WEEKDAYS[:40])},
+    }
+    log = [log_row(day=day, employee=name) for name in people for day, y in people[name].items() for _ in range(y)]
+    data_dir = write_tables(tmp_path, task_log=log, employee=[(name, "", "", "", None, None, None) for name in people])
+    rows = sorted(forecasts.forecast_employee_throughput(spark, data_dir).collect())
+    own = {name: [row for row in rows if row.employee_id == name] for name in people}
+    assert own["new"] == []
+    assert all([row.ts for row in own[name]] == WEEKDAYS[200:230] for name in ("steady", "rising", "left"))
+    assert {row[2:] for row in own["steady"]} == {(12, 4, 4, 4)}
+    assert [row.forecast for row in own["rising"]] == [(day - WEEKDAYS[180]).days for day in WEEKDAYS[200:230]]
+    assert_stays_near_its_recent_level(own["left"], people["left"], 30)
+
+
+def test_a_failed_retraining_leaves_the_old_models(spark, tmp_path):
+    store, plant = ForecastStore(spark, str(tmp_path)), plant_of(spark, task_log=[log_row("T14")])
+    store.train(plant, "bike_output")
+    before = rows_of(store.list_models())
+    broken = plant.log.withColumn("bike_unit_id", F.expr("raise_error('made-up failure on ' || bike_unit_id)"))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.train(plant.with_log(broken), "bike_output")
+    assert rows_of(store.list_models()) == before != []
