@@ -14,6 +14,7 @@ from taktline.operators.joins import (
     log_with_department,
     log_with_employee,
     task_names,
+    with_employee,
     with_task_name,
 )
 from taktline.operators.slots import fold_slots, with_slots
@@ -80,19 +81,20 @@ def _distinct_bikes(rows: DataFrame, departments: int, tasks: int) -> DataFrame:
 def metric_cube(plant: Plant) -> DataFrame:
     """One row per non-empty group of each subset of department, task and month; a dimension left out shows ``ALL``.
 
-    A plain cube with a distinct count would shuffle the log eight times over. Here tallies are cubed only once they are
-    small, and bikes are shuffled as one row each.
+    A plain cube with a distinct count would shuffle the log eight times over. Here tallies are joined and cubed only
+    once they are small. Raw rows meet the employees just for the bikes, which are then shuffled as one row each.
     """
     departments = with_slots(plant.departments.select("dept_id"), "dept_id", "dept_slot")
     tasks = with_slots(task_names(plant), "task_id", "task_slot")
-    rows = (
-        log_with_employee(plant, "department_id")
-        .join(broadcast_if_small(departments), F.expr("department_id = dept_id"))
-        .join(broadcast_if_small(tasks), "task_id")
-        .withColumn("month", period_start("month"))
-    )
-    cell = ["dept_slot", "task_slot", "month"]
-    tallies = tally(rows, *cell).cube(*cell).agg(*merged_tallies())
+    month, cell = period_start("month").alias("month"), ["dept_slot", "task_slot", "month"]
+
+    def with_both_slots(rows: DataFrame) -> DataFrame:
+        placed = rows.join(broadcast_if_small(departments), F.expr("department_id = dept_id"))
+        return placed.join(broadcast_if_small(tasks), "task_id")
+
+    per_person = with_both_slots(with_employee(tally(plant.log, "employee_id", "task_id", month), plant))
+    tallies = roll_up(per_person, *cell).cube(*cell).agg(*merged_tallies())
+    rows = with_both_slots(log_with_employee(plant, "department_id")).withColumn("month", month)
     bikes = _distinct_bikes(rows, max(plant.departments.count(), 1), max(plant.tasks.count(), 1))
     groups = (
         roll_up(stack([tallies, bikes]), *cell, also=["sum(bikes) AS distinct_bikes"])

@@ -57,7 +57,7 @@ class SemanticModel:
     def resolve(self, name: str, among: Iterable[str]) -> str:
         """The one of ``among`` that ``name`` stands for, itself or as a synonym. Case and spaces are free."""
         among = list(among)
-        plain = "_".join(name.lower().split())
+        plain = _plain(name)
         resolved = plain if plain in among else self.synonyms.get(plain)
         if resolved not in among:
             raise UnknownName(f"unknown name {name!r}; choose from {', '.join(sorted(among))}")
@@ -83,7 +83,11 @@ class SemanticModel:
     def _naming(self, name: str, synonyms: Iterable[str]) -> SemanticModel:
         if name.lower() in {*self.attributes, *self.metrics}:
             raise ValueError(f"{name!r} is already defined")
-        return replace(self, synonyms={**self.synonyms, **{other.lower(): name.lower() for other in synonyms}})
+        return replace(self, synonyms={**self.synonyms, **{_plain(other): name.lower() for other in synonyms}})
+
+
+def _plain(name: str) -> str:
+    return "_".join(name.lower().split())
 
 
 def _column(expression: Column | str) -> Column:

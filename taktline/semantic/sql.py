@@ -1,6 +1,6 @@
 """Read-only SQL over the plant's tables, facts and series."""
 
-import re
+from contextlib import suppress
 from datetime import date
 
 from pyspark.errors import AnalysisException, ParseException
@@ -13,9 +13,6 @@ from taktline.sources.schemas import BASE_TABLES
 
 FACT_VIEW = "task_facts"
 
-# Closing semicolons, and any comments after them. A semicolon inside a literal is followed by a quote, and stays.
-_TERMINATOR = re.compile(r""";(?:[\s;]|--[^\n'"`]*(?:\n|\Z)|/\*[^'"`*]*\*/)*\Z""")
-
 
 class StatementError(ValueError):
     """A statement was refused or is not valid. Nothing was changed."""
@@ -40,11 +37,20 @@ def register_views(plant: Plant, as_of: date | None = None) -> None:
 def run_select(spark: SparkSession, statement: str) -> DataFrame:
     """The result of one query over the registered views.
 
-    The text is run as a subquery, where Spark's own parser admits nothing that writes, defines or sets anything. That
-    guards against mistakes; it is no substitute for access control on the storage.
+    Spark's own parser must take the text for a single statement and, up to one of its semicolons or its end, for a
+    query. That admits nothing that writes, defines or sets anything. It guards against mistakes, and is no substitute
+    for access control on the storage.
     """
     try:
-        return spark.sql(f"SELECT * FROM (\n{_TERMINATOR.sub('', statement)}\n)")
+        parser = spark._jsparkSession.sessionState().sqlParser()
+        parser.parsePlan(statement)
+        for end in (place for place, char in enumerate(statement) if char == ";"):
+            with suppress(ParseException):
+                parser.parseQuery(statement[:end])
+                break
+        else:
+            parser.parseQuery(statement)
+        return spark.sql(statement)
     except ParseException as error:
         raise StatementError(f"only a single well-formed query is accepted: {error.getMessage()}") from error
     except AnalysisException as error:

@@ -8,7 +8,9 @@ import pytest
 from taktline import narrow
 from taktline.catalog import REPORTS
 from taktline.reports import employees, health, series
+from taktline.semantic.cube import metric_cube
 from taktline.semantic.query import metric_query
+from taktline.semantic.sql import register_views
 from tests.support import physical_plan
 
 
@@ -44,3 +46,22 @@ def test_rankings_of_employees_are_cut_before_the_shuffle_and_need_no_broadcast(
     per_department = physical_plan(employees.employee_speed_ranking(odd_plant))
     assert "WindowGroupLimit" in per_department and "Broadcast" not in per_department
     assert "TakeOrderedAndProject" in physical_plan(employees.top_employees_by_tasks(odd_plant))
+
+
+def test_the_cube_shuffles_raw_log_rows_once(odd_plant, like_a_cluster):
+    exchanges = [
+        node for node in physical_plan(metric_cube(odd_plant)).split("\n\n") if re.match(r"\(\d+\) Exchange", node)
+    ]
+    assert sum("_salt" in node and "task_date" in node for node in exchanges) == 1
+    assert not any("actual_end_time" in node for node in exchanges)
+
+
+def test_registering_views_starts_no_job(spark, odd_plant, like_a_cluster):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "views")
+    register_views(odd_plant)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("views") == []
+
+
+def test_all_series_together_scan_the_log_three_times(odd_plant):
+    assert len(log_scans(physical_plan(series.series_points(odd_plant)))) == 3

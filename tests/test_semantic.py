@@ -132,6 +132,7 @@ def test_queries_run_over_the_views(spark, views, statement, wanted):
         "WITH t AS (SELECT 1) INSERT INTO task_log SELECT * FROM t",
         "SELECT 1; DROP VIEW task_log",
         "SELECT 1); DROP VIEW task_log; SELECT (1",
+        "SELECT 1 a) UNION ALL (SELECT 2",
         "SET spark.sql.ansi.enabled = false",
         "SELECT missing FROM task_log",
         "",
@@ -141,3 +142,13 @@ def test_anything_but_one_valid_query_is_refused_and_changes_nothing(spark, view
     with pytest.raises(StatementError):
         run_select(spark, statement)
     assert spark.catalog.tableExists("task_log") and not spark.catalog.tableExists("extra")
+
+
+@pytest.mark.parametrize("statement", ["SELECT ';'; -- the manager's query", "SELECT /* a; b */ ';' -- c; d\n;;"])
+def test_semicolons_in_comments_and_literals_do_not_end_a_query(spark, statement):
+    assert rows_of(run_select(spark, statement)) == [(";",)]
+
+
+def test_a_synonym_of_several_words_resolves(spark):
+    model = plant_model().with_metric("hours", "sum(task_duration) / 60", synonyms=["Time Spent"])
+    assert model.resolve("time  spent", model.metrics) == "hours"
