@@ -14,6 +14,7 @@ from taktline.reports import (
     durations,
     employees,
     evidence,
+    findings,
     health,
     process,
     production,
@@ -40,8 +41,10 @@ REPORTS = {
         schedule.schedule_adherence,
         schedule.schedule_variance_trend,
         schedule.on_time_trend,
+        schedule.on_time_change_drivers,
         durations.task_duration_profile,
         durations.duration_vs_baseline,
+        durations.duration_vs_schedule,
         durations.duration_percentiles,
         employees.employee_scorecard,
         employees.daily_utilization,
@@ -65,6 +68,8 @@ REPORTS = {
         conformance.completed_bikes_missing_steps,
         conformance.bike_critical_path,
         health.health_check,
+        findings.findings_with_evidence,
+        findings.performance_alert,
         evidence.task_alert_history,
         evidence.dept_throughput_alert_history,
         evidence.staffing_evidence,

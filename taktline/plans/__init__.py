@@ -8,3 +8,6 @@ from datetime import date
 
 # The day of asking that these jobs assume unless given another: the first day after the production year 2023.
 REPORTING_DAY = date(2024, 1, 1)
+
+# The badges of the plant's shared terminals, which jobs about people leave out unless told otherwise.
+SHARED_BADGES = ("000-700700",)

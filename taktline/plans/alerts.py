@@ -1,12 +1,13 @@
 """Jobs for the health check, its history and the evidence behind its findings."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktline.plans import REPORTING_DAY
+from taktline.plans import REPORTING_DAY, SHARED_BADGES
 from taktline.plans import sql_parts as sql
-from taktline.reports import evidence, health
+from taktline.reports import evidence, findings, health
 from taktline.sources.plant import Plant
 from taktline.standards import Thresholds
 
@@ -47,6 +48,38 @@ FROM (SELECT *, if(d > 0, side * (n - bound * d), NULL) AS past FROM checks)
 """
 
 
+def health_findings_evidence(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Every flagged item with the people or understaffed departments behind it, and a suggestion that cites them."""
+    return findings.findings_with_evidence(Plant.read(spark, data_dir), as_of, thresholds)
+
+
+# The findings and their evidence without the worded suggestion.
+FINDING_FIGURES_SQL = f"""
+WITH people AS (
+    FROM task_log JOIN employee USING (employee_id) LEFT JOIN task_baseline USING (task_id) WHERE {_LAST_WEEK}
+), crews AS (
+    SELECT task_date, dept_id, count(DISTINCT employee_id) FILTER (department_id = dept_id) AS n,
+           sum(n) OVER (PARTITION BY dept_id) AS total, count(*) OVER (PARTITION BY dept_id) AS days
+    FROM (SELECT *, unnest((SELECT list(dept_id) FROM department)) AS dept_id FROM task_log WHERE {_LAST_WEEK})
+    LEFT JOIN employee USING (employee_id) GROUP BY task_date, dept_id
+), evidence(check_id, entity_id, evidence_id, evidence_value, evidence_norm) AS (
+    SELECT 'T-1', task_id, employee_id, {sql.ON_TIME_PCT}, 90::DOUBLE FROM people
+    GROUP BY task_id, employee_id HAVING 100 * {sql.ON_TIME} < 90 * count(*)
+    UNION ALL
+    SELECT 'T-2', task_id, employee_id,
+           {sql.rounded(f"100 * {sql.MINUTES}", "count(actual_end_time) * baseline_min")}, 120
+    FROM people WHERE baseline_min > 0 GROUP BY task_id, employee_id, baseline_min
+    HAVING 100 * {sql.MINUTES} > 120 * count(actual_end_time) * baseline_min
+    UNION ALL
+    SELECT 'T-5', task_date::VARCHAR, dept_id, n, {sql.rounded("total", "days")} FROM crews WHERE n * days < total
+)
+SELECT check_id, entity_id, evidence_id, tier, metric_value, threshold, evidence_value, evidence_norm
+FROM ({HEALTH_TIERS_SQL}) LEFT JOIN evidence USING (check_id, entity_id) WHERE tier != 'HEALTHY'
+"""
+
+
 def task_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time and duration checks replayed for every working day."""
     return evidence.task_alert_history(Plant.read(spark, data_dir))
@@ -125,9 +158,11 @@ FROM flagged JOIN people USING (task_id)
 """
 
 
-def peer_pairings(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """A suggested partner for everyone who is behind on a flagged task."""
-    return evidence.peer_pairings(Plant.read(spark, data_dir), as_of)
+def peer_pairings(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, shared_badges: Collection[str] = SHARED_BADGES
+) -> DataFrame:
+    """A suggested partner for everyone who is behind on a flagged task. ``shared_badges`` take no part."""
+    return evidence.peer_pairings(Plant.read(spark, data_dir), as_of, shared_badges=shared_badges)
 
 
 PEER_PAIRINGS_SQL = f"""
@@ -135,7 +170,8 @@ WITH people AS (
     SELECT task_id, task_name, department_id, employee_id, {sql.ON_TIME_PCT} AS pct,
            100 * {sql.ON_TIME} < 90 * count(*) AS behind, if(behind, count(*) - {sql.ON_TIME}, {sql.ON_TIME}) AS weight
     FROM {sql.TASK_ROWS} JOIN employee USING (employee_id)
-    WHERE {_LAST_WEEK} AND department_id IS NOT NULL AND task_id IN (SELECT task_id FROM ({TASK_PEER_EVIDENCE_SQL}))
+    WHERE {_LAST_WEEK} AND task_id IN (SELECT task_id FROM ({TASK_PEER_EVIDENCE_SQL}))
+      AND employee_id NOT IN {list(SHARED_BADGES)}
     GROUP BY task_id, task_name, department_id, employee_id
 ), queued AS (
     SELECT *,

@@ -122,13 +122,26 @@ def quarter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.quarter_comparison(Plant.read(spark, data_dir))
 
 
-def _comparison(label: str, rows: str, ordered: str) -> str:
+# Each compared figure as its numerator and denominator.
+_TOTALS = {
+    "tasks_logged": ("count(task_id)", "1"),
+    "bikes_completed": (sql.BIKES, "1"),
+    "on_time_pct": (f"100 * {sql.ON_TIME}", "count(task_id)"),
+    "avg_duration": (sql.MINUTES, "count(actual_end_time)"),
+}
+_PER_DAY = {
+    "tasks_per_day": ("count(task_id)", "count(DISTINCT task_date)"),
+    "bikes_per_day": (sql.BIKES, "count(DISTINCT task_date)"),
+}
+
+
+def _comparison(label: str, rows: str, ordered: str, figures: dict[str, tuple[str, str]] = _TOTALS) -> str:
     """The periods in column ``p`` of ``rows``, compared wherever ``a.p`` and ``b.p`` are ``ordered``."""
+    tops, bottoms = (", ".join(parts) for parts in zip(*figures.values()))
     return f"""
     WITH figures AS (
-        SELECT p, unnest(['tasks_logged', 'bikes_completed', 'on_time_pct', 'avg_duration']) AS metric_name,
-               unnest([count(*), {sql.BIKES}, 100 * {sql.ON_TIME}, {sql.MINUTES}])::HUGEINT AS n,
-               unnest([1, 1, count(*), nullif(count(actual_end_time), 0)])::HUGEINT AS d
+        SELECT p, unnest({list(figures)}) AS metric_name, unnest([{tops}])::HUGEINT AS n,
+               nullif(unnest([{bottoms}]), 0)::HUGEINT AS d
         FROM ({rows}) GROUP BY p
     )
     SELECT a.p AS {label}_a, b.p AS {label}_b, metric_name,
@@ -157,7 +170,8 @@ def compare_periods(
 
 COMPARE_PERIODS_SQL = _comparison(
     "period",
-    """SELECT *, 'year_to_date' AS p FROM task_log WHERE year(task_date) = 2023
-       UNION ALL SELECT *, 'last_month' FROM task_log WHERE strftime(task_date, '%Y-%m') = '2023-12'""",
+    """FROM (VALUES ('year_to_date', '2023-'), ('last_month', '2023-12-')) periods(p, prefix)
+       LEFT JOIN task_log ON starts_with(task_date::VARCHAR, prefix)""",
     "a.p = 'year_to_date' AND b.p = 'last_month'",
+    _TOTALS | _PER_DAY,
 )

@@ -88,17 +88,20 @@ GROUP BY task_id, month_start, task_name, baseline_min
 
 
 def duration_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same comparison for a plant without defined baselines, against each task's mean scheduled duration."""
-    plant = Plant.read(spark, data_dir)
-    return durations.duration_vs_baseline(plant.with_tables(task_baseline=durations.scheduled_baselines(plant)))
+    """Each task's monthly mean duration against that month's own schedule, for a plant without defined baselines."""
+    return durations.duration_vs_schedule(Plant.read(spark, data_dir))
 
 
 DURATION_VS_SCHEDULE_SQL = f"""
-WITH task_baseline AS (
-    SELECT task_id, round(avg((scheduled_end_time - start_time + 86400) % 86400) / 60)::INT AS baseline_min
-    FROM task_log GROUP BY task_id
-)
-{DURATION_VS_BASELINE_SQL}
+SELECT task_id, {sql.start_of("month")} AS month_start, task_name, count(*) AS finished_tasks,
+       {sql.rounded("sum(taken)", "60 * count(*)")} AS avg_duration,
+       {sql.rounded("sum(planned)", "60 * count(*)")} AS avg_scheduled,
+       {sql.rounded("100 * sum(taken)", "sum(planned)")} AS pct_of_schedule
+FROM (
+    SELECT *, (actual_end_time - start_time + 86400) % 86400 AS taken,
+           (scheduled_end_time - start_time + 86400) % 86400 AS planned
+    FROM {sql.TASK_ROWS} WHERE actual_end_time IS NOT NULL
+) GROUP BY task_id, month_start, task_name
 """
 
 
@@ -116,3 +119,30 @@ FROM (
     FROM {sql.TASK_ROWS} WHERE actual_end_time IS NOT NULL GROUP BY ALL
 )
 """
+
+
+def on_time_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each month's change in the on-time rate that falls to each task, department and employee."""
+    return schedule.on_time_change_drivers(Plant.read(spark, data_dir))
+
+
+ON_TIME_CHANGE_DRIVERS_SQL = f"""
+WITH logged AS (
+    SELECT {sql.start_of("month")} AS month, coalesce(actual_end_time > scheduled_end_time, true) AS missed,
+           unnest(['task', 'department', 'employee']) AS dimension,
+           unnest([t.task_id, d.dept_id, e.employee_id]) AS member_id,
+           unnest([t.description, d.description, NULL]) AS member_name
+    FROM task_log l LEFT JOIN assembly_task t ON t.task_id = l.task_id
+    LEFT JOIN employee e ON e.employee_id = l.employee_id LEFT JOIN department d ON dept_id = department_id
+), months AS (
+    SELECT {sql.start_of("month")} AS month, count(*) AS n FROM task_log GROUP BY ALL
+)
+SELECT b.month AS month_start, dimension, member_id, member_name,
+       count(*) FILTER (l.month = b.month) AS tasks_logged,
+       count(*) FILTER (l.month = b.month AND missed) AS missed_tasks,
+       count(*) FILTER (l.month = a.month) AS prior_tasks,
+       count(*) FILTER (l.month = a.month AND missed) AS prior_missed,
+       100 * prior_missed / a.n - 100 * missed_tasks / b.n AS contribution_points
+FROM months a JOIN months b ON b.month = a.month + INTERVAL 1 MONTH JOIN logged l ON l.month IN (a.month, b.month)
+GROUP BY b.month, dimension, member_id, member_name, a.n, b.n
+"""

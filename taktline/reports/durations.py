@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taktline.functions.exact import Ratio, percent
 from taktline.functions.facts import SECONDS_PER_DAY, duration_seconds, task_duration
 from taktline.functions.metrics import AVG_DURATION, DURATION_STDEV, PCT_OF_BASELINE
 from taktline.functions.periods import period_start
 from taktline.operators.joins import with_baseline, with_task_name
 from taktline.operators.ranking import position
 from taktline.operators.tally import roll_up, tally
-from taktline.session import materialize
 from taktline.sources.plant import Plant
 from taktline.standards import Thresholds
 
@@ -30,10 +30,21 @@ def task_duration_profile(plant: Plant) -> DataFrame:
     )
 
 
-def scheduled_baselines(plant: Plant) -> DataFrame:
-    """Stand-in baselines for a plant that defines none: each task's mean scheduled duration in whole minutes."""
-    planned = F.expr(f"int(round(avg(pmod(scheduled_end_time - start_time, {SECONDS_PER_DAY})) / 60)) AS baseline_min")
-    return materialize(plant.log.groupBy("task_id").agg(planned))
+def duration_vs_schedule(plant: Plant, grain: str = "month") -> DataFrame:
+    """Each task's mean duration per period against the mean time that the same finished rows were scheduled for.
+
+    It needs no baselines. Both are measured to the second, and an end before the start lies on the next day.
+    """
+    start = f"{grain}_start"
+    taken, planned = (f"sum(pmod({end}_end_time - start_time, {SECONDS_PER_DAY}))" for end in ("actual", "scheduled"))
+    periods = plant.log.where("actual_end_time IS NOT NULL").groupBy("task_id", period_start(grain).alias(start))
+    figures = periods.agg(
+        F.count("*").alias("finished_tasks"),
+        Ratio(taken, "60 * count(*)").rounded.alias("avg_duration"),
+        Ratio(planned, "60 * count(*)").rounded.alias("avg_scheduled"),
+        percent(taken, planned).rounded.alias("pct_of_schedule"),
+    )
+    return with_task_name(figures, plant).select("task_id", start, "task_name", *figures.columns[2:])
 
 
 def duration_vs_baseline(plant: Plant, grain: str = "month", thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -1,8 +1,9 @@
 """The history of the threshold checks, and the evidence that a manager needs to act on a finding."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.exact import Ratio, percent
@@ -21,10 +22,6 @@ from taktline.standards import Thresholds
 _TASK_RATE = percent("task_on_time", "task_rows")
 
 
-def _working_days(plant: Plant) -> DataFrame:
-    return plant.log.select("task_date").distinct()
-
-
 def _for_every_department(calendar: DataFrame, plant: Plant) -> DataFrame:
     """Give each department every row of a calendar (one row per day or week), so that idle periods show up."""
     periods = calendar.agg(F.collect_list(F.struct("*"))).scalar()
@@ -36,10 +33,11 @@ def task_alert_history(plant: Plant, thresholds: Thresholds = Thresholds()) -> D
 
     Daily tallies, not log rows, are repeated into the seven windows that hold them.
     """
-    days = with_task_name(tally(plant.log, "task_date", "task_id"), plant)
+    days = tally(plant.log, "task_date", "task_id")
     repeated = days.withColumn("ahead", F.explode(F.lit(list(range(TRAILING_DAYS)))))
-    windows = roll_up(repeated, F.expr("task_date + ahead AS window_end"), "task_id", "task_name")
-    checked = windows.join(_working_days(plant).toDF("window_end"), "window_end", "left_semi")
+    windows = roll_up(repeated, F.expr("task_date + ahead AS window_end"), "task_id", also=["min(ahead) AS idle_days"])
+    ends_on_working_day = F.min("idle_days").over(Window.partitionBy("window_end")) == 0
+    checked = with_task_name(windows.withColumn("worked", ends_on_working_day).where("worked"), plant)
     return with_baseline(checked, plant).select(
         "window_end",
         "task_id",
@@ -77,15 +75,18 @@ def dept_throughput_alert_history(plant: Plant, thresholds: Thresholds = Thresho
     )
 
 
-def staffing_evidence(plant: Plant, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Each working day's output beside how many people each department had at work, against its mean for that week."""
+def staffing_evidence(plant: Plant, thresholds: Thresholds = Thresholds(), by_week: bool = True) -> DataFrame:
+    """Each working day's output beside how many people each department had at work, against its mean for that week.
+
+    Without ``by_week``, all days of the log count as one week.
+    """
     present = with_department(plant.log.select("employee_id", "task_date").distinct(), plant)
     staffing = present.groupBy("task_date", "dept_id").agg(F.count("*").alias("active_employees"))
     days = (
         _for_every_department(tally_output(plant, "task_date").select("task_date", "bikes_completed"), plant)
         .join(staffing, ["task_date", "dept_id"], "left")
         .fillna(0, "active_employees")
-        .withColumn("week", period_start("week"))
+        .withColumn("week", period_start("week") if by_week else F.lit(0))
     )
     week_mean = Ratio("total_active_employees", "group_size")
     return with_group_totals(days, ["active_employees"], ["dept_id", "week"]).select(
@@ -128,21 +129,24 @@ def task_peer_evidence(plant: Plant, as_of: date | None = None, thresholds: Thre
     )
 
 
-def peer_pairings(plant: Plant, as_of: date | None = None, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def peer_pairings(
+    plant: Plant, as_of: date | None = None, thresholds: Thresholds = Thresholds(), shared_badges: Collection[str] = ()
+) -> DataFrame:
     """Suggest a partner for everyone under the on-time limit on a flagged task: a colleague who met it on that task.
 
     Partners come from the same department, and each is suggested once per task. Whoever missed the most tasks gets the
-    colleague with the most on time; ``partner_id`` is null once colleagues run out.
+    colleague with the most on time; ``partner_id`` is null once colleagues run out, and for those without a department.
+    ``shared_badges`` are ids that stand for a terminal and not a person, and take no part.
     """
     crew = ["task_id", "department_id"]
-    people = _crews_of_flagged_tasks(plant, as_of, thresholds).where("department_id IS NOT NULL")
+    people = _crews_of_flagged_tasks(plant, as_of, thresholds).where(~F.col("employee_id").isin(list(shared_badges)))
     people = people.withColumn("behind", ON_TIME_PCT.value < thresholds.on_time_pct)
     weight = F.expr("if(behind, tasks_logged - on_time_tasks, on_time_tasks)")
     queued = number_rows(people, [weight.desc(), "employee_id"], [*crew, "behind"], name="pair_no")
     person = F.struct("employee_id", ON_TIME_PCT.rounded.alias("on_time_pct"))
     pairs = queued.groupBy(*crew, "task_name", "pair_no").agg(
         F.max(F.when(F.col("behind"), person)).alias("learner"),
-        F.max(F.when(~F.col("behind"), person)).alias("partner"),
+        F.max(F.when(F.expr("NOT behind AND department_id IS NOT NULL"), person)).alias("partner"),
     )
     return pairs.where("learner IS NOT NULL").selectExpr(
         "task_id",

@@ -143,9 +143,12 @@ CHECKS = {
 }
 
 
+def by_urgency() -> Column:
+    return F.array_position(F.lit(list(TIERS)), F.col("tier")).asc_nulls_last()
+
+
 def health_check(plant: Plant, as_of: date | None = None, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """All five checks in one result, the most urgent first. Healthy entities follow, and undefined ones last."""
     as_of = as_of or next_business_day(plant.log)
     findings = stack_labelled("check_id", {name: check(plant, as_of, thresholds) for name, check in CHECKS.items()})
-    urgency = F.array_position(F.lit(list(TIERS)), F.col("tier"))
-    return findings.orderBy(urgency.asc_nulls_last(), "check_id", "entity_id")
+    return findings.orderBy(by_urgency(), "check_id", "entity_id")

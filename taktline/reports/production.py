@@ -1,6 +1,6 @@
 """How many bikes the line completes, how long they take and how that changes over time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -115,10 +115,16 @@ def bike_cycle_time(plant: Plant) -> DataFrame:
     )
 
 
+def timed_bikes(plant: Plant) -> DataFrame:
+    """The bikes that have a cycle time, with ``completed_at`` and ``cycle_minutes``. Only two tasks are read."""
+    ends = plant.log.where(F.col("task_id").isin(plant.line.first_task, plant.line.final_task))
+    bikes = bike_cycle_time(plant.with_log(ends))
+    return bikes.where("cycle_minutes IS NOT NULL").select("completed_at", "cycle_minutes")
+
+
 def cycle_time_by_period(plant: Plant, grain: str | None = "month") -> DataFrame:
     """Mean and longest cycle time by period of completion, fastest period ranked first; overall without a grain."""
-    ends = plant.log.where(F.col("task_id").isin(plant.line.first_task, plant.line.final_task))
-    bikes = bike_cycle_time(plant.with_log(ends)).where("cycle_minutes IS NOT NULL")
+    bikes = timed_bikes(plant)
     mean = Ratio("sum(cycle_minutes)", "count(*)")
     figures = [
         F.count("*").alias("bikes"),
@@ -133,17 +139,17 @@ def cycle_time_by_period(plant: Plant, grain: str | None = "month") -> DataFrame
     return ranked.drop("mean")
 
 
-def _side_by_side(periods: DataFrame, label: str, order: Column | str) -> DataFrame:
+def _side_by_side(periods: DataFrame, label: str, order: str, metrics: dict[str, Ratio]) -> DataFrame:
     """Compare each period's output tallies with those of every period before it in ``order``."""
     figures = F.array(
         *(
             F.expr(f"struct('{name}' AS metric_name, bigint({m.numerator}) AS top, bigint({m.denominator}) AS bottom)")
-            for name, m in _COMPARED_METRICS.items()
+            for name, m in metrics.items()
         )
     )
     before = Window.partitionBy("metric_name").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     pairs = (
-        periods.select(label, F.inline(figures))
+        periods.select("*", F.inline(figures))
         .withColumn("earlier", F.collect_list(F.struct(label, "top", "bottom")).over(before))
         .withColumn("earlier", F.explode("earlier"))
     )
@@ -163,7 +169,7 @@ def quarter_comparison(plant: Plant) -> DataFrame:
     """Every two logged quarters side by side in task volume, output, on-time percentage and mean duration."""
     quarters = tally_output(plant, period_start("quarter").alias("start"))
     named = quarters.withColumn("quarter", F.expr("format_string('%04d-Q%d', year(start), quarter(start))"))
-    return _side_by_side(named, "quarter", "quarter")
+    return _side_by_side(named, "quarter", "quarter", _COMPARED_METRICS)
 
 
 def _with_period_name(rows: DataFrame, periods: dict[str, Column]) -> DataFrame:
@@ -174,11 +180,25 @@ def _with_period_name(rows: DataFrame, periods: dict[str, Column]) -> DataFrame:
 
 
 def compare_periods(plant: Plant, first: str, second: str, as_of: date | None = None) -> DataFrame:
-    """Two named periods of any length side by side, such as ``2023-Q1`` and ``last_month``; both need log rows."""
+    """Two named periods side by side, such as ``2023-Q1`` and ``last_month``.
+
+    Figures per working day make periods of different lengths comparable. An empty period has totals of 0 and no means.
+    """
     as_of = as_of or next_business_day(plant.log)
-    log = _with_period_name(plant.log, {name: in_period(plant.log, name, as_of) for name in (first, second)})
-    periods = tally_output(plant.with_log(log), F.col("period_name").alias("period"))
-    return _side_by_side(periods, "period", F.col("period") == second)
+    sides = {"first": in_period(plant.log, first, as_of), "second": in_period(plant.log, second, as_of)}
+    days = _with_period_name(tally(plant.log, "task_date"), sides)
+    bikes = _with_period_name(completed_units(plant), sides).select("period_name", "bike_unit_id").distinct()
+    counts = ["count(bike_unit_id) AS bikes_completed", "count(task_date) AS days"]
+    totals = roll_up(stack([days, bikes, _period_names(plant, sides)]), "period_name", also=counts)
+    totals = totals.fillna(0, "tasks_logged")
+    named = totals.withColumn("period", F.when(F.col("period_name") == "first", first).otherwise(second))
+    daily = {"tasks_per_day": Ratio("tasks_logged", "days"), "bikes_per_day": Ratio("bikes_completed", "days")}
+    return _side_by_side(named, "period", "period_name", _COMPARED_METRICS | daily)
+
+
+def _period_names(plant: Plant, names: Iterable[str]) -> DataFrame:
+    """One row per name, which keeps an empty period in a result."""
+    return plant.log.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("period_name"))
 
 
 def plant_summary(plant: Plant, as_of: date | None = None, periods: Sequence[str] = LOOK_BACK_PERIODS) -> DataFrame:
@@ -188,9 +208,8 @@ def plant_summary(plant: Plant, as_of: date | None = None, periods: Sequence[str
     shifts = _with_period_name(tally(plant.log, "employee_id", "task_date"), holds)
     people = roll_up(shifts, "period_name", "employee_id", also=["count(*) AS shifts"])
     bikes = _with_period_name(completed_units(plant), holds).select("period_name", "bike_unit_id").distinct()
-    names = plant.log.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(holds))).alias("period_name"))
     totals = roll_up(
-        stack([people, bikes, names]),
+        stack([people, bikes, _period_names(plant, holds)]),
         "period_name",
         also=[
             "count(bike_unit_id) AS bikes_completed",

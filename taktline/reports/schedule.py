@@ -7,8 +7,9 @@ from taktline.functions.exact import Ratio, percent
 from taktline.functions.metrics import AVG_DELAY_LATE_ONLY, AVG_VARIANCE, ON_TIME_PCT
 from taktline.functions.periods import period_start
 from taktline.operators.comparison import with_prior_period
-from taktline.operators.joins import with_task_name
+from taktline.operators.joins import broadcast_if_small, department_names, with_task_name
 from taktline.operators.tally import roll_up, tally
+from taktline.session import materialize
 from taktline.sources.plant import Plant
 
 
@@ -57,3 +58,42 @@ def on_time_trend(plant: Plant, grain: str = "month") -> DataFrame:
         change.rounded.alias("change_points"),
         F.when(sign > 0, "improving").when(sign < 0, "declining").when(sign == 0, "flat").alias("direction"),
     )
+
+
+def on_time_change_drivers(plant: Plant) -> DataFrame:
+    """How many points of each month's change in the on-time percentage fall to each task, department and employee.
+
+    A member contributes its share of all rows that it missed (unfinished or late) in the month before, less that share
+    now. So each dimension's contributions add up to the plant's change. Unknown members form one group with a null id.
+    """
+    cells = tally(plant.log, period_start("month").alias("month"), "task_id", "employee_id")
+    counts = "sum(tasks_logged) AS tasks", "sum(tasks_logged - on_time_tasks) AS missed"
+    sets = [["month", "task_id"], ["month", "employee_id"]]
+    sums = cells.groupingSets(sets, "month", "task_id", "employee_id").agg(*map(F.expr, counts), F.grouping("task_id"))
+    sums = materialize(sums.toDF(*sums.columns[:-1], "of_person"))
+
+    known = plant.employees.selectExpr("employee_id", "employee_id AS badge", "department_id AS dept_id")
+    people = sums.where("of_person = 1").join(broadcast_if_small(known), "employee_id", "left")
+    people = people.join(broadcast_if_small(department_names(plant)), "dept_id", "left").selectExpr(
+        *("month", "tasks", "missed"),
+        "stack(2, 'employee', badge, string(NULL), 'department', nvl2(dept_name, dept_id, NULL), dept_name)",
+    )
+    tasks = with_task_name(sums.where("of_person = 0"), plant, "left").selectExpr(
+        "month", "tasks", "missed", "'task' AS dimension", "nvl2(task_name, task_id, NULL) AS member_id", "task_name"
+    )
+    as_now_and_as_prior = """stack(2, month, tasks, missed, 0L, 0L, add_months(month, 1), 0L, 0L, tasks, missed)
+        AS (month_start, tasks_logged, missed_tasks, prior_tasks, prior_missed)"""
+    amounts = [F.sum(name).alias(name) for name in ("tasks_logged", "missed_tasks", "prior_tasks", "prior_missed")]
+    members = (
+        tasks.union(people)
+        .selectExpr("dimension", "member_id", "task_name AS member_name", as_now_and_as_prior)
+        .groupBy("month_start", "dimension", "member_id", "member_name")
+        .agg(*amounts)
+    )
+    # The calendar bounds this broadcast.
+    totals = tasks.selectExpr(as_now_and_as_prior).groupBy("month_start").sum("tasks_logged", "prior_tasks")
+    totals = totals.toDF("month_start", "total", "prior_total").where("total > 0 AND prior_total > 0")
+    points = percent("prior_missed", "prior_total") - percent("missed_tasks", "total")
+    return members.join(F.broadcast(totals), "month_start").select(
+        *members.columns, points.value.alias("contribution_points")
+    )

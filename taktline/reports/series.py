@@ -9,7 +9,7 @@ from taktline.functions.periods import period_start
 from taktline.operators.comparison import with_group_totals
 from taktline.operators.filters import completed_units
 from taktline.operators.joins import with_department
-from taktline.operators.stacking import stack_labelled
+from taktline.operators.stacking import stack, stack_labelled
 from taktline.operators.tally import roll_up, tally
 from taktline.sources.plant import Plant
 
@@ -65,7 +65,20 @@ def series_points(plant: Plant, topics: tuple[str, ...] = tuple(SERIES)) -> Data
         series_id = F.col("series_id") if "series_id" in series.columns else F.lit(WHOLE_PLANT)
         return series.select(series_id.alias("series_id"), "ds", F.col("y").cast("double")).where("y IS NOT NULL")
 
-    return stack_labelled("topic", {topic: points(SERIES[topic](plant)) for topic in topics})
+    together = {"on_time_rate", "task_duration"}
+    if not together <= set(topics):
+        return stack_labelled("topic", {topic: points(SERIES[topic](plant)) for topic in topics})
+    others = (series_points(plant, (topic,)) for topic in topics if topic not in together)
+    return stack([_punctuality_and_durations(plant), *others])
+
+
+def _punctuality_and_durations(plant: Plant) -> DataFrame:
+    """The points of two topics from one scan."""
+    both = f"""stack(2, 'task_duration', task_id, task_date, 'on_time_rate', '{WHOLE_PLANT}', trunc(task_date, 'week'))
+        AS (topic, series_id, ds)"""
+    groups = roll_up(tally(plant.log, "task_date", "task_id").selectExpr("*", both), *SERIES_KEY, "ds")
+    y = F.when(F.col("topic") == "on_time_rate", ON_TIME_PCT.rounded).otherwise(AVG_EXACT_DURATION.rounded)
+    return groups.select(*SERIES_KEY, "ds", y.alias("y")).where("y IS NOT NULL")
 
 
 def flag_outliers(points: DataFrame, z: float = 3, baseline: float | None = None) -> DataFrame:
