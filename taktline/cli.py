@@ -19,7 +19,7 @@ from taktline.ingest.feed import merge_feed
 from taktline.ingest.load import bulk_load, load_new_log_files, loaded_days
 from taktline.ingest.roster import merge_roster
 from taktline.operators.filters import entity_filter, narrow, next_business_day
-from taktline.questions.english import answer_questions
+from taktline.questions.english import converse
 from taktline.semantic.model import plant_model
 from taktline.semantic.query import metric_query
 from taktline.semantic.sql import register_views, run_select
@@ -46,7 +46,8 @@ _OPTIONS = {
     "--store": dict(required=True, help="folder of the saved models and stored runs; may be the warehouse"),
     "--as-of": dict(type=date.fromisoformat, help="day of asking; by default the first weekday after the log ends"),
     "--period": dict(
-        help="2023, 2023-Q3, 2023-03, last_week, last_month, year_to_date, trailing_N, prior_business_day"
+        help="2023, 2023-Q3, 2023-03, 2023-03-14, 2023-03-01..2023-04-15, last_week, last_month, last_N_months, "
+        "year_to_date, trailing_N, prior_business_day"
     ),
     "--task": dict(nargs="+", help="keep only these task ids"),
     "--employee": dict(nargs="+", help="keep only these employee ids"),
@@ -127,16 +128,22 @@ def job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer a question in plain English, and any follow-ups. Where it takes a whole report, that is shown."""
+    """Answer a question in plain English, and any follow-ups, with the rows behind each answer."""
     plant = Plant.read(spark, args.data)
     as_of = args.as_of or next_business_day(plant.log)
     turns = [(1, turn, datetime.combine(as_of, time.max), text) for turn, text in enumerate(args.questions)]
-    questions = spark.createDataFrame(turns, "conversation_id int, turn int, asked_at timestamp_ntz, question string")
-    for reply in answer_questions(questions, plant).orderBy("turn", "part").collect():
+    answers = converse(spark.createDataFrame(turns, SCHEMAS["manager_question"]), plant, as_of)
+    for reply in answers.replies.orderBy("turn", "part").collect():
         print(f"> {reply.question}\n{reply.answer}\n")
-        if reply.status == "see_report":
-            rows = _call(REPORTS[reply.report], plant, context={"as_of": as_of})
-            named = {kind: reply[f"{kind}_id"] for kind in ("task", "employee", "dept") if f"{kind}_id" in rows.columns}
+        if reply.status == "answered" and (reply.breakdown or reply.report):
+            rows = answers.rows.where(f"turn = {reply.turn} AND part = {reply.part}")
+            rows.select(rows.columns[3:]).orderBy("member_rank", "member_id").show(args.show, truncate=False)
+        elif reply.status == "see_report":
+            ids = {"task": reply.task_id, "employee": reply.employee_id, "dept": reply.dept_id}
+            period = None if reply.report == "quarter_comparison" else reply.period_name
+            scope = narrow(plant, period=period, as_of=as_of, **ids)
+            rows = _call(REPORTS[reply.report], scope, context={"as_of": as_of})
+            named = {kind: value for kind, value in ids.items() if f"{kind}_id" in rows.columns}
             entity_filter(rows, **named).show(args.show, truncate=False)
 
 
@@ -162,6 +169,11 @@ def feed(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_feed(Warehouse(spark, args.warehouse), read_parquet(spark, args.reports, SCHEMAS["task_feed"]))
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the merged reports into the files of the stored log."""
+    Warehouse(spark, args.warehouse).log.compact()
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and save the models of all four forecast topics."""
     store = ForecastStore(spark, args.store)
@@ -229,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     command(load_new, "--staging", "--warehouse")
     command(roster, "--staging", "--warehouse")
     command(feed, "--warehouse", has_result=False)("reports", help="Parquet file or folder shaped like task_feed")
+    command(compact, "--warehouse", has_result=False)
     command(train, "--data", "--store")
 
     add = command(forecast, "--store")

@@ -52,11 +52,26 @@ def _is_like(name: str, pattern: str) -> str:
     return rf"{name} RLIKE r'\A{pattern}\z'"
 
 
-def past_period(name: str, asked_on: str, prior_business_day: str = "date(NULL)") -> Column:
+def _free_ranges(name: str, asked_on: str) -> dict[str, tuple[str, str]]:
+    day = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    ends = (f"substring_index({name}, '..', {side})" for side in (1, -1))
+    first, last = (f"if({end} = '', {open_end}, try_cast({end} AS DATE))" for end, open_end in zip(ends, _ALL_TIME))
+    this_month = f"trunc({asked_on}, 'month')"
+    return {
+        _is_like(name, rf"({day}|({day})?\.\.({day})?)") + f" AND datediff({last}, {first}) IS NOT NULL": (first, last),
+        _is_like(name, "last_[1-9][0-9]{0,3}_months"): (
+            f"add_months({this_month}, -int(split_part({name}, '_', 2)))",
+            f"{this_month} - 1",
+        ),
+    }
+
+
+def past_period(name: str, asked_on: str, prior_business_day: str = "date(NULL)", free: bool = True) -> Column:
     """The inclusive ``(first_day, last_day)`` of a look-back period, or null for a name that is no period.
 
     The arguments are SQL expressions. A null name means all time; the day of asking itself is never part of a
-    relative period.
+    relative period. ``free`` also admits a day, a range ``first..last`` that may be open, and ``last_N_months``, which
+    are whole calendar months.
     """
     year = f"int(substr({name}, 1, 4))"
     monday = f"trunc({asked_on}, 'week')"
@@ -73,6 +88,7 @@ def past_period(name: str, asked_on: str, prior_business_day: str = "date(NULL)"
             f"{name} = 'year_to_date'": (f"trunc({asked_on} - 1, 'year')", f"{asked_on} - 1"),
             _is_like(name, "trailing_[1-9][0-9]{0,2}"): (f"{asked_on} - int(substr({name}, 10))", f"{asked_on} - 1"),
             f"{name} = '{PRIOR_BUSINESS_DAY}'": (prior_business_day, prior_business_day),
+            **(_free_ranges(name, asked_on) if free else {}),
         }
     )
 

@@ -1,9 +1,14 @@
-"""Jobs that resolve typed names and answer tables of requests."""
+"""Jobs that resolve typed names and answer tables of requests and of plain-English questions."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taktline.plans import REPORTING_DAY
 from taktline.plans import sql_parts as sql
-from taktline.questions import names
+from taktline.questions import names, set_forms
+from taktline.questions.english import converse
+from taktline.questions.extremes import flag_extreme_answers
 from taktline.questions.forecasts import answer_forecast_requests
 from taktline.questions.requests import answer_history_requests
 from taktline.sources.plant import Plant, read_table
@@ -108,7 +113,11 @@ def request_batch_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_history_requests(read_table(spark, data_dir, "manager_request"), Plant.read(spark, data_dir))
 
 
-REQUEST_BATCH_ANSWERS_SQL = rf"""
+_FILTERS_APPLY = """coalesce(s.task_id = l.task_id, true) AND coalesce(s.employee_id = l.employee_id, true)
+    AND (s.dept_id IS NULL OR s.dept_id = l.dept_id)"""
+
+# Common table expressions: each descriptive request, and the log rows under its filters and within its period.
+_REQUESTED_ROWS = rf"""
 WITH requests AS (
     SELECT *, asked_at::DATE AS d, period_name IS NULL OR regexp_full_match(
         period_name,
@@ -127,15 +136,15 @@ WITH requests AS (
         WHEN period_name LIKE 'trailing%' THEN d - day BETWEEN 1 AND try_cast(period_name[10:] AS INT)
         ELSE period_name IN (strftime(day, '%Y'), strftime(day, '%Y-%m'), strftime(day, '%Y-Q') || quarter(day))
     END
-), figures AS (
+), logged AS (
+    FROM task_log LEFT JOIN {sql.STAFF} USING (employee_id)
+), requested AS (
+    SELECT request_id, l.* FROM selected s JOIN logged l ON task_date = day WHERE {_FILTERS_APPLY}
+)"""
+REQUEST_BATCH_ANSWERS_SQL = f"""{_REQUESTED_ROWS}, figures AS (
     SELECT request_id, count(*) AS n, {sql.BIKES} AS bikes, {sql.ON_TIME_PCT} AS on_time_pct,
            {sql.AVG_DURATION} AS avg_duration
-    FROM (
-        SELECT request_id, l.*
-        FROM selected s JOIN (FROM task_log LEFT JOIN {sql.STAFF} USING (employee_id)) l ON task_date = day
-        WHERE coalesce(s.task_id = l.task_id, true) AND coalesce(s.employee_id = l.employee_id, true)
-          AND (s.dept_id IS NULL OR s.dept_id = l.dept_id)
-    ) GROUP BY request_id
+    FROM requested GROUP BY request_id
 )
 SELECT request_id, CASE WHEN NOT valid THEN 'bad_period' WHEN n IS NULL THEN 'no_data' ELSE 'ok' END AS status,
        if(valid, coalesce(n, 0), NULL) AS tasks_logged, if(valid, coalesce(bikes, 0), NULL) AS bikes_completed,
@@ -144,6 +153,49 @@ FROM requests LEFT JOIN figures USING (request_id)
 """
 
 
+def extreme_answer_flags(spark: SparkSession, data_dir: str, deviations: float = 3) -> DataFrame:
+    """Each figure of every descriptive answer against the daily history of its filters: high, low or normal."""
+    return flag_extreme_answers(read_table(spark, data_dir, "manager_request"), Plant.read(spark, data_dir), deviations)
+
+
+_DAILY_FIGURES = f"""
+    unnest(['tasks_logged', 'bikes_completed', 'on_time_pct', 'avg_duration']) AS metric_name,
+    unnest([count(*) / count(DISTINCT task_date), {sql.BIKES} / count(DISTINCT task_date),
+            100 * {sql.ON_TIME} / count(*), avg({sql.DURATION})]) AS figure"""
+
+# The flags without their worded note.
+ANSWER_FLAGS_SQL = f"""{_REQUESTED_ROWS}, answers AS (
+    SELECT request_id, count(DISTINCT task_date) AS answer_days, {_DAILY_FIGURES} FROM requested GROUP BY request_id
+), history AS (
+    SELECT request_id, metric_name, avg(figure) AS history_mean,
+           if(count(DISTINCT figure) > 1, stddev_samp(figure), NULL) AS history_stdev
+    FROM (SELECT request_id, {_DAILY_FIGURES} FROM requests s JOIN logged l ON {_FILTERS_APPLY} GROUP BY 1, task_date)
+    GROUP BY request_id, metric_name
+)
+SELECT request_id, metric_name, answer_days, figure AS answer_value, history_mean, history_stdev,
+       CASE WHEN metric_name = 'on_time_pct' AND figure = 0 THEN 'low'
+            WHEN abs(figure - history_mean) > 3 * history_stdev / sqrt(answer_days)
+                THEN if(figure > history_mean, 'high', 'low')
+            ELSE 'normal' END AS flag
+FROM answers JOIN history USING (request_id, metric_name) WHERE figure IS NOT NULL
+"""
+
+
+def english_question_answering(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """A reply to every turn of the managers' conversations."""
+    return converse(read_table(spark, data_dir, "manager_question"), Plant.read(spark, data_dir), as_of).replies
+
+
+def english_answer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member of the rankings, threshold lists and breakdowns that managers asked for in a set form."""
+    return set_forms.answer_rows(read_table(spark, data_dir, "manager_question"), Plant.read(spark, data_dir))
+
+
+def english_report_answers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """The figures of every report that managers asked for by name, each for its own period."""
+    return set_forms.report_rows(read_table(spark, data_dir, "manager_question"), Plant.read(spark, data_dir), as_of)
+
+
 def request_forecast_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every forecast request, from the run that was newest when it was asked."""
     requests, history = (read_table(spark, data_dir, name) for name in ("manager_request", "forecast_history"))

@@ -4,102 +4,128 @@ Every figure comes from the same batch jobs that answer requests in fields. A re
 dates that it used, and no question can change a table.
 """
 
+from collections.abc import Mapping
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.forecasting.runs import trend
 from taktline.operators.joins import broadcast_if_small, lookup
-from taktline.operators.ranking import top_k
 from taktline.operators.stacking import stack
 from taktline.questions import wording
-from taktline.questions.forecasts import answer_forecast_requests
+from taktline.questions.extremes import judge_questions, logged_span
+from taktline.questions.forecasts import answer_forecast_requests, forecast_from_log
 from taktline.questions.interpret import STEP, interpret
+from taktline.questions.members import FINDING, members_asked_for, ranked_members
 from taktline.questions.names import ENTITY_COLUMNS, entities, with_entity_names
-from taktline.questions.requests import answer, question, with_dates
-from taktline.questions.vocabulary import MEASURES, MOST_PLACES
-from taktline.session import materialize
+from taktline.questions.report_figures import ASKED, HEADLINES, TIMELESS, report_figures
+from taktline.questions.requests import DailyWork, question, with_dates
+from taktline.questions.vocabulary import MEASURES
+from taktline.session import concurrently, materialize
 from taktline.sources.plant import Plant
 
-# Steps that agree in these columns get the same figures.
-_FINDING = ["question", "metric", "sign", "cutoff"]
+_READING = ["metric", "period_name", *ENTITY_COLUMNS.values(), "breakdown", "report"]
+
+
+class Answers(NamedTuple):
+    replies: DataFrame
+    """One row per question, or per ``part`` of a double one: what was read, the leading figure and the ``answer``."""
+    rows: DataFrame
+    """Every member of the lists and every subject of the reports that the replies speak of."""
 
 
-def _of_metric(field: str) -> Column:
-    """A field of the row's ``Measure``."""
-    values = {name: getattr(measure, field) for name, measure in MEASURES.items()}
+def _field(key: str, table: Mapping[str, NamedTuple], field: str) -> Column:
+    """A field of the entry of ``table`` that the column ``key`` names."""
+    values = {name: getattr(entry, field) for name, entry in table.items()}
     cases = " ".join(f"WHEN '{name}' THEN {value!r}" for name, value in values.items() if value is not None)
-    return F.expr(f"CASE metric {cases} END")
+    return F.expr(f"CASE {key} {cases} END")
 
 
-def _with_label_and_unit(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"label": _of_metric("label"), "unit": _of_metric("unit")})
+def _with_label_and_unit(rows: DataFrame, key: str = "metric", table: Mapping = MEASURES) -> DataFrame:
+    return rows.withColumns({name: _field(key, table, name) for name in ("label", "unit")})
 
 
 def _sign() -> Column:
     """1 if the lowest value leads the step's ranking, else -1."""
-    best, wish = F.when(_of_metric("more_is_better"), -1).otherwise(1), F.col("first_place")
+    best, wish = F.when(_field("metric", MEASURES, "more_is_better"), -1).otherwise(1), F.col("first_place")
     return F.when(wish == "lowest", 1).when(wish == "best", best).when(wish == "worst", -best).otherwise(-1)
 
 
-def _with_findings(steps: DataFrame, plant: Plant) -> DataFrame:
-    """Add the leading members of each step's breakdown, the last one and their number; a plain figure is one member."""
-    posed = steps.withColumn("question", F.when(F.col("route") == "history", question()))
-    value = F.coalesce(*(F.when(F.col("metric") == name, measure.figure.value) for name, measure in MEASURES.items()))
-    is_member = F.expr("entity_kind = question.breakdown AND entity_id = member")
-    entry = f"struct(sign * value AS place, member, {wording.named('member', 'name')} AS label, value) AS entry"
-    members = materialize(
-        answer(posed, plant, needs_bikes="metric = 'bikes_completed'")
-        .join(posed.select(*_FINDING).distinct(), "question")
-        .select(*_FINDING, "member", value.alias("value"))
-        .where("value IS NOT NULL AND coalesce(value < cutoff.below, true) AND coalesce(value > cutoff.above, true)")
-        .join(broadcast_if_small(entities(plant)), is_member, "left")
-        .where(f"entity_id IS NOT NULL OR coalesce(question.breakdown NOT IN {tuple(ENTITY_COLUMNS)}, true)")
-        .selectExpr(*_FINDING, entry)
+def _with_trend_breakdown(steps: DataFrame) -> DataFrame:
+    """A question about a trend is broken down over time, at a grain that suits its period."""
+    length = "datediff(dates.last_day, dates.first_day)"
+    grain = f"CASE WHEN {length} > 62 THEN 'month' WHEN {length} > 14 THEN 'week' ELSE 'day' END"
+    is_trend = f"asks_trend AND route = 'history' AND coalesce(breakdown NOT IN {tuple(ENTITY_COLUMNS)}, true)"
+    marked = steps.withColumn("is_trend", F.expr(is_trend))
+    return marked.withColumn("breakdown", F.expr(f"coalesce(breakdown, if(is_trend, {grain}, NULL))"))
+
+
+def _findings(members: DataFrame) -> DataFrame:
+    """What a sentence says of a list: its leading members, the last one and their number, and its course over time."""
+    entry = f"struct(place, member, {wording.named('member', 'name')} AS label, shown AS value)"
+    day = "try_cast(member AS DATE)"
+    return members.groupBy(*FINDING).agg(
+        F.expr(f"sort_array(collect_list(if(place <= {wording.SPOKEN_PLACES}, {entry}, NULL))) AS leaders"),
+        F.expr(f"min({entry}) AS first"),
+        F.expr(f"max({entry}) AS trailer"),
+        F.count("*").alias("compared"),
+        F.min_by("shown", "member").alias("opening"),
+        F.max_by("shown", "member").alias("closing"),
+        trend("value", day).alias("direction"),
     )
-    leaders = top_k(members, MOST_PLACES, ["entry"], _FINDING).withColumnRenamed("entry", "leader")
-    findings = stack([members, leaders]).groupBy(*_FINDING).agg(
-        F.sort_array(F.collect_list("leader")).alias("leaders"),
-        F.min("entry").alias("first"),
-        F.max("entry").alias("trailer"),
-        F.count("entry").alias("compared"),
-        F.min_by("entry.value", "entry.member").alias("opening"),
-        F.max_by("entry.value", "entry.member").alias("closing"),
-    )
-    return lookup(posed, materialize(findings), _FINDING, "left")
+
+
+def _status(found: str) -> str:
+    return f"CASE WHEN dates IS NULL THEN 'which_period' WHEN {found} THEN 'answered' ELSE 'no_data' END AS status"
 
 
 def _history_replies(found: DataFrame, plant: Plant) -> DataFrame:
-    status = """CASE
-        WHEN route != 'history' THEN route
-        WHEN question IS NULL THEN 'which_period'
-        WHEN first IS NULL THEN 'no_data'
-        ELSE 'answered'
-    END"""
     return _with_label_and_unit(with_entity_names(found, plant)).selectExpr(
-        "*",
-        f"{status} AS status",
-        "first.member AS subject",
-        "round(first.value, 2) AS value",
+        *STEP,
+        _status("first IS NOT NULL"),
+        "if(is_trend, direction, first.member) AS subject",
+        "if(is_trend, round(closing - opening, 2), first.value) AS value",
         f"{wording.history_reply()} AS reply",
     )
 
 
+def _judgements(steps: DataFrame, work: DailyWork, logged: tuple) -> DataFrame:
+    judged = judge_questions(steps.where("breakdown IS NULL"), work, logged).withColumnRenamed("metric_name", "metric")
+    flagged = lookup(steps, materialize(judged), ["question", "metric"], "left")
+    return _with_label_and_unit(flagged).selectExpr(*STEP, f"{wording.judgement()} AS remark")
+
+
+def _report_replies(steps: DataFrame, rows: DataFrame) -> DataFrame:
+    """Ranks and step numbers are told from the first, and other figures from the highest."""
+    order = "if(report IN ('bottleneck', 'process'), figure, -figure)"
+    entry = f"struct({order} AS place, subject, subject_name AS label, figure AS value)"
+    lists = rows.where("figure IS NOT NULL").groupBy(*STEP).agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+    listed = steps.join(lists, STEP, "left").withColumn("timeless", F.col("report").isin(*TIMELESS))
+    return _with_label_and_unit(listed, "report", HEADLINES).selectExpr(
+        *(*STEP, _status("entries IS NOT NULL")),
+        *("entries[0].subject AS subject", "entries[0].value AS value", f"{wording.report_reply()} AS reply"),
+    )
+
+
 def _forecast_replies(steps: DataFrame, plant: Plant) -> DataFrame:
     # A department's output is its throughput.
-    steps = steps.withColumn(
-        "metric", F.expr("if(dept_id IS NOT NULL AND metric = 'bikes_completed', 'tasks_logged', metric)")
+    metric = F.expr("if(dept_id IS NOT NULL AND metric LIKE 'bikes%', 'tasks_logged', metric)")
+    requests = steps.withColumn("metric", metric).withColumns(
+        {"request_id": F.struct(*STEP, "metric"), "topic": _field("metric", MEASURES, "topic")}
     )
-    requests = steps.withColumns({"request_id": F.struct(*STEP, "metric"), "topic": _of_metric("topic")})
+    series = materialize(answer_forecast_requests(requests, plant.table("forecast_history")))
+    uncovered = materialize(requests.join(series, "request_id", "left_anti"))
+    if not uncovered.isEmpty():
+        series = stack([series, forecast_from_log(uncovered, plant)])
     is_series = F.expr("entity_id = series_id AND entity_kind = if(topic = 'task_duration', 'task', 'department')")
-    series = (
-        answer_forecast_requests(requests, plant.table("forecast_history"))
-        .select("*", "request_id.*")
-        .join(broadcast_if_small(entities(plant, ["task", "department"])), is_series, "left")
-    )
-    found = _with_label_and_unit(series).groupBy(*STEP).agg(
+    named = series.join(broadcast_if_small(entities(plant, ["task", "department"])), is_series, "left")
+    return _with_label_and_unit(named.select("*", "request_id.*")).groupBy(*STEP).agg(
+        F.lit("answered").alias("status"),
         F.expr("if(count(*) = 1, round(max(avg_forecast), 2), NULL) AS value"),
         F.expr(wording.forecast_reply()).alias("reply"),
     )
-    return steps.join(found, STEP, "left").withColumn("status", F.expr("if(reply IS NULL, 'no_data', 'answered')"))
 
 
 def _with_winners(waiting: DataFrame, found: DataFrame) -> DataFrame:
@@ -117,37 +143,60 @@ def _with_winners(waiting: DataFrame, found: DataFrame) -> DataFrame:
     return waiting
 
 
-def answer_questions(questions: DataFrame, plant: Plant) -> DataFrame:
-    """Reply to each ``(conversation_id, turn, asked_at, question)``; forecasts come from the plant's stored runs.
+def _settle_lists(steps: DataFrame, plant: Plant, work: DailyWork) -> tuple[DataFrame, DataFrame]:
+    """The steps with their findings, and the members that each asked for.
 
-    There is one row per question, or per ``part`` of a double one, with the fields that were read from it, the leading
-    figure and the ``answer`` in words. Any ``status`` but ``answered`` says why there is no figure; with
-    ``see_report``, ``report`` names the one to run. All conversations advance together: a further pass is needed only
-    for follow-ups on the winner of an earlier ranking.
+    All conversations advance together. Follow-ups on the winner of an earlier ranking take a further pass, which reads
+    the stored work and not the log.
     """
     sources = ", ".join(f"{column}_from" for column in ENTITY_COLUMNS.values())
-    awaits = F.expr(f"route IN ('history', 'forecast') AND coalesce({sources}) IS NOT NULL")
-    steps = materialize(with_dates(interpret(questions, plant), plant).withColumn("sign", _sign()))
-    past, ahead = [], []
+    awaits = F.expr(f"route IN ('history', 'report', 'forecast') AND coalesce({sources}) IS NOT NULL")
+    found, rows = [], []
     while True:
-        ready, waiting = steps.where(~awaits), steps.where(awaits)
-        past.append(_with_findings(ready.where("route != 'forecast'"), plant))
-        ahead.append(ready.where("route = 'forecast'"))
-        if waiting.isEmpty():
-            break
-        steps = materialize(_with_winners(waiting, stack([past[-1], ahead[-1]])))
-
-    return stack([_history_replies(stack(past), plant), _forecast_replies(stack(ahead), plant)]).selectExpr(
-        "conversation_id",
-        "step.*",
-        "text AS question",
-        "status",
-        "metric",
-        "period_name",
-        *ENTITY_COLUMNS.values(),
-        "breakdown",
-        "report",
-        "subject",
-        "value",
-        f"{wording.final_answer()} AS answer",
+        ready = steps.where(~awaits).withColumn("question", F.when(F.col("route") == "history", question()))
+        members = ranked_members(ready, plant, work)
+        found.append(lookup(ready, materialize(_findings(members)), FINDING, "left"))
+        rows.append(members_asked_for(ready.where("breakdown IS NOT NULL").select(*STEP, *FINDING, "places"), members))
+        if steps.where(awaits).isEmpty():
+            return materialize(stack(found)), stack(rows)
+        steps = materialize(_with_winners(steps.where(awaits), found[-1]))
+
+
+def converse(questions: DataFrame, plant: Plant, as_of: date | None = None) -> Answers:
+    """Reply to each ``(conversation_id, turn, asked_at, question)``. ``as_of`` is the date for ages.
+
+    Any ``status`` but ``answered`` says why there is no figure; with ``see_report``, ``report`` names the one to run.
+    A forecast comes from the run that was newest at the time, or from the log if that does not cover the period.
+    """
+    spark, logged = questions.sparkSession, logged_span(plant)
+    dated = with_dates(interpret(questions, plant), plant)
+    steps = materialize(_with_trend_breakdown(dated).withColumn("sign", _sign()))
+    spans = "min(dates.first_day)", "max(dates.last_day)", "any(asks_unusual)"
+    *asked, needs_history = steps.where("route IN ('history', 'report')").selectExpr(*spans).first()
+    work = DailyWork.of(plant).stored(F.col("task_date").between(*(logged if needs_history else asked)))
+    steps, members = _settle_lists(steps, plant, work)
+
+    past, reports, ahead = (steps.where(F.col("route") == route) for route in ("history", "report", "forecast"))
+    is_asked_about = "coalesce(dept_id = subject, true)"
+    jobs = [
+        lambda: lookup(reports, report_figures(reports, plant, work, as_of), ASKED).where(is_asked_about),
+        lambda: _history_replies(past, plant),
+        lambda: _forecast_replies(ahead, plant),
+        lambda: _judgements(past.where("asks_unusual"), work, logged),
+    ]
+    subjects, figures, forecasts, remarks = concurrently(spark, *(lambda job=job: materialize(job()) for job in jobs))
+    replies = (
+        steps.join(stack([figures, forecasts, _report_replies(reports, subjects)]), STEP, "left")
+        .join(remarks, STEP, "left")
+        .withColumn("status", F.expr("coalesce(status, if(route = 'forecast', 'no_data', route))"))
+        .withColumn("report", F.coalesce(_field("report", HEADLINES, "source"), "report"))
+    )
+    rows = (
+        members.selectExpr(*STEP, "member AS member_id", "name", "shown AS metric_value", "place AS member_rank"),
+        subjects.selectExpr(*STEP, "subject AS member_id", "subject_name AS name", "figure AS metric_value"),
+    )
+    step, spoken = ("conversation_id", "step.*"), f"{wording.final_answer()} AS answer"
+    return Answers(
+        replies.selectExpr(*step, "text AS question", "status", *_READING, "subject", "value", spoken),
+        stack(rows).selectExpr(*step, "member_id", "name AS member_name", "metric_value", "member_rank"),
     )

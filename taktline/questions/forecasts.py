@@ -1,40 +1,71 @@
-"""Answer forecast requests from the stored runs, as they would have been answered when they were asked."""
+"""Answer forecast requests from the stored runs or from the log, with what was known when they were asked."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.forecasting.model import fit, predict
 from taktline.forecasting.runs import RUN, distinct_rows, mean_bounds, trend
+from taktline.forecasting.topics import setting
 from taktline.functions.periods import future_period
 from taktline.operators.joins import lookup
 from taktline.operators.running import as_of_join
+from taktline.reports.series import SERIES_KEY, series_points
 from taktline.session import materialize
+from taktline.sources.plant import Plant
 
+_IS_WANTED = "coalesce(question.wanted = series_id, true)"
 
-def answer_forecast_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Per request and series: mean forecast, mean bounds and trend over its period, from the run newest at the time.
 
-    A request that precedes every run of its topic, or whose run has nothing for its period, gets no row. Requests that
-    ask the same of the same run are answered once.
-    """
+def _posed(requests: DataFrame) -> DataFrame:
     wanted = "CASE topic WHEN 'task_duration' THEN task_id WHEN 'dept_throughput' THEN dept_id END AS wanted"
-    posed = (
+    return (
         requests.withColumn("period", future_period("period_name", "date(asked_at)"))
         .where("topic IS NOT NULL AND period IS NOT NULL")
         .selectExpr("request_id", "asked_at", "topic", f"struct({wanted}, period.*) AS question")
     )
-    posed = materialize(
-        as_of_join(posed, history, on="topic", at="asked_at", version="run_timestamp", row_id="request_id").where(
-            "run_timestamp IS NOT NULL"
-        )
+
+
+def answer_forecast_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Per request and series: mean forecast, mean bounds and trend over its period, from the run newest at the time.
+
+    A request that precedes every run of its topic, or whose run has nothing for its period, gets no row. Requests that
+    ask the same of the same run are answered once.
+    """
+    timed = as_of_join(
+        _posed(requests), history, on="topic", at="asked_at", version="run_timestamp", row_id="request_id"
     )
-    key = [*RUN, "question"]
+    posed, key = materialize(timed.where("run_timestamp IS NOT NULL")), [*RUN, "question"]
+    asked_runs = materialize(distinct_rows(history).join(posed.select(*RUN).distinct(), RUN, "left_semi"))
     answers = (
-        posed.select(*key)
-        .distinct()
-        .join(distinct_rows(history), RUN)
-        .where("coalesce(question.wanted = series_id, true) AND ts BETWEEN question.first_day AND question.last_day")
+        lookup(posed.select(*key).distinct(), asked_runs, RUN)
+        .where(f"{_IS_WANTED} AND ts BETWEEN question.first_day AND question.last_day")
         .groupBy(*key, "series_id")
         .agg(F.count("*").alias("n_periods"), *mean_bounds(), trend())
     )
     figures = [name for name in answers.columns if name not in (*key, "series_id")]
     return lookup(posed, materialize(answers), key).select("request_id", "series_id", *RUN, *figures)
+
+
+def forecast_from_log(requests: DataFrame, plant: Plant) -> DataFrame:
+    """Like ``answer_forecast_requests``, from models that are fitted on the log before each day of asking.
+
+    A series is fitted once for each day on which it is asked about. No period means the topic's usual horizon.
+    """
+    posed = materialize(_posed(requests).withColumn("asked_on", F.expr("date(asked_at)")))
+    key, model_key = ["topic", "asked_on", "question"], [*SERIES_KEY, "asked_on"]
+    questions = posed.select(*key).distinct()
+    needs = questions.selectExpr("topic", "asked_on", "struct(question.wanted) AS question").distinct()
+    points = lookup(needs, materialize(series_points(plant)), ["topic"]).where(f"{_IS_WANTED} AND ds < asked_on")
+    models = materialize(fit(points.drop("question").distinct(), model_key, setting("horizon")))
+
+    usual_end = F.date_add("asked_on", (setting("horizon") * F.when(setting("weekly"), 7).otherwise(7 / 5)).cast("int"))
+    first = F.greatest("question.first_day", "asked_on")
+    last = F.when(F.year("question.last_day") == 9999, usual_end).otherwise(F.col("question.last_day"))
+    dated = (
+        lookup(questions, models, ["topic", "asked_on"])
+        .where(_IS_WANTED)
+        .withColumn("ts", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .where(F.weekday("ts") <= F.when(setting("weekly"), 0).otherwise(4))
+    )
+    answers = predict(dated, ceiling=setting("ceiling")).groupBy(*key, "series_id").agg(*mean_bounds(), trend())
+    return lookup(posed, materialize(answers), key).drop("asked_at", "asked_on", "question")

@@ -1,7 +1,7 @@
 """Read a table of plain-English questions into fields, with keyword cues and the name resolver.
 
 There is no grammar here. Known words say what is measured, over which period and by what; the words left over are
-names. A follow-up takes what it does not say from the turns before it.
+names, or else a reason to ask back. A follow-up takes what it does not say from the turns before it.
 """
 
 from functools import partial
@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.periods import PRIOR_BUSINESS_DAY
+from taktline.functions.periods import PRIOR_BUSINESS_DAY, past_period
 from taktline.operators.joins import lookup
 from taktline.operators.running import running
 from taktline.questions import vocabulary as words
 from taktline.questions.names import ENTITY_COLUMNS, resolve_phrases
-from taktline.session import materialize, materialize_all, spread
+from taktline.questions.report_figures import HEADLINES
+from taktline.questions.set_forms import FIELDS, read_set_forms
+from taktline.session import concurrently, materialize, spread
 from taktline.sources.plant import Plant
 
 STEP = ["conversation_id", "step"]
@@ -43,11 +45,13 @@ def _first_said(cues: dict[str, str], text: str = "text") -> str:
 
 def _period_cues() -> dict[str, str]:
     """Cues for periods, each with SQL for the period's name. A month or quarter without a year is the latest begun."""
-    day, year = r"(\d{4}-(?:\d\d-\d\d|\d\d|q\d))", r"((?:19|20)\d\d)"
-    month, quarter = f"({'|'.join(words.MONTHS)})", r"q(\d)"
+    date, year = r"\d{4}-\d\d-\d\d", r"(?<!top |bottom |below |under |above |than )((?:19|20)\d\d)"
+    day, span = r"(\d{4}-(?:\d\d-\d\d|\d\d|q\d))", f"(?:from|between) ({date} (?:to|and) {date})"
+    month, quarter, months = rf"{words.MONTH}( \d\d?(?:st|nd|rd|th)?)?", r"q(\d)", r"(?:last|past) (\d{1,4}) months?"
     back, ahead = r"(?:last|past|previous) (\d{1,4}) (?:days?|weeks?)", r"next (\d{1,4}) (?:days?|weeks?)"
     says, quote = partial(_says, text="period_words"), partial(_quote, text="period_words")
-    month_no, quarter_no = f"find_in_set({quote(month)}, '{','.join(words.MONTHS)}')", f"int({quote(quarter)})"
+    month_no = f"find_in_set(left({quote(month)}, 3), '{','.join(name[:3] for name in words.MONTHS)}')"
+    quarter_no, day_no = f"int({quote(quarter)})", f"lpad(nullif({quote(r'(\d\d?)(?:st|nd|rd|th)?')}, ''), 2, '0')"
     unit = f"if({says('weeks?')}, 7, 1)"
 
     def year_of(part: str, number: str) -> str:
@@ -55,13 +59,17 @@ def _period_cues() -> dict[str, str]:
         return f"if({says(year)}, int({quote(year)}), {assumed})"
 
     return {
+        span: f"regexp_replace({quote(span)}, ' .+ ', '..')",
         day: f"upper({quote(day)})",
         quarter: f"format_string('%d-Q%d', {year_of('quarter', quarter_no)}, {quarter_no})",
-        month: f"format_string('%d-%02d', {year_of('month', month_no)}, {month_no})",
+        month: f"concat_ws('-', format_string('%d-%02d', {year_of('month', month_no)}, {month_no}), {day_no})",
+        months: f"concat('last_', {quote(months)}, '_months')",
         year: quote(year),
         back: f"concat('trailing_', int({quote(back)}) * {unit})",
         ahead: f"concat('next_', int({quote(ahead)}) * {unit})",
         "yesterday|(last|previous|prior) (business|working) day": f"'{PRIOR_BUSINESS_DAY}'",
+        "today": "string(date(asked_at))",
+        "tomorrow": "string(date(asked_at) + 1)",
         "last week": "'last_week'",
         "this week": "'trailing_7'",
         "next week": "'next_7'",
@@ -70,7 +78,7 @@ def _period_cues() -> dict[str, str]:
         "next month": "'next_month'",
         "last quarter": "year(add_months(date(asked_at), -3)) || '-Q' || quarter(add_months(date(asked_at), -3))",
         "last year": "string(year(asked_at) - 1)",
-        "this year|year[- ]to[- ]date|ytd": "'year_to_date'",
+        "this year|over the year|year[- ]to[- ]date|ytd": "'year_to_date'",
     }
 
 
@@ -89,19 +97,39 @@ def _steps(questions: DataFrame) -> DataFrame:
     )
 
 
+def _bound_cue() -> str:
+    return f"(since|after|before|until)(?= (?:{'|'.join(_period_cues())})\\b)"
+
+
 def _cued(texts: DataFrame) -> DataFrame:
     """What the cues in each text say. The period also depends on the day of asking, so only its words are kept."""
-    periods = F.expr(f"regexp_extract_all(text, r'{_whole_words('|'.join(_period_cues()))}', 0)")
-    return texts.withColumn("periods", periods).selectExpr(
+    measures = {name: measure.cue for name, measure in words.MEASURES.items()}
+    periods, metrics = (
+        f"regexp_extract_all(text, r'{_whole_words('|'.join(cues))}', 0)"
+        for cues in (_period_cues(), measures.values())
+    )
+    breakdowns = ", ".join(f"if({_says(cue)}, '{name}', NULL)" for name, cue in words.BREAKDOWN_CUES.items())
+    lists = (
+        f"{periods} AS periods",
+        f"array_distinct(transform({metrics}, cue -> {_first_said(measures, 'cue')})) AS metrics",
+        f"array_compact(array({breakdowns})) AS breakdowns",
+    )
+    return texts.selectExpr("text", *lists).selectExpr(
         "text",
-        f"{_first_said({name: measure.cue for name, measure in words.MEASURES.items()})} AS metric",
+        # In "how many tasks were late", the count of tasks gives way to the other metric.
+        "if(size(metrics) > 1, array_remove(metrics, 'tasks_logged'), metrics) AS meant",
+        "if(size(meant) > 1, 'several', get(meant, 0)) AS metric",
         "array_join(periods, ' ') AS period_words",
         r"size(periods) - int(exists(periods, words -> words RLIKE r'^\d+$')) > 1 AS several_periods",
+        f"{_quote(_bound_cue())} AS bound",
         f"{_first_said(words.REPORT_CUES)} AS report",
-        f"if(report IS NULL, {_first_said(words.BREAKDOWN_CUES)}, NULL) AS breakdown",
-        f"{_first_said({'lowest': words.LOWEST_FIRST, 'worst': 'worst', 'best': 'best'})} AS first_place",
-        f"int(coalesce({_number(words.TOP_PLACES)}, 1)) AS places",
+        f"if(report NOT IN {tuple(HEADLINES)}, NULL, get(breakdowns, 0)) AS breakdown",
+        "'by ' || get(breakdowns, 1) AS second_breakdown",
+        f"{_first_said(words.FIRST_PLACE_CUES)} AS first_place",
+        f"try_cast({_quote(words.TOP_PLACES)} AS BIGINT) AS places",
         f"struct({_number(words.BELOW)} AS below, {_number(words.ABOVE)} AS above) AS cutoff",
+        f"{_says(words.TREND)} AS asks_trend",
+        f"{_says(words.UNUSUAL)} AS asks_unusual",
         f"{_says('which|who')} AS singles_out",
         f"{_says(words.FORECAST)} AS looks_ahead",
         f"{_says(words.FOLLOW_UP)} AS follows_up",
@@ -121,11 +149,12 @@ def _name_candidates(texts: DataFrame) -> DataFrame:
     nouns = "|".join(words.ENTITY_NOUNS.values())
     cues = [
         *_period_cues(),
+        _bound_cue(),
         *words.REPORT_CUES.values(),
         *words.BREAKDOWN_CUES.values(),
         *(measure.cue for measure in words.MEASURES.values()),
         *(words.TOP_PLACES, words.BELOW, words.ABOVE, words.LOWEST_FIRST),
-        *(words.FORECAST, words.FOLLOW_UP, words.ROOT_CAUSE),
+        *(words.FORECAST, words.FOLLOW_UP, words.ROOT_CAUSE, words.TREND, words.UNUSUAL),
         f"we|our|i|(?-i:a)|({nouns})s",
         *words.PLAIN_WORDS,
     ]
@@ -155,8 +184,8 @@ def _name_candidates(texts: DataFrame) -> DataFrame:
 def _names(candidates: DataFrame, plant: Plant) -> DataFrame:
     """Per text: the task, employee and department that it names, and any name that is ``unclear`` or ``unknown``.
 
-    A phrase is read as the kind that it matches best. Parts of a run count only if the whole matches nothing, and
-    unmatched words are passed over unless they are marked as a name.
+    A phrase is read as the kind that it matches best. Parts of a run count only if the whole matches nothing.
+    Unmatched words that are not marked as a name are ``unread``.
     """
     matches = materialize(resolve_phrases(candidates, plant))
     fit = f"""if(matched_by IS NULL, NULL, struct(
@@ -181,6 +210,7 @@ def _names(candidates: DataFrame, plant: Plant) -> DataFrame:
         *(F.expr(f"min(if(fit.candidates = 1, {found}, NULL)) AS {column}") for column, found in ids.items()),
         F.expr(f"coalesce(min(if(fit.candidates > 1, phrase, NULL)), if({several}, min(span), NULL)) AS unclear"),
         F.expr("min(if(fit IS NULL AND marked, phrase, NULL)) AS unknown"),
+        F.expr("min(if(fit IS NULL AND NOT marked, phrase, NULL)) AS unread"),
     )
 
 
@@ -194,7 +224,8 @@ def _with_context(steps: DataFrame) -> DataFrame:
     def says(value: str, given: str) -> Column:
         return F.expr(f"if({given} OR NOT follows_up, struct(step, {value}), NULL)")
 
-    carried = {name: says(f"{name} AS value", f"{name} IS NOT NULL") for name in ("metric", "period_name")}
+    carried = {name: says(f"{name} AS value", "coalesce(metric, report) IS NOT NULL") for name in ("metric", "report")}
+    carried |= {name: says(f"{name} AS value", f"{name} IS NOT NULL") for name in ("period_name", "unread")}
     carried["looks_ahead"] = says("looks_ahead AS value", "looks_ahead OR period_name IS NOT NULL")
     names_something = f"coalesce(unclear, unknown, {', '.join(ENTITY_COLUMNS.values())}) IS NOT NULL"
     carried |= {name: says(f"{name} AS value", names_something) for name in ("unclear", "unknown")}
@@ -208,42 +239,82 @@ def _with_context(steps: DataFrame) -> DataFrame:
 
 
 def _route() -> Column:
-    """``history`` or ``forecast`` for a step that can be answered, and otherwise why not."""
+    """``history``, ``report`` or ``forecast`` for a step that can be answered, and otherwise why not."""
     any_task, any_employee, any_dept = (f"{name} IS NULL AND {name}_from IS NULL" for name in ENTITY_COLUMNS.values())
     has_forecast = f"""{any_employee} AND CASE
         WHEN metric = 'on_time_pct' THEN {any_task} AND {any_dept}
         WHEN metric = 'avg_duration' THEN {any_dept}
-        ELSE metric IN ('bikes_completed', 'tasks_logged') AND {any_task}
+        ELSE metric IN ('bikes_completed', 'bikes_per_day', 'tasks_logged') AND {any_task}
     END"""
+    by_department = tuple(name for name, headline in HEADLINES.items() if headline.per_department)
+    has_figures = f"""report IN {tuple(HEADLINES)} AND {any_task} AND {any_employee} AND NOT looks_ahead
+        AND (report IN {by_department} OR {any_dept}) AND coalesce(breakdown = 'department', true)
+        AND coalesce(cutoff.below, cutoff.above) IS NULL AND NOT asks_trend"""
+    of_one_person = f"metric <=> 'utilization_pct' AND (NOT ({any_employee}) OR breakdown <=> 'employee')"
+    takes_report = f"report IS NOT NULL AND NOT ({of_one_person})"
+    names_nothing = "coalesce(unclear, task_id, employee_id, dept_id) IS NULL"
     return F.expr(f"""CASE
         WHEN wants_change THEN 'read_only'
-        WHEN report IS NOT NULL THEN 'see_report'
-        WHEN NOT on_topic AND coalesce(metric, unclear, task_id, employee_id, dept_id) IS NULL THEN 'out_of_scope'
-        WHEN metric IS NULL THEN 'which_metric'
+        WHEN {takes_report} AND NOT ({has_figures}) THEN 'see_report'
+        WHEN coalesce(metric, report) IS NULL AND NOT on_topic AND ({names_nothing} OR unread IS NOT NULL)
+            THEN 'out_of_scope'
+        WHEN report IS NULL AND coalesce(metric = 'several', true) THEN 'which_metric'
         WHEN unknown IS NOT NULL THEN 'unknown_name'
         WHEN unclear IS NOT NULL THEN 'which_name'
+        WHEN unread IS NOT NULL THEN 'unread_words'
+        WHEN {takes_report} THEN 'report'
         WHEN looks_ahead THEN if({has_forecast}, 'forecast', 'which_forecast')
         ELSE 'history'
     END""")
 
 
-def _period_name() -> Column:
-    """The name of the period that a step speaks of. Several periods give a name that means nothing."""
+def _with_period_name(steps: DataFrame) -> DataFrame:
+    """Name the period that each step speaks of. Several periods give a name that means nothing."""
     periods = " ".join(f"WHEN {_says(cue, 'period_words')} THEN {name}" for cue, name in _period_cues().items())
-    return F.expr(f"CASE WHEN several_periods THEN period_words {periods} END")
+    bounded = """CASE bound
+        WHEN 'since' THEN span.first_day || '..' || date(asked_at)
+        WHEN 'after' THEN (span.last_day + 1) || '..' || date(asked_at)
+        WHEN 'before' THEN '..' || (span.first_day - 1)
+        WHEN 'until' THEN '..' || span.last_day
+    END"""
+    # Two quarters of output are best compared by the figures of all quarters.
+    quarters = "report <=> 'quarter_comparison' AND metric <=> 'bikes_completed'"
+    return (
+        steps.withColumn("named", F.expr(f"CASE WHEN several_periods THEN period_words {periods} END"))
+        .withColumn("span", past_period("named", "date(asked_at)", "date(asked_at) - 1"))
+        .withColumn("period_name", F.expr(f"if({quarters}, NULL, coalesce({bounded}, named))"))
+        .withColumn("report", F.expr(f"if({quarters}, 'quarter', report)"))
+        .drop("named", "span")
+    )
+
+
+def _as_in_set_form(steps: DataFrame) -> DataFrame:
+    """Where a turn is in a set form, that reading stands in place of the cues'."""
+    fixed = {name: f"form.{name}" for name in FIELDS if name != "sign"}
+    fixed["first_place"] = "if(form.sign > 0, 'lowest', NULL)"
+    sources = (name for name in steps.columns if name.endswith("_from"))
+    fixed |= dict.fromkeys(["unknown", "unclear", "unread", *sources], "NULL")
+    fixed |= dict.fromkeys(["follows_up", "looks_ahead", "asks_trend"], "false")
+    return steps.withColumns({name: F.expr(f"if(form IS NULL, {name}, {value})") for name, value in fixed.items()})
 
 
 def interpret(questions: DataFrame, plant: Plant) -> DataFrame:
     """One row per step of each ``(conversation_id, turn, asked_at, question)``, with its fields and its ``route``."""
     steps = materialize(_steps(questions))
     texts = spread(steps.select("text").distinct())
-    cued, candidates = materialize_all(_cued(texts), _name_candidates(texts))
-    readings = materialize(cued.join(_names(candidates, plant), "text", "left"))
+    in_form = "conversation_id", "struct(turn, 1 AS part) AS step", f"struct({', '.join(FIELDS)}) AS form"
+    cued, names, forms = concurrently(
+        questions.sparkSession,
+        lambda: materialize(_with_period_name(lookup(steps, materialize(_cued(texts)), ["text"]))),
+        lambda: materialize(_names(materialize(_name_candidates(texts)), plant)),
+        lambda: materialize(read_set_forms(questions, plant).selectExpr(*in_form)),
+    )
     # A bare metric, period or name is the reply to a question back, and completes the step before it.
     says_something = "coalesce(metric, period_name, breakdown, task_id, employee_id, dept_id) IS NOT NULL"
     read = (
-        lookup(steps, readings, ["text"])
-        .withColumn("period_name", _period_name())
-        .withColumn("follows_up", F.expr(f"follows_up OR (NOT is_sentence AND {says_something})"))
+        lookup(cued, names, ["text"], "left")
+        .join(forms, STEP, "left")
+        .withColumn("follows_up", F.expr(f"follows_up OR step.part > 1 OR (NOT is_sentence AND {says_something})"))
+        .withColumn("unread", F.coalesce("unread", "second_breakdown"))
     )
-    return _with_context(read).withColumn("route", _route())
+    return _as_in_set_form(_with_context(_as_in_set_form(read))).withColumn("route", _route()).drop("form")

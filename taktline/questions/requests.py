@@ -5,6 +5,10 @@ once, and each meets only the cells of its own scope and months, so the work is
 their product.
 """
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +19,32 @@ from taktline.operators.joins import lookup, staff
 from taktline.operators.stacking import stack
 from taktline.operators.tally import roll_up, tally
 from taktline.questions.names import ENTITY_COLUMNS
-from taktline.session import materialize
+from taktline.session import materialize, materialize_all, useful_partitions
 from taktline.sources.plant import Plant
 
 # A question can be broken down by a kind of entity or by a calendar grain. Only the former needs cells of its own.
 _BY_ENTITY = f"if(breakdown IN {tuple(ENTITY_COLUMNS)}, breakdown, NULL) AS entity"
 
 
-def with_dates(requests: DataFrame, plant: Plant) -> DataFrame:
+class DailyWork(NamedTuple):
+    """All that answers need of the log: ``tallies`` per task, employee and date, and the ``completions`` of bikes."""
+
+    tallies: DataFrame
+    completions: DataFrame
+    staff: DataFrame
+
+    @classmethod
+    def of(cls, plant: Plant) -> DailyWork:
+        key = ("task_id", "employee_id", "task_date")
+        completions = completed_units(plant).select(*key, "bike_unit_id")
+        return cls(tally(plant.log, *key), completions, staff(plant).select("employee_id", "dept_id"))
+
+    def stored(self, dates: Column) -> DailyWork:
+        """The part on some dates, computed once for jobs that answer in several passes."""
+        return DailyWork(*materialize_all(self.tallies.where(dates), self.completions.where(dates), self.staff))
+
+
+def with_dates(requests: DataFrame, plant: Plant, free: bool = True) -> DataFrame:
     """Add ``dates``: the range of ``period_name`` as seen from ``asked_at``, or null for a name that means nothing.
 
     The range is cut to the span of the log, so that more requests turn out to ask the same.
@@ -35,7 +57,7 @@ def with_dates(requests: DataFrame, plant: Plant) -> DataFrame:
     ))"""
     return (
         requests.withColumn("logged_days", plant.log.agg(F.sort_array(F.collect_set("task_date"))).scalar())
-        .withColumn("period", past_period("period_name", "date(asked_at)", last_before))
+        .withColumn("period", past_period("period_name", "date(asked_at)", last_before, free))
         .select(*requests.columns, F.expr(dates).alias("dates"))
     )
 
@@ -45,6 +67,12 @@ def question() -> Column:
     return F.expr("if(dates IS NULL, NULL, struct(task_id, employee_id, dept_id, breakdown, dates.*))")
 
 
+def months_of(dates: str) -> Column:
+    """One row for each ``month`` that a struct with a ``first_day`` and a ``last_day`` reaches into."""
+    first, last = (f"trunc({dates}.{end}, 'month')" for end in ("first_day", "last_day"))
+    return F.expr(f"explode(transform(sequence(0, int(months_between({last}, {first}))), n -> add_months({first}, n)))")
+
+
 def _for_each_crew(rows: DataFrame, people: DataFrame, questions: DataFrame) -> DataFrame:
     """Repeat each row for every kind of question that could select it.
 
@@ -63,7 +91,7 @@ def _for_each_crew(rows: DataFrame, people: DataFrame, questions: DataFrame) ->
     )
 
 
-def _cells(questions: DataFrame, about_bikes: DataFrame, plant: Plant) -> DataFrame:
+def _cells(questions: DataFrame, about_bikes: DataFrame, work: DailyWork) -> DataFrame:
     """Tallies and completed bikes per ``scope`` (a task or null for all, and a crew), member and date.
 
     Distinct bikes do not add up over days. So a bike's completions are counted together with the date of its previous
@@ -71,59 +99,67 @@ def _cells(questions: DataFrame, about_bikes: DataFrame, plant: Plant) -> DataFr
     """
     named = questions.selectExpr("employee_id", "true AS named").where("employee_id IS NOT NULL")
     people = materialize(
-        stack([staff(plant).select("employee_id", "dept_id"), named])
+        stack([work.staff, named])
         .groupBy("employee_id")
         .agg(F.max("dept_id").alias("dept_id"), F.bool_or("named").alias("named"))
     )
     cell = ["task_id", "crew", "member", "task_date"]
-    work = roll_up(_for_each_crew(tally(plant.log, "task_id", "employee_id", "task_date"), people, questions), *cell)
-    completions = completed_units(plant).select("task_id", "employee_id", "task_date", "bike_unit_id")
+    per_task = roll_up(_for_each_crew(work.tallies, people, questions), *cell)
     bikes = (
-        _for_each_crew(completions, people, about_bikes)
+        _for_each_crew(work.completions, people, about_bikes)
         .groupBy("bike_unit_id", "task_id", "crew", "member")
         .agg(F.sort_array(F.collect_set("task_date")).alias("dates"))
         .selectExpr("*", "posexplode(dates) AS (nth, task_date)")
         .groupBy(*cell, F.expr("get(dates, nth - 1) AS previous_date"))
         .agg(F.count("*").alias("bikes"))
     )
-    cells = stack([work, bikes]).withColumn("task_id", F.expr("explode(array(task_id, NULL))"))
+    tallies, bikes = (rows.withColumn("task_id", F.expr("explode(array(task_id, NULL))")) for rows in (per_task, bikes))
+    cells = stack([roll_up(tallies, *cell), bikes])
     return cells.withColumns({"scope": F.struct("task_id", "crew"), "month": period_start("month")})
 
 
-def answer(posed: DataFrame, plant: Plant, needs_bikes: str = "true") -> DataFrame:
-    """Tallies and ``bikes_completed`` per distinct ``question`` that selects rows and ``member`` of its breakdown.
+def answer(posed: DataFrame, work: DailyWork, needs_bikes: str = "true") -> DataFrame:
+    """Figures per distinct ``question`` that selects rows and ``member`` of its breakdown.
 
-    Bikes take a shuffle of their own, and are only counted for the rows of ``posed`` that meet ``needs_bikes``.
+    They are the tallies, the number of ``days`` with rows, ``bikes_completed`` and ``daily_bikes``, the sum of each
+    day's output. Bikes take a shuffle of their own, and are only counted for the rows that meet ``needs_bikes``.
     """
     posed = posed.where("question.first_day <= question.last_day")
     questions, about_bikes = (rows.select("question", "question.*") for rows in (posed, posed.where(needs_bikes)))
-    months = "sequence(0, int(months_between(trunc(last_day, 'month'), trunc(first_day, 'month'))))"
+    # A month of every employee's days would be too much for one task, so such a breakdown is answered in slices.
+    slices = f"if(scope.crew.entity <=> 'employee', {useful_partitions(posed.sparkSession)}, 1)"
     probes = (
         questions.distinct()
-        .selectExpr("*", f"explode({months}) AS nth")
-        .selectExpr(
-            "question",
-            f"struct(task_id, struct(employee_id, dept_id, {_BY_ENTITY}) AS crew) AS scope",
-            "add_months(trunc(first_day, 'month'), nth) AS month",
-        )
+        .selectExpr("question", f"struct(task_id, struct(employee_id, dept_id, {_BY_ENTITY}) AS crew) AS scope")
+        .withColumn("month", months_of("question"))
+        .withColumn("slice", F.expr(f"explode(sequence(0, {slices} - 1))"))
     )
-    cells = _cells(questions, about_bikes, plant)
+    cells = _cells(questions, about_bikes, work).withColumn("slice", F.expr(f"pmod(hash(member), {slices})"))
     stretch = F.coalesce(*(F.when(F.col("question.breakdown") == grain, period_start(grain)) for grain in GRAINS))
     selected = (
-        probes.join(cells, ["scope", "month"])
+        probes.join(cells, ["scope", "month", "slice"])
         .where("task_date BETWEEN question.first_day AND question.last_day")
         .withColumn("stretch", stretch)
     )
     counted_before = "previous_date >= greatest(question.first_day, stretch)"
-    bikes = f"sum(if(bikes IS NULL OR {counted_before}, 0, bikes)) AS bikes_completed"
-    return roll_up(selected, "question", F.expr("coalesce(member, string(stretch)) AS member"), also=[bikes])
+    counts = [
+        "count(tasks_logged) AS days",
+        f"sum(if(bikes IS NULL OR {counted_before}, 0, bikes)) AS bikes_completed",
+        "sum(coalesce(bikes, 0)) AS daily_bikes",
+    ]
+    return roll_up(selected, "question", F.expr("coalesce(member, string(stretch)) AS member"), also=counts)
+
+
+def posed_requests(requests: DataFrame, plant: Plant) -> DataFrame:
+    """The ``request_id`` and ``question`` of each request of topic ``history``."""
+    descriptive = requests.where("topic = 'history'").withColumn("breakdown", F.lit(None).cast("string"))
+    return materialize(with_dates(descriptive, plant, free=False).select("request_id", question().alias("question")))
 
 
 def answer_history_requests(requests: DataFrame, plant: Plant) -> DataFrame:
     """The figures for each request of topic ``history``; its ``status`` is ``ok``, ``no_data`` or ``bad_period``."""
-    descriptive = requests.where("topic = 'history'").withColumn("breakdown", F.lit(None).cast("string"))
-    posed = materialize(with_dates(descriptive, plant).select("request_id", question().alias("question")))
-    answers = answer(posed, plant).select(
+    posed = posed_requests(requests, plant)
+    answers = answer(posed, DailyWork.of(plant)).select(
         "question",
         "tasks_logged",
         "bikes_completed",

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from taktline.functions.exact import Deviation, Ratio
+from taktline.functions.exact import Deviation, Ratio, percent
 from taktline.functions.metrics import AVG_DELAY_LATE_ONLY, AVG_DURATION, AVG_VARIANCE, DURATION_STDEV, ON_TIME_PCT
 
 
@@ -17,15 +17,51 @@ class Measure(NamedTuple):
     topic: str | None = None
 
 
-# The first measure whose cue occurs in a question is the one it asks for.
+MONTHS = "january february march april may june july august september october november december".split()
+MONTH = f"({'|'.join([*MONTHS, 'sept', *(month[:3] for month in MONTHS)])})"
+
+_UTILIZATION = "utili[sz]ation|(much|share) of the shift"
+
+# Where cues overlap, the first one counts.
 MEASURES = {
     "duration_stdev": Measure(
-        r"(in)?consisten\w+|unpredictable|standard deviation", "spread of durations", " minutes", DURATION_STDEV
+        r"((in)?consisten\w+|unpredictable|standard deviation|varies( most| least)?)(( in| of)? durations?)?",
+        "spread of durations",
+        " minutes",
+        DURATION_STDEV,
+    ),
+    "max_duration": Measure(
+        "max(imum)? durations?|longest (that|time|ever)", "longest duration", " minutes", Ratio("max_duration")
+    ),
+    "missed_tasks": Measure(
+        r"(not|\w+n[\x27’]t)( \w+)? on[- ](time|schedule)|missed",
+        "number of tasks not on time",
+        "",
+        Ratio("tasks_logged - on_time_tasks"),
+    ),
+    "bikes_per_day": Measure(
+        "(average|mean) daily (bike )?(output|production)|bikes a day",
+        "mean daily output",
+        " bikes",
+        Ratio("daily_bikes", "days"),
+        True,
+        "bike_output",
+    ),
+    # Only for one person at a time, whose days are shifts. That of departments is a report.
+    "utilization_pct": Measure(
+        _UTILIZATION, "utilization", "%", percent("active_minutes", "shift_minutes * days"), True
     ),
     "avg_variance": Measure("variance", "mean schedule variance", " minutes", AVG_VARIANCE),
     "max_overrun": Measure("overruns?", "worst overrun", " minutes", Ratio("max_overrun")),
     "avg_delay_late_only": Measure("(average|mean) delay|how late", "mean delay", " minutes", AVG_DELAY_LATE_ONLY),
-    "on_time_pct": Measure(r"on[- ]time|punctual\w*|adherence", "on-time rate", "%", ON_TIME_PCT, True, "on_time_rate"),
+    "on_time_pct": Measure(
+        r"on[- ]time|punctual\w*|adherence|(on|(kept|keeps?) to( the)?) schedule",
+        "on-time rate",
+        "%",
+        ON_TIME_PCT,
+        True,
+        "on_time_rate",
+    ),
     "late_tasks": Measure("late|delays?|delayed", "number of late tasks", "", Ratio("late_tasks")),
     "avg_duration": Measure(
         "durations?|how long|(fast|quick|slow|long|short)(er|est)",
@@ -38,7 +74,7 @@ MEASURES = {
         r"bikes?|output|produc\w+", "output", " bikes", Ratio("bikes_completed"), True, "bike_output"
     ),
     "tasks_logged": Measure(
-        "throughput|volume|busiest|(many|most|fewest) tasks|tasks (completed|logged)",
+        "throughput|volume|task count|busiest|(many|most|fewest) tasks|tasks (completed|logged)",
         "throughput",
         " tasks",
         Ratio("tasks_logged"),
@@ -47,60 +83,62 @@ MEASURES = {
     ),
 }
 
-# Subjects that take more than a filtered metric, and the report that covers each.
+# Subjects that take more than a filtered metric. The first six are answered with the report's figures; the others name
+# the report to run.
 REPORT_CUES = {
+    "bottleneck": "bottlenecks?",
+    "utilization": _UTILIZATION,
+    "cycle time": "cycle times?",
+    "age": "(average|mean) age|how old|(old|young)est( workforce)?",
+    "headcount": "headcount|workforce|how many (employees|people)",
+    "weekday": "(mon|tues|wednes|thurs|fri|week)days|days? of the week",
     "health_check": r"health check|performance issues?|underperform\w*|alerts?",
-    "department_bottleneck": "bottlenecks?",
-    "utilization_by_period": "utili[sz]ation",
-    "cycle_time_by_period": "cycle times?",
     "gender_distribution": "gender",
-    "workforce_by_department": "headcount|workforce|how many (employees|people)|average age",
     "parallel_tasks": "in parallel",
     "department_tasks": "what does(?= .+ (department|team) do)",
-    "task_prerequisites": "prerequisites?|depends? on|(done|completed|come|comes) before",
-    "day_of_week_pattern": "(mon|tues|wednes|thurs|fri|week)days",
+    "task_prerequisites": rf"prerequisites?|depends? on|(done|completed|finished|come|comes) before(?! {MONTH}\b)",
     "quarter_comparison": r"q\d(?= .*\bq\d)",
 }
 
 ENTITY_NOUNS = {"task": "task|step", "department": "department|team", "employee": "employee|worker|badge"}
 
-_EACH = r"(which|what|by|per|each|every|all|top \d+|(fast|slow|busi|b)est|worst)"
+_EACH = r"(which|what|by|per|each|every|all|(top|bottom) \d+|(fast|quick|slow|busi|b)est|worst)"
 _NO_NAME_FOLLOWS = r"(?! (?-i:[\p{Lu}\d]))"
+_LISTED = "(?= (with|whose|below|under|above) )"
 BREAKDOWN_CUES = {
-    "task": f"{_EACH} (task|step)s?(?! (completed|logged|duration|volume)){_NO_NAME_FOLLOWS}",
-    "department": f"{_EACH} (department|team)s?{_NO_NAME_FOLLOWS}",
-    "employee": f"{_EACH} (employee|worker)s?{_NO_NAME_FOLLOWS}|who",
-    "day": f"{_EACH} days?|daily",
+    "task": f"{_EACH} (task|step)s?(?! (completed|logged|duration|volume|count)){_NO_NAME_FOLLOWS}|tasks{_LISTED}",
+    "department": f"{_EACH} (department|team)s?{_NO_NAME_FOLLOWS}|(department|team)s{_LISTED}",
+    "employee": f"{_EACH} (employees?|workers?|people){_NO_NAME_FOLLOWS}|(employees|workers|people){_LISTED}|who",
+    "day": f"{_EACH} days?|(?<!average |mean )daily",
     "week": f"{_EACH} weeks?|weekly|week over week",
     "month": f"{_EACH} months?|monthly|month over month",
     "quarter": f"{_EACH} quarters?|quarterly",
 }
 
-# "Top N" is read with up to two digits.
-TOP_PLACES = r"top ([1-9]\d?)"
-MOST_PLACES = 99
-
+TOP_PLACES = r"((?<=top |bottom )[1-9]\d*|[1-9]\d*(?= (?:\w+est|worst|most|least)\b))"
 BELOW = r"(?:below|under) (\d+(?:\.\d+)?)(?: ?%| percent| minutes)?"
 ABOVE = r"(?:above|more than) (\d+(?:\.\d+)?)(?: ?%| percent| minutes)?"
-LOWEST_FIRST = "lowest|fewest|fastest|quickest|shortest|most consistent|least(?! consistent)"
-FORECAST = r"will|forecasts?|predict\w*|expect\w*|likely|projected|next|future|going forward"
+LOWEST_FIRST = "lowest|bottom|fewest|fastest|quickest|shortest|most consistent|least(?! consistent)"
+FIRST_PLACE_CUES = {"lowest": f"{LOWEST_FIRST}|{BELOW}", "worst": "worst", "best": "best"}
+FORECAST = r"will|forecasts?|predict\w*|expect\w*|likely|projected|next|tomorrow|future|going forward"
+TREND = r"trend\w*|improv\w+|declin\w+|getting( better| worse)?|up or down|better or worse"
+UNUSUAL = "unusual|normal|extreme"
 FOLLOW_UP = r"^(and|now|what about|how about)|that|it|its|they|them|their|those|there|same|this (department|team|task)"
 SENTENCE = "what|which|who|how|why|is|are|was|were|do|does|did|will|show|give|tell|list|rank|compare|forecast|predict"
-CHANGE_REQUEST = r"^(please |can you |could you )*(add|change|delete|drop|insert|overwrite|remove|set|update)"
+_CHANGE = "add|change|delete|drop|insert|move|overwrite|remove|set(?! .+ against)|update"
+CHANGE_REQUEST = f"^(please |can you |could you )*({_CHANGE})"
 ROOT_CAUSE = r"why|caus\w+"
-ON_TOPIC = r"we|our|assembly|line|plant|performance|(task|step|department|team|employee|worker)s?"
-
-MONTHS = "january february march april may june july august september october november december".split()
+ON_TOPIC = r"we|our|assembly|line|plant|performance|numbers|figures|(task|step|department|team|employee|worker)s?"
 
-# Everyday words that are never part of a name.
+# Everyday words that change nothing about a figure. Any word that is neither here nor a cue nor a name is asked about.
 PLAIN_WORDS = """
-    about across after again all also an any are as at average be been before best between break broken build built
-    business by can compare complete completed completion could data date day days decline did do does doing done down
-    during each every finish finished from get getting give go had has have highest how improve improving in is just
-    last like list log logged look made make many me mean month months most much my need number of often on one only
-    or over overall past per period please previous prior problem quarter rank rate rates responsible run runs
-    schedule show slowest so split take takes tell than the these this through time to took top total trend trending
-    up us was week weeks were what when where which with working worse worst year yesterday you ytd
+    about across again against all also an any are as assembly at average be been best break broken build built by can
+    compare compared complete completed completion could data did do does doing done down during each every exactly
+    fewer figures finish finished from get give go had has have higher highest how in is just left like line list log
+    logged look lower made make many me mean more most much my need news number numbers of often okay on one only or
+    over overall percentage performance period plant please problem rank rate rates report responsible run runs
+    schedule show slowest so spend spent split take takes tell than the these this through time to took top total
+    typical typically up us usually was were what when where which whose with work works worst you
 """.split()
 
 # Words that join the parts of one name, as in "Rim and Spoke Shop", or else stand between two names.

@@ -11,9 +11,12 @@ _STOCK_REPLIES = {
     "which_forecast": "'I forecast plant output, the on-time rate, task durations and department throughput. Which?'",
     "which_name": """'"' || unclear || '" fits more than one. Which one do you mean?'""",
     "unknown_name": """'I know no task, department or employee called "' || unknown || '". Is it spelt right?'""",
-    "which_period": "'Which period do you mean? A year, a quarter, a month or the last so many days would do.'",
+    "unread_words": """'I cannot tell what "' || unread || '" asks for here. Could you put it another way?'""",
+    "which_period": "'Which period do you mean? A year, a quarter, a month, a day or a range of days would do.'",
     "no_data": "'I have no figures for that selection. A wider period or fewer filters may help.'",
 }
+# A sentence names at most so many members of a list. The rows behind it hold all of them.
+SPOKEN_PLACES = 5
 _CAVEAT = "These are statistical estimates, not facts."
 _NO_CAUSE = "The log shows what happened but not why; these figures are a place to start looking."
 
@@ -45,18 +48,35 @@ def history_reply() -> str:
     """One figure; or for a breakdown its leaders, its other end and, over time, where it began and ended."""
     over_time = f"breakdown NOT IN {tuple(ENTITY_COLUMNS)}"
     limit = f"coalesce(' below ' || {_spoken('cutoff.below')}, ' above ' || {_spoken('cutoff.above')}, '')"
-    runners_up = f"array_join(transform(slice(leaders, 2, places - 1), next -> {_entry('next')}), ', ')"
+    spoken = f"least(coalesce(places, if(singles_out AND {limit} = '', 1, NULL)), {SPOKEN_PLACES})"
+    runners_up = f"array_join(transform(slice(leaders, 2, int({spoken}) - 1), next -> {_entry('next')}), ', ')"
+    course = f"'began at ' || {_spoken('opening')} || ' and ended at ' || {_spoken('closing')}"
     ranking = f"""concat_ws(' ',
         if({over_time}, 'The ' || breakdown || ' of', NULL),
         first.label || ' had the ' || if(sign > 0, 'lowest ', 'highest ') || label || ',',
         {_spoken("first.value")} || ', ' || {_scope()} || '.',
-        if(least(places, compared) > 1, 'Next came ' || {runners_up} || '.', NULL),
-        if(compared > places, 'Last of the ' || compared || {limit} || ' was ' || {_entry("trailer")} || '.', NULL),
-        if({over_time} AND compared > 1, 'It began at ' || {_spoken("opening")} || ' and ended at ', NULL)
-            || {_spoken("closing")} || '.'
+        if(least({spoken}, compared) > 1, 'Next came ' || {runners_up} || '.', NULL),
+        if(compared > {spoken}, 'Last of the ' || compared || {limit} || ' was ' || {_entry("trailer")} || '.', NULL),
+        if({over_time} AND compared > 1, 'It ' || {course} || '.', NULL)
+    )"""
+    trend = f"""concat(
+        'By ', breakdown, ', the ', label, ' ', {course}, ' ', {_scope()}, '; the trend is ', direction, '.'
     )"""
     figure = f"'The ' || label || ' was ' || {_spoken('first.value')} || ' ' || {_scope()} || '.'"
-    return f"if(breakdown IS NULL, {figure}, {ranking})"
+    return f"CASE WHEN breakdown IS NULL THEN {figure} WHEN is_trend THEN {trend} ELSE {ranking} END"
+
+
+def judgement() -> str:
+    """What a figure's ``flag`` says about it."""
+    usual = f"'; a day with these filters averages ' || {_spoken('history_mean')} || '.'"
+    verdict = f"if(flag = 'normal', 'That is within the usual range', 'That is extremely ' || flag) || {usual}"
+    return f"coalesce({verdict}, 'I can only judge a single figure of throughput, output, punctuality or duration.')"
+
+
+def report_reply() -> str:
+    """All ``entries`` of a report, and the dates that they are for."""
+    dates = "if(timeless, '', ' from ' || dates.first_day || ' to ' || dates.last_day)"
+    return f"label || {dates} || ': ' || array_join(transform(entries, each -> {_entry('each')}), '; ') || '.'"
 
 
 def forecast_reply() -> str:
@@ -72,6 +92,6 @@ def forecast_reply() -> str:
 
 
 def final_answer() -> str:
-    """The stock reply of the row's ``status``, or else its ``reply``."""
+    """The stock reply of the row's ``status``, or else its ``reply`` and ``remark``."""
     stock = " ".join(f"WHEN '{status}' THEN {reply}" for status, reply in _STOCK_REPLIES.items())
-    return f"CASE status {stock} ELSE concat_ws(' ', reply, if(asks_why, '{_NO_CAUSE}', NULL)) END"
+    return f"CASE status {stock} ELSE concat_ws(' ', reply, remark, if(asks_why, '{_NO_CAUSE}', NULL)) END"

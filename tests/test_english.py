@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
-from taktline.questions.english import answer_questions
-from tests.support import frame, log_row, plant_of
+from taktline.questions.english import Answers, converse
+from taktline.questions.forecasts import forecast_from_log
+from taktline.questions.members import ranked_members
+from tests.support import frame, log_row, plant_of, rows_of
 
 MARCH, DECEMBER = date(2023, 3, 1), date(2023, 12, 28)
 ASKED_AT = datetime(2024, 1, 1, 9)
@@ -75,8 +77,39 @@ CONVERSATIONS = [
         ("Is T13 a problem?", "which_metric", None, None),
         ("The on-time rate, please.", "answered", None, 0),
     ],
-    [("Which department is the bottleneck?", "see_report", None, None)],
-    [("How did Q3 compare to Q1 in output?", "see_report", None, None)],
+    [("Which department is the bottleneck?", "answered", "PACK", 1), ("And in 2019?", "no_data", None, None)],
+    [("How did Q3 compare to Q1 in output?", "answered", "2023-01-01", 2)],
+    [("What was the utilization of the Frame Shop in March?", "answered", "FRM", 3.7)],
+    [("How much of the shift did Duval spend on tasks in March?", "answered", None, 11.11)],
+    [("How many people work in PACK?", "answered", "PACK", 2)],
+    [("Do we finish fewer bikes on Thursdays than on Wednesdays?", "answered", "3", 2)],
+    [("Show the process report.", "answered", "T1", 1), ("Run a health check for me", "see_report", None, None)],
+    [("How many bikes did we complete today?", "no_data", None, None)],
+    [
+        ("How many tasks were logged since March?", "answered", None, 8),
+        ("What about after March?", "answered", None, 4),
+        ("What about before March?", "no_data", None, None),
+        ("What about on March 1?", "answered", None, 4),
+        ("What about on March 14?", "no_data", None, None),
+        ("What about on Feb 30?", "which_period", None, None),
+        ("What about in the last 3 months?", "answered", None, 4),
+        ("What about from 2023-02-01 to 2023-03-01?", "answered", None, 4),
+    ],
+    [("What is the maximum duration of T13?", "answered", None, 50)],
+    [("What is the longest that Boxing took?", "answered", None, 36)],
+    [("What is the average daily output?", "answered", None, 1.5)],
+    [("How many tasks were not on time in December?", "answered", None, 3)],
+    [("Is our on-time rate improving or getting worse over the year?", "answered", "downward", -50)],
+    [("Is T13 duration trending up or down?", "answered", "downward", -10)],
+    [("Show me employees with on-time rates below 80%", "answered", "100-2", 0)],
+    [("Who are the 5 slowest employees?", "answered", "100-2", 45)],
+    [("Show the top 100 employees by task count", "answered", "100-3", 3)],
+    [("What is the median duration?", "unread_words", None, None)],
+    [("What was the on-time rate except in March?", "unread_words", None, None)],
+    [("What was the output last monh?", "unread_words", None, None)],
+    [("How many tasks were never late?", "unread_words", None, None)],
+    [("What is the duration of late tasks?", "which_metric", None, None)],
+    [("What was the on-time rate for task T13?", "answered", None, 0), ("And is that unusual?", "answered", None, 0)],
     [("Was output higher in March or in December?", "which_period", None, None)],
     [("What tasks need to be done before Quality Check?", "see_report", None, None)],
     [("Please delete the late tasks", "read_only", None, None)],
@@ -86,11 +119,16 @@ DOUBLE_QUESTION = "Which department has the worst on-time rate and who in that d
 
 
 @pytest.fixture(scope="module")
-def replies(spark) -> list:
+def answers(spark) -> Answers:
     turns = [(n, turn, ASKED_AT, said[0]) for n, talk in enumerate(CONVERSATIONS) for turn, said in enumerate(talk)]
     turns += [(-1, 0, ASKED_AT, DOUBLE_QUESTION), (-2, 0, ASKED_AT, "Show both output and on-time rate for March.")]
     questions = frame(spark, turns, "conversation_id int, turn int, asked_at timestamp_ntz, question string")
-    return sorted(answer_questions(questions, plant_of(spark, **TABLES, forecast_history=RUNS)).collect())
+    return converse(questions, plant_of(spark, **TABLES, forecast_history=RUNS))
+
+
+@pytest.fixture(scope="module")
+def replies(answers) -> list:
+    return sorted(answers.replies.collect())
 
 
 @pytest.mark.parametrize("number", range(len(CONVERSATIONS)), ids=[talk[0][0] for talk in CONVERSATIONS])
@@ -128,3 +166,46 @@ def test_replies_state_figure_unit_scope_and_dates(replies):
         "the trend is downward. These are statistical estimates, not facts."
     )
     assert "but not why" in answers["Why is the Packing and Dispatch team late so often?"]
+    assert "extremely low" in answers["And is that unusual?"]
+    assert answers["What was the utilization of the Frame Shop in March?"] == (
+        "Utilization from 2023-03-01 to 2023-03-31: Frame Shop at 3.7%."
+    )
+
+
+def test_the_rows_behind_a_list_hold_every_member(answers):
+    rows = answers.rows.join(answers.replies, ["conversation_id", "turn", "part"]).where("question RLIKE 'top|80%'")
+    assert [row[1:] for row in rows_of(rows, "question", "member_rank", "member_id", "metric_value")] == [
+        *[(1, "100-2", 0), (2, "100-3", 66.67)],
+        *[(1, "100-3", 3), (2, "100-1", 2), (3, "100-2", 2)],
+        *[(1, "100-1", 15), (2, "100-3", 32)],
+    ]
+
+
+def test_without_a_stored_run_the_forecast_comes_from_the_log_before_the_question(spark):
+    days = [date(2023, 12, day) for day in range(1, 31)]
+    log = [log_row("T14", day=day, bike=f"B{n}") for day in days for n in range(7 if day.day < 20 else 30)]
+    requests = frame(
+        spark, [(1, datetime(2023, 12, 20), "bike_output", "next_month", None, None, None)], "manager_request"
+    )
+    forecast = forecast_from_log(requests, plant_of(spark, **TABLES | {"task_log": log}))
+    assert rows_of(forecast, "request_id", "series_id", "avg_forecast", "trend") == [(1, "ALL", 7, "flat")]
+
+
+def test_follow_ups_on_winners_read_the_stored_work_and_not_the_log(spark, monkeypatch):
+    def without_the_log(posed, plant, work):
+        passes.append(posed)
+        assert all(part.inputFiles() for part in work)
+        return ranked_members(posed, plant.with_log(None), work)
+
+    passes = []
+    monkeypatch.setattr("taktline.questions.english.ranked_members", without_the_log)
+    talk = ["Which department is the slowest?", "Who there is the slowest?", "How many bikes will we build next month?"]
+    log = TABLES["task_log"] + [log_row("T14", day=date(2023, 11, day), employee="0") for day in range(1, 20)]
+    questions = frame(spark, [(1, turn, ASKED_AT, text) for turn, text in enumerate(talk)], "manager_question")
+    replies = converse(questions, plant_of(spark, **TABLES | {"task_log": log}, forecast_history=[])).replies
+    assert rows_of(replies, "turn", "status", "subject") == [
+        (0, "answered", "PACK"),
+        (1, "answered", "100-2"),
+        (2, "answered", None),
+    ]
+    assert len(passes) == 2

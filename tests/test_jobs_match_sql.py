@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from taktline.catalog import JOBS
-from taktline.plans import alerts, departments, forecasts, semantic
+from taktline.plans import alerts, departments, forecasts, questions, semantic
 from tests.support import assert_matches_sql, run_sql
 
 # Each job's constant of the same name, such as ``KEY_AUDIT_SQL`` for ``key_audit``.
@@ -31,6 +31,17 @@ def test_health_check_tiers(spark, data_dir):
     assert_matches_sql(tiers, alerts.HEALTH_TIERS_SQL, data_dir)
 
 
+def test_findings_and_their_evidence(spark, data_dir):
+    figures = alerts.health_findings_evidence(spark, data_dir).drop("suggestion")
+    assert_matches_sql(figures, alerts.FINDING_FIGURES_SQL, data_dir)
+
+
+def test_extreme_answer_flags(spark, data_dir):
+    assert_matches_sql(
+        questions.extreme_answer_flags(spark, data_dir).drop("note"), questions.ANSWER_FLAGS_SQL, data_dir
+    )
+
+
 def test_models_are_trained_on_the_whole_series(spark, data_dir):
     listed = forecasts.forecast_models_train(spark, data_dir)
     assert listed.where("fitted = (fit_rmse IS NULL)").isEmpty()
