@@ -254,7 +254,8 @@ def assert_stays_near_its_recent_level(rows: list, series: dict[date, float], re
     values = [series[day] for day in sorted(series)]
     assert len(rows) == recent and all(0 <= row.lower_bound <= row.forecast <= row.upper_bound for row in rows)
     assert abs(np.mean([row.forecast for row in rows]) - np.mean(values[-recent:])) <= 2 * np.std(values)
-    assert 0 < np.mean([row.upper_bound - row.lower_bound for row in rows]) <= 4 * np.std(values)
+    width = np.mean([row.upper_bound - row.lower_bound for row in rows])
+    assert width <= 4 * np.std(values) and (width > 0) == (len(set(values)) > 1)
 
 
 def test_output_that_resumes_after_a_pause_is_forecast_at_its_new_level(spark, tmp_path):
