@@ -17,20 +17,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import flatten, list_array, owners_of, run_offsets
+from taktline.llm.arrays import owners_of, ranges, run_offsets
 from taktline.llm.components import connected_components
 from taktline.llm.hash_tables import SortedHashes, most_used
 from taktline.llm.shingles import Incidence
 from taktline.llm.tasks import Columns, derive, map_batches, settle, text_of
+from taktline.llm.words import packed, unpacked
 from taktline.operators.joins import broadcast_if_small, lookup
 from taktline.session import spread, useful_partitions
 
 _RANK = ["frequency", "first"]
 _RANKS_SCHEMA = "doc_id long, frequency long, first long, weight long"
-_ENTRIES_PER_BUCKET = 2**20
+_ENTRIES_PER_BUCKET = 2**21
 _HOT_IN_A_BATCH = 4
 
 
@@ -78,7 +80,7 @@ def jaccard_join(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFram
         .join(partners, "doc_id", "left")
         .selectExpr("digest", "size", "nvl(component, doc_id) AS component", "copies - 1 + nvl(partners, 0) AS links")
     )
-    return lookup(sets, settle(outcomes), ["digest", "size"], "left").selectExpr(
+    return lookup(sets, settle(outcomes.where("links > 0")), ["digest", "size"], "left").selectExpr(
         "doc_id", "size AS n_shingles", "nvl(component, doc_id) AS component_id", "nvl(links, 0) AS n_links"
     )
 
@@ -131,12 +133,12 @@ def _hot_columns(texts: DataFrame, join: JaccardJoin) -> SortedHashes:
 def _column_ranks(texts: DataFrame, entries: int, join: JaccardJoin) -> DataFrame:
     """Per document and rank, in several rows to be added up: the ``weight``, its number of shared columns of that rank.
 
-    Entries travel as lists per hash bucket, with 32 more bits of their hash. Columns that agree in those count as one,
-    which can only make a row seem to share more than it does.
+    Entries travel packed by hash bucket, as 32 more bits of their hash and the step from one document id to the next.
+    Columns that agree in those bits count as one, which can only make a row seem to share more than it does.
     """
     spark = texts.sparkSession
-    hot_columns = spark.sparkContext.broadcast(_hot_columns(texts, join))
-    buckets = max(entries // _ENTRIES_PER_BUCKET + 1, useful_partitions(spark))
+    hot_columns, partitions = spark.sparkContext.broadcast(_hot_columns(texts, join)), useful_partitions(spark)
+    buckets = partitions * (entries // (partitions * _ENTRIES_PER_BUCKET) + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -146,10 +148,11 @@ def _column_ranks(texts: DataFrame, entries: int, join: JaccardJoin) -> DataFram
             order = np.argsort(bucket, kind="stable")
             bucket, cold = bucket[order], cold[order]
             offsets, ids = run_offsets(bucket), batch["doc_id"].to_numpy()[owners_of(rows.offsets)[cold]]
-            yield bucket[offsets[:-1]], list_array(rows.columns[cold].astype(np.int32), offsets), list_array(ids, offsets)
+            yield bucket[offsets[:-1]], packed(rows.columns[cold].astype(np.int32), offsets), *_as_steps(ids, offsets)
 
     def rank_cold(bucket: pa.Table) -> pa.Table:
-        keys, ids = (flatten(bucket[name].combine_chunks())[0] for name in ("keys", "ids"))
+        keys, offsets = unpacked(bucket["keys"].combine_chunks(), np.int32)
+        ids = _from_steps(bucket["start"].to_numpy(), bucket["steps"].combine_chunks(), offsets)
         order = np.argsort(keys)
         offsets, ids = run_offsets(keys[order]), ids[order]
         frequency, first = np.diff(offsets), np.minimum.reduceat(ids, offsets[:-1])
@@ -166,11 +169,30 @@ def _column_ranks(texts: DataFrame, entries: int, join: JaccardJoin) -> DataFram
             weights = _weigh(ids, hot["frequency"][places[found]], hot["first"][places[found]])
             yield from (part.columns for part in weights.to_batches())
 
-    dealt = map_batches(texts, deal, "bucket long, keys array<int>, ids array<long>")
-    ranks = dealt.groupBy("bucket").applyInArrow(rank_cold, _RANKS_SCHEMA)
+    dealt = map_batches(texts, deal, "bucket long, keys binary, start long, steps binary")
+    evenly = dealt.withColumn("task", F.expr(f"int(bucket % {partitions})")).repartitionById(partitions, "task")
+    ranks = evenly.groupBy("task", "bucket").applyInArrow(rank_cold, _RANKS_SCHEMA)
     return ranks.union(map_batches(texts, rank_hot, _RANKS_SCHEMA))
 
 
+def _as_steps(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Each segment's first id, and its differences in the narrowest integers that hold them: mostly one byte."""
+    steps = np.diff(ids, prepend=0)
+    steps[offsets[:-1]] = 0
+    narrowed = (steps.astype(f"i{width}") for width in (1, 2, 4, 8))
+    return ids[offsets[:-1]], packed(next(narrow for narrow in narrowed if np.array_equal(narrow, steps)), offsets)
+
+
+def _from_steps(starts: np.ndarray, steps: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    lengths = np.diff(offsets)
+    widths, sums = pc.binary_length(steps).to_numpy() // lengths, np.empty(offsets[-1], np.int64)
+    for width in np.unique(widths):
+        some = np.flatnonzero(widths == width)
+        sums[ranges(offsets[some], lengths[some])] = unpacked(steps.take(some), f"i{width}")[0]
+    sums = np.cumsum(sums)
+    return sums + np.repeat(starts - sums[offsets[:-1]], lengths)
+
+
 def _weigh(ids: np.ndarray, frequency: np.ndarray, first: np.ndarray) -> pa.Table:
     entries = pa.table({"doc_id": ids, "frequency": frequency, "first": first})
     weights = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])

@@ -47,6 +47,16 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Segments of numbers as binary values, which Spark moves without looking into them."""
+    return binary_array(values.view(np.uint8), offsets * values.itemsize)
+
+
+def unpacked(segments: pa.Array, kind: type | str) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(segments)
+    return data.view(kind), offsets // np.dtype(kind).itemsize
+
+
 def between(data: np.ndarray, low: str, high: str) -> np.ndarray:
     return data - np.uint8(ord(low)) <= ord(high) - ord(low)
 

@@ -48,6 +48,13 @@ def test_the_join_equals_brute_force_however_it_is_blocked(spark, like_a_cluster
     assert rows_of(jaccard_join(documents(spark, texts), join)) == brute_force(texts, join.width, join.percent)
 
 
+def test_ids_may_lie_anywhere_in_64_bits(spark):
+    texts = tangled_texts()
+    ids = sorted({-(2**63), 2**63 - 1, *(n**8 - 5000 for n in range(len(texts) - 2 - 40)), *range(-20, 20)})
+    wanted = [(ids[doc], size, ids[component], links) for doc, size, component, links in brute_force(texts)]
+    assert rows_of(jaccard_join(table(spark, zip(ids, texts), "doc_id bigint, text string"))) == wanted
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     texts = [text for _, text in rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")]
     assert rows_of(near_duplicate_groups(spark, sample_dir)) == brute_force(texts)
