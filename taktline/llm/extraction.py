@@ -1,12 +1,14 @@
 """The main text of web pages, by the consensus of each host's pages on where it stands.
 
 A first pass scores the containers of every page, and each page votes for the generalised tag-and-class path of its best
-one. Spark counts the votes per host. A second pass takes each page's text from the winning path, even where the page
-alone would have chosen otherwise, as when its comments outweigh a short article. Paths that hold the same text on a
-host's different pages are part of its template and are left out. Pages are not shuffled while the winners fit a
-broadcast; beyond that a large host is salted.
+one. Spark counts the votes per host, against the pages that had the path to choose from, so a host may have several
+layouts. A second pass takes each page's text from the winning path, even where the page alone would have chosen
+otherwise, as when its comments outweigh a short article. Paths that hold the same text on a host's different pages are
+part of its template and are left out. Pages are not shuffled while the winners fit a broadcast; beyond that a large
+host is salted.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from functools import cached_property
 from itertools import accumulate
@@ -20,10 +22,13 @@ from taktline.llm.markup import Block, Element, Outline
 from taktline.llm.tasks import Columns, derive, map_batches, settle, text_of
 from taktline.operators.joins import lookup
 
-# The share of a container's text that counts for its parent, and the advantage of a container marked as an article.
+# The share of a container's text that counts for its parent. Text holders are part of a flow, and pass on all of it.
 _INHERITED = 0.6
+_TEXT_HOLDERS = ("p", "ul", "ol", "dl", "table", "blockquote", "figure")
+# Text counts so many times in a container that is marked as an article, or that holds the title beside it.
 _ARTICLE_BONUS = 3.0
-_TEXT_HOLDERS = ("ul", "ol", "dl", "table", "blockquote", "figure")
+# A winner needs so many votes, and such a share of those of the pages that have its path.
+_MIN_VOTES, _MIN_SUPPORT = 2, 0.4
 _MIN_TEMPLATE_PAGES = 4
 
 
@@ -38,10 +43,11 @@ class Page:
             marked = element.look.furniture and not self._wraps_page(element)
             if marked or element.parent in self.furniture or element.path in template:
                 self.furniture.add(element)
-        self.scores = {element: 0.0 for element in self.elements if element not in self.furniture}
+        self._own_text = {element: 0.0 for element in self.elements if element not in self.furniture}
         for block in self.blocks:
-            if block.element in self.scores:
-                self.scores[block.element] += max(len(block.text) - 1.5 * block.link_chars, 0)
+            if block.element in self._own_text:
+                self._own_text[block.element] += max(len(block.text) - 1.5 * block.link_chars, 0)
+        self.scores = self._own_text.copy()
         for element in reversed(self.scores):
             if element.parent:
                 self.scores[element.parent] += self.scores[element] * (element.tag in _TEXT_HOLDERS or _INHERITED)
@@ -54,30 +60,43 @@ class Page:
     def _titles_before(self) -> list[int]:
         return [0, *accumulate(block.tag == "h1" for block in self.blocks)]
 
+    @cached_property
+    def _main(self) -> Element | None:
+        return next((element for element in self.elements if element.tag == "main"), None)
+
     def _wraps_page(self, element: Element) -> bool:
-        """Whatever it is called, what holds the title and most of the paragraphs is no furniture."""
+        """Whatever it is called, what holds the main part, or the title and most of the paragraphs, is no furniture."""
         if element.tag not in ("div", "form", "main", "section", "article"):
             return False
+        if self._main and element.first <= self._main.first < self._main.stop <= element.stop:
+            return True
         chars, titles = self._paragraph_chars_before, self._titles_before
-        has_title = titles[element.stop] > titles[element.first]
-        return has_title and 5 * (chars[element.stop] - chars[element.first]) > 4 * chars[-1]
+        holds_most = 2 * (chars[element.stop] - chars[element.first]) > chars[-1]
+        return titles[element.stop] > titles[element.first] and (holds_most or element.tag == "article")
+
+    def _merit(self, element: Element) -> float:
+        if element.look.article:
+            return _ARTICLE_BONUS * self.scores[element]
+        return self.scores[element] + (_ARTICLE_BONUS - 1) * self._own_text[element] * (element in self._titled)
+
+    @cached_property
+    def _titled(self) -> set[Element]:
+        return {block.element for block in self.blocks if block.tag == "h1"}
 
     def best(self) -> Element | None:
-        """The page's own choice: its container of the highest score, or the article around that."""
-        best = max(self.scores, key=lambda element: self.scores[element] * (not element.look.article or _ARTICLE_BONUS))
+        """The page's own choice: its container of the highest merit, or the article around that."""
+        best = max(self.scores, key=self._merit)
         around = best
         while around and around.tag != "article":
             around = around.parent
         return (around or best) if self.scores[best] else None
 
     def ballots(self) -> Iterator[tuple[int, bool, int, int]]:
-        """The vote, and each named container's path with a checksum of its text and one of the whole page's."""
+        """Each path, whether the page votes for it, a checksum of its text and one of the whole page's."""
         kept = (xxh32_intdigest(block.text.encode()) * (block.element in self.scores) for block in self.blocks)
-        sums, best = [0, *accumulate(kept)], self.best()
-        contents = {best.path: 0} if best else {}
+        sums, best, contents = [0, *accumulate(kept)], self.best(), Counter()
         for element in self.scores:
-            if element.look.classes and (content := sums[element.stop] - sums[element.first]):
-                contents[element.path] = contents.get(element.path, 0) + content
+            contents[element.path] += sums[element.stop] - sums[element.first]
         for path, content in contents.items():
             yield path, bool(best) and path == best.path, content, sums[-1]
 
@@ -86,7 +105,7 @@ class Page:
         paths = {element.path for element in self.scores}
         path = next((path for path in winners if path in paths), None)
         matches = (element for element in self.scores if element.path == path)
-        chosen = max(matches, key=self.scores.get, default=None) or self.best()
+        chosen = max(matches, key=self._merit, default=None) or self.best()
         return "\n\n".join(block.text for block in self._article(chosen)) if chosen else ""
 
     def _article(self, chosen: Element) -> list[Block]:
@@ -102,8 +121,9 @@ class Page:
 
     def _belongs(self, block: Block, part: Element) -> bool:
         """Neither furniture nor a container of mere links does, but the title in the article's own header."""
-        if block.element is part or self.scores.get(block.element):
-            return True
+        if block.element in self.scores:
+            is_flow = block.element is part or block.element.tag in ("p", "td", "blockquote") or block.tag == "h1"
+            return is_flow or self.scores[block.element] > 0
         return block.tag == "h1" and part.parent is not None and block.element.parent in self.scores
 
 
@@ -113,11 +133,12 @@ def host_of(url: str = "url") -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, pattern, 1)), F.lit("")).alias("host")
 
 
-def host_paths(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """Per ``host``: its ``winners``, best first, and its ``template`` paths.
+def host_paths(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Per ``host``: its ``winners``, the best supported first, and its ``template`` paths.
 
     A winner has at least ``min_share`` of the host's votes, and ties go to the smaller hash. A template path has one
-    and the same text on at least half of the host's pages, and on four or more. Both lists are thereby bounded.
+    and the same text on all pages that have it: four or more, and ``min_share`` of the host's. Both lists are thereby
+    bounded.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -132,9 +153,10 @@ def host_paths(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
     counts = F.count_if("chosen").alias("votes"), F.count("*").alias("pages"), F.expr(unchanging)
     paths = settle(ballots.groupBy("host", "path").agg(*counts))
     shares = lookup(paths, paths.groupBy("host").agg(F.sum("votes").alias("voters")), ["host"]).withColumn(
-        "fixed", F.expr(f"unchanging AND pages >= greatest({_MIN_TEMPLATE_PAGES}, voters / 2)")
+        "fixed", F.expr(f"unchanging AND pages >= greatest({_MIN_TEMPLATE_PAGES}, {min_share} * voters)")
     )
-    winner = f"if(NOT fixed AND votes > 0 AND votes >= {min_share} * voters, struct(-votes AS place, path), NULL)"
+    enough = f"greatest({_MIN_VOTES}, {_MIN_SUPPORT} * pages, {min_share} * voters)"
+    winner = f"if(NOT fixed AND votes >= {enough}, struct(-votes / pages AS place, path), NULL)"
     return shares.groupBy("host").agg(
         F.expr(f"sort_array(collect_list({winner})).path AS winners"),
         F.expr("collect_list(if(fixed, path, NULL)) AS template"),

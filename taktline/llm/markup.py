@@ -16,6 +16,8 @@ _NEVER_TEXT = "script|style|title|noscript|template|textarea|select|iframe|svg"
 _FURNITURE = frozenset("nav aside footer header form menu dialog button".split())
 _CONTAINERS = _FURNITURE | frozenset("main article section div table td ul ol dl blockquote figure center".split())
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd tr th caption figcaption address summary body".split())
+# The elements that a start tag ends even without their end tag. Any block ends a paragraph.
+_ENDED_BY = {"li": ("p", "li"), "td": ("p", "td"), "tr": ("p", "td", "tr")}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Words in a class, id or role that mark page furniture.
@@ -87,7 +89,7 @@ def _look(tag: str, attributes: str) -> Look:
 
 
 class Outline:
-    """A page's ``blocks`` and ``elements`` in page order. Only containers and page furniture become elements."""
+    """A page's ``blocks`` and ``elements`` in page order. Elements are containers, named paragraphs and furniture."""
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
@@ -114,12 +116,12 @@ class Outline:
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
-            # A paragraph ends at the next block, and a list item at the next one, even without an end tag.
-            if self._open[-1].tag == "p" or self._open[-1].tag == tag and tag in ("li", "td", "tr"):
+            while self._open[-1].tag in _ENDED_BY.get(tag, ("p",)):
                 self._end(self._open[-1].tag)
             self._end_block()
             self._block_tag = tag
-            if tag in _CONTAINERS or attributes and tag != "body" and _look(tag, attributes).furniture:
+            look = _look(tag, attributes)
+            if tag in _CONTAINERS or tag != "body" and (look.furniture or tag == "p" and look.classes):
                 self._push(tag, attributes)
         elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()

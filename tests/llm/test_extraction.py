@@ -25,6 +25,8 @@ TEXT = "Title\n\nThe first paragraph of the story.\n\nAnd then the second one fo
         f"<div class='page has-sidebar'><div id=story><h1>Title</h1>{BODY}</div><div class=sideBar-x id=sidebar>Buy</div>",
         f"<form><div class=menu><a href=/>Home</a></div><div><h1>Title</h1>{BODY}<button>Send</button></div></form>",
         f"<main><h1>Title</h1><div class=text>{BODY}</div><section id=comments><article>{BODY * 3}</article></section>",
+        f"<div class=k1><h1>Title</h1>{BODY}</div><div class=k2>{'Some chatter. ' * 12}</div>",
+        f"<div class=nav-open><main><h2>Title</h2>{BODY}</main><div>Small print.</div></div>",
         f"<table><tr><td><a href=/>Home</a> | <a href=/b>More</a><td><h1>Title</h1>{BODY}</table>",
         f"<article><h1>Title</h1><p class=ad>Buy<p>The first <span class=share>Share <span>it</span></span>paragraph"
         f" of the story.<div hidden>x</div><ul><li><a href=/>More</a></ul><p>And then<br>the second one follows it.",
@@ -69,6 +71,15 @@ def test_a_host_outvotes_a_page_and_its_template_goes(spark, like_a_cluster):
     assert rows_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text") == list(enumerate(wanted))
 
 
+def test_each_layout_of_a_host_has_its_own_winner(spark):
+    language = Language()
+    articles = [language.text(80) for _ in range(10)]
+    framed = "<div class=k1>{}</div><div class=k2>{}</div>"
+    pages = [text if n < 7 else framed.format(text, language.text(20)) for n, text in enumerate(articles)]
+    rows = [(n, "http://example.com/", page) for n, page in enumerate(pages)]
+    assert rows_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text") == list(enumerate(articles))
+
+
 def test_odd_rows_each_give_a_row(spark):
     rows = [(None, None, "<p>é😀"), (1, "no url", None), (2, "//h/", ""), *[(3, "//h/", "<nav>Home</nav>")] * 2]
     assert rows_of(extract_main_text(with_clashing_columns(table(spark, rows, PAGES)))) == [
