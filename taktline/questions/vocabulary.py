@@ -90,7 +90,7 @@ REPORT_CUES = {
     "utilization": _UTILIZATION,
     "cycle time": "cycle times?",
     "age": "(average|mean) age|how old|(old|young)est( workforce)?",
-    "headcount": "headcount|workforce|how many (employees|people)",
+    "headcount": "headcount|workforce|how many (employees|people)( work)?",
     "weekday": "(mon|tues|wednes|thurs|fri|week)days|days? of the week",
     "health_check": r"health check|performance issues?|underperform\w*|alerts?",
     "gender_distribution": "gender",
@@ -103,12 +103,12 @@ REPORT_CUES = {
 ENTITY_NOUNS = {"task": "task|step", "department": "department|team", "employee": "employee|worker|badge"}
 
 _EACH = r"(which|what|by|per|each|every|all|(top|bottom) \d+|(fast|quick|slow|busi|b)est|worst)"
-_NO_NAME_FOLLOWS = r"(?! (?-i:[\p{Lu}\d]))"
+_MANY_OR_NO_NAME = r"(s|(?! (?-i:[\p{Lu}\d])))"
 _LISTED = "(?= (with|whose|below|under|above) )"
 BREAKDOWN_CUES = {
-    "task": f"{_EACH} (task|step)s?(?! (completed|logged|duration|volume|count)){_NO_NAME_FOLLOWS}|tasks{_LISTED}",
-    "department": f"{_EACH} (department|team)s?{_NO_NAME_FOLLOWS}|(department|team)s{_LISTED}",
-    "employee": f"{_EACH} (employees?|workers?|people){_NO_NAME_FOLLOWS}|(employees|workers|people){_LISTED}|who",
+    "task": f"{_EACH} (task|step){_MANY_OR_NO_NAME}(?! (completed|logged|duration|volume|count))|tasks{_LISTED}",
+    "department": f"{_EACH} (department|team){_MANY_OR_NO_NAME}|(department|team)s{_LISTED}",
+    "employee": f"{_EACH} ((employee|worker){_MANY_OR_NO_NAME}|people)|(employees|workers|people){_LISTED}|who",
     "day": f"{_EACH} days?|(?<!average |mean )daily",
     "week": f"{_EACH} weeks?|weekly|week over week",
     "month": f"{_EACH} months?|monthly|month over month",
@@ -124,7 +124,10 @@ FORECAST = r"will|forecasts?|predict\w*|expect\w*|likely|projected|next|tomorrow
 TREND = r"trend\w*|improv\w+|declin\w+|getting( better| worse)?|up or down|better or worse"
 UNUSUAL = "unusual|normal|extreme"
 FOLLOW_UP = r"^(and|now|what about|how about)|that|it|its|they|them|their|those|there|same|this (department|team|task)"
-SENTENCE = "what|which|who|how|why|is|are|was|were|do|does|did|will|show|give|tell|list|rank|compare|forecast|predict"
+SENTENCE = (
+    "what|which|who|where|how|why|any|is|are|was|were|has|have|do|does|did|will"
+    "|show|give|tell|name|list|rank|set|compare|forecast|predict"
+)
 _CHANGE = "add|change|delete|drop|insert|move|overwrite|remove|set(?! .+ against)|update"
 CHANGE_REQUEST = f"^(please |can you |could you )*({_CHANGE})"
 ROOT_CAUSE = r"why|caus\w+"
@@ -132,13 +135,13 @@ ON_TOPIC = r"we|our|assembly|line|plant|performance|numbers|figures|(task|step|d
 
 # Everyday words that change nothing about a figure. Any word that is neither here nor a cue nor a name is asked about.
 PLAIN_WORDS = """
-    about across again against all also an any are as assembly at average be been best break broken build built by can
-    compare compared complete completed completion could data did do does doing done down during each every exactly
-    fewer figures finish finished from get give go had has have higher highest how in is just left like line list log
-    logged look lower made make many me mean more most much my need news number numbers of often okay on one only or
-    over overall percentage performance period plant please problem rank rate rates report responsible run runs
-    schedule show slowest so spend spent split take takes tell than the these this through time to took top total
-    typical typically up us usually was were what when where which whose with work works worst you
+    about across again against all also an any are as assembly at average be been best break broken build built by
+    can compare compared complete completed completion could data did do does doing done down during each every
+    exactly fewer figures finish finished from get give go had has have higher highest how in is just left like line
+    list log logged look lower made make many me mean more most much my name need news number numbers of often okay
+    on one only or over overall percentage performance period plant please problem rank rate rates report responsible
+    run runs schedule set should show slowest so spend spent split take takes tell than the these this through time
+    to took top total typical typically up us usually was were what when where which whose with worst would you
 """.split()
 
 # Words that join the parts of one name, as in "Rim and Spoke Shop", or else stand between two names.

@@ -104,6 +104,7 @@ CONVERSATIONS = [
     [("Show me employees with on-time rates below 80%", "answered", "100-2", 0)],
     [("Who are the 5 slowest employees?", "answered", "100-2", 45)],
     [("Show the top 100 employees by task count", "answered", "100-3", 3)],
+    [("NAME THE 2 QUICKEST PEOPLE IN PACK", "answered", "100-3", 32), ("Any news on FRM?", "which_metric", None, None)],
     [("What is the median duration?", "unread_words", None, None)],
     [("What was the on-time rate except in March?", "unread_words", None, None)],
     [("What was the output last monh?", "unread_words", None, None)],

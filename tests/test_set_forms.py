@@ -6,6 +6,7 @@ import pytest
 
 from taktline import Plant, narrow
 from taktline.questions import members
+from taktline.questions.english import converse
 from taktline.questions.set_forms import answer_rows, read_set_forms, report_rows
 from taktline.reports import departments, process, production, workforce
 from taktline.semantic.query import metric_query
@@ -110,3 +111,12 @@ def test_reports_have_their_own_figures_for_the_period_asked(spark, plant):
         (2 * n, str(subject), value) for n, each in enumerate(reports.values()) for subject, value in rows_of(*each)
     ]
     assert rows_of(rows, "turn", "subject", "metric_value") == sorted(wanted)
+
+
+def test_conversations_narrate_the_very_rows_of_the_set_forms(plant):
+    questions = plant.table("manager_question")
+    answers, turn = converse(questions, plant, ASKED_ON), ("conversation_id", "turn")
+    told = set(rows_of(answers.rows, *turn, "member_id", "metric_value"))
+    assert told > set(rows_of(answer_rows(questions, plant), *turn, "member_id", "metric_value")) > set()
+    assert told > set(rows_of(report_rows(questions, plant, ASKED_ON), *turn, "subject", "metric_value")) > set()
+    assert rows_of(answers.replies.where("part = 1 AND answer != ''"), *turn) == rows_of(questions, *turn)
