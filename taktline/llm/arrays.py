@@ -3,11 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-# The five primes of XXH64.
-_P1, _P2, _P3, _P4, _P5 = map(
-    np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-)
-_SPARK_SEED = np.uint64(42)
+# The first three primes of XXH64.
+_P1, _P2, _P3 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -74,16 +71,3 @@ def chain(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
         first = first * _P1.view(np.int64)
         first += other
     return scramble(first)
-
-
-def xxhash64(*columns: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64`` gives for the same bigint columns."""
-    digest = _SPARK_SEED
-    for column in columns:
-        digest = (digest + (_P5 + np.uint64(8))) ^ (_rotate(column.view(np.uint64) * _P2, 31) * _P1)
-        digest = scramble(_rotate(digest, 27) * _P1 + _P4).view(np.uint64)
-    return digest.view(np.int64)
-
-
-def _rotate(bits: np.ndarray, by: int) -> np.ndarray:
-    return (bits << by) | (bits >> (64 - by))

@@ -1,4 +1,4 @@
-"""Tables under 64-bit hashes that grow with the corpus: counting into them, and looking whole documents up in them.
+"""Tables under 64-bit keys that grow with the corpus: counting into them, and looking whole documents up in them.
 
 The most used entries, up to a fixed number, are broadcast as sorted arrays and answer most lookups inside the task. The
 others are answered by a join. Results are therefore the same at any size; only the share that is shuffled differs.
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import count_true, list_array, offsets_of, segment_sums
+from taktline.llm.arrays import count_true, list_array, offsets_of, scramble, segment_sums
 from taktline.llm.tasks import BATCH_BYTES, Columns, derive, map_batches, settle
 
 TAGS = 256
@@ -24,12 +24,14 @@ def tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
 
 
 class SortedHashes:
-    """The columns of a table in the order of its ``key``. After the last entry stands a 0 for the absent keys."""
+    """The columns of a table, sorted by a one-to-one hash of its ``key``. At their end stands a 0 for absent keys."""
 
     def __init__(self, table: pa.Table):
-        table = table.sort_by("key")
-        self._keys = np.append(table["key"].to_numpy(), np.iinfo(np.int64).max)
-        self._columns = {name: np.pad(table[name].to_numpy(), (0, 1)) for name in table.column_names if name != "key"}
+        hashes = scramble(table["key"].to_numpy())
+        order = np.argsort(hashes)
+        self._keys = np.append(hashes[order], np.iinfo(np.int64).max)
+        names = (name for name in table.column_names if name != "key")
+        self._columns = {name: np.pad(table[name].to_numpy()[order], (0, 1)) for name in names}
         # Hashes are evenly spread, so their highest bits tell to within an entry or two where they stand.
         self._bits = len(table).bit_length() + 1
         self._directory = offsets_of(np.bincount(self._cell(self._keys), minlength=2**self._bits)).astype(np.int32)
@@ -45,6 +47,7 @@ class SortedHashes:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or ``len(self)`` if it is absent."""
+        keys = scramble(keys)
         places = self._directory[self._cell(keys)].astype(np.int64)
         met = self._keys[places]
         short = np.flatnonzero(met < keys)

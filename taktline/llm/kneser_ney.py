@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,11 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import offsets_of, ranges, xxhash64
+from taktline.llm.arrays import offsets_of, ranges
 from taktline.llm.hash_tables import TAGS, SortedHashes, count_keys, tagged
-from taktline.llm.tasks import settle, text_of
+from taktline.llm.tasks import scratch_tables, settle, text_of
 from taktline.llm.words import Spans, split_words
-from taktline.operators.joins import broadcast_if_small
 
 # The kinds of character that shapes tell apart. Kind 0 is small letters and all that is not ASCII.
 _KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,:;", b"!?", b"\"'()-[]", b"#$%&*+/<=>@\\^_`{|}~")
@@ -60,10 +60,11 @@ class Vocabulary:
             words = split_words(texts)
             return tagged(words.hashes(), np.repeat(number_languages(langs, languages), np.diff(words.offsets)))
 
-        counts = settle(count_keys(docs.select("lang", text_of()), keys_of)).withColumn("tag", F.pmod("key", TAGS))
-        totals = counts.groupBy("tag").agg(F.sum("count").alias("total"))
-        frequent = counts.where(F.col("count") >= min_count).join(F.broadcast(totals), "tag")
-        return cls(languages, frequent.where(F.col("count") >= F.col("total") * min_share).select("key").toArrow())
+        with scratch_tables(docs.sparkSession) as store:
+            counts = store(count_keys(docs.select("lang", text_of()), keys_of)).withColumn("tag", F.pmod("key", TAGS))
+            totals = counts.groupBy("tag").agg(F.sum("count").alias("total"))
+            frequent = counts.where(F.col("count") >= min_count).join(F.broadcast(totals), "tag")
+            return cls(languages, frequent.where(F.col("count") >= F.col("total") * min_share).select("key").toArrow())
 
     def tokens(self, words: Spans, hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
         """A word that begins or ends in a symbol is always a shape, so that frequent junk earns no vocabulary."""
@@ -90,7 +91,11 @@ def number_languages(langs: pa.Array, languages: list[str | None]) -> np.ndarray
 
 @dataclass(frozen=True)
 class Reader:
-    """The part of a model that tasks need: it turns words into the keys of their n-grams."""
+    """The part of a model that tasks need: it turns words into the keys of their n-grams.
+
+    An n-gram's *code* has its language as the first digit and then one per token. Its key adds its length to that.
+    Unlike hashes, these small numbers compress well, so they are what Spark counts, joins and stores.
+    """
 
     vocabulary: Vocabulary
     order: int
@@ -102,11 +107,12 @@ class Reader:
         return languages, *self.vocabulary.grams(tokens, words.offsets, self.order)
 
     def keys(self, languages: np.ndarray, grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the n-grams and of all their suffixes, and their offsets."""
-        table = np.repeat(languages * self.order, np.diff(offsets))
+        """The keys of the n-grams and of all their suffixes, and their offsets."""
+        language = np.repeat(languages, np.diff(offsets))
         keys = np.empty((len(grams), self.order), np.int64)
         for n in range(self.order):
-            keys[:, n] = xxhash64(table + n, grams % self.vocabulary.base ** (n + 1))
+            span = self.vocabulary.base ** (n + 1)
+            keys[:, n] = (language * span + grams % span) * self.order + n
         return keys.ravel(), offsets * self.order
 
 
@@ -123,7 +129,7 @@ class KneserNey:
         """Count all of ``text`` by ``lang``. Null is a language like any other, and repeated rows count again."""
         reader = Reader(Vocabulary.count(docs, min_share, min_count), order)
         span = reader.vocabulary.base**order
-        if order < 1 or span * len(reader.vocabulary.sizes) >= 2**63:
+        if order < 1 or span * len(reader.vocabulary.sizes) * order >= 2**63:
             raise ValueError(f"{order} tokens do not fit 63 bits: choose a lower order or a higher min_share")
         shared = docs.sparkSession.sparkContext.broadcast(reader)
 
@@ -132,17 +138,27 @@ class KneserNey:
             languages, grams, offsets = shared.value.read(words, words.hashes(), langs)
             return np.delete(grams + np.repeat(languages * span, np.diff(offsets)), offsets[:-1])
 
-        counts = settle(count_keys(docs.select("lang", text_of()), keys_of))
-        longest = counts.selectExpr(f"key div {span} AS language", f"key % {span} AS gram", "count", "count AS uses")
-        return cls(reader, *_estimate(_adjusted_counts(longest, reader), reader))
+        with scratch_tables(docs.sparkSession) as store:
+            counts = store(count_keys(docs.select("lang", text_of()), keys_of)).withColumnRenamed("key", "code")
+            return cls(reader, *_estimate(_adjusted_counts(counts, reader, store), reader, store))
+
+
+def _suffix(length: int, base: int) -> Column:
+    """The code of an n-gram of this length without its first token."""
+    return F.expr(f"code div {base**length} * {base ** (length - 1)} + code % {base ** (length - 1)}")
+
+
+def _uses(level: DataFrame) -> Column:
+    """How often an n-gram occurs. Only the longest have that as their count."""
+    return F.col("uses" if "uses" in level.columns else "count")
 
 
-def _adjusted_counts(longest: DataFrame, reader: Reader) -> list[DataFrame]:
+def _adjusted_counts(longest: DataFrame, reader: Reader, store: Callable) -> list[DataFrame]:
     """From unigrams up. A shorter n-gram's ``count`` is the number of different tokens that were seen before it."""
     levels = [longest]
-    for length in range(reader.order - 1, 0, -1):
-        suffixes = levels[0].groupBy("language", F.expr(f"gram % {reader.vocabulary.base**length} AS gram"))
-        levels.insert(0, settle(suffixes.agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))))
+    for length in range(reader.order, 1, -1):
+        suffixes = levels[0].groupBy(_suffix(length, reader.vocabulary.base).alias("code"))
+        levels.insert(0, store(suffixes.agg(F.count("*").alias("count"), F.sum(_uses(levels[0])).alias("uses"))))
     return levels
 
 
@@ -155,52 +171,50 @@ def discounts_for(once: int, twice: int, thrice: int, four_times: int) -> list[f
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _with_discounts(levels: list[DataFrame], languages: int) -> list[DataFrame]:
-    rare = (level.where("count <= 4").select(F.lit(n).alias("n"), "language", "count") for n, level in enumerate(levels))
+def _discounts(levels: list[DataFrame], base: int, languages: int) -> list[Column]:
+    """For each level, the discount of a row: every language and length of n-gram has its own three."""
+    language_of = [F.expr(f"code div {base ** (n + 1)}") for n in range(len(levels))]
+    rare = (level.where("count <= 4").groupBy(F.lit(n).alias("n"), language_of[n], "count").count() for n, level in enumerate(levels))
     seen = defaultdict(lambda: [0] * 4)
-    for n, language, count, grams in reduce(DataFrame.union, rare).groupBy("n", "language", "count").count().collect():
+    for n, language, count, grams in reduce(DataFrame.union, rare).collect():
         seen[n, language][count - 1] = grams
     tables = ([d for language in range(languages) for d in discounts_for(*seen[n, language])] for n in range(len(levels)))
-    place = F.expr("3 * language + least(count, 3) - 1")
-    return [level.withColumn("discount", _pick(table, place)) for level, table in zip(levels, tables)]
+    return [_pick(table, 3 * language + F.expr("least(count, 3) - 1")) for language, table in zip(language_of, tables)]
 
 
 def _pick(values: list[float], place: Column) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<double>")[place.cast("int")]
 
 
-def _estimate(levels: list[DataFrame], reader: Reader) -> tuple[DataFrame, np.ndarray]:
+def _estimate(levels: list[DataFrame], reader: Reader, store: Callable) -> tuple[DataFrame, np.ndarray]:
     """Interpolate from unigrams up. No context or suffix has more rows than its language has tokens."""
     base, sizes = reader.vocabulary.base, reader.vocabulary.sizes
-    gains, backoffs, shorter = [], [], None
-    for n, level in enumerate(_with_discounts(levels, len(sizes))):
-        grams = level.selectExpr("*", f"gram div {base} AS context", f"gram % {base**n} AS suffix")
-        sums = (F.sum("count").alias("total"), F.sum("discount").alias("freed"), F.sum("uses").alias("uses"))
-        contexts = settle(grams.groupBy("language", "context").agg(*sums))
-        backoffs.append(contexts.selectExpr("language", "context AS gram", "uses", "ln(freed / total) AS weight"))
+    context, gains, backoffs, shorter = F.expr(f"code div {base}"), [], [], None
+    for length, (level, discount) in enumerate(zip(levels, _discounts(levels, base, len(sizes))), 1):
+        sums = F.sum("count").alias("total"), F.sum(discount).cast("float").alias("freed"), F.sum(_uses(level))
+        contexts = store(level.groupBy(context).agg(*sums).toDF("context", "total", "freed", "uses"))
+        backoffs.append(contexts.selectExpr("context AS code", "uses", "ln(freed / total) AS weight"))
+        grams = level.join(contexts.drop("uses"), context == F.col("context"))
         if shorter is None:
-            grams = grams.withColumn("lower", _pick((1 / sizes).tolist(), F.col("language")))
+            grams = grams.withColumn("lower", _pick((1 / sizes).tolist(), context))
         else:
-            grams = grams.join(broadcast_if_small(shorter), ["language", "suffix"])
-        grams = grams.join(broadcast_if_small(contexts.drop("uses")), ["language", "context"]).selectExpr(
-            *("language", "gram", "uses"),
-            "log1p((count - discount) / (freed * lower)) AS weight",
-            "(count - discount + freed * lower) / total AS probability",
-        )
-        if n + 1 < reader.order:
-            grams = settle(grams)
-            shorter = grams.selectExpr("language", "gram AS suffix", "probability AS lower")
+            grams = grams.join(shorter, _suffix(length, base) == F.col("suffix"))
+        own, backed_off = F.col("count") - discount, F.expr("freed * lower")
+        weight, probability = F.log1p(own / backed_off), (own + backed_off) / F.col("total")
+        grams = grams.select("code", _uses(level), weight, probability).toDF("code", "uses", "weight", "probability")
+        if length < reader.order:
+            grams = store(grams)
+            shorter = grams.selectExpr("code AS suffix", "probability AS lower")
         gains.append(grams.drop("probability"))
 
-    def keyed(n: int) -> DataFrame:
-        weights = gains[n]
-        if n + 1 < reader.order:
-            both = weights.unionByName(backoffs[n + 1]).groupBy("language", "gram")
-            weights = both.agg(F.max("uses").alias("uses"), F.sum("weight").alias("weight"))
-        key = f"xxhash64(language * {reader.order} + {n}, gram) AS key"
-        return weights.selectExpr(key, "uses", "float(weight) AS weight")
+    def keyed(n: int, weights: DataFrame) -> DataFrame:
+        return weights.selectExpr(f"code * {reader.order} + {n} AS key", "uses", "float(weight) AS weight")
 
+    parts = [keyed(reader.order - 1, gains[-1])]
+    for n, (gain, backoff) in enumerate(zip(gains, backoffs[1:])):
+        both = gain.union(backoff).groupBy("code").agg(F.max("uses").alias("uses"), F.sum("weight").alias("weight"))
+        parts.append(store(keyed(n, both)))
     floors = -np.log(sizes)
     for row in backoffs[0].collect():
-        floors[row.language] += row.weight
-    return settle(reduce(DataFrame.union, map(keyed, range(reader.order)))), floors
+        floors[row.code] += row.weight
+    return settle(reduce(DataFrame.union, parts)), floors

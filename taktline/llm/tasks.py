@@ -1,8 +1,10 @@
 """How the text operators run on Spark: Python work in batches of bounded size, and steps that leave no shuffle files."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -13,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import taktline
-from taktline.session import materialize, scratch_folder, session_settings
-from taktline.sources.folder import Folder
+from taktline.session import scratch_folder, session_settings
+from taktline.sources.folder import Folder, OwnFolder
 
 # A task's working memory is a small multiple of this, or of its longest text.
 BATCH_BYTES = 2 * 2**20
@@ -86,10 +88,21 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, which no retry can need any more."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "rows")
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``settle`` for tables that only the steps of one ``with`` block read. They are removed at its end."""
+    folder = OwnFolder(Folder(spark, scratch_folder(spark, "steps")))
+    yield lambda rows: settle(rows, (folder / uuid.uuid4().hex).path)
+    folder.discard()
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -107,10 +107,7 @@ class ToxicityModel:
 
     def __init__(self, weights: pa.Table):
         self.weights = weights
-        coordinates, values = weights["coordinate"].to_numpy(), weights["weight"].to_numpy()
-        is_bias = coordinates == _BIAS
-        self._bias = values[is_bias].sum()
-        self._table = SortedHashes(pa.table({"key": _as_keys(coordinates[~is_bias]), "weight": values[~is_bias]}))
+        self._table = SortedHashes(weights.rename_columns({"coordinate": "key"}))
 
     @classmethod
     def train(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -145,8 +142,8 @@ class ToxicityModel:
 
     def score_array(self, texts: pa.Array) -> np.ndarray:
         coordinates, values, offsets = features(texts)
-        weights = self._table["weight"][self._table.find(_as_keys(coordinates))]
-        return _logistic(self._bias + segment_sums(weights * values, offsets))
+        weights = self._table["weight"][self._table.find(np.append(coordinates, _BIAS))]
+        return _logistic(weights[-1] + segment_sums(weights[:-1] * values, offsets))
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row: the ``keep`` columns and the ``score``, the probability that the whole ``text`` is toxic.
@@ -164,10 +161,6 @@ class ToxicityModel:
         return array_function(spark, lambda texts: shared.value.score_array(texts), "double")(text_of()).alias("score")
 
 
-def _as_keys(coordinates: np.ndarray) -> np.ndarray:
-    return coordinates.astype(np.int64) << (64 - _COORDINATE_BITS)
-
-
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """The labelled documents with the smallest lots. A filter on the lot keeps all but a few more out of the sort."""
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from taktline.llm.arrays import flatten, xxhash64
+from taktline.llm.arrays import flatten
 from taktline.llm.hash_tables import SortedHashes, SplitTable, count_keys
 from taktline.llm.tasks import derive, settle
 from taktline.llm.words import split_words
@@ -35,11 +35,6 @@ def test_sorted_hashes_find_what_a_dictionary_finds(keys, others):
     assert table["value"][table.find(np.array(asked, np.int64))].tolist() == [values.get(key, 0) for key in asked]
 
 
-def test_the_hash_of_longs_is_that_of_spark(spark):
-    rows = spark.range(-3, 4).selectExpr("id", "id * 1234567890123456789 AS large", "xxhash64(id, large) AS hash").toArrow()
-    assert xxhash64(rows["id"].to_numpy(), rows["large"].to_numpy()).tolist() == rows["hash"].to_pylist()
-
-
 def test_batches_stay_within_their_size_unless_they_are_one_row(spark):
     docs = documents(spark, ["x" * 5000, *["y" * 100] * 90])
     sizes = derive(docs, [], ["text"], lambda batch: [[batch.nbytes] * len(batch)], "bytes long", batch_bytes=1000)
