@@ -18,10 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import owners_of, ranges, run_offsets
+from taktline.llm.arrays import owners_of, ranges, run_offsets, scramble
 from taktline.llm.components import connected_components
 from taktline.llm.hash_tables import SortedHashes, most_used
 from taktline.llm.shingles import Incidence
@@ -31,7 +31,7 @@ from taktline.operators.joins import broadcast_if_small, lookup
 from taktline.session import spread, useful_partitions
 
 _RANK = ["frequency", "first"]
-_RANKS_SCHEMA = "doc_id long, frequency long, first long, weight long"
+_WEIGHTS = ["doc_id", *_RANK, "weight"]
 _ENTRIES_PER_BUCKET = 2**21
 _HOT_IN_A_BATCH = 4
 
@@ -131,7 +131,7 @@ def _hot_columns(texts: DataFrame, join: JaccardJoin) -> SortedHashes:
 
 
 def _column_ranks(texts: DataFrame, entries: int, join: JaccardJoin) -> DataFrame:
-    """Per document and rank, in several rows to be added up: the ``weight``, its number of shared columns of that rank.
+    """Per document and rank: the ``weight``, its number of shared columns of that rank.
 
     Entries travel packed by hash bucket, as 32 more bits of their hash and the step from one document id to the next.
     Columns that agree in those bits count as one, which can only make a row seem to share more than it does.
@@ -158,7 +158,7 @@ def _column_ranks(texts: DataFrame, entries: int, join: JaccardJoin) -> DataFram
         frequency, first = np.diff(offsets), np.minimum.reduceat(ids, offsets[:-1])
         column = owners_of(offsets)
         shared = np.flatnonzero(frequency[column] > 1)
-        return _weigh(ids[shared], frequency[column[shared]], first[column[shared]])
+        return _weigh(ids[shared], frequency[column[shared]], first[column[shared]], buckets)
 
     def rank_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -166,13 +166,20 @@ def _column_ranks(texts: DataFrame, entries: int, join: JaccardJoin) -> DataFram
             places = hot.find(rows.columns)
             found = np.flatnonzero(places < len(hot))
             ids = batch["doc_id"].to_numpy()[np.searchsorted(rows.offsets, found, "right") - 1]
-            weights = _weigh(ids, hot["frequency"][places[found]], hot["first"][places[found]])
+            weights = _weigh(ids, hot["frequency"][places[found]], hot["first"][places[found]], buckets)
             yield from (part.columns for part in weights.to_batches())
 
+    def add_up(bucket: pa.Table) -> pa.Table:
+        return _summed(pa.table({name: pc.list_flatten(bucket[name]) for name in _WEIGHTS}))
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        evenly = rows.withColumn("task", F.expr(f"int(bucket % {partitions})")).repartitionById(partitions, "task")
+        return evenly.groupBy("task", "bucket")
+
+    lists = ", ".join(["bucket long", *(f"{name} array<long>" for name in _WEIGHTS)])
     dealt = map_batches(texts, deal, "bucket long, keys binary, start long, steps binary")
-    evenly = dealt.withColumn("task", F.expr(f"int(bucket % {partitions})")).repartitionById(partitions, "task")
-    ranks = evenly.groupBy("task", "bucket").applyInArrow(rank_cold, _RANKS_SCHEMA)
-    return ranks.union(map_batches(texts, rank_hot, _RANKS_SCHEMA))
+    weights = by_bucket(dealt).applyInArrow(rank_cold, lists).union(map_batches(texts, rank_hot, lists))
+    return by_bucket(weights).applyInArrow(add_up, ", ".join(f"{name} long" for name in _WEIGHTS))
 
 
 def _as_steps(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -193,19 +200,24 @@ def _from_steps(starts: np.ndarray, steps: pa.Array, offsets: np.ndarray) -> np.
     return sums + np.repeat(starts - sums[offsets[:-1]], lengths)
 
 
-def _weigh(ids: np.ndarray, frequency: np.ndarray, first: np.ndarray) -> pa.Table:
-    entries = pa.table({"doc_id": ids, "frequency": frequency, "first": first})
-    weights = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
-    return weights.rename_columns([*entries.column_names, "weight"])
+def _summed(weights: pa.Table) -> pa.Table:
+    return weights.group_by(_WEIGHTS[:-1], use_threads=False).aggregate([("weight", "sum")]).rename_columns(_WEIGHTS)
+
+
+def _weigh(ids: np.ndarray, frequency: np.ndarray, first: np.ndarray, buckets: int) -> pa.Table:
+    """Count entries by document and rank, and send the counts on as lists, one row for each bucket of documents."""
+    weights = _summed(pa.table([ids, frequency, first, np.ones_like(ids)], _WEIGHTS))
+    dealt = weights.append_column("bucket", [scramble(weights["doc_id"].to_numpy()) % buckets])
+    lists = dealt.group_by("bucket", use_threads=False).aggregate([(name, "list") for name in _WEIGHTS])
+    return lists.rename_columns(["bucket", *_WEIGHTS])
 
 
-def _prefixes(ranks: DataFrame, classes: DataFrame, join: JaccardJoin) -> DataFrame:
+def _prefixes(weights: DataFrame, classes: DataFrame, join: JaccardJoin) -> DataFrame:
     """The ranks at which a row can first meet a partner.
 
     At a similarity t, a row of n columns shares at least t * n with any partner, and 2t / (1 + t) * n with one that is
     no smaller. Ranks that leave that many are ``leading``, so every link has a common rank that leads on one side.
     """
-    weights = ranks.groupBy("doc_id", *_RANK).agg(F.sum("weight").alias("weight"))
     from_here = Window.partitionBy("doc_id").orderBy(*map(F.desc, _RANK))
     rows = weights.withColumn("left", F.sum("weight").over(from_here)).join(classes.drop("digest"), "doc_id")
     leading = F.expr(f"{100 + join.percent} * left >= {2 * join.percent} * size")
