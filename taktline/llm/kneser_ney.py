@@ -14,7 +14,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -118,15 +118,21 @@ class Reader:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A text's natural log probability is the sum of the ``weight`` of its keys, plus ``floors[language]`` per token."""
+    """A text's natural log probability is the total ``weight`` of its keys, plus its language's floor per token."""
 
     reader: Reader
     weights: DataFrame
     floors: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = 3, min_share: float = 1e-4, min_count: int = 5) -> KneserNey:
-        """Count all of ``text`` by ``lang``. Null is a language like any other, and repeated rows count again."""
+    def train(
+        cls, docs: DataFrame, order: int = 3, min_share: float = 1e-4, min_count: int = 5, leave_one_out: bool = False
+    ) -> KneserNey:
+        """Count all of ``text`` by ``lang``. Null is a language like any other, and repeated rows count again.
+
+        A model finds even garbled text likely once it has counted it. One that is to judge ``docs`` themselves should
+        therefore ``leave_one_out``: each n-gram then has the probability that it would have if counted once less.
+        """
         reader = Reader(Vocabulary.count(docs, min_share, min_count), order)
         span = reader.vocabulary.base**order
         if order < 1 or span * len(reader.vocabulary.sizes) * order >= 2**63:
@@ -140,7 +146,7 @@ class KneserNey:
 
         with scratch_tables(docs.sparkSession) as store:
             counts = store(count_keys(docs.select("lang", text_of()), keys_of)).withColumnRenamed("key", "code")
-            return cls(reader, *_estimate(_adjusted_counts(counts, reader, store), reader, store))
+            return cls(reader, *_estimate(_adjusted_counts(counts, reader, store), reader, store, leave_one_out))
 
 
 def _suffix(length: int, base: int) -> Column:
@@ -171,41 +177,65 @@ def discounts_for(once: int, twice: int, thrice: int, four_times: int) -> list[f
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discounts(levels: list[DataFrame], base: int, languages: int) -> list[Column]:
-    """For each level, the discount of a row: every language and length of n-gram has its own three."""
+def _discounts(levels: list[DataFrame], base: int, languages: int) -> list[Callable[[Column], Column]]:
+    """For each level, the discount of a count in a row: every language and length of n-gram has its own."""
     language_of = [F.expr(f"code div {base ** (n + 1)}") for n in range(len(levels))]
-    rare = (level.where("count <= 4").groupBy(F.lit(n).alias("n"), language_of[n], "count").count() for n, level in enumerate(levels))
+    rare = (
+        level.where("count <= 4").groupBy(F.lit(n).alias("n"), language_of[n], "count").count()
+        for n, level in enumerate(levels)
+    )
     seen = defaultdict(lambda: [0] * 4)
     for n, language, count, grams in reduce(DataFrame.union, rare).collect():
         seen[n, language][count - 1] = grams
-    tables = ([d for language in range(languages) for d in discounts_for(*seen[n, language])] for n in range(len(levels)))
-    return [_pick(table, 3 * language + F.expr("least(count, 3) - 1")) for language, table in zip(language_of, tables)]
+
+    def discount(n: int, count: Column) -> Column:
+        table = [value for language in range(languages) for value in (0, *discounts_for(*seen[n, language]))]
+        return _pick(table, 4 * language_of[n] + F.least(count, F.lit(3)))
+
+    return [partial(discount, n) for n in range(len(levels))]
 
 
 def _pick(values: list[float], place: Column) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<double>")[place.cast("int")]
 
 
-def _estimate(levels: list[DataFrame], reader: Reader, store: Callable) -> tuple[DataFrame, np.ndarray]:
+def _interpolate(grams: DataFrame, discount: Callable[[Column], Column], weigh_left_out: bool) -> DataFrame:
+    """Each n-gram's ``probability``, that with one occurrence ``left_out``, and its ``weight``.
+
+    Its context has a ``total`` count of which discounts have ``freed`` some; ``lower`` and ``lower_left_out`` are those
+    of its suffix. The suffix only loses a count if the n-gram is gone.
+    """
+    count, total, freed, lower = map(F.col, ("count", "total", "freed", "lower"))
+    probability = (count - discount(count) + freed * lower) / total
+    fallback = F.when(count == 1, F.col("lower_left_out")).otherwise(lower)
+    rest = count - 1 - discount(count - 1) + (freed - discount(count) + discount(count - 1)) * fallback
+    left_out = F.when(total == 1, fallback).otherwise(rest / (total - 1))
+    weight = F.log((left_out if weigh_left_out else probability) * total / (freed * lower))
+    columns = {"uses": _uses(grams), "weight": weight, "probability": probability, "left_out": left_out}
+    return grams.select("code", *(value.alias(name) for name, value in columns.items()))
+
+
+def _estimate(
+    levels: list[DataFrame], reader: Reader, store: Callable, leave_one_out: bool
+) -> tuple[DataFrame, np.ndarray]:
     """Interpolate from unigrams up. No context or suffix has more rows than its language has tokens."""
     base, sizes = reader.vocabulary.base, reader.vocabulary.sizes
     context, gains, backoffs, shorter = F.expr(f"code div {base}"), [], [], None
     for length, (level, discount) in enumerate(zip(levels, _discounts(levels, base, len(sizes))), 1):
-        sums = F.sum("count").alias("total"), F.sum(discount).cast("float").alias("freed"), F.sum(_uses(level))
+        sums = F.sum("count"), F.sum(discount(F.col("count"))).cast("float"), F.sum(_uses(level))
         contexts = store(level.groupBy(context).agg(*sums).toDF("context", "total", "freed", "uses"))
         backoffs.append(contexts.selectExpr("context AS code", "uses", "ln(freed / total) AS weight"))
         grams = level.join(contexts.drop("uses"), context == F.col("context"))
         if shorter is None:
-            grams = grams.withColumn("lower", _pick((1 / sizes).tolist(), context))
+            uniform = _pick((1 / sizes).tolist(), context)
+            grams = grams.withColumns({"lower": uniform, "lower_left_out": uniform})
         else:
             grams = grams.join(shorter, _suffix(length, base) == F.col("suffix"))
-        own, backed_off = F.col("count") - discount, F.expr("freed * lower")
-        weight, probability = F.log1p(own / backed_off), (own + backed_off) / F.col("total")
-        grams = grams.select("code", _uses(level), weight, probability).toDF("code", "uses", "weight", "probability")
+        grams = _interpolate(grams, discount, leave_one_out and length == reader.order)
         if length < reader.order:
             grams = store(grams)
-            shorter = grams.selectExpr("code AS suffix", "probability AS lower")
-        gains.append(grams.drop("probability"))
+            shorter = grams.selectExpr("code AS suffix", "probability AS lower", "left_out AS lower_left_out")
+        gains.append(grams.select("code", "uses", "weight"))
 
     def keyed(n: int, weights: DataFrame) -> DataFrame:
         return weights.selectExpr(f"code * {reader.order} + {n} AS key", "uses", "float(weight) AS weight")

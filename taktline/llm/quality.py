@@ -1,9 +1,10 @@
 """Quality rules: a few counts that need no model, then language-specific bands of n-gram perplexity.
 
-Text far above its language's usual perplexity is garbled. Text far below it is tables, symbols or boilerplate.
+Text far above its language's usual perplexity is garbled. Text far below it is tables, symbols or a few words in a
+loop, unless it is merely copied often: the model then knows it by heart, however good it is. Such a text uses as many
+different tokens as any other, and that spares it, since one of its copies should reach de-duplication.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -27,17 +28,17 @@ _STEPS = 1000
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A language's band lies ``fence`` interquartile ranges beyond the quartiles of its documents' log perplexities.
+    """A language's band runs from its median perplexity divided by ``ratio`` to that median times ``ratio``.
 
-    It reaches at least ``min_ratio`` times above and below the median, so that a uniform corpus loses nothing.
-    ``bands`` fixes the lowest and highest perplexity of some languages instead. ``broadcast_ngrams`` bounds the part of
-    the model that is broadcast, and changes no result.
+    Where documents vary much, it widens to ``fence`` times the distance, in logarithms, from the median to the nearer
+    quartile. ``bands`` fixes the lowest and highest perplexity of some languages instead. ``broadcast_ngrams`` bounds
+    the part of the model that is broadcast, and changes no result.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    fence: float = 3.0
-    min_ratio: float = 5.0
+    ratio: float = 6.0
+    fence: float = 6.0
     bands: Mapping[str | None, tuple[float, float]] = field(default_factory=dict)
     broadcast_ngrams: int = 2**21
 
@@ -69,12 +70,20 @@ def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return count_true(covered, offsets)
 
 
+def _variety(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's perplexity under the frequencies of its own tokens."""
+    _, counts, bounds = distinct_per_text(tokens.astype(np.int32), offsets)
+    lengths = np.diff(offsets)
+    return lengths / np.exp(segment_sums(counts * np.log(counts), bounds) / lengths)
+
+
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None) -> DataFrame:
     """Judge every whole ``text``, by a ``model`` that is trained on ``docs`` themselves unless one is given.
 
     Per row: ``doc_id``; ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, lines
     with a word that equal an earlier one; ``n_repeat_words``, words in a three-word window that occurs twice or more;
-    ``base_failed``, for too few or too many repeated words; ``kept``; ``perplexity`` and the ends of its band.
+    ``base_failed``, for too few or too many repeated words; ``kept``; ``perplexity``, the ends of its band, and the
+    ``variety`` of its tokens, which may stand in for the perplexity at the lower end.
 
     Null and empty texts have no words and fail. Null is a language like any other, and the only document of a language
     lies within its band. Repeated rows and rows without an id are judged like all others. A band includes its ends.
@@ -82,7 +91,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     return _assess(docs, rules, model).drop("digest")
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None
+) -> DataFrame:
     """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns."""
     verdicts = _assess(docs, rules, model).where("NOT kept")
     rejected = settle(verdicts.select(F.struct("doc_id", "digest").alias("row"), "kept").distinct())
@@ -95,17 +106,18 @@ def _digest() -> Column:
 
 
 def _assess(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> DataFrame:
-    measured = settle(_measure(docs, model or KneserNey.train(docs), rules.broadcast_ngrams))
+    measured = settle(_measure(docs, model or KneserNey.train(docs, leave_one_out=True), rules.broadcast_ngrams))
     lower, upper = F.col("lower"), F.col("upper")
     for lang, (lowest, highest) in rules.bands.items():
         lower = F.when(F.col("lang").eqNullSafe(lang), float(lowest)).otherwise(lower)
         upper = F.when(F.col("lang").eqNullSafe(lang), float(highest)).otherwise(upper)
     failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
+    within = (F.greatest("perplexity", "variety") >= lower) & (F.col("perplexity") <= upper)
     return measured.join(F.broadcast(_bands(measured, rules)), "language", "left").select(
         *("doc_id", *COUNTS),
         failed.alias("base_failed"),
-        (~failed & F.coalesce(F.col("perplexity").between(lower, upper), F.lit(True))).alias("kept"),
-        *("perplexity", lower.alias("min_perplexity"), upper.alias("max_perplexity"), "digest"),
+        (~failed & F.coalesce(within, F.lit(True))).alias("kept"),
+        *("perplexity", lower.alias("min_perplexity"), upper.alias("max_perplexity"), "variety", "digest"),
     )
 
 
@@ -116,10 +128,11 @@ def _measure(docs: DataFrame, model: KneserNey, head_size: int) -> DataFrame:
         words = split_words(texts)
         hashes = words.hashes()
         languages, grams, offsets = shared.value.read(words, hashes, langs)
-        columns = [languages, floors[languages], *text_counts(texts, words, hashes)]
+        variety = _variety(grams % shared.value.vocabulary.base, offsets)
+        columns = [languages, floors[languages], variety, *text_counts(texts, words, hashes)]
         return columns, *shared.value.keys(languages, grams, offsets)
 
-    schema = "language long, floor double, " + ", ".join(f"{name} long" for name in COUNTS)
+    schema = "language long, floor double, variety double, " + ", ".join(f"{name} long" for name in COUNTS)
     rows = docs.select("doc_id", "lang", "text", _digest())
     table = SplitTable(model.weights, head_size)
     scored = table.totals(rows, ["doc_id", "lang", "digest"], ["lang", text_of()], read, schema)
@@ -131,9 +144,5 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     rounded = F.expr(f"round({_STEPS} * ln(perplexity)) / {_STEPS} AS value")
     histogram = measured.where("n_words > 0").groupBy("language", rounded).count()
     quartiles = histogram.groupBy("language").agg(F.expr("percentile(value, array(0.25, 0.5, 0.75), count) AS q"))
-    reach, least = f"{rules.fence} * (q[2] - q[0])", math.log(rules.min_ratio)
-    return quartiles.selectExpr(
-        "language",
-        f"exp(least(q[0] - {reach}, q[1] - {least})) AS lower",
-        f"exp(greatest(q[2] + {reach}, q[1] + {least})) AS upper",
-    )
+    reach = f"greatest({rules.fence} * least(q[1] - q[0], q[2] - q[1]), ln({rules.ratio}))"
+    return quartiles.selectExpr("language", f"exp(q[1] - {reach}) AS lower", f"exp(q[1] + {reach}) AS upper")

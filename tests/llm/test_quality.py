@@ -1,5 +1,7 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from copy import copy
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +31,16 @@ class TextbookModel:
 
     def __init__(self, texts: list[str], min_count: int):
         self.known = {word for word, count in Counter(" ".join(texts).split()).items() if count >= min_count}
-        self.counts = {3: Counter(gram for text in texts for gram in self.grams(text))}
+        self.recount(Counter(gram for text in texts for gram in self.grams(text)))
+        rare = {order: [list(counts.values()).count(k) for k in (1, 2, 3, 4)] for order, counts in self.counts.items()}
+        self.discounts = {order: [0, *discounts_for(*rare[order])] for order in rare}
+
+    def recount(self, trigrams: Counter) -> None:
+        self.counts, self.followers = {3: trigrams}, defaultdict(list)
         for order in (2, 1):
             self.counts[order] = Counter(gram[1:] for gram in self.counts[order + 1])
-        self.discounts, self.totals, self.freed = {}, Counter(), Counter()
-        for order, counts in self.counts.items():
-            self.discounts[order] = [0, *discounts_for(*(list(counts.values()).count(k) for k in (1, 2, 3, 4)))]
-            for gram, count in counts.items():
-                self.totals[gram[:-1]] += count
-                self.freed[gram[:-1]] += self.discounts[order][min(count, 3)]
+        for gram, count in chain(*(counts.items() for counts in self.counts.values())):
+            self.followers[gram[:-1]].append(count)
 
     def grams(self, text: str) -> list[tuple]:
         tokens = ["<s>", "<s>", *(word if word in self.known else "<unk>" for word in text.split()), "</s>"]
@@ -45,10 +48,14 @@ class TextbookModel:
 
     def probability(self, gram: tuple) -> float:
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.known) + START)
-        if not self.totals[gram[:-1]]:
-            return lower
-        count = self.counts[len(gram)][gram]
-        return (count - self.discounts[len(gram)][min(count, 3)] + self.freed[gram[:-1]] * lower) / self.totals[gram[:-1]]
+        count, others, discounts = self.counts[len(gram)][gram], self.followers[gram[:-1]], self.discounts[len(gram)]
+        freed = sum(discounts[min(other, 3)] for other in others)
+        return (count - discounts[min(count, 3)] + freed * lower) / sum(others) if others else lower
+
+    def without_itself(self, gram: tuple) -> float:
+        rest = copy(self)
+        rest.recount(self.counts[3] - Counter([gram]))
+        return rest.probability(gram)
 
     def perplexity(self, text: str) -> float:
         return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(text)]))
@@ -80,6 +87,17 @@ def test_perplexities_are_the_textbook_ones_whatever_part_is_broadcast(spark, li
         assert [perplexity for _, perplexity in found] == pytest.approx(wanted, rel=1e-5)
 
 
+def test_leaving_one_out_equals_counting_anew_without_each_token(spark):
+    language = Language()
+    texts = [language.text(30) for _ in range(20)]
+    textbook = TextbookModel(texts, min_count=5)
+    wanted = [
+        math.exp(-np.log([textbook.without_itself(gram) for gram in textbook.grams(text)]).mean()) for text in texts
+    ]
+    found = rows_of(assess_quality(documents(spark, texts)), "doc_id", "perplexity")
+    assert [perplexity for _, perplexity in found] == pytest.approx(wanted, rel=1e-5)
+
+
 def test_both_ends_of_a_band_reject_and_each_language_has_its_own(spark):
     free, rigid = Language(), Language("ba de fi go hu", seed=1)
     phrases = [" ".join(rigid.words[start : start + 8]) for start in range(0, 160, 8)]
@@ -88,12 +106,12 @@ def test_both_ends_of_a_band_reject_and_each_language_has_its_own(spark):
     # Made-up junk: a language's words in no order, and words that are buried in symbols.
     rows.append((400, " ".join(rigid.random.sample(rigid.words[:160], 80)), "rigid", "scrambled"))
     rows += [(401 + n, " ".join(f"{word}$$$" for word in free.draw(80)), "free", "symbols") for n in range(5)]
-    docs = table(spark, rows)
-    model = KneserNey.train(docs)
+    docs = table(spark, rows + [(500 + n, rows[0][1], "free", "prose") for n in range(30)])
+    model = KneserNey.train(docs, leave_one_out=True)
     rejected = assess_quality(docs, model=model).where("NOT kept").selectExpr("doc_id", "perplexity > max_perplexity")
     assert rows_of(rejected) == [(400, True), *((401 + n, False) for n in range(5))]
     widened = drop_low_quality(docs, QualityRules(bands={"rigid": (0, 1e9)}), model)
-    assert Counter(rows_of(widened, "source")) == {("prose",): 400, ("scrambled",): 1}
+    assert Counter(rows_of(widened, "source")) == {("prose",): 430, ("scrambled",): 1}
 
 
 def test_odd_rows_are_judged_one_by_one(spark, like_a_cluster):
@@ -115,6 +133,7 @@ def test_no_rows_no_verdicts(spark):
 
 def test_the_job_agrees_with_the_labels(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.001", "sf0.01")
-    judged = quality_verdicts(spark, data_dir).where("NOT base_failed").join(read_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_table(spark, data_dir, "labels")
+    judged = quality_verdicts(spark, data_dir).where("NOT base_failed").join(labels, "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.2
