@@ -19,10 +19,18 @@ class Markov(NamedTuple):
 
     @classmethod
     def around(cls, frequencies: np.ndarray, states: int, seed: int) -> Markov:
-        """A starting point: states that tend to last, and that each distort the symbols' frequencies at random."""
-        random = np.random.default_rng(seed)
-        emissions = frequencies[:, None] * random.lognormal(size=(len(frequencies), states))
-        return cls(np.ones(states), np.eye(states) * 9 * states + 1, emissions).normalized()
+        """A starting point whose states distort the symbols' frequencies at random.
+
+        Half of them tend to last, and so pick up languages and topics. The others form lasting groups of three that
+        take turns, and so can pick up word order.
+        """
+        random, numbers = np.random.default_rng(seed), np.arange(states)
+        groups = np.minimum(numbers, states // 2 + np.abs(numbers - states // 2) // 3)
+        shared, own = random.lognormal(size=(2, len(frequencies), states))
+        moves = 1.0 + 10 * (groups[:, None] == groups)
+        following = np.where(np.append(groups[1:], -1) == groups, numbers + 1, np.searchsorted(groups, groups))
+        moves[numbers, following] += 10 * states
+        return cls(np.ones(states), moves, frequencies[:, None] * shared[:, groups] * own).normalized()
 
     def normalized(self) -> Markov:
         return Markov(
@@ -73,7 +81,7 @@ class Markov(NamedTuple):
 
 
 def _by_step(offsets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """An order with all first symbols, then all second ones, and so on, longest sequence first; and each step's part."""
+    """An order with all first symbols, then all second ones and so on, longest sequence first; and its steps."""
     lengths = np.diff(offsets)
     running = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
     bounds = offsets_of(running)

@@ -22,12 +22,13 @@ from taktline.llm.arrays import ranges, scramble, segment_sums
 from taktline.llm.hash_tables import TAGS, SortedHashes, SplitTable, count_keys, tagged
 from taktline.llm.markov import Markov
 from taktline.llm.tasks import Columns, derive, map_batches, named, settle, text_of
-from taktline.llm.words import binary_array, split_words, text_bytes
+from taktline.llm.words import packed, split_words, unpacked
 
 # Symbols are the classes, of which 0 is the end, and then the frequent words. They are stored in 16 bits.
 _END_KEY = 0
 _MOST_WORDS = 2**16 - TAGS
 _DISCOUNT = 0.5
+_SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 _TRAINING_BATCH_BYTES = 2**19
 # The recursion takes as many steps as a batch's longest text has tokens, so large batches take fewer in all.
 _SCORING_BATCH_BYTES = 6 * 2**20
@@ -42,7 +43,7 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Symbols:
-    """What the states emit. It is made of the frequent words and of each class's ``count`` and ``kinds`` of rare ones."""
+    """What the states emit, from the frequent words and each class's ``count`` and ``kinds`` of rare ones."""
 
     def __init__(self, frequent: pa.Table, classes: pa.Table):
         self._words = SortedHashes(frequent)
@@ -92,7 +93,7 @@ class MarkovLanguageModel:
 
         def encode(batch: pa.Array) -> Columns:
             keys, offsets = token_keys(batch)
-            return [binary_array(shared.value.of(keys).view(np.uint8), 2 * offsets)]
+            return [packed(shared.value.of(keys), offsets)]
 
         sequences = settle(derive(texts, [], ["text"], encode, "symbols binary"))
         frequencies = (symbols.counts + 1) / (symbols.counts + 1).sum()
@@ -102,7 +103,8 @@ class MarkovLanguageModel:
             markov = Markov(initial + 1, moves + 1, emitted + len(frequencies) * frequencies[:, None]).normalized()
 
         unknown = F.lit(symbols.unknown_counts)[F.col("tag")]
-        in_class = F.when(~frequent & (F.col("tag") > 0), F.log10((F.col("count") - _DISCOUNT) / unknown)).otherwise(0.0)
+        is_rare = ~frequent & (F.col("tag") > 0)
+        in_class = F.when(is_rare, F.log10((F.col("count") - _DISCOUNT) / unknown)).otherwise(0.0)
         gains = (F.expr("log10(2 * count + 1) AS _base"), in_class.alias("_in_class"), F.expr("1Y AS _known"))
         return cls(symbols, markov, counts.select("key", F.col("count").alias("uses"), *gains))
 
@@ -111,7 +113,8 @@ class MarkovLanguageModel:
 
         After the ``keep`` columns come ``n_tokens``; ``n_known``, those seen in training; ``train_tokens``;
         ``base_score``, the log10 probability under unigram counts plus a half; and ``score``, that under this model.
-        ``broadcast_words`` bounds the part of the vocabulary that is broadcast, and changes no result.
+        They replace kept columns of the same names. ``broadcast_words`` bounds the part of the vocabulary that is
+        broadcast, and changes no result.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.symbols, self.markov))
 
@@ -121,7 +124,8 @@ class MarkovLanguageModel:
             if_unknown = segment_sums(symbols.unknown_log10[emitted], offsets)
             return [np.diff(offsets), markov.log10_likelihoods(emitted, offsets) + if_unknown], keys, offsets
 
-        rows = docs.select(F.struct(*map(named, keep)).alias("_kept"), text_of())
+        kept = (named(name) for name in keep if name not in _SCORE_COLUMNS)
+        rows = docs.select(F.struct(*kept).alias("_kept"), text_of())
         table = SplitTable(self.entries, broadcast_words)
         sums = table.totals(rows, ["_kept"], ["text"], read, "n_tokens long, _score double", _SCORING_BATCH_BYTES)
         total = int(self.symbols.counts.sum())
@@ -144,8 +148,7 @@ def _expected_counts(sequences: DataFrame, markov: Markov, segment_tokens: int)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums = np.zeros(shape)
         for batch in batches:
-            data, offsets = text_bytes(batch["symbols"])
-            for symbols, segments in _segments(data.view(np.uint16), offsets // 2, segment_tokens):
+            for symbols, segments in _segments(*unpacked(batch["symbols"], np.uint16), segment_tokens):
                 sums += np.vstack(shared.value.expected_counts(symbols, segments))
         used = np.flatnonzero(sums.any(axis=1))
         yield used, *sums[used].T

@@ -16,11 +16,9 @@ from tests.support import rows_of
 def baseline(training: list[str | None], texts: list[str | None]) -> list[tuple]:
     counts = Counter(token for text in training for token in [*words_of(text, lower=True), None])
     whole = counts.total() + 0.5 * (len(counts) + 1)
-    seen = ([counts[token] for token in [*words_of(text, lower=True), None]] for text in texts)
-    return [
-        (len(each), sum(map(bool, each)), counts.total(), pytest.approx(sum(math.log10((c + 0.5) / whole) for c in each)))
-        for each in seen
-    ]
+    seen = [[counts[token] for token in [*words_of(text, lower=True), None]] for text in texts]
+    scores = (sum(math.log10((count + 0.5) / whole) for count in each) for each in seen)
+    return [(len(each), sum(map(bool, each)), counts.total(), pytest.approx(s)) for each, s in zip(seen, scores)]
 
 
 def base_columns(scores) -> list[tuple]:
@@ -65,6 +63,14 @@ def test_states_learn_what_unigrams_cannot(spark):
     assert apart.score > apart.base_score + 40 and apart.score > mixed.score + 40 and mixed.score > gibberish.score
 
 
+def test_states_learn_word_order(spark):
+    kinds = [Language(syllables, seed) for seed, syllables in enumerate(["ba de", "fi go", "hu ja"])]
+    texts = [" ".join(kind.text(1) for kind in kinds * 40) for _ in range(201)]
+    model = MarkovLanguageModel.train(documents(spark, texts[1:]))
+    forwards, backwards = sorted(model.score(documents(spark, [texts[0], " ".join(texts[0].split()[::-1])])).collect())
+    assert forwards.score > forwards.base_score + 20 and forwards.score > backwards.score + 20
+
+
 def test_odd_rows_score_alike_whatever_part_is_broadcast(spark, like_a_cluster):
     training = [*ODD_TEXTS, "one one", "one one", Language().text(2000)]
     model = MarkovLanguageModel.train(table(spark, [(None, text, None, None) for text in training]), iterations=2)
