@@ -113,7 +113,9 @@ class Page:
         is_split = chosen.tag != "article" and (chosen.look.classes or chosen.tag == "section")
         siblings = (part for part in self.scores if part.parent is chosen.parent and part.look == chosen.look)
         parts = list(siblings) if is_split else [chosen]
-        blocks = [block for part in parts for block in self.blocks[part.first : part.stop] if self._belongs(block, part)]
+        blocks = [
+            block for part in parts for block in self.blocks[part.first : part.stop] if self._belongs(block, part)
+        ]
         if blocks and not any(block.tag == "h1" for block in blocks):
             before = self.blocks[: parts[0].first]
             return [block for block in before if block.tag == "h1" and self.scores.get(block.element)][-1:] + blocks
@@ -166,10 +168,10 @@ def host_paths(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Per row: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 
-    ``paths`` are ``host_paths``, by default those of ``pages`` themselves. Character references are decoded, white space
-    within a block becomes one space, and blocks are joined by an empty line. A page whose ``html`` is null or holds only
-    furniture gives an empty text. A page without a host, or without any of its host's winning paths, follows its own
-    choice. Repeated rows each vote and each give a row.
+    ``paths`` are ``host_paths``, by default those of ``pages`` themselves. Character references are decoded, white
+    space within a block becomes one space, and blocks are joined by an empty line. A page whose ``html`` is null or
+    holds only furniture gives an empty text. A page without a host, or without any of its host's winning paths, follows
+    its own choice. Repeated rows each vote and each give a row.
     """
 
     def extract(htmls: pa.Array, winners: pa.Array, templates: pa.Array) -> Columns:

@@ -63,11 +63,8 @@ def jaccard_join(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFram
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_of())
     sets = _shingle_sets(texts, join)
-    classes = settle(
-        sets.where("size > 0")
-        .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version"), F.count("*").alias("copies"))
-    )
+    first = F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version")
+    classes = settle(sets.where("size > 0").groupBy("digest", "size").agg(*first, F.count("*").alias("copies")))
     entries = sets.agg(F.sum("entries")).first()[0] or 0
     prefixes = _prefixes(_column_ranks(texts, entries, join), classes, join)
     blocks = _blocks(prefixes, join)
@@ -221,7 +218,8 @@ def _prefixes(weights: DataFrame, classes: DataFrame, join: JaccardJoin) -> Data
     from_here = Window.partitionBy("doc_id").orderBy(*map(F.desc, _RANK))
     rows = weights.withColumn("left", F.sum("weight").over(from_here)).join(classes.drop("digest"), "doc_id")
     leading = F.expr(f"{100 + join.percent} * left >= {2 * join.percent} * size")
-    return settle(rows.where(f"100 * left >= {join.percent} * size").withColumn("leading", leading).drop("weight", "left"))
+    enough = rows.where(f"100 * left >= {join.percent} * size")
+    return settle(enough.withColumn("leading", leading).drop("weight", "left"))
 
 
 def _blocks(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -250,7 +248,7 @@ def _tiles(prefixes: DataFrame, blocks: DataFrame, join: JaccardJoin) -> DataFra
 
 
 def _multiply(texts: DataFrame, blocks: DataFrame, tiles: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per tile and linked row: ``partners``, the documents that it links with there, and the ``root`` that it reaches."""
+    """Per tile and linked row: ``partners``, the documents that it links with there, and its ``root`` there."""
 
     def product(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("side")

@@ -1,4 +1,4 @@
-"""Reading one page into blocks of text and the containers around them. It forgives broken markup and takes linear time."""
+"""Reading one page into blocks of text and the containers around them, in linear time however broken it is."""
 
 from __future__ import annotations
 

@@ -2,8 +2,8 @@
 
 A source's repetition rate is the text that it should contribute over the text that it has. Each of its documents is
 repeated a Poisson number of times with that mean. No document needs to know about any other, so a source that holds
-most of the corpus is no harder than a small one. The weights are met in expectation: a source of n like documents misses
-its target by about 1 / sqrt(n * rate). Even at rate 1, 37% of the documents are left out and 26% repeated.
+most of the corpus is no harder than a small one. The weights are met in expectation: a source of n like documents
+misses its target by about 1 / sqrt(n * rate). Even at rate 1, 37% of the documents are left out and 26% repeated.
 """
 
 import math
@@ -72,10 +72,11 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat documents so that their sources meet the weights of ``source_rates``, and shuffle all copies globally.
 
-    Returns the columns of ``docs``. ``annotate`` adds ``target_weight``, ``rate``, ``copy`` (from 0) and ``shuffle_key``,
-    by which the rows are sorted; these replace columns of the same names. A document's draw is a hash of ``seed``,
-    ``doc_id`` and ``text``, nulls included, so neither retries nor partitioning change it, and repeated rows draw alike.
-    Empty texts weigh nothing but are repeated like the rest of their source. The text is shuffled once.
+    Returns the columns of ``docs``. ``annotate`` adds ``target_weight``, ``rate``, ``copy`` (from 0) and
+    ``shuffle_key``, by which the rows are sorted; these replace columns of the same names. A document's draw is a hash
+    of ``seed``, ``doc_id`` and ``text``, nulls included, so neither retries nor partitioning change it, and repeated
+    rows draw alike. Empty texts weigh nothing but are repeated like the rest of their source. The text is shuffled
+    once.
     """
     # Unlike null itself, a struct of null is equal to its like.
     source = F.struct("source").alias("_source")

@@ -18,14 +18,18 @@ from taktline.llm.quality import assess_quality
 from taktline.llm.tasks import Columns
 from taktline.llm.token_shards import Shard, write_token_shards
 from taktline.llm.toxicity import ToxicityModel
-from taktline.session import scratch_folder
+from taktline.operators.joins import estimated_bytes
+from taktline.session import scratch_folder, spread
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARD_TOKENIZER = "byte_bpe_50k.json"
+_ONE_SPLIT = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A whole table. One that is too small for Spark to split is dealt to all cores, as text is costly per byte."""
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread(rows) if len(rows.inputFiles()) == 1 and estimated_bytes(rows) < _ONE_SPLIT else rows
 
 
 def in_fold(fold: int) -> Column:

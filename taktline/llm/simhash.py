@@ -1,4 +1,4 @@
-"""SimHash fingerprints (Charikar, 2002) and the search among them (Manku and others, 2007), in Spark's own functions."""
+"""SimHash fingerprints (Charikar, 2002) and the search among them (Manku and others, 2007), in plain Spark."""
 
 from collections.abc import Sequence
 from itertools import combinations, pairwise
@@ -17,9 +17,9 @@ _LONGEST_TERM = 12
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keys`` and the 64-bit ``fingerprint`` of each whole ``text``.
 
-    Terms are the lower-cased words. Each adds its weight to the bits that its hash has set and takes it from the others,
-    and the fingerprint has the bits that end above zero. A term weighs its length, as long words are the rare ones, and
-    twice that if it is repeated. No corpus statistics enter, so stored fingerprints stay comparable.
+    Terms are the lower-cased words. Each adds its weight to the bits that its hash has set and takes it from the
+    others, and the fingerprint has the bits that end above zero. A term weighs its length, as long words are the rare
+    ones, and twice that if it is repeated. No corpus statistics enter, so stored fingerprints stay comparable.
 
     A tie leaves its bit 0, and so a null or wordless text has the fingerprint 0. Rows with equal keys, nulls included,
     vote together as one document, which makes a repeated row change nothing. One row per document is shuffled.
@@ -76,7 +76,7 @@ def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 6, cell_
 
 
 def _search(classes: DataFrame, masks: list[int], radius: int, cell_size: int) -> DataFrame:
-    """Compare the fingerprints that share a front. A crowded front is cut into cells that are compared two at a time."""
+    """Compare the fingerprints that share a front. A crowded front is cut into cells, compared two at a time."""
     all_masks = f"array({', '.join(f'{mask}L' for mask in masks)})"
     bucket = ["mask", "front"]
     entries = classes.selectExpr("*", f"explode({all_masks}) AS mask").withColumn("front", F.expr("fingerprint & mask"))
@@ -94,7 +94,8 @@ def _search(classes: DataFrame, masks: list[int], radius: int, cell_size: int) -
     difference = "(one.fingerprint ^ other.fingerprint)"
     is_near = f"""bit_count({difference}) BETWEEN 1 AND {radius}
         AND get(filter({all_masks}, each -> {difference} & each = 0), 0) = mask"""
-    answers = f"transform(askers, one -> struct(one.fingerprint AS fingerprint, filter(others, other -> {is_near}) AS near))"
+    near = f"filter(others, other -> {is_near}) AS near"
+    answers = f"transform(askers, one -> struct(one.fingerprint AS fingerprint, {near}))"
     return (
         askers.join(others.hint("merge"), [*bucket, "asking", "asked"])
         .selectExpr(f"inline({answers})")

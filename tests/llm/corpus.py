@@ -76,4 +76,5 @@ def unreliable(rows: DataFrame) -> DataFrame:
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("made-up loss of a task")
 
-    return rows.mapInArrow(die_once, rows.schema)
+    whole = rows.selectExpr("struct(*) AS row")
+    return whole.mapInArrow(die_once, whole.schema).select("row.*")

@@ -13,6 +13,7 @@ from tests.llm.corpus import Language, table, with_clashing_columns
 from tests.support import rows_of
 
 PAGES = "page_id bigint, url string, html string"
+PIECES = '<div> </div> <p> </p> <a> <li> <ul> <nav> </b> <b\thidden> <h1> x < & <!-- ="'.split(" ")
 BODY = "<p>The first paragraph of the story.</p><p>And then the second one follows it.</p>"
 TEXT = "Title\n\nThe first paragraph of the story.\n\nAnd then the second one follows it."
 
@@ -21,8 +22,8 @@ TEXT = "Title\n\nThe first paragraph of the story.\n\nAnd then the second one fo
     "page",
     [
         f"<nav>Home</nav><article><h1>Title</h1>{BODY}</article><footer>{'Small print. ' * 50}</footer>",
-        f"<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By Ann</p></header><div>{BODY}</div></article>",
-        f"<div class='page has-sidebar'><div id=story><h1>Title</h1>{BODY}</div><div class=sideBar-x id=sidebar>Buy</div>",
+        f"<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By Ann</p></header><div>{BODY}</div>",
+        f"<div class='page has-sidebar'><div id=story><h1>Title</h1>{BODY}</div><div id=leftSidebar>Buy</div>",
         f"<form><div class=menu><a href=/>Home</a></div><div><h1>Title</h1>{BODY}<button>Send</button></div></form>",
         f"<main><h1>Title</h1><div class=text>{BODY}</div><section id=comments><article>{BODY * 3}</article></section>",
         f"<div class=k1><h1>Title</h1>{BODY}</div><div class=k2>{'Some chatter. ' * 12}</div>",
@@ -43,7 +44,7 @@ def test_references_and_white_space():
     assert Page(page).main_text() == "a &lt; b <i> café éé unbroken 1 < 2\n\nnext"
 
 
-@given(st.lists(st.sampled_from("<div> </div> <p> </p> <a> <li> <ul> <nav> </b> <b\thidden> <h1> x < & <!-- =\"".split(" "))))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_any_markup_gives_clean_blocks(pieces):
     page = Page("".join(pieces))
     assert all(block == " ".join(block.split()) for block in page.main_text().split("\n\n"))

@@ -41,7 +41,11 @@ def tangled_texts() -> list[str | None]:
 
 @pytest.mark.parametrize(
     "join",
-    [JaccardJoin(), JaccardJoin(block_rows=7, hot_shingles=0), JaccardJoin(2, 50, block_shingles=2000, hot_shingles=150)],
+    [
+        JaccardJoin(),
+        JaccardJoin(block_rows=7, hot_shingles=0),
+        JaccardJoin(width=2, percent=50, block_shingles=2000, hot_shingles=150),
+    ],
 )
 def test_the_join_equals_brute_force_however_it_is_blocked(spark, like_a_cluster, join):
     texts = tangled_texts()

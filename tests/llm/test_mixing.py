@@ -25,7 +25,9 @@ def skewed(spark):
 
 def test_counts_invert_the_distribution_at_any_mean(spark):
     cases = [(uniform, mean) for uniform in (1e-9, 0.2, 0.5, 0.97, 0.999999) for mean in (0.0, 0.01, 1.0, 7.5, 2000.0)]
-    counts = frame(spark, cases, "uniform double, mean double").select("*", poisson_count(F.col("uniform"), F.col("mean")))
+    counts = frame(spark, cases, "uniform double, mean double").select(
+        "*", poisson_count(F.col("uniform"), F.col("mean"))
+    )
     assert rows_of(counts) == sorted((*case, least_count(*case)) for case in cases)
 
 
