@@ -169,7 +169,10 @@ ANSWER_FLAGS_SQL = f"""{_REQUESTED_ROWS}, answers AS (
 ), history AS (
     SELECT request_id, metric_name, avg(figure) AS history_mean,
            if(count(DISTINCT figure) > 1, stddev_samp(figure), NULL) AS history_stdev
-    FROM (SELECT request_id, {_DAILY_FIGURES} FROM requests s JOIN logged l ON {_FILTERS_APPLY} GROUP BY 1, task_date)
+    FROM (
+        SELECT request_id, {_DAILY_FIGURES}
+        FROM (SELECT request_id, l.* FROM requests s JOIN logged l ON {_FILTERS_APPLY}) GROUP BY request_id, task_date
+    )
     GROUP BY request_id, metric_name
 )
 SELECT request_id, metric_name, answer_days, figure AS answer_value, history_mean, history_stdev,

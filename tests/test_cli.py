@@ -7,6 +7,7 @@ import pytest
 
 from taktline.catalog import REPORTS
 from taktline.cli import main
+from taktline.questions.report_figures import HEADLINES
 from taktline.questions.vocabulary import REPORT_CUES
 from tests.support import write_files
 
@@ -82,4 +83,5 @@ def test_mistakes_end_with_a_message(warehouse, capsys, arguments, message):
 
 
 def test_replies_only_point_to_reports_that_exist():
-    assert REPORT_CUES.keys() <= REPORTS.keys()
+    sources = {headline.source for headline in HEADLINES.values()}
+    assert (REPORT_CUES.keys() - HEADLINES.keys()) | sources <= REPORTS.keys()
