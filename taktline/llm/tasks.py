@@ -21,6 +21,11 @@ from taktline.sources.folder import Folder, OwnFolder
 # A task's working memory is a small multiple of this, or of its longest text.
 BATCH_BYTES = 2 * 2**20
 
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
+
 type Columns = Sequence[Sequence]
 
 
@@ -72,12 +77,14 @@ def derive(
     return map_batches(given, each, StructType([*kept.toNullable(), *added]), batch_bytes)
 
 
-def array_function(spark: SparkSession, work: Callable[[pa.Array], Sequence], kind: str) -> Callable[[Column], Column]:
+def array_function(
+    spark: SparkSession, work: Callable[[pa.Array], Sequence], kind: str, batch_bytes: int = BATCH_BYTES
+) -> Callable[[Column], Column]:
     """A function of one column with results of type ``kind``. ``work`` gets the column in batches of bounded size."""
     ship_library(spark)
 
     def run(values: pa.Array) -> pa.Array:
-        pieces = _halves(pa.record_batch([values], ["values"]), BATCH_BYTES)
+        pieces = _halves(pa.record_batch([values], ["values"]), batch_bytes)
         return pa.concat_arrays([pa.array(work(piece[0])) for piece in pieces])
 
     return F.arrow_udf(run, kind)
@@ -92,7 +99,7 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, which no retry can need any more."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "rows")
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(spark, _STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -34,6 +34,8 @@ _MOST_REPEATS = 4
 _FULL_STRENGTH_WORDS = 100
 _COORDINATE_BITS = 24
 _BIAS = 2**_COORDINATE_BITS
+# Features take some fifty times the memory of their text.
+_BATCH_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -137,7 +139,7 @@ class ToxicityModel:
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(training.epochs))))
             .sortWithinPartitions("shard", "epoch", F.xxhash64("lot", "epoch"))
         )
-        fitted = map_batches(visits.select("shard", "toxic", "text"), fit, "coordinate long, weight double")
+        fitted = settle(map_batches(visits, fit, "coordinate long, weight double", _BATCH_BYTES))
         return cls(fitted.groupBy("coordinate").agg((F.sum("weight") / shards).alias("weight")).toArrow())
 
     def score_array(self, texts: pa.Array) -> np.ndarray:
@@ -158,7 +160,8 @@ class ToxicityModel:
 
     def _column(self, spark: SparkSession) -> Column:
         shared = spark.sparkContext.broadcast(self)
-        return array_function(spark, lambda texts: shared.value.score_array(texts), "double")(text_of()).alias("score")
+        score = array_function(spark, lambda texts: shared.value.score_array(texts), "double", _BATCH_BYTES)
+        return score(text_of()).alias("score")
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
