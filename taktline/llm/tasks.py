@@ -1,4 +1,4 @@
-"""How the text operators run on Spark: Python work in batches of bounded size, and steps that leave no shuffle files."""
+"""How the text operators run on Spark: Python work in bounded batches, and steps that leave no shuffle files."""
 
 import io
 import uuid
@@ -40,7 +40,7 @@ def map_batches(
     schema: str | StructType,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Give ``work`` each partition in batches of at most ``batch_bytes`` or one row. It yields columns of ``schema``."""
+    """Give ``work`` each partition in batches of at most ``batch_bytes`` or one row. It yields columns."""
     ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     wanted = to_arrow_schema(schema)

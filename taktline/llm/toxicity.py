@@ -1,8 +1,8 @@
 """Toxicity by logistic regression over hashed word n-grams and skip-grams, fitted with FTRL-proximal.
 
 FTRL-proximal (McMahan and others, 2013) gives every coordinate its own learning rate, and its L1 term holds a weight at
-exactly zero until the evidence for it has piled up. Of sixteen million coordinates a few thousand are left to broadcast.
-The labelled sample is dealt into shards, a task fits each, and Spark averages their weights.
+exactly zero until the evidence for it has piled up. Of sixteen million coordinates a few thousand are left to
+broadcast. The labelled sample is dealt into shards, a task fits each, and Spark averages their weights.
 """
 
 from __future__ import annotations
@@ -34,13 +34,15 @@ _MOST_REPEATS = 4
 _FULL_STRENGTH_WORDS = 100
 _COORDINATE_BITS = 24
 _BIAS = 2**_COORDINATE_BITS
+# A strong bias learns that most text is harmless before common words can, so a text of unknown words is not suspect.
+_BIAS_VALUE = np.float32(4)
 # Features take some fifty times the memory of their text.
 _BATCH_BYTES = 2**18
 
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``max_examples`` labelled documents, chosen by a hash of their id, are fitted on, each with its whole text."""
+    """The whole texts of at most ``max_examples`` labelled documents, chosen by a hash of their id, are fitted on."""
 
     max_examples: int = 40_000
     shard_examples: int = 7_000
@@ -80,7 +82,7 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
 
 
 class Ftrl:
-    """The learner's state: per coordinate, the adjusted sum of its gradients and the root of the sum of their squares."""
+    """Per coordinate: the adjusted sum of its gradients and the root of the sum of their squares."""
 
     def __init__(self, training: Training):
         self.training = training
@@ -91,7 +93,7 @@ class Ftrl:
         return (np.clip(sums, -how.l1, how.l1) - sums) / ((how.beta + norms) / how.alpha + how.l2)
 
     def learn(self, coordinates: np.ndarray, values: np.ndarray, label: bool) -> None:
-        coordinates, values = np.append(coordinates, _BIAS), np.append(values, np.float32(1))
+        coordinates, values = np.append(coordinates, _BIAS), np.append(values, _BIAS_VALUE)
         sums, norms = self._sums[coordinates], self._norms[coordinates]
         weights = self._weights(sums, norms)
         gradient = (_logistic(weights @ values) - label) * values
@@ -115,8 +117,8 @@ class ToxicityModel:
     def train(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
         """Fit ``text`` to ``labels.toxic``, which are matched by ``doc_id``. Nothing but the text is a feature.
 
-        Rows with a null id or label teach nothing. A repeated id is one example, toxic if any of its labels is, with the
-        greatest of its texts. Without any example, every score is 0.
+        Rows with a null id or label teach nothing. A repeated id is one example, toxic if any of its labels is, with
+        the greatest of its texts. Without any example, every score is 0.
         """
         sample = _sample(docs, labels, training.max_examples)
         shards = math.ceil(sample.count() / training.shard_examples)
@@ -145,7 +147,7 @@ class ToxicityModel:
     def score_array(self, texts: pa.Array) -> np.ndarray:
         coordinates, values, offsets = features(texts)
         weights = self._table["weight"][self._table.find(np.append(coordinates, _BIAS))]
-        return _logistic(weights[-1] + segment_sums(weights[:-1] * values, offsets))
+        return _logistic(weights[-1] * _BIAS_VALUE + segment_sums(weights[:-1] * values, offsets))
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row: the ``keep`` columns and the ``score``, the probability that the whole ``text`` is toxic.
@@ -167,7 +169,7 @@ class ToxicityModel:
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """The labelled documents with the smallest lots. A filter on the lot keeps all but a few more out of the sort."""
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
-    lots = settle(known.join(docs, "doc_id", "left_semi").withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id"), 1)))
+    lots = settle(known.join(docs, "doc_id", "left_semi").withColumn("lot", F.expr("xxhash64(doc_id) >>> 1")))
     share = (2 * size + 100) / max(lots.count(), 1)
     return settle(lots.where(F.col("lot") <= share * 2.0**63).orderBy("lot").limit(size))
 
@@ -175,5 +177,6 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
     for batch in batches:
         coordinates, values, offsets = features(batch["text"])
-        for shard, toxic, (start, end) in zip(batch["shard"].to_pylist(), batch["toxic"].to_pylist(), pairwise(offsets)):
+        shards, labels = batch["shard"].to_pylist(), batch["toxic"].to_pylist()
+        for shard, toxic, (start, end) in zip(shards, labels, pairwise(offsets)):
             yield shard, coordinates[start:end], values[start:end], toxic

@@ -13,7 +13,7 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def remarks(count: int, seed: int) -> list[tuple[str, int]]:
-    """Made-up abuse: a rude word, or two harmless words with any third between them. Clean texts hold those two apart."""
+    """Made-up abuse: a rude word, or two harmless words with a third between them. Clean texts hold them apart."""
     language, rows = Language(seed=seed), []
     for number in range(count):
         near, apart = f"go {language.text(1)} away", f"away {language.text(3)} go"
@@ -41,7 +41,7 @@ def test_the_learner_follows_the_published_update():
         coordinates, values = random.choice(40, 4, replace=False), random.random(4, np.float32)
         label = bool(coordinates.min() < 5)
         learner.learn(coordinates, values, label)
-        example = {**dict(zip(coordinates.tolist(), values.tolist())), 2**24: 1.0}
+        example = {**dict(zip(coordinates.tolist(), values.tolist())), 2**24: 4.0}
         error = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in example.items()))) - label
         for i, x in example.items():
             z[i] += error * x - (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / how.alpha * weight(i)
@@ -70,7 +70,8 @@ def test_odd_rows_get_a_score_and_only_toxic_ones_go(spark, model):
 
 def test_the_sample_is_bounded_and_independent_of_partitions(spark):
     texts, labels = zip(*remarks(600, seed=3))
-    docs, labelled, how = documents(spark, texts), frame(spark, enumerate(labels), LABELS), Training(max_examples=1, l1=0)
+    docs, labelled = documents(spark, texts), frame(spark, enumerate(labels), LABELS)
+    how = Training(max_examples=1, l1=0)
     one, other = (ToxicityModel.train(rows, labelled, how).weights for rows in (docs, docs.repartition(7)))
     assert one.sort_by("coordinate") == other.sort_by("coordinate")
     assert 0 < len(one) <= 4 * 17 + 1
