@@ -39,22 +39,22 @@ def link_replies(conversations: DataFrame, min_match: float = 0.25) -> DataFrame
     numbers = settle(running(ones, ["message"], F.sum, ["identity"], ["thread"]))
 
     parsed = _with_lines(messages)
+    how = "CASE WHEN link.own THEN 'quote' WHEN NOT link.own THEN 'nested_quote' WHEN message > 1 THEN 'sequence' END"
     tree = numbers.join(_quoted_parents(parsed, numbers, min_match), ["thread", "message"], "left").selectExpr(
-        *(*_MESSAGE, "message", "nvl(link.parent, message - 1) AS parent"),
-        "CASE WHEN link.own THEN 'quote' WHEN NOT link.own THEN 'nested_quote' WHEN message > 1 THEN 'sequence' END AS by",
+        *_MESSAGE, "identity.turn", "message", "nvl(link.parent, message - 1) AS parent", f"{how} AS linked_by"
     )
-    turns = numbers.selectExpr("thread", "message AS parent", "identity.turn AS reply_to")
-    placed = settle(in_reply_order(settle(tree)).join(turns, ["thread", "parent"], "left"))
+    placed = in_reply_order(settle(tree))
 
     own_words = F.regexp_replace(F.btrim(_text_at(F.lit(0)), F.lit("\n")), r"\n{3,}", "\n\n")
     text = F.when(F.exists("lines", lambda line: line["level"] > 0), own_words).otherwise(F.col("text"))
     bodies = parsed.select(*_MESSAGE, "role", text.alias("text")).dropDuplicates(_MESSAGE)
-    return bodies.join(placed, _MESSAGE).selectExpr(
-        "thread.conv_id", "position", "depth", "identity.turn", "role", "text", "reply_to", "by AS linked_by"
-    )
+    columns = "thread.conv_id", "position", "depth", "turn", "role", "text", "reply_to", "linked_by"
+    return bodies.join(placed, _MESSAGE).select(*columns)
 
 
-def format_conversations(conversations: DataFrame, template: str = "<|%s|>\n%s<|end|>\n", part_size: int = 64) -> DataFrame:
+def format_conversations(
+    conversations: DataFrame, template: str = "<|%s|>\n%s<|end|>\n", part_size: int = 64
+) -> DataFrame:
     """Conversations in reply order and without quotes, as ``link_replies`` reads them.
 
     Per ``conv_id`` and ``part``: ``n_messages``, ``n_quote_links``, the ``text`` with each role and message put into

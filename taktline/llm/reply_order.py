@@ -1,4 +1,4 @@
-"""The depth-first order of reply trees, by ranking their Euler tours. No tree has to fit one task."""
+"""The depth-first order of reply trees: a short one is ordered within a row, a long one by its Euler tour."""
 
 from functools import reduce
 
@@ -10,28 +10,53 @@ from taktline.operators.joins import lookup
 from taktline.operators.running import as_of_join
 
 
-def in_reply_order(tree: DataFrame) -> DataFrame:
-    """Add ``position``, from 1, and ``depth``, from 0, to rows of a ``thread``, a ``message`` and its ``parent``.
+def in_reply_order(tree: DataFrame, short: int = 512) -> DataFrame:
+    """Add ``position`` (from 1), ``depth`` (from 0) and the parent's turn ``reply_to`` to a stored tree.
 
-    Messages are numbered from 1 in each thread. A parent is an earlier message, or 0 for the first. Each message is
-    followed by its replies, earliest first, and by theirs in turn. A thread without branches is in that order already.
+    Its rows have a ``thread``, a ``turn``, a ``message`` number from 1, and as ``parent`` an earlier number, or 0 for
+    the first. Each message is followed by its replies, earliest first, and by theirs in turn. Only threads of at most
+    ``short`` messages are ever gathered; that bound changes no result.
     """
-    shapes = tree.groupBy("thread").agg(F.expr("2 * count(*) AS length"), F.expr("any(parent < message - 1) AS branches"))
-    branching = settle(shapes.where("branches").drop("branches"))
-    longest = branching.agg(F.max("length")).first()[0] or 0
-    steps, finished, reach = _tour(lookup(tree.select("thread", "message", "parent"), branching, ["thread"])), [], 1
+    beyond = tree.where(F.col("message") > short)
+    if not beyond.count():
+        return _by_paths(tree)
+    lengths = beyond.groupBy("thread").agg(F.expr("2 * max(message) AS length"))
+    marked = settle(lookup(tree, settle(lengths), ["thread"], "left"))
+    return _by_paths(marked.where("length IS NULL").drop("length")).unionByName(_by_tours(marked.where("length > 0")))
+
+
+def _by_paths(tree: DataFrame) -> DataFrame:
+    """Sorting the paths from the root to each message is sorting depth first."""
+    rows = F.sort_array(F.collect_list(F.struct("message", *(name for name in tree.columns if name != "message"))))
+    paths = """aggregate(
+        rows, cast(array(array()) AS array<array<int>>),
+        (paths, row) -> array_append(paths, array_append(paths[row.parent], int(row.message)))
+    )"""
+    row = "rows[element_at(path, -1) - 1]"
+    placed = f"""transform(slice(sort_array({paths}), 2, size(rows)), (path, place) -> struct(
+        {row} AS row, place + 1L AS position, size(path) - 1L AS depth,
+        get(rows, int({row}.parent) - 1).turn AS reply_to
+    ))"""
+    ordered = tree.groupBy("thread").agg(rows.alias("rows")).selectExpr(f"inline({placed})")
+    return ordered.select("row.*", "position", "depth", "reply_to")
+
+
+def _by_tours(tree: DataFrame) -> DataFrame:
+    """Rank the ``length`` steps of a walk around each tree by pointer jumping, four times as far in each pass."""
+    longest = tree.agg(F.max("length")).first()[0]
+    steps, finished, reach = _tour(tree.select("thread", "length", "message", "parent")), [], 1
     while reach < longest:
         steps = settle(steps)
         finished.append(steps.where(F.col("length") <= reach))
         steps, reach = _jump(_jump(steps.where(F.col("length") > reach))), 4 * reach
     entries = reduce(DataFrame.unionByName, finished, steps).where("step % 2 = 0")
     places = entries.selectExpr("thread", "step div 2 AS message", "entered AS position", "open - 1 AS depth")
-    placed = tree.join(places, ["thread", "message"], "left")
-    return placed.withColumns({"position": F.expr("nvl(position, message)"), "depth": F.expr("nvl(depth, message - 1)")})
+    turns = tree.selectExpr("thread", "message AS parent", "turn AS reply_to")
+    return lookup(tree, turns, ["thread", "parent"], "left").join(places, ["thread", "message"]).drop("length")
 
 
 def _tour(tree: DataFrame) -> DataFrame:
-    """The walk enters message m at step 2m and leaves it at step 2m + 1. Each step points ``back`` to the one before."""
+    """The walk enters message m at step 2m and leaves it at step 2m + 1. A step points ``back`` to the last."""
     children = tree.selectExpr("*", "struct(thread, parent) AS family", "message - 1 AS before")
     siblings = children.selectExpr("family", "message AS sibling")
     entering = as_of_join(children, siblings, on="family", at="before", version="sibling", row_id="message").selectExpr(

@@ -4,6 +4,7 @@ import random
 import re
 
 from taktline.llm.quotations import format_conversations, link_replies
+from taktline.llm.reply_order import in_reply_order
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import physical_plan, rows_of
 
@@ -51,11 +52,25 @@ def test_a_long_conversation_is_told_depth_first_in_parts(spark, like_a_cluster)
             yield from walk(reply, depth + 1)
 
     parts = sorted(format_conversations(table(spark, rows, TURNS), "%s: %s\n", part_size=50).collect())
-    assert [(part.part, part.n_messages, part.n_quote_links) for part in parts] == [(0, 50, 49), (1, 50, 50), (2, 20, 20)]
+    assert [
+        (part.part, part.n_messages, part.n_quote_links) for part in parts
+    ] == [(0, 50, 49), (1, 50, 50), (2, 20, 20)]
     assert [(entry.turn, entry.depth) for part in parts for entry in part.outline] == list(walk(0, 0))
     assert "".join(part.text for part in parts) == "".join(f"user: Point {turn}.\n" for turn, _ in walk(0, 0))
 
 
+def test_tours_order_long_threads_as_paths_order_short_ones(spark, like_a_cluster):
+    chance = random.Random(1)
+    rows = [
+        (length, 10 * n, n, chance.choice([1, n - 1, chance.randrange(1, n)]) if n > 1 else 0)
+        for length in (1, 3, 4, 8, 30)
+        for n in range(1, length + 1)
+    ]
+    tree = table(spark, rows, "thread bigint, turn bigint, message bigint, parent bigint")
+    columns = ["thread", "message", "position", "depth", "reply_to"]
+    assert rows_of(in_reply_order(tree, short=3), *columns) == rows_of(in_reply_order(tree), *columns)
+
+
 def test_odd_rows_all_find_a_place(spark):
     long = "word " * 40_000
     rows = [
