@@ -5,9 +5,11 @@ others are answered by a join. Results are therefore the same at any size; only
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ _KEYS_AT_ONCE = 2**22
 
 
 def tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """Hashes that carry a number below ``TAGS`` in their lowest bits, where Spark can read it as ``pmod(key, TAGS)``."""
+    """Hashes that carry a number below ``TAGS`` in their lowest bits, where Spark reads it as ``pmod(key, TAGS)``."""
     return (hashes & -TAGS) | tags
 
 
@@ -90,13 +92,29 @@ def most_used(entries: DataFrame, uses: str, limit: int) -> tuple[Column, bool]:
     return (F.lit(True), True) if fitting == len(levels) else (level > levels[fitting][0], False)
 
 
+class _Parcel:
+    """A table that travels compressed, at a third of the size of its hash arrays. Each worker builds those once."""
+
+    def __init__(self, table: pa.Table):
+        content = pa.BufferOutputStream()
+        encoding = {"key": "DELTA_BINARY_PACKED"}
+        pq.write_table(
+            table.sort_by("key"), content, compression="zstd", use_dictionary=False, column_encoding=encoding
+        )
+        self._content = content.getvalue().to_pybytes()
+
+    @cached_property
+    def opened(self) -> SortedHashes:
+        return SortedHashes(pq.ParquetFile(pa.BufferReader(self._content)).read(use_threads=False))
+
+
 class SplitTable:
     """A stored table of ``key``, ``uses`` and value columns, of which at most ``head_size`` entries are broadcast."""
 
     def __init__(self, entries: DataFrame, head_size: int):
         self.values = [name for name in entries.columns if name not in ("key", "uses")]
         in_head, all_fit = most_used(entries, "uses", head_size)
-        head = SortedHashes(entries.where(in_head).drop("uses").toArrow())
+        head = _Parcel(entries.where(in_head).drop("uses").toArrow())
         self._head = entries.sparkSession.sparkContext.broadcast(head)
         self._tail = None if all_fit else entries.where(~in_head).drop("uses")
 
@@ -116,7 +134,7 @@ class SplitTable:
         shared, values, has_tail = self._head, self.values, self._tail is not None
 
         def look_up(*arrays: pa.Array) -> Columns:
-            head, (columns, keys, offsets) = shared.value, work(*arrays)
+            head, (columns, keys, offsets) = shared.value.opened, work(*arrays)
             places = head.find(keys)
             missed = (places == len(head)) & has_tail
             sums = (segment_sums(head[name][places], offsets).astype(np.float64) for name in values)
