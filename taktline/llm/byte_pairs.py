@@ -138,7 +138,10 @@ class BytePairCodec:
         return derive(encoded, keep, ["token_ids"], lambda ids: [shared.value.decode_array(ids)], "decoded binary")
 
     def encode_array(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(texts, lambda chunks: [self.encode_text(chunk) for chunk in chunks])
+        return self._cache.encode(texts, self.encode_each)
+
+    def encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self.encode_text(text) for text in texts.to_numpy(False)], pa.list_(pa.int32()))
 
     def decode_array(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()

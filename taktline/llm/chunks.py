@@ -1,22 +1,22 @@
 """Tokenize each distinct word once: texts are cut where the byte-level split pattern is sure to cut them too."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from taktline.llm.arrays import flatten, list_array, offsets_of, ranges
-from taktline.llm.words import between, binary_array, is_ascii_letter_or_digit, text_bytes
+from taktline.llm.arrays import flatten, list_array
+from taktline.llm.words import between, binary_array, is_ascii_letter_or_digit, packed, text_bytes, unpacked
 
 # How byte-level BPE vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Large batches share the cost of searching the cache among more words.
 TOKENIZING_BATCH_BYTES = 8 * 2**20
-_NEW_CHUNKS_AT_ONCE = 4096
+_NEW_CHUNKS_AT_ONCE = 2048
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -27,6 +27,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """For each place from the first byte to past the last: whether a space stands there before a visible character."""
+    # Wider white space begins with the bytes C2, E1, E2 or E3.
+    surely_visible = (data > ord(" ")) & (data != 0xC2) & ~between(data, "\xe1", "\xe3")
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == ord(" ")) & surely_visible[1:]
+    return starts
+
+
 def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Pieces of the texts, and their offsets, whose matches of ``SPLIT_PATTERN`` are those of the whole texts.
 
@@ -34,11 +43,7 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     digit meets any other ASCII character. A cut that is left out does no harm, so doubtful ones are.
     """
     data, offsets = text_bytes(texts)
-    # Wider white space begins with the bytes C2, E1, E2 or E3.
-    surely_visible = (data > ord(" ")) & (data != 0xC2) & ~between(data, "\xe1", "\xe3")
-    alphanumeric = is_ascii_letter_or_digit(data)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == ord(" ")) & surely_visible[1:]
+    alphanumeric, cuts = is_ascii_letter_or_digit(data), word_starts(data)
     cuts[1:-1] |= alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
@@ -53,16 +58,14 @@ class ChunkCache:
         self._chunks = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]) -> pa.ListArray:
+    def encode(self, texts: pa.Array, encode_chunks: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """The ids of each text. Only chunks that are not in the cache go to ``encode_chunks``."""
         chunks, offsets = cut_into_chunks(texts)
         coded = chunks.dictionary_encode()
         places = self._places(coded.dictionary.cast(pa.string()), encode_chunks)
-        ids, bounds = flatten(self._ids.take(places))
-        codes = coded.indices.to_numpy()
-        lengths = np.diff(bounds)[codes]
+        ids, bounds = unpacked(packed(*flatten(self._ids.take(places))).take(coded.indices), np.int32)
         self._shrink()
-        return list_array(ids[ranges(bounds[codes], lengths)], offsets_of(lengths)[offsets])
+        return list_array(ids, bounds[offsets])
 
     def _places(self, distinct: pa.Array, encode_chunks: Callable) -> np.ndarray:
         """Where each chunk stands in the cache, once the new ones have been added."""
@@ -75,7 +78,7 @@ class ChunkCache:
 
         new = distinct.take(misses)
         groups = (new.slice(start, _NEW_CHUNKS_AT_ONCE) for start in range(0, len(new), _NEW_CHUNKS_AT_ONCE))
-        encoded = [pa.array(encode_chunks(group.to_numpy(False).tolist()), self._ids.type) for group in groups]
+        encoded = [encode_chunks(group) for group in groups]
         self._chunks = pa.concat_arrays([self._chunks, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return places

@@ -22,6 +22,7 @@ import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote
@@ -33,11 +34,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from taktline.llm.arrays import flatten, list_array, offsets_of
-from taktline.llm.chunks import TOKENIZING_BATCH_BYTES, ChunkCache
+from taktline.llm.chunks import TOKENIZING_BATCH_BYTES, ChunkCache, word_starts
 from taktline.llm.tasks import Columns, map_batches, settle, text_of
 from taktline.llm.wavelet import BitPlane, WaveletMatrix
+from taktline.llm.words import binary_array, text_bytes
 from taktline.operators.running import running
 from taktline.session import spread
 from taktline.sources.folder import Folder
@@ -84,17 +87,19 @@ class Shard(NamedTuple):
 
 
 class LibraryTokenizer:
-    """A tokenizer file of the ``tokenizers`` library. It adds no special tokens, and reads their names as plain text."""
+    """A tokenizer file of the ``tokenizers`` library. It adds no special tokens, and reads their names as text."""
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
         parts = json.loads(self._definition)
-        splitter = parts["pre_tokenizer"] or {}
-        # Chunks may stand for whole texts only where nothing but the byte-level split pattern cuts or changes a text.
+        splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+        # Chunks may stand for whole texts only where the split pattern alone cuts a text, and tokens spell its bytes.
         by_pattern_alone = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
-            and not (splitter["add_prefix_space"] or parts["normalizer"] or parts["model"].get("dropout"))
+            and not (splitter["add_prefix_space"] or parts["normalizer"])
+            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+            and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
             and all(token["special"] for token in parts["added_tokens"])
         )
         self._cache = ChunkCache() if by_pattern_alone else None
@@ -112,9 +117,22 @@ class LibraryTokenizer:
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """A call costs more than a word does, so words are encoded in runs and told apart by their tokens' bytes."""
+        data, bounds = text_bytes(chunks)
+        continues_run = word_starts(data)[bounds] & (np.diff(bounds, append=0) > 1) & (bounds > 0)
+        runs = binary_array(data, bounds[~continues_run]).cast(pa.string()).to_numpy(False).tolist()
+        ids = np.fromiter(chain.from_iterable(self._encode_each(runs)), np.int32)
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
     def encode_array(self, texts: pa.Array) -> pa.ListArray:
         if self._cache:
-            return self._cache.encode(texts, self._encode_each)
+            return self._cache.encode(texts, self._encode_chunks)
         return pa.array((self._encode_each([text])[0] for text in texts.to_pylist()), pa.list_(pa.int32()))
 
 

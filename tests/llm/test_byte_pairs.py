@@ -43,7 +43,7 @@ def test_equal_pairs_merge_from_the_left():
     assert merge_bytes(b"abc", {b"a": 0, b"b": 1, b"c": 2, b"bc": 3, b"ab": 4}) == [0, 3]
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=400)
 @given(st.lists(st.text("'stlrevA1 .!\n\t\x1cé\x85   　—語", max_size=30), max_size=4))
 def test_chunks_never_cut_where_the_pattern_would_not(codec, library, texts):
     assert codec.encode_array(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
@@ -58,7 +58,7 @@ def test_every_established_character_is_classed_as_the_library_classes_it(codec,
 def test_a_full_cache_forgets_without_changing_results(codec, library):
     cache, language = ChunkCache(limit_bytes=2000), Language()
     for text in (language.text(300) for _ in range(4)):
-        ids = cache.encode(pa.array([text]), lambda chunks: map(codec.encode_text, chunks))
+        ids = cache.encode(pa.array([text]), codec.encode_each)
         assert ids.to_pylist() == [library.encode_ordinary(text)]
 
 
@@ -86,7 +86,9 @@ def test_no_rows_and_incomplete_vocabularies(spark, codec):
 def test_the_job_digests_what_the_library_gives(spark, sample_dir, library):
     def digests(doc_id: int, text: str) -> tuple:
         ids = library.encode_ordinary(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *(
+            hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)
+        )
 
     texts = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     assert rows_of(byte_pair_round_trip(spark, sample_dir)) == [digests(*row) for row in texts]

@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import accumulate
 
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from taktline.llm.chunks import tokenizer_file
 from taktline.llm.queries import SHARD_TOKENIZER, read_table, token_shard_round_trip
-from taktline.llm.token_shards import Shard, write_token_shards
+from taktline.llm.token_shards import LibraryTokenizer, Shard, write_token_shards
 from taktline.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_TEXTS, Language, documents, table, with_clashing_columns
 from tests.support import rows_of
@@ -21,7 +22,9 @@ def library_ids(texts: list[str | None], name: str = SHARD_TOKENIZER) -> list[li
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
 
 
-@pytest.mark.parametrize(("length", "alphabet"), [(0, 1), (1, 1), (511, 2), (512, 255), (4000, 256), (150_000, 100_000)])
+@pytest.mark.parametrize(
+    ("length", "alphabet"), [(0, 1), (1, 1), (511, 2), (512, 255), (4000, 256), (150_000, 100_000)]
+)
 def test_the_matrix_answers_like_the_plain_sequence(length, alphabet):
     tokens = np.random.default_rng(length).integers(0, alphabet, length) * 3
     matrix = Shard.from_bytes(Shard(pa.array([7]), np.array([0, length]), WaveletMatrix.of(tokens)).to_bytes()).matrix
@@ -31,6 +34,14 @@ def test_the_matrix_answers_like_the_plain_sequence(length, alphabet):
         assert matrix.count(token, length // 3, length // 2) == (tokens[length // 3 : length // 2] == token).sum()
 
 
+def test_chunks_and_their_runs_give_the_ids_of_whole_texts():
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("'stlrevA1   .!\n\t\x1cé\x85\u00a0\u2003—語", k=n % 40)) for n in range(8000)]
+    assert LibraryTokenizer(tokenizer_file(SHARD_TOKENIZER)).encode_array(pa.array(texts)).to_pylist() == [
+        ids[:-1] for ids in library_ids(texts)
+    ]
+
+
 def test_a_damaged_file_is_refused():
     content = Shard(pa.array([1]), np.array([0, 900]), WaveletMatrix.of(np.arange(900))).to_bytes()
     with pytest.raises(ValueError, match="not a token shard"):
@@ -42,13 +53,17 @@ def test_a_damaged_file_is_refused():
 def test_a_corpus_is_read_counted_and_searched_from_its_files(spark, tmp_path, like_a_cluster):
     language = Language()
     texts = [*ODD_TEXTS, *(language.text(60) for _ in range(40))]
-    rows = [(None, "no id"), (-5, "a tie"), (-5, "a tie"), (-5, "b tie"), *((n * 10**12, t) for n, t in enumerate(texts))]
+    rows = [
+        (None, "no id"), (-5, "a tie"), (-5, "a tie"), (-5, "b tie"), *((n * 10**12, t) for n, t in enumerate(texts))
+    ]
     docs = with_clashing_columns(table(spark, rows, "doc_id bigint, text string"))
     corpus = write_token_shards(docs, str(tmp_path / "my corpus"), tokenizer_file(SHARD_TOKENIZER), shard_bytes=1500)
 
     ids = library_ids([text for _, text in rows])
     starts, stream = [0, *accumulate(map(len, ids))], [token for document in ids for token in document]
-    assert rows_of(corpus.documents(), "start", "doc_id", "token_ids") == list(zip(starts, (row[0] for row in rows), ids))
+    assert rows_of(
+        corpus.documents(), "start", "doc_id", "token_ids"
+    ) == list(zip(starts, (row[0] for row in rows), ids))
     assert corpus.manifest().count() == len(list(tmp_path.rglob("*.wavelet"))) > 8
     assert rows_of(corpus.tokens(20, 12_000)) == list(enumerate(stream))[20:12_000]
     assert rows_of(corpus.count([0, 275, 50_256])) == [(token, stream.count(token)) for token in (0, 275, 50_256)]
@@ -64,11 +79,15 @@ def test_a_corpus_is_read_counted_and_searched_from_its_files(spark, tmp_path, l
 
 def test_a_tokenizer_that_normalises_gets_whole_texts(spark, tmp_path):
     corpus = write_token_shards(documents(spark, ODD_TEXTS), str(tmp_path), tokenizer_file("word_bpe_49k.json"))
-    assert rows_of(corpus.documents(), "doc_id", "token_ids") == list(enumerate(library_ids(ODD_TEXTS, "word_bpe_49k.json")))
+    assert rows_of(corpus.documents(), "doc_id", "token_ids") == list(
+        enumerate(library_ids(ODD_TEXTS, "word_bpe_49k.json"))
+    )
 
 
 def test_no_rows_make_an_empty_corpus(spark, tmp_path):
-    assert write_token_shards(documents(spark, []), str(tmp_path), tokenizer_file(SHARD_TOKENIZER)).documents().isEmpty()
+    assert write_token_shards(
+        documents(spark, []), str(tmp_path), tokenizer_file(SHARD_TOKENIZER)
+    ).documents().isEmpty()
 
 
 def test_the_job_checksums_what_the_library_gives(spark, sample_dir):
