@@ -69,8 +69,8 @@ def history_reply() -> str:
 def judgement() -> str:
     """What a figure's ``flag`` says about it."""
     usual = f"'; a day with these filters averages ' || {_spoken('history_mean')} || '.'"
-    verdict = f"if(flag = 'normal', 'That is within the usual range', 'That is extremely ' || flag) || {usual}"
-    return f"coalesce({verdict}, 'I can only judge a single figure of throughput, output, punctuality or duration.')"
+    opinion = f"if(flag = 'normal', 'That is within the usual range', 'That is extremely ' || flag) || {usual}"
+    return f"coalesce({opinion}, 'I can only judge a single figure of throughput, output, punctuality or duration.')"
 
 
 def report_reply() -> str:
