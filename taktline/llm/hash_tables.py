@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import count_true, list_array, offsets_of, scramble, segment_sums
+from taktline.llm.arrays import count_true, list_array, offsets_of, run_offsets, scramble, segment_sums
 from taktline.llm.tasks import BATCH_BYTES, Columns, derive, map_batches, settle
 
 TAGS = 256
@@ -34,9 +34,12 @@ class SortedHashes:
         self._keys = np.append(hashes[order], np.iinfo(np.int64).max)
         names = (name for name in table.column_names if name != "key")
         self._columns = {name: np.pad(table[name].to_numpy()[order], (0, 1)) for name in names}
+        del hashes, order
         # Hashes are evenly spread, so their highest bits tell to within an entry or two where they stand.
         self._bits = len(table).bit_length() + 1
-        self._directory = offsets_of(np.bincount(self._cell(self._keys), minlength=2**self._bits)).astype(np.int32)
+        self._directory = np.zeros(2**self._bits + 1, np.int32)
+        np.add.at(self._directory[1:], self._cell(self._keys), np.int32(1))
+        np.cumsum(self._directory, out=self._directory, dtype=np.int32)
 
     def __len__(self) -> int:
         return len(self._keys) - 1
@@ -78,7 +81,9 @@ def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame
 def _tally(waiting: list[np.ndarray]) -> Columns:
     keys = np.concatenate(waiting)
     waiting.clear()
-    return np.unique(keys, return_counts=True)
+    keys.sort()
+    runs = run_offsets(keys)
+    return keys[runs[:-1]], np.diff(runs)
 
 
 def most_used(entries: DataFrame, uses: str, limit: int) -> tuple[Column, bool]:
@@ -105,7 +110,9 @@ class _Parcel:
 
     @cached_property
     def opened(self) -> SortedHashes:
-        return SortedHashes(pq.ParquetFile(pa.BufferReader(self._content)).read(use_threads=False))
+        arrays = SortedHashes(pq.ParquetFile(pa.BufferReader(self._content)).read(use_threads=False))
+        pa.default_memory_pool().release_unused()
+        return arrays
 
 
 class SplitTable:

@@ -24,6 +24,8 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Quartiles are taken from log perplexities rounded to this many steps per unit, which bounds their histogram.
 _STEPS = 1000
+# Every word becomes three keys, each of which is looked up.
+_BATCH_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,7 @@ def _measure(docs: DataFrame, model: KneserNey, head_size: int) -> DataFrame:
     schema = "language long, floor double, variety double, " + ", ".join(f"{name} long" for name in COUNTS)
     rows = docs.select("doc_id", "lang", "text", _digest())
     table = SplitTable(model.weights, head_size)
-    scored = table.totals(rows, ["doc_id", "lang", "digest"], ["lang", text_of()], read, schema)
+    scored = table.totals(rows, ["doc_id", "lang", "digest"], ["lang", text_of()], read, schema, _BATCH_BYTES)
     return scored.withColumn("perplexity", F.expr("exp(-floor - weight / (n_words + 1))")).drop("floor", "weight")
 
 
