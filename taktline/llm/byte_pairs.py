@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest as seeded_hash
 
 from taktline.llm.arrays import offsets_of
-from taktline.llm.chunks import SPLIT_PATTERN, TOKENIZING_BATCH_BYTES, ChunkCache
+from taktline.llm.chunks import SPLIT_PATTERN, ChunkCache
 from taktline.llm.tasks import derive, text_of
 from taktline.llm.words import binary_array, text_bytes
 
+# Larger batches share the cost of searching the cache among more words, and take more memory.
+_BATCH_BYTES = 4 * 2**20
 _pre_tokens = regex.compile(SPLIT_PATTERN).findall
 
 
@@ -126,7 +128,7 @@ class BytePairCodec:
             return [ids, shared.value.decode_array(ids)] if round_trip else [ids]
 
         schema = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
-        return derive(docs, keep, [text_of()], work, schema, TOKENIZING_BATCH_BYTES)
+        return derive(docs, keep, [text_of()], work, schema, _BATCH_BYTES)
 
     def decode(self, encoded: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns and ``decoded``, the bytes that ``token_ids`` stand for.

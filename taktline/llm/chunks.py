@@ -14,8 +14,6 @@ from taktline.llm.words import between, binary_array, is_ascii_letter_or_digit,
 # How byte-level BPE vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Large batches share the cost of searching the cache among more words.
-TOKENIZING_BATCH_BYTES = 8 * 2**20
 _NEW_CHUNKS_AT_ONCE = 2048
 
 

@@ -1,6 +1,8 @@
 """How the text operators run on Spark: Python work in bounded batches, and steps that leave no shuffle files."""
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,10 +23,10 @@ from taktline.sources.folder import Folder, OwnFolder
 # A task's working memory is a small multiple of this, or of its longest text.
 BATCH_BYTES = 2 * 2**20
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
-}
+# Some of Arrow allocates here whichever pool is chosen later.
+_ARROW_POOL = pa.default_memory_pool()
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 type Columns = Sequence[Sequence]
 
@@ -41,14 +43,14 @@ def map_batches(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Give ``work`` each partition in batches of at most ``batch_bytes`` or one row. It yields columns."""
-    ship_library(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     wanted = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(piece for batch in batches for piece in _halves(batch, batch_bytes)):
-            yield pa.RecordBatch.from_arrays(list(columns), schema=wanted)
-        pa.default_memory_pool().release_unused()
+        with _frugal_worker():
+            for columns in work(_refilled(batches, batch_bytes)):
+                yield from _halves(pa.RecordBatch.from_arrays(list(columns), schema=wanted), BATCH_BYTES)
 
     return rows.mapInArrow(run, schema)
 
@@ -81,11 +83,12 @@ def array_function(
     spark: SparkSession, work: Callable[[pa.Array], Sequence], kind: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[Column], Column]:
     """A function of one column with results of type ``kind``. ``work`` gets the column in batches of bounded size."""
-    ship_library(spark)
+    _prepare_session(spark)
 
     def run(values: pa.Array) -> pa.Array:
-        pieces = _halves(pa.record_batch([values], ["values"]), batch_bytes)
-        return pa.concat_arrays([pa.array(work(piece[0])) for piece in pieces])
+        with _frugal_worker():
+            pieces = _halves(pa.record_batch([values], ["values"]), batch_bytes)
+            return pa.concat_arrays([pa.array(work(piece[0])) for piece in pieces])
 
     return F.arrow_udf(run, kind)
 
@@ -112,8 +115,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     folder.discard()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors through the shared folder, once per application."""
+def _prepare_session(spark: SparkSession) -> None:
+    """Send this library to the executors through the shared folder, once per application.
+
+    Unless the session has chosen a size, rows also go to Python in small transfers from now on: an executor keeps the
+    native memory of its largest transfer for every thread that made one.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, "960k")
     if not any(Path(path).name.startswith("taktline-code-") for path in spark.sparkContext.listFiles):
         archive = Folder(spark, scratch_folder(spark, "taktline-code") + ".zip")
         archive.write(_library_archive())
@@ -132,6 +141,31 @@ def _library_archive() -> bytes:
         return content.getvalue()
 
 
+@contextmanager
+def _frugal_worker() -> Iterator[None]:
+    """Spark keeps a worker for later tasks, so it must not keep its peak memory.
+
+    Arrow is made to share the C library's allocator with NumPy, and what is free there goes back to the system.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+    _ARROW_POOL.release_unused()
+
+
+def _refilled(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for piece in (piece for batch in batches for piece in _halves(batch, limit)):
+        if waiting and size + piece.nbytes > limit:
+            whole, waiting, size = pa.concat_batches(waiting), [], 0
+            yield whole
+        waiting.append(piece)
+        size += piece.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _halves(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > limit:
         yield from _halves(batch.slice(0, batch.num_rows // 2), limit)

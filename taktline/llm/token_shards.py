@@ -37,7 +37,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from taktline.llm.arrays import flatten, list_array, offsets_of
-from taktline.llm.chunks import TOKENIZING_BATCH_BYTES, ChunkCache, word_starts
+from taktline.llm.chunks import ChunkCache, word_starts
 from taktline.llm.tasks import Columns, map_batches, settle, text_of
 from taktline.llm.wavelet import BitPlane, WaveletMatrix
 from taktline.llm.words import binary_array, text_bytes
@@ -141,7 +141,7 @@ def write_token_shards(
     folder: str,
     tokenizer_path: str | Path,
     end_id: int = 0,
-    shard_bytes: int = TOKENIZING_BATCH_BYTES,
+    shard_bytes: int = 8 * 2**20,
 ) -> TokenShards:
     """Tokenize each whole ``text``, append ``end_id``, and write all ids in ascending order of the integer ``doc_id``.
 
