@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model per language (Chen and Goodman, 1998), counted and estimated in Spark.
 
-A word that makes up at least ``min_share`` of its language is a token of its own. Any other stands for its shape: the
-kinds of its first and last character. Every token of every document is counted, and no n-gram is pruned.
+Every word is a token of its own, known by a 64-bit hash. Every token of every document is counted, and no n-gram is
+pruned. A word that was never seen is less likely than any that was.
 
 The model is stored as one weight per hashed n-gram, such that a token's log probability is the plain sum of the weights
 of the n-grams that end in it. A seen n-gram's weight holds what it gains over backing off, and also the back-off weight
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,98 +22,51 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import offsets_of, ranges
-from taktline.llm.hash_tables import TAGS, SortedHashes, count_keys, tagged
-from taktline.llm.tasks import scratch_tables, settle, text_of
-from taktline.llm.words import Spans, split_words
-
-# The kinds of character that shapes tell apart. Kind 0 is small letters and all that is not ASCII.
-_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,:;", b"!?", b"\"'()-[]", b"#$%&*+/<=>@\\^_`{|}~")
-_KIND_OF = np.array([sum(n * (byte in kind) for n, kind in enumerate(_KINDS, 1)) for byte in range(256)])
-_SYMBOL = len(_KINDS)
-END = (len(_KINDS) + 1) ** 2
-START = END + 1
+from taktline.llm.arrays import chain, offsets_of, ranges
+from taktline.llm.hash_tables import TAGS
+from taktline.llm.tasks import Columns, map_batches, scratch_tables, settle, text_of
+from taktline.llm.words import split_words
+
+# These stand in for the hash of a word before and after a text.
+_START, _END = 1, 2
 # For counts of 1, 2, and 3 or more, where there are too few n-grams to estimate discounts.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-
-
-class Vocabulary:
-    """Numbers the languages and, within each, the tokens: shapes, end, start, then its own words."""
-
-    def __init__(self, languages: list[str | None], words: pa.Table):
-        self.languages = languages
-        language = words["key"].to_numpy() % TAGS
-        counts = np.bincount(language, minlength=len(languages) + 1)
-        tokens = np.empty(len(words), np.int64)
-        tokens[np.lexsort((words["key"].to_numpy(), language))] = ranges(START + 1, counts)
-        self._words = SortedHashes(pa.table({"key": words["key"], "token": tokens}))
-        self.sizes = counts + START
-        self.base = int(self.sizes.max()) + 1
-
-    @classmethod
-    def count(cls, docs: DataFrame, min_share: float, min_count: int) -> Vocabulary:
-        """At most ``1 / min_share`` words for each of the 255 largest languages, and for all others together."""
-        largest = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TAGS - 1)
-        languages = [row.lang for row in largest.collect()]
-
-        def keys_of(langs: pa.Array, texts: pa.Array) -> np.ndarray:
-            words = split_words(texts)
-            return tagged(words.hashes(), np.repeat(number_languages(langs, languages), np.diff(words.offsets)))
-
-        with scratch_tables(docs.sparkSession) as store:
-            counts = store(count_keys(docs.select("lang", text_of()), keys_of)).withColumn("tag", F.pmod("key", TAGS))
-            totals = counts.groupBy("tag").agg(F.sum("count").alias("total"))
-            frequent = counts.where(F.col("count") >= min_count).join(F.broadcast(totals), "tag")
-            return cls(languages, frequent.where(F.col("count") >= F.col("total") * min_share).select("key").toArrow())
-
-    def tokens(self, words: Spans, hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
-        """A word that begins or ends in a symbol is always a shape, so that frequent junk earns no vocabulary."""
-        first, last = _KIND_OF[words.data[words.starts]], _KIND_OF[words.data[words.ends - 1]]
-        own = self._words["token"][self._words.find(tagged(hashes, np.repeat(languages, np.diff(words.offsets))))]
-        return np.where((own > 0) & (first != _SYMBOL) & (last != _SYMBOL), own, first * (_SYMBOL + 1) + last)
-
-    def grams(self, tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the n-grams that end in its start, each token and its end, as numbers with one digit per token."""
-        lengths = np.diff(offsets)
-        padded = offsets_of(lengths + order + 1)
-        stream = np.full(padded[-1], START)
-        stream[ranges(padded[:-1] + order, lengths)] = tokens
-        stream[padded[1:] - 1] = END
-        count = len(stream) - order + 1
-        grams = reduce(lambda left, right: left * self.base + right, (stream[n : n + count] for n in range(order)))
-        return grams[ranges(padded[:-1], lengths + 2)], offsets_of(lengths + 2)
-
-
-def number_languages(langs: pa.Array, languages: list[str | None]) -> np.ndarray:
-    numbers = pc.index_in(langs, value_set=pa.array(languages, langs.type))
-    return numbers.fill_null(len(languages)).to_numpy().astype(np.int64)
+_BATCH_BYTES = 2**19
 
 
 @dataclass(frozen=True)
 class Reader:
     """The part of a model that tasks need: it turns words into the keys of their n-grams.
 
-    An n-gram's *code* has its language as the first digit and then one per token. Its key adds its length to that.
-    Unlike hashes, these small numbers compress well, so they are what Spark counts, joins and stores.
+    A token is a hash of a word and its language. An n-gram's key is its last token, XOR the key of the tokens before
+    it rotated by one bit. NumPy and Spark can both compute that.
     """
 
-    vocabulary: Vocabulary
+    languages: list[str | None]
     order: int
 
-    def read(self, words: Spans, hashes: np.ndarray, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's language number, and its longest n-grams with their offsets."""
-        languages = number_languages(langs, self.vocabulary.languages)
-        tokens = self.vocabulary.tokens(words, hashes, languages)
-        return languages, *self.vocabulary.grams(tokens, words.offsets, self.order)
+    def numbers(self, langs: pa.Array) -> np.ndarray:
+        """Each language's number. Those that the model does not know share the last."""
+        numbers = pc.index_in(langs, value_set=pa.array(self.languages, langs.type))
+        return numbers.fill_null(len(self.languages)).to_numpy().astype(np.int64)
 
-    def keys(self, languages: np.ndarray, grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def grams(self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[Columns, np.ndarray]:
+        """Per text, the n-grams that end in its start, each word and its end: a column per token, and the offsets."""
+        lengths = np.diff(offsets)
+        padded = offsets_of(lengths + self.order + 1)
+        stream = np.full(padded[-1], _START)
+        stream[ranges(padded[:-1] + self.order, lengths)] = hashes
+        stream[padded[1:] - 1] = _END
+        stream = chain(stream, np.repeat(languages, np.diff(padded)))
+        firsts = ranges(padded[:-1], lengths + 2)
+        return [stream[firsts + n] for n in range(self.order)], offsets_of(lengths + 2)
+
+    def keys(self, grams: Columns, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the n-grams and of all their suffixes, and their offsets."""
-        language = np.repeat(languages, np.diff(offsets))
-        keys = np.empty((len(grams), self.order), np.int64)
-        for n in range(self.order):
-            span = self.vocabulary.base ** (n + 1)
-            keys[:, n] = (language * span + grams % span) * self.order + n
-        return keys.ravel(), offsets * self.order
+        keys = np.empty((offsets[-1], self.order), np.uint64)
+        for n, tokens in enumerate(column.view(np.uint64) for column in reversed(grams)):
+            keys[:, n] = keys[:, n - 1] ^ (tokens << n | tokens >> (64 - n)) if n else tokens
+        return keys.view(np.int64).ravel(), offsets * self.order
 
 
 @dataclass(frozen=True)
@@ -125,46 +78,57 @@ class KneserNey:
     floors: np.ndarray
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, order: int = 3, min_share: float = 1e-4, min_count: int = 5, leave_one_out: bool = False
-    ) -> KneserNey:
+    def train(cls, docs: DataFrame, order: int = 3, leave_one_out: bool = False) -> KneserNey:
         """Count all of ``text`` by ``lang``. Null is a language like any other, and repeated rows count again.
 
         A model finds even garbled text likely once it has counted it. One that is to judge ``docs`` themselves should
-        therefore ``leave_one_out``: each n-gram then has the probability that it would have if counted once less.
+        therefore ``leave_one_out``: each n-gram then has the probability that it would have if counted once less. Such
+        a model takes every n-gram that it meets to have been counted, so it is not meant for other texts.
         """
-        reader = Reader(Vocabulary.count(docs, min_share, min_count), order)
-        span = reader.vocabulary.base**order
-        if order < 1 or span * len(reader.vocabulary.sizes) * order >= 2**63:
-            raise ValueError(f"{order} tokens do not fit 63 bits: choose a lower order or a higher min_share")
-        shared = docs.sparkSession.sparkContext.broadcast(reader)
+        if not 1 <= order < 64:
+            raise ValueError("the order must lie between 1 and 63")
+        largest = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TAGS - 1)
+        reader = Reader([row.lang for row in largest.collect()], order)
 
-        def keys_of(langs: pa.Array, texts: pa.Array) -> np.ndarray:
-            words = split_words(texts)
-            languages, grams, offsets = shared.value.read(words, words.hashes(), langs)
-            return np.delete(grams + np.repeat(languages * span, np.diff(offsets)), offsets[:-1])
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                words, languages = split_words(batch["text"]), reader.numbers(batch["lang"])
+                grams, offsets = reader.grams(words.hashes(), words.offsets, languages)
+                yield [np.delete(column, offsets[:-1]) for column in (np.repeat(languages, np.diff(offsets)), *grams)]
 
+        names = ["language", *_tokens(order)]
+        schema = ", ".join(f"{name} long" for name in names)
         with scratch_tables(docs.sparkSession) as store:
-            counts = store(count_keys(docs.select("lang", text_of()), keys_of)).withColumnRenamed("key", "code")
-            return cls(reader, *_estimate(_adjusted_counts(counts, reader, store), reader, store, leave_one_out))
+            grams = map_batches(docs.select("lang", text_of()), read, schema, _BATCH_BYTES)
+            levels = _adjusted_counts(store(grams.groupBy(*names).count()), order, store)
+            return cls(reader, *_estimate(levels, reader, store, leave_one_out))
+
+
+def _tokens(length: int) -> list[str]:
+    """The columns of an n-gram from first to last. They are numbered from its end, so a suffix keeps their names."""
+    return [f"token_{n}" for n in reversed(range(length))]
+
 
+def _key(tokens: list[str]) -> Column:
+    """As in ``Reader.keys``. The empty n-gram is known by its language."""
+    if not tokens:
+        return F.col("language")
 
-def _suffix(length: int, base: int) -> Column:
-    """The code of an n-gram of this length without its first token."""
-    return F.expr(f"code div {base**length} * {base ** (length - 1)} + code % {base ** (length - 1)}")
+    def extend(key: Column, token: Column) -> Column:
+        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(token)
 
+    return reduce(extend, map(F.col, tokens))
 
-def _uses(level: DataFrame) -> Column:
-    """How often an n-gram occurs. Only the longest have that as their count."""
-    return F.col("uses" if "uses" in level.columns else "count")
 
+def _adjusted_counts(longest: DataFrame, order: int, store: Callable) -> list[DataFrame]:
+    """From unigrams up. A shorter n-gram's ``count`` is the number of different tokens that were seen before it.
 
-def _adjusted_counts(longest: DataFrame, reader: Reader, store: Callable) -> list[DataFrame]:
-    """From unigrams up. A shorter n-gram's ``count`` is the number of different tokens that were seen before it."""
-    levels = [longest]
-    for length in range(reader.order, 1, -1):
-        suffixes = levels[0].groupBy(_suffix(length, reader.vocabulary.base).alias("code"))
-        levels.insert(0, store(suffixes.agg(F.count("*").alias("count"), F.sum(_uses(levels[0])).alias("uses"))))
+    ``uses`` is how often an n-gram occurs.
+    """
+    levels = [longest.withColumn("uses", F.col("count"))]
+    for length in range(order - 1, 0, -1):
+        suffixes = levels[0].groupBy("language", *_tokens(length))
+        levels.insert(0, store(suffixes.agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))))
     return levels
 
 
@@ -177,11 +141,10 @@ def discounts_for(once: int, twice: int, thrice: int, four_times: int) -> list[f
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discounts(levels: list[DataFrame], base: int, languages: int) -> list[Callable[[Column], Column]]:
+def _discounts(levels: list[DataFrame], languages: int) -> list[Callable[[Column], Column]]:
     """For each level, the discount of a count in a row: every language and length of n-gram has its own."""
-    language_of = [F.expr(f"code div {base ** (n + 1)}") for n in range(len(levels))]
     rare = (
-        level.where("count <= 4").groupBy(F.lit(n).alias("n"), language_of[n], "count").count()
+        level.where("count <= 4").groupBy(F.lit(n).alias("n"), "language", "count").count()
         for n, level in enumerate(levels)
     )
     seen = defaultdict(lambda: [0] * 4)
@@ -190,7 +153,7 @@ def _discounts(levels: list[DataFrame], base: int, languages: int) -> list[Calla
 
     def discount(n: int, count: Column) -> Column:
         table = [value for language in range(languages) for value in (0, *discounts_for(*seen[n, language]))]
-        return _pick(table, 4 * language_of[n] + F.least(count, F.lit(3)))
+        return _pick(table, 4 * F.col("language") + F.least(count, F.lit(3)))
 
     return [partial(discount, n) for n in range(len(levels))]
 
@@ -199,52 +162,69 @@ def _pick(values: list[float], place: Column) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<double>")[place.cast("int")]
 
 
-def _interpolate(grams: DataFrame, discount: Callable[[Column], Column], weigh_left_out: bool) -> DataFrame:
+def _contexts(level: DataFrame, context: Column, discount: Callable, leave_one_out: bool) -> DataFrame:
+    """Each context's ``total`` count, what discounts have ``freed`` of it, and the ``backoff`` of an unseen token.
+
+    With one occurrence left out, the unseen tokens are those that were counted once.
+    """
+    count, total, freed = map(F.col, ("count", "total", "freed"))
+    sums = F.sum(count), F.sum(discount(count)).cast("float"), F.sum("uses"), F.max(F.when(count == 1, discount(count)))
+    contexts = level.groupBy(context).agg(*sums).toDF("context", "total", "freed", "uses", "single")
+    backoff = freed / total
+    if leave_one_out:
+        backoff = F.when(total == 1, 1.0).otherwise(F.coalesce((freed - F.col("single")) / (total - 1), backoff))
+    return contexts.withColumn("backoff", backoff).drop("single")
+
+
+def _interpolate(grams: DataFrame, discount: Callable[[Column], Column], leave_one_out: bool) -> DataFrame:
     """Each n-gram's ``probability``, that with one occurrence ``left_out``, and its ``weight``.
 
-    Its context has a ``total`` count of which discounts have ``freed`` some; ``lower`` and ``lower_left_out`` are those
-    of its suffix. The suffix only loses a count if the n-gram is gone.
+    ``lower`` and ``lower_left_out`` are those of its suffix. The suffix only loses a count if the n-gram is gone.
     """
     count, total, freed, lower = map(F.col, ("count", "total", "freed", "lower"))
     probability = (count - discount(count) + freed * lower) / total
     fallback = F.when(count == 1, F.col("lower_left_out")).otherwise(lower)
     rest = count - 1 - discount(count - 1) + (freed - discount(count) + discount(count - 1)) * fallback
     left_out = F.when(total == 1, fallback).otherwise(rest / (total - 1))
-    weight = F.log((left_out if weigh_left_out else probability) * total / (freed * lower))
-    columns = {"uses": _uses(grams), "weight": weight, "probability": probability, "left_out": left_out}
-    return grams.select("code", *(value.alias(name) for name, value in columns.items()))
+    gain = left_out / F.col("lower_left_out") if leave_one_out else probability / lower
+    columns = {"weight": F.log(gain / F.col("backoff")), "probability": probability, "left_out": left_out}
+    return grams.select("key", "uses", *(value.alias(name) for name, value in columns.items()))
 
 
 def _estimate(
     levels: list[DataFrame], reader: Reader, store: Callable, leave_one_out: bool
 ) -> tuple[DataFrame, np.ndarray]:
     """Interpolate from unigrams up. No context or suffix has more rows than its language has tokens."""
-    base, sizes = reader.vocabulary.base, reader.vocabulary.sizes
-    context, gains, backoffs, shorter = F.expr(f"code div {base}"), [], [], None
-    for length, (level, discount) in enumerate(zip(levels, _discounts(levels, base, len(sizes))), 1):
-        sums = F.sum("count"), F.sum(discount(F.col("count"))).cast("float"), F.sum(_uses(level))
-        contexts = store(level.groupBy(context).agg(*sums).toDF("context", "total", "freed", "uses"))
-        backoffs.append(contexts.selectExpr("context AS code", "uses", "ln(freed / total) AS weight"))
-        grams = level.join(contexts.drop("uses"), context == F.col("context"))
+    # Besides its tokens, a language has room for an unknown word.
+    sizes = np.ones(len(reader.languages) + 1)
+    for language, kinds in levels[0].groupBy("language").count().collect():
+        sizes[language] += kinds
+    # Left out, what occurs once has a weight of exactly 0. It counts in every sum, but needs no entry.
+    weighty = F.col("uses") > int(leave_one_out)
+    gains, backoffs, shorter = [], [], None
+    for length, (level, discount) in enumerate(zip(levels, _discounts(levels, len(sizes))), 1):
+        tokens = _tokens(length)
+        context = _key(tokens[:-1])
+        contexts = store(_contexts(level, context, discount, leave_one_out).where(weighty))
+        backoffs.append(contexts.selectExpr("context AS key", "uses", "ln(backoff) AS weight"))
+        grams = level.where(weighty).withColumn("key", _key(tokens))
+        grams = grams.join(contexts.drop("uses"), context == F.col("context"))
         if shorter is None:
-            uniform = _pick((1 / sizes).tolist(), context)
+            uniform = _pick((1 / sizes).tolist(), F.col("language"))
             grams = grams.withColumns({"lower": uniform, "lower_left_out": uniform})
         else:
-            grams = grams.join(shorter, _suffix(length, base) == F.col("suffix"))
-        grams = _interpolate(grams, discount, leave_one_out and length == reader.order)
+            grams = grams.join(shorter, _key(tokens[1:]) == F.col("suffix"))
+        grams = _interpolate(grams, discount, leave_one_out)
         if length < reader.order:
             grams = store(grams)
-            shorter = grams.selectExpr("code AS suffix", "probability AS lower", "left_out AS lower_left_out")
-        gains.append(grams.select("code", "uses", "weight"))
-
-    def keyed(n: int, weights: DataFrame) -> DataFrame:
-        return weights.selectExpr(f"code * {reader.order} + {n} AS key", "uses", "float(weight) AS weight")
+            shorter = grams.selectExpr("key AS suffix", "probability AS lower", "left_out AS lower_left_out")
+        gains.append(grams.select("key", "uses", "weight"))
 
-    parts = [keyed(reader.order - 1, gains[-1])]
-    for n, (gain, backoff) in enumerate(zip(gains, backoffs[1:])):
-        both = gain.union(backoff).groupBy("code").agg(F.max("uses").alias("uses"), F.sum("weight").alias("weight"))
-        parts.append(store(keyed(n, both)))
+    parts = [gains[-1]]
+    for gain, backoff in zip(gains, backoffs[1:]):
+        both = gain.union(backoff).groupBy("key").agg(F.max("uses").alias("uses"), F.sum("weight").alias("weight"))
+        parts.append(store(both))
     floors = -np.log(sizes)
     for row in backoffs[0].collect():
-        floors[row.code] += row.weight
-    return settle(reduce(DataFrame.union, parts)), floors
+        floors[row.key] += row.weight
+    return settle(reduce(DataFrame.union, parts).withColumn("weight", F.expr("float(weight)"))), floors

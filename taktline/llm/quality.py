@@ -1,8 +1,9 @@
 """Quality rules: a few counts that need no model, then language-specific bands of n-gram perplexity.
 
-Text far above its language's usual perplexity is garbled. Text far below it is tables, symbols or a few words in a
-loop, unless it is merely copied often: the model then knows it by heart, however good it is. Such a text uses as many
-different tokens as any other, and that spares it, since one of its copies should reach de-duplication.
+Text far above its language's usual perplexity is garbled. Text far below it is a few words in a loop, unless it is
+merely copied: the model then knows it by heart, however good it is. Such a text uses as many different tokens as any
+other, and that spares it, since one of its copies should reach de-duplication. Where tables and words buried in symbols
+are common, the model learns them like any prose, so they are told by their symbols instead.
 """
 
 from collections.abc import Mapping
@@ -34,7 +35,8 @@ class QualityRules:
 
     Where documents vary much, it widens to ``fence`` times the distance, in logarithms, from the median to the nearer
     quartile. ``bands`` fixes the lowest and highest perplexity of some languages instead. ``broadcast_ngrams`` bounds
-    the part of the model that is broadcast, and changes no result.
+    the part of the model that is broadcast, and changes no result. At most ``max_symbol_percent`` of a text's words may
+    begin or end in one of the ``SYMBOLS``.
     """
 
     min_words: int = 50
@@ -43,6 +45,7 @@ class QualityRules:
     fence: float = 6.0
     bands: Mapping[str | None, tuple[float, float]] = field(default_factory=dict)
     broadcast_ngrams: int = 2**21
+    max_symbol_percent: int = 25
 
 
 def text_counts(texts: pa.Array, words: Spans, hashes: np.ndarray) -> list[np.ndarray]:
@@ -72,9 +75,14 @@ def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return count_true(covered, offsets)
 
 
+def _symbol_words(words: Spans) -> np.ndarray:
+    edges = np.isin(words.data[[words.starts, words.ends - 1]], list(SYMBOLS))
+    return count_true(edges.any(axis=0), words.offsets)
+
+
 def _variety(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each text's perplexity under the frequencies of its own tokens."""
-    _, counts, bounds = distinct_per_text(tokens.astype(np.int32), offsets)
+    _, counts, bounds = distinct_per_text(tokens, offsets)
     lengths = np.diff(offsets)
     return lengths / np.exp(segment_sums(counts * np.log(counts), bounds) / lengths)
 
@@ -85,7 +93,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     Per row: ``doc_id``; ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, lines
     with a word that equal an earlier one; ``n_repeat_words``, words in a three-word window that occurs twice or more;
     ``base_failed``, for too few or too many repeated words; ``kept``; ``perplexity``, the ends of its band, and the
-    ``variety`` of its tokens, which may stand in for the perplexity at the lower end.
+    ``variety`` of its tokens, which may stand in for the perplexity at the lower end. As a text's length bounds its
+    variety, it also suffices to come within ``ratio`` of that length or of the usual variety, unless the band is fixed.
 
     Null and empty texts have no words and fail. Null is a language like any other, and the only document of a language
     lies within its band. Repeated rows and rows without an id are judged like all others. A band includes its ends.
@@ -110,15 +119,18 @@ def _digest() -> Column:
 def _assess(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> DataFrame:
     measured = settle(_measure(docs, model or KneserNey.train(docs, leave_one_out=True), rules.broadcast_ngrams))
     lower, upper = F.col("lower"), F.col("upper")
+    varied = F.least(lower, F.least("usual_variety", "n_words") / rules.ratio)
     for lang, (lowest, highest) in rules.bands.items():
         lower = F.when(F.col("lang").eqNullSafe(lang), float(lowest)).otherwise(lower)
         upper = F.when(F.col("lang").eqNullSafe(lang), float(highest)).otherwise(upper)
+        varied = F.when(F.col("lang").eqNullSafe(lang), float(lowest)).otherwise(varied)
     failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
-    within = (F.greatest("perplexity", "variety") >= lower) & (F.col("perplexity") <= upper)
+    prose = F.expr(f"100 * symbol_words <= {rules.max_symbol_percent} * n_words")
+    within = ((F.col("perplexity") >= lower) | (F.col("variety") >= varied)) & (F.col("perplexity") <= upper)
     return measured.join(F.broadcast(_bands(measured, rules)), "language", "left").select(
         *("doc_id", *COUNTS),
         failed.alias("base_failed"),
-        (~failed & F.coalesce(within, F.lit(True))).alias("kept"),
+        (~failed & prose & F.coalesce(within, F.lit(True))).alias("kept"),
         *("perplexity", lower.alias("min_perplexity"), upper.alias("max_perplexity"), "variety", "digest"),
     )
 
@@ -128,13 +140,14 @@ def _measure(docs: DataFrame, model: KneserNey, head_size: int) -> DataFrame:
 
     def read(langs: pa.Array, texts: pa.Array):
         words = split_words(texts)
-        hashes = words.hashes()
-        languages, grams, offsets = shared.value.read(words, hashes, langs)
-        variety = _variety(grams % shared.value.vocabulary.base, offsets)
-        columns = [languages, floors[languages], variety, *text_counts(texts, words, hashes)]
-        return columns, *shared.value.keys(languages, grams, offsets)
-
-    schema = "language long, floor double, variety double, " + ", ".join(f"{name} long" for name in COUNTS)
+        hashes, languages = words.hashes(), shared.value.numbers(langs)
+        grams, offsets = shared.value.grams(hashes, words.offsets, languages)
+        variety = _variety(grams[-1], offsets)
+        columns = [languages, floors[languages], variety, _symbol_words(words), *text_counts(texts, words, hashes)]
+        return columns, *shared.value.keys(grams, offsets)
+
+    counts = ", ".join(f"{name} long" for name in ("symbol_words", *COUNTS))
+    schema = f"language long, floor double, variety double, {counts}"
     rows = docs.select("doc_id", "lang", "text", _digest())
     table = SplitTable(model.weights, head_size)
     scored = table.totals(rows, ["doc_id", "lang", "digest"], ["lang", text_of()], read, schema, _BATCH_BYTES)
@@ -142,9 +155,14 @@ def _measure(docs: DataFrame, model: KneserNey, head_size: int) -> DataFrame:
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """``lower`` and ``upper`` for each of the model's at most 256 languages, from all documents that have a word."""
-    rounded = F.expr(f"round({_STEPS} * ln(perplexity)) / {_STEPS} AS value")
-    histogram = measured.where("n_words > 0").groupBy("language", rounded).count()
-    quartiles = histogram.groupBy("language").agg(F.expr("percentile(value, array(0.25, 0.5, 0.75), count) AS q"))
+    """``lower``, ``upper`` and ``usual_variety`` for each language, from all documents that have a word."""
+    texts = measured.where("n_words > 0")
     reach = f"greatest({rules.fence} * least(q[1] - q[0], q[2] - q[1]), ln({rules.ratio}))"
-    return quartiles.selectExpr("language", f"exp(q[1] - {reach}) AS lower", f"exp(q[1] + {reach}) AS upper")
+    ends = f"exp(q[1] - {reach}) AS lower", f"exp(q[1] + {reach}) AS upper"
+    varieties = _log_quartiles(texts, "variety").selectExpr("language", "exp(q[1]) AS usual_variety")
+    return _log_quartiles(texts, "perplexity").selectExpr("language", *ends).join(varieties, "language")
+
+
+def _log_quartiles(texts: DataFrame, column: str) -> DataFrame:
+    histogram = texts.groupBy("language", F.expr(f"round({_STEPS} * ln({column})) / {_STEPS} AS value")).count()
+    return histogram.groupBy("language").agg(F.expr("percentile(value, array(0.25, 0.5, 0.75), count) AS q"))

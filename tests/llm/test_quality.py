@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 from copy import copy
 from itertools import chain
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from taktline.llm.kneser_ney import START, KneserNey, discounts_for
+from taktline.llm.kneser_ney import KneserNey, discounts_for
 from taktline.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality, text_counts
 from taktline.llm.queries import quality_verdicts, read_table
 from taktline.llm.words import split_words
@@ -27,10 +28,10 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 class TextbookModel:
-    """Interpolated modified Kneser-Ney by its recursive definition. All unknown words here have one shape."""
+    """Interpolated modified Kneser-Ney by its recursive definition. Every word is a token of its own."""
 
-    def __init__(self, texts: list[str], min_count: int):
-        self.known = {word for word, count in Counter(" ".join(texts).split()).items() if count >= min_count}
+    def __init__(self, texts: list[str]):
+        self.tokens = {*" ".join(texts).split(), "</s>", "<unk>"}
         self.recount(Counter(gram for text in texts for gram in self.grams(text)))
         rare = {order: [list(counts.values()).count(k) for k in (1, 2, 3, 4)] for order, counts in self.counts.items()}
         self.discounts = {order: [0, *discounts_for(*rare[order])] for order in rare}
@@ -43,11 +44,11 @@ class TextbookModel:
             self.followers[gram[:-1]].append(count)
 
     def grams(self, text: str) -> list[tuple]:
-        tokens = ["<s>", "<s>", *(word if word in self.known else "<unk>" for word in text.split()), "</s>"]
+        tokens = ["<s>", "<s>", *text.split(), "</s>"]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, gram: tuple) -> float:
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.known) + START)
+        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / len(self.tokens)
         count, others, discounts = self.counts[len(gram)][gram], self.followers[gram[:-1]], self.discounts[len(gram)]
         freed = sum(discounts[min(other, 3)] for other in others)
         return (count - discounts[min(count, 3)] + freed * lower) / sum(others) if others else lower
@@ -76,11 +77,11 @@ def test_perplexities_are_the_textbook_ones_whatever_part_is_broadcast(spark, li
     languages = {"xx": Language(), None: Language("ba de fi go hu", seed=1)}
     texts = {lang: [language.text(length) for length in range(0, 120, 2)] for lang, language in languages.items()}
     rows = [(0, text, lang, None) for lang in texts for text in texts[lang]]
-    model = KneserNey.train(table(spark, rows), min_count=3)
+    model = KneserNey.train(table(spark, rows))
 
     rows += [(0, language.text(40), lang, None) for lang in languages for language in languages.values()]
     docs = table(spark, [(number, *row[1:]) for number, row in enumerate(rows)])
-    textbook = {lang: TextbookModel(texts[lang], min_count=3) for lang in texts}
+    textbook = {lang: TextbookModel(texts[lang]) for lang in texts}
     wanted = [textbook[lang].perplexity(text) for _, text, lang, _ in rows]
     for size in (100, 2**20):
         found = rows_of(assess_quality(docs, QualityRules(broadcast_ngrams=size), model), "doc_id", "perplexity")
@@ -90,7 +91,7 @@ def test_perplexities_are_the_textbook_ones_whatever_part_is_broadcast(spark, li
 def test_leaving_one_out_equals_counting_anew_without_each_token(spark):
     language = Language()
     texts = [language.text(30) for _ in range(20)]
-    textbook = TextbookModel(texts, min_count=5)
+    textbook = TextbookModel(texts)
     wanted = [
         math.exp(-np.log([textbook.without_itself(gram) for gram in textbook.grams(text)]).mean()) for text in texts
     ]
@@ -103,17 +104,40 @@ def test_both_ends_of_a_band_reject_and_each_language_has_its_own(spark):
     phrases = [" ".join(rigid.words[start : start + 8]) for start in range(0, 160, 8)]
     rows = [(n, free.text(120), "free", "prose") for n in range(200)]
     rows += [(200 + n, " ".join(rigid.random.sample(phrases, 10)), "rigid", "prose") for n in range(200)]
-    # Made-up junk: a language's words in no order, and words that are buried in symbols.
+    # Made-up junk: a language's words in no order, words that are buried in symbols, and the same few words.
     rows.append((400, " ".join(rigid.random.sample(rigid.words[:160], 80)), "rigid", "scrambled"))
     rows += [(401 + n, " ".join(f"{word}$$$" for word in free.draw(80)), "free", "symbols") for n in range(5)]
+    rows.append((406, " ".join(free.random.choices(free.words[:9], k=80)), "free", "loop"))
     docs = table(spark, rows + [(500 + n, rows[0][1], "free", "prose") for n in range(30)])
     model = KneserNey.train(docs, leave_one_out=True)
-    rejected = assess_quality(docs, model=model).where("NOT kept").selectExpr("doc_id", "perplexity > max_perplexity")
-    assert rows_of(rejected) == [(400, True), *((401 + n, False) for n in range(5))]
+    rejected = assess_quality(docs, model=model).where("NOT kept")
+    ends = "perplexity < min_perplexity", "perplexity > max_perplexity"
+    scrambled, *buried, loop = rows_of(rejected.selectExpr("doc_id", "base_failed", *ends))
+    assert (scrambled, loop) == ((400, False, False, True), (406, False, True, False))
+    assert [row[:3] for row in buried] == [(401 + n, False, False) for n in range(5)]
     widened = drop_low_quality(docs, QualityRules(bands={"rigid": (0, 1e9)}), model)
     assert Counter(rows_of(widened, "source")) == {("prose",): 430, ("scrambled",): 1}
 
 
+def test_garbled_words_raise_the_perplexity_until_the_text_goes(spark):
+    language = Language()
+    others = [language.text(200) for _ in range(300)]
+    # Made-up corruption: ever more of a text's words give way to random letters.
+    noise = [["".join(language.random.choices(ascii_lowercase, k=7)) for _ in range(n)] for n in (0, 60, 100, 140)]
+    texts = [" ".join(garbled + language.draw(200 - len(garbled))) for garbled in noise]
+    verdicts = assess_quality(documents(spark, texts + others))
+    _, perplexities, kept = zip(*rows_of(verdicts, "doc_id", "perplexity", "kept"))
+    assert perplexities[0] < perplexities[1] < perplexities[2] < perplexities[3]
+    assert kept[0] and not kept[3] and all(kept[4:])
+
+
+def test_tables_go_even_where_the_model_has_learnt_them(spark):
+    language = Language()
+    # Made-up junk: words between bars.
+    texts = [language.text(150) for _ in range(60)] + [" | ".join(language.draw(150)) for _ in range(30)]
+    assert rows_of(drop_low_quality(documents(spark, texts)), "doc_id") == [(n,) for n in range(60)]
+
+
 def test_odd_rows_are_judged_one_by_one(spark, like_a_cluster):
     good = Language().text(90)
     rows = [(number, text, None, None) for number, text in enumerate(ODD_TEXTS)]
