@@ -25,6 +25,8 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Quartiles are taken from log perplexities rounded to this many steps per unit, which bounds their histogram.
 _STEPS = 1000
+# Fewer original texts than this are taken for strays in a language of set phrases.
+_FEWEST_ORIGINALS = 8
 # Every word becomes three keys, each of which is looked up.
 _BATCH_BYTES = 2**19
 
@@ -154,9 +156,22 @@ def _measure(docs: DataFrame, model: KneserNey, head_size: int) -> DataFrame:
     return scored.withColumn("perplexity", F.expr("exp(-floor - weight / (n_words + 1))")).drop("floor", "weight")
 
 
+def _band_setters(measured: DataFrame) -> DataFrame:
+    """The distinct texts with a word that the model does not know by heart, so that no group of copies sets a band.
+
+    It knows a text by heart if it predicts it better than the text's own word frequencies do. That is so for exact and
+    near copies. Where it is so for all but a few strays, it is usual for the language, and all distinct texts count.
+    """
+    measures = (F.min(name).alias(name) for name in ("perplexity", "variety"))
+    texts = measured.where("n_words > 0").groupBy("language", "digest").agg(*measures)
+    original = F.col("perplexity") >= F.col("variety")
+    languages = texts.groupBy("language").agg((F.count_if(original) < _FEWEST_ORIGINALS).alias("formulaic"))
+    return texts.join(F.broadcast(languages), "language").where(original | F.col("formulaic"))
+
+
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """``lower``, ``upper`` and ``usual_variety`` for each language, from all documents that have a word."""
-    texts = measured.where("n_words > 0")
+    """``lower``, ``upper`` and ``usual_variety`` for each language."""
+    texts = settle(_band_setters(measured))
     reach = f"greatest({rules.fence} * least(q[1] - q[0], q[2] - q[1]), ln({rules.ratio}))"
     ends = f"exp(q[1] - {reach}) AS lower", f"exp(q[1] + {reach}) AS upper"
     varieties = _log_quartiles(texts, "variety").selectExpr("language", "exp(q[1]) AS usual_variety")

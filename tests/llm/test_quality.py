@@ -138,6 +138,16 @@ def test_tables_go_even_where_the_model_has_learnt_them(spark):
     assert rows_of(drop_low_quality(documents(spark, texts)), "doc_id") == [(n,) for n in range(60)]
 
 
+@pytest.mark.parametrize("edits", [0, 3], ids=["exact", "near"])
+def test_a_third_of_all_rows_being_copies_does_not_move_the_band(spark, edits):
+    small, large = Language(), Language("ba de fi go hu", seed=1)
+    copied = small.text(150)
+    texts = [(small.text(150), "small") for _ in range(50)] + [(large.text(150), "large") for _ in range(250)]
+    texts += [(small.edited(copied, edits), "small") for _ in range(150)]
+    docs = table(spark, [(number, text, lang, None) for number, (text, lang) in enumerate(texts)])
+    assert Counter(rows_of(drop_low_quality(docs), "lang")) == {("small",): 200, ("large",): 250}
+
+
 def test_odd_rows_are_judged_one_by_one(spark, like_a_cluster):
     good = Language().text(90)
     rows = [(number, text, None, None) for number, text in enumerate(ODD_TEXTS)]
