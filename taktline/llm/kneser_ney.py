@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.llm.arrays import chain, offsets_of, ranges
-from taktline.llm.hash_tables import TAGS
 from taktline.llm.tasks import Columns, map_batches, scratch_tables, settle, text_of
 from taktline.llm.words import split_words
 
@@ -87,8 +86,7 @@ class KneserNey:
         """
         if not 1 <= order < 64:
             raise ValueError("the order must lie between 1 and 63")
-        largest = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TAGS - 1)
-        reader = Reader([row.lang for row in largest.collect()], order)
+        reader = Reader(sorted((row.lang for row in docs.select("lang").distinct().collect()), key=repr), order)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:

@@ -148,6 +148,17 @@ def test_a_third_of_all_rows_being_copies_does_not_move_the_band(spark, edits):
     assert Counter(rows_of(drop_low_quality(docs), "lang")) == {("small",): 200, ("large",): 250}
 
 
+def test_each_of_hundreds_of_languages_has_its_own_model_and_band(spark):
+    language = Language()
+    texts = [language.text(60) for _ in range(300)]
+    docs = table(spark, [(number, text, f"lang{number}", None) for number, text in enumerate(texts)])
+    verdicts = assess_quality(docs, model=KneserNey.train(docs))
+    found = rows_of(verdicts.selectExpr("doc_id", "perplexity", "sqrt(min_perplexity * max_perplexity)"))
+    _, perplexities, middles = zip(*found)
+    assert perplexities == pytest.approx([TextbookModel([text]).perplexity(text) for text in texts], rel=1e-5)
+    assert middles == pytest.approx(perplexities, rel=1e-3)
+
+
 def test_odd_rows_are_judged_one_by_one(spark, like_a_cluster):
     good = Language().text(90)
     rows = [(number, text, None, None) for number, text in enumerate(ODD_TEXTS)]
