@@ -30,7 +30,6 @@ GRAMS = ((0,), (0, 1), (0, 2))
 _STEM_BYTES = 6
 # Pairs of words are so many that, at full strength, they would let the model learn its examples by heart.
 _PAIR_STRENGTH = 0.25
-_MOST_REPEATS = 4
 _FULL_STRENGTH_WORDS = 100
 _COORDINATE_BITS = 24
 _BIAS = 2**_COORDINATE_BITS
@@ -57,7 +56,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct coordinates, their values, and the offsets. Pairs of words have the odd coordinates.
 
     A value grows with the root of the feature's count and falls with the root of the text's length, so that one hit
-    means less in a book than in a remark.
+    means less in a book than in a remark, while hits at the same density mean the same in both.
     """
     data, bounds = text_bytes(pc.utf8_lower(texts))
     words = spans_where(is_ascii_letter_or_digit(data) | (data > 0x7F), data, bounds)
@@ -73,7 +72,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         filled = filled + np.diff(family)
     coordinates, counts, offsets = distinct_per_text(coordinates, offsets)
     dilution = (_FULL_STRENGTH_WORDS / np.maximum(np.diff(words.offsets), _FULL_STRENGTH_WORDS)).astype(np.float32)
-    values = np.sqrt(np.minimum(counts, _MOST_REPEATS).astype(np.float32) * np.repeat(dilution, np.diff(offsets)))
+    values = np.sqrt(counts.astype(np.float32) * np.repeat(dilution, np.diff(offsets)))
     return coordinates, values * np.array([1, _PAIR_STRENGTH], np.float32).take(coordinates & 1), offsets
 
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from taktline.llm.queries import read_table, toxicity_scores
+from taktline.llm.queries import read_table, toxicity_model, toxicity_scores
 from taktline.llm.toxicity import Ftrl, ToxicityModel, Training
 from tests.llm.corpus import ODD_TEXTS, Language, documents, table, with_clashing_columns
 from tests.support import frame, rows_of
@@ -68,6 +68,20 @@ def test_odd_rows_get_a_score_and_only_toxic_ones_go(spark, model):
     assert scores[rude_at_the_end] > 0.9
 
 
+def test_abuse_at_the_same_density_is_found_at_any_length(spark, sample_dir):
+    data_dir = sample_dir.replace("sf0.001", "sf0.1")
+    labelled = read_table(spark, data_dir, "documents").join(read_table(spark, data_dir, "labels"), "doc_id")
+    polite = rows_of(labelled.where("toxic = 0 AND quality = 1 AND lang = 'en'"), "doc_id", "text")
+    prose, texts = " ".join(text for _, text in polite).split(), []
+    # Made-up abuse: every sixtieth word is rude, as in the labelled documents.
+    rude = ["idiot", "moron", "clown"]
+    for length in (2_000, 20_000, 300_000):
+        texts.append(" ".join(prose[:length]))
+        texts.append(" ".join(prose[n] if n % 60 else rude[n // 60 % 3] for n in range(length)))
+    _, scores = zip(*rows_of(toxicity_model(spark, data_dir).score(documents(spark, texts))))
+    assert [score >= 0.5 for score in scores] == [False, True] * 3, scores
+
+
 def test_the_sample_is_bounded_and_independent_of_partitions(spark):
     texts, labels = zip(*remarks(600, seed=3))
     docs, labelled = documents(spark, texts), frame(spark, enumerate(labels), LABELS)
