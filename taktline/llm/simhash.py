@@ -54,14 +54,16 @@ def table_masks(radius: int, blocks: int) -> list[int]:
     return [(sum(front) + 2**63) % 2**64 - 2**63 for front in combinations(block_masks, blocks - radius)]
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 6, cell_size: int = 256) -> DataFrame:
+def near_fingerprints(prints: DataFrame, radius: int = 8, blocks: int = 10, cell_size: int = 256) -> DataFrame:
     """Find, for each ``doc_id``, all others whose ``fingerprint`` differs in at most ``radius`` bits.
 
     Equal fingerprints form a class, named by its smallest id. Per row, the result adds ``class_id``; ``n_near``, the
     number of other rows within the radius; and, on the row that names a class, ``near_classes``, the ids of all other
     classes within the radius. That list cannot outgrow the Hamming ball. A null fingerprint is near nothing.
 
-    The default tables have fronts of 31 bits or more, which suits billions of documents; take more blocks beyond that.
+    The default radius reaches over nine in ten texts that share three quarters of their five-word shingles; a wider one
+    adds more unrelated texts than copies. Ten blocks make 45 tables with fronts of 12 to 14 bits, so comparisons grow
+    with the square of the classes. More blocks give the same result from more tables with fewer comparisons.
     """
     prints = prints.select("doc_id", "fingerprint")
     members = F.min("doc_id").alias("class_id"), F.count("*").alias("members")

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 import xxhash
 
+from taktline.llm.jaccard import jaccard_join
 from taktline.llm.simhash import fingerprints, near_fingerprints, table_masks
 from tests.llm.corpus import ODD_TEXTS, Language, documents, table, with_clashing_columns
 from tests.support import frame, physical_plan, rows_of
@@ -43,6 +44,16 @@ def test_small_edits_move_few_bits(spark):
     assert max(map(distance, prints, prints[30:])) < 10 < min(map(distance, prints, prints[1:]))
 
 
+def test_the_default_search_finds_the_near_copies_that_the_jaccard_join_links(spark):
+    language = Language()
+    originals = [language.text(200) for _ in range(100)]
+    docs = documents(spark, originals + [language.edited(text, 4) for text in originals])
+    assert jaccard_join(docs).where("n_links = 1").count() == 200
+    near = dict(rows_of(near_fingerprints(fingerprints(docs)), "doc_id", "near_classes"))
+    assert sum(number + 100 in near[number] for number in range(100)) >= 90
+    assert sum(other != number + 100 for number in range(100) for other in near[number]) <= 5
+
+
 @pytest.mark.parametrize(("radius", "blocks", "cell_size"), [(3, 6, 256), (4, 5, 16), (0, 1, 4)])
 def test_the_search_equals_brute_force(spark, like_a_cluster, radius, blocks, cell_size):
     chance = random.Random(radius)
