@@ -60,13 +60,6 @@ class Folder:
             level += "/*"
         return sorted(found)
 
-    def copy_to(self, target: Folder) -> None:
-        """Copy this file to a path where there is none yet."""
-        hadoop, settings = self.spark._jvm.org.apache.hadoop.fs, self.spark._jsc.hadoopConfiguration()
-        source, copy = hadoop.Path(self.path), hadoop.Path(target.path)
-        ends = source.getFileSystem(settings), source, copy.getFileSystem(settings), copy
-        hadoop.FileUtil.copy(*ends, False, False, settings)
-
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._call("makeQualified").toUri().getPath()
@@ -75,6 +68,10 @@ class Folder:
         """The absolute path with scheme and host."""
         return self._call("makeQualified").toString()
 
+    def escaped_uri(self) -> str:
+        """Like ``uri``, with percent escapes for what a strict URI may not hold."""
+        return self._call("makeQualified").toUri().toString()
+
 
 class OwnFolder(Folder):
     """A folder that this run makes under a fresh random name, and that it may therefore discard."""

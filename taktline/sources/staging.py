@@ -8,6 +8,8 @@ A file is known by its path within the staging folder. A sender whose file names
 under others, and list both in a table ``file_names.parquet`` of ``staged_name`` and ``file_name`` in that folder.
 """
 
+import re
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +18,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from taktline.operators.joins import broadcast_if_small
-from taktline.session import materialize, scratch_folder
+from taktline.session import materialize
 from taktline.sources.folder import Folder
 from taktline.sources.plant import read_parquet
 from taktline.sources.schemas import Field, Table
@@ -68,12 +70,17 @@ def hidden_files(staging: Folder, table: Table) -> list[str]:
 
 
 def hidden_text(staging: Folder, names: list[str]) -> DataFrame:
-    """Like ``listed_text`` for hidden files. Spark reads them from copies whose names begin with an extra letter."""
-    copies = Folder(staging.spark, scratch_folder(staging.spark, "unhidden"))
+    """Like ``listed_text`` for hidden files. Tasks read them in place, through visible links in a Hadoop mount table.
+
+    A link is named by its file's path in hexadecimal and by the ending, which tells Spark how the file is compressed.
+    """
+    mounts = uuid.uuid4().hex
+    reader, links = staging.spark.read.option("fs.viewfs.enable.inner.cache", False), []
     for name in names:
-        (staging / name).copy_to(copies / f"x{name.replace('/', '/x')}")
-    original = F.regexp_replace(_path_within(copies), "(^|/)x", "$1")
-    return _scan(staging.spark.read, copies.path if names else [], original)
+        link = name.encode().hex() + re.search(r"(\.\w+)?\Z", name, re.ASCII)[0]
+        reader = reader.option(f"fs.viewfs.mounttable.{mounts}.link./{link}", (staging / name).escaped_uri())
+        links.append(f"viewfs://{mounts}/{link}")
+    return _scan(reader, links, F.expr("string(unhex(substring_index(_metadata.file_name, '.', 1)))"))
 
 
 def receive(text: DataFrame, staging: Folder, table: Table, skip: DataFrame | None = None) -> Delivery:
