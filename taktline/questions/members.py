@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.operators.joins import broadcast_if_small, lookup
+from taktline.operators.joins import broadcast_if_small, shuffled_lookup
 from taktline.operators.ranking import number_rows
+from taktline.operators.stacking import stack
 from taktline.questions.names import ENTITY_COLUMNS, entities
-from taktline.questions.requests import DailyWork, answer
+from taktline.questions.requests import DailyWork, answer, meet_questions
 from taktline.questions.vocabulary import MEASURES
 from taktline.session import materialize
 from taktline.sources.plant import Plant
 
 # Questions that agree in these columns have the same members in the same order.
 FINDING = ["question", "metric", "sign", "cutoff"]
+_OF_EVERYONE = "question.breakdown <=> 'employee' AND question.employee_id IS NULL"
 _PAGE = 1000
 
 
@@ -26,18 +28,29 @@ def ranked_members(posed: DataFrame, plant: Plant, work: DailyWork) -> DataFrame
         F.coalesce(*(F.when(F.col("metric") == name, getattr(of.figure, form)) for name, of in MEASURES.items()))
         for form in ("value", "rounded")
     )
-    is_member = F.expr("entity_kind = question.breakdown AND entity_id = member")
+    figures = answer(posed, work, needs_bikes="metric IN ('bikes_completed', 'bikes_per_day')")
     members = (
-        answer(posed, work, needs_bikes="metric IN ('bikes_completed', 'bikes_per_day')")
-        .join(posed.select(*FINDING).distinct(), "question")
+        meet_questions(posed.select(*FINDING).distinct(), figures, ["question"], _OF_EVERYONE)
         .withColumn("shift_minutes", F.lit(plant.line.shift_minutes))
         .select(*FINDING, "member", value.alias("value"), shown.alias("shown"))
         .where("value IS NOT NULL AND coalesce(value < cutoff.below, true) AND coalesce(value > cutoff.above, true)")
-        .join(broadcast_if_small(entities(plant)), is_member, "left")
+    )
+    named = _with_names(materialize(members), plant)
+    return materialize(number_rows(named, [F.expr("sign * value + 0"), "member"], FINDING, "place"))
+
+
+def _with_names(members: DataFrame, plant: Plant) -> DataFrame:
+    """Add each entity's ``name`` and drop the unknown ones. Only lists of employees meet the roster."""
+    of_people = F.expr("question.breakdown <=> 'employee'")
+    roster = entities(plant, ["employee"]).selectExpr("entity_id AS member", "name")
+    is_member = F.expr("entity_kind = question.breakdown AND entity_id = member")
+    others = (
+        members.where(~of_people)
+        .join(broadcast_if_small(entities(plant, ["task", "department"])), is_member, "left")
         .where(f"entity_id IS NOT NULL OR coalesce(question.breakdown NOT IN {tuple(ENTITY_COLUMNS)}, true)")
         .drop("entity_kind", "entity_id")
     )
-    return materialize(number_rows(materialize(members), [F.expr("sign * value + 0"), "member"], FINDING, "place"))
+    return stack([others, members.where(of_people).join(roster.hint("merge"), "member")])
 
 
 def members_asked_for(posed: DataFrame, members: DataFrame) -> DataFrame:
@@ -46,8 +59,8 @@ def members_asked_for(posed: DataFrame, members: DataFrame) -> DataFrame:
     They are handed out in pages, so that neither a long list nor a popular question makes a large task.
     """
     lengths, salt = members.groupBy(*FINDING).agg(F.max("place").alias("length")), F.col("conversation_id")
-    pages = lookup(posed, lengths, FINDING, salt=salt).withColumn(
+    pages = shuffled_lookup(posed, lengths, FINDING, salt=salt).withColumn(
         "page", F.expr(f"explode(sequence(0, (least(places, length) - 1) div {_PAGE}))")
     )
     paged = members.withColumn("page", F.expr(f"(place - 1) div {_PAGE}"))
-    return lookup(pages, paged, [*FINDING, "page"], salt=salt).where("place <= least(places, length)")
+    return shuffled_lookup(pages, paged, [*FINDING, "page"], salt=salt).where("place <= least(places, length)")

@@ -118,6 +118,17 @@ def _cells(questions: DataFrame, about_bikes: DataFrame, work: DailyWork) -> Dat
     return cells.withColumns({"scope": F.struct("task_id", "crew"), "month": period_start("month")})
 
 
+def meet_questions(asked: DataFrame, rows: DataFrame, key: list[str], of_everyone: str) -> DataFrame:
+    """Join what is ``asked`` to rows with a ``member``. Keys that meet ``of_everyone`` are cut into slices.
+
+    Neither side is broadcast: questions compress so well that Spark would take millions of them for a small table.
+    """
+    slices = f"if({of_everyone}, {useful_partitions(rows.sparkSession)}, 1)"
+    repeated = asked.withColumn("slice", F.expr(f"explode(sequence(0, {slices} - 1))"))
+    sliced = rows.withColumn("slice", F.expr(f"pmod(hash(member), {slices})"))
+    return repeated.hint("merge").join(sliced, [*key, "slice"]).drop("slice")
+
+
 def answer(posed: DataFrame, work: DailyWork, needs_bikes: str = "true") -> DataFrame:
     """Figures per distinct ``question`` that selects rows and ``member`` of its breakdown.
 
@@ -126,18 +137,17 @@ def answer(posed: DataFrame, work: DailyWork, needs_bikes: str = "true") -> Data
     """
     posed = posed.where("question.first_day <= question.last_day")
     questions, about_bikes = (rows.select("question", "question.*") for rows in (posed, posed.where(needs_bikes)))
-    # A month of every employee's days would be too much for one task, so such a breakdown is answered in slices.
-    slices = f"if(scope.crew.entity <=> 'employee', {useful_partitions(posed.sparkSession)}, 1)"
     probes = (
         questions.distinct()
         .selectExpr("question", f"struct(task_id, struct(employee_id, dept_id, {_BY_ENTITY}) AS crew) AS scope")
         .withColumn("month", months_of("question"))
-        .withColumn("slice", F.expr(f"explode(sequence(0, {slices} - 1))"))
     )
-    cells = _cells(questions, about_bikes, work).withColumn("slice", F.expr(f"pmod(hash(member), {slices})"))
+    cells = _cells(questions, about_bikes, work)
+    # A month of every employee's days would be too much for one task.
+    of_everyone = "scope.crew.entity <=> 'employee' AND scope.crew.employee_id IS NULL"
     stretch = F.coalesce(*(F.when(F.col("question.breakdown") == grain, period_start(grain)) for grain in GRAINS))
     selected = (
-        probes.join(cells, ["scope", "month", "slice"])
+        meet_questions(probes, cells, ["scope", "month"], of_everyone)
         .where("task_date BETWEEN question.first_day AND question.last_day")
         .withColumn("stretch", stretch)
     )

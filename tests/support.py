@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import date
@@ -10,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from taktline.sources.plant import Plant
 from taktline.sources.schemas import SCHEMAS
@@ -35,6 +36,25 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def watch_writes(monkeypatch) -> list[DataFrame]:
+    """A list that gathers every result that is written as Parquet from now on."""
+    written, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return written
+
+
+def broadcast_columns(*results: DataFrame) -> set[str]:
+    """The names of all columns that the plans of the results broadcast."""
+    nodes = (node for result in results for node in physical_plan(result).split("\n\n"))
+    sent = " ".join(node for node in nodes if re.match(r"\(\d+\) BroadcastExchange", node))
+    return set(re.findall(r"(\w+)#\d+", sent))
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -10,7 +10,7 @@ from taktline.questions.english import converse
 from taktline.questions.set_forms import answer_rows, read_set_forms, report_rows
 from taktline.reports import departments, process, production, workforce
 from taktline.semantic.query import metric_query
-from tests.support import frame, log_row, plant_of, rows_of
+from tests.support import broadcast_columns, frame, log_row, plant_of, rows_of, watch_writes
 
 ASKED_ON = date(2023, 7, 10)
 
@@ -72,6 +72,13 @@ def test_lists_of_any_length_are_whole_and_ties_go_to_the_smaller_id(spark, like
     assert rows == [(turn, n, badge, tasks[badge]) for turn in lists for n, badge in enumerate(lists[turn], start=1)]
 
 
+def test_neither_questions_nor_members_are_broadcast_however_small_their_files(spark, odd_plant, monkeypatch):
+    written = watch_writes(monkeypatch)
+    rows = answer_rows(conversation(spark, "Which employees have task count above 0?"), odd_plant)
+    assert not {"question", "member"} & broadcast_columns(rows, *written)
+    assert not rows.isEmpty()
+
+
 def test_a_breakdown_has_the_figures_of_the_metric_query(spark, plant):
     talk = conversation(
         spark, "What was the average duration for department GEAR last month?", "Break that down by task."
