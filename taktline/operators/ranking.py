@@ -41,9 +41,11 @@ def top_and_bottom(
     return stack_labelled("end", ends)
 
 
-def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "rank") -> DataFrame:
-    """Number the rows of groups of any size from 1."""
-    return running(rows.withColumn(name, F.lit(1).cast("bigint")), [name], F.sum, order, within)
+def number_rows(
+    rows: DataFrame, order: Order, within: Sequence[str] = (), name: str = "rank", step: str = "1"
+) -> DataFrame:
+    """Number the rows of groups of any size from 1. A row that also stands for some before it has a larger ``step``."""
+    return running(rows.withColumn(name, F.expr(step).cast("bigint")), [name], F.sum, order, within)
 
 
 def rank_with_ties(rows: DataFrame, metric: str, within: Sequence[str] = (), name: str = "rank") -> DataFrame:

@@ -4,36 +4,51 @@ Every figure comes from the same batch jobs that answer requests in fields. A re
 dates that it used, and no question can change a table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.forecasting.runs import trend
-from taktline.operators.joins import broadcast_if_small, lookup
+from taktline.operators.joins import broadcast_if_small, lookup, shuffled_lookup
 from taktline.operators.stacking import stack
 from taktline.questions import wording
 from taktline.questions.extremes import judge_questions, logged_span
 from taktline.questions.forecasts import answer_forecast_requests, forecast_from_log
 from taktline.questions.interpret import STEP, interpret
-from taktline.questions.members import FINDING, members_asked_for, ranked_members
+from taktline.questions.lists import FINDING
+from taktline.questions.members import members_asked_for, ranked_members
 from taktline.questions.names import ENTITY_COLUMNS, entities, with_entity_names
 from taktline.questions.report_figures import ASKED, HEADLINES, TIMELESS, report_figures
 from taktline.questions.requests import DailyWork, question, with_dates
 from taktline.questions.vocabulary import MEASURES
-from taktline.session import concurrently, materialize
+from taktline.session import FREE_SHUFFLES, concurrently, materialize, session_settings
 from taktline.sources.plant import Plant
 
 _READING = ["metric", "period_name", *ENTITY_COLUMNS.values(), "breakdown", "report"]
+_TURN_AND_PART = ["conversation_id", "step.*"]
 
 
-class Answers(NamedTuple):
+@dataclass(frozen=True)
+class Answers:
     replies: DataFrame
     """One row per question, or per ``part`` of a double one: what was read, the leading figure and the ``answer``."""
-    rows: DataFrame
-    """Every member of the lists and every subject of the reports that the replies speak of."""
+    _list_rows: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Every member of the lists and every subject of the reports that the replies speak of.
+
+        They can outnumber the log's rows, so they are only stored on first use.
+        """
+        return self._list_rows()
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.replies, self.rows))
 
 
 def _field(key: str, table: Mapping[str, NamedTuple], field: str) -> Column:
@@ -70,7 +85,7 @@ def _findings(members: DataFrame) -> DataFrame:
         F.expr(f"sort_array(collect_list(if(place <= {wording.SPOKEN_PLACES}, {entry}, NULL))) AS leaders"),
         F.expr(f"min({entry}) AS first"),
         F.expr(f"max({entry}) AS trailer"),
-        F.count("*").alias("compared"),
+        F.max("place").alias("compared"),
         F.min_by("shown", "member").alias("opening"),
         F.max_by("shown", "member").alias("closing"),
         trend("value", day).alias("direction"),
@@ -143,38 +158,53 @@ def _with_winners(waiting: DataFrame, found: DataFrame) -> DataFrame:
     return waiting
 
 
-def _settle_lists(steps: DataFrame, plant: Plant, work: DailyWork) -> tuple[DataFrame, DataFrame]:
-    """The steps with their findings, and the members that each asked for.
+def _settle_lists(steps: DataFrame, plant: Plant, work: DailyWork) -> DataFrame:
+    """The steps with their findings.
 
     All conversations advance together. Follow-ups on the winner of an earlier ranking take a further pass, which reads
     the stored work and not the log.
     """
     sources = ", ".join(f"{column}_from" for column in ENTITY_COLUMNS.values())
     awaits = F.expr(f"route IN ('history', 'report', 'forecast') AND coalesce({sources}) IS NOT NULL")
-    found, rows = [], []
+    found = []
     while True:
         ready = steps.where(~awaits).withColumn("question", F.when(F.col("route") == "history", question()))
-        members = ranked_members(ready, plant, work)
-        found.append(lookup(ready, materialize(_findings(members)), FINDING, "left"))
-        rows.append(members_asked_for(ready.where("breakdown IS NOT NULL").select(*STEP, *FINDING, "places"), members))
+        members = ranked_members(ready.withColumn("places", F.lit(wording.SPOKEN_PLACES)), plant, work)
+        findings = materialize(_findings(members))
+        found.append(materialize(shuffled_lookup(ready, findings, FINDING, "left", F.col("conversation_id"))))
         if steps.where(awaits).isEmpty():
-            return materialize(stack(found)), stack(rows)
+            return stack(found)
         steps = materialize(_with_winners(steps.where(awaits), found[-1]))
 
 
+def _rows(steps: DataFrame, subjects: DataFrame, plant: Plant, work: DailyWork) -> DataFrame:
+    lists = steps.where("breakdown IS NOT NULL").select(*STEP, *FINDING, "places")
+    members = members_asked_for(lists, ranked_members(lists, plant, work))
+    rows = (
+        members.selectExpr(*STEP, "member AS member_id", "name", "shown AS metric_value", "place AS member_rank"),
+        subjects.selectExpr(*STEP, "subject AS member_id", "subject_name AS name", "figure AS metric_value"),
+    )
+    return stack(rows).selectExpr(*_TURN_AND_PART, "member_id", "name AS member_name", "metric_value", "member_rank")
+
+
 def converse(questions: DataFrame, plant: Plant, as_of: date | None = None) -> Answers:
     """Reply to each ``(conversation_id, turn, asked_at, question)``. ``as_of`` is the date for ages.
 
     Any ``status`` but ``answered`` says why there is no figure; with ``see_report``, ``report`` names the one to run.
     A forecast comes from the run that was newest at the time, or from the log if that does not cover the period.
     """
+    with session_settings(questions.sparkSession, FREE_SHUFFLES):
+        return _converse(questions, plant, as_of)
+
+
+def _converse(questions: DataFrame, plant: Plant, as_of: date | None) -> Answers:
     spark, logged = questions.sparkSession, logged_span(plant)
     dated = with_dates(interpret(questions, plant), plant)
     steps = materialize(_with_trend_breakdown(dated).withColumn("sign", _sign()))
     spans = "min(dates.first_day)", "max(dates.last_day)", "any(asks_unusual)"
     *asked, needs_history = steps.where("route IN ('history', 'report')").selectExpr(*spans).first()
     work = DailyWork.of(plant).stored(F.col("task_date").between(*(logged if needs_history else asked)))
-    steps, members = _settle_lists(steps, plant, work)
+    steps = _settle_lists(steps, plant, work)
 
     past, reports, ahead = (steps.where(F.col("route") == route) for route in ("history", "report", "forecast"))
     is_asked_about = "coalesce(dept_id = subject, true)"
@@ -191,12 +221,8 @@ def converse(questions: DataFrame, plant: Plant, as_of: date | None = None) -> A
         .withColumn("status", F.expr("coalesce(status, if(route = 'forecast', 'no_data', route))"))
         .withColumn("report", F.coalesce(_field("report", HEADLINES, "source"), "report"))
     )
-    rows = (
-        members.selectExpr(*STEP, "member AS member_id", "name", "shown AS metric_value", "place AS member_rank"),
-        subjects.selectExpr(*STEP, "subject AS member_id", "subject_name AS name", "figure AS metric_value"),
-    )
-    step, spoken = ("conversation_id", "step.*"), f"{wording.final_answer()} AS answer"
+    spoken = f"{wording.final_answer()} AS answer"
     return Answers(
-        replies.selectExpr(*step, "text AS question", "status", *_READING, "subject", "value", spoken),
-        stack(rows).selectExpr(*step, "member_id", "name AS member_name", "metric_value", "member_rank"),
+        replies.selectExpr(*_TURN_AND_PART, "text AS question", "status", *_READING, "subject", "value", spoken),
+        partial(_rows, steps, subjects, plant, work),
     )

@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from taktline.operators.joins import broadcast_if_small, shuffled_lookup
 from taktline.operators.ranking import number_rows
 from taktline.operators.stacking import stack
+from taktline.questions.lists import FINDING, STANDING, listed_members
 from taktline.questions.names import ENTITY_COLUMNS, entities
-from taktline.questions.requests import DailyWork, answer, meet_questions
-from taktline.questions.vocabulary import MEASURES
+from taktline.questions.requests import DailyWork
 from taktline.session import materialize
 from taktline.sources.plant import Plant
 
-# Questions that agree in these columns have the same members in the same order.
-FINDING = ["question", "metric", "sign", "cutoff"]
-_OF_EVERYONE = "question.breakdown <=> 'employee' AND question.employee_id IS NULL"
 _PAGE = 1000
 
 
@@ -22,21 +19,11 @@ def ranked_members(posed: DataFrame, plant: Plant, work: DailyWork) -> DataFrame
     """Per ``FINDING``: each known ``member`` beyond the ``cutoff``, with ``name``, ``value``, ``shown`` and ``place``.
 
     Places follow the unrounded value, lowest first if ``sign`` is 1, and then the id. A plain figure is one null
-    member.
+    member. Where only so many ``places`` of employees are asked for, those between them and the last may have no row;
+    every place is that in the whole list.
     """
-    value, shown = (
-        F.coalesce(*(F.when(F.col("metric") == name, getattr(of.figure, form)) for name, of in MEASURES.items()))
-        for form in ("value", "rounded")
-    )
-    figures = answer(posed, work, needs_bikes="metric IN ('bikes_completed', 'bikes_per_day')")
-    members = (
-        meet_questions(posed.select(*FINDING).distinct(), figures, ["question"], _OF_EVERYONE)
-        .withColumn("shift_minutes", F.lit(plant.line.shift_minutes))
-        .select(*FINDING, "member", value.alias("value"), shown.alias("shown"))
-        .where("value IS NOT NULL AND coalesce(value < cutoff.below, true) AND coalesce(value > cutoff.above, true)")
-    )
-    named = _with_names(materialize(members), plant)
-    return materialize(number_rows(named, [F.expr("sign * value + 0"), "member"], FINDING, "place"))
+    members = _with_names(listed_members(posed, plant, work), plant)
+    return materialize(number_rows(members, [F.expr(STANDING), "member"], FINDING, "place", "step").drop("step"))
 
 
 def _with_names(members: DataFrame, plant: Plant) -> DataFrame:

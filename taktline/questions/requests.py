@@ -27,7 +27,10 @@ _BY_ENTITY = f"if(breakdown IN {tuple(ENTITY_COLUMNS)}, breakdown, NULL) AS enti
 
 
 class DailyWork(NamedTuple):
-    """All that answers need of the log: ``tallies`` per task, employee and date, and the ``completions`` of bikes."""
+    """All that answers need of the log: ``tallies`` per task, employee and date, and the ``completions`` of bikes.
+
+    Bikes that were completed by the same people on the same dates share one ``history``, with their number.
+    """
 
     tallies: DataFrame
     completions: DataFrame
@@ -36,7 +39,14 @@ class DailyWork(NamedTuple):
     @classmethod
     def of(cls, plant: Plant) -> DailyWork:
         key = ("task_id", "employee_id", "task_date")
-        completions = completed_units(plant).select(*key, "bike_unit_id")
+        completions = (
+            completed_units(plant)
+            .groupBy("bike_unit_id", "task_id")
+            .agg(F.expr("sort_array(collect_set(struct(employee_id, task_date))) AS history"))
+            .groupBy("task_id", "history")
+            .agg(F.count("*").alias("bikes"))
+            .select("*", F.inline("history"))
+        )
         return cls(tally(plant.log, *key), completions, staff(plant).select("employee_id", "dept_id"))
 
     def stored(self, dates: Column) -> DailyWork:
@@ -91,12 +101,33 @@ def _for_each_crew(rows: DataFrame, people: DataFrame, questions: DataFrame) ->
     )
 
 
-def _cells(questions: DataFrame, about_bikes: DataFrame, work: DailyWork) -> DataFrame:
-    """Tallies and completed bikes per ``scope`` (a task or null for all, and a crew), member and date.
+def counted_bikes(completions: DataFrame, *scope: str) -> DataFrame:
+    """The completed ``bikes`` per scope, ``task_date`` and ``previous_date``.
 
     Distinct bikes do not add up over days. So a bike's completions are counted together with the date of its previous
     one in the same scope: in any range of dates, exactly one of them has no predecessor inside the range.
     """
+    return (
+        completions.groupBy("history", "bikes", *scope)
+        .agg(F.sort_array(F.collect_set("task_date")).alias("dates"))
+        .selectExpr("*", "posexplode(dates) AS (nth, task_date)")
+        .groupBy(*scope, "task_date", F.expr("get(dates, nth - 1) AS previous_date"))
+        .agg(F.sum("bikes").alias("bikes"))
+    )
+
+
+def add_up_days(cells: DataFrame, first_day: str, *keys: Column | str) -> DataFrame:
+    """The figures of ``answer`` for each group of daily cells, whose range of dates begins on ``first_day``."""
+    counts = [
+        "count(tasks_logged) AS days",
+        f"sum(if(bikes IS NULL OR previous_date >= {first_day}, 0, bikes)) AS bikes_completed",
+        "sum(coalesce(bikes, 0)) AS daily_bikes",
+    ]
+    return roll_up(cells, *keys, also=counts)
+
+
+def _cells(questions: DataFrame, about_bikes: DataFrame, work: DailyWork) -> DataFrame:
+    """Tallies and completed bikes per ``scope`` (a task or null for all, and a crew), member and date."""
     named = questions.selectExpr("employee_id", "true AS named").where("employee_id IS NOT NULL")
     people = materialize(
         stack([work.staff, named])
@@ -105,14 +136,7 @@ def _cells(questions: DataFrame, about_bikes: DataFrame, work: DailyWork) -> Dat
     )
     cell = ["task_id", "crew", "member", "task_date"]
     per_task = roll_up(_for_each_crew(work.tallies, people, questions), *cell)
-    bikes = (
-        _for_each_crew(work.completions, people, about_bikes)
-        .groupBy("bike_unit_id", "task_id", "crew", "member")
-        .agg(F.sort_array(F.collect_set("task_date")).alias("dates"))
-        .selectExpr("*", "posexplode(dates) AS (nth, task_date)")
-        .groupBy(*cell, F.expr("get(dates, nth - 1) AS previous_date"))
-        .agg(F.count("*").alias("bikes"))
-    )
+    bikes = counted_bikes(_for_each_crew(work.completions, people, about_bikes), "task_id", "crew", "member")
     tallies, bikes = (rows.withColumn("task_id", F.expr("explode(array(task_id, NULL))")) for rows in (per_task, bikes))
     cells = stack([roll_up(tallies, *cell), bikes])
     return cells.withColumns({"scope": F.struct("task_id", "crew"), "month": period_start("month")})
@@ -151,13 +175,8 @@ def answer(posed: DataFrame, work: DailyWork, needs_bikes: str = "true") -> Data
         .where("task_date BETWEEN question.first_day AND question.last_day")
         .withColumn("stretch", stretch)
     )
-    counted_before = "previous_date >= greatest(question.first_day, stretch)"
-    counts = [
-        "count(tasks_logged) AS days",
-        f"sum(if(bikes IS NULL OR {counted_before}, 0, bikes)) AS bikes_completed",
-        "sum(coalesce(bikes, 0)) AS daily_bikes",
-    ]
-    return roll_up(selected, "question", F.expr("coalesce(member, string(stretch)) AS member"), also=counts)
+    member = F.expr("coalesce(member, string(stretch)) AS member")
+    return add_up_days(selected, "greatest(question.first_day, stretch)", "question", member)
 
 
 def posed_requests(requests: DataFrame, plant: Plant) -> DataFrame:
