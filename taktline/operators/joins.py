@@ -3,11 +3,17 @@
 All three are inner joins: rows whose id is unknown drop out, and ``ingest.audit.orphan_audit`` lists them.
 """
 
+from __future__ import annotations
+
+from typing import TYPE_CHECKING
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.session import materialize, shuffle_partitions
-from taktline.sources.plant import Plant
+
+if TYPE_CHECKING:
+    from taktline.sources.plant import Plant
 
 BROADCAST_SETTING = "spark.taktline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024

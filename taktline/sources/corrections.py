@@ -7,6 +7,9 @@ rows makes a merge cost what the feed costs, and leaves every file of the log as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.operators.joins import fits_broadcast
+from taktline.operators.sieve import sieve
+from taktline.operators.stacking import stack
 from taktline.sources.schemas import EXECUTION, REPORT_ORDER, TASK_LOG
 
 CORRECTIONS = "task_log_corrections"
@@ -24,6 +27,13 @@ def current_reports(feed: DataFrame) -> DataFrame:
 
 
 def corrected(log: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The log in which each corrected execution has its latest correction as its only row. Filters reach both scans."""
-    others = log.join(corrections.select(*EXECUTION), EXECUTION, "left_anti")
-    return others.unionByName(current_reports(corrections), allowMissingColumns=True).select(*log.columns)
+    """The log in which each corrected execution has its latest correction as its only row. Filters reach the scans.
+
+    Where the corrections outgrow a broadcast, only the rows that may have one are shuffled.
+    """
+    executions, candidates, passed_by = corrections.select(*EXECUTION), log, []
+    if not fits_broadcast(executions):
+        candidates, uncorrected = sieve(log, executions, EXECUTION)
+        passed_by = [uncorrected]
+    others = candidates.join(executions, EXECUTION, "left_anti")
+    return stack([*passed_by, others, current_reports(corrections)]).select(*log.columns)

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from taktline import session
 from taktline.ingest.feed import DurationSeries, merge_feed
 from taktline.sources import revised_table
+from taktline.sources.corrections import corrected
 from taktline.sources.folder import Folder
 from taktline.sources.revised_table import RevisedTable
 from taktline.sources.stored_table import StoredTable
@@ -67,6 +69,14 @@ def test_compaction_rewrites_only_corrected_dates_and_older_reports_still_lose(s
     assert sorted(quiet.iterdir()) == untouched
 
 
+def test_corrections_beyond_a_broadcast_leave_the_other_rows_unshuffled(spark, like_a_cluster):
+    log = frame(spark, [log_row(bike=f"B{n}") for n in range(500)], "task_log").coalesce(1)
+    merged = corrected(log, frame(spark, NEWER, "task_feed"))
+    rows = rows_of(merged.withColumn("partition", F.spark_partition_id()), "actual_end_time", "partition")
+    assert [end for end, _ in rows] == [None, *[30_600] * 499, 31_200]
+    assert len({partition for end, partition in rows if end == 30_600}) == 1
+
+
 def test_a_reload_forgets_the_corrections_of_the_old_log(spark, warehouse):
     merge_feed(warehouse, frame(spark, NEWER, "task_feed"))
     warehouse.copy_from(plant_of(spark, task_log=LOG[:1]), "task_log")
