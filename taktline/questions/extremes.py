@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.exact import Ratio
 from taktline.functions.metrics import AVG_DURATION, ON_TIME_PCT
-from taktline.operators.joins import lookup
+from taktline.operators.joins import shuffled_lookup
 from taktline.questions.requests import DailyWork, answer, posed_requests
 from taktline.session import materialize
 from taktline.sources.plant import Plant
@@ -47,8 +47,9 @@ def judge_questions(posed: DataFrame, work: DailyWork, logged: tuple, deviations
         'At %.2f a day, %s is extremely %s; with these filters it averages %.2f.',
         value, metric_name, flag, history_mean
     ))"""
+    answers = values.where("question.breakdown IS NULL")
     return (
-        lookup(values.where("question.breakdown IS NULL"), materialize(history), ["filters", "metric_name"])
+        shuffled_lookup(answers, materialize(history), ["filters", "metric_name"], salt=F.col("question"))
         .withColumn("flag", F.when(is_low, "low").when(gap > limit, "high").otherwise("normal"))
         .selectExpr(
             *("question", "metric_name", "days AS answer_days", "value AS answer_value"),
@@ -65,4 +66,4 @@ def flag_extreme_answers(requests: DataFrame, plant: Plant, deviations: float =
     """``judge_questions`` for every descriptive request that has figures, by ``request_id``."""
     posed = posed_requests(requests, plant)
     judged = judge_questions(posed, DailyWork.of(plant), logged_span(plant), deviations)
-    return lookup(posed, materialize(judged), ["question"]).drop("question")
+    return shuffled_lookup(posed, materialize(judged), ["question"], salt=F.col("request_id")).drop("question")

@@ -15,7 +15,15 @@ from taktline.functions.metrics import TALLIES
 from taktline.functions.periods import period_start
 from taktline.operators.stacking import stack
 from taktline.operators.tally import roll_up
-from taktline.questions.requests import DailyWork, add_up_days, answer, counted_bikes, meet_questions, months_of
+from taktline.questions.requests import (
+    DailyWork,
+    add_up_days,
+    also_for_all,
+    answer,
+    counted_bikes,
+    meet_questions,
+    months_of,
+)
 from taktline.questions.vocabulary import MEASURES
 from taktline.session import materialize, useful_partitions
 from taktline.sources.plant import Plant
@@ -120,12 +128,7 @@ def _employee_days(plant: Plant, work: DailyWork, one_in: int, tasks: int) -> Da
         )
     )
     people = people.groupBy("employee_id").agg(F.max("dept_id").alias("dept_id"))
-    known = _also_for_all(rows.join(people.hint("shuffle_hash"), "employee_id"), "task_id")
+    known = also_for_all(rows.join(people.hint("shuffle_hash"), "employee_id"), "task_id")
     cell = "employee_id", "dept_id", "task_id", "task_date", "previous_date"
-    days = _also_for_all(roll_up(known, *cell, also=["sum(bikes) AS bikes"]), "dept_id")
+    days = also_for_all(roll_up(known, *cell, also=["sum(bikes) AS bikes"]), "dept_id")
     return days.withColumns({"scope": F.struct("task_id", "dept_id"), "month": period_start("month")})
-
-
-def _also_for_all(rows: DataFrame, column: str) -> DataFrame:
-    """Repeat each row with a null in ``column``, for the questions that do not filter by it."""
-    return rows.withColumn(column, F.expr(f"explode(if({column} IS NULL, array(NULL), array({column}, NULL)))"))

@@ -83,24 +83,57 @@ def months_of(dates: str) -> Column:
     return F.expr(f"explode(transform(sequence(0, int(months_between({last}, {first}))), n -> add_months({first}, n)))")
 
 
-def _for_each_crew(rows: DataFrame, people: DataFrame, questions: DataFrame) -> DataFrame:
-    """Repeat each row for every kind of question that could select it.
+def _mark(task_id: str, dept_id: str) -> str:
+    """SQL for the one of 64 bits that stands for a pair of filters."""
+    return f"shiftleft(1L, hash({task_id}, {dept_id}) & 63)"
+
+
+def _people(questions: DataFrame, work: DailyWork) -> DataFrame:
+    """Each employee's ``dept_id`` and the ``shapes`` of the questions that name them. Null has those that name nobody.
+
+    A shape sums up any number of questions in a fixed size: the dates that they span, and the marks of their filters.
+    """
+    sums = (
+        f"bit_or({_mark('task_id', 'dept_id')}) AS marks",
+        *("min(first_day) AS first_day", "max(last_day) AS last_day", "bool_or(needs_bikes) AS needs_bikes"),
+    )
+    kinds = "employee_id IS NOT NULL AS of_employee", "dept_id IS NOT NULL AS of_dept", _BY_ENTITY
+    shapes = questions.groupBy("employee_id", *map(F.expr, kinds)).agg(*map(F.expr, sums))
+    return materialize(
+        stack([work.staff, shapes.select("employee_id", F.struct(*shapes.columns[1:]).alias("shape"))])
+        .groupBy("employee_id")
+        .agg(F.max("dept_id").alias("dept_id"), F.collect_list("shape").alias("shapes"))
+    )
+
+
+def _for_each_crew(rows: DataFrame, people: DataFrame, wanted: str = "true") -> DataFrame:
+    """Repeat each row for every ``wanted`` shape of question that could select it.
 
     ``crew`` is what such a question says about people (null for no filter) and ``member`` is the row's line in its
-    breakdown.
+    breakdown. A task that none of them asks about by itself becomes null.
     """
-    shape = f"struct(employee_id IS NOT NULL AS of_employee, dept_id IS NOT NULL AS of_dept, {_BY_ENTITY})"
-    crew = "struct(if(of_employee, employee_id, NULL) AS employee_id, if(of_dept, dept_id, NULL) AS dept_id, entity)"
+    dept_id = "if(of_dept, dept_id, NULL)"
+    crew = f"struct(if(of_employee, employee_id, NULL) AS employee_id, {dept_id} AS dept_id, entity)"
     member = " ".join(f"WHEN '{entity}' THEN {column}" for entity, column in ENTITY_COLUMNS.items())
+    of_its_task, of_all_tasks = (f"(marks & {_mark(task_id, dept_id)}) != 0" for task_id in ("task_id", "NULL"))
     return (
         lookup(rows, people, ["employee_id"], "left")
-        .withColumn("shapes", questions.agg(F.collect_set(F.expr(shape))).scalar())
+        .withColumn("common", people.where("employee_id IS NULL").select("shapes").scalar())
+        .withColumn("shapes", F.explode(F.array("shapes", "common")))
         .select("*", F.inline("shapes"))
-        .where("(named OR NOT of_employee) AND (dept_id IS NOT NULL OR NOT of_dept)")
-        .selectExpr(*rows.columns, f"{crew} AS crew", f"CASE entity {member} END AS member")
+        .where(f"{wanted} AND task_date BETWEEN first_day AND last_day AND (dept_id IS NOT NULL OR NOT of_dept)")
+        .where(f"{of_all_tasks} OR {of_its_task}")
+        .withColumns({"crew": F.expr(crew), "member": F.expr(f"CASE entity {member} END")})
+        .withColumn("task_id", F.expr(f"if({of_its_task}, task_id, NULL)"))
+        .select(*rows.columns, "crew", "member")
     )
 
 
+def also_for_all(rows: DataFrame, column: str) -> DataFrame:
+    """Repeat each row with a null in ``column``, for the questions that do not filter by it."""
+    return rows.withColumn(column, F.expr(f"explode(if({column} IS NULL, array(NULL), array({column}, NULL)))"))
+
+
 def counted_bikes(completions: DataFrame, *scope: str) -> DataFrame:
     """The completed ``bikes`` per scope, ``task_date`` and ``previous_date``.
 
@@ -126,18 +159,15 @@ def add_up_days(cells: DataFrame, first_day: str, *keys: Column | str) -> DataFr
     return roll_up(cells, *keys, also=counts)
 
 
-def _cells(questions: DataFrame, about_bikes: DataFrame, work: DailyWork) -> DataFrame:
-    """Tallies and completed bikes per ``scope`` (a task or null for all, and a crew), member and date."""
-    named = questions.selectExpr("employee_id", "true AS named").where("employee_id IS NOT NULL")
-    people = materialize(
-        stack([work.staff, named])
-        .groupBy("employee_id")
-        .agg(F.max("dept_id").alias("dept_id"), F.bool_or("named").alias("named"))
-    )
-    cell = ["task_id", "crew", "member", "task_date"]
-    per_task = roll_up(_for_each_crew(work.tallies, people, questions), *cell)
-    bikes = counted_bikes(_for_each_crew(work.completions, people, about_bikes), "task_id", "crew", "member")
-    tallies, bikes = (rows.withColumn("task_id", F.expr("explode(array(task_id, NULL))")) for rows in (per_task, bikes))
+def _cells(questions: DataFrame, work: DailyWork) -> DataFrame:
+    """Tallies and completed bikes per ``scope`` (a task or null for all, and a crew), member and date.
+
+    Cells that no question selects may be missing or incomplete.
+    """
+    people, cell = _people(questions, work), ["task_id", "crew", "member", "task_date"]
+    per_task = roll_up(_for_each_crew(work.tallies, people), *cell)
+    bikes = counted_bikes(_for_each_crew(work.completions, people, "needs_bikes"), "task_id", "crew", "member")
+    tallies, bikes = (also_for_all(rows, "task_id") for rows in (per_task, bikes))
     cells = stack([roll_up(tallies, *cell), bikes])
     return cells.withColumns({"scope": F.struct("task_id", "crew"), "month": period_start("month")})
 
@@ -160,13 +190,14 @@ def answer(posed: DataFrame, work: DailyWork, needs_bikes: str = "true") -> Data
     day's output. Bikes take a shuffle of their own, and are only counted for the rows that meet ``needs_bikes``.
     """
     posed = posed.where("question.first_day <= question.last_day")
-    questions, about_bikes = (rows.select("question", "question.*") for rows in (posed, posed.where(needs_bikes)))
+    questions = posed.selectExpr("question.*", f"{needs_bikes} AS needs_bikes")
     probes = (
-        questions.distinct()
+        posed.select("question", "question.*")
+        .distinct()
         .selectExpr("question", f"struct(task_id, struct(employee_id, dept_id, {_BY_ENTITY}) AS crew) AS scope")
         .withColumn("month", months_of("question"))
     )
-    cells = _cells(questions, about_bikes, work)
+    cells = _cells(questions, work)
     # A month of every employee's days would be too much for one task.
     of_everyone = "scope.crew.entity <=> 'employee' AND scope.crew.employee_id IS NULL"
     stretch = F.coalesce(*(F.when(F.col("question.breakdown") == grain, period_start(grain)) for grain in GRAINS))

@@ -1,17 +1,19 @@
 """Properties of the physical plans that decide whether the reports scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from taktline import narrow
 from taktline.catalog import REPORTS
+from taktline.questions import requests
+from taktline.questions.extremes import flag_extreme_answers
 from taktline.reports import employees, health, series
 from taktline.semantic.cube import metric_cube
 from taktline.semantic.query import metric_query
 from taktline.semantic.sql import register_views
-from tests.support import physical_plan
+from tests.support import broadcast_columns, frame, physical_plan, rows_of, watch_writes
 
 
 def log_scans(plan: str) -> list[str]:
@@ -65,3 +67,18 @@ def test_registering_views_starts_no_job(spark, odd_plant, like_a_cluster):
 
 def test_all_series_together_scan_the_log_three_times(odd_plant):
     assert len(log_scans(physical_plan(series.series_points(odd_plant)))) == 3
+
+
+def test_extreme_answers_broadcast_no_question_and_tally_only_the_scopes_asked_about(spark, odd_plant, monkeypatch):
+    def watched(*arguments):
+        cells.append(make_cells(*arguments))
+        return cells[-1]
+
+    cells, make_cells, written = [], requests._cells, watch_writes(monkeypatch)
+    monkeypatch.setattr(requests, "_cells", watched)
+    filters = [(None, "E1", None), ("T1", "E2", "A")]
+    asked = [(n, datetime(2024, 1, 1), "history", None, *each) for n, each in enumerate(filters)]
+    flags = flag_extreme_answers(frame(spark, asked, "manager_request"), odd_plant)
+    assert not {"question", "filters"} & broadcast_columns(flags, *written)
+    scopes = cells[0].where("crew.employee_id = 'E1'").select("task_id", "crew.dept_id").distinct()
+    assert rows_of(scopes) == [(None, None)]
