@@ -6,15 +6,20 @@ pruned. A word that was never seen is less likely than any that was.
 The model is stored as one weight per hashed n-gram, such that a token's log probability is the plain sum of the weights
 of the n-grams that end in it. A seen n-gram's weight holds what it gains over backing off, and also the back-off weight
 that it imposes on the next token. Lookups thus need no order, and any of them can be answered elsewhere.
+
+N-grams that need no weight are not stored. What they add to a sum follows from how often their context or suffix occurs
+in all. A large corpus is worked through in a few shares, each of which frees its disk before the next begins.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +28,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.llm.arrays import chain, offsets_of, ranges
-from taktline.llm.tasks import Columns, map_batches, scratch_tables, settle, text_of
+from taktline.llm.ngram_counts import count_ngrams, count_tokens, token_columns
+from taktline.llm.tasks import Columns, scratch_tables, settle, text_of
 from taktline.llm.words import split_words
+from taktline.operators.stacking import stack
 
 # These stand in for the hash of a word before and after a text.
 _START, _END = 1, 2
 # For counts of 1, 2, and 3 or more, where there are too few n-grams to estimate discounts.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _BATCH_BYTES = 2**19
+# Every share reads the texts once more.
+_TOKENS_PER_SHARE = 2**22
+_MOST_SHARES = 5
 
 
 @dataclass(frozen=True)
@@ -60,6 +70,26 @@ class Reader:
         firsts = ranges(padded[:-1], lengths + 2)
         return [stream[firsts + n] for n in range(self.order)], offsets_of(lengths + 2)
 
+    def tokens(self, batch: pa.RecordBatch) -> Columns:
+        """The language and token of every word and end in a batch of ``lang`` and ``text``."""
+        words, languages = split_words(batch["text"]), self.numbers(batch["lang"])
+        languages = np.repeat(languages, np.diff(words.offsets) + 1)
+        return [languages, chain(np.insert(words.hashes(), words.offsets[1:], _END), languages)]
+
+    def share_of_grams(self, share: int, shares: int, batch: pa.RecordBatch) -> Columns:
+        """The language and tokens of the n-grams whose last token but one falls into a share."""
+        words, languages = split_words(batch["text"]), self.numbers(batch["lang"])
+        grams, offsets = self.grams(words.hashes(), words.offsets, languages)
+        inside = grams[-2] % shares == share
+        inside[offsets[:-1]] = False
+        places = np.flatnonzero(inside)
+        return [column[places] for column in (np.repeat(languages, np.diff(offsets)), *grams)]
+
+    def marker(self, which: int) -> Column:
+        """The token that starts or ends the texts of a row's ``language``."""
+        languages = np.arange(len(self.languages) + 1)
+        return _pick(chain(np.full_like(languages, which), languages).tolist(), F.col("language"), "bigint")
+
     def keys(self, grams: Columns, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the n-grams and of all their suffixes, and their offsets."""
         keys = np.empty((offsets[-1], self.order), np.uint64)
@@ -87,24 +117,30 @@ class KneserNey:
         if not 1 <= order < 64:
             raise ValueError("the order must lie between 1 and 63")
         reader = Reader(sorted((row.lang for row in docs.select("lang").distinct().collect()), key=repr), order)
+        texts, rare = docs.select("lang", text_of()), int(leave_one_out)
+        with scratch_tables(docs.sparkSession) as store:
+            words = store(count_tokens(texts, reader.tokens, _BATCH_BYTES))
+            tokens = words.agg(F.sum("uses")).first()[0] or 1
+            count = min(ceil(tokens / _TOKENS_PER_SHARE), _MOST_SHARES) if order > 1 else 0
+            shares = []
+            for number in range(count):
+                read = partial(reader.share_of_grams, number, count)
+                shares.append(_Share(count_ngrams(texts, read, order, tokens // count, rare, _BATCH_BYTES)))
+            return cls(reader, *_estimate(store(_unigrams(words, shares)), shares, reader, store, leave_one_out))
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                words, languages = split_words(batch["text"]), reader.numbers(batch["lang"])
-                grams, offsets = reader.grams(words.hashes(), words.offsets, languages)
-                yield [np.delete(column, offsets[:-1]) for column in (np.repeat(languages, np.diff(offsets)), *grams)]
 
-        names = ["language", *_tokens(order)]
-        schema = ", ".join(f"{name} long" for name in names)
-        with scratch_tables(docs.sparkSession) as store:
-            grams = map_batches(docs.select("lang", text_of()), read, schema, _BATCH_BYTES)
-            levels = _adjusted_counts(store(grams.groupBy(*names).count()), order, store)
-            return cls(reader, *_estimate(levels, reader, store, leave_one_out))
+class _Share:
+    """The stored n-grams of one share. They hold all stored followers of their contexts, and their own suffixes."""
 
+    def __init__(self, grams: DataFrame):
+        self._files = ExitStack()
+        self._grams = self._files.enter_context(scratch_tables(grams.sparkSession))(grams)
 
-def _tokens(length: int) -> list[str]:
-    """The columns of an n-gram from first to last. They are numbered from its end, so a suffix keeps their names."""
-    return [f"token_{n}" for n in reversed(range(length))]
+    def level(self, length: int) -> DataFrame:
+        return self._grams.where(F.col("length") == length).select("language", *token_columns(length), "count", "uses")
+
+    def discard(self) -> None:
+        self._files.close()
 
 
 def _key(tokens: list[str]) -> Column:
@@ -118,16 +154,11 @@ def _key(tokens: list[str]) -> Column:
     return reduce(extend, map(F.col, tokens))
 
 
-def _adjusted_counts(longest: DataFrame, order: int, store: Callable) -> list[DataFrame]:
-    """From unigrams up. A shorter n-gram's ``count`` is the number of different tokens that were seen before it.
-
-    ``uses`` is how often an n-gram occurs.
-    """
-    levels = [longest.withColumn("uses", F.col("count"))]
-    for length in range(order - 1, 0, -1):
-        suffixes = levels[0].groupBy("language", *_tokens(length))
-        levels.insert(0, store(suffixes.agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))))
-    return levels
+def _unigrams(words: DataFrame, shares: list[_Share]) -> DataFrame:
+    """Every token with its ``count`` of different tokens before it: one per use, except where a bigram repeats."""
+    repeats = (share.level(2).selectExpr("language", "token_0", "1 - uses AS count") for share in shares)
+    rows = stack([words.withColumn("count", F.col("uses")), *repeats])
+    return rows.groupBy("language", "token_0").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 
 
 def discounts_for(once: int, twice: int, thrice: int, four_times: int) -> list[float]:
@@ -141,13 +172,17 @@ def discounts_for(once: int, twice: int, thrice: int, four_times: int) -> list[f
 
 def _discounts(levels: list[DataFrame], languages: int) -> list[Callable[[Column], Column]]:
     """For each level, the discount of a count in a row: every language and length of n-gram has its own."""
-    rare = (
-        level.where("count <= 4").groupBy(F.lit(n).alias("n"), "language", "count").count()
-        for n, level in enumerate(levels)
-    )
-    seen = defaultdict(lambda: [0] * 4)
-    for n, language, count, grams in reduce(DataFrame.union, rare).collect():
-        seen[n, language][count - 1] = grams
+    rows = stack(level.withColumn("n", F.lit(n)) for n, level in enumerate(levels))
+    classes = rows.groupBy("n", "language", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("uses"))
+    seen, stored = defaultdict(lambda: [0] * 4), defaultdict(int)
+    for n, language, count, grams, uses in classes.collect():
+        stored[n, language] += uses
+        if count <= 4:
+            seen[n, language][count - 1] = grams
+    # Every level has as many uses as the unigrams. Those that are not stored belong to n-grams that occur once.
+    for n in range(len(levels)):
+        for language in range(languages):
+            seen[n, language][0] += stored[0, language] - stored[n, language]
 
     def discount(n: int, count: Column) -> Column:
         table = [value for language in range(languages) for value in (0, *discounts_for(*seen[n, language]))]
@@ -156,18 +191,41 @@ def _discounts(levels: list[DataFrame], languages: int) -> list[Callable[[Column
     return [partial(discount, n) for n in range(len(levels))]
 
 
-def _pick(values: list[float], place: Column) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<double>")[place.cast("int")]
+def _pick(values: list[float], place: Column, kind: str = "double") -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[place.cast("int")]
 
 
-def _contexts(level: DataFrame, context: Column, discount: Callable, leave_one_out: bool) -> DataFrame:
+def _followed(level: DataFrame, length: int, unigrams: DataFrame, reader: Reader) -> DataFrame:
+    """The n-grams of a level that are contexts, with their ``uses``: all that end no text, and the start of each."""
+    tokens, ends = token_columns(length), F.col("token_0") == reader.marker(_END)
+    starts = unigrams.where(ends).select("language", *(reader.marker(_START).alias(name) for name in tokens), "uses")
+    return level.where(~ends).select(*starts.columns).union(starts)
+
+
+def _contexts(level: DataFrame, length: int, known: DataFrame, discount: Callable, leave_one_out: bool) -> DataFrame:
     """Each context's ``total`` count, what discounts have ``freed`` of it, and the ``backoff`` of an unseen token.
 
-    With one occurrence left out, the unseen tokens are those that were counted once.
+    ``known`` has the ``uses`` of each ``context``, and as its ``home`` the share in which it is itself estimated. Uses
+    that ``level`` does not account for are followers that occur once. With one occurrence left out, the unseen tokens
+    are those that were counted once.
     """
     count, total, freed = map(F.col, ("count", "total", "freed"))
-    sums = F.sum(count), F.sum(discount(count)).cast("float"), F.sum("uses"), F.max(F.when(count == 1, discount(count)))
-    contexts = level.groupBy(context).agg(*sums).toDF("context", "total", "freed", "uses", "single")
+    context = _key(token_columns(length)[:-1]).alias("context")
+    followers = level.select("language", context, "count", F.col("uses").alias("stored"))
+    singles, single = F.sum("uses") - F.sum("stored"), discount(F.lit(1))
+    contexts = (
+        stack([followers, known])
+        .fillna(0)
+        .groupBy("context", "language")
+        .agg(
+            (F.sum(count) + singles).alias("total"),
+            (F.sum(discount(count)) + singles * single).cast("float").alias("freed"),
+            F.sum("uses").alias("uses"),
+            F.when((singles > 0) | F.bool_or(count == 1), single).alias("single"),
+            F.max("home").alias("home"),
+        )
+        .drop("language")
+    )
     backoff = freed / total
     if leave_one_out:
         backoff = F.when(total == 1, 1.0).otherwise(F.coalesce((freed - F.col("single")) / (total - 1), backoff))
@@ -189,40 +247,68 @@ def _interpolate(grams: DataFrame, discount: Callable[[Column], Column], leave_o
     return grams.select("key", "uses", *(value.alias(name) for name, value in columns.items()))
 
 
+def _entries(grams: DataFrame, contexts: DataFrame | None) -> DataFrame:
+    """The model's rows: the weights of n-grams, plus the back-off weights of those that are ``contexts``."""
+    entries = grams.select("key", "uses", "weight")
+    if contexts is not None:
+        both = entries.union(contexts.selectExpr("context", "uses", "ln(backoff)"))
+        entries = both.groupBy("key").agg(F.max("uses").alias("uses"), F.sum("weight").alias("weight"))
+    return entries.withColumn("weight", F.expr("float(weight)"))
+
+
 def _estimate(
-    levels: list[DataFrame], reader: Reader, store: Callable, leave_one_out: bool
+    unigrams: DataFrame, shares: list[_Share], reader: Reader, store: Callable, leave_one_out: bool
 ) -> tuple[DataFrame, np.ndarray]:
     """Interpolate from unigrams up. No context or suffix has more rows than its language has tokens."""
     # Besides its tokens, a language has room for an unknown word.
     sizes = np.ones(len(reader.languages) + 1)
-    for language, kinds in levels[0].groupBy("language").count().collect():
+    for language, kinds in unigrams.groupBy("language").count().collect():
         sizes[language] += kinds
+    longer = range(2, reader.order + 1)
+    levels = {1: unigrams} | {length: stack(share.level(length) for share in shares) for length in longer}
+    discounts = dict(zip(levels, _discounts(list(levels.values()), len(sizes))))
     # Left out, what occurs once has a weight of exactly 0. It counts in every sum, but needs no entry.
     weighty = F.col("uses") > int(leave_one_out)
-    gains, backoffs, shorter = [], [], None
-    for length, (level, discount) in enumerate(zip(levels, _discounts(levels, len(sizes))), 1):
-        tokens = _tokens(length)
-        context = _key(tokens[:-1])
-        contexts = store(_contexts(level, context, discount, leave_one_out).where(weighty))
-        backoffs.append(contexts.selectExpr("context AS key", "uses", "ln(backoff) AS weight"))
-        grams = level.where(weighty).withColumn("key", _key(tokens))
-        grams = grams.join(contexts.drop("uses"), context == F.col("context"))
+
+    def sums(level: DataFrame, length: int, followed: DataFrame) -> DataFrame:
+        home = F.pmod("token_1", F.lit(len(shares))) if length > 2 else F.lit(0)
+        context = _key(token_columns(length - 1))
+        known = followed.select("language", context.alias("context"), "uses", home.alias("home"))
+        return store(_contexts(level, length, known, discounts[length], leave_one_out))
+
+    def interpolated(level: DataFrame, length: int, contexts: DataFrame, shorter: DataFrame | None) -> DataFrame:
+        tokens = token_columns(length)
+        keys = {"key": _key(tokens), "context": _key(tokens[:-1]), "suffix": _key(tokens[1:])}
+        grams = level.withColumns(keys).join(contexts.drop("uses"), "context")
         if shorter is None:
             uniform = _pick((1 / sizes).tolist(), F.col("language"))
             grams = grams.withColumns({"lower": uniform, "lower_left_out": uniform})
         else:
-            grams = grams.join(shorter, _key(tokens[1:]) == F.col("suffix"))
-        grams = _interpolate(grams, discount, leave_one_out)
-        if length < reader.order:
-            grams = store(grams)
-            shorter = grams.selectExpr("key AS suffix", "probability AS lower", "left_out AS lower_left_out")
-        gains.append(grams.select("key", "uses", "weight"))
-
-    parts = [gains[-1]]
-    for gain, backoff in zip(gains, backoffs[1:]):
-        both = gain.union(backoff).groupBy("key").agg(F.max("uses").alias("uses"), F.sum("weight").alias("weight"))
-        parts.append(store(both))
+            suffixes = shorter.selectExpr("key AS suffix", "probability AS lower", "left_out AS lower_left_out")
+            grams = grams.join(suffixes, "suffix")
+        return _interpolate(grams, discounts[length], leave_one_out)
+
+    contexts = {}
+    for length in longer:
+        followed = _followed(levels[length - 1], length - 1, unigrams, reader).where(weighty)
+        contexts[length] = [
+            sums(share.level(length), length, followed.where(F.pmod("token_0", F.lit(len(shares))) == number))
+            for number, share in enumerate(shares)
+        ]
+    empty = sums(unigrams, 1, unigrams)
+    words = store(interpolated(unigrams.where(weighty), 1, empty, None))
+    parts = [settle(_entries(words, stack(contexts[2]) if longer else None))]
+    for number, share in enumerate(shares):
+        with scratch_tables(unigrams.sparkSession) as store_briefly:
+            grams = words
+            for length in longer:
+                grams, backoffs = interpolated(share.level(length), length, contexts[length][number], grams), None
+                if length < reader.order:
+                    grams, backoffs = store_briefly(grams), stack(contexts[length + 1]).where(F.col("home") == number)
+                parts.append(settle(_entries(grams, backoffs)))
+        share.discard()
+
     floors = -np.log(sizes)
-    for row in backoffs[0].collect():
-        floors[row.key] += row.weight
-    return settle(reduce(DataFrame.union, parts).withColumn("weight", F.expr("float(weight)"))), floors
+    for row in empty.where(weighty).collect():
+        floors[row.context] += np.log(row.backoff)
+    return stack(parts), floors

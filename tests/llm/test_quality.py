@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from taktline.llm import tasks
 from taktline.llm.kneser_ney import KneserNey, discounts_for
 from taktline.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality, text_counts
 from taktline.llm.queries import quality_verdicts, read_table
@@ -99,6 +100,34 @@ def test_leaving_one_out_equals_counting_anew_without_each_token(spark):
     assert [perplexity for _, perplexity in found] == pytest.approx(wanted, rel=1e-5)
 
 
+def test_ngrams_that_occur_once_are_counted_but_never_stored(spark, monkeypatch):
+    def counted(rows, path=None):
+        stored = settle(rows, path)
+        sizes.append(stored.count())
+        return stored
+
+    language, sizes, settle = Language(), [], tasks.settle
+    # Made-up texts: forty words in no order, so that nearly every trigram is new.
+    texts = [" ".join(language.random.choices(language.words[:40], k=100)) for _ in range(60)]
+    monkeypatch.setattr(tasks, "settle", counted)
+    KneserNey.train(documents(spark, texts), leave_one_out=True)
+    assert max(sizes) < len(TextbookModel(texts).counts[3]) / 2
+
+
+def test_counting_in_shares_and_small_pieces_changes_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr("taktline.llm.kneser_ney._TOKENS_PER_SHARE", 250)
+    monkeypatch.setattr("taktline.llm.ngram_counts._GRAMS_AT_ONCE", 20)
+    language = Language()
+    texts = [language.text(30) for _ in range(18)]
+    texts += [texts[0], "", ""]
+    textbook = TextbookModel(texts)
+    wanted = [
+        math.exp(-np.log([textbook.without_itself(gram) for gram in textbook.grams(text)]).mean()) for text in texts
+    ]
+    found = rows_of(assess_quality(documents(spark, texts), QualityRules(broadcast_ngrams=20)), "doc_id", "perplexity")
+    assert [perplexity for _, perplexity in found] == pytest.approx(wanted, rel=1e-5)
+
+
 def test_both_ends_of_a_band_reject_and_each_language_has_its_own(spark):
     free, rigid = Language(), Language("ba de fi go hu", seed=1)
     phrases = [" ".join(rigid.words[start : start + 8]) for start in range(0, 160, 8)]
