@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.llm.arrays import count_true, list_array, offsets_of, run_offsets, scramble, segment_sums
-from taktline.llm.tasks import BATCH_BYTES, Columns, derive, map_batches, settle
+from taktline.llm.tasks import BATCH_BYTES, Columns, derive, map_batches, named, scratch_tables, settle
+from taktline.operators.stacking import stack
 
 TAGS = 256
 _KEYS_AT_ONCE = 2**22
+# A filter of this size stays sharp up to about twenty million keys, and beyond that lets ever more through.
+_MOST_FILTER_WORDS = 2**21
+_ROUNDS = 3
 
 
 def tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -115,15 +119,41 @@ class _Parcel:
         return arrays
 
 
+class _KeyFilter:
+    """A Bloom filter of keys that are hashes: each picks one 64-bit word and three bits in it."""
+
+    _SHIFTS = (0, 6, 12)
+
+    def __init__(self, entries: DataFrame):
+        self._words = np.zeros(min(2 ** (entries.count() // 8).bit_length(), _MOST_FILTER_WORDS), np.int64)
+        word = F.expr(f"shiftright(key, 18) & {len(self._words) - 1} AS word")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in self._SHIFTS)
+        with scratch_tables(entries.sparkSession) as store:
+            filled = store(entries.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits"))).toArrow()
+        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        words = self._words[(keys >> 18) & (len(self._words) - 1)]
+        first, second, third = (words >> ((keys >> shift) & 63) for shift in self._SHIFTS)
+        return (first & second & third & 1).astype(bool)
+
+
 class SplitTable:
-    """A stored table of ``key``, ``uses`` and value columns, of which at most ``head_size`` entries are broadcast."""
+    """A stored table of ``key``, ``uses`` and value columns, of which at most ``head_size`` entries are broadcast.
+
+    A ``sparse`` table is asked for far more keys than it holds. A filter then spares most absent keys the join, and the
+    join runs in rounds, each of which frees its disk.
+    """
 
-    def __init__(self, entries: DataFrame, head_size: int):
+    def __init__(self, entries: DataFrame, head_size: int, sparse: bool = False):
         self.values = [name for name in entries.columns if name not in ("key", "uses")]
         in_head, all_fit = most_used(entries, "uses", head_size)
         head = _Parcel(entries.where(in_head).drop("uses").toArrow())
         self._head = entries.sparkSession.sparkContext.broadcast(head)
         self._tail = None if all_fit else entries.where(~in_head).drop("uses")
+        self._filter = None
+        if sparse and not all_fit:
+            self._filter = entries.sparkSession.sparkContext.broadcast(_KeyFilter(self._tail))
 
     def totals(
         self,
@@ -138,22 +168,46 @@ class SplitTable:
 
         Each value column is added up over a row's keys, as a double. Absent keys add nothing.
         """
-        shared, values, has_tail = self._head, self.values, self._tail is not None
+        shared, values, has_tail, tail_filter = self._head, self.values, self._tail is not None, self._filter
 
         def look_up(*arrays: pa.Array) -> Columns:
             head, (columns, keys, offsets) = shared.value.opened, work(*arrays)
             places = head.find(keys)
             missed = (places == len(head)) & has_tail
+            if tail_filter is not None:
+                missed[missed] = tail_filter.value.may_hold(keys.compress(missed))
             sums = (segment_sums(head[name][places], offsets).astype(np.float64) for name in values)
             return [*columns, *sums, list_array(keys.compress(missed), offsets_of(count_true(missed, offsets)))]
 
         schema = ", ".join([schema, *(f"{name} double" for name in values), "_missed array<long>"])
-        begun = derive(rows, keep, inputs, look_up, schema, batch_bytes)
         if not has_tail:
-            return begun.drop("_missed")
-        # Once written, the row numbers hold through any retry.
-        begun = settle(begun.withColumn("_row", F.monotonically_increasing_id()))
+            return derive(rows, keep, inputs, look_up, schema, batch_bytes).drop("_missed")
+
+        def begin(part: DataFrame) -> DataFrame:
+            # Once written, the row numbers hold through any retry.
+            begun = derive(part, keep, inputs, look_up, schema, batch_bytes)
+            return begun.withColumn("_row", F.monotonically_increasing_id())
+
+        if tail_filter is None:
+            begun = settle(begin(rows))
+            return self._finish(begun, self._rest(begun, F.lit(True)))
+        finished, row_round = [], F.pmod(F.xxhash64(*map(named, keep)), _ROUNDS)
+        for number in range(_ROUNDS):
+            with scratch_tables(rows.sparkSession) as store:
+                begun = store(begin(rows.where(row_round == number)))
+                rests = stack(store(self._rest(begun, F.pmod("key", _ROUNDS) == n)) for n in range(_ROUNDS))
+                finished.append(settle(self._finish(begun, self._per_row(rests))))
+        return stack(finished)
+
+    def _per_row(self, found: DataFrame) -> DataFrame:
+        return found.groupBy("_row").agg(*(F.sum(name).alias(name) for name in self.values))
+
+    def _rest(self, begun: DataFrame, among: Column) -> DataFrame:
+        """Per row, the sums over some of the keys that the broadcast part lacks."""
         asked = begun.select("_row", F.explode("_missed").alias("key"))
-        rest = asked.join(self._tail, "key").groupBy("_row").agg(*(F.sum(name).alias(f"_{name}") for name in values))
-        finished = begun.drop("_missed").join(rest, "_row", "left")
-        return finished.withColumns({name: F.expr(f"{name} + nvl(_{name}, 0)") for name in values}).drop(*rest.columns)
+        return self._per_row(asked.where(among).join(self._tail.where(among), "key"))
+
+    def _finish(self, begun: DataFrame, rest: DataFrame) -> DataFrame:
+        rest = rest.withColumnsRenamed({name: f"_{name}" for name in self.values})
+        sums = {name: F.expr(f"{name} + nvl(_{name}, 0)") for name in self.values}
+        return begun.drop("_missed").join(rest, "_row", "left").withColumns(sums).drop(*rest.columns)

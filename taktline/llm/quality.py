@@ -151,7 +151,7 @@ def _measure(docs: DataFrame, model: KneserNey, head_size: int) -> DataFrame:
     counts = ", ".join(f"{name} long" for name in ("symbol_words", *COUNTS))
     schema = f"language long, floor double, variety double, {counts}"
     rows = docs.select("doc_id", "lang", "text", _digest())
-    table = SplitTable(model.weights, head_size)
+    table = SplitTable(model.weights, head_size, sparse=True)
     scored = table.totals(rows, ["doc_id", "lang", "digest"], ["lang", text_of()], read, schema, _BATCH_BYTES)
     return scored.withColumn("perplexity", F.expr("exp(-floor - weight / (n_words + 1))")).drop("floor", "weight")
 
