@@ -65,6 +65,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` that is quick for hashes. Their upper bits, sorted with the places, leave little to do."""
+    low = 2 ** len(hashes).bit_length() - 1
+    order = np.sort((hashes & ~low) | np.arange(len(hashes))) & low
+    nearly = hashes[order]
+    return order if (nearly[:-1] <= nearly[1:]).all() else order[np.argsort(nearly, kind="stable")]
+
+
 def chain(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
     """Hash a sequence of hashes, element by element. Their order matters."""
     for other in others:

@@ -4,8 +4,10 @@ The most used entries, up to a fixed number, are broadcast as sorted arrays and
 others are answered by a join. Results are therefore the same at any size; only the share that is shuffled differs.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
+from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,28 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import count_true, list_array, offsets_of, run_offsets, scramble, segment_sums
+from taktline.llm.arrays import (
+    count_true,
+    flatten,
+    hash_order,
+    list_array,
+    offsets_of,
+    run_offsets,
+    scramble,
+    segment_sums,
+)
+from taktline.llm.packed_tables import (
+    Block,
+    Blocks,
+    Layout,
+    PackedTable,
+    Plain,
+    Quartered,
+    Small,
+    add_up_all,
+    bucket_of,
+    cogroup,
+)
 from taktline.llm.tasks import BATCH_BYTES, Columns, derive, map_batches, named, scratch_tables, settle
 from taktline.operators.stacking import stack
 
@@ -21,7 +44,10 @@ TAGS = 256
 _KEYS_AT_ONCE = 2**22
 # A filter of this size stays sharp up to about twenty million keys, and beyond that lets ever more through.
 _MOST_FILTER_WORDS = 2**21
-_ROUNDS = 3
+_ENTRIES_PER_BUCKET = 2**19
+# A sparse table is joined in a round of rows for every so many entries, and within that in as many rounds of keys.
+_ENTRIES_PER_ROUND = 2**22
+_FEWEST_ROW_ROUNDS, _MOST_ROW_ROUNDS, _MOST_KEY_ROUNDS = 3, 5, 3
 
 
 def tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -34,7 +60,7 @@ class SortedHashes:
 
     def __init__(self, table: pa.Table):
         hashes = scramble(table["key"].to_numpy())
-        order = np.argsort(hashes)
+        order = hash_order(hashes)
         self._keys = np.append(hashes[order], np.iinfo(np.int64).max)
         names = (name for name in table.column_names if name != "key")
         self._columns = {name: np.pad(table[name].to_numpy()[order], (0, 1)) for name in names}
@@ -66,6 +92,11 @@ class SortedHashes:
             short = short[there < keys[short]]
         return np.where(met == keys, places, len(self))
 
+    def records(self, keys: np.ndarray) -> Block:
+        """All columns for each key."""
+        places = self.find(keys)
+        return {name: values[places] for name, values in self._columns.items()}
+
 
 def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame:
     """``key`` and ``count`` of all keys that ``keys_of`` finds in the columns. Tasks count before they shuffle."""
@@ -101,6 +132,30 @@ def most_used(entries: DataFrame, uses: str, limit: int) -> tuple[Column, bool]:
     return (F.lit(True), True) if fitting == len(levels) else (level > levels[fitting][0], False)
 
 
+def most_used_records(table: PackedTable, limit: int) -> tuple[Block, int, int]:
+    """The records that ``most_used`` would choose, the number of all records, and their total ``uses``."""
+
+    def level_of(block: Block) -> np.ndarray:
+        return (8 * np.log2(block["uses"])).astype(np.int64)
+
+    def histogram(block: Block) -> Block:
+        levels = level_of(block)
+        counts, uses = np.bincount(levels), np.bincount(levels, block["uses"]).astype(np.int64)
+        return {"level": np.arange(len(counts)), "records": counts, "uses": uses}
+
+    counts = table.select("uses").blocks().map(histogram).frame("level long, records long, uses long")
+    levels = sorted(map(tuple, counts.groupBy("level").sum("records", "uses").collect()), reverse=True)
+    fitting = int(np.searchsorted(np.cumsum([records for _, records, _ in levels]), limit, "right"))
+    below = levels[fitting][0] if fitting < len(levels) else -1
+    head = table.blocks().where(lambda block: level_of(block) > below).pack(table.layout, "uses", 1).collect()
+    return head, sum(records for _, records, _ in levels), sum(uses for *_, uses in levels)
+
+
+def entry_layout(kinds: Mapping[str, str]) -> Layout:
+    """How a ``SplitTable`` takes packed entries with values of these NumPy types. They must be dealt by ``key``."""
+    return {"key": Quartered(), "uses": Small("u1")} | {name: Plain(kind) for name, kind in kinds.items()}
+
+
 class _Parcel:
     """A table that travels compressed, at a third of the size of its hash arrays. Each worker builds those once."""
 
@@ -120,40 +175,71 @@ class _Parcel:
 
 
 class _KeyFilter:
-    """A Bloom filter of keys that are hashes: each picks one 64-bit word and three bits in it."""
+    """A Bloom filter with a part for each bucket, which a task fills. A key picks a word and three bits in it."""
 
-    _SHIFTS = (0, 6, 12)
+    def __init__(self, entries: PackedTable, size: int):
+        buckets = self._buckets = entries.buckets
+        width = self._width = max(min(2 ** (size // 8).bit_length(), _MOST_FILTER_WORDS) // buckets, 1)
 
-    def __init__(self, entries: DataFrame):
-        self._words = np.zeros(min(2 ** (entries.count() // 8).bit_length(), _MOST_FILTER_WORDS), np.int64)
-        word = F.expr(f"shiftright(key, 18) & {len(self._words) - 1} AS word")
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in self._SHIFTS)
-        with scratch_tables(entries.sparkSession) as store:
-            filled = store(entries.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits"))).toArrow()
-        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        def fill(blocks: Iterator[Block]) -> Iterator[Block]:
+            words = np.zeros(width, np.int64)
+            for block in blocks:
+                bucket, word, bits = _filter_bits(block["key"], buckets, width)
+                np.bitwise_or.at(words, word, bits)
+            yield {"bucket": bucket[:1], "words": [words.tobytes()]}
+
+        self._words = np.zeros((buckets, width), np.int64)
+        with scratch_tables(entries.rows.sparkSession) as store:
+            parts = store(cogroup([entries.select("key")], buckets, fill).frame("bucket long, words binary"))
+            for bucket, words in parts.toLocalIterator():
+                self._words[bucket] = np.frombuffer(words, np.int64)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        words = self._words[(keys >> 18) & (len(self._words) - 1)]
-        first, second, third = (words >> ((keys >> shift) & 63) for shift in self._SHIFTS)
-        return (first & second & third & 1).astype(bool)
+        bucket, word, bits = _filter_bits(keys, self._buckets, self._width)
+        return self._words.take(bucket * self._width + word) & bits == bits
+
+
+def _filter_bits(keys: np.ndarray, buckets: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashes = scramble(~keys)
+    bits = (1 << (hashes & 63)) | (1 << (hashes >> 6 & 63)) | (1 << (hashes >> 12 & 63))
+    return bucket_of(keys, buckets), (hashes >> 32 & 2**32 - 1) * width >> 32, bits
+
+
+def _packed_entries(entries: DataFrame) -> PackedTable:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        for batch in batches:
+            yield {name: batch[name].to_numpy() for name in batch.column_names}
+
+    layout = entry_layout(dict.fromkeys(entries.drop("key", "uses").columns, "f8"))
+    buckets = max(ceil(entries.count() / _ENTRIES_PER_BUCKET), entries.sparkSession.sparkContext.defaultParallelism)
+    return Blocks(entries, read).pack(layout, "key", buckets).stored(settle)
 
 
 class SplitTable:
     """A stored table of ``key``, ``uses`` and value columns, of which at most ``head_size`` entries are broadcast.
 
     A ``sparse`` table is asked for far more keys than it holds. A filter then spares most absent keys the join, and the
-    join runs in rounds, each of which frees its disk.
+    join runs on packed rows and in rounds, each of which frees its disk. Such a table may be given packed already.
     """
 
-    def __init__(self, entries: DataFrame, head_size: int, sparse: bool = False):
-        self.values = [name for name in entries.columns if name not in ("key", "uses")]
-        in_head, all_fit = most_used(entries, "uses", head_size)
-        head = _Parcel(entries.where(in_head).drop("uses").toArrow())
-        self._head = entries.sparkSession.sparkContext.broadcast(head)
-        self._tail = None if all_fit else entries.where(~in_head).drop("uses")
+    def __init__(self, entries: DataFrame | PackedTable, head_size: int, sparse: bool = False):
         self._filter = None
+        if sparse:
+            tail = entries if isinstance(entries, PackedTable) else _packed_entries(entries)
+            context = tail.rows.sparkSession.sparkContext
+            head, self._size, _ = most_used_records(tail, head_size)
+            head = pa.table(head).drop_columns("uses")
+            all_fit = len(head) == self._size
+        else:
+            context = entries.sparkSession.sparkContext
+            in_head, all_fit = most_used(entries, "uses", head_size)
+            head, tail = entries.where(in_head).drop("uses").toArrow(), entries.where(~in_head).drop("uses")
+        self.values = [name for name in head.column_names if name != "key"]
+        self._head = context.broadcast(_Parcel(head))
+        self._tail = None if all_fit else tail
+        del head
         if sparse and not all_fit:
-            self._filter = entries.sparkSession.sparkContext.broadcast(_KeyFilter(self._tail))
+            self._filter = context.broadcast(_KeyFilter(tail, self._size))
 
     def totals(
         self,
@@ -190,22 +276,47 @@ class SplitTable:
 
         if tail_filter is None:
             begun = settle(begin(rows))
-            return self._finish(begun, self._rest(begun, F.lit(True)))
-        finished, row_round = [], F.pmod(F.xxhash64(*map(named, keep)), _ROUNDS)
-        for number in range(_ROUNDS):
+            asked = begun.select("_row", F.explode("_missed").alias("key"))
+            return self._finish(begun, self._per_row(asked.join(self._tail, "key")))
+        wanted, buckets = ceil(self._size / _ENTRIES_PER_ROUND), range(self._tail.buckets)
+        rounds = min(max(wanted, _FEWEST_ROW_ROUNDS), _MOST_ROW_ROUNDS)
+        step = ceil(len(buckets) / min(wanted, _MOST_KEY_ROUNDS))
+        finished, row_round = [], F.pmod(F.xxhash64(*map(named, keep)), rounds)
+        for number in range(rounds):
             with scratch_tables(rows.sparkSession) as store:
                 begun = store(begin(rows.where(row_round == number)))
-                rests = stack(store(self._rest(begun, F.pmod("key", _ROUNDS) == n)) for n in range(_ROUNDS))
+                rests = stack(store(self._rest(begun, buckets[first : first + step])) for first in buckets[::step])
                 finished.append(settle(self._finish(begun, self._per_row(rests))))
         return stack(finished)
 
     def _per_row(self, found: DataFrame) -> DataFrame:
         return found.groupBy("_row").agg(*(F.sum(name).alias(name) for name in self.values))
 
-    def _rest(self, begun: DataFrame, among: Column) -> DataFrame:
-        """Per row, the sums over some of the keys that the broadcast part lacks."""
-        asked = begun.select("_row", F.explode("_missed").alias("key"))
-        return self._per_row(asked.where(among).join(self._tail.where(among), "key"))
+    def _rest(self, begun: DataFrame, among: range) -> DataFrame:
+        """Per row, the sums over those keys that the broadcast part lacks and that lie in some of the buckets."""
+        values, buckets, tasks = self.values, self._tail.buckets, len(among)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            for batch in batches:
+                keys, offsets = flatten(batch["_missed"])
+                homes = bucket_of(keys, buckets)
+                places = np.flatnonzero((homes >= among.start) & (homes < among.stop))
+                rows = np.repeat(batch["_row"].to_numpy(), np.diff(np.searchsorted(places, offsets)))
+                yield {"bucket": homes[places], "key": keys[places], "_row": rows}
+
+        def answer(entries: Block, asked: Iterator[Block]) -> Iterator[Block]:
+            table = SortedHashes(pa.table(entries))
+            for block in asked:
+                found, runs = table.records(block["key"]), run_offsets(block["_row"])
+                yield {"_row": block["_row"][runs[:-1]]} | {name: segment_sums(found[name], runs) for name in values}
+
+        entries = self._tail.where(F.col("bucket").between(among[0], among[-1])).select("key", *values)
+        asked = Blocks(begun.select("_row", "_missed"), ask).pack({"key": Plain("i8"), "_row": Plain("i8")})
+        sums = {"_row": Quartered()} | dict.fromkeys(values, Plain("f8"))
+        # The answers are already summed by row, so fewer tasks can hold them.
+        answers = cogroup([entries, asked], tasks, answer).pack(sums, "_row", ceil(tasks / 4))
+        totals = cogroup([answers], answers.buckets, lambda blocks: [add_up_all(blocks, itemgetter("_row"), values)])
+        return totals.frame(", ".join(["_row long", *(f"{name} double" for name in values)]))
 
     def _finish(self, begun: DataFrame, rest: DataFrame) -> DataFrame:
         rest = rest.withColumnsRenamed({name: f"_{name}" for name in self.values})

@@ -24,3 +24,21 @@ def test_a_sparse_table_finds_every_key_and_stores_few_of_the_absent_ones(spark,
     totals = SplitTable(entries, 0, sparse=True).totals(spark.range(30), ["id"], ["id"], hundred_keys, "number long")
     assert rows_of(totals, "number", "weight") == [(n, 5.0) for n in range(30)]
     assert 300 <= sum(waiting) < 600
+
+
+def test_a_sparse_table_collects_its_head_and_filter_in_a_few_rows(spark, monkeypatch):
+    def counted(rows):
+        collected = to_arrow(rows)
+        sizes.append(len(collected))
+        return collected
+
+    def own_key(keys):
+        return [keys], keys.to_numpy(), np.arange(len(keys) + 1)
+
+    entries = spark.range(1, 50_001).selectExpr("xxhash64(id) AS key", "id AS uses", "double(id) AS weight")
+    sizes, to_arrow = [], type(entries).toArrow
+    monkeypatch.setattr(type(entries), "toArrow", counted)
+    table = SplitTable(entries, 25_000, sparse=True)
+    assert sum(sizes) < 500
+    totals = table.totals(entries, ["uses"], ["key"], own_key, "key long")
+    assert totals.where("weight = uses").count() == 50_000
