@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model per language (Chen and Goodman, 1998), counted and estimated in Spark.
 
-Every word is a token of its own, known by a 64-bit hash. Every token of every document is counted, and no n-gram is
-pruned. A word that was never seen is less likely than any that was.
+Every word is a token of its own, known by a short number if it is common and otherwise by a 64-bit hash. Every token of
+every document is counted, and no n-gram is pruned. A word that was never seen is less likely than any that was.
 
 The model is stored as one weight per hashed n-gram, such that a token's log probability is the plain sum of the weights
 of the n-grams that end in it. A seen n-gram's weight holds what it gains over backing off, and also the back-off weight
@@ -9,29 +9,42 @@ that it imposes on the next token. Lookups thus need no order, and any of them c
 
 N-grams that need no weight are not stored. What they add to a sum follows from how often their context or suffix occurs
 in all. A large corpus is worked through in a few shares, each of which frees its disk before the next begins.
+
+Once counted, n-grams are grouped by their last token but one. That brings each together with its suffixes, and with its
+context if that is sent by its last token. A first such shuffle sums up each context's followers; a second interpolates.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import chain, offsets_of, ranges
-from taktline.llm.ngram_counts import count_ngrams, count_tokens, token_columns
+from taktline.llm.arrays import chain, hash_order, offsets_of, ranges, scramble
+from taktline.llm.hash_tables import SortedHashes, entry_layout, most_used_records
+from taktline.llm.ngram_counts import (
+    SHORT_TOKENS,
+    WORDS,
+    count_ngrams,
+    count_tokens,
+    gram_layout,
+    key_of,
+    suffix_keys,
+    tasks_for,
+    tokens_of,
+)
+from taktline.llm.packed_tables import Block, PackedTable, Plain, Small, add_up, cogroup, concatenate, size_of, take
 from taktline.llm.tasks import Columns, scratch_tables, settle, text_of
 from taktline.llm.words import split_words
-from taktline.operators.stacking import stack
 
 # These stand in for the hash of a word before and after a text.
 _START, _END = 1, 2
@@ -40,38 +53,60 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _BATCH_BYTES = 2**19
 # Every share reads the texts once more.
 _TOKENS_PER_SHARE = 2**22
-_MOST_SHARES = 5
+_MOST_SHARES = 3
+_SLOTS = 2**19
+# Of the n-grams that follow a context: their total count, and how many have a count of 1, 2, and 3 or more.
+_FOLLOWERS = dict.fromkeys(("total", "once", "twice", "more"), Small("u1"))
 
 
 @dataclass(frozen=True)
 class Reader:
     """The part of a model that tasks need: it turns words into the keys of their n-grams.
 
-    A token is a hash of a word and its language. An n-gram's key is its last token, XOR the key of the tokens before
-    it rotated by one bit. NumPy and Spark can both compute that.
+    A token is a hash of a word and its language, or else the place of that hash among the ``common`` ones, from 1.
+    Which words are common changes how much room n-grams take, and nothing else.
     """
 
     languages: list[str | None]
     order: int
+    common: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def numbers(self, langs: pa.Array) -> np.ndarray:
         """Each language's number. Those that the model does not know share the last."""
         numbers = pc.index_in(langs, value_set=pa.array(self.languages, langs.type))
         return numbers.fill_null(len(self.languages)).to_numpy().astype(np.int64)
 
-    def grams(self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[Columns, np.ndarray]:
-        """Per text, the n-grams that end in its start, each word and its end: a column per token, and the offsets."""
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """The token for the lowest bits of a hash, and each token's hash. Of two words in a slot, one stays a hash."""
+        taken, firsts = np.unique(self.common & (_SLOTS - 1), return_index=True)
+        tokens = np.zeros(_SLOTS, np.uint16)
+        tokens[taken] = firsts + 1
+        return tokens, np.pad(self.common, (1, 0))
+
+    def shorten(self, hashes: np.ndarray) -> np.ndarray:
+        """The token for each hash of a word and its language."""
+        slots, known = self._slots
+        tokens = slots.take(hashes & (_SLOTS - 1)).astype(np.int64)
+        return np.where(known.take(tokens) == hashes, tokens, hashes)
+
+    def _stream(self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts in a row, each between an n-gram of starts and one end, and the offsets."""
         lengths = np.diff(offsets)
         padded = offsets_of(lengths + self.order + 1)
         stream = np.full(padded[-1], _START)
         stream[ranges(padded[:-1] + self.order, lengths)] = hashes
         stream[padded[1:] - 1] = _END
-        stream = chain(stream, np.repeat(languages, np.diff(padded)))
-        firsts = ranges(padded[:-1], lengths + 2)
-        return [stream[firsts + n] for n in range(self.order)], offsets_of(lengths + 2)
+        return self.shorten(chain(stream, np.repeat(languages, np.diff(padded)))), padded
+
+    def grams(self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[Columns, np.ndarray]:
+        """Per text, the n-grams that end in its start, each word and its end: a column per token, and the offsets."""
+        (stream, padded), lengths = self._stream(hashes, offsets, languages), np.diff(offsets) + 2
+        firsts = ranges(padded[:-1], lengths)
+        return [stream[n:][firsts] for n in range(self.order)], offsets_of(lengths)
 
     def tokens(self, batch: pa.RecordBatch) -> Columns:
-        """The language and token of every word and end in a batch of ``lang`` and ``text``."""
+        """The language and hash of every word and end in a batch of ``lang`` and ``text``."""
         words, languages = split_words(batch["text"]), self.numbers(batch["lang"])
         languages = np.repeat(languages, np.diff(words.offsets) + 1)
         return [languages, chain(np.insert(words.hashes(), words.offsets[1:], _END), languages)]
@@ -79,23 +114,21 @@ class Reader:
     def share_of_grams(self, share: int, shares: int, batch: pa.RecordBatch) -> Columns:
         """The language and tokens of the n-grams whose last token but one falls into a share."""
         words, languages = split_words(batch["text"]), self.numbers(batch["lang"])
-        grams, offsets = self.grams(words.hashes(), words.offsets, languages)
-        inside = grams[-2] % shares == share
-        inside[offsets[:-1]] = False
+        stream, padded = self._stream(words.hashes(), words.offsets, languages)
+        inside = stream % shares == share
+        inside[ranges(padded[:-1] - 1, np.full(len(languages), self.order))] = False
         places = np.flatnonzero(inside)
-        return [column[places] for column in (np.repeat(languages, np.diff(offsets)), *grams)]
+        languages = np.repeat(languages, np.diff(np.searchsorted(places, padded)))
+        return [languages, *(stream[places + n] for n in range(2 - self.order, 2))]
 
-    def marker(self, which: int) -> Column:
-        """The token that starts or ends the texts of a row's ``language``."""
-        languages = np.arange(len(self.languages) + 1)
-        return _pick(chain(np.full_like(languages, which), languages).tolist(), F.col("language"), "bigint")
+    def marker(self, which: int, languages: np.ndarray) -> np.ndarray:
+        """The token that starts or ends the texts of each language."""
+        known = np.arange(len(self.languages) + 1)
+        return self.shorten(chain(np.full_like(known, which), known))[languages]
 
     def keys(self, grams: Columns, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the n-grams and of all their suffixes, and their offsets."""
-        keys = np.empty((offsets[-1], self.order), np.uint64)
-        for n, tokens in enumerate(column.view(np.uint64) for column in reversed(grams)):
-            keys[:, n] = keys[:, n - 1] ^ (tokens << n | tokens >> (64 - n)) if n else tokens
-        return keys.view(np.int64).ravel(), offsets * self.order
+        return np.stack(suffix_keys(grams), axis=1).ravel(), offsets * self.order
 
 
 @dataclass(frozen=True)
@@ -103,7 +136,7 @@ class KneserNey:
     """A text's natural log probability is the total ``weight`` of its keys, plus its language's floor per token."""
 
     reader: Reader
-    weights: DataFrame
+    weights: PackedTable
     floors: np.ndarray
 
     @classmethod
@@ -117,48 +150,131 @@ class KneserNey:
         if not 1 <= order < 64:
             raise ValueError("the order must lie between 1 and 63")
         reader = Reader(sorted((row.lang for row in docs.select("lang").distinct().collect()), key=repr), order)
-        texts, rare = docs.select("lang", text_of()), int(leave_one_out)
-        with scratch_tables(docs.sparkSession) as store:
-            words = store(count_tokens(texts, reader.tokens, _BATCH_BYTES))
-            tokens = words.agg(F.sum("uses")).first()[0] or 1
-            count = min(ceil(tokens / _TOKENS_PER_SHARE), _MOST_SHARES) if order > 1 else 0
-            shares = []
-            for number in range(count):
-                read = partial(reader.share_of_grams, number, count)
-                shares.append(_Share(count_ngrams(texts, read, order, tokens // count, rare, _BATCH_BYTES)))
-            return cls(reader, *_estimate(store(_unigrams(words, shares)), shares, reader, store, leave_one_out))
+        spark, texts = docs.sparkSession, docs.select("lang", text_of())
+        with scratch_tables(spark) as store:
+            with scratch_tables(spark) as store_briefly:
+                words = count_tokens(texts, reader.tokens, _BATCH_BYTES).pack(WORDS, "token_0", 1)
+                words = words.stored(store_briefly)
+                common, _, tokens = most_used_records(words, SHORT_TOKENS)
+                reader = replace(reader, common=common["token_0"][np.lexsort((common["token_0"], -common["uses"]))])
+                shared = spark.sparkContext.broadcast(reader)
+                count = min(ceil(max(tokens, 1) / _TOKENS_PER_SHARE), _MOST_SHARES)
+                shares = [_Share(shared, number, count, int(leave_one_out)) for number in range(count)]
+                files = [ExitStack() for _ in shares]
+                counted = [
+                    share.count(texts, tokens // count).stored(own.enter_context(scratch_tables(spark)))
+                    for share, own in zip(shares, files)
+                ]
+                grams = PackedTable.union([*counted, words]).count()
+                # About every other n-gram travels a second time, as a context.
+                tasks = tasks_for(texts, 3 * grams // (2 * count))
+                followed = [share.followed(words, counted, tasks).stored(store) for share in shares]
+            longest = [table.where(F.col("bucket") == count) for table in counted]
+            smoothing = _Smoothing.of([*followed, *longest], reader, leave_one_out)
+            weights = []
+            for share, table, own in zip(shares, longest, files):
+                with own:
+                    weights.append(share.weights(followed, table, smoothing, tasks, tasks_for(texts, grams)))
+        return cls(reader, PackedTable.union(weights), smoothing.floors())
 
 
+@dataclass(frozen=True)
 class _Share:
-    """The stored n-grams of one share. They hold all stored followers of their contexts, and their own suffixes."""
+    """The n-grams whose last token but one leaves the remainder ``number``, and the contexts that end in such a token.
 
-    def __init__(self, grams: DataFrame):
-        self._files = ExitStack()
-        self._grams = self._files.enter_context(scratch_tables(grams.sparkSession))(grams)
-
-    def level(self, length: int) -> DataFrame:
-        return self._grams.where(F.col("length") == length).select("language", *token_columns(length), "count", "uses")
-
-    def discard(self) -> None:
-        self._files.close()
+    An n-gram that occurs only ``rare`` times has a weight of exactly 0. It counts in every sum, but needs no entry.
+    """
 
+    reader: Broadcast[Reader]
+    number: int
+    shares: int
+    rare: int
+
+    def count(self, texts: DataFrame, expected: int) -> PackedTable:
+        """Its n-grams, in the bucket of their last token's share. Those that need nothing from there come last."""
+        order = self.reader.value.order
+
+        def read(batch: pa.RecordBatch) -> Columns:
+            return self.reader.value.share_of_grams(self.number, self.shares, batch)
+
+        def label(grams: Block) -> Block:
+            travels = grams["length"] < max(order, 3)
+            return grams | {"bucket": np.where(travels, grams["token_0"] % self.shares, self.shares)}
+
+        counts = count_ngrams(texts, read, order, expected, self.rare, _BATCH_BYTES)
+        return counts.map(label).pack(gram_layout(order, "length", "uses", "count"))
+
+    def followed(self, words: PackedTable, counted: list[PackedTable], tasks: int) -> PackedTable:
+        """The words, bigrams and contexts that end in its tokens, in the bucket of the share that estimates them."""
+
+        def follower(grams: Block) -> Block:
+            return grams | {"context": suffix_keys(tokens_of(grams)[:-1])[-1]}
+
+        own = counted[self.number]
+        longer = PackedTable.union(counted).where(F.col("bucket") == self.number)
+        sources = words.blocks().map(self._words_and_starts), longer.blocks()
+        grams = PackedTable.union([source.pack(own.layout, "token_0", tasks) for source in sources])
+        counts = {"context": Plain("i8"), "count": Small("u1"), "uses": Small("u1")}
+        summed = cogroup([grams, own.blocks().map(follower).pack(counts, "token_1", tasks)], tasks, _sum_followers)
+        summed = summed.map(lambda grams: grams | {"bucket": _home(grams) % self.shares})
+        return summed.pack(own.layout | _FOLLOWERS | {"word_count": Small("u2")})
+
+    def _words_and_starts(self, words: Block) -> Block:
+        """Words as n-grams. The contexts that start a text come with a ``count`` of 0, as nothing predicts them."""
+        reader = self.reader.value
+        words = words | {"token_0": reader.shorten(words["token_0"]), "count": words["uses"]}
+        starts = take(words, words["token_0"] == reader.marker(_END, words["language"]))
+        starts |= {"token_0": reader.marker(_START, starts["language"]), "count": np.zeros_like(starts["uses"])}
+
+        def repeated(words: Block, length: int) -> Block:
+            words = take(words, words["token_0"] % self.shares == self.number)
+            tokens = {f"token_{n}": words["token_0"] * (n < length) for n in range(reader.order)}
+            return words | tokens | {"length": np.full(size_of(words), length)}
+
+        return concatenate([repeated(words, 1), *(repeated(starts, length) for length in range(1, reader.order))])
+
+    def weights(
+        self, followed: list[PackedTable], longest: PackedTable, smoothing: _Smoothing, tasks: int, buckets: int
+    ) -> PackedTable:
+        """Its stored entries of the model."""
+
+        def weighty(grams: Block) -> Block:
+            grams = take(grams, grams["uses"] > self.rare)
+            return grams | {"key": key_of(grams), "home": _home(grams)}
+
+        shorter = PackedTable.union(followed).where(F.col("bucket") == self.number)
+        sides = [
+            followed[self.number].blocks().map(weighty).pack({"key": Plain("i8")} | _FOLLOWERS, "token_0", tasks),
+            shorter.blocks().map(weighty).pack(shorter.layout, "home", tasks),
+            longest.blocks().pack(longest.layout, "token_1", tasks),
+        ]
+        entries = cogroup(sides, tasks, partial(_entries, smoothing))
+        return entries.pack(entry_layout({"weight": "f4"}), "key", buckets).stored(settle)
 
-def _key(tokens: list[str]) -> Column:
-    """As in ``Reader.keys``. The empty n-gram is known by its language."""
-    if not tokens:
-        return F.col("language")
 
-    def extend(key: Column, token: Column) -> Column:
-        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(token)
+def _home(grams: Block) -> np.ndarray:
+    """The token by which an n-gram is grouped: its last but one, or its only one."""
+    return np.where(grams["length"] > 1, grams.get("token_1", 0), grams["token_0"])
 
-    return reduce(extend, map(F.col, tokens))
 
+def _sum_followers(grams: Block, followers: Iterator[Block]) -> Iterator[Block]:
+    """Add each n-gram's ``_FOLLOWERS``, and its last token's ``word_count``.
 
-def _unigrams(words: DataFrame, shares: list[_Share]) -> DataFrame:
-    """Every token with its ``count`` of different tokens before it: one per use, except where a bigram repeats."""
-    repeats = (share.level(2).selectExpr("language", "token_0", "1 - uses AS count") for share in shares)
-    rows = stack([words.withColumn("count", F.col("uses")), *repeats])
-    return rows.groupBy("language", "token_0").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    Every use of a context has a follower that occurs once, unless a stored one accounts for it. Likewise, a word has a
+    different token before it in every use, except where a bigram repeats.
+    """
+    index = SortedHashes(pa.table({"key": key_of(grams), "place": np.arange(size_of(grams))}))
+    uses, counts = grams["uses"], grams["count"]
+    sums = {"total": uses.copy(), "once": uses.copy(), "twice": np.zeros_like(uses), "more": np.zeros_like(uses)}
+    for block in followers:
+        places, count, stored = index["place"][index.find(block["context"])], block["count"], block["uses"]
+        for name, values in zip(_FOLLOWERS, (count - stored, (count == 1) - stored, count == 2, count > 2)):
+            np.add.at(sums[name], places, values.astype(np.int64))
+    words = index["place"][index.find(grams["token_0"])]
+    bigrams = np.flatnonzero((grams["length"] == 2) & (counts > 0))
+    np.add.at(counts, words[bigrams], 1 - uses[bigrams])
+    # Side by side, equal last tokens and their counts take next to no room.
+    yield take(grams | sums | {"word_count": counts[words]}, hash_order(scramble(words)))
 
 
 def discounts_for(once: int, twice: int, thrice: int, four_times: int) -> list[float]:
@@ -170,145 +286,117 @@ def discounts_for(once: int, twice: int, thrice: int, four_times: int) -> list[f
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discounts(levels: list[DataFrame], languages: int) -> list[Callable[[Column], Column]]:
-    """For each level, the discount of a count in a row: every language and length of n-gram has its own."""
-    rows = stack(level.withColumn("n", F.lit(n)) for n, level in enumerate(levels))
-    classes = rows.groupBy("n", "language", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("uses"))
-    seen, stored = defaultdict(lambda: [0] * 4), defaultdict(int)
-    for n, language, count, grams, uses in classes.collect():
-        stored[n, language] += uses
-        if count <= 4:
-            seen[n, language][count - 1] = grams
-    # Every level has as many uses as the unigrams. Those that are not stored belong to n-grams that occur once.
-    for n in range(len(levels)):
-        for language in range(languages):
-            seen[n, language][0] += stored[0, language] - stored[n, language]
-
-    def discount(n: int, count: Column) -> Column:
-        table = [value for language in range(languages) for value in (0, *discounts_for(*seen[n, language]))]
-        return _pick(table, 4 * F.col("language") + F.least(count, F.lit(3)))
+def _count_classes(grams: Block) -> Block:
+    """How many n-grams of each length and language have a count of 1 to 4 or more, and the totals of each class."""
+    groups = {"length": grams["length"], "language": grams["language"], "class": np.minimum(grams["count"], 5)}
+    sums = {"grams": np.ones_like(grams["uses"]), "uses": grams["uses"], "count": grams["count"]}
+    return add_up(groups | sums, chain(*groups.values()), list(sums))
 
-    return [partial(discount, n) for n in range(len(levels))]
 
+@dataclass(frozen=True)
+class _Smoothing:
+    """What the weights need from the whole corpus, by language.
 
-def _pick(values: list[float], place: Column, kind: str = "double") -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[place.cast("int")]
-
-
-def _followed(level: DataFrame, length: int, unigrams: DataFrame, reader: Reader) -> DataFrame:
-    """The n-grams of a level that are contexts, with their ``uses``: all that end no text, and the start of each."""
-    tokens, ends = token_columns(length), F.col("token_0") == reader.marker(_END)
-    starts = unigrams.where(ends).select("language", *(reader.marker(_START).alias(name) for name in tokens), "uses")
-    return level.where(~ends).select(*starts.columns).union(starts)
-
+    ``discounts`` go by length, language and count. ``empty`` has the ``_FOLLOWERS`` of the context of all unigrams.
+    """
 
-def _contexts(level: DataFrame, length: int, known: DataFrame, discount: Callable, leave_one_out: bool) -> DataFrame:
-    """Each context's ``total`` count, what discounts have ``freed`` of it, and the ``backoff`` of an unseen token.
+    order: int
+    leave_one_out: bool
+    ends: np.ndarray
+    tokens: np.ndarray
+    discounts: np.ndarray
+    empty: Block
 
-    ``known`` has the ``uses`` of each ``context``, and as its ``home`` the share in which it is itself estimated. Uses
-    that ``level`` does not account for are followers that occur once. With one occurrence left out, the unseen tokens
-    are those that were counted once.
-    """
-    count, total, freed = map(F.col, ("count", "total", "freed"))
-    context = _key(token_columns(length)[:-1]).alias("context")
-    followers = level.select("language", context, "count", F.col("uses").alias("stored"))
-    singles, single = F.sum("uses") - F.sum("stored"), discount(F.lit(1))
-    contexts = (
-        stack([followers, known])
-        .fillna(0)
-        .groupBy("context", "language")
-        .agg(
-            (F.sum(count) + singles).alias("total"),
-            (F.sum(discount(count)) + singles * single).cast("float").alias("freed"),
-            F.sum("uses").alias("uses"),
-            F.when((singles > 0) | F.bool_or(count == 1), single).alias("single"),
-            F.max("home").alias("home"),
-        )
-        .drop("language")
-    )
-    backoff = freed / total
-    if leave_one_out:
-        backoff = F.when(total == 1, 1.0).otherwise(F.coalesce((freed - F.col("single")) / (total - 1), backoff))
-    return contexts.withColumn("backoff", backoff).drop("single")
-
-
-def _interpolate(grams: DataFrame, discount: Callable[[Column], Column], leave_one_out: bool) -> DataFrame:
-    """Each n-gram's ``probability``, that with one occurrence ``left_out``, and its ``weight``.
-
-    ``lower`` and ``lower_left_out`` are those of its suffix. The suffix only loses a count if the n-gram is gone.
-    """
-    count, total, freed, lower = map(F.col, ("count", "total", "freed", "lower"))
-    probability = (count - discount(count) + freed * lower) / total
-    fallback = F.when(count == 1, F.col("lower_left_out")).otherwise(lower)
-    rest = count - 1 - discount(count - 1) + (freed - discount(count) + discount(count - 1)) * fallback
-    left_out = F.when(total == 1, fallback).otherwise(rest / (total - 1))
-    gain = left_out / F.col("lower_left_out") if leave_one_out else probability / lower
-    columns = {"weight": F.log(gain / F.col("backoff")), "probability": probability, "left_out": left_out}
-    return grams.select("key", "uses", *(value.alias(name) for name, value in columns.items()))
-
-
-def _entries(grams: DataFrame, contexts: DataFrame | None) -> DataFrame:
-    """The model's rows: the weights of n-grams, plus the back-off weights of those that are ``contexts``."""
-    entries = grams.select("key", "uses", "weight")
-    if contexts is not None:
-        both = entries.union(contexts.selectExpr("context", "uses", "ln(backoff)"))
-        entries = both.groupBy("key").agg(F.max("uses").alias("uses"), F.sum("weight").alias("weight"))
-    return entries.withColumn("weight", F.expr("float(weight)"))
-
-
-def _estimate(
-    unigrams: DataFrame, shares: list[_Share], reader: Reader, store: Callable, leave_one_out: bool
-) -> tuple[DataFrame, np.ndarray]:
-    """Interpolate from unigrams up. No context or suffix has more rows than its language has tokens."""
-    # Besides its tokens, a language has room for an unknown word.
-    sizes = np.ones(len(reader.languages) + 1)
-    for language, kinds in unigrams.groupBy("language").count().collect():
-        sizes[language] += kinds
-    longer = range(2, reader.order + 1)
-    levels = {1: unigrams} | {length: stack(share.level(length) for share in shares) for length in longer}
-    discounts = dict(zip(levels, _discounts(list(levels.values()), len(sizes))))
-    # Left out, what occurs once has a weight of exactly 0. It counts in every sum, but needs no entry.
-    weighty = F.col("uses") > int(leave_one_out)
-
-    def sums(level: DataFrame, length: int, followed: DataFrame) -> DataFrame:
-        home = F.pmod("token_1", F.lit(len(shares))) if length > 2 else F.lit(0)
-        context = _key(token_columns(length - 1))
-        known = followed.select("language", context.alias("context"), "uses", home.alias("home"))
-        return store(_contexts(level, length, known, discounts[length], leave_one_out))
-
-    def interpolated(level: DataFrame, length: int, contexts: DataFrame, shorter: DataFrame | None) -> DataFrame:
-        tokens = token_columns(length)
-        keys = {"key": _key(tokens), "context": _key(tokens[:-1]), "suffix": _key(tokens[1:])}
-        grams = level.withColumns(keys).join(contexts.drop("uses"), "context")
-        if shorter is None:
-            uniform = _pick((1 / sizes).tolist(), F.col("language"))
-            grams = grams.withColumns({"lower": uniform, "lower_left_out": uniform})
+    @classmethod
+    def of(cls, tables: list[PackedTable], reader: Reader, leave_one_out: bool) -> _Smoothing:
+        counts = PackedTable.union([table.select("length", "language", "uses", "count") for table in tables])
+        schema = "length long, language long, class long, grams long, uses long, count long"
+        classes = counts.blocks().map(_count_classes).frame(schema).where("class > 0")
+        classes = classes.groupBy("length", "language", "class").sum("grams", "uses", "count")
+        languages = len(reader.languages) + 1
+        sums = np.zeros((3, reader.order + 1, languages, 6), np.int64)
+        for length, language, count, *values in classes.collect():
+            sums[:, length, language, count] = values
+        seen, stored, totals = sums[0], *sums[1:].sum(axis=3)
+        # Every length has as many uses as the unigrams. Those that are not stored belong to n-grams that occur once.
+        seen[:, :, 1] += stored[1] - stored
+        discounts = np.array([[[0, *discounts_for(*row[1:5])] for row in level] for level in seen.tolist()])
+        empty = dict(zip(_FOLLOWERS, (totals[1], seen[1, :, 1], seen[1, :, 2], seen[1, :, 3:].sum(axis=1))))
+        return cls(reader.order, leave_one_out, reader.marker(_END, np.arange(languages)), stored[1], discounts, empty)
+
+    @property
+    def uniform(self) -> np.ndarray:
+        """Besides its tokens, a language has room for an unknown word."""
+        return 1 / (1 + self.empty["once"] + self.empty["twice"] + self.empty["more"])
+
+    def floors(self) -> np.ndarray:
+        backoff = self.backoff(1, np.arange(len(self.tokens)), self.empty)[1]
+        return np.log(self.uniform) + np.log(np.where(self.tokens > self.leave_one_out, backoff, 1))
+
+    def backoff(self, length: int, languages: np.ndarray, contexts: Block) -> tuple[np.ndarray, np.ndarray]:
+        """What discounts free of the followers of each context, and the back-off weight of an unseen token.
+
+        With one occurrence left out, the unseen tokens are those that were counted once.
+        """
+        total, once, twice, more = (contexts[name] for name in _FOLLOWERS)
+        single, double, multiple = (self.discounts[length, :, count][languages] for count in (1, 2, 3))
+        freed = (once * single + twice * double + more * multiple).astype(np.float32).astype(np.float64)
+        backoff = freed / np.maximum(total, 1)
+        if self.leave_one_out:
+            backoff = np.where(once > 0, (freed - single) / np.maximum(total - 1, 1), backoff)
+            backoff[total == 1] = 1
+        return freed, backoff
+
+    def interpolate(
+        self, length: int, languages: np.ndarray, count: np.ndarray, contexts: Block, lower: Block
+    ) -> Block:
+        """Each n-gram's ``probability``, that with one occurrence ``left_out``, and its ``gain`` over backing off.
+
+        ``lower`` has the first two for its suffix. The suffix only loses a count if the n-gram is gone.
+        """
+        total, (freed, backoff) = contexts["total"], self.backoff(length, languages, contexts)
+        discount, lesser = (self.discounts[length].take(4 * languages + n.clip(0, 3)) for n in (count, count - 1))
+        probability = (count - discount + freed * lower["probability"]) / total
+        fallback = np.where(count == 1, lower["left_out"], lower["probability"])
+        rest = count - 1 - lesser + (freed - discount + lesser) * fallback
+        left_out = np.where(total == 1, fallback, rest / np.maximum(total - 1, 1))
+        gain = left_out / lower["left_out"] if self.leave_one_out else probability / lower["probability"]
+        return {"probability": probability, "left_out": left_out, "gain": gain / backoff}
+
+    def unigrams(self, languages: np.ndarray, count: np.ndarray) -> Block:
+        uniform = dict.fromkeys(("probability", "left_out"), self.uniform[languages])
+        return self.interpolate(1, languages, count, take(self.empty, languages), uniform)
+
+
+def _entries(smoothing: _Smoothing, contexts: Block, shorter: Block, longest: Iterator[Block]) -> Iterator[Block]:
+    """Interpolate from unigrams up. An entry's weight is that of its n-gram, plus its back-off weight as a context."""
+    contexts, order = SortedHashes(pa.table(contexts)), smoothing.order
+
+    def estimate(grams: Block, length: int, suffixes: SortedHashes | None) -> Block:
+        tokens = tokens_of(grams)[-length:]
+        if length > 2:
+            lower = suffixes.records(suffix_keys(tokens[1:])[-1])
         else:
-            suffixes = shorter.selectExpr("key AS suffix", "probability AS lower", "left_out AS lower_left_out")
-            grams = grams.join(suffixes, "suffix")
-        return _interpolate(grams, discounts[length], leave_one_out)
-
-    contexts = {}
-    for length in longer:
-        followed = _followed(levels[length - 1], length - 1, unigrams, reader).where(weighty)
-        contexts[length] = [
-            sums(share.level(length), length, followed.where(F.pmod("token_0", F.lit(len(shares))) == number))
-            for number, share in enumerate(shares)
-        ]
-    empty = sums(unigrams, 1, unigrams)
-    words = store(interpolated(unigrams.where(weighty), 1, empty, None))
-    parts = [settle(_entries(words, stack(contexts[2]) if longer else None))]
-    for number, share in enumerate(shares):
-        with scratch_tables(unigrams.sparkSession) as store_briefly:
-            grams = words
-            for length in longer:
-                grams, backoffs = interpolated(share.level(length), length, contexts[length][number], grams), None
-                if length < reader.order:
-                    grams, backoffs = store_briefly(grams), stack(contexts[length + 1]).where(F.col("home") == number)
-                parts.append(settle(_entries(grams, backoffs)))
-        share.discard()
-
-    floors = -np.log(sizes)
-    for row in empty.where(weighty).collect():
-        floors[row.context] += np.log(row.backoff)
-    return stack(parts), floors
+            lower = smoothing.unigrams(grams["language"], grams["word_count"])
+        if length == 1:
+            return lower
+        followers = contexts.records(suffix_keys(tokens[:-1])[-1])
+        return smoothing.interpolate(length, grams["language"], grams["count"], followers, lower)
+
+    def entries(grams: Block, weights: np.ndarray) -> Block:
+        keys = key_of(grams)
+        return take({"key": keys, "uses": grams["uses"], "weight": weights}, np.argsort(keys))
+
+    suffixes = None
+    for length in range(1, shorter["length"].max(initial=0) + 1):
+        grams = take(shorter, shorter["length"] == length)
+        weights, predicted = np.zeros(size_of(grams)), grams["count"] > 0
+        estimates = estimate(take(grams, predicted), length, suffixes)
+        weights[predicted] = np.log(estimates.pop("gain"))
+        if length < order:
+            backoff = smoothing.backoff(length + 1, grams["language"], grams)[1]
+            weights += np.log(np.where(grams["token_0"] == smoothing.ends[grams["language"]], 1, backoff))
+        suffixes = SortedHashes(pa.table(estimates | {"key": key_of(grams)[predicted]}))
+        yield entries(grams, weights)
+    for grams in filter(size_of, longest):
+        yield entries(grams, np.log(estimate(grams, order, suffixes)["gain"]))

@@ -5,19 +5,24 @@ them and of their suffixes, so it can drop the rare ones before anything is stor
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from taktline.llm.arrays import chain, run_offsets, segment_sums
-from taktline.llm.tasks import Columns, map_batches
-from taktline.llm.words import packed, unpacked
+from taktline.llm.arrays import scramble
+from taktline.llm.packed_tables import Block, Blocks, Layout, Plain, Small, add_up, add_up_all, cogroup, size_of, take
+from taktline.llm.tasks import Columns
 from taktline.session import useful_partitions
 
 _GRAMS_AT_ONCE = 2**19
-_BUCKETS_PER_TASK = 8
+# Tokens from 1 to this number travel in two bytes. No token is 0, which fills the columns that a short n-gram lacks.
+SHORT_TOKENS = 2**16 - 2
+# Being odd, it loses no bit of a hash that it multiplies.
+_KEY_BASE = 2**16 + 1
+WORDS = {"language": Small("u1"), "token_0": Plain("i8"), "uses": Small("u1")}
 
 
 def token_columns(length: int) -> list[str]:
@@ -25,74 +30,82 @@ def token_columns(length: int) -> list[str]:
     return [f"token_{n}" for n in reversed(range(length))]
 
 
-def _tally(columns: Columns) -> tuple[Columns, np.ndarray]:
-    """Merge equal n-grams in columns of language, tokens and uses. Also returns how many rows each had."""
-    hashes = chain(*columns[1:-1])
-    order = np.argsort(hashes)
-    runs = run_offsets(hashes[order])
-    firsts = order[runs[:-1]]
-    return [*(column[firsts] for column in columns[:-1]), segment_sums(columns[-1][order], runs)], np.diff(runs)
+def gram_layout(order: int, *counts: str) -> Layout:
+    return dict.fromkeys(token_columns(order), Small("u2")) | dict.fromkeys(["language", *counts], Small("u1"))
 
 
-def _merged(waiting: list[Columns]) -> Columns:
-    columns = [np.concatenate(pieces) for pieces in zip(*waiting)]
-    waiting.clear()
-    return _tally(columns)[0]
+def tokens_of(grams: Block) -> Columns:
+    return [grams[name] for name in token_columns(sum(name.startswith("token_") for name in grams))]
 
 
-def _tallies(batches: Iterator[pa.RecordBatch], read: Callable[[pa.RecordBatch], Columns]) -> Iterator[Columns]:
+def suffix_keys(tokens: Columns) -> Columns:
+    """The 64-bit keys of the last token of each n-gram, of its last two, and so on.
+
+    The last three tokens are the digits of the key, so short tokens give a short key. Earlier ones are hashed into it.
+    """
+    keys = [tokens[-1]]
+    for n, column in enumerate(reversed(tokens[:-1]), 1):
+        digit = column * np.uint64(pow(_KEY_BASE, n, 2**64)).view(np.int64)
+        keys.append(keys[-1] + (digit if n < 3 else scramble(digit)))
+    return keys
+
+
+def key_of(grams: Block) -> np.ndarray:
+    return suffix_keys(tokens_of(grams))[-1]
+
+
+def _tallies(
+    read: Callable[[pa.RecordBatch], Columns], most: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Block]:
+    """Count the columns of language and tokens that ``read`` gives, about ``most`` records at a time."""
     waiting: list[Columns] = []
-    for columns in map(read, batches):
-        if len(columns[0]):
-            waiting.append([*columns, np.ones(len(columns[0]), np.int64)])
-        if sum(len(piece[0]) for piece in waiting) >= _GRAMS_AT_ONCE:
-            yield _merged(waiting)
+
+    def tally() -> Block:
+        language, *tokens = (np.concatenate(pieces) for pieces in zip(*waiting))
+        waiting.clear()
+        grams = dict(zip(token_columns(len(tokens)), tokens), language=language, uses=np.ones_like(language))
+        return add_up(grams, key_of(grams), ["uses"])
+
+    for batch in batches:
+        waiting.append(read(batch))
+        if sum(len(piece[0]) for piece in waiting) >= most:
+            yield tally()
     if waiting:
-        yield _merged(waiting)
+        yield tally()
+
 
+def tasks_for(rows: DataFrame, grams: int) -> int:
+    """How many tasks it takes to hold so many n-grams."""
+    return max(ceil(grams / _GRAMS_AT_ONCE), rows.sparkSession.sparkContext.defaultParallelism)
 
-def count_tokens(texts: DataFrame, read: Callable[[pa.RecordBatch], Columns], batch_bytes: int) -> DataFrame:
+
+def count_tokens(texts: DataFrame, read: Callable[[pa.RecordBatch], Columns], batch_bytes: int) -> Blocks:
     """The ``uses`` of each ``language`` and ``token_0`` that ``read`` finds."""
-    schema = "language long, token_0 long, uses long"
-    counts = map_batches(texts, lambda batches: _tallies(batches, read), schema, batch_bytes)
-    return counts.groupBy("language", "token_0").sum("uses").toDF(*counts.columns)
+    tasks = useful_partitions(texts.sparkSession)
+    counts = Blocks(texts, partial(_tallies, read, _GRAMS_AT_ONCE), batch_bytes).pack(WORDS, "token_0", tasks)
+    return cogroup([counts], tasks, lambda blocks: [add_up_all(blocks, key_of, ["uses"])])
 
 
 def count_ngrams(
     texts: DataFrame, read: Callable[[pa.RecordBatch], Columns], order: int, expected: int, rare: int, batch_bytes: int
-) -> DataFrame:
+) -> Blocks:
     """The n-grams that ``read`` finds, about ``expected`` in all, and their suffixes down to a ``length`` of two.
 
-    ``uses`` is how often one occurs; only those with more than ``rare`` get a row. A suffix's ``count`` is the number
+    ``uses`` is how often one occurs; only those with more than ``rare`` are given. A suffix's ``count`` is the number
     of different tokens that were seen before it, however rarely. That of a whole n-gram equals its uses.
     """
-    tasks = max(ceil(expected / _GRAMS_AT_ONCE), useful_partitions(texts.sparkSession))
-    names = ["language", *token_columns(order), "uses"]
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for columns in _tallies(batches, read):
-            buckets = chain(*columns[-3:-1]) % (_BUCKETS_PER_TASK * tasks)
-            places = np.argsort(buckets)
-            runs = run_offsets(buckets[places])
-            yield [buckets[places[runs[:-1]]], *(packed(column[places], runs) for column in columns)]
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        waiting: list[Columns] = []
-        for batch in batches:
-            waiting.append([unpacked(column, np.int64)[0] for column in batch.columns[1:]])
-            if sum(len(piece[0]) for piece in waiting) >= 2 * max(len(waiting[0][0]), _GRAMS_AT_ONCE):
-                waiting = [_merged(waiting)]
-        if not waiting:
-            return
-        columns = _merged(waiting)
-        counts = columns[-1]
+
+    def receive(blocks: Iterator[Block]) -> Iterator[Block]:
+        grams = add_up_all(blocks, key_of, ["uses"])
+        grams["count"] = grams["uses"]
         for length in range(order, 1, -1):
             if length < order:
-                columns, counts = _tally([columns[0], *columns[2:]])
-            kept = np.flatnonzero(columns[-1] > rare)
-            language, *rest = (column[kept] for column in (*columns, counts))
-            yield [np.full(len(kept), length), language, *[np.zeros_like(kept)] * (order - length), *rest]
-
-    parcels = map_batches(texts, send, ", ".join(["bucket long", *(f"{name} binary" for name in names)]), batch_bytes)
-    schema = ", ".join(f"{name} long" for name in ("length", *names, "count"))
-    return map_batches(parcels.repartition(tasks, "bucket"), receive, schema)
+                grams |= {f"token_{length}": np.zeros_like(grams["uses"]), "count": np.ones_like(grams["uses"])}
+                grams = add_up(grams, key_of(grams), ["uses", "count"])
+            kept = take(grams, grams["uses"] > rare)
+            yield kept | {"length": np.full(size_of(kept), length)}
+
+    tasks = tasks_for(texts, expected)
+    counts = Blocks(texts, partial(_tallies, read, _GRAMS_AT_ONCE), batch_bytes)
+    counts = counts.map(lambda grams: grams | {"ending": suffix_keys(tokens_of(grams)[-2:])[-1]})
+    return cogroup([counts.pack(gram_layout(order, "uses"), "ending", tasks)], tasks, receive)

@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 from copy import copy
 from itertools import chain
+from pathlib import Path
 from string import ascii_lowercase
 
 import numpy as np
@@ -128,6 +129,27 @@ def test_counting_in_shares_and_small_pieces_changes_no_perplexity(spark, monkey
     assert [perplexity for _, perplexity in found] == pytest.approx(wanted, rel=1e-5)
 
 
+def test_the_model_takes_less_disk_than_a_hash_for_each_entry(spark):
+    language = Language()
+    # Made-up texts: a hundred words in no order, and each text twice, so that every trigram needs an entry.
+    texts = [" ".join(language.random.choices(language.words[:100], k=500)) for _ in range(400)]
+    entries = sum(map(len, TextbookModel(texts).counts.values()))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    KneserNey.train(documents(spark, texts * 2), leave_one_out=True)
+    assert 0 < sum(file.stat().st_size for file in set(shared.rglob("*.parquet")) - before) < 8 * entries
+
+
+def test_words_without_a_short_token_count_like_all_others(spark, monkeypatch):
+    monkeypatch.setattr("taktline.llm.kneser_ney.SHORT_TOKENS", 20)
+    language = Language()
+    texts = [language.text(60) for _ in range(40)]
+    docs = documents(spark, texts)
+    found = rows_of(assess_quality(docs, model=KneserNey.train(docs)), "doc_id", "perplexity")
+    wanted = list(map(TextbookModel(texts).perplexity, texts))
+    assert [perplexity for _, perplexity in found] == pytest.approx(wanted, rel=1e-5)
+
+
 def test_both_ends_of_a_band_reject_and_each_language_has_its_own(spark):
     free, rigid = Language(), Language("ba de fi go hu", seed=1)
     phrases = [" ".join(rigid.words[start : start + 8]) for start in range(0, 160, 8)]
