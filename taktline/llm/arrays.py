@@ -1,10 +1,32 @@
 """NumPy helpers for a batch of documents held as one flat array, where ``offsets`` says where each document begins."""
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 import pyarrow as pa
 
 # The first three primes of XXH64.
 _P1, _P2, _P3 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+# A few arrays of so many numbers fit a core's own cache.
+_PIECE = 2**14
+
+
+def in_pieces(work: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
+    """Give an element-wise function its first array piece by piece, so that its steps do not wait for main memory."""
+
+    @wraps(work)
+    def run(values: np.ndarray, *others: object) -> np.ndarray:
+        if values.ndim != 1 or len(values) <= _PIECE:
+            return work(values, *others)
+        first = work(values[:_PIECE], *others)
+        results = np.empty(len(values), first.dtype)
+        results[:_PIECE] = first
+        for start in range(_PIECE, len(values), _PIECE):
+            results[start : start + _PIECE] = work(values[start : start + _PIECE], *others)
+        return results
+
+    return run
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -45,6 +67,18 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``. NumPy divides by a constant several times faster than it takes a remainder."""
+    return values - values // divisor * divisor
+
+
+def group_order(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable ``argsort`` that is quick for small numbers from 0 on, and the offsets of its runs of equal ones."""
+    numbers = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    order = np.argsort(numbers, kind="stable")
+    return order, run_offsets(numbers.take(order))
+
+
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -54,6 +88,7 @@ def flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+@in_pieces
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of 64-bit integers in which every input bit reaches every output bit."""
     bits = values.view(np.uint64)
@@ -65,12 +100,44 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
+def _sorted_with_places(hashes: np.ndarray) -> tuple[np.ndarray, int]:
+    """The hashes in order, once their places have taken over their lowest bits, and the mask of those bits."""
+    low = 2 ** len(hashes).bit_length() - 1
+    marked = hashes & ~low
+    marked |= np.arange(len(hashes), dtype=np.min_scalar_type(low))
+    marked.sort()
+    return marked, low
+
+
 def hash_order(hashes: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` that is quick for hashes. Their upper bits, sorted with the places, leave little to do."""
-    low = 2 ** len(hashes).bit_length() - 1
-    order = np.sort((hashes & ~low) | np.arange(len(hashes))) & low
-    nearly = hashes[order]
-    return order if (nearly[:-1] <= nearly[1:]).all() else order[np.argsort(nearly, kind="stable")]
+    order, low = _sorted_with_places(hashes)
+    ties = _ties(order, low)
+    order &= low
+    in_order = (hashes.take(order[ties]) <= hashes.take(order[ties + 1])).all()
+    return order if in_order else order[np.argsort(hashes[order], kind="stable")]
+
+
+def _ties(marked: np.ndarray, low: int) -> np.ndarray:
+    """Where a number equals the next one in all but its ``low`` bits."""
+    return np.flatnonzero((marked[:-1] ^ marked[1:]).view(np.uint64) <= low)
+
+
+def repeats_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that equal an earlier one, and for each the place of the earliest.
+
+    Only keys whose hashes tie are fetched from their places, which spares most of the work where few repeat.
+    """
+    marked, low = _sorted_with_places(keys * _P1.view(np.int64))
+    ties = _ties(marked, low)
+    runs = run_offsets(ties - np.arange(len(ties)))
+    repeats, firsts = marked[1:].take(ties) & low, np.repeat(marked.take(ties[runs[:-1]]) & low, np.diff(runs))
+    clashes = np.flatnonzero(keys.take(repeats) != keys.take(firsts))
+    if not len(clashes):
+        return repeats, firsts
+    _, earliest, which = np.unique(keys[repeats[clashes]], return_index=True, return_inverse=True)
+    firsts[clashes] = repeats[clashes][earliest][which]
+    return repeats[repeats != firsts], firsts[repeats != firsts]
 
 
 def chain(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:

@@ -15,16 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import (
-    count_true,
-    flatten,
-    hash_order,
-    list_array,
-    offsets_of,
-    run_offsets,
-    scramble,
-    segment_sums,
-)
+from taktline.llm.arrays import flatten, hash_order, in_pieces, list_array, run_offsets, scramble, segment_sums
 from taktline.llm.packed_tables import (
     Block,
     Blocks,
@@ -83,19 +74,19 @@ class SortedHashes:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or ``len(self)`` if it is absent."""
         keys = scramble(keys)
-        places = self._directory[self._cell(keys)].astype(np.int64)
-        met = self._keys[places]
+        places = self._directory.take(self._cell(keys)).astype(np.int64)
+        met = self._keys.take(places)
         short = np.flatnonzero(met < keys)
         while len(short):
             places[short] = further = places[short] + 1
             met[short] = there = self._keys[further]
             short = short[there < keys[short]]
-        return np.where(met == keys, places, len(self))
+        return np.maximum(places, (met != keys) * len(self), out=places)
 
     def records(self, keys: np.ndarray) -> Block:
         """All columns for each key."""
         places = self.find(keys)
-        return {name: values[places] for name, values in self._columns.items()}
+        return {name: values.take(places) for name, values in self._columns.items()}
 
 
 def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame:
@@ -195,6 +186,9 @@ class _KeyFilter:
                 self._words[bucket] = np.frombuffer(words, np.int64)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        return in_pieces(self._may_hold)(keys)
+
+    def _may_hold(self, keys: np.ndarray) -> np.ndarray:
         bucket, word, bits = _filter_bits(keys, self._buckets, self._width)
         return self._words.take(bucket * self._width + word) & bits == bits
 
@@ -259,11 +253,11 @@ class SplitTable:
         def look_up(*arrays: pa.Array) -> Columns:
             head, (columns, keys, offsets) = shared.value.opened, work(*arrays)
             places = head.find(keys)
-            missed = (places == len(head)) & has_tail
+            missed = np.flatnonzero((places == len(head)) & has_tail)
             if tail_filter is not None:
-                missed[missed] = tail_filter.value.may_hold(keys.compress(missed))
-            sums = (segment_sums(head[name][places], offsets).astype(np.float64) for name in values)
-            return [*columns, *sums, list_array(keys.compress(missed), offsets_of(count_true(missed, offsets)))]
+                missed = missed.compress(tail_filter.value.may_hold(keys.take(missed)))
+            sums = (segment_sums(head[name].take(places), offsets).astype(np.float64) for name in values)
+            return [*columns, *sums, list_array(keys.take(missed), np.searchsorted(missed, offsets))]
 
         schema = ", ".join([schema, *(f"{name} double" for name in values), "_missed array<long>"])
         if not has_tail:

@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import chain, hash_order, offsets_of, ranges, scramble
+from taktline.llm.arrays import chain, hash_order, offsets_of, ranges, remainders, scramble
 from taktline.llm.hash_tables import SortedHashes, entry_layout, most_used_records
 from taktline.llm.ngram_counts import (
     SHORT_TOKENS,
@@ -42,7 +42,7 @@ from taktline.llm.ngram_counts import (
     tasks_for,
     tokens_of,
 )
-from taktline.llm.packed_tables import Block, PackedTable, Plain, Small, add_up, cogroup, concatenate, size_of, take
+from taktline.llm.packed_tables import Block, PackedTable, Plain, Small, cogroup, concatenate, size_of, take
 from taktline.llm.tasks import Columns, scratch_tables, settle, text_of
 from taktline.llm.words import split_words
 
@@ -88,22 +88,23 @@ class Reader:
         """The token for each hash of a word and its language."""
         slots, known = self._slots
         tokens = slots.take(hashes & (_SLOTS - 1)).astype(np.int64)
-        return np.where(known.take(tokens) == hashes, tokens, hashes)
+        others = np.flatnonzero(known.take(tokens) != hashes)
+        tokens[others] = hashes.take(others)
+        return tokens
 
     def _stream(self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a row, each between an n-gram of starts and one end, and the offsets."""
-        lengths = np.diff(offsets)
-        padded = offsets_of(lengths + self.order + 1)
+        padded = offsets_of(np.diff(offsets) + self.order + 1)
         stream = np.full(padded[-1], _START)
-        stream[ranges(padded[:-1] + self.order, lengths)] = hashes
+        stream[_inner(padded, self.order, 1)] = hashes
         stream[padded[1:] - 1] = _END
         return self.shorten(chain(stream, np.repeat(languages, np.diff(padded)))), padded
 
     def grams(self, hashes: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> tuple[Columns, np.ndarray]:
         """Per text, the n-grams that end in its start, each word and its end: a column per token, and the offsets."""
-        (stream, padded), lengths = self._stream(hashes, offsets, languages), np.diff(offsets) + 2
-        firsts = ranges(padded[:-1], lengths)
-        return [stream[n:][firsts] for n in range(self.order)], offsets_of(lengths)
+        stream, padded = self._stream(hashes, offsets, languages)
+        columns = [stream[_inner(padded, n, self.order - 1 - n)] for n in range(self.order)]
+        return columns, offsets_of(np.diff(offsets) + 2)
 
     def tokens(self, batch: pa.RecordBatch) -> Columns:
         """The language and hash of every word and end in a batch of ``lang`` and ``text``."""
@@ -115,11 +116,11 @@ class Reader:
         """The language and tokens of the n-grams whose last token but one falls into a share."""
         words, languages = split_words(batch["text"]), self.numbers(batch["lang"])
         stream, padded = self._stream(words.hashes(), words.offsets, languages)
-        inside = stream % shares == share
+        inside = remainders(stream, shares) == share
         inside[ranges(padded[:-1] - 1, np.full(len(languages), self.order))] = False
         places = np.flatnonzero(inside)
         languages = np.repeat(languages, np.diff(np.searchsorted(places, padded)))
-        return [languages, *(stream[places + n] for n in range(2 - self.order, 2))]
+        return [languages, *(stream.take(places + n) for n in range(2 - self.order, 2))]
 
     def marker(self, which: int, languages: np.ndarray) -> np.ndarray:
         """The token that starts or ends the texts of each language."""
@@ -131,6 +132,13 @@ class Reader:
         return np.stack(suffix_keys(grams), axis=1).ravel(), offsets * self.order
 
 
+def _inner(offsets: np.ndarray, before: int, after: int) -> np.ndarray:
+    """A mask that leaves out so many elements at the start and at the end of each segment."""
+    mask = np.ones(offsets[-1], bool)
+    mask[offsets[:-1, None] + np.arange(before)] = mask[offsets[1:, None] - 1 - np.arange(after)] = False
+    return mask
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """A text's natural log probability is the total ``weight`` of its keys, plus its language's floor per token."""
@@ -199,7 +207,7 @@ class _Share:
 
         def label(grams: Block) -> Block:
             travels = grams["length"] < max(order, 3)
-            return grams | {"bucket": np.where(travels, grams["token_0"] % self.shares, self.shares)}
+            return grams | {"bucket": np.where(travels, remainders(grams["token_0"], self.shares), self.shares)}
 
         counts = count_ngrams(texts, read, order, expected, self.rare, _BATCH_BYTES)
         return counts.map(label).pack(gram_layout(order, "length", "uses", "count"))
@@ -216,7 +224,7 @@ class _Share:
         grams = PackedTable.union([source.pack(own.layout, "token_0", tasks) for source in sources])
         counts = {"context": Plain("i8"), "count": Small("u1"), "uses": Small("u1")}
         summed = cogroup([grams, own.blocks().map(follower).pack(counts, "token_1", tasks)], tasks, _sum_followers)
-        summed = summed.map(lambda grams: grams | {"bucket": _home(grams) % self.shares})
+        summed = summed.map(lambda grams: grams | {"bucket": remainders(_home(grams), self.shares)})
         return summed.pack(own.layout | _FOLLOWERS | {"word_count": Small("u2")})
 
     def _words_and_starts(self, words: Block) -> Block:
@@ -289,8 +297,12 @@ def discounts_for(once: int, twice: int, thrice: int, four_times: int) -> list[f
 def _count_classes(grams: Block) -> Block:
     """How many n-grams of each length and language have a count of 1 to 4 or more, and the totals of each class."""
     groups = {"length": grams["length"], "language": grams["language"], "class": np.minimum(grams["count"], 5)}
-    sums = {"grams": np.ones_like(grams["uses"]), "uses": grams["uses"], "count": grams["count"]}
-    return add_up(groups | sums, chain(*groups.values()), list(sums))
+    shape = [values.max(initial=0) + 1 for values in groups.values()]
+    cells, sums = np.ravel_multi_index(tuple(groups.values()), shape), np.zeros((3, np.prod(shape)), np.int64)
+    for totals, values in zip(sums, (1, grams["uses"], grams["count"])):
+        np.add.at(totals, cells, values)
+    filled = np.flatnonzero(sums[0])
+    return dict(zip([*groups, "grams", "uses", "count"], [*np.unravel_index(filled, shape), *sums[:, filled]]))
 
 
 @dataclass(frozen=True)

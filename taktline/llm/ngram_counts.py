@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from taktline.llm.arrays import scramble
+from taktline.llm.arrays import group_order, scramble
 from taktline.llm.packed_tables import Block, Blocks, Layout, Plain, Small, add_up, add_up_all, cogroup, size_of, take
 from taktline.llm.tasks import Columns
+from taktline.llm.words import distinct_per_text
 from taktline.session import useful_partitions
 
 _GRAMS_AT_ONCE = 2**19
@@ -46,7 +47,7 @@ def suffix_keys(tokens: Columns) -> Columns:
     keys = [tokens[-1]]
     for n, column in enumerate(reversed(tokens[:-1]), 1):
         digit = column * np.uint64(pow(_KEY_BASE, n, 2**64)).view(np.int64)
-        keys.append(keys[-1] + (digit if n < 3 else scramble(digit)))
+        keys.append(np.add(keys[-1], digit if n < 3 else scramble(digit), out=digit))
     return keys
 
 
@@ -54,17 +55,30 @@ def key_of(grams: Block) -> np.ndarray:
     return suffix_keys(tokens_of(grams))[-1]
 
 
+def _tally_words(language: np.ndarray, tokens: np.ndarray) -> Block:
+    """Most words repeat, so it is quickest to sort those of each language, with no other column to move."""
+    order, runs = group_order(language)
+    words, uses, bounds = distinct_per_text(tokens.take(order), runs)
+    return {"token_0": words, "language": np.repeat(language[order[runs[:-1]]], np.diff(bounds)), "uses": uses}
+
+
+def _tally_grams(language: np.ndarray, *tokens: np.ndarray) -> Block:
+    """Each n-gram comes with the key of its last two tokens, as its ``ending``."""
+    grams = dict(zip(token_columns(len(tokens)), tokens), language=language, uses=np.broadcast_to(1, len(language)))
+    keys = suffix_keys(tokens)
+    return add_up(grams | {"ending": keys[:2][-1]}, keys[-1], ["uses"])
+
+
 def _tallies(
-    read: Callable[[pa.RecordBatch], Columns], most: int, batches: Iterator[pa.RecordBatch]
+    read: Callable[[pa.RecordBatch], Columns], count: Callable[..., Block], most: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Block]:
     """Count the columns of language and tokens that ``read`` gives, about ``most`` records at a time."""
     waiting: list[Columns] = []
 
     def tally() -> Block:
-        language, *tokens = (np.concatenate(pieces) for pieces in zip(*waiting))
+        columns = [np.concatenate(pieces) for pieces in zip(*waiting)]
         waiting.clear()
-        grams = dict(zip(token_columns(len(tokens)), tokens), language=language, uses=np.ones_like(language))
-        return add_up(grams, key_of(grams), ["uses"])
+        return count(*columns)
 
     for batch in batches:
         waiting.append(read(batch))
@@ -82,7 +96,8 @@ def tasks_for(rows: DataFrame, grams: int) -> int:
 def count_tokens(texts: DataFrame, read: Callable[[pa.RecordBatch], Columns], batch_bytes: int) -> Blocks:
     """The ``uses`` of each ``language`` and ``token_0`` that ``read`` finds."""
     tasks = useful_partitions(texts.sparkSession)
-    counts = Blocks(texts, partial(_tallies, read, _GRAMS_AT_ONCE), batch_bytes).pack(WORDS, "token_0", tasks)
+    counts = Blocks(texts, partial(_tallies, read, _tally_words, _GRAMS_AT_ONCE), batch_bytes)
+    counts = counts.pack(WORDS, "token_0", tasks)
     return cogroup([counts], tasks, lambda blocks: [add_up_all(blocks, key_of, ["uses"])])
 
 
@@ -106,6 +121,5 @@ def count_ngrams(
             yield kept | {"length": np.full(size_of(kept), length)}
 
     tasks = tasks_for(texts, expected)
-    counts = Blocks(texts, partial(_tallies, read, _GRAMS_AT_ONCE), batch_bytes)
-    counts = counts.map(lambda grams: grams | {"ending": suffix_keys(tokens_of(grams)[-2:])[-1]})
+    counts = Blocks(texts, partial(_tallies, read, _tally_grams, _GRAMS_AT_ONCE), batch_bytes)
     return cogroup([counts.pack(gram_layout(order, "uses"), "ending", tasks)], tasks, receive)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import hash_order, run_offsets, scramble, segment_sums
+from taktline.llm.arrays import group_order, in_pieces, repeats_of, run_offsets, scramble
 from taktline.llm.tasks import Columns, map_batches
 from taktline.llm.words import packed, unpacked
 from taktline.operators.joins import estimated_bytes
@@ -38,8 +38,8 @@ class Plain:
     kind: str
     pieces = 1
 
-    def split(self, values: np.ndarray, runs: np.ndarray) -> list[pa.Array]:
-        return [packed(np.ascontiguousarray(values, self.kind), runs)]
+    def split(self, values: np.ndarray, runs: np.ndarray, order: np.ndarray | None = None) -> list[pa.Array]:
+        return [packed(_arranged(np.ascontiguousarray(values, self.kind), order), runs)]
 
     def join(self, values: pa.Array) -> np.ndarray:
         return unpacked(values, self.kind)[0]
@@ -52,10 +52,13 @@ class Small:
     kind: str
     pieces = 2
 
-    def split(self, values: np.ndarray, runs: np.ndarray) -> list[pa.Array]:
-        short = np.minimum(values.view(np.uint64), np.iinfo(self.kind).max).astype(self.kind)
+    def split(self, values: np.ndarray, runs: np.ndarray, order: np.ndarray | None = None) -> list[pa.Array]:
+        short = np.empty(len(values), self.kind)
+        np.minimum(values.view(np.uint64), np.iinfo(self.kind).max, out=short, casting="unsafe")
+        short = _arranged(short, order)
         aside = self._set_aside(short)
-        return [packed(short, runs), packed(values[aside], np.searchsorted(aside, runs))]
+        long = values.take(aside if order is None else order.take(aside))
+        return [packed(short, runs), packed(long, np.searchsorted(aside, runs))]
 
     def join(self, short: pa.Array, aside: pa.Array) -> np.ndarray:
         short = unpacked(short, self.kind)[0]
@@ -72,13 +75,19 @@ class Quartered:
 
     pieces = 4
 
-    def split(self, values: np.ndarray, runs: np.ndarray) -> list[pa.Array]:
-        return [packed(values.view(np.uint16)[n::4].copy(), runs) for n in range(4)]
+    def split(self, values: np.ndarray, runs: np.ndarray, order: np.ndarray | None = None) -> list[pa.Array]:
+        quarters = _arranged(values, order).view(np.uint16)
+        return [packed(quarters[n::4].copy(), runs) for n in range(4)]
 
     def join(self, *quarters: pa.Array) -> np.ndarray:
         return np.stack([unpacked(quarter, np.uint16)[0] for quarter in quarters], axis=1).ravel().view(np.int64)
 
 
+def _arranged(values: np.ndarray, order: np.ndarray | None) -> np.ndarray:
+    """A column is put in order only once it is narrow, as more of it then fits the cache."""
+    return values if order is None else values.take(order)
+
+
 def size_of(block: Block) -> int:
     return len(next(iter(block.values())))
 
@@ -86,24 +95,30 @@ def size_of(block: Block) -> int:
 def take(block: Block, places: np.ndarray) -> Block:
     """The records at some places, or those where a mask is set."""
     places = np.flatnonzero(places) if places.dtype == bool else places
-    return {name: values[places] for name, values in block.items()}
+    return {name: values.take(places) for name, values in block.items()}
 
 
 def concatenate(blocks: Iterable[Block]) -> Block:
     blocks = list(blocks)
+    if len(blocks) == 1:
+        return blocks[0]
     return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
 
 
+@in_pieces
 def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
     return ((scramble(values).view(np.uint64) >> 32) * np.uint64(buckets) >> 32).view(np.int64)
 
 
 def add_up(block: Block, keys: np.ndarray, sums: Sequence[str]) -> Block:
-    """One record per key, with the totals of the columns ``sums``. Its other columns must follow from the key."""
-    order = hash_order(scramble(keys))
-    runs = run_offsets(keys[order])
-    firsts = order[runs[:-1]]
-    return {name: segment_sums(block[name][order], runs) if name in sums else block[name][firsts] for name in block}
+    """The first record of each key, in the order of the block, with the totals of the 64-bit columns ``sums``."""
+    repeats, firsts = repeats_of(keys)
+    totals = {name: block[name].copy() for name in sums}
+    for values in totals.values():
+        np.add.at(values, firsts, values.take(repeats))
+    kept = np.ones(len(keys), bool)
+    kept[repeats] = False
+    return take(block | totals, kept)
 
 
 def add_up_all(blocks: Iterable[Block], key: Callable[[Block], np.ndarray], sums: Sequence[str]) -> Block:
@@ -159,9 +174,8 @@ class Blocks:
 
         def parcels(block: Block) -> Columns:
             homes = bucket_of(block[by], buckets) if buckets else block[by]
-            order = np.argsort(homes.astype(np.min_scalar_type(homes.max())), kind="stable")
-            runs = run_offsets(homes[order])
-            pieces = (piece for name, form in layout.items() for piece in form.split(block[name][order], runs))
+            order, runs = group_order(homes)
+            pieces = (piece for name, form in layout.items() for piece in form.split(block[name], runs, order))
             return [homes[order[runs[:-1]]].astype(np.int32), np.diff(runs), *pieces]
 
         read = self.read

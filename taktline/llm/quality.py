@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import chain, count_true, owners_of, ranges, segment_sums
-from taktline.llm.hash_tables import SortedHashes, SplitTable
+from taktline.llm.arrays import chain, count_true, owners_of, ranges, repeats_of, segment_sums
+from taktline.llm.hash_tables import SplitTable
 from taktline.llm.kneser_ney import KneserNey
 from taktline.llm.tasks import settle, text_of
 from taktline.llm.words import Spans, distinct_per_text, spans_where, split_words, text_bytes, windows
@@ -54,32 +54,41 @@ def text_counts(texts: pa.Array, words: Spans, hashes: np.ndarray) -> list[np.nd
     """The ``COUNTS`` of each text."""
     data, bounds = text_bytes(texts)
     word_chars = segment_sums(words.ends - words.starts, words.offsets) - count_true((data & 0xC0) == 0x80, bounds)
-    symbols = count_true(np.logical_or.reduce([data == symbol for symbol in SYMBOLS]), bounds)
-    repeats = _repeated_lines(words, bounds), _repeated_words(hashes, words.offsets)
+    symbols = count_true(_is_symbol(data), bounds)
+    repeats = _repeated_lines(words, hashes, bounds), _repeated_words(hashes, words.offsets)
     return [np.diff(words.offsets), word_chars, symbols, *repeats]
 
 
-def _repeated_lines(words: Spans, bounds: np.ndarray) -> np.ndarray:
+def _repeated_lines(words: Spans, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Only lines of a text that have the same words can be equal, so only their bytes are hashed."""
     lines = spans_where(words.data != ord("\n"), words.data, bounds)
-    worded = np.flatnonzero(np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends))
-    lines = Spans(words.data, lines.starts[worded], lines.ends[worded], np.searchsorted(worded, lines.offsets))
+    first_words = np.append(np.searchsorted(words.starts, lines.starts), len(hashes))
+    worded = np.flatnonzero(np.diff(first_words))
+    wordings = chain(segment_sums(hashes, first_words), owners_of(lines.offsets))
+    alike = worded[np.union1d(*repeats_of(wordings[worded]))]
+    lines = Spans(words.data, lines.starts[alike], lines.ends[alike], np.searchsorted(alike, lines.offsets))
     return np.diff(lines.offsets) - np.diff(distinct_per_text(lines.hashes(), lines.offsets)[2])
 
 
 def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     triples, bounds = windows(hashes, offsets, (0, 1, 2))
-    triples = chain(triples, owners_of(bounds))
-    ordered = np.sort(triples)
-    repeated = SortedHashes(pa.table({"key": np.unique(ordered[1:][ordered[1:] == ordered[:-1]])}))
-    firsts = ranges(offsets[:-1], np.diff(bounds))[repeated.find(triples) < len(repeated)]
+    repeated = np.concatenate(repeats_of(chain(triples, owners_of(bounds))))
+    firsts = ranges(offsets[:-1], np.diff(bounds))[repeated]
     covered = np.zeros(len(hashes), bool)
     covered[firsts] = covered[firsts + 1] = covered[firsts + 2] = True
     return count_true(covered, offsets)
 
 
+def _is_symbol(data: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(data), bool)
+    for symbol in SYMBOLS:
+        found |= data == symbol
+    return found
+
+
 def _symbol_words(words: Spans) -> np.ndarray:
-    edges = np.isin(words.data[[words.starts, words.ends - 1]], list(SYMBOLS))
-    return count_true(edges.any(axis=0), words.offsets)
+    edges = _is_symbol(words.data.take(words.starts)) | _is_symbol(words.data.take(words.ends - 1))
+    return count_true(edges, words.offsets)
 
 
 def _variety(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:

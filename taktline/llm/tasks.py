@@ -1,6 +1,7 @@
 """How the text operators run on Spark: Python work in bounded batches, and steps that leave no shuffle files."""
 
 import ctypes
+import gc
 import io
 import sys
 import uuid
@@ -25,6 +26,8 @@ BATCH_BYTES = 2 * 2**20
 
 # Some of Arrow allocates here whichever pool is chosen later.
 _ARROW_POOL = pa.default_memory_pool()
+# glibc's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, at the highest values to which it would raise them itself.
+_ALLOCATOR_SETTINGS = {-1: 2**26, -3: 2**25}
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -145,13 +148,36 @@ def _library_archive() -> bytes:
 def _frugal_worker() -> Iterator[None]:
     """Spark keeps a worker for later tasks, so it must not keep its peak memory.
 
-    Arrow is made to share the C library's allocator with NumPy, and what is free there goes back to the system.
+    Arrow is made to share the C library's allocator with NumPy, and what is free there goes back to the system once
+    the work is done. Until then the next batch reuses it.
     """
     pa.set_memory_pool(pa.system_memory_pool())
+    allocator = _allocator()
     yield
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
+    if allocator:
+        allocator.malloc_trim(0)
     _ARROW_POOL.release_unused()
+    _freeze_modules(len(sys.modules))
+
+
+@cache
+def _allocator() -> ctypes.CDLL | None:
+    """The C library with the ``_ALLOCATOR_SETTINGS``, if it is one that can hand memory back."""
+    if sys.platform != "linux" or not hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        return None
+    for setting in _ALLOCATOR_SETTINGS.items():
+        library.mallopt(*setting)
+    return library
+
+
+@cache
+def _freeze_modules(loaded: int) -> None:
+    """Hide all that is alive from the garbage collector, once for each number of ``loaded`` modules.
+
+    A worker collects its garbage after every task, and walking through all modules costs more than a short task does.
+    """
+    gc.collect()
+    gc.freeze()
 
 
 def _refilled(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

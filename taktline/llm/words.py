@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from taktline.llm.arrays import chain, offsets_of, ranges, scramble, segment_sums
+from taktline.llm.arrays import chain, offsets_of, ranges, scramble
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
@@ -23,19 +23,20 @@ class Spans(NamedTuple):
         padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
         eight_from = np.ndarray(len(self.data), "<i8", padded, strides=(1,))
         lengths = self.ends - self.starts
-        sums = scramble(eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        sums = scramble(eight_from[self.starts] & _LOW_BYTES.take(lengths, mode="clip"))
 
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) >> 3
         skipped, span = ranges(1, further) << 3, np.repeat(long, further)
-        pieces = eight_from[self.starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
-        sums[long] += segment_sums(chain(scramble(pieces), skipped), offsets_of(further))
+        pieces = eight_from[self.starts[span] + skipped] & _LOW_BYTES.take(lengths[span] - skipped, mode="clip")
+        np.add.at(sums, span, chain(scramble(pieces), skipped))
         return chain(sums, lengths)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets of the texts. Null is empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.cast(pa.large_binary())
+    texts = texts.fill_null(b"") if texts.null_count else texts
     _, positions, data = texts.buffers()
     offsets = np.frombuffer(positions, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

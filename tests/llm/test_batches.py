@@ -1,5 +1,6 @@
 """The array helpers that all operators share."""
 
+import gc
 from collections import Counter
 
 import numpy as np
@@ -50,3 +51,12 @@ def test_totals_do_not_depend_on_how_much_is_broadcast(spark, head_size):
     totals = table.totals(rows, ["id"], ["keys"], lambda keys: ([keys.value_lengths()], *flatten(keys)), "length int")
     seen = Counter(n for row in range(20) for n in range(row + 1))
     assert rows_of(totals) == [(row, row + 1, sum(seen[n] for n in range(row + 1))) for row in range(30)]
+
+
+def test_a_reused_worker_does_not_search_its_modules_for_garbage(spark):
+    def objects(ids):
+        return [[len(gc.get_objects())], [gc.get_freeze_count()]]
+
+    tasks = 5 * spark.sparkContext.defaultParallelism
+    seen = derive(spark.range(tasks, numPartitions=tasks), [], ["id"], objects, "searched long, spared long")
+    assert any(searched < spared for searched, spared in seen.collect())

@@ -1,10 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from taktline.llm.arrays import hash_order
-from taktline.llm.packed_tables import Plain, Quartered, Small
+from taktline.llm.arrays import _P1, hash_order, scramble
+from taktline.llm.packed_tables import Plain, Quartered, Small, add_up
 
 NUMBERS = st.lists(st.sampled_from([-1, 0, 254, 255, 256, 65534, 65535, 65536]) | st.integers(-(2**63), 2**63 - 1))
 
@@ -20,3 +22,16 @@ def test_packed_rows_give_their_numbers_back_together_or_alone(form, first, seco
 @given(NUMBERS)
 def test_hashes_are_put_in_order_even_if_they_differ_only_in_low_bits(numbers):
     assert hash_order(np.array(numbers, np.int64)).tolist() == sorted(range(len(numbers)), key=numbers.__getitem__)
+
+
+@pytest.mark.parametrize("factor", [1, pow(int(_P1), -1, 2**64)], ids=["spread", "tied"])
+@given(numbers=NUMBERS)
+def test_records_add_up_in_their_own_order_even_if_hashes_of_different_keys_tie(factor, numbers):
+    keys = np.array(numbers + numbers[::2], np.int64) * np.uint64(factor).view(np.int64)
+    totals = add_up({"key": keys, "uses": np.ones_like(keys)}, keys, ["uses"])
+    assert list(zip(totals["key"], totals["uses"])) == list(Counter(keys.tolist()).items())
+
+
+def test_a_long_array_has_the_hashes_of_its_parts():
+    numbers = np.arange(50_000)
+    assert (scramble(numbers) == np.concatenate(list(map(scramble, np.split(numbers, 50))))).all()
